@@ -1,0 +1,179 @@
+"""A two-layer bidirectional LSTM forecaster, trained across the cluster by parameter averaging.
+
+In each epoch every task runs shuffled RMSprop mini-batches over its share of the windows, all
+from the same weights, and Spark averages the results by their numbers of windows (McDonald,
+Hall and Mann, 2010). The first layer reads the history; its final states, repeated once per
+step, feed the second, whose final states give all outputs through one dense layer.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+
+from stationcast.models.base import Arrays, Task, mean_of
+from stationcast.models.dataset import Windows
+from stationcast.operators import WindowSpec
+
+_LAYERS = ("encoder", "decoder", "dense", "bias")
+_PREDICTION_BATCH = 64
+
+
+def _tanh(z: np.ndarray) -> tuple[np.ndarray, Callable]:
+    out = np.tanh(z)
+    return out, lambda grad: grad * (1 - out * out)
+
+
+def _softmax(z: np.ndarray) -> tuple[np.ndarray, Callable]:
+    out = np.exp(z - z.max(axis=1, keepdims=True))
+    out /= out.sum(axis=1, keepdims=True)
+    return out, lambda grad: out * (grad - (grad * out).sum(axis=1, keepdims=True))
+
+
+def _bidirectional(weights: np.ndarray, sequence: np.ndarray, activate: Callable) -> tuple[np.ndarray, Callable]:
+    """Both directions' final states for a (time, input, window) array, and the map back from their gradient."""
+    (steps, inputs, batch), units = sequence.shape, weights.shape[1] // 4
+    feed = np.zeros((steps + 1, 2, inputs + units + 1, batch), weights.dtype)
+    feed[:-1, 0, :inputs], feed[:-1, 1, :inputs], feed[:, :, -1] = sequence, sequence[::-1], 1
+    cell, tape = np.zeros((2, units, batch), weights.dtype), []
+    for step in range(steps):
+        z = (weights @ feed[step]).reshape(2, 4, units, batch)
+        gates, (candidate, candidate_back) = 0.5 * np.tanh(0.5 * z[:, :3]) + 0.5, activate(z[:, 3])
+        old_cell, cell = cell, gates[:, 0] * candidate + gates[:, 1] * cell
+        shown, shown_back = activate(cell)
+        np.multiply(gates[:, 2], shown, out=feed[step + 1, :, inputs:-1])
+        tape.append((step, gates, candidate, candidate_back, old_cell, shown, shown_back))
+
+    def backward(grad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        d_state, d_cell, d_weights, d_input = grad.reshape(2, units, batch), 0, np.zeros_like(weights), 0
+        d_z = np.empty((2, 4, units, batch), weights.dtype)
+        flat, transposed = d_z.reshape(2, -1, batch), np.ascontiguousarray(weights.transpose(0, 2, 1))
+        for step, gates, candidate, candidate_back, old_cell, shown, shown_back in reversed(tape):
+            d_cell = d_cell + shown_back(d_state * gates[:, 2])
+            d_z[:, 0], d_z[:, 1], d_z[:, 2] = d_cell * candidate, d_cell * old_cell, d_state * shown
+            d_z[:, :3] *= gates * (1 - gates)
+            d_z[:, 3] = candidate_back(d_cell * gates[:, 0])
+            d_weights += flat @ feed[step].transpose(0, 2, 1)
+            d_feed = transposed @ flat
+            d_state, d_cell, d_input = d_feed[:, inputs:-1], d_cell * gates[:, 1], d_input + d_feed[:, :inputs]
+        return d_weights, d_input.sum(axis=0)
+
+    return feed[-1, :, inputs:-1].reshape(2 * units, batch), backward
+
+
+def run_network(weights: Arrays, x: np.ndarray, steps: int, masks: Sequence = (1, 1)) -> tuple[np.ndarray, Callable]:
+    """Forecasts under the two dropout ``masks``, and the map from their gradient to that of the weights."""
+    summary, encoder_back = _bidirectional(weights["encoder"], x.transpose(1, 2, 0), _tanh)
+    repeated = np.broadcast_to(summary * masks[0], (steps, *summary.shape))
+    decoded, decoder_back = _bidirectional(weights["decoder"], repeated, _softmax)
+    decoded = decoded * masks[1]
+
+    def backward(grad: np.ndarray) -> Arrays:
+        d_decoder, d_summary = decoder_back(weights["dense"] @ grad.T * masks[1])
+        d_encoder, _ = encoder_back(d_summary * masks[0])
+        return {"encoder": d_encoder, "decoder": d_decoder, "dense": decoded @ grad, "bias": grad.sum(axis=0)}
+
+    return decoded.T @ weights["dense"] + weights["bias"], backward
+
+
+@dataclass(frozen=True, eq=False)
+class RecurrentForecaster:
+    spec: WindowSpec
+    weights: Arrays
+
+    @classmethod
+    def from_record(cls, spec: WindowSpec, record: dict) -> RecurrentForecaster:
+        encoder, decoder, dense, bias = (np.array(part, np.float32) for part in (*record["weights"], record["bias"]))
+        dense = dense.reshape(-1, spec.n_outputs)
+        decoder = decoder.reshape(2, 2 * len(dense), -1)
+        units = (decoder.shape[2] - len(dense) // 2 - 1) // 2
+        return cls(spec, dict(zip(_LAYERS, (encoder.reshape(2, 4 * units, -1), decoder, dense, bias))))
+
+    def to_record(self) -> dict:
+        layers = [self.weights[name].ravel().astype(float) for name in _LAYERS]
+        return {"kind": "recurrent", "bias": layers[-1], "weights": layers[:-1]}
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        batches = (x[start : start + _PREDICTION_BATCH] for start in range(0, len(x), _PREDICTION_BATCH))
+        return np.vstack([run_network(self.weights, batch, len(self.spec.label_offsets))[0] for batch in batches])
+
+
+@dataclass(frozen=True)
+class RecurrentLearner:
+    """Minimises the absolute error. An epoch's ``loss`` is the mean over its mini-batches, dropout included."""
+
+    spec: WindowSpec
+    epochs: int = 15
+    units: tuple[int, int] = (32, 32)
+    dropout: tuple[float, float] = (0.1, 0.2)
+    batch_size: int = 50
+    learning_rate: float = 0.01
+    seed: int = 0
+    # Small shares keep the tasks' copies of the network close enough to be averaged.
+    rows_per_task: int = 1 << 15
+
+    loss = "mae"
+
+    def _initial_state(self) -> Arrays:
+        random = np.random.default_rng(self.seed)
+
+        def uniform(*shape: int) -> np.ndarray:
+            return (random.uniform(-1, 1, shape) * np.sqrt(6 / sum(shape[-2:]))).astype(np.float32)
+
+        def layer(inputs: int, units: int) -> np.ndarray:
+            weights = uniform(2, 4 * units, inputs + units + 1)
+            weights[:, :, -1] = np.repeat([0, 1, 0, 0], units)
+            return weights
+
+        (first, second), outputs = self.units, self.spec.n_outputs
+        layers = layer(len(self.spec.features), first), layer(2 * first, second), uniform(2 * second, outputs)
+        weights = dict(zip(_LAYERS, (*layers, np.zeros(outputs, np.float32))))
+        return weights | {f"{name}_square": np.zeros_like(values) for name, values in weights.items()}
+
+    def _train_share(self, state: Arrays, epoch: int, share: Sequence[Windows]) -> float:
+        """One epoch of mini-batches, changing ``state`` in place; returns the summed loss."""
+        random, inputs, total = np.random.default_rng([self.seed, epoch]), [windows.x() for windows in share], 0.0
+        order = random.permutation([(part, index) for part, windows in enumerate(share) for index in range(len(windows))])
+        for start in range(0, len(order), self.batch_size):
+            batch = order[start : start + self.batch_size]
+            x = np.stack([inputs[part][index] for part, index in batch])
+            y = np.stack([share[part].y[index].ravel() for part, index in batch], dtype=np.float32)
+            masks = [
+                (random.random((2 * units, len(batch))) >= rate) / np.float32(1 - rate)
+                for units, rate in zip(self.units, self.dropout)
+            ]
+            forecast, backward = run_network(state, x, len(self.spec.label_offsets), masks)
+            total += float(np.abs(forecast - y).mean()) * len(batch)
+            for name, gradient in backward(np.sign(forecast - y) / y.size).items():
+                state[f"{name}_square"] += 0.1 * (gradient**2 - state[f"{name}_square"])
+                state[name] -= self.learning_rate * gradient / (np.sqrt(state[f"{name}_square"]) + 1e-7)
+        return total
+
+    def _run_pass(self, start: Arrays, epoch: int, share: Sequence[Windows]) -> Arrays:
+        state, model = {name: values.copy() for name, values in start.items()}, self.forecaster(start)
+        train = [windows for windows in share if windows.split == "train"]
+        checks = [windows for windows in share if windows.split == "val" and epoch > 0]
+        val = sum(np.abs(model.predict(part.x()) - part.y.reshape(len(part), -1)).mean(axis=1).sum() for part in checks)
+        loss = self._train_share(state, epoch, train) if epoch < self.epochs else 0.0
+        weighted = {name: values.astype(float) * sum(map(len, train)) for name, values in state.items()}
+        return weighted | {"train": np.array(loss), "val": np.array(val, float)}
+
+    def task(self, state: Arrays) -> Task:
+        start = {name: state.get(name, values) for name, values in self._initial_state().items()}
+        return partial(self._run_pass, start, len(state["history"]) + 1 if state else 0)
+
+    def advance(self, state: Arrays, totals: Arrays) -> Arrays:
+        train_windows, val_windows = state["census"]
+        averaged = {
+            name: (totals[name] / train_windows).astype(np.float32) if train_windows else untrained
+            for name, untrained in self._initial_state().items()
+        }
+        # This pass validated the epoch before it, whose training loss has waited in the state.
+        losses = {"loss": state.get("running_loss", np.array(np.nan)), "val_loss": mean_of(totals["val"], val_windows)}
+        return averaged | losses | {"running_loss": mean_of(totals["train"], train_windows)}
+
+    def forecaster(self, state: Arrays) -> RecurrentForecaster:
+        return RecurrentForecaster(self.spec, {name: state[name] for name in _LAYERS})
