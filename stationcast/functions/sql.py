@@ -4,7 +4,7 @@ One ``selectExpr`` reaches the JVM in a single step, where the same expression b
 ``Column`` operators costs milliseconds per operator.
 """
 
-from collections.abc import Iterable
+from collections.abc import Container, Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -33,6 +33,14 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def null_bits(cols: Sequence[str], present: Container[str] | None = None) -> str:
+    """An integer whose bit ``i`` tells whether ``cols[i]`` is null; columns not ``present`` count as known."""
+    if len(cols) > 63:
+        raise ValueError(f"at most 63 columns can be tracked at once, not {len(cols)}")
+    bits = (f"IF(`{col}` IS NULL, {1 << at}L, 0L)" for at, col in enumerate(cols) if present is None or col in present)
+    return f"({' | '.join(['0L', *bits])})"
+
+
 def seconds_between(start: str, end: str) -> str:
     """Whole wall-clock seconds; ``timestampdiff`` would apply the session's summer time."""
     return f"CAST({end} - {start} AS BIGINT)"

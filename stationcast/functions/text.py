@@ -1,7 +1,7 @@
 """Times, numbers and labels in delivered text. Unreadable text gives null, never an error."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,10 +16,17 @@ def unreadable_number(col: str, missing: Iterable[str]) -> str:
     return rf"`{col}` NOT RLIKE r'^(?:{allowed})\z'"
 
 
+def all_plain(cols: Sequence[str]) -> str:
+    """SQL condition, as one cheap test for a usual line: every cell is an unpadded number or a dash."""
+    joined, cell = ", ';', ".join(f"`{col}`" for col in cols), r"(?:-?+[0-9]++(?:\.[0-9]++)?+|-)"
+    return rf"concat({joined}) RLIKE r'^{';'.join([cell] * len(cols))}\z'"
+
+
 def parse_compact_hour(col: str) -> Column:
     """The hour given by the first ten digits, ``yyyyMMddHH``; whatever follows is ignored."""
-    parts = ", ".join(f"INT(substr(`{col}`, {at}, {size}))" for at, size in ((1, 4), (5, 2), (7, 2), (9, 2)))
-    return F.expr(f"IF(`{col}` RLIKE '^(?!0000)[0-9]{{10}}', try_make_timestamp_ntz({parts}, 0, 0), NULL)")
+    year, month, day, hour = (f"substr(`{col}`, {at}, {size})" for at, size in ((1, 4), (5, 2), (7, 2), (9, 2)))
+    spelt_out = f"concat({year}, '-', {month}, '-', {day}, ' ', {hour}, ':00')"
+    return F.expr(f"IF(`{col}` RLIKE '^(?!0000)[0-9]{{10}}', try_cast({spelt_out} AS TIMESTAMP_NTZ), NULL)")
 
 
 def _without_offset(text: str) -> str:

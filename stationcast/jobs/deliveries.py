@@ -78,10 +78,10 @@ def merge_export_files(table: MaintainedTable, deliveries: DataFrame) -> None:
     """Merge wide deliveries. Rows remember their origin, so order and repetition of files do not matter."""
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        known = F.expr("bool_or(in_export) OVER (PARTITION BY station, ts)")
-        return op.keep_latest(stored.unionByName(changes).withColumn("in_export", known), ["station", "ts"], _DELIVERY_ORDER)
+        known = F.expr("bool_or(in_export) OVER (PARTITION BY ts, station)")
+        return op.keep_latest(stored.unionByName(changes).withColumn("in_export", known), ["ts", "station"], _DELIVERY_ORDER)
 
-    winners = op.keep_latest(accepted_lines(delivery_lines(deliveries, WIDE)), ["station", "ts"], _DELIVERY_ORDER)
+    winners = op.keep_latest(accepted_lines(delivery_lines(deliveries, WIDE)), ["ts", "station"], _DELIVERY_ORDER)
     table.merge(table.version() + 1, _by_year(winners).selectExpr("*", "false AS in_export"), combine)
 
 

@@ -30,8 +30,7 @@ def export_summary(spark: SparkSession, source: str) -> DataFrame:
 
 def reading_profile(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     """Report each station's missing readings before gap filling and its summary figures after."""
-    combined = ReadingsPlan(spark, source).combined
-    return reports.readings_profile(combined, op.interpolate_time(combined, READING_MEASURES))
+    return reports.readings_profile(ReadingsPlan(spark, source).filled)
 
 
 def approx_network_summary(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:

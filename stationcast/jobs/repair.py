@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast import operators as op
 from stationcast.networks import EXPORT_FEATURES, EXPORT_MEASURES, READING_DERIVED, READING_MEASURES, WIND
-from stationcast.operators.ordering import with_month
 from stationcast.plans import export, readings
 from stationcast.plans.export import ExportPlan
 from stationcast.plans.readings import ReadingsPlan
-from stationcast.storage import materialize, output_folder
+from stationcast.storage import output_folder
 
 
 def clean_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -44,7 +43,7 @@ def reading_features(spark: SparkSession, source: str | Sequence[str], output: s
 def interpolate_within_splits(spark: SparkSession, source: str) -> DataFrame:
     """Repair each split of the export on its own, so that no later value leaks into an earlier split."""
     columns = ["station", "ts", "split", *EXPORT_MEASURES]
-    rows = materialize(with_month(op.split_chronological(ExportPlan(spark, source).hourly).select(*columns)))
+    rows = op.split_chronological(ExportPlan(spark, source).hourly).select(*columns)
     return export.clean(rows, keys=["station", "split"]).select(*columns)
 
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from stationcast import models
 from stationcast import operators as op
 from stationcast.functions.sql import exprs
-from stationcast.plans.export import ExportPlan, was_measured
+from stationcast.networks import EXPORT_MEASURES
+from stationcast.operators.gaps import was_measured
+from stationcast.plans.export import ExportPlan
 from stationcast.plans.readings import ReadingsPlan
 from stationcast.plans.specs import AIR
 from stationcast.sources.tables import read_table
@@ -51,7 +53,7 @@ def score_station_models(spark: SparkSession, source: str) -> DataFrame:
 
 def _temperature_backtest(spark: SparkSession, source: str, model_name: str) -> DataFrame:
     model, test = models.load_saved_model(spark, source, model_name), ExportPlan(spark, source).dataset.only("test")
-    flagged = replace(test, series=test.series.withColumn("measured", was_measured("air_temp")))
+    flagged = replace(test, series=test.series.withColumn("measured", was_measured("air_temp", EXPORT_MEASURES)))
     columns = "station", "window_id", "step", "anchor_ts", "ts", "prediction", "actual", "measured"
     forecasts = models.backtest(model, flagged, carry=["measured"]).where("target = 'air_temp'")
     return forecasts.selectExpr(*columns, "prediction - actual AS residual")

@@ -1,24 +1,36 @@
 -- Every saved export model's scaled forecast for each validation and test window, step and target.
-WITH models AS (
-    SELECT * FROM saved_models WHERE network = 'export'
-), inputs AS (
-    SELECT model_name, station, split, list(scaled ORDER BY ts, place) AS cells, max(split_pos) + 1 AS m
-    FROM (SELECT model_name, unnest(features) AS feature, generate_subscripts(features, 1) AS place FROM models)
-    JOIN scaled_export_cells USING (feature)
+WITH outputs AS MATERIALIZED (
+    SELECT row_number() OVER () AS output_id, model_name, features, history_rows, horizon, bias[o + 1] AS constant,
+           weights[o + 1] AS line, (o // len(targets))::INTEGER AS step, targets[o % len(targets) + 1] AS feature
+    FROM (SELECT *, unnest(range(len(bias))) AS o FROM saved_models WHERE network = 'export')
+), row_weights AS (
+    PIVOT (SELECT output_id, history_rows + horizon AS reach, i // len(features) AS h,
+                  features[i % len(features) + 1] AS input, weight
+           FROM (SELECT *, unnest(line) AS weight, unnest(range(len(line))) AS i FROM outputs))
+    ON input IN ('soil_temp', 'radiation', 'pressure', 'air_temp', 'snow', 'rain', 'humidity', 'sunshine',
+                 'wind_x', 'wind_y', 'day_sin', 'year_sin')
+    USING first(weight)
+), numbered AS (
+    SELECT *, dense_rank() OVER (ORDER BY station, split) AS series_id,
+           row_number() OVER (PARTITION BY station, split ORDER BY ts) - 1 AS pos,
+           count(*) OVER (PARTITION BY station, split) AS m
+    FROM standardize_export
     WHERE split <> 'train'
-    GROUP BY ALL
-), histories AS (
-    SELECT model_name, station, split, window_id, cells[window_id * width + 1:(window_id + history_rows) * width] AS x
-    FROM (SELECT inputs.*, history_rows, len(features) AS width, unnest(range(m - history_rows - horizon)) AS window_id
-          FROM inputs JOIN models USING (model_name))
-), outputs AS (
-    SELECT model_name, history_rows, (o // len(targets))::INTEGER AS step, targets[o % len(targets) + 1] AS feature,
-           bias[o + 1] AS constant, weights[o + 1] AS line
-    FROM (SELECT *, unnest(range(len(bias))) AS o FROM models)
+), terms AS (
+    SELECT output_id, series_id, pos - h AS window_id,
+           if(w.soil_temp IS NULL, 0, w.soil_temp * r.soil_temp) + if(w.radiation IS NULL, 0, w.radiation * r.radiation)
+           + if(w.pressure IS NULL, 0, w.pressure * r.pressure) + if(w.air_temp IS NULL, 0, w.air_temp * r.air_temp)
+           + if(w.snow IS NULL, 0, w.snow * r.snow) + if(w.rain IS NULL, 0, w.rain * r.rain)
+           + if(w.humidity IS NULL, 0, w.humidity * r.humidity) + if(w.sunshine IS NULL, 0, w.sunshine * r.sunshine)
+           + if(w.wind_x IS NULL, 0, w.wind_x * r.wind_x) + if(w.wind_y IS NULL, 0, w.wind_y * r.wind_y)
+           + if(w.day_sin IS NULL, 0, w.day_sin * r.day_sin) + if(w.year_sin IS NULL, 0, w.year_sin * r.year_sin) AS term
+    FROM numbered AS r JOIN row_weights AS w ON pos - h BETWEEN 0 AND m - reach - 1
 ), steps AS (
-    SELECT * EXCLUDE (x, line), constant + list_dot_product(line, x) AS forecast
-    FROM (SELECT * REPLACE ([cell + 0 FOR cell IN x] AS x) FROM histories WHERE list_count(x) = len(x))
-    JOIN outputs USING (model_name)
+    SELECT model_name, history_rows, station, split, window_id, step, feature, constant + total AS forecast
+    FROM (SELECT * EXCLUDE (term), sum(term) AS total, count(term) AS known FROM terms GROUP BY ALL)
+    JOIN outputs USING (output_id)
+    JOIN (SELECT DISTINCT series_id, station, split FROM numbered) USING (series_id)
+    WHERE known = history_rows
 )
 SELECT model_name, steps.station, steps.split, window_id, step, steps.feature AS target, forecast,
        truth.ts, truth.scaled AS scaled_actual, truth.physical AS actual, forecast * truth.std + truth.mean AS prediction,

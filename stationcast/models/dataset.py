@@ -90,7 +90,6 @@ class Segment:
     def __init__(self, batch: pa.RecordBatch, index: int):
         self._batch, self._index = batch, index
         self.cells: pa.StructArray = self["rows"].values
-        self._scale = self["scale"].as_py() if "scale" in batch.column_names else False
 
     def __getitem__(self, column: str) -> pa.Scalar:
         return self._batch[column][self._index]
@@ -101,10 +100,11 @@ class Segment:
 
     def scale(self, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Means and deviations; NaN where the station has none, 0 and 1 if the dataset is unscaled."""
-        if self._scale is False:
+        if f"{names[0]}_mean" not in self._batch.column_names:
             return np.zeros(len(names)), np.ones(len(names))
-        stats = [(self._scale or {}).get(name) or {} for name in names]
-        return np.array([s.get("mean") for s in stats], float), np.array([s.get("std") or None for s in stats], float)
+        means = [self[f"{name}_mean"].as_py() for name in names]
+        deviations = [self[f"{name}_std"].as_py() or None for name in names]
+        return np.array(means, float), np.array(deviations, float)
 
     def scaled(self, names: Sequence[str]) -> np.ndarray:
         mean, std = self.scale(names)

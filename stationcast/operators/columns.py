@@ -52,6 +52,7 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     """The row of each key that comes last by ``order``, whole; nulls count as earliest.
 
     Spark applies the rank filter before the shuffle too, so copies of one key never pile up.
+    It sorts fastest if the key with the most distinct values comes first.
     """
     newest_first = ", ".join(f"`{col}` DESC" for col in order)
     rank = f"row_number() OVER (PARTITION BY {names(keys)} ORDER BY {newest_first}) AS _rank"

@@ -2,12 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stationcast.functions.sql import exprs, hours_between, literal, seconds_between
+from stationcast.functions.sql import exprs, hours_between, literal, null_bits, seconds_between
 from stationcast.networks import STATION
 from stationcast.operators.columns import require_columns
-from stationcast.operators.ordering import MONTH, with_neighbours
+from stationcast.operators.ordering import MONTH, OrderedSeries, within_month
+
+
+def _with_neighbours(monthly: DataFrame, cols: Sequence[str], surroundings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the time and value at or before each row (``<col>_t0``, ``_v0``) and at or after it (``_t1``, ``_v1``).
+
+    The nearest values of other months join each month as extra rows for the length of the window.
+    """
+    borrowed = (
+        surroundings.where("open")
+        .selectExpr("*", "inline(array(struct(t0 AS ts, v0 AS v), struct(t1 AS ts, v1 AS v)))", "true AS _borrowed")
+        .select(*keys, MONTH, "ts", "_borrowed", *exprs(*(f"IF(slot = {at}, v, NULL) AS `{col}`" for at, col in enumerate(cols))))
+    )
+    # A frame that runs to UNBOUNDED FOLLOWING is quadratic, hence the descending one.
+    later = f"OVER ({within_month(keys)} ORDER BY ts DESC ROWS UNBOUNDED PRECEDING)"
+    earlier = f"OVER ({within_month(keys)} ORDER BY ts ROWS UNBOUNDED PRECEDING)"
+    neighbours = []
+    for col in cols:
+        known = f"IF(`{col}` IS NULL, NULL, ts)"
+        neighbours += [
+            f"min({known}) {later} AS `{col}_t1`",
+            f"last(`{col}`, true) {later} AS `{col}_v1`",
+            f"max({known}) {earlier} AS `{col}_t0`",
+            f"last(`{col}`, true) {earlier} AS `{col}_v0`",
+        ]
+    return monthly.unionByName(borrowed, allowMissingColumns=True).selectExpr("*", *neighbours).where("_borrowed IS NULL")
 
 
 def _filled(col: str) -> str:
@@ -16,19 +42,28 @@ def _filled(col: str) -> str:
     return f"coalesce(`{col}`, {between}, {v0}) AS `{col}`"
 
 
-def interpolate_time(
-    df: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION, surroundings: DataFrame | None = None
+def interpolate_months(
+    monthly: DataFrame, cols: Sequence[str], surroundings: DataFrame, keys: Sequence[str] = STATION
 ) -> DataFrame:
+    """Fill just some months as :func:`interpolate_time` would, given their ``month_surroundings``."""
+    return _with_neighbours(monthly, cols, surroundings, keys).selectExpr(
+        *(_filled(col) if col in cols else f"`{col}`" for col in monthly.columns)
+    )
+
+
+def interpolate_time(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION) -> DataFrame:
     """Fill nulls linearly in elapsed time, however long the gap.
 
     Nulls before a series' first value stay, those after its last repeat it, and no rows are
-    added. ``pos`` and ``n_rows`` fall out of the same pass and are added to the result.
+    added. Only the rows in and around gaps pass through the wide window functions that this takes.
+    ``pos`` and ``n_rows`` fall out of the same work and are added to the result.
     """
     require_columns(df, cols)
-    kept = [col for col in df.columns if col not in (MONTH, "pos", "n_rows")]
-    return with_neighbours(df, cols, keys, surroundings).selectExpr(
-        *(_filled(col) if col in cols else f"`{col}`" for col in kept), "pos", "n_rows"
-    )
+    ordered = OrderedSeries(df, cols, keys)
+    involved = "(_border OR _nulls & ~_hopeless <> 0)"
+    around_gaps = ordered.rows.where(involved).select(*dict.fromkeys([*ordered.columns, MONTH]))
+    filled = interpolate_months(around_gaps, cols, ordered.surroundings, keys).select(*ordered.columns)
+    return ordered.rows.where(f"{involved} IS NOT TRUE").select(*ordered.columns).unionByName(filled)
 
 
 def find_gaps(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION) -> DataFrame:
@@ -37,14 +72,14 @@ def find_gaps(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION)
     ``kind`` tells whether values lie on both sides (``inner``), only after (``leading``), only
     before (``trailing``) or nowhere (``whole``); ``bridged_hours`` is the span of an inner gap.
     """
+    ordered = OrderedSeries(df.select(*keys, "ts", *cols), cols, keys)
     cells = ", ".join(
         f"struct({literal(col)} AS measure, `{col}` IS NULL AS missing, `{col}_t0` AS t0, `{col}_t1` AS t1)"
         for col in cols
     )
     gaps = (
-        with_neighbours(df, cols, keys)
-        .where(" OR ".join(f"`{col}` IS NULL" for col in cols))
-        .select(*keys, "ts", *exprs(f"inline(array({cells}))"))
+        _with_neighbours(ordered.rows.where("_border OR _nulls <> 0"), cols, ordered.surroundings, keys)
+        .select(*keys, "ts", F.expr(f"inline(array({cells}))"))
         .where("missing")
         .groupBy(*keys, "measure", "t0", "t1")
         .agg(*exprs("min(ts) AS first_ts", "max(ts) AS last_ts", "count(*) AS n_rows"))
@@ -57,3 +92,18 @@ def find_gaps(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION)
                 ELSE 'inner' END AS kind""",
         f"{hours_between('t0', 't1')} AS bridged_hours",
     )
+
+
+def mark_blanks(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Add ``blanks``, which remembers through gap filling which of ``measures`` were null."""
+    return df.selectExpr("*", f"{null_bits(measures, df.columns)} AS blanks")
+
+
+def was_measured(measure: str, measures: Sequence[str]) -> Column:
+    """Whether a row had ``measure`` when its blanks were marked."""
+    return F.expr(f"bit_get(blanks, {measures.index(measure)}) = 0")
+
+
+def restore_blanks(filled: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Undo the filling of the cells that were marked as blank."""
+    return filled.withColumns({col: F.when(was_measured(col, measures), F.col(col)) for col in measures})

@@ -27,17 +27,21 @@ class Lookup:
         self.table = folder.write(table, **_PLAIN)
         self.is_small = folder.size_in_bytes() <= limit
 
+    def join(self, df: DataFrame) -> DataFrame:
+        """Left-join the table onto rows of which no key has many; it is broadcast if it is small."""
+        return df.join(F.broadcast(self.table) if self.is_small else self.table.hint("merge"), self.keys, "left")
+
     def attach(self, df: DataFrame, spread: Column | None = None) -> DataFrame:
-        """Left-join the table onto ``df``.
+        """Left-join the table onto rows of which one key may have most.
 
-        A small table is broadcast. Otherwise each of its rows is copied once per value that
-        ``spread`` (by default the month) takes for that key, and the join runs on key and
-        spread, so that a large key is shared among many tasks.
+        Unless the table is small, each of its rows is copied once per value that ``spread`` (by
+        default the month) takes for that key, and the join runs on key and spread, so that a large
+        key is shared among many tasks.
         """
         if self.is_small:
-            return df.join(F.broadcast(self.table), self.keys, "left")
+            return self.join(df)
         parts = df.withColumn("_part", F.xxhash64(month_start("ts") if spread is None else spread))
-        copies = parts.select(*self.keys, "_part").distinct().join(self.table.hint("merge"), self.keys)
+        copies = self.join(parts.select(*self.keys, "_part").distinct())
         return parts.join(copies.hint("merge"), [*self.keys, "_part"], "left").drop("_part")
 
 

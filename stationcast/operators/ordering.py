@@ -1,9 +1,8 @@
 """Time order without sorting a whole series in one task.
 
-A series is cut into calendar months. Window functions run inside a month, and what a month
-must know about the rest of its series arrives as a few extra *anchor* rows: how many rows
-precede it, and the nearest value of each measure on either side. Anchors come from a summary
-with one row per month and measure, so only that summary is ever ordered per series.
+A series is cut into calendar months, and window functions run inside a month. What a month must
+know about the rest of its series, namely how many rows precede it and which values lie nearest on
+either side, comes from a summary of the months. Only that summary is ever ordered per series.
 """
 
 from collections.abc import Sequence
@@ -11,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stationcast.functions import month_start
-from stationcast.functions.sql import exprs, names
+from stationcast.functions.sql import exprs, names, null_bits
 from stationcast.networks import STATION
+from stationcast.operators.lookup import Lookup
 from stationcast.storage import materialize
 
 MONTH = "obs_month"
@@ -22,20 +22,25 @@ def with_month(df: DataFrame) -> DataFrame:
     return df.withColumn(MONTH, month_start("ts"))
 
 
-def cluster_by_month(df: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
-    """Add the month column and bring the rows of each series and month together."""
-    return with_month(df).repartition(*keys, MONTH)
+def within_month(keys: Sequence[str]) -> str:
+    """The window partition of one series and month. The leading hash settles most comparisons of the sort."""
+    return f"PARTITION BY xxhash64({names(keys)}, {MONTH}), {names(keys)}, {MONTH}"
 
 
-def month_edges(monthly: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION) -> DataFrame:
-    """Per series, month and measure (``slot`` is its place in ``cols``): first and last value."""
+def month_edges(
+    monthly: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION, size: str = "count(*)"
+) -> DataFrame:
+    """Per series, month and measure (``slot`` is its place in ``cols``): the first and last value.
+
+    A month is ``open`` for a measure if its first or last row lacks it.
+    """
     cells = monthly.selectExpr(
         "*", f"posexplode_outer(CAST(array({names(cols)}) AS ARRAY<DOUBLE>)) AS (slot, _value)"
     ).selectExpr("*", "IF(_value IS NULL, NULL, ts) AS _known")
     return cells.groupBy(*keys, MONTH, "slot").agg(
         *exprs(
-            "count(*) AS month_rows",
-            "count(_value) AS known_rows",
+            f"BIGINT({size}) AS month_rows",
+            "NOT (min(_known) <=> min(ts) AND max(_known) <=> max(ts)) AS open",
             "min(_known) AS first_ts",
             "min_by(_value, _known) AS first_value",
             "max(_known) AS last_ts",
@@ -45,9 +50,10 @@ def month_edges(monthly: DataFrame, cols: Sequence[str], keys: Sequence[str] = S
 
 
 def month_surroundings(edges: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
-    """Add to each edge the rows and nearest values (``t0, v0``; ``t1, v1``) in other months."""
-    frame = f"OVER (PARTITION BY {names(keys)}, slot ORDER BY {MONTH} {{}} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    earlier, later = frame.format("ASC"), frame.format("DESC")
+    """Add to each edge the rows and nearest values of earlier (``t0``, ``v0``) and later (``t1``, ``v1``) months."""
+    others = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"OVER (PARTITION BY {names(keys)}, slot ORDER BY {MONTH} {others})"
+    later = f"OVER (PARTITION BY {names(keys)}, slot ORDER BY {MONTH} DESC {others})"
     return edges.selectExpr(
         "*",
         f"coalesce(sum(month_rows) {earlier}, 0) AS rows_before",
@@ -59,49 +65,42 @@ def month_surroundings(edges: DataFrame, keys: Sequence[str] = STATION) -> DataF
     )
 
 
-def _anchors(surroundings: DataFrame, cols: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    points = surroundings.selectExpr("*", "inline(array(struct(t0 AS t, v0 AS v), struct(t1 AS t, v1 AS v)))")
-    return points.selectExpr(
-        *(f"`{key}`" for key in keys),
-        MONTH,
-        "t AS ts",
-        "rows_before AS _before",
-        "rows_before + month_rows + rows_after AS _total",
-        *(f"IF(slot = {slot}, v, NULL) AS `{col}`" for slot, col in enumerate(cols)),
-    )
+def positions(row_in_month: str) -> list[str]:
+    """SQL for ``pos`` and ``n_rows``, given a row's number in its month and the month's surroundings."""
+    return [f"rows_before + {row_in_month} - 1 AS pos", "rows_before + month_rows + rows_after AS n_rows"]
 
 
-def with_neighbours(
-    df: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION, surroundings: DataFrame | None = None
-) -> DataFrame:
-    """Add ``pos``, ``n_rows`` and the nearest known values of ``cols`` to every row.
+class OrderedSeries:
+    """A series sorted month by month and stored, with what is needed to work on the gaps of ``cols``.
 
-    ``<col>_t0`` and ``<col>_v0`` are the time and value at or before the row, ``_t1`` and
-    ``_v1`` those at or after it. The input is read twice, so it is stored first, unless it
-    has the month column and is thus taken to be a stored :func:`cluster_by_month` table.
-    With ``surroundings`` given, ``df`` may hold just some whole months of its series.
+    ``rows`` has the ``columns`` of the input with ``pos`` and ``n_rows``, and besides those the month,
+    ``_nulls`` (a bit per null in ``cols``), ``_hopeless`` (a bit per measure that has no value up to
+    the month's end) and ``_border`` (the row starts or ends a month, or holds a value next to a gap).
+    ``surroundings`` has those of the open months.
     """
-    monthly = df if MONTH in df.columns else materialize(cluster_by_month(df, keys))
-    if surroundings is None:
-        surroundings = month_surroundings(month_edges(monthly, cols, keys), keys)
-    rows = monthly.drop("pos", "n_rows").unionByName(_anchors(surroundings, cols, keys), allowMissingColumns=True)
-
-    # A frame that runs to UNBOUNDED FOLLOWING is quadratic, hence the second, descending one.
-    frame = f"OVER (PARTITION BY {names(keys)}, {MONTH} ORDER BY ts {{}} ROWS UNBOUNDED PRECEDING)"
-    earlier, later = frame.format("ASC"), frame.format("DESC")
-    added = [
-        f"max(_before) {earlier} + count(IF(_total IS NULL, 1, NULL)) {earlier} - 1 AS pos",
-        f"max(_total) {earlier} AS n_rows",
-    ]
-    for col in cols:
-        known = f"IF(`{col}` IS NULL, NULL, ts)"
-        added += [
-            f"max({known}) {earlier} AS `{col}_t0`",
-            f"last(`{col}`, true) {earlier} AS `{col}_v0`",
-            f"min({known}) {later} AS `{col}_t1`",
-            f"last(`{col}`, true) {later} AS `{col}_v1`",
-        ]
-    return rows.selectExpr("*", *added).where("_total IS NULL").drop("_before", "_total", MONTH)
+
+    def __init__(self, df: DataFrame, cols: Sequence[str], keys: Sequence[str]):
+        own = [col for col in df.columns if col not in ("pos", "n_rows")]
+        order = f"OVER ({within_month(keys)} ORDER BY ts)"
+        border = f"coalesce((lag(_nulls) {order} | lead(_nulls) {order}) & ~_nulls <> 0, true)"
+        stored = materialize(
+            with_month(df.select(*own))
+            .selectExpr("*", f"{null_bits(cols)} AS _nulls")
+            .selectExpr("*", f"row_number() {order} AS _number", f"{border} AS _border")
+        )
+        edges = month_edges(stored.where("_border"), cols, keys, size="max(_number)")
+        per_month = exprs(
+            *(f"max({count}) AS {count}" for count in ("rows_before", "month_rows", "rows_after")),
+            "bit_or(IF(first_ts IS NULL AND t0 IS NULL, shiftleft(1L, slot), 0)) AS _hopeless",
+            "collect_list(struct(slot, open, t0, v0, t1, v1)) FILTER (WHERE open) AS _open",
+        )
+        months = Lookup(month_surroundings(edges, keys).groupBy(*keys, MONTH).agg(*per_month), [*keys, MONTH])
+
+        self.columns = [*own, "pos", "n_rows"]
+        self.surroundings = months.table.select(*keys, MONTH, *exprs("inline(_open)"))
+        self.rows = months.join(stored).selectExpr(
+            "* EXCEPT (_number, _open, rows_before, month_rows, rows_after)", *positions("_number")
+        )
 
 
 def with_position(df: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
@@ -109,7 +108,10 @@ def with_position(df: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
 
     A frame that has both columns already is returned as it is.
     """
-    return df if {"pos", "n_rows"} <= set(df.columns) else with_neighbours(df, (), keys)
+    if {"pos", "n_rows"} <= set(df.columns):
+        return df
+    ordered = OrderedSeries(df, (), keys)
+    return ordered.rows.select(*ordered.columns)
 
 
 def head_rows(df: DataFrame, n: int, keys: Sequence[str] = STATION) -> DataFrame:

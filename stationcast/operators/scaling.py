@@ -7,44 +7,51 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.sql import literal
+from stationcast.functions.sql import exprs, literal
 from stationcast.networks import STATION
 from stationcast.operators.columns import require_columns
 from stationcast.operators.lookup import Lookup
 
 # A smaller deviation is numerical noise on a constant column.
 LEAST_DEVIATION = 1e-9
+STATISTICS = ("n", "mean", "std")
 
 
 class Scaler:
     """Each series' ``n``, ``mean`` and ``std`` per feature, always looked up by name.
 
-    ``scales`` has the keys and one struct column ``scale`` with a field per feature.
+    ``scales`` has one row per series, with a column ``<feature>_<statistic>`` for each.
     """
 
-    def __init__(self, scales: DataFrame):
-        self.features = tuple(scales.schema["scale"].dataType.names)
-        self.keys = [col for col in scales.columns if col != "scale"]
-        self._lookup = Lookup(scales, self.keys)
+    def __init__(self, scales: DataFrame, features: Sequence[str], keys: Sequence[str] = STATION):
+        self.features = tuple(features)
+        self._lookup = Lookup(scales, keys)
 
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str], keys: Sequence[str] = STATION) -> Scaler:
         """Rebuild a scaler from the rows of :meth:`table`."""
-        by_name = F.expr("map_from_entries(collect_list(struct(feature, struct(n, mean, std)))) AS by_name")
-        fields = ", ".join(f"try_element_at(by_name, {literal(feature)}) AS `{feature}`" for feature in features)
-        return cls(table.groupBy(*keys).agg(by_name).select(*keys, F.expr(f"struct({fields}) AS scale")))
+        columns = (
+            f"max({stat}) FILTER (WHERE feature = {literal(feature)}) AS `{feature}_{stat}`"
+            for feature in features
+            for stat in STATISTICS
+        )
+        return cls(table.groupBy(*keys).agg(*exprs(*columns)), features, keys)
 
     def table(self) -> DataFrame:
         """One row per series and feature."""
-        rows = ", ".join(f"struct({literal(feature)} AS feature, scale.`{feature}`.*)" for feature in self.features)
-        return self._lookup.table.select(*self.keys, F.expr(f"inline(array({rows}))"))
+        rows = (
+            f"struct({literal(feature)} AS feature, {', '.join(f'`{feature}_{stat}` AS {stat}' for stat in STATISTICS)})"
+            for feature in self.features
+        )
+        return self._lookup.table.select(*self._lookup.keys, F.expr(f"inline(array({', '.join(rows)}))"))
 
     def attach(self, df: DataFrame, features: Sequence[str], spread: Column | None = None) -> DataFrame:
-        """Add the ``scale`` struct to every row, having checked that it covers ``features``."""
+        """Add ``<feature>_mean`` and ``<feature>_std`` to every row."""
         unknown = [feature for feature in features if feature not in self.features]
         if unknown:
             raise ValueError(f"the scaler has no statistics for {unknown}")
-        return self._lookup.attach(df, spread)
+        added = [f"{feature}_{stat}" for feature in features for stat in ("mean", "std")]
+        return self._lookup.attach(df, spread).selectExpr(*(f"`{col}`" for col in df.columns + added))
 
 
 def fit_scaler(df: DataFrame, cols: Sequence[str], on: str = "train", keys: Sequence[str] = STATION) -> Scaler:
@@ -53,36 +60,37 @@ def fit_scaler(df: DataFrame, cols: Sequence[str], on: str = "train", keys: Sequ
     visible = df.selectExpr("*", f"split = {literal(on)} AS _seen").selectExpr(
         *(f"`{key}`" for key in keys), *(f"IF(_seen, DOUBLE(`{col}`), NULL) AS `{col}`" for col in cols)
     )
-    fields = ", ".join(
-        f"""struct(count(`{col}`) AS n,
-                   avg(`{col}`) AS mean,
-                   IF(stddev(`{col}`) < {literal(LEAST_DEVIATION)}, 0D, stddev(`{col}`)) AS std) AS `{col}`"""
-        for col in cols
-    )
-    return Scaler(visible.groupBy(*keys).agg(F.expr(f"struct({fields}) AS scale")))
+    statistics = []
+    for col in cols:
+        statistics += [
+            f"count(`{col}`) AS `{col}_n`",
+            f"avg(`{col}`) AS `{col}_mean`",
+            f"IF(stddev(`{col}`) < {literal(LEAST_DEVIATION)}, 0D, stddev(`{col}`)) AS `{col}_std`",
+        ]
+    return Scaler(visible.groupBy(*keys).agg(*exprs(*statistics)), cols, keys)
 
 
 def _rescale(df: DataFrame, scaler: Scaler, cols: Sequence[str] | None, formula: str) -> DataFrame:
     cols = scaler.features if cols is None else cols
     require_columns(df, cols)
     return scaler.attach(df, cols).selectExpr(
-        *(f"{formula.format(f'`{col}`')} AS `{col}`" if col in cols else f"`{col}`" for col in df.columns)
+        *(f"{formula.format(col)} AS `{col}`" if col in cols else f"`{col}`" for col in df.columns)
     )
 
 
 def standardize(df: DataFrame, scaler: Scaler, cols: Sequence[str] | None = None) -> DataFrame:
     """Replace ``cols`` (by default all features) by (value - mean) / std; null if std is 0."""
-    return _rescale(df, scaler, cols, "try_divide({0} - scale.{0}.mean, scale.{0}.std)")
+    return _rescale(df, scaler, cols, "try_divide(`{0}` - `{0}_mean`, `{0}_std`)")
 
 
 def destandardize(df: DataFrame, scaler: Scaler, cols: Sequence[str] | None = None) -> DataFrame:
     """Turn scaled ``cols`` back into physical units."""
-    return _rescale(df, scaler, cols, "{0} * scale.{0}.std + scale.{0}.mean")
+    return _rescale(df, scaler, cols, "`{0}` * `{0}_std` + `{0}_mean`")
 
 
 def destandardize_by_name(df: DataFrame, scaler: Scaler, col: str, name: str, features: Sequence[str]) -> DataFrame:
     """The same for a long table, whose column ``name`` says which of ``features`` a row's ``col`` is."""
     cases = " ".join(
-        f"WHEN {literal(feature)} THEN `{col}` * scale.`{feature}`.std + scale.`{feature}`.mean" for feature in features
+        f"WHEN {literal(feature)} THEN `{col}` * `{feature}_std` + `{feature}_mean`" for feature in features
     )
     return scaler.attach(df, features).withColumn(col, F.expr(f"CASE `{name}` {cases} END")).select(*df.columns)

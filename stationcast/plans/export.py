@@ -3,13 +3,12 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from stationcast import operators as op
 from stationcast.models import Dataset
 from stationcast.networks import EXPORT_FEATURES, EXPORT_MEASURES, EXPORT_ORIGIN, STATION
-from stationcast.operators.ordering import cluster_by_month
+from stationcast.operators.gaps import interpolate_months, mark_blanks
 from stationcast.sources.export import hourly_table, read_export
 from stationcast.storage import Folder, scratch
 
@@ -19,31 +18,27 @@ IMPOSSIBLE_SUNSHINE, FULL_SUNSHINE = 1.2, 1.0
 INTERPOLATED = tuple(measure for measure in EXPORT_MEASURES if measure != "snow")
 
 
-def fill_gaps(hourly: DataFrame, keys: Sequence[str] = STATION, surroundings: DataFrame | None = None) -> DataFrame:
-    """Zero missing snow and interpolate whichever other measures ``hourly`` has.
-
-    ``blanks`` keeps one bit per measure that was missing; see :func:`was_measured`.
-    """
-    bits = [f"IF({col} IS NULL, {1 << EXPORT_MEASURES.index(col)}, 0)" for col in hourly.columns if col in EXPORT_MEASURES]
-    rows = hourly.selectExpr("*", f"{' + '.join(['0', *bits])} AS blanks")
-    if "snow" in rows.columns:
-        rows = op.fill_constant(rows, {"snow": NO_SNOW})
-    return op.interpolate_time(rows, [col for col in INTERPOLATED if col in rows.columns], keys, surroundings)
+def _zero_snow(hourly: DataFrame) -> DataFrame:
+    rows = mark_blanks(hourly, EXPORT_MEASURES)
+    return op.fill_constant(rows, {"snow": NO_SNOW}) if "snow" in rows.columns else rows
 
 
-def was_measured(measure: str) -> Column:
-    """Whether a row of :func:`fill_gaps` was delivered with this measure."""
-    return F.expr(f"bit_get(blanks, {EXPORT_MEASURES.index(measure)}) = 0")
+def fill_gaps(hourly: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """Mark the blanks, zero missing snow and interpolate whichever other measures ``hourly`` has."""
+    return op.interpolate_time(_zero_snow(hourly), [col for col in INTERPOLATED if col in hourly.columns], keys)
 
 
 def fix_sunshine(filled: DataFrame) -> DataFrame:
-    if "sunshine" not in filled.columns:
-        return filled
     return op.replace_value(filled, "sunshine", IMPOSSIBLE_SUNSHINE, FULL_SUNSHINE)
 
 
-def clean(hourly: DataFrame, keys: Sequence[str] = STATION, surroundings: DataFrame | None = None) -> DataFrame:
-    return fix_sunshine(fill_gaps(hourly, keys, surroundings))
+def clean(hourly: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    return fix_sunshine(fill_gaps(hourly, keys))
+
+
+def clean_months(hourly: DataFrame, surroundings: DataFrame) -> DataFrame:
+    """Clean just some months, given their surroundings for the ``INTERPOLATED`` measures."""
+    return fix_sunshine(interpolate_months(_zero_snow(hourly), INTERPOLATED, surroundings))
 
 
 def add_features(cleaned: DataFrame) -> DataFrame:
@@ -55,7 +50,7 @@ def add_features(cleaned: DataFrame) -> DataFrame:
 class ExportPlan:
     """The stages of preparing the export, each made when it is first asked for.
 
-    The two costly ones are stored in ``workspace`` (by default scratch space) and are found there
+    The filled series is stored in ``workspace`` (by default scratch space) and is found there
     again after a stop. A job that needs only some ``measures`` saves the work on the others.
     """
 
@@ -73,9 +68,7 @@ class ExportPlan:
     @cached_property
     def hourly(self) -> DataFrame:
         """The winning line of each station and hour, typed but not repaired."""
-        return (self._workspace / "hourly").write_once(
-            lambda: cluster_by_month(hourly_table(self.lines).select("station", "ts", *self._measures))
-        )
+        return hourly_table(self.lines).select("station", "ts", *self._measures)
 
     @cached_property
     def filled(self) -> DataFrame:

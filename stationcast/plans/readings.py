@@ -9,10 +9,10 @@ from stationcast import operators as op
 from stationcast.functions import month_of, seconds_since
 from stationcast.models import Dataset
 from stationcast.networks import READING_FEATURES, READING_MEASURES, READING_ORIGIN
-from stationcast.operators.ordering import cluster_by_month
+from stationcast.operators.gaps import mark_blanks
 from stationcast.plans.specs import NEXT_HOUR_VALIDATION
 from stationcast.sources.readings import read_readings, series_by_label, series_by_parameter
-from stationcast.storage import Folder, materialize, scratch
+from stationcast.storage import Folder, scratch
 
 POLAR_WIND = ("wind_dir", "wind_speed", "wind_speed_v")
 
@@ -30,13 +30,13 @@ def holdout_series(readings: DataFrame) -> DataFrame:
 
 
 def holdout_dataset(readings: DataFrame) -> Dataset:
-    return Dataset(materialize(holdout_series(readings)), validation_tail=NEXT_HOUR_VALIDATION)
+    return Dataset(holdout_series(readings), validation_tail=NEXT_HOUR_VALIDATION)
 
 
 class ReadingsPlan:
     """The stages of preparing the readings of all stations or of one, each made when first asked for.
 
-    The two costly ones are stored in ``workspace`` (by default scratch space) and are found there
+    The filled series is stored in ``workspace`` (by default scratch space) and is found there
     again after a stop. A job that needs only some ``measures`` saves the work on the others.
     """
 
@@ -55,13 +55,12 @@ class ReadingsPlan:
     @cached_property
     def combined(self) -> DataFrame:
         """One wide row per station and time over all years, unfilled."""
-        return (self._workspace / "combined").write_once(
-            lambda: cluster_by_month(series_by_label(self.readings).select("station", "ts", *self._measures))
-        )
+        return series_by_label(self.readings).select("station", "ts", *self._measures)
 
     @cached_property
     def filled(self) -> DataFrame:
-        return (self._workspace / "filled").write_once(lambda: op.interpolate_time(self.combined, self._measures))
+        marked = mark_blanks(self.combined, READING_MEASURES)
+        return (self._workspace / "filled").write_once(lambda: op.interpolate_time(marked, self._measures))
 
     @cached_property
     def features(self) -> DataFrame:

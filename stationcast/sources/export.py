@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast.functions import parse_compact_hour
-from stationcast.functions.text import unreadable_number
+from stationcast.functions.text import all_plain, unreadable_number
 from stationcast.networks import EXPORT_MEASURES, EXPORT_MISSING
 from stationcast.operators.columns import cast_measures, evaluate_once, keep_latest, sentinel_to_null
 from stationcast.sources.files import WIDE, read_text_lines
@@ -21,9 +21,11 @@ def read_wide_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 def read_export(spark: SparkSession, source: str) -> DataFrame:
     """The export's lines as text, from the ``station_export`` table or else from files."""
-    if find_table(spark, source, "station_export"):
-        return read_table(spark, source, "station_export")
-    return read_wide_csv(spark, source)
+    if not find_table(spark, source, "station_export"):
+        return read_wide_csv(spark, source)
+    lines, cores = read_table(spark, source, "station_export"), spark.sparkContext.defaultParallelism
+    # Checking a line costs far more than moving it, so a table too small to split is dealt out first.
+    return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() <= cores // 4 else lines
 
 
 def _checked(lines: DataFrame) -> DataFrame:
@@ -36,7 +38,8 @@ def _checked(lines: DataFrame) -> DataFrame:
                       WHEN ts IS NULL THEN 'bad_time'
                       WHEN first_bad IS NOT NULL THEN 'bad_number' END AS reason"""
     timed = evaluate_once(lines, "ts", parse_compact_hour("time_text"))
-    return timed.selectExpr("*", f"CASE {first_bad} END AS first_bad").selectExpr("*", reason).drop("fault")
+    cells = timed.selectExpr("*", f"CASE WHEN {all_plain(EXPORT_MEASURES)} THEN NULL {first_bad} END AS first_bad")
+    return cells.selectExpr("*", reason).drop("fault")
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def latest_lines(accepted: DataFrame) -> DataFrame:
     """One row per station and hour: the line with the highest ``line_id``, nulls included."""
-    return keep_latest(accepted, ["station", "ts"], ["line_id"])
+    return keep_latest(accepted, ["ts", "station"], ["line_id"])
 
 
 def hourly_table(lines: DataFrame) -> DataFrame:

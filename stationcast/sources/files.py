@@ -18,7 +18,7 @@ from stationcast.operators.lookup import attach_stats
 from stationcast.sources.tables import find_table, read_table
 from stationcast.storage import materialize
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_CHUNK = 1024
 
 # A comma-separated field: in double quotes with two quotes for one, or plain, or empty.

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stationcast import models
 from stationcast.functions.sql import exprs
-from stationcast.networks import EXPORT_MEASURES
+from stationcast.networks import EXPORT_MEASURES, STATION
 from stationcast.operators import Scaler
-from stationcast.operators.ordering import MONTH, month_edges, month_surroundings, with_month
-from stationcast.plans.export import INTERPOLATED, add_features, clean
+from stationcast.operators.ordering import MONTH, month_edges, month_surroundings, positions, with_month, within_month
+from stationcast.plans.export import INTERPOLATED, add_features, clean_months
 from stationcast.session import run_together
 from stationcast.sources.export import accepted_lines, latest_lines, rejected_lines
 from stationcast.sources.maintained import MaintainedTable, SummaryTable
@@ -73,12 +73,12 @@ class CleanedView:
         months = set(touched)
         if batch_id > 0:
             leaned_on = ["station", MONTH, "slot", "t0", "v0", "t1", "v1"]
-            with_gaps = surroundings.where(f"known_rows < month_rows AND NOT {_in_months(touched)}")
+            with_gaps = surroundings.where(f"open AND NOT {_in_months(touched)}")
             before = self._series.surroundings.read(batch_id - 1)
             months |= self.table.periods_of(with_gaps.select(*leaned_on).subtract(before.select(*leaned_on)))
         hourly = self._series.hourly.table.read(batch_id, months).select("station", "ts", MONTH, *EXPORT_MEASURES)
         still_null = " + ".join(f"INT({measure} IS NULL)" for measure in EXPORT_MEASURES)
-        cleaned = clean(hourly, surroundings=surroundings.where(_in_months(months))).selectExpr(
+        cleaned = clean_months(hourly, surroundings.where(_in_months(months))).selectExpr(
             "station", "ts", *EXPORT_MEASURES, f"bit_count(blanks) - ({still_null}) AS filled"
         )
         self.table.replace(batch_id, with_month(cleaned), months)
@@ -100,8 +100,10 @@ class LatestForecastView:
         hourly = self._series.hourly.table
         changed = hourly.read(batch_id, touched).where(F.col("batch_id") == batch_id).select("station").distinct()
         tails = surroundings.where(f"rows_after < {self._model.spec.history}").join(changed, "station", "left_semi")
-        recent = hourly.read(batch_id, hourly.periods_of(tails)).join(tails, ["station", MONTH], "left_semi")
-        forecasts = models.forecast_ahead(self._model, add_features(clean(recent, surroundings=tails)), self._scaler)
+        sizes = tails.where("slot = 0").select("station", MONTH, "rows_before", "month_rows", "rows_after")
+        recent = clean_months(hourly.read(batch_id, hourly.periods_of(sizes)).join(sizes, ["station", MONTH]), tails)
+        numbered = recent.selectExpr("*", *positions(f"row_number() OVER ({within_month(STATION)} ORDER BY ts)"))
+        forecasts = models.forecast_ahead(self._model, add_features(numbered), self._scaler)
         self.table.merge(batch_id, forecasts, lambda stored, new: stored.join(changed, "station", "left_anti").unionByName(new))
 
     def read(self) -> DataFrame:

@@ -13,7 +13,7 @@ from stationcast.sources.tables import SCHEMAS
 
 
 def run_sql(data_dir: str, text: str) -> pa.Table:
-    with duckdb.connect(config={"temp_directory": ""}) as connection:
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "6GB"}) as connection:
         for table in SCHEMAS:
             if (path := Path(data_dir, f"{table}.parquet")).exists():
                 connection.read_parquet(str(path)).create_view(table)
