@@ -16,8 +16,8 @@ from stationcast.session import run_together, small_table
 from stationcast.sources.readings import read_readings
 from stationcast.storage import output_folder
 
-# A single station has few windows to learn from, so its model is half the pooled one's size.
-STATION_LEARNER = GradientLearner(AIR, capacity=16)
+# A single station has few windows to learn from, so its model is smaller and damped more than the pooled one.
+STATION_LEARNER = GradientLearner(AIR, capacity=16, ridge=1000.0)
 
 
 def _sweep(

@@ -25,7 +25,7 @@ def export_missing_counts(spark: SparkSession, source: str) -> DataFrame:
 
 def export_summary(spark: SparkSession, source: str) -> DataFrame:
     """Summarise each station's measures after gap filling, while impossible values still show."""
-    return op.describe_measures(export.fill_gaps(ExportPlan(spark, source).hourly), EXPORT_MEASURES)
+    return op.describe_measures(ExportPlan(spark, source).filled, EXPORT_MEASURES)
 
 
 def reading_profile(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
@@ -35,12 +35,8 @@ def reading_profile(spark: SparkSession, source: str | Sequence[str]) -> DataFra
 
 def approx_network_summary(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     """Summarise every parameter and unit over the whole long network, with sketched quartiles."""
-    values = (
-        accepted_readings(read_readings(spark, source))
-        .where("reading IS NOT NULL AND unit IS NOT NULL")
-        .withColumnRenamed("reading", "value")
-    )
-    return op.summarize_values(values, ["param", "unit"], approximate=True)
+    known = accepted_readings(read_readings(spark, source)).where("reading IS NOT NULL AND unit IS NOT NULL")
+    return op.describe_measures(known, ["reading"], keys=["param", "unit"], approximate=True).drop("measure")
 
 
 def first_year_traces(spark: SparkSession, source: str) -> DataFrame:
@@ -111,14 +107,14 @@ def reading_box_stats(spark: SparkSession, source: str | Sequence[str]) -> DataF
 
 def approx_network_box_stats(spark: SparkSession, source: str) -> DataFrame:
     """Give the box-plot figures of the scaled training features over all export stations pooled, from sketched quartiles."""
-    values = reports.train_values(ExportPlan(spark, source).scaled, EXPORT_FEATURES)
-    return op.box_stats(values, ["feature"], approximate=True)
+    train = ExportPlan(spark, source).scaled.where("split = 'train'")
+    return op.box_stats(train, EXPORT_FEATURES, keys=(), approximate=True)
 
 
 def scaled_outliers(spark: SparkSession, source: str) -> DataFrame:
     """List the training values beyond the box-plot whiskers, with their times and physical values."""
     plan = ExportPlan(spark, source)
-    outliers = op.box_outliers(reports.train_values(plan.scaled, EXPORT_FEATURES), ["station", "feature"])
+    outliers = op.box_outliers(plan.scaled.where("split = 'train'"), EXPORT_FEATURES)
     listed = outliers.selectExpr("station", "ts", "feature", "side", "value AS scaled", "value AS physical")
     return destandardize_by_name(listed, plan.scaler, "physical", "feature", EXPORT_FEATURES)
 

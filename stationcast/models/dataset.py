@@ -15,9 +15,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.functions.sql import literals
+from stationcast.functions.sql import literal, literals
 from stationcast.operators import Scaler, WindowSpec
-from stationcast.operators.splits import first_validation_window
 from stationcast.operators.windows import SEGMENT_WINDOWS, cut_segments
 
 
@@ -42,17 +41,27 @@ class Dataset:
         reach = max(spec.reach for spec in specs)
         size = max(self.segment_windows, reach)
         segments = cut_segments(self.series, [*columns, *carry], reach, size=size).selectExpr(
-            "*", f"{size} AS max_windows", f"{first_validation_window(self.validation_tail, f'(split_rows - {reach})')} AS first_val"
+            "*", f"{size} AS max_windows", f"IF(split = 'train', {literal(1 - self.validation_tail)}, 1D) AS kept_share"
         )
         return segments if self.scaler is None else self.scaler.attach(segments, columns, F.col("first_window"))
 
 
+def _spans(rows: np.ndarray, offsets: range) -> np.ndarray:
+    """A view of the rows at ``offsets`` from every possible start, by start, offset and column."""
+    return sliding_window_view(rows[offsets.start :], offsets.stop - offsets.start, axis=0).swapaxes(1, 2)[:, :: offsets.step]
+
+
+def _free_of_nulls(rows: np.ndarray, offsets: range, count: int) -> np.ndarray:
+    known = np.isfinite(rows).all(axis=1, keepdims=True)
+    return np.ones(count, bool) if known.all() else _spans(known, offsets)[:count].all(axis=(1, 2))
+
+
 @dataclass(frozen=True)
 class Windows:
     """The usable windows of one segment, in scaled units.
 
-    ``rows`` holds the segment's features, one row per time; ``starts`` the row at which each usable
-    window begins; ``y`` their labels by step and target; ``dropped`` how many held a null.
+    ``rows`` and ``label_rows`` hold the segment's features and targets, one row per time; ``starts``
+    the row at which each usable window begins; ``dropped`` how many others held a null.
     """
 
     spec: WindowSpec
@@ -60,22 +69,28 @@ class Windows:
     split: str
     first_window: int
     rows: np.ndarray
+    label_rows: np.ndarray
     starts: np.ndarray
-    y: np.ndarray
     dropped: int
 
     def __len__(self) -> int:
         return len(self.starts)
 
-    def usable(self) -> slice | np.ndarray:
+    @property
+    def _usable(self) -> slice | np.ndarray:
         """``starts`` as an index, which is a slice, and thus copies nothing, if they are consecutive."""
         unbroken = len(self) > 0 and self.starts[-1] - self.starts[0] == len(self) - 1
         return slice(self.starts[0], self.starts[-1] + 1) if unbroken else self.starts
 
+    @property
     def x(self) -> np.ndarray:
         """The inputs by window, history row and feature."""
-        histories = sliding_window_view(self.rows, self.spec.history, axis=0).transpose(0, 2, 1)
-        return histories[self.usable(), :: self.spec.stride]
+        return _spans(np.ascontiguousarray(self.rows), self.spec.history_offsets)[self._usable]
+
+    @property
+    def y(self) -> np.ndarray:
+        """The labels by window, step and target."""
+        return _spans(self.label_rows, self.spec.label_offsets)[self._usable]
 
     def naive(self) -> np.ndarray:
         """The forecast that repeats each target's last history value; NaN if it is no input."""
@@ -96,7 +111,7 @@ class Segment:
 
     def physical(self, names: Sequence[str]) -> np.ndarray:
         columns = [self.cells.field(name).to_numpy(zero_copy_only=False) for name in names]
-        return np.stack(columns, axis=1, dtype=float)
+        return np.array(columns, float).T
 
     def scale(self, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Means and deviations; NaN where the station has none, 0 and 1 if the dataset is unscaled."""
@@ -115,21 +130,19 @@ class Segment:
         count = min(self["max_windows"].as_py(), len(self.cells) - spec.reach)
         if count <= 0:
             return
-        starts, rows = np.arange(count), self.scaled(spec.features)
-        labels = self.scaled(spec.targets)[starts[:, None] + np.array(spec.label_offsets)]
-        holes = ~np.isfinite(rows).all(axis=1)
-        rows[holes] = 0
-        usable = ~sliding_window_view(holes, spec.history)[:count, :: spec.stride].any(axis=1)
+        starts, rows, label_rows = np.arange(count), self.scaled(spec.features), self.scaled(spec.targets)
+        usable = _free_of_nulls(rows, spec.history_offsets, count)
         if labelled:
-            usable &= np.isfinite(labels).all(axis=(1, 2))
+            usable &= _free_of_nulls(label_rows, spec.label_offsets, count)
+        rows[~np.isfinite(rows)] = 0
 
-        station, first_window, first_val = (self[name].as_py() for name in ("station", "first_window", "first_val"))
-        held_out = np.zeros(count, bool) if first_val is None else first_window + starts >= first_val
+        station, first_window = self["station"].as_py(), self["first_window"].as_py()
+        held_out = first_window + starts >= int((self["split_rows"].as_py() - spec.reach) * self["kept_share"].as_py())
         for split, member in ((self["split"].as_py(), ~held_out), ("val", held_out)):
             if member.any():
                 keep = member & usable
                 dropped = int(member.sum() - keep.sum())
-                yield Windows(spec, station, split, first_window, rows, starts[keep], labels[keep], dropped)
+                yield Windows(spec, station, split, first_window, rows, label_rows, starts[keep], dropped)
 
 
 def read_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[Segment]:

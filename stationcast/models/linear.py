@@ -16,9 +16,10 @@ from stationcast.models.base import Arrays, Task, mean_of
 from stationcast.models.dataset import Windows
 from stationcast.operators import WindowSpec
 
-# Windows handled at a time, so that they stay in the processor's cache: pooled ones and whole ones.
-_CHUNK_WINDOWS = 128
-_DENSE_WINDOWS = 32
+# Windows handled at a time, few enough for each kind of work to stay in the processor's cache.
+_FORECAST_CHUNK = 32
+_GRADIENT_CHUNK = 160
+_GRAM_CHUNK = 1024
 
 
 @dataclass(frozen=True, eq=False)
@@ -52,9 +53,9 @@ class LinearForecaster:
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         forecast = np.empty((len(x), len(self.bias)))
-        for start in range(0, len(x), _DENSE_WINDOWS):
-            chunk = np.ascontiguousarray(x[start : start + _DENSE_WINDOWS])
-            forecast[start : start + _DENSE_WINDOWS] = chunk.reshape(len(chunk), -1) @ self.weights.T
+        for start in range(0, len(x), _FORECAST_CHUNK):
+            chunk = np.ascontiguousarray(x[start : start + _FORECAST_CHUNK])
+            forecast[start : start + _FORECAST_CHUNK] = chunk.reshape(len(chunk), -1) @ self.weights.T
         return np.tile(forecast + self.bias, self.spec.n_outputs // len(self.bias))
 
 
@@ -103,47 +104,50 @@ class GradientLearner:
     def n_parameters(self) -> int:
         return self._shape[0] * self._shape[1]
 
-    def _chunks(self, windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _chunks(self, windows: Windows, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Running sums of the features at each group edge, and the labels; the last axis is the window.
 
         A group's input is the difference of the sums at its edges, so a long history costs no more
         than a short one.
         """
-        stride, n_features = self.spec.stride, len(self.spec.features)
-        running = np.zeros((n_features, len(windows.rows) + stride + _CHUNK_WINDOWS))
+        stride = self.spec.stride
+        running = np.zeros((len(self.spec.features), len(windows.rows) + stride + size))
         for phase in range(stride):
-            sums = np.cumsum(windows.rows[phase::stride], axis=0).T
+            sums = np.cumsum(windows.rows[phase::stride].T, axis=1)
             running[:, phase + stride :: stride][:, : sums.shape[1]] = sums
-        shifted = sliding_window_view(running, _CHUNK_WINDOWS, axis=1).transpose(1, 0, 2)
-        y = windows.y if self.start is None else windows.y - self.start.predict(windows.x()).reshape(windows.y.shape)
-        y = y.reshape(len(windows), -1, self._shape[1]).transpose(1, 2, 0)
-        edges, breaks = self._edges * stride, np.flatnonzero(np.diff(windows.starts) > 1) + 1
-        for first, stop in pairwise(sorted({*range(0, len(windows), _CHUNK_WINDOWS), *breaks, len(windows)})):
-            yield shifted[windows.starts[first] + edges, :, : stop - first].reshape(-1, stop - first), y[..., first:stop]
+        shifted, edges = sliding_window_view(running, size, axis=1).swapaxes(0, 1), self._edges * stride
+
+        y = windows.y if self.start is None else windows.y - self.start.predict(windows.x).reshape(windows.y.shape)
+        y = np.ascontiguousarray(y.transpose(1, 2, 0)).reshape(-1, self._shape[1], len(windows))
+        breaks = np.flatnonzero(np.diff(windows.starts) > 1) + 1
+        for first, stop in pairwise(sorted({*range(0, len(windows), size), *breaks, len(windows)})):
+            sums = shifted[windows.starts[first] + edges, :, : stop - first]
+            yield sums.reshape(-1, stop - first), y[..., first:stop]
 
     def _measure(self, weights: np.ndarray, first_pass: bool, share: Sequence[Windows]) -> Arrays:
-        (inputs, outputs), n_features = weights.shape, len(self.spec.features)
-        padded = np.pad(weights[1:], ((n_features, n_features), (0, 0)))
-        bias, edge_weights = weights[0, :, None], np.ascontiguousarray((padded[:-n_features] - padded[n_features:]).T)
+        (inputs, outputs), width = weights.shape, len(self.spec.features)
+        padded = np.pad(weights[1:], ((width, width), (0, 0)))
+        bias, edge_weights = weights[0, :, None], np.ascontiguousarray((padded[:-width] - padded[width:]).T)
+        bias_gradient, edge_gradient = np.zeros(outputs), np.zeros(edge_weights.T.shape)
         totals = {"train": np.zeros(outputs), "val": np.zeros(outputs)}
         if first_pass:
             totals |= {"gram": np.zeros((inputs, inputs)), "moment": np.zeros_like(weights)}
-        bias_gradient, edge_gradient = np.zeros(outputs), np.zeros_like(edge_weights.T, order="C")
         for windows in share:
-            for sums, y in self._chunks(windows):
+            for sums, y in self._chunks(windows, _GRAM_CHUNK if first_pass else _GRADIENT_CHUNK):
                 error = edge_weights @ sums + bias - y
-                slope = np.sign(error) if self.loss == "mae" else error
-                totals[windows.split] += np.einsum("low,low->o", slope, error) / len(y)
-                if windows.split == "train":
-                    slope = slope[0] if len(y) == 1 else slope.mean(axis=0)
-                    bias_gradient += slope.sum(axis=1)
-                    edge_gradient += sums @ slope.T
-                    if first_pass:
-                        design = np.ones((inputs, sums.shape[1]))
-                        np.subtract(sums[n_features:], sums[:-n_features], out=design[1:])
-                        totals["gram"] += design @ design.T
-                        totals["moment"] += design @ error.mean(axis=0).T
-        return totals | {"gradient": np.vstack([bias_gradient, edge_gradient[n_features:] - edge_gradient[:-n_features]])}
+                slope = np.subtract(error > 0, error < 0, dtype=float) if self.loss == "mae" else error
+                totals[windows.split] += np.vecdot(slope, error).sum(axis=0) / len(y)
+                if windows.split != "train":
+                    continue
+                slope = slope.sum(axis=0) / len(y)
+                bias_gradient += slope.sum(axis=1)
+                edge_gradient += sums @ slope.T
+                if first_pass:
+                    design = np.ones((inputs, sums.shape[1]))
+                    np.subtract(sums[width:], sums[:-width], out=design[1:])
+                    totals["gram"] += design @ design.T
+                    totals["moment"] += design @ error.mean(axis=0).T
+        return totals | {"gradient": np.vstack([bias_gradient, edge_gradient[width:] - edge_gradient[:-width]])}
 
     def _initial_weights(self) -> np.ndarray:
         """No change to the start model or, without one, each target's last value."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 
@@ -22,43 +23,58 @@ _LAYERS = ("encoder", "decoder", "dense", "bias")
 _PREDICTION_BATCH = 64
 
 
-def _tanh(z: np.ndarray) -> tuple[np.ndarray, Callable]:
-    out = np.tanh(z)
-    return out, lambda grad: grad * (1 - out * out)
+class _Activation(NamedTuple):
+    """A function applied into a buffer, and the gradient before it given its output and the gradient after."""
 
+    apply: Callable[[np.ndarray, np.ndarray], object]
+    back: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-def _softmax(z: np.ndarray) -> tuple[np.ndarray, Callable]:
-    out = np.exp(z - z.max(axis=1, keepdims=True))
+
+def _softmax(z: np.ndarray, out: np.ndarray) -> None:
+    np.exp(z - z.max(axis=1, keepdims=True), out=out)
     out /= out.sum(axis=1, keepdims=True)
-    return out, lambda grad: out * (grad - (grad * out).sum(axis=1, keepdims=True))
 
 
-def _bidirectional(weights: np.ndarray, sequence: np.ndarray, activate: Callable) -> tuple[np.ndarray, Callable]:
+_TANH = _Activation(np.tanh, lambda out, grad: grad * (1 - out * out))
+_SOFTMAX = _Activation(_softmax, lambda out, grad: out * (grad - (grad * out).sum(axis=1, keepdims=True)))
+
+
+def _bidirectional(weights: np.ndarray, sequence: np.ndarray, activation: _Activation) -> tuple[np.ndarray, Callable]:
     """Both directions' final states for a (time, input, window) array, and the map back from their gradient."""
     (steps, inputs, batch), units = sequence.shape, weights.shape[1] // 4
-    feed = np.zeros((steps + 1, 2, inputs + units + 1, batch), weights.dtype)
-    feed[:-1, 0, :inputs], feed[:-1, 1, :inputs], feed[:, :, -1] = sequence, sequence[::-1], 1
-    cell, tape = np.zeros((2, units, batch), weights.dtype), []
-    for step in range(steps):
-        z = (weights @ feed[step]).reshape(2, 4, units, batch)
-        gates, (candidate, candidate_back) = 0.5 * np.tanh(0.5 * z[:, :3]) + 0.5, activate(z[:, 3])
-        old_cell, cell = cell, gates[:, 0] * candidate + gates[:, 1] * cell
-        shown, shown_back = activate(cell)
-        np.multiply(gates[:, 2], shown, out=feed[step + 1, :, inputs:-1])
-        tape.append((step, gates, candidate, candidate_back, old_cell, shown, shown_back))
+    feed = np.empty((steps + 1, 2, inputs + units + 1, batch), weights.dtype)
+    feed[:-1, 0, :inputs], feed[:-1, 1, :inputs] = sequence, sequence[::-1]
+    feed[0, :, inputs:-1], feed[:, :, -1] = 0, 1
+    # Per step: the input, forget and output gate, the candidate, the cell and the activated cell.
+    tape = np.empty((steps + 1, 6, 2, units, batch), weights.dtype)
+    tape[0] = 0
+    # The gates' sigmoid is a tanh of half the input, moved to between 0 and 1.
+    by_gate = weights.reshape(2, 4, units, -1).swapaxes(0, 1).copy()
+    by_gate[:3] *= 0.5
+    for step, now in enumerate(tape[1:]):
+        gates, (admit, keep, show, candidate, cell, shown) = now[:3], now
+        np.matmul(by_gate, feed[step], out=now[:4])
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        activation.apply(candidate, candidate)
+        np.add(admit * candidate, keep * tape[step, 4], out=cell)
+        activation.apply(cell, shown)
+        feed[step + 1, :, inputs:-1] = show * shown
 
     def backward(grad: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         d_state, d_cell, d_weights, d_input = grad.reshape(2, units, batch), 0, np.zeros_like(weights), 0
-        d_z = np.empty((2, 4, units, batch), weights.dtype)
-        flat, transposed = d_z.reshape(2, -1, batch), np.ascontiguousarray(weights.transpose(0, 2, 1))
-        for step, gates, candidate, candidate_back, old_cell, shown, shown_back in reversed(tape):
-            d_cell = d_cell + shown_back(d_state * gates[:, 2])
-            d_z[:, 0], d_z[:, 1], d_z[:, 2] = d_cell * candidate, d_cell * old_cell, d_state * shown
-            d_z[:, :3] *= gates * (1 - gates)
-            d_z[:, 3] = candidate_back(d_cell * gates[:, 0])
-            d_weights += flat @ feed[step].transpose(0, 2, 1)
+        d_z, transposed = np.empty_like(tape[0, :4]), weights.swapaxes(1, 2).copy()
+        for step in reversed(range(steps)):
+            gates, (admit, keep, show, candidate, _, shown) = tape[step + 1, :3], tape[step + 1]
+            d_cell = d_cell + activation.back(shown, d_state * show)
+            d_z[0], d_z[1], d_z[2] = d_cell * candidate, d_cell * tape[step, 4], d_state * shown
+            d_z[:3] *= gates - gates * gates
+            d_z[3] = activation.back(candidate, d_cell * admit)
+            flat = d_z.swapaxes(0, 1).reshape(2, -1, batch)
+            d_weights += flat @ feed[step].swapaxes(1, 2)
             d_feed = transposed @ flat
-            d_state, d_cell, d_input = d_feed[:, inputs:-1], d_cell * gates[:, 1], d_input + d_feed[:, :inputs]
+            d_state, d_cell, d_input = d_feed[:, inputs:-1], d_cell * keep, d_input + d_feed[:, :inputs]
         return d_weights, d_input.sum(axis=0)
 
     return feed[-1, :, inputs:-1].reshape(2 * units, batch), backward
@@ -66,9 +82,9 @@ def _bidirectional(weights: np.ndarray, sequence: np.ndarray, activate: Callable
 
 def run_network(weights: Arrays, x: np.ndarray, steps: int, masks: Sequence = (1, 1)) -> tuple[np.ndarray, Callable]:
     """Forecasts under the two dropout ``masks``, and the map from their gradient to that of the weights."""
-    summary, encoder_back = _bidirectional(weights["encoder"], x.transpose(1, 2, 0), _tanh)
+    summary, encoder_back = _bidirectional(weights["encoder"], x.transpose(1, 2, 0), _TANH)
     repeated = np.broadcast_to(summary * masks[0], (steps, *summary.shape))
-    decoded, decoder_back = _bidirectional(weights["decoder"], repeated, _softmax)
+    decoded, decoder_back = _bidirectional(weights["decoder"], repeated, _SOFTMAX)
     decoded = decoded * masks[1]
 
     def backward(grad: np.ndarray) -> Arrays:
@@ -135,19 +151,20 @@ class RecurrentLearner:
 
     def _train_share(self, state: Arrays, epoch: int, share: Sequence[Windows]) -> float:
         """One epoch of mini-batches, changing ``state`` in place; returns the summed loss."""
-        random, inputs, total = np.random.default_rng([self.seed, epoch]), [windows.x() for windows in share], 0.0
-        order = random.permutation([(part, index) for part, windows in enumerate(share) for index in range(len(windows))])
-        for start in range(0, len(order), self.batch_size):
-            batch = order[start : start + self.batch_size]
-            x = np.stack([inputs[part][index] for part, index in batch])
-            y = np.stack([share[part].y[index].ravel() for part, index in batch], dtype=np.float32)
+        random, total = np.random.default_rng([self.seed, epoch]), 0.0
+        examples = [example for windows in share for example in zip(windows.x, windows.y)]
+        random.shuffle(examples)
+        for start in range(0, len(examples), self.batch_size):
+            batch = examples[start : start + self.batch_size]
+            x, y = (np.array(part, np.float32) for part in zip(*batch))
             masks = [
                 (random.random((2 * units, len(batch))) >= rate) / np.float32(1 - rate)
                 for units, rate in zip(self.units, self.dropout)
             ]
             forecast, backward = run_network(state, x, len(self.spec.label_offsets), masks)
-            total += float(np.abs(forecast - y).mean()) * len(batch)
-            for name, gradient in backward(np.sign(forecast - y) / y.size).items():
+            error = forecast - y.reshape(forecast.shape)
+            total += float(np.abs(error).mean()) * len(batch)
+            for name, gradient in backward(np.sign(error) / error.size).items():
                 state[f"{name}_square"] += 0.1 * (gradient**2 - state[f"{name}_square"])
                 state[name] -= self.learning_rate * gradient / (np.sqrt(state[f"{name}_square"]) + 1e-7)
         return total
@@ -156,7 +173,7 @@ class RecurrentLearner:
         state, model = {name: values.copy() for name, values in start.items()}, self.forecaster(start)
         train = [windows for windows in share if windows.split == "train"]
         checks = [windows for windows in share if windows.split == "val" and epoch > 0]
-        val = sum(np.abs(model.predict(part.x()) - part.y.reshape(len(part), -1)).mean(axis=1).sum() for part in checks)
+        val = sum(np.abs(model.predict(part.x) - part.y.reshape(len(part), -1)).mean(axis=1).sum() for part in checks)
         loss = self._train_share(state, epoch, train) if epoch < self.epochs else 0.0
         weighted = {name: values.astype(float) * sum(map(len, train)) for name, values in state.items()}
         return weighted | {"train": np.array(loss), "val": np.array(val, float)}

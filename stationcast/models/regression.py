@@ -15,7 +15,7 @@ from stationcast.operators import WindowSpec
 
 
 def _with_constant(windows: Windows) -> np.ndarray:
-    return np.hstack([np.ones((len(windows), 1)), windows.x().reshape(len(windows), -1)])
+    return np.hstack([np.ones((len(windows), 1)), windows.x.reshape(len(windows), -1)])
 
 
 def _solve(matrix: np.ndarray, right_side: np.ndarray, cutoff: float) -> np.ndarray:

@@ -32,7 +32,7 @@ def _forecast_batches(
         spec = model.spec
         for windows in filter(len, segment.windows(spec, labelled)):
             count, label_rows = len(windows), windows.starts[:, None] + np.array(spec.label_offsets)
-            scaled, (mean, std) = model.predict(windows.x()).reshape(windows.y.shape), segment.scale(spec.targets)
+            scaled, (mean, std) = model.predict(windows.x).reshape(windows.y.shape), segment.scale(spec.targets)
             yield pa.record_batch(
                 {
                     **{tag: pa.repeat(segment[tag], count) for tag in tags},

@@ -19,12 +19,12 @@ from stationcast.operators.columns import (
     sentinel_to_null,
 )
 from stationcast.operators.correlation import corr_matrix
-from stationcast.operators.distribution import box_outliers, box_stats, summarize_values
+from stationcast.operators.distribution import box_outliers, box_stats, describe_measures
 from stationcast.operators.features import day_cycle, wind_vector, year_cycle
 from stationcast.operators.gaps import find_gaps, interpolate_time
 from stationcast.operators.lookup import attach_stats
 from stationcast.operators.ordering import head_rows, sort_by_time, tail_rows, with_position
-from stationcast.operators.profile import describe_measures, drift_from_train, histogram2d, null_counts
+from stationcast.operators.profile import drift_from_train, histogram2d, null_counts
 from stationcast.operators.reshape import melt_series, pivot_mean, pivot_mean_units, union_periods
 from stationcast.operators.run_logs import compare_settings, final_epoch, find_overfitting, standing_epochs
 from stationcast.operators.scaling import Scaler, destandardize, fit_scaler, standardize
@@ -99,7 +99,6 @@ __all__ = [
     "standing_epochs",
     "start_label_windows",
     "strided_windows",
-    "summarize_values",
     "tail_rows",
     "union_periods",
     "validation_tail",

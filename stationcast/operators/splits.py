@@ -45,11 +45,7 @@ def split_holdout(
     return _split(with_position(df, keys), ("train", "test"), [fraction], "n_rows" if n is None else f"{n:d}")
 
 
-def first_validation_window(fraction: float, n_windows: str = "n_windows") -> str:
-    """SQL for the first of a train split's windows that is held out; null if none is."""
-    return f"IF(split = 'train' AND {fraction > 0}, floor({n_windows} * {literal(1 - fraction)}), NULL)"
-
-
 def validation_tail(windows: DataFrame, fraction: float = 0.1) -> DataFrame:
     """Relabel the last ``fraction`` of each series' train windows as ``val``; ids stay."""
-    return windows.withColumn("split", F.expr(f"IF(window_id >= {first_validation_window(fraction)}, 'val', split)"))
+    held_out = f"split = 'train' AND window_id >= floor(n_windows * {literal(1 - fraction)})"
+    return windows.withColumn("split", F.expr(f"IF({held_out}, 'val', split)"))

@@ -78,9 +78,7 @@ def _overlapping(df: DataFrame, reach: int, size: int) -> DataFrame:
     size = max(size, reach)
     own = f"split_pos - split_pos % {size}"
     both = f"split_pos >= {size} AND split_pos % {size} < {reach}"
-    return df.selectExpr("*", f"explode(IF({both}, array({own} - {size}, {own}), array({own}))) AS first_window").where(
-        f"first_window + {reach} < split_rows"
-    )
+    return df.selectExpr("*", f"explode(IF({both}, array({own} - {size}, {own}), array({own}))) AS first_window")
 
 
 def cut_segments(

@@ -18,11 +18,8 @@ SPEC = WindowSpec(("air_temp", "humidity", "rain"), ("air_temp", "rain"), histor
 
 
 def segments(**splits: dict) -> list:
-    rows = [
-        {"station": "a", "split": split, "first_window": 0, "first_val": None, "max_windows": 10**6}
-        | {"rows": pa.table(columns).to_pylist()}
-        for split, columns in splits.items()
-    ]
+    common = {"station": "a", "first_window": 0, "kept_share": 1.0, "max_windows": 10**6, "split_rows": 10**6}
+    rows = [common | {"split": split, "rows": pa.table(columns).to_pylist()} for split, columns in splits.items()]
     return list(read_segments([pa.RecordBatch.from_pylist(rows)]))
 
 
@@ -36,7 +33,7 @@ def seasonal() -> list:
 
 def mean_error(model, segment, power: int = 1) -> float:
     (windows,) = segment.windows(model.spec)
-    return (np.abs(model.predict(windows.x()).reshape(windows.y.shape) - windows.y) ** power).mean()
+    return (np.abs(model.predict(windows.x).reshape(windows.y.shape) - windows.y) ** power).mean()
 
 
 @pytest.mark.parametrize(

@@ -87,13 +87,27 @@ def test_the_next_hour_model_comes_close_to_the_least_squares_yardstick(spark, s
     assert best.train_mse <= errors["train"].mse < min(1.05 * best.train_mse, y.var())
 
 
-def test_least_absolute_error_is_reproducible_and_beats_ten_epochs(spark, source):
+def least_absolute_error(x: np.ndarray, y: np.ndarray) -> float:
+    """By hundreds of plain reweighting steps."""
+    design, importance = np.insert(x, 0, 1, axis=1), np.ones(len(y))
+    for _ in range(300):
+        weighted = design.T * importance
+        error = np.abs(design @ np.linalg.solve(weighted @ design, weighted @ y) - y)
+        importance = 1 / np.maximum(error, 1e-7)
+    return error.mean()
+
+
+def test_least_absolute_error_is_reached_and_ten_epochs_come_close(spark, source):
     fits = to_pandas(experiments.fit_least_absolute_error(spark, source), "step")
-    for split, loss in (("train", fits.loss), ("val", fits.val_loss)):
+    for split, loss in (("val", fits.val_loss), ("train", fits.loss)):
         x, y = complete_windows(source, "temperature_windows", split)
         np.testing.assert_allclose(np.abs(x @ np.stack(fits.weights).T + fits.bias.to_numpy() - y).mean(axis=0), loss)
+    least = [least_absolute_error(x, labels) for labels in y.T]
+    np.testing.assert_allclose(fits.loss, least, rtol=1e-3)
+
     history = to_pandas(experiments.training_loss_history(spark, source), "epoch_no")
-    assert history.epoch_no.tolist() == list(range(10)) and fits.loss.mean() < history.loss[9] < history.loss[0]
+    assert history.epoch_no.tolist() == list(range(10))
+    assert history.loss[0] > history.loss[9] == pytest.approx(np.mean(least), rel=1e-3)
 
 
 def test_a_reloaded_forecaster_forecasts_the_same(spark, source):
