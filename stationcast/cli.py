@@ -14,7 +14,8 @@ from stationcast.session import local_session
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`stationcast.jobs` that take a session and a source, by name."""
-    modules = (importlib.import_module(f"{jobs.__name__}.{entry.name}") for entry in pkgutil.iter_modules(jobs.__path__))
+    entries = pkgutil.iter_modules(jobs.__path__, prefix=f"{jobs.__name__}.")
+    modules = (importlib.import_module(entry.name) for entry in entries)
     return {
         name: function
         for module in modules

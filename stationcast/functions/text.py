@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # A decimal number with optional sign and surrounding spaces; no exponent, no decimal comma.
 NUMBER_PATTERN = r" *+[+-]?+[0-9]++(?:\.[0-9]++)?+ *+"
+MINUTE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
+OFFSET_PATTERN = "[+-][0-9]{4}"
 
 
 def unreadable_number(col: str, missing: Iterable[str]) -> str:
@@ -29,28 +31,23 @@ def parse_compact_hour(col: str) -> Column:
     return F.expr(f"IF(`{col}` RLIKE '^(?!0000)[0-9]{{10}}', try_cast({spelt_out} AS TIMESTAMP_NTZ), NULL)")
 
 
-def _without_offset(text: str) -> str:
-    return rf"IF(substr({text}, 17) RLIKE r'^[+-][0-9]{{4}}\z', substr({text}, 1, 16), NULL)"
-
-
-def _minute(text: str) -> str:
-    pattern = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
-    return f"IF({text} RLIKE r'{pattern}', try_cast({text} AS TIMESTAMP_NTZ), NULL)"
-
-
 def drop_utc_offset(col: str) -> Column:
     """The sixteen characters before a closing offset such as ``+0100``; null without one."""
-    return F.expr(_without_offset(f"`{col}`"))
+    return F.expr(rf"IF(substr(`{col}`, 17) RLIKE r'^{OFFSET_PATTERN}\z', substr(`{col}`, 1, 16), NULL)")
+
+
+def _parse_minute(col: str, pattern: str) -> Column:
+    return F.expr(rf"IF(`{col}` RLIKE r'^{pattern}\z', try_cast(substr(`{col}`, 1, 16) AS TIMESTAMP_NTZ), NULL)")
 
 
 def parse_minute(col: str) -> Column:
     """The time given as exactly ``yyyy-MM-ddTHH:mm``."""
-    return F.expr(_minute(f"`{col}`"))
+    return _parse_minute(col, MINUTE_PATTERN)
 
 
 def parse_wall_clock(col: str) -> Column:
     """The wall-clock time of ``2020-01-01T00:00+0100``: the offset is dropped, not applied."""
-    return F.expr(_minute(_without_offset(f"`{col}`")))
+    return _parse_minute(col, MINUTE_PATTERN + OFFSET_PATTERN)
 
 
 def measure_label(parameter: str, unit: str) -> Column:

@@ -22,6 +22,8 @@ _TENSOR_FILES = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled#x.list.element.list.element": "false",
+    "parquet.size.statistics.enabled": "false",
     "parquet.block.row.count.limit": "1024",
 }
 

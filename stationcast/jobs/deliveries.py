@@ -17,7 +17,7 @@ from stationcast.sources.readings import (
     rejected_readings,
     totals_by_label,
 )
-from stationcast.storage import Folder, output_folder
+from stationcast.storage import Folder, materialize, output_folder
 
 YEAR = "obs_year"
 _DELIVERY_ORDER = ("received_at", "file_id", "line_no")
@@ -77,12 +77,15 @@ def store_hourly(table: MaintainedTable, hourly: DataFrame) -> None:
 def merge_export_files(table: MaintainedTable, deliveries: DataFrame) -> None:
     """Merge wide deliveries. Rows remember their origin, so order and repetition of files do not matter."""
 
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        known = F.expr("bool_or(in_export) OVER (PARTITION BY ts, station)")
-        return op.keep_latest(stored.unionByName(changes).withColumn("in_export", known), ["ts", "station"], _DELIVERY_ORDER)
+    def newest(rows: DataFrame) -> DataFrame:
+        return op.keep_latest(rows, ["ts", "station"], _DELIVERY_ORDER)
 
-    winners = op.keep_latest(accepted_lines(delivery_lines(deliveries, WIDE)), ["ts", "station"], _DELIVERY_ORDER)
-    table.merge(table.version() + 1, _by_year(winners).selectExpr("*", "false AS in_export"), combine)
+    changes = materialize(_by_year(newest(accepted_lines(delivery_lines(deliveries, WIDE)))))
+    table.merge(
+        table.version() + 1,
+        changes.selectExpr("*", "false AS in_export"),
+        lambda rows: newest(rows.withColumn("in_export", F.expr("bool_or(in_export) OVER (PARTITION BY ts, station)"))),
+    )
 
 
 def upsert_export_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -108,15 +111,13 @@ def merge_reading_files(table: MaintainedTable, deliveries: DataFrame) -> None:
     A version's list of files is written before the version and counts only once that exists.
     """
     version, ledger = table.version() + 1, table.folder / "applied_files"
-    applied = table.folder.spark.read.schema("file_id long").parquet(*((ledger / f"{at}").path for at in range(1, version)))
+    earlier = [(ledger / f"{at}").path for at in range(1, version)]
+    applied = deliveries.sparkSession.read.schema("file_id long").parquet(*earlier)
     fresh = deliveries.where(F.col("layout") == LONG.name).join(applied, "file_id", "left_anti")
     (ledger / f"{version}").write(fresh.select("file_id"))
     totals = pivot_totals(accepted_readings(delivered_readings(fresh)), READING_LABELS, ["param", "unit"])
-    table.merge(
-        version,
-        _by_year(totals).selectExpr("*", f"{readings_behind(READING_MEASURES)} AS new_readings"),
-        lambda stored, changes: add_totals(stored.unionByName(changes), ["station", "ts", YEAR]),
-    )
+    changes = materialize(_by_year(totals).selectExpr("*", f"{readings_behind(READING_MEASURES)} AS new_readings"))
+    table.merge(version, changes, lambda rows: add_totals(rows, ["station", "ts", YEAR]))
 
 
 def append_reading_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -128,4 +129,5 @@ def append_reading_deliveries(spark: SparkSession, source: str, output: str | No
     store_readings(table, read_readings(spark, source))
     merge_reading_files(table, read_deliveries(spark, source))
     totals = table.read().selectExpr("*", f"{readings_behind(READING_MEASURES)} AS readings")
-    return totals_to_means(totals, READING_MEASURES).select("station", "ts", *READING_MEASURES, "readings", "new_readings")
+    means = totals_to_means(totals, READING_MEASURES)
+    return means.select("station", "ts", *READING_MEASURES, "readings", "new_readings")

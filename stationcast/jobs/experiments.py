@@ -100,7 +100,8 @@ def training_loss_history(
     State and losses go to ``training`` after each epoch, from where a stopped run goes on. Writes ``losses``.
     """
     folder, learner = output_folder(spark, output), GradientLearner(TEMPERATURE, epochs)
-    fitted = models.fit_forecaster(_temperature_dataset(spark, source), learner, folder / "training", after_epoch=after_epoch)
+    dataset = _temperature_dataset(spark, source)
+    fitted = models.fit_forecaster(dataset, learner, folder / "training", after_epoch=after_epoch)
     return (folder / "losses").write(models.loss_history(spark, fitted))
 
 
@@ -109,7 +110,7 @@ def resume_humidity_training(
 ) -> DataFrame:
     """Train the saved humidity model further from its weights, and report the losses before and after each epoch.
 
-    Writes the new ``model`` with its ``scaler``; the original stays as it is.
+    Writes the new ``model`` with its scaler; the original stays as it is.
     """
     start = models.load_saved_model(spark, source, model_name)
     learner, folder = GradientLearner(HUMIDITY, epochs, start=start), output_folder(spark, output)
@@ -117,13 +118,16 @@ def resume_humidity_training(
     fitted = models.fit_forecaster(dataset, learner, folder / "training")
     models.save_forecaster(folder, f"{model_name}_resumed", "readings", fitted.model, dataset.scaler)
     rows = [
-        (epoch, fitted.train_windows, fitted.val_windows, *fitted.start, *losses) for epoch, losses in enumerate(fitted.history)
+        (epoch, fitted.train_windows, fitted.val_windows, *fitted.start, *losses)
+        for epoch, losses in enumerate(fitted.history)
     ]
     fields = "epoch_no int, train_windows long, val_windows long, start_loss double, start_val_loss double"
     return small_table(spark, rows, f"{fields}, loss double, val_loss double")
 
 
-def save_and_reload_forecaster(spark: SparkSession, source: str | Sequence[str], output: str | None = None) -> DataFrame:
+def save_and_reload_forecaster(
+    spark: SparkSession, source: str | Sequence[str], output: str | None = None
+) -> DataFrame:
     """Train and save a temperature forecaster, load it from its folder alone, and set both forecasts side by side."""
     dataset, folder = _temperature_dataset(spark, source), output_folder(spark, output)
     model = models.fit_forecaster(dataset, GradientLearner(TEMPERATURE, epochs=10), folder / "training").model
@@ -131,17 +135,20 @@ def save_and_reload_forecaster(spark: SparkSession, source: str | Sequence[str],
     loaded_model, loaded_scaler = models.load_forecaster(spark, folder.path)
 
     key = ["station", "window_id", "step"]
-    trained = models.backtest(model, dataset.only("test"), labelled=True)
+    trained = models.backtest(model, dataset.only("test"), labelled=True).select(*key, "actual", "prediction")
     loaded = models.backtest(loaded_model, Dataset(dataset.series, loaded_scaler).only("test"), labelled=True)
-    return trained.select(*key, "actual", "prediction").join(loaded.selectExpr(*key, "prediction AS reloaded").hint("merge"), key, "left")
+    return trained.join(loaded.selectExpr(*key, "prediction AS reloaded").hint("merge"), key, "left")
 
 
 def fit_least_absolute_error(spark: SparkSession, source: str | Sequence[str], output: str | None = None) -> DataFrame:
     """Fit the linear 12-step temperature forecaster with the least mean absolute error, to convergence."""
-    learner = models.LeastAbsoluteLearner(TEMPERATURE)
-    fitted = models.fit_forecaster(_temperature_dataset(spark, source), learner, output_folder(spark, output) / "training")
-    outputs = zip(fitted.model.bias, fitted.model.weights, fitted.output_losses) if fitted.train_windows else []
-    rows = [(step, fitted.train_windows, bias, weights, *losses) for step, (bias, weights, losses) in enumerate(outputs)]
+    dataset, folder = _temperature_dataset(spark, source), output_folder(spark, output)
+    fitted = models.fit_forecaster(dataset, models.LeastAbsoluteLearner(TEMPERATURE), folder / "training")
+    rows = [
+        (step, fitted.train_windows, fitted.model.bias[step], fitted.model.weights[step], *losses)
+        for step, losses in enumerate(fitted.output_losses)
+        if fitted.train_windows
+    ]
     fields = "step int, train_windows long, bias double, weights array<double>, loss double, val_loss double"
     return small_table(spark, rows, fields)
 
@@ -149,8 +156,10 @@ def fit_least_absolute_error(spark: SparkSession, source: str | Sequence[str], o
 def fit_next_step_least_squares(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     """Fit the best linear next-hour temperature model, the yardstick that any other should beat."""
     fit = models.fit_least_squares(holdout_dataset(read_readings(spark, source)), NEXT_HOUR)
-    row = {f"{split}_windows": fit.windows[split] for split in SPLITS} | {f"{split}_mse": fit.mse[split] for split in SPLITS}
-    if fit.model is not None:
-        row |= {"bias": fit.model.bias[0], "weights": fit.model.weights[0]}
-    counts, errors = "train_windows long, val_windows long, test_windows long", "train_mse double, val_mse double, test_mse double"
-    return small_table(spark, [row], f"{counts}, bias double, weights array<double>, {errors}")
+    coefficients = (None, None) if fit.model is None else (fit.model.bias[0], fit.model.weights[0])
+    row = (*(fit.windows[split] for split in SPLITS), *coefficients, *(fit.mse[split] for split in SPLITS))
+    fields = (
+        "train_windows long, val_windows long, test_windows long, bias double, weights array<double>, "
+        "train_mse double, val_mse double, test_mse double"
+    )
+    return small_table(spark, [row], fields)

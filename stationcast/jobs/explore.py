@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast import operators as op
 from stationcast.functions.cycles import SPECTRUM_HOURS_PER_YEAR
-from stationcast.networks import EXPORT_FEATURES, EXPORT_MEASURES, READING_DERIVED, READING_FEATURES, READING_MEASURES, WIND
+from stationcast.networks import (
+    EXPORT_FEATURES,
+    EXPORT_MEASURES,
+    READING_DERIVED,
+    READING_FEATURES,
+    READING_MEASURES,
+    WIND,
+)
 from stationcast.operators.scaling import destandardize_by_name
 from stationcast.plans import export, readings, reports
 from stationcast.plans.export import ExportPlan
@@ -106,7 +113,7 @@ def reading_box_stats(spark: SparkSession, source: str | Sequence[str]) -> DataF
 
 
 def approx_network_box_stats(spark: SparkSession, source: str) -> DataFrame:
-    """Give the box-plot figures of the scaled training features over all export stations pooled, from sketched quartiles."""
+    """Give box-plot figures of the scaled training features over all export stations, from sketched quartiles."""
     train = ExportPlan(spark, source).scaled.where("split = 'train'")
     return op.box_stats(train, EXPORT_FEATURES, keys=(), approximate=True)
 

@@ -12,7 +12,8 @@ def _runs_and_epochs(spark: SparkSession, source: str) -> tuple[DataFrame, DataF
 
 def final_epoch_losses(spark: SparkSession, source: str) -> DataFrame:
     """Give each logged run's last losses, not its best."""
-    return op.final_epoch(*_runs_and_epochs(spark, source)).select("run_id", "epochs", "final_epoch", "loss", "val_loss")
+    finals = op.final_epoch(*_runs_and_epochs(spark, source))
+    return finals.select("run_id", "epochs", "final_epoch", "loss", "val_loss")
 
 
 def compare_logged_settings(spark: SparkSession, source: str) -> DataFrame:

@@ -29,7 +29,8 @@ def score_saved_model(
     spark: SparkSession, source: str, output: str | None = None, model_name: str = "four_12h"
 ) -> DataFrame:
     """Score every test window with a saved model, in scaled units. Writes ``forecasts``."""
-    forecasts = models.backtest(models.load_saved_model(spark, source, model_name), ExportPlan(spark, source).dataset.only("test"))
+    model = models.load_saved_model(spark, source, model_name)
+    forecasts = models.backtest(model, ExportPlan(spark, source).dataset.only("test"))
     scaled = forecasts.selectExpr("station", "window_id", "step", "target", "ts", "scaled_prediction AS prediction")
     return (output_folder(spark, output) / "forecasts").write(scaled)
 
@@ -85,7 +86,8 @@ def saved_model_losses(spark: SparkSession, source: str) -> DataFrame:
 def error_by_lead_time(spark: SparkSession, source: str) -> DataFrame:
     """Show how each saved export model's physical error grows with lead time, against repeating the last value."""
     batches = models.model_batches(_export_models(spark, source))
-    return models.errors_by_output(models.error_sums(ExportPlan(spark, source).dataset.only("test"), batches), ["model_name"])
+    sums = models.error_sums(ExportPlan(spark, source).dataset.only("test"), batches)
+    return models.errors_by_output(sums, ["model_name"])
 
 
 def best_model_per_station(spark: SparkSession, source: str) -> DataFrame:
@@ -108,7 +110,8 @@ def best_model_per_station(spark: SparkSession, source: str) -> DataFrame:
         .where("val_windows > 0")
         .groupBy("station")
         .agg(*exprs(f"min({ranking}) AS best", "INT(count(*)) AS candidates"))
-        .select("station", "best.model_name", "candidates", "best.val_windows", "best.val_mae", "best.test_windows", "best.test_mae")
+        .select("station", "candidates", "best.*")
+        .select("station", "model_name", "candidates", "val_windows", "val_mae", "test_windows", "test_mae")
     )
 
 
@@ -116,10 +119,13 @@ def multi_target_trace(
     spark: SparkSession, source: str, model_name: str = "four_12h", start: int = 100, stop: int = 103
 ) -> DataFrame:
     """Trace history, truth and forecast of each target, in its own unit, for test windows ``start`` to ``stop - 1``."""
-    return models.forecast_trace(models.load_saved_model(spark, source, model_name), ExportPlan(spark, source).dataset, start, stop)
+    model = models.load_saved_model(spark, source, model_name)
+    return models.forecast_trace(model, ExportPlan(spark, source).dataset, start, stop)
 
 
-def forecast_trace(spark: SparkSession, source: str, model_name: str = "air_12h", start: int = 0, stop: int = 3) -> DataFrame:
+def forecast_trace(
+    spark: SparkSession, source: str, model_name: str = "air_12h", start: int = 0, stop: int = 3
+) -> DataFrame:
     """Put history, truth and forecast of air temperature on one axis, for test windows ``start`` to ``stop - 1``."""
     trace = multi_target_trace(spark, source, model_name, start, stop).where("target = 'air_temp'")
     return trace.drop("target").withColumnRenamed("physical", "air_temp")
@@ -140,7 +146,8 @@ def latest_forecast(
 
     Writes ``latest_forecast``, and ``stations_without_forecast`` with the reason for each.
     """
-    model, plan, folder = models.load_saved_model(spark, source, model_name), ExportPlan(spark, source), output_folder(spark, output)
+    model = models.load_saved_model(spark, source, model_name)
+    plan, folder = ExportPlan(spark, source), output_folder(spark, output)
     forecasts = (folder / "latest_forecast").write(models.forecast_ahead(model, plan.features, plan.scaler))
     reason = F.expr(f"IF(n_rows < {model.spec.history}, 'too_few_rows', 'null_feature') AS reason")
     left_out = op.tail_rows(plan.filled, 1).join(forecasts, "station", "left_anti").select("station", "n_rows", reason)

@@ -28,13 +28,17 @@ def _catch_up(view, stream: DataFrame, folder: Folder) -> DataFrame:
     return view.read()
 
 
-def stream_export_upserts(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_export_upserts(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the typed hourly table current as export lines and their corrections stream in."""
     folder = output_folder(spark, output)
     return _catch_up(HourlyView(folder), _replay(source, "station_export", folder, batches), folder)
 
 
-def stream_gap_filling(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_gap_filling(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the cleaned series current, revising filled values when a gap closes or a late line lands in it."""
     folder = output_folder(spark, output)
     return _catch_up(CleanedView(folder), _replay(source, "station_export", folder, batches), folder)
@@ -66,7 +70,9 @@ def stream_forecast_errors(
     return _catch_up(ForecastErrorView(folder, stored), _replay(source, "station_export", folder, batches), folder)
 
 
-def stream_reading_pivot(spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES) -> DataFrame:
+def stream_reading_pivot(
+    spark: SparkSession, source: str, output: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Assemble wide rows from single readings as they stream in, revising a row when more readings come."""
     folder = output_folder(spark, output)
     return _catch_up(WideSeriesView(folder), _replay(source, "station_readings", folder, batches), folder)
@@ -85,4 +91,5 @@ def stream_running_statistics(
 ) -> DataFrame:
     """Keep each station's count, mean, deviation and range per measure current, without rereading history."""
     folder = output_folder(spark, output)
-    return _catch_up(StatisticsView(folder), running_statistics(_replay(source, "station_readings", folder, batches)), folder)
+    statistics = running_statistics(_replay(source, "station_readings", folder, batches))
+    return _catch_up(StatisticsView(folder), statistics, folder)

@@ -38,17 +38,21 @@ class Dataset:
     def segments(self, specs: Sequence[WindowSpec], carry: Sequence[str] = ()) -> DataFrame:
         """Segments that serve all of ``specs``, with the station's scale and the ``carry`` columns."""
         columns = list(dict.fromkeys(col for spec in specs for col in spec.columns))
-        reach = max(spec.reach for spec in specs)
-        size = max(self.segment_windows, reach)
-        segments = cut_segments(self.series, [*columns, *carry], reach, size=size).selectExpr(
-            "*", f"{size} AS max_windows", f"IF(split = 'train', {literal(1 - self.validation_tail)}, 1D) AS kept_share"
+        reaches = [spec.reach for spec in specs]
+        size = max(self.segment_windows, *reaches)
+        kept_share = f"IF(split = 'train', {literal(1 - self.validation_tail)}, 1D)"
+        segments = (
+            cut_segments(self.series, [*columns, *carry], max(reaches), size=size)
+            .where(f"first_window + {min(reaches)} < split_rows")
+            .selectExpr("*", f"{size} AS max_windows", f"{kept_share} AS kept_share")
         )
         return segments if self.scaler is None else self.scaler.attach(segments, columns, F.col("first_window"))
 
 
 def _spans(rows: np.ndarray, offsets: range) -> np.ndarray:
     """A view of the rows at ``offsets`` from every possible start, by start, offset and column."""
-    return sliding_window_view(rows[offsets.start :], offsets.stop - offsets.start, axis=0).swapaxes(1, 2)[:, :: offsets.step]
+    spans = sliding_window_view(rows[offsets.start :], offsets.stop - offsets.start, axis=0)
+    return spans.swapaxes(1, 2)[:, :: offsets.step]
 
 
 def _free_of_nulls(rows: np.ndarray, offsets: range, count: int) -> np.ndarray:
@@ -94,9 +98,12 @@ class Windows:
 
     def naive(self) -> np.ndarray:
         """The forecast that repeats each target's last history value; NaN if it is no input."""
-        last, features = self.rows[self.starts + self.spec.history_offsets[-1]], self.spec.features
-        values = [last[:, features.index(name)] if name in features else last[:, 0] * np.nan for name in self.spec.targets]
-        return np.stack(values, axis=1)[:, None, :]
+        last_rows = self.starts + self.spec.history_offsets[-1]
+        forecast = np.full((len(self), 1, len(self.spec.targets)), np.nan)
+        for place, target in enumerate(self.spec.targets):
+            if target in self.spec.features:
+                forecast[:, 0, place] = self.rows[last_rows, self.spec.features.index(target)]
+        return forecast
 
 
 class Segment:

@@ -39,7 +39,8 @@ class OnnxForecaster:
         self._session = self._session or self._open()
         (port,) = self._session.get_inputs()
         dtype = np.float64 if port.type == "tensor(double)" else np.float32
-        batches = (np.ascontiguousarray(x[at : at + self._batch_size], dtype) for at in range(0, len(x), self._batch_size))
+        size = self._batch_size
+        batches = (np.ascontiguousarray(x[start : start + size], dtype) for start in range(0, len(x), size))
         forecast = np.concatenate([self._session.run(None, {port.name: batch})[0] for batch in batches])
         if forecast.size != len(x) * self.spec.n_outputs:
             raise ValueError(f"the network gives {forecast.shape[1:]} values per window, not {self.spec.n_outputs}")

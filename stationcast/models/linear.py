@@ -151,10 +151,11 @@ class GradientLearner:
 
     def _initial_weights(self) -> np.ndarray:
         """No change to the start model or, without one, each target's last value."""
-        weights, features = np.zeros(self._shape), self.spec.features
-        for place, target in enumerate(self.spec.targets):
+        weights, features, targets = np.zeros(self._shape), self.spec.features, self.spec.targets
+        newest_group, its_rows = weights[-len(features) :], self._edges[-1] - self._edges[-2]
+        for place, target in enumerate(targets):
             if self.start is None and target in features:
-                weights[features.index(target) - len(features), place :: len(self.spec.targets)] = 1 / np.diff(self._edges)[-1]
+                newest_group[features.index(target), place :: len(targets)] = 1 / its_rows
         return weights
 
     def _preconditioner(self, gram: np.ndarray) -> np.ndarray:

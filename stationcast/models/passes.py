@@ -59,7 +59,9 @@ class Shares:
     def __exit__(self, *error) -> None:
         self._segments.unpersist()
 
-    def run(self, task: Callable[[Sequence[Segment]], Result], merge: Callable[[Result, Result], Result] = add) -> Result:
+    def run(
+        self, task: Callable[[Sequence[Segment]], Result], merge: Callable[[Result, Result], Result] = add
+    ) -> Result:
         """Run ``task`` on each share and merge the results in a tree, so that only a few are collected."""
         results, width = self._segments.mapInArrow(partial(_reduce_share, task), "result binary"), self._tasks
         while width > MERGE_FAN_IN:

@@ -124,7 +124,8 @@ class LeastAbsoluteLearner:
 
     def advance(self, state: Arrays, totals: Arrays) -> Arrays:
         loss, val_loss = (mean_of(totals[split], count) for split, count in zip(("train", "val"), state["census"]))
-        step = np.stack([_solve(gram, slope, 1e-13) for gram, slope in zip(totals["gram"], totals["gradient"].T)], axis=1)
+        systems = zip(totals["gram"], totals["gradient"].T)
+        step = np.column_stack([_solve(gram, gradient, cutoff=1e-13) for gram, gradient in systems])
         if "trial" not in state:
             return {"weights": self._initial_weights(), "loss": loss, "trial": -step}
         improving = np.abs(state["loss"] - loss) > self.tolerance * loss + 1e-8

@@ -91,18 +91,17 @@ def backtest(model: Forecaster, dataset: Dataset, carry: Sequence[str] = (), lab
     return forecast_segments(segments, lambda segment: model, targets, carry=carry, labelled=labelled)
 
 
-def _predict_column(model: Forecaster, x: pa.Array) -> pa.Array:
-    values = x.flatten().flatten().to_numpy(zero_copy_only=False)
-    inputs = values.reshape(len(x), len(model.spec.history_offsets), len(model.spec.features))
-    return _lists(model.predict(inputs), len(x))
-
-
 def predict_windows(model: Forecaster, windows: DataFrame) -> DataFrame:
     """Add the scaled ``forecast``, by step and target, to the windows whose ``x`` holds no null."""
+    spec = model.spec
 
+    @F.arrow_udf("array<double>")
     def predict(x: pa.Array) -> pa.Array:
-        return _predict_column(model, x)
+        values = x.flatten().flatten().to_numpy(zero_copy_only=False)
+        return _lists(model.predict(values.reshape(len(x), len(spec.history_offsets), len(spec.features))), len(x))
 
-    complete = windows.where("NOT exists(flatten(x), value -> value IS NULL)")
-    flat = complete.withColumn("forecast", F.arrow_udf(predict, "array<double>")("x"))
-    return flat.withColumn("forecast", reshape_forecast("forecast", len(model.spec.label_offsets), len(model.spec.targets)))
+    return (
+        windows.where("NOT exists(flatten(x), value -> value IS NULL)")
+        .withColumn("forecast", predict("x"))
+        .withColumn("forecast", reshape_forecast("forecast", len(spec.label_offsets), len(spec.targets)))
+    )

@@ -16,7 +16,8 @@ from stationcast.models.passes import ROWS_PER_TASK
 from stationcast.models.scoring import forecast_segments
 from stationcast.models.store import MODEL_FIELDS, spec_of, to_record
 from stationcast.models.training import Fitted, fit_forecasters, fit_in_task
-from stationcast.operators import WindowSpec, attach_stats, union_periods
+from stationcast.operators import WindowSpec, union_periods
+from stationcast.operators.lookup import Lookup
 from stationcast.session import arrow_schema, small_table
 from stationcast.storage import Folder, materialize
 
@@ -55,7 +56,9 @@ def _fit_long(dataset: Dataset, learner: Learner, folder: Folder) -> Iterator[Da
         yield materialize(small_table(series.sparkSession, [_fit_record(*fit) for fit in fits.items()], _FIT_FIELDS))
 
 
-def fit_per_series(dataset: Dataset, learner: Learner, folder: Folder, single_task_rows: int = ROWS_PER_TASK) -> DataFrame:
+def fit_per_series(
+    dataset: Dataset, learner: Learner, folder: Folder, single_task_rows: int = ROWS_PER_TASK
+) -> DataFrame:
     """One row per station with windows: their numbers, the losses per epoch and, if it was trained, the model.
 
     A station of at most ``single_task_rows`` is trained from start to end in one task. Longer ones
@@ -78,11 +81,10 @@ def backtest_per_series(models: DataFrame, dataset: Dataset) -> DataFrame:
 
     The models are joined to the segments, so their number is not limited by any one machine.
     """
-    models = materialize(models)
-    reach, features = models.agg(
-        *exprs("max(history_rows + horizon)", "array_distinct(flatten(collect_set(array_sort(features))))")
-    ).first()
-    columns = tuple(features) or dataset.scaler.features
-    widest = WindowSpec(columns, columns, history=(reach or 2) - 1)
-    segments = attach_stats(dataset.segments([widest]), models, spread=F.col("first_window")).where("bias IS NOT NULL")
+    lookup = Lookup(models)
+    shapes = lookup.table.selectExpr("history_rows + horizon AS reach", "explode(features) AS feature")
+    least, most, features = shapes.agg(*exprs("min(reach)", "max(reach)", "collect_set(feature)")).first()
+    columns = tuple(sorted(features)) or dataset.scaler.features
+    extremes = [WindowSpec(columns, columns, history=reach or 1, label="next") for reach in (least, most)]
+    segments = lookup.attach(dataset.segments(extremes), F.col("first_window")).where("bias IS NOT NULL")
     return forecast_segments(segments, _own_model, "targets", tags=["model_id", "targets"]).drop("targets")

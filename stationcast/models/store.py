@@ -63,7 +63,7 @@ def save_forecaster(folder: Folder, name: str, network: str, model: Forecaster,
     The ``model`` table is written last and names its own copy of the scaler, so a save that stops
     halfway can never pair a model with another's scaler.
     """
-    scaler_table = None if scaler is None else f"scaler/{uuid.uuid4().hex}"
+    scaler_table = None if scaler is None else f"model_scaler/{uuid.uuid4().hex}"
     if scaler is not None:
         (folder / scaler_table).write(scaler.table())
     record = {"model_name": name, "network": network, **to_record(model), "scaler_table": scaler_table}

@@ -135,7 +135,8 @@ def _size_and_signature(dataset: Dataset, specs: Sequence[WindowSpec]) -> tuple[
     rows, times, *sums = dataset.series.agg(
         *exprs("count(*)", "bit_xor(xxhash64(station, ts, split))", *(f"sum(abs(`{col}`))" for col in columns))
     ).first()
-    return rows, f"{rows} {times} {[f'{total or 0:.9e}' for total in sums]} {dataset.scaler is None} {dataset.validation_tail}"
+    leading_digits = [f"{total or 0:.9e}" for total in sums]
+    return rows, f"{rows} {times} {leading_digits} {dataset.scaler is None} {dataset.validation_tail}"
 
 
 def _run_tasks(

@@ -11,15 +11,18 @@ from stationcast.operators.columns import require_columns
 from stationcast.operators.ordering import MONTH, OrderedSeries, within_month
 
 
-def _with_neighbours(monthly: DataFrame, cols: Sequence[str], surroundings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_neighbours(
+    monthly: DataFrame, cols: Sequence[str], surroundings: DataFrame, keys: Sequence[str]
+) -> DataFrame:
     """Add the time and value at or before each row (``<col>_t0``, ``_v0``) and at or after it (``_t1``, ``_v1``).
 
     The nearest values of other months join each month as extra rows for the length of the window.
     """
+    in_own_column = (f"IF(slot = {slot}, v, NULL) AS `{col}`" for slot, col in enumerate(cols))
     borrowed = (
         surroundings.where("open")
         .selectExpr("*", "inline(array(struct(t0 AS ts, v0 AS v), struct(t1 AS ts, v1 AS v)))", "true AS _borrowed")
-        .select(*keys, MONTH, "ts", "_borrowed", *exprs(*(f"IF(slot = {at}, v, NULL) AS `{col}`" for at, col in enumerate(cols))))
+        .select(*keys, MONTH, "ts", "_borrowed", *exprs(*in_own_column))
     )
     # A frame that runs to UNBOUNDED FOLLOWING is quadratic, hence the descending one.
     later = f"OVER ({within_month(keys)} ORDER BY ts DESC ROWS UNBOUNDED PRECEDING)"
@@ -33,7 +36,8 @@ def _with_neighbours(monthly: DataFrame, cols: Sequence[str], surroundings: Data
             f"max({known}) {earlier} AS `{col}_t0`",
             f"last(`{col}`, true) {earlier} AS `{col}_v0`",
         ]
-    return monthly.unionByName(borrowed, allowMissingColumns=True).selectExpr("*", *neighbours).where("_borrowed IS NULL")
+    rows = monthly.unionByName(borrowed, allowMissingColumns=True)
+    return rows.selectExpr("*", *neighbours).where("_borrowed IS NULL")
 
 
 def _filled(col: str) -> str:

@@ -28,11 +28,16 @@ def within_month(keys: Sequence[str]) -> str:
 
 
 def month_edges(
-    monthly: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION, size: str = "count(*)"
+    monthly: DataFrame,
+    cols: Sequence[str],
+    keys: Sequence[str] = STATION,
+    size: str = "count(*)",
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Per series, month and measure (``slot`` is its place in ``cols``): the first and last value.
 
-    A month is ``open`` for a measure if its first or last row lacks it.
+    A month is ``open`` for a measure if its first or last row lacks it. ``size`` is the aggregate
+    that gives the month's rows, and ``extra`` are any further ones.
     """
     cells = monthly.selectExpr(
         "*", f"posexplode_outer(CAST(array({names(cols)}) AS ARRAY<DOUBLE>)) AS (slot, _value)"
@@ -45,6 +50,7 @@ def month_edges(
             "min_by(_value, _known) AS first_value",
             "max(_known) AS last_ts",
             "max_by(_value, _known) AS last_value",
+            *extra,
         )
     )
 
@@ -88,7 +94,7 @@ class OrderedSeries:
             .selectExpr("*", f"{null_bits(cols)} AS _nulls")
             .selectExpr("*", f"row_number() {order} AS _number", f"{border} AS _border")
         )
-        edges = month_edges(stored.where("_border"), cols, keys, size="max(_number)")
+        edges = month_edges(stored.where("_border"), cols, keys, size="max(_number)").repartition(*keys)
         per_month = exprs(
             *(f"max({count}) AS {count}" for count in ("rows_before", "month_rows", "rows_after")),
             "bit_or(IF(first_ts IS NULL AND t0 IS NULL, shiftleft(1L, slot), 0)) AS _hopeless",

@@ -39,11 +39,11 @@ class Scaler:
 
     def table(self) -> DataFrame:
         """One row per series and feature."""
-        rows = (
-            f"struct({literal(feature)} AS feature, {', '.join(f'`{feature}_{stat}` AS {stat}' for stat in STATISTICS)})"
-            for feature in self.features
+        rows = ", ".join(
+            f"struct({literal(name)} AS feature, `{name}_n` AS n, `{name}_mean` AS mean, `{name}_std` AS std)"
+            for name in self.features
         )
-        return self._lookup.table.select(*self._lookup.keys, F.expr(f"inline(array({', '.join(rows)}))"))
+        return self._lookup.table.select(*self._lookup.keys, F.expr(f"inline(array({rows}))"))
 
     def attach(self, df: DataFrame, features: Sequence[str], spread: Column | None = None) -> DataFrame:
         """Add ``<feature>_mean`` and ``<feature>_std`` to every row."""

@@ -111,7 +111,7 @@ def cut_windows(
     labels = spec.label_offsets
     return (
         cut_segments(rows, ["x", "y"], spec.reach, keys, size)
-        .selectExpr("* EXCEPT (rows)", "rows[0].split_pos AS origin", "rows.ts AS times", "rows.x AS xs", "rows.y AS ys")
+        .selectExpr("*", "rows[0].split_pos AS origin", "rows.ts AS times", "rows.x AS xs", "rows.y AS ys")
         .where(f"size(times) > {spec.reach}")
         .selectExpr("*", f"explode(sequence(0, size(times) - {spec.reach + 1})) AS start")
         .select(

@@ -19,8 +19,13 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: s
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        # Small files should still keep every core busy.
         "spark.sql.files.openCostInBytes": "512k",
+        # Short batch jobs spend much of their time on planning, compiling and collecting garbage.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.master(f"local[{cores}]").appName("stationcast").config(map=settings).getOrCreate()

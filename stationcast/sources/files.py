@@ -158,6 +158,7 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], layout: Lay
             r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
     )
+    # One row per split of a file, so ordering them all costs no more than listing the files did.
     blocks = (
         raw.groupBy("file_name", "block")
         .agg(
@@ -181,8 +182,7 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], layout: Lay
     lines = (
         attach_stats(raw, _read_header(blocks, layout), ["file_name", "block"], F.expr("serial DIV 1000000"))
         .where("line <> '' AND serial + to_line_no > header_no")
-        .selectExpr(
-            "serial + to_line_id AS line_id", "file_name", "serial + to_line_no AS line_no", "line", "n_fields", "places"
-        )
+        .selectExpr("*", "serial + to_line_id AS line_id", "serial + to_line_no AS line_no")
+        .select("line_id", "file_name", "line_no", "line", "n_fields", "places")
     )
     return _split_cells(lines, layout)

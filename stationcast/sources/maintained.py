@@ -13,7 +13,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from stationcast.storage import Folder, short_lived_scratch
+from stationcast.storage import Folder
 
 
 class MaintainedTable:
@@ -43,7 +43,8 @@ class MaintainedTable:
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that ``rows`` fall in; the calendar bounds their number."""
-        return {str(row[0]) for row in rows.select(self.period).distinct().collect()}
+        found = rows.select(self.period).distinct().selectExpr(f"STRING({self.period})").collect()
+        return {row[0] for row in found} - {None}
 
     def read(self, version: int | None = None, periods: Collection[str] | None = None) -> DataFrame:
         """The rows as of a version (by default the newest), of all periods or just some."""
@@ -52,7 +53,8 @@ class MaintainedTable:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         manifest = self._manifest(version)
         schema = StructType.fromJson(manifest["schema"])
-        paths = [self._path(at, period) for period, at in manifest["periods"].items() if periods is None or period in periods]
+        current = manifest["periods"]
+        paths = [self._path(current[period], period) for period in current if periods is None or period in periods]
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*schema.names)
 
@@ -63,26 +65,37 @@ class MaintainedTable:
         (self.folder / f"version={version}").write(rows.hint("rebalance", self.period), [self.period])
         current = {period: at for period, at in self._manifest(version - 1)["periods"].items() if period not in periods}
         current |= dict.fromkeys(self.written_periods(version), version)
-        self._manifests.put(f"{version}.json", json.dumps({"schema": rows.schema.jsonValue(), "periods": current}).encode())
-
-    def merge(self, version: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Make ``version``, unless it exists, with ``combine(stored, changes)`` in the touched periods."""
+        manifest = {"schema": rows.schema.jsonValue(), "periods": current}
+        self._manifests.put(f"{version}.json", json.dumps(manifest).encode())
+
+    def merge(
+        self,
+        version: int,
+        changes: DataFrame,
+        reduce: Callable[[DataFrame], DataFrame],
+        touching: DataFrame | None = None,
+    ) -> None:
+        """Make ``version``, unless it exists, by reducing the changes and the stored rows of their periods.
+
+        The periods are found in a pass over the changes or, if given, over ``touching``: cheaper
+        rows that fall in at least the same periods.
+        """
         if version == 0:
-            self.replace(version, changes)
+            self.replace(version, reduce(changes))
         elif not self.has(version):
-            with short_lived_scratch(self.folder.spark) as work:
-                changes = (work / "changes").write(changes)
-                periods = self.periods_of(changes)
-                self.replace(version, combine(self.read(version - 1, periods), changes), periods)
+            periods = self.periods_of(changes if touching is None else touching)
+            self.replace(version, reduce(self.read(version - 1, periods).unionByName(changes)), periods)
 
     def superseded(self) -> list[str]:
         """Period folders that the two newest versions do not use, for a retention job to remove."""
         newest = self.version()
-        used = {
-            (at, period) for version in (newest - 1, newest) for period, at in self._manifest(version)["periods"].items()
-        }
-        written = ((version, period) for version in range(newest) for period in self.written_periods(version))
-        return [self._path(*place) for place in written if place not in used]
+        used = self._manifest(newest)["periods"].items() | self._manifest(newest - 1)["periods"].items()
+        return [
+            self._path(version, period)
+            for version in range(newest)
+            for period in self.written_periods(version)
+            if (period, version) not in used
+        ]
 
 
 class SummaryTable:
@@ -102,7 +115,9 @@ class SummaryTable:
                 return self._at(candidate).read()
         raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
 
-    def merge(self, version: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    def merge(
+        self, version: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
         """Make ``version`` as ``combine(stored, changes)``; before version 0 nothing is stored."""
         earlier = [self._at(version - 1).path] if version else []
         return self.replace(version, combine(self.folder.spark.read.schema(changes.schema).parquet(*earlier), changes))

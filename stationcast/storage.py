@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -48,14 +47,22 @@ class Folder:
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
+    def _writer(self, df: DataFrame) -> DataFrameWriter:
+        """A writer that replaces a table, having made sure that the folder holds nothing else."""
+        foreign = [name for name in self.names() if not name.startswith("part-") and "=" not in name]
+        if foreign:
+            raise FileExistsError(f"{self.path} is not a table of an earlier run: it holds {foreign[:3]}")
+        return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
     def write(self, df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Write ``df`` in place of an earlier run's table and return the rows read back."""
-        df.write.mode("overwrite").options(partitionOverwriteMode="static", **options).parquet(
-            self.path, partitionBy=list(partition_by)
-        )
+        self._writer(df).options(**options).parquet(self.path, partitionBy=list(partition_by))
         stored = self.spark.read.schema(df.schema).parquet(self.path)
         return stored.select(*df.columns) if partition_by else stored
 
+    def write_csv(self, df: DataFrame) -> None:
+        self._writer(df).csv(self.path, header=True)
+
     def write_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The table stored here; it is built only if no earlier attempt finished it."""
         return self.read() if self.is_finished() else self.write(build())
@@ -107,18 +114,6 @@ def scratch(spark: SparkSession) -> Folder:
     return folder
 
 
-@contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[Folder]:
-    """A new scratch folder that is removed on leaving the block, for jobs that never end."""
-    folder = scratch(spark)
-    try:
-        yield folder
-    finally:
-        files, path = _locate(folder)
-        files.cancelDeleteOnExit(path)
-        files.delete(path, True)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared scratch space, where it outlives any executor."""
     return (scratch(df.sparkSession) / "rows").write(df)

@@ -3,9 +3,9 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stationcast import models
+from stationcast.functions import parse_compact_hour
 from stationcast.functions.sql import exprs
 from stationcast.networks import EXPORT_MEASURES, STATION
 from stationcast.operators import Scaler
@@ -31,14 +31,16 @@ class HourlyView:
 
     def merge(self, lines: DataFrame, batch_id: int) -> list[str]:
         """Take up the valid lines, and return the months that they touched."""
-        winners = with_month(latest_lines(accepted_lines(lines).select(*self._columns)))
-        changes = winners.selectExpr("*", f"{batch_id}L AS batch_id")
-        self.table.merge(batch_id, changes, lambda stored, new: latest_lines(stored.unionByName(new)))
+        changes = with_month(accepted_lines(lines).selectExpr(*self._columns, f"{batch_id}L AS batch_id"))
+        times = lines.select(parse_compact_hour("time_text").alias("ts"))
+        self.table.merge(batch_id, changes, latest_lines, touching=with_month(times))
         return self.table.written_periods(batch_id)
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
         quarantine = self._quarantine / f"batch_id={batch_id}"
-        run_together(quarantine.spark, lambda: self.merge(lines, batch_id), lambda: quarantine.write(rejected_lines(lines)))
+        run_together(
+            quarantine.spark, lambda: self.merge(lines, batch_id), lambda: quarantine.write(rejected_lines(lines))
+        )
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self._columns)
@@ -52,13 +54,15 @@ class _FillableSeries:
         self.surroundings = SummaryTable(folder / "month_surroundings")
 
     def update(self, lines: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
-        """Take up a batch, and return the months that it touched and the new surroundings."""
+        """Take up a batch; return the months it touched and the surroundings, with its stations ``changed``."""
         months = self.hourly.merge(lines, batch_id)
-        edges = month_edges(self.hourly.table.read(batch_id, months), INTERPOLATED)
-        untouched = f"NOT {_in_months(months)}"
-        return months, self.surroundings.merge(
-            batch_id, edges, lambda stored, new: month_surroundings(stored.where(untouched).unionByName(new))
-        )
+        edges = month_edges(self.hourly.table.read(batch_id, months), INTERPOLATED, extra=["max(batch_id) AS batch_id"])
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            renewed = month_surroundings(stored.where(f"NOT {_in_months(months)}").unionByName(new))
+            return renewed.selectExpr("*", f"max(batch_id) OVER (PARTITION BY station, slot) = {batch_id} AS changed")
+
+        return months, self.surroundings.merge(batch_id, edges, combine)
 
 
 class CleanedView:
@@ -96,15 +100,16 @@ class LatestForecastView:
         self._model, self._scaler = model, scaler
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
-        touched, surroundings = self._series.update(lines, batch_id)
+        _, surroundings = self._series.update(lines, batch_id)
         hourly = self._series.hourly.table
-        changed = hourly.read(batch_id, touched).where(F.col("batch_id") == batch_id).select("station").distinct()
-        tails = surroundings.where(f"rows_after < {self._model.spec.history}").join(changed, "station", "left_semi")
+        tails = surroundings.where(f"changed AND rows_after < {self._model.spec.history}")
         sizes = tails.where("slot = 0").select("station", MONTH, "rows_before", "month_rows", "rows_after")
         recent = clean_months(hourly.read(batch_id, hourly.periods_of(sizes)).join(sizes, ["station", MONTH]), tails)
         numbered = recent.selectExpr("*", *positions(f"row_number() OVER ({within_month(STATION)} ORDER BY ts)"))
         forecasts = models.forecast_ahead(self._model, add_features(numbered), self._scaler)
-        self.table.merge(batch_id, forecasts, lambda stored, new: stored.join(changed, "station", "left_anti").unionByName(new))
+        self.table.merge(
+            batch_id, forecasts, lambda stored, new: stored.join(sizes, "station", "left_anti").unionByName(new)
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from stationcast.functions import month_start
 from stationcast.functions.sql import exprs
 from stationcast.networks import READING_MEASURES
 from stationcast.operators import keep_latest
@@ -13,6 +12,12 @@ from stationcast.sources.readings import accepted_readings, totals_by_label
 from stationcast.storage import Folder
 
 
+def _months(readings: DataFrame) -> DataFrame:
+    """The months that a batch names, found without parsing every time."""
+    named = readings.selectExpr("left(time_text, 7) AS named").distinct()
+    return named.selectExpr(f"try_cast(named AS DATE) AS {MONTH}")
+
+
 class WideSeriesView:
     """One wide row per station and time, stored as sums and counts so that late readings weigh the same."""
 
@@ -21,7 +26,7 @@ class WideSeriesView:
 
     def update(self, readings: DataFrame, batch_id: int) -> None:
         totals = with_month(totals_by_label(readings))
-        self.table.merge(batch_id, totals, lambda stored, new: add_totals(stored.unionByName(new), ["station", "ts", MONTH]))
+        self.table.merge(batch_id, totals, lambda rows: add_totals(rows, ["station", "ts", MONTH]), _months(readings))
 
     def read(self) -> DataFrame:
         totals = self.table.read().selectExpr("*", f"{readings_behind(READING_MEASURES)} AS readings")
@@ -37,18 +42,19 @@ class DailyCountView:
     @staticmethod
     def _sum(counts: DataFrame) -> DataFrame:
         sums = exprs("sum(n_rows) AS n_rows", "sum(missing) AS missing", "bit_or(hours) AS hours")
-        return counts.groupBy("station", "obs_date", "param").agg(*sums).withColumn(MONTH, month_start("obs_date"))
+        return counts.groupBy("station", MONTH, "obs_date", "param").agg(*sums)
 
     def update(self, readings: DataFrame, batch_id: int) -> None:
-        counts = accepted_readings(readings).selectExpr(
+        counts = with_month(accepted_readings(readings)).selectExpr(
             "station",
+            MONTH,
             "DATE(ts) AS obs_date",
             "param",
             "1 AS n_rows",
             "INT(reading IS NULL) AS missing",
             "IF(reading IS NULL, 0, shiftleft(1, hour(ts))) AS hours",
         )
-        self.table.merge(batch_id, self._sum(counts), lambda stored, new: self._sum(stored.unionByName(new)))
+        self.table.merge(batch_id, counts, self._sum, _months(readings))
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(f"* EXCEPT (hours, {MONTH})", "bit_count(hours) AS hours_covered")
@@ -56,9 +62,16 @@ class DailyCountView:
 
 def running_statistics(readings: DataFrame) -> DataFrame:
     """Count, mean, deviation and range per station and measure. Its state is small, so Spark keeps it."""
-    figures = "count(*) AS n", "avg(reading) AS mean", "stddev(reading) AS std", "min(reading) AS minimum", "max(reading) AS maximum"
     known = accepted_readings(readings).where("reading IS NOT NULL AND unit IS NOT NULL")
-    return known.groupBy("station", "param", "unit").agg(*exprs(*figures))
+    return known.groupBy("station", "param", "unit").agg(
+        *exprs(
+            "count(*) AS n",
+            "avg(reading) AS mean",
+            "stddev(reading) AS std",
+            "min(reading) AS minimum",
+            "max(reading) AS maximum",
+        )
+    )
 
 
 class StatisticsView:

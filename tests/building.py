@@ -72,17 +72,21 @@ def export_line(line_id: int, station: str | None, time: datetime | str | None,
 
 
 def as_export(frame: pd.DataFrame) -> list[dict]:
-    return [
-        export_line(at, row["station"], row["ts"], **{m: "-" if np.isnan(row[m]) else str(row[m]) for m in EXPORT_MEASURES})
-        for at, row in enumerate(frame.to_dict("records"))
-    ]
+    cells = frame[list(EXPORT_MEASURES)].astype(str).replace("nan", "-").to_dict("records")
+    return [export_line(at, station, ts, **cells[at]) for at, (station, ts) in enumerate(zip(frame.station, frame.ts))]
 
 
 def as_readings(frame: pd.DataFrame) -> list[dict]:
     return [
-        {"time_text": f"{row['ts']:%Y-%m-%dT%H:%M}+0100", "station": row["station"], "param": p, "unit": u, "reading": row[m]}
+        {
+            "time_text": f"{row['ts']:%Y-%m-%dT%H:%M}+0100",
+            "station": row["station"],
+            "param": param,
+            "unit": unit,
+            "reading": row[measure],
+        }
         for row in frame.to_dict("records")
-        for m, (p, u) in READING_LABELS.items()
+        for measure, (param, unit) in READING_LABELS.items()
     ]
 
 
@@ -97,4 +101,6 @@ def write_table(path: Path, name: str, rows: list[dict]) -> str:
 def plain_windows(values: np.ndarray, labels: np.ndarray, history: int, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     """All windows of one split, cut one by one."""
     starts = range(len(values) - history - horizon)
-    return np.array([values[w : w + history] for w in starts]), np.array([labels[w + history :][:horizon] for w in starts])
+    x = [values[start : start + history] for start in starts]
+    y = [labels[start + history : start + history + horizon] for start in starts]
+    return np.array(x), np.array(y)

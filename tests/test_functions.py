@@ -18,7 +18,9 @@ def test_compact_hours_are_read_year_first_and_only_if_real(spark):
         "2020022923 and more": datetime(2020, 2, 29, 23),
         "2020032902": datetime(2020, 3, 29, 2),
     }
-    cases |= dict.fromkeys(["2021022900", "2021010224", "20210102", " 2021010205", "２０２１010205", "0000010100", "", None])
+    cases |= dict.fromkeys(
+        ["2021022900", "2021010224", "20210102", " 2021010205", "２０２１010205", "0000010100", "", None]
+    )
     assert evaluate(spark, fn.parse_compact_hour("c"), cases) == list(cases.values())
 
 
@@ -29,7 +31,9 @@ def test_wall_clock_drops_the_offset_without_applying_it(spark):
         "2020-03-29T02:30-0930": datetime(2020, 3, 29, 2, 30),
     }
     cases |= dict.fromkeys(["2020-01-01T24:00+0100", "2020-02-30T00:00+0100", "2020-01-01T00:60+0100", "", None])
-    cases |= dict.fromkeys(["2020-01-01 00:00+0100", "2020-01-01T00:00", "2020-01-01T00:00+01:00", "2020-01-01T00:00+0100\n"])
+    cases |= dict.fromkeys(
+        ["2020-01-01 00:00+0100", "2020-01-01T00:00", "2020-01-01T00:00+01:00", "2020-01-01T00:00+0100\n"]
+    )
     assert evaluate(spark, fn.parse_wall_clock("c"), cases) == list(cases.values())
 
 

@@ -19,7 +19,8 @@ def test_job_matches_its_statement(spark, data_dir, name):
 
 
 @pytest.mark.parametrize(
-    ("job", "series"), [(explore.temperature_spectrum, "clean_export"), (explore.reading_temperature_spectrum, "reading_features")]
+    ("job", "series"),
+    [(explore.temperature_spectrum, "clean_export"), (explore.reading_temperature_spectrum, "reading_features")],
 )
 def test_spectra_match_numpy(spark, data_dir, job, series):
     values = expected_rows(data_dir, series).to_pandas().dropna(subset="air_temp").sort_values("ts")
@@ -35,7 +36,8 @@ def assert_near_quartiles(row, values: np.ndarray) -> None:
 
 
 def test_network_summary_is_exact_but_for_its_quartiles(spark, data_dir):
-    groups = dict(iter(expected_rows(data_dir, "ingest_readings").to_pandas().dropna().groupby(["param", "unit"]).reading))
+    known = expected_rows(data_dir, "ingest_readings").to_pandas().dropna()
+    groups = dict(iter(known.groupby(["param", "unit"]).reading))
     rows = explore.approx_network_summary(spark, data_dir).collect()
     assert len(rows) == len(groups)
     for row in rows:
@@ -60,5 +62,6 @@ def test_network_boxes_follow_exactly_from_their_quartiles(spark, data_dir):
 def test_series_sizes_are_close(spark, data_dir):
     series = expected_rows(data_dir, "stream_reading_pivot").to_pandas().groupby("station")
     sizes = to_pandas(ingest.approx_series_sizes(spark, data_dir), "station")
-    assert sizes.readings.tolist() == series.readings.sum().tolist() and sizes.last_ts.tolist() == series.ts.max().tolist()
+    assert sizes.readings.tolist() == series.readings.sum().tolist()
+    assert sizes.last_ts.tolist() == series.ts.max().tolist()
     np.testing.assert_allclose(sizes.approx_rows, series.size(), rtol=0.02)

@@ -55,7 +55,8 @@ def test_losses_never_rise_and_are_those_of_the_returned_model(seasonal, learner
 
 def test_windows_with_nulls_are_counted_and_left_out(seasonal):
     fitted = fit_in_task(GradientLearner(SPEC), seasonal)
-    assert (fitted.train_windows, fitted.train_dropped, fitted.val_windows, fitted.val_dropped) == (1954 - 81, 81, 454, 0)
+    assert (fitted.train_windows, fitted.train_dropped) == (1954 - 81, 81)
+    assert (fitted.val_windows, fitted.val_dropped) == (454, 0)
     assert fitted.start == pytest.approx(fitted.naive) and fitted.history[-1][1] < fitted.naive[1]
 
 

@@ -39,7 +39,9 @@ def test_filling_and_positions_match_pandas(spark, series, either_join):
 
 
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.tuples(st.sampled_from("ab"), st.integers(0, 4000)), st.none() | st.floats(-50, 50), min_size=8))
+@given(
+    st.dictionaries(st.tuples(st.sampled_from("ab"), st.integers(0, 4000)), st.none() | st.floats(-50, 50), min_size=8)
+)
 def test_filling_matches_pandas_on_any_series(spark, cells):
     rows = [(station, hour(at), value) for (station, at), value in sorted(cells.items())]
     frame = pd.DataFrame(rows, columns=["station", "ts", "v"]).astype({"v": float})
@@ -71,8 +73,9 @@ def test_gaps_are_the_runs_of_nulls(spark, series):
 
 def test_heads_and_tails(spark, series):
     numbered = op.with_position(to_spark(spark, series))
-    assert to_pandas(op.head_rows(numbered, 40), "station", "ts").ts.tolist() == series.groupby("station").head(40).ts.tolist()
-    assert to_pandas(op.tail_rows(numbered, 40), "station", "ts").ts.tolist() == series.groupby("station").tail(40).ts.tolist()
+    heads, tails = (to_pandas(cut(numbered, 40), "station", "ts") for cut in (op.head_rows, op.tail_rows))
+    assert heads.ts.tolist() == series.groupby("station").head(40).ts.tolist()
+    assert tails.ts.tolist() == series.groupby("station").tail(40).ts.tolist()
 
 
 def test_an_empty_series_stays_empty(spark, series):

@@ -37,7 +37,12 @@ def test_copies_of_an_hour_are_reduced_before_the_shuffle(spark, data_dir, plan_
 @pytest.mark.parametrize("job", [datasets.window_index, datasets.temperature_windows, explore.scaled_box_stats])
 def test_no_step_gathers_the_rows_of_a_station(spark, data_dir, plan_of, monkeypatch, job):
     plans, write = [], Folder.write
-    monkeypatch.setattr(Folder, "write", lambda self, df, **options: plans.append(plan_of(df)) or write(self, df, **options))
+
+    def record_and_write(folder, df, **options):
+        plans.append(plan_of(df))
+        return write(folder, df, **options)
+
+    monkeypatch.setattr(Folder, "write", record_and_write)
     plans.append(plan_of(job(spark, data_dir)))
     for plan in plans:
         assert not re.search("SinglePartition|CartesianProduct|NestedLoop|BatchEvalPython", plan)

@@ -4,7 +4,7 @@ import pytest
 
 from stationcast.session import small_table
 from stationcast.sources.maintained import MaintainedTable, SummaryTable
-from stationcast.storage import CHECKPOINT_SETTING, scratch, short_lived_scratch
+from stationcast.storage import CHECKPOINT_SETTING, scratch
 
 
 def session_like(spark, master: str, configured: str | None) -> SimpleNamespace:
@@ -23,13 +23,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark):
         scratch(session_like(spark, "yarn", None))
 
 
-def test_short_lived_scratch_removes_only_itself(spark):
-    other = scratch(spark)
-    with short_lived_scratch(spark) as work:
-        (work / "rows").write(spark.range(1))
-    assert other.exists() and not work.exists()
-
-
 def test_only_unfinished_tables_are_built_again(spark, folder, tmp_path):
     (tmp_path / "rows").mkdir()
     (tmp_path / "rows" / "part-0.parquet").write_text("cut off")
@@ -37,6 +30,13 @@ def test_only_unfinished_tables_are_built_again(spark, folder, tmp_path):
     assert (folder / "rows").write_once(lambda: spark.range(5)).count() == 3
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, folder, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        folder.write(spark.range(1))
+    assert folder.names() == ["notes.txt"]
+
+
 def test_small_files_round_trip(folder):
     folder.put("state", bytes(range(256)))
     assert folder.names() == ["state"] and folder.get("state") == bytes(range(256))
@@ -47,7 +47,7 @@ def test_versions_rewrite_only_touched_periods_and_apply_once(spark, folder):
 
     def add(version: int, *years: int) -> None:
         rows = small_table(spark, [(version, year) for year in years], "origin int, year int")
-        table.merge(version, rows, lambda stored, changes: stored.unionByName(changes))
+        table.merge(version, rows, lambda together: together)
 
     add(0, 2019, 2020)
     add(1, 2020, 2021)

@@ -25,35 +25,56 @@ def lines(spark, rows):
 def test_filled_values_follow_late_lines_and_corrections_across_months(spark, folder, tmp_path):
     month = 31 * 24
     batches = [
-        [export_line(10 + at, "a", hour(at * month), air_temp="-" if at > 1 else "0", soil_temp="-") for at in range(5)],
+        [
+            export_line(10 + at, "a", hour(at * month), air_temp="-" if at > 1 else "0", soil_temp="-")
+            for at in range(5)
+        ],
         [export_line(20, "a", hour(6 * month), air_temp="10", soil_temp="-"), export_line(21, "a", "no time")],
-        [export_line(30, "a", hour(6 * month), air_temp="-", sunshine="1.2"), export_line(1, "a", hour(month), air_temp="99")],
+        [
+            export_line(30, "a", hour(6 * month), air_temp="-", sunshine="1.2"),
+            export_line(1, "a", hour(month), air_temp="99"),
+        ],
     ]
     view, seen = CleanedView(folder / "view"), []
     for batch_id, batch in enumerate(batches):
         view.update(lines(spark, batch), batch_id)
         seen += batch
-        assert_same_rows(view.read(), expected_rows(write_table(tmp_path, "station_export", seen), "stream_gap_filling"))
+        assert_same_rows(
+            view.read(), expected_rows(write_table(tmp_path, "station_export", seen), "stream_gap_filling")
+        )
     assert view.table.written_periods(1) == ["2020-05-01", "2020-06-01", "2020-07-01", "2020-09-01"]
 
 
 def test_a_forecast_is_renewed_or_withdrawn_when_its_station_changes(spark, folder):
     spec = op.WindowSpec(("air_temp",), ("air_temp",), history=2, horizon=1)
-    scales = small_table(spark, [(s, "air_temp", 2, 0, 1) for s in "abc"], "station string, feature string, n long, mean double, std double")
-    view = LatestForecastView(folder, LinearForecaster(spec, np.zeros(1), np.ones((1, 2))), op.Scaler.from_table(scales, spec.features))
+    scales = small_table(
+        spark,
+        [(s, "air_temp", 2, 0, 1) for s in "abc"],
+        "station string, feature string, n long, mean double, std double",
+    )
+    view = LatestForecastView(
+        folder, LinearForecaster(spec, np.zeros(1), np.ones((1, 2))), op.Scaler.from_table(scales, spec.features)
+    )
     view.update(lines(spark, [export_line(at, "abc"[at % 3], hour(at * 400), air_temp=str(at)) for at in range(6)]), 0)
     assert {row.station: row.prediction for row in view.read().collect()} == {"a": 3, "b": 5, "c": 7}
-    view.update(lines(spark, [export_line(7, "a", hour(0), air_temp="-"), export_line(8, "b", hour(9000), air_temp="-")]), 1)
-    assert {row.station: (row.ts, row.prediction) for row in view.read().collect()} == {"b": (hour(9001), 8), "c": (hour(2001), 7)}
+    view.update(
+        lines(spark, [export_line(7, "a", hour(0), air_temp="-"), export_line(8, "b", hour(9000), air_temp="-")]), 1
+    )
+    renewed = {row.station: (row.ts, row.prediction) for row in view.read().collect()}
+    assert renewed == {"b": (hour(9001), 8), "c": (hour(2001), 7)}
 
 
 def test_a_correction_replaces_or_withdraws_an_error(spark, folder):
     stored = MaintainedTable(folder / "forecasts", MONTH)
     forecasts = [("a", 0, hour(0), 5), ("a", 0, hour(1000), 5), ("a", 1, hour(1), 5)]
-    stored.replace(0, with_month(small_table(spark, forecasts, "station string, step int, ts timestamp_ntz, prediction double")))
+    stored.replace(
+        0, with_month(small_table(spark, forecasts, "station string, step int, ts timestamp_ntz, prediction double"))
+    )
     view = ForecastErrorView(folder, stored)
     view.update(lines(spark, [export_line(at, "a", hour(at), air_temp="4") for at in (0, 1, 1000)]), 0)
-    view.update(lines(spark, [export_line(2000, "a", hour(0), air_temp="8"), export_line(2001, "a", hour(1), air_temp="-")]), 1)
+    view.update(
+        lines(spark, [export_line(2000, "a", hour(0), air_temp="8"), export_line(2001, "a", hour(1), air_temp="-")]), 1
+    )
     assert view.read().collect() == [("a", 0, 2, 2, 5)]
 
 

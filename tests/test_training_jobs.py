@@ -33,9 +33,9 @@ def steps_by_hand(source: str, statement: str, history: int, targets: list[str])
     series = expected_rows(source, statement).to_pandas().query("station == 'long'").sort_values("ts")
     test = series[int(len(series) * 0.9) :].to_dict("records")
     rows = [
-        (window, step, test[window + history + step]["ts"], test[window + history + step][name], test[window + history - 1][name])
+        (window, step, row["ts"], row[name], test[window + history - 1][name])
         for window in range(len(test) - history - 12)
-        for step in range(12)
+        for step, row in enumerate(test[window + history :][:12])
         for name in sorted(targets)
     ]
     return pd.DataFrame(rows, columns=["window_id", "step", "ts", "actual", "naive"])
@@ -59,7 +59,8 @@ def test_forecasts_beat_the_last_value_on_the_test_period(spark, source, folder,
     expected = steps_by_hand(source, statement, spec.history, spec.targets)
     assert rows.window_id.tolist() == expected.window_id.tolist() and rows.ts.tolist() == expected.ts.tolist()
     np.testing.assert_allclose(rows.actual, expected.actual, atol=1e-9)
-    assert np.abs(rows.prediction.to_numpy() - rows.actual.to_numpy()).mean() < (expected.naive - rows.actual).abs().mean()
+    assert np.isfinite(rows.prediction).all()
+    assert (rows.prediction - rows.actual).abs().mean() < (expected.naive - rows.actual).abs().mean()
 
     assert models.load_forecaster(spark, folder.path)[0].spec == spec
     assert (folder / "losses").read().count() == (10 if traced is None else 15)
@@ -81,7 +82,8 @@ def test_the_next_hour_model_comes_close_to_the_least_squares_yardstick(spark, s
     best = experiments.fit_next_step_least_squares(spark, source).first()
     assert best.train_mse == pytest.approx(np.linalg.lstsq(np.insert(x, 0, 1, axis=1), y)[1][0] / len(y))
     assert best.train_mse == pytest.approx(np.square(x @ best.weights + best.bias - y[:, 0]).mean())
-    errors = {row.split: row for row in models.forecast_errors(forecasts.forecast_next_hour_temperature(spark, source), ["split"]).collect()}
+    estimates = forecasts.forecast_next_hour_temperature(spark, source)
+    errors = {row.split: row for row in models.forecast_errors(estimates, ["split"]).collect()}
     assert [errors[split].n for split in ("train", "val", "test")] == [len(y), best.val_windows, best.test_windows]
     assert best.val_windows == len(complete_windows(source, "next_step_windows", "val")[1])
     assert best.train_mse <= errors["train"].mse < min(1.05 * best.train_mse, y.var())
@@ -117,10 +119,12 @@ def test_a_reloaded_forecaster_forecasts_the_same(spark, source):
 
 
 def test_a_saved_model_is_traced_and_trained_further(spark, source, folder):
-    scaled = expected_rows(source, "standardize_readings").to_pandas().query("station == 'long' and split == 'val'").sort_values("ts")
+    series = expected_rows(source, "standardize_readings").to_pandas()
+    scaled = series.query("station == 'long' and split == 'val'").sort_values("ts")
     x, y = plain_windows(scaled[[*specs.HUMIDITY.features]].to_numpy(), scaled.humidity.to_numpy(), 300, 12)
     *_, last = experiments.resume_humidity_training(spark, source, folder.path).collect()
-    assert last.epoch_no == 14 and last.loss < last.start_loss and last.start_val_loss == pytest.approx(np.abs(y - 0.5).mean())
+    assert last.epoch_no == 14 and last.loss < last.start_loss
+    assert last.start_val_loss == pytest.approx(np.abs(y - 0.5).mean())
     assert last.val_loss == pytest.approx(np.abs(models.load_forecaster(spark, folder.path)[0].predict(x) - y).mean())
     truth = to_pandas(scoring.humidity_trace(spark, source).where("kind = 'truth'"), "window_id", "row_offset")
     expected = steps_by_hand(source, "reading_features", 300, ["humidity"]).query("150 <= window_id <= 152")
@@ -171,7 +175,13 @@ def test_a_stopped_export_study_goes_on_without_redoing_anything(spark, source,
     complete = expected_rows(source, "window_index").to_pandas().groupby("split").complete
     assert report.windows.tolist() == 3 * complete.sum().tolist()
     assert report.dropped.tolist() == 3 * (complete.size() - complete.sum()).tolist()
-    for name in ("export_missing_counts", "export_summary", "first_year_traces", "wind_polar_histogram", "scaled_box_stats"):
+    for name in (
+        "export_missing_counts",
+        "export_summary",
+        "first_year_traces",
+        "wind_polar_histogram",
+        "scaled_box_stats",
+    ):
         assert_same_rows((folder / name).read(), expected_rows(source, name))
     scales = (folder / "scaler").read().withColumnRenamed("feature", "target")
     written = (folder / "models/four/forecasts").read().join(scales, ["station", "target"])

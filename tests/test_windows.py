@@ -31,19 +31,28 @@ def test_each_kind_of_window(digits, cut, sizes, count, first, last):
 def test_slicing_exploding_and_holding_out(digits):
     windows = op.multi_target_windows(digits, ["v"], ["w", "v"], 2, 2)
     labels = op.explode_window(op.slice_windows(windows, 1, 2), "y", ["w", "v"])
-    assert sorted(labels.select("step", "target", "value").collect()) == [(0, "v", 3), (0, "w", 13), (1, "v", 4), (1, "w", 14)]
-    assert [row.split for row in op.validation_tail(windows, 0.25).orderBy("window_id").collect()] == ["train"] * 4 + ["val"] * 2
+    assert sorted(labels.select("step", "target", "value").collect()) == [
+        (0, "v", 3),
+        (0, "w", 13),
+        (1, "v", 4),
+        (1, "w", 14),
+    ]
+    relabelled = op.validation_tail(windows, 0.25).orderBy("window_id")
+    assert [row.split for row in relabelled.collect()] == ["train"] * 4 + ["val"] * 2
 
 
 def test_latest_window_needs_a_full_history(digits):
-    assert op.latest_windows(digits, op.WindowSpec(("w", "v"), ("v",), 2)).collect() == [("a", hour(9), [[18, 8], [19, 9]])]
+    latest = op.latest_windows(digits, op.WindowSpec(("w", "v"), ("v",), 2))
+    assert latest.collect() == [("a", hour(9), [[18, 8], [19, 9]])]
     assert op.latest_windows(digits, op.WindowSpec(("v",), ("v",), 11)).count() == 0
 
 
 @pytest.fixture(scope="module")
 def uneven(spark):
     random = np.random.default_rng(4)
-    frame = pd.concat([hourly(f"n{n}", u=random.normal(size=n), v=random.normal(size=n)) for n in (1, 12, 13, 300)], ignore_index=True)
+    frame = pd.concat(
+        [hourly(f"n{n}", u=random.normal(size=n), v=random.normal(size=n)) for n in (1, 12, 13, 300)], ignore_index=True
+    )
     frame.loc[random.random(len(frame)) < 0.04, "u"] = np.nan
     return op.split_chronological(to_spark(spark, frame.drop(index=[100, 101, 250])))
 
@@ -69,7 +78,11 @@ def test_segment_length_never_shows_in_the_windows(uneven, size):
 def test_shape_lists_empty_splits_too(uneven):
     shape = op.dataset_shape(uneven.where("station = 'n1'"), op.WindowSpec(("v",), ("v",), 5, 3))
     empty = (0, None, None, 0, 0, 0)
-    assert {row.split: row[2:] for row in shape.collect()} == {"train": empty, "val": empty, "test": (1, hour(0), hour(0), 1, 0, 0)}
+    assert {row.split: row[2:] for row in shape.collect()} == {
+        "train": empty,
+        "val": empty,
+        "test": (1, hour(0), hour(0), 1, 0, 0),
+    }
 
 
 def test_impossible_shapes_are_refused():
