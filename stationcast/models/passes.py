@@ -67,4 +67,5 @@ class Shares:
         while width > MERGE_FAN_IN:
             width = math.ceil(width / MERGE_FAN_IN)
             results = results.repartition(width).mapInArrow(partial(_merge_results, merge), "result binary")
-        return reduce(merge, (pickle.loads(row.result) for row in results.collect()))
+        # Spark may run no task at all on an empty table.
+        return reduce(merge, [pickle.loads(row.result) for row in results.collect()] or [task([])])
