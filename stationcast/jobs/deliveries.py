@@ -88,14 +88,17 @@ def merge_export_files(table: MaintainedTable, deliveries: DataFrame) -> None:
     )
 
 
-def upsert_export_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def upsert_export_deliveries(
+    spark: SparkSession, source: str, output: str | None = None, deliveries: str | None = None
+) -> DataFrame:
     """Merge later export files into the stored hourly table: corrections replace hours, new hours are added.
 
     Keeps the table in ``hourly_by_year``, loading the export only if it is not there yet.
+    ``deliveries`` names a table or folder of files to merge in place of the source's own.
     """
     table = MaintainedTable(output_folder(spark, output) / "hourly_by_year", YEAR)
     store_hourly(table, hourly_table(read_export(spark, source)))
-    merge_export_files(table, read_deliveries(spark, source))
+    merge_export_files(table, read_deliveries(spark, deliveries or source))
     outcome = "CASE WHEN file_id IS NULL THEN 'kept' WHEN in_export THEN 'updated' ELSE 'inserted' END AS outcome"
     return table.read().selectExpr("station", "ts", *EXPORT_MEASURES, outcome, "file_id")
 
@@ -120,14 +123,17 @@ def merge_reading_files(table: MaintainedTable, deliveries: DataFrame) -> None:
     table.merge(version, changes, lambda rows: add_totals(rows, ["station", "ts", YEAR]))
 
 
-def append_reading_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def append_reading_deliveries(
+    spark: SparkSession, source: str, output: str | None = None, deliveries: str | None = None
+) -> DataFrame:
     """Add later reading files to the stored series, each once, rewriting only the years they touch.
 
     Keeps the table in ``series_by_year``, loading the readings only if it is not there yet.
+    ``deliveries`` names a table or folder of files to merge in place of the source's own.
     """
     table = MaintainedTable(output_folder(spark, output) / "series_by_year", YEAR)
     store_readings(table, read_readings(spark, source))
-    merge_reading_files(table, read_deliveries(spark, source))
+    merge_reading_files(table, read_deliveries(spark, deliveries or source))
     totals = table.read().selectExpr("*", f"{readings_behind(READING_MEASURES)} AS readings")
     means = totals_to_means(totals, READING_MEASURES)
     return means.select("station", "ts", *READING_MEASURES, "readings", "new_readings")

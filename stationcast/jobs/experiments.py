@@ -67,12 +67,12 @@ def fit_per_station(
 ) -> DataFrame:
     """Train a separate air temperature model for every export station, with any learner.
 
-    Stations without complete train windows are reported as untrained. Writes ``station_models``,
-    in which each model's ``history`` holds its losses per epoch.
+    Stations without complete train windows are reported as untrained. Writes ``scaler`` and
+    ``station_models``, in which each model's ``history`` holds its losses per epoch.
     """
     plan, folder = ExportPlan(spark, source), output_folder(spark, output)
     fits = (folder / "station_models").write(models.fit_per_series(plan.dataset, learner, folder / "training"))
-    stations = plan.scaler.table().select("station").distinct()
+    stations = (folder / "scaler").write(plan.scaler.table()).select("station").distinct()
     return stations.join(fits, "station", "left").selectExpr(
         "station",
         "history IS NOT NULL AS trained",

@@ -21,6 +21,9 @@ _FORECAST_CHUNK = 32
 _GRADIENT_CHUNK = 160
 _GRAM_CHUNK = 1024
 
+# Smaller errors count as zero, so that the last bits of a sum cannot steer the training.
+_NOISE = 1e-9
+
 
 @dataclass(frozen=True, eq=False)
 class LinearForecaster:
@@ -105,10 +108,10 @@ class GradientLearner:
         return self._shape[0] * self._shape[1]
 
     def _chunks(self, windows: Windows, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Running sums of the features at each group edge, and the labels; the last axis is the window.
+        """Running sums by group edge, feature and window, and each output's labels by window.
 
         A group's input is the difference of the sums at its edges, so a long history costs no more
-        than a short one.
+        than a short one. The labels' first axis has one entry, or one per step for a level.
         """
         stride = self.spec.stride
         running = np.zeros((len(self.spec.features), len(windows.rows) + stride + size))
@@ -124,24 +127,30 @@ class GradientLearner:
             sums = shifted[windows.starts[first] + edges, :, : stop - first]
             yield sums.reshape(-1, stop - first), y[..., first:stop]
 
+    def _slope(self, error: np.ndarray) -> np.ndarray:
+        """The loss's derivative up to a factor; times the error it is the loss."""
+        return error if self.loss == "mse" else np.subtract(error > _NOISE, error < -_NOISE, dtype=float)
+
     def _measure(self, weights: np.ndarray, first_pass: bool, share: Sequence[Windows]) -> Arrays:
+        """Each output's summed losses and gradient at ``weights``; at first also the normal equations."""
         (inputs, outputs), width = weights.shape, len(self.spec.features)
-        padded = np.pad(weights[1:], ((width, width), (0, 0)))
-        bias, edge_weights = weights[0, :, None], np.ascontiguousarray((padded[:-width] - padded[width:]).T)
-        bias_gradient, edge_gradient = np.zeros(outputs), np.zeros(edge_weights.T.shape)
         totals = {"train": np.zeros(outputs), "val": np.zeros(outputs)}
         if first_pass:
             totals |= {"gram": np.zeros((inputs, inputs)), "moment": np.zeros_like(weights)}
+
+        # Taking differences of the weights once spares taking those of every window's running sums.
+        padded = np.pad(weights[1:], ((width, width), (0, 0)))
+        bias, edge_weights = weights[0, :, None], np.ascontiguousarray((padded[:-width] - padded[width:]).T)
+        bias_gradient, edge_gradient = np.zeros(outputs), np.zeros(edge_weights.T.shape)
         for windows in share:
             for sums, y in self._chunks(windows, _GRAM_CHUNK if first_pass else _GRADIENT_CHUNK):
                 error = edge_weights @ sums + bias - y
-                slope = np.subtract(error > 0, error < 0, dtype=float) if self.loss == "mae" else error
-                totals[windows.split] += np.vecdot(slope, error).sum(axis=0) / len(y)
+                slope = self._slope(error) / len(y)
+                totals[windows.split] += np.vecdot(slope, error).sum(axis=0)
                 if windows.split != "train":
                     continue
-                slope = slope.sum(axis=0) / len(y)
-                bias_gradient += slope.sum(axis=1)
-                edge_gradient += sums @ slope.T
+                bias_gradient += slope.sum(axis=(0, 2))
+                edge_gradient += sums @ slope.sum(axis=0).T
                 if first_pass:
                     design = np.ones((inputs, sums.shape[1]))
                     np.subtract(sums[width:], sums[:-width], out=design[1:])

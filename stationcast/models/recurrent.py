@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
@@ -100,6 +101,14 @@ class RecurrentForecaster:
     spec: WindowSpec
     weights: Arrays
 
+    def __repr__(self) -> str:
+        checksum = sha256(b"".join(self.weights[name].tobytes() for name in _LAYERS)).hexdigest()[:16]
+        return f"RecurrentForecaster({self.spec}, units={self.units}, checksum={checksum})"
+
+    @property
+    def units(self) -> tuple[int, int]:
+        return self.weights["encoder"].shape[1] // 4, self.weights["decoder"].shape[1] // 4
+
     @classmethod
     def from_record(cls, spec: WindowSpec, record: dict) -> RecurrentForecaster:
         encoder, decoder, dense, bias = (np.array(part, np.float32) for part in (*record["weights"], record["bias"]))
@@ -119,7 +128,10 @@ class RecurrentForecaster:
 
 @dataclass(frozen=True)
 class RecurrentLearner:
-    """Minimises the absolute error. An epoch's ``loss`` is the mean over its mini-batches, dropout included."""
+    """Minimises the absolute error, from random weights or from those of a ``start`` network.
+
+    An epoch's ``loss`` is the mean over its mini-batches, dropout included.
+    """
 
     spec: WindowSpec
     epochs: int = 15
@@ -128,12 +140,17 @@ class RecurrentLearner:
     batch_size: int = 50
     learning_rate: float = 0.01
     seed: int = 0
+    start: RecurrentForecaster | None = None
     # Small shares keep the tasks' copies of the network close enough to be averaged.
     rows_per_task: int = 1 << 15
 
     loss = "mae"
 
-    def _initial_state(self) -> Arrays:
+    def __post_init__(self):
+        if self.start is not None and (self.start.spec, self.start.units) != (self.spec, self.units):
+            raise ValueError(f"{self.start} does not fit {self.spec} with units {self.units}")
+
+    def _random_weights(self) -> Arrays:
         random = np.random.default_rng(self.seed)
 
         def uniform(*shape: int) -> np.ndarray:
@@ -146,7 +163,11 @@ class RecurrentLearner:
 
         (first, second), outputs = self.units, self.spec.n_outputs
         layers = layer(len(self.spec.features), first), layer(2 * first, second), uniform(2 * second, outputs)
-        weights = dict(zip(_LAYERS, (*layers, np.zeros(outputs, np.float32))))
+        return dict(zip(_LAYERS, (*layers, np.zeros(outputs, np.float32))))
+
+    def _initial_state(self) -> Arrays:
+        """The weights, each with the running mean square of its gradient."""
+        weights = self._random_weights() if self.start is None else self.start.weights
         return weights | {f"{name}_square": np.zeros_like(values) for name, values in weights.items()}
 
     def _train_share(self, state: Arrays, epoch: int, share: Sequence[Windows]) -> float:

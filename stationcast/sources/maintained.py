@@ -80,6 +80,8 @@ class MaintainedTable:
         The periods are found in a pass over the changes or, if given, over ``touching``: cheaper
         rows that fall in at least the same periods.
         """
+        if self.has(version + 1):
+            raise ValueError(f"{self.folder.path} is past version {version}; was a stream's checkpoint lost?")
         if version == 0:
             self.replace(version, reduce(changes))
         elif not self.has(version):

@@ -56,7 +56,8 @@ class _FillableSeries:
     def update(self, lines: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
         """Take up a batch; return the months it touched and the surroundings, with its stations ``changed``."""
         months = self.hourly.merge(lines, batch_id)
-        edges = month_edges(self.hourly.table.read(batch_id, months), INTERPOLATED, extra=["max(batch_id) AS batch_id"])
+        rows = self.hourly.table.read(batch_id, months).repartition("station", MONTH)
+        edges = month_edges(rows, INTERPOLATED, extra=["max(batch_id) AS batch_id"])
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             renewed = month_surroundings(stored.where(f"NOT {_in_months(months)}").unionByName(new))

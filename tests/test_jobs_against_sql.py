@@ -1,5 +1,8 @@
 """Every job that SQL can state, on the shared tables; and the rest of the reports by brute force."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import numpy as np
 import pytest
 
@@ -11,11 +14,24 @@ from tests.comparing import assert_same_rows, expected_rows
 JOBS = all_jobs()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """The rows of the selected jobs and of their statements. Small jobs mostly wait, so they run side by side."""
+
+    def run(name: str) -> tuple:
+        return JOBS[name](spark, data_dir).toArrow(), expected_rows(data_dir, name)
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if name in sql.available()])
-def test_job_matches_its_statement(spark, data_dir, name):
-    expected = expected_rows(data_dir, name)
+def test_job_matches_its_statement(results, name):
+    actual, expected = results[name].result()
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize(

@@ -60,6 +60,12 @@ def test_windows_with_nulls_are_counted_and_left_out(seasonal):
     assert fitted.start == pytest.approx(fitted.naive) and fitted.history[-1][1] < fitted.naive[1]
 
 
+def test_the_last_bits_of_the_data_do_not_steer_the_training():
+    values = weather("a", 800, seed=8)[list(SPEC.features)]
+    plain, nudged = (fit_in_task(GradientLearner(SPEC), segments(train=dict(values + by))) for by in (0.3, 0.3 + 1e-13))
+    assert nudged.history[-1][0] == pytest.approx(plain.history[-1][0], rel=1e-9)
+
+
 def test_a_level_is_the_same_for_all_steps(seasonal):
     model = fit_in_task(GradientLearner(SPEC, level=True), seasonal).model
     forecast = model.predict(np.random.default_rng(0).normal(size=(70, 40, 3))).reshape(70, 6, 2)
@@ -105,6 +111,8 @@ def test_the_network_beats_the_last_value_on_held_out_windows(seasonal):
     spec = WindowSpec(SPEC.features, ("air_temp",), history=12, horizon=6)
     fitted = fit_in_task(RecurrentLearner(spec, units=(8, 6)), seasonal)
     assert fitted.naive[1] > fitted.history[-1][1] == pytest.approx(mean_error(fitted.model, seasonal[1]), rel=1e-5)
+    further = fit_in_task(RecurrentLearner(spec, 1, units=(8, 6), start=fitted.model), seasonal)
+    assert further.history[0][0] < fitted.history[2][0]
 
 
 @pytest.mark.parametrize("learner", [GradientLearner(SPEC, 1, level=True), RecurrentLearner(SPEC, 1, units=(3, 5))])

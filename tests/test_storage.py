@@ -56,6 +56,8 @@ def test_versions_rewrite_only_touched_periods_and_apply_once(spark, folder):
     assert sorted(table.read().collect()) == [(0, 2019), (0, 2020), (1, 2020), (1, 2021)]
     assert table.version() == 2 and table.read(0).count() == 2 and table.read(periods=["2021"]).count() == 1
     assert table.superseded() == [f"{folder.path}/version=0/year=2020"]
+    with pytest.raises(ValueError, match="is past version 0"):
+        add(0, 2022)
 
 
 def test_readers_skip_a_summary_that_is_still_being_written(spark, folder, tmp_path):
