@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from stationcast.models.dataset import Segment, read_segments
 
+Batches = Iterator[pa.RecordBatch]
 Result = TypeVar("Result")
 
 ROWS_PER_TASK = 1 << 19
@@ -24,46 +25,61 @@ def add(left, right):
     return {name: add(part, right[name]) for name, part in left.items()} if isinstance(left, dict) else left + right
 
 
-def _pack(result) -> pa.RecordBatch:
-    return pa.record_batch({"result": [pickle.dumps(result)]})
+def _freeze(batches: Batches) -> Batches:
+    """Each segment as Arrow's own bytes, which Spark caches and hands back without converting cell by cell."""
+    for batch in batches:
+        for index in range(len(batch)):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as stream:
+                stream.write_batch(batch.slice(index, 1))
+            yield pa.record_batch({"frozen": [sink.getvalue().to_pybytes()]})
+
 
+def _thaw(batches: Batches) -> Batches:
+    return (pa.ipc.open_stream(cell.as_buffer()).read_next_batch() for batch in batches for cell in batch["frozen"])
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator:
-    return (pickle.loads(packed.as_py()) for batch in batches for packed in batch["result"])
+
+def _as_row(result) -> pa.RecordBatch:
+    return pa.record_batch({"result": [pickle.dumps(result)]})
 
 
-def _reduce_share(task: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    yield _pack(task(list(read_segments(batches))))
+def _reduce_share(task: Callable, frozen: bool, batches: Batches) -> Batches:
+    yield _as_row(task(list(read_segments(_thaw(batches) if frozen else batches))))
 
 
-def _merge_results(merge: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    results = _unpack(batches)
-    for first in results:
-        yield _pack(reduce(merge, results, first))
+def _merge_results(merge: Callable, batches: Batches) -> Batches:
+    results = (pickle.loads(cell.as_py()) for batch in batches for cell in batch["result"])
+    if (first := next(results, None)) is not None:
+        yield _as_row(reduce(merge, results, first))
 
 
 class Shares:
-    """Segments of ``rows`` rows in all, dealt evenly to tasks whatever stations they belong to.
+    """Segments of ``rows`` rows in all, dealt evenly to whole waves of tasks whatever stations they belong to.
 
     Inside a ``with`` block they stay cached for repeated passes; what a lost executor held is recomputed.
     """
 
     def __init__(self, segments: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK):
-        self._tasks = max(segments.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+        cores = segments.sparkSession.sparkContext.defaultParallelism
+        self._tasks = cores * max(1, math.ceil(rows / rows_per_task / cores))
         self._segments = segments.repartition(self._tasks)
+        self._cached: DataFrame | None = None
 
     def __enter__(self) -> Shares:
-        self._segments.persist()
+        self._cached = self._segments.mapInArrow(_freeze, "frozen binary").persist()
         return self
 
     def __exit__(self, *error) -> None:
-        self._segments.unpersist()
+        self._cached.unpersist()
+        self._cached = None
 
     def run(
         self, task: Callable[[Sequence[Segment]], Result], merge: Callable[[Result, Result], Result] = add
     ) -> Result:
         """Run ``task`` on each share and merge the results in a tree, so that only a few are collected."""
-        results, width = self._segments.mapInArrow(partial(_reduce_share, task), "result binary"), self._tasks
+        frozen = self._cached is not None
+        shares = self._cached if frozen else self._segments
+        results, width = shares.mapInArrow(partial(_reduce_share, task, frozen), "result binary"), self._tasks
         while width > MERGE_FAN_IN:
             width = math.ceil(width / MERGE_FAN_IN)
             results = results.repartition(width).mapInArrow(partial(_merge_results, merge), "result binary")
