@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stationcast import models
 from stationcast import operators as op
+from stationcast.functions import has_prediction
 from stationcast.functions.sql import exprs
 from stationcast.networks import EXPORT_MEASURES
 from stationcast.operators.gaps import was_measured
@@ -15,7 +16,7 @@ from stationcast.plans.export import ExportPlan
 from stationcast.plans.readings import ReadingsPlan
 from stationcast.plans.specs import AIR
 from stationcast.sources.tables import read_table
-from stationcast.storage import output_folder
+from stationcast.storage import materialize, output_folder
 
 # Validation errors that agree to this many places differ only by the order of summation.
 TIE_DECIMALS = 12
@@ -90,6 +91,20 @@ def error_by_lead_time(spark: SparkSession, source: str) -> DataFrame:
     return models.errors_by_output(sums, ["model_name"])
 
 
+def window_table_errors(spark: SparkSession, source: str, model_name: str = "four_12h") -> DataFrame:
+    """Score the test tensors as an outside trainer gets them, and give the scaled errors per target and step.
+
+    Forecasts are matched to their labels by window, as any made elsewhere would be. Windows for
+    which the model forecasts nothing but zeros are left out.
+    """
+    model = models.load_saved_model(spark, source, model_name)
+    windows = op.cut_windows(ExportPlan(spark, source).scaled.where("split = 'test'"), model.spec)
+    scored = models.predict_windows(model, windows.select("station", "split", "window_id", "x")).drop("x")
+    scored = materialize(scored).where(has_prediction("forecast"))
+    forecasts = op.explode_window(scored, "forecast", model.spec.targets).withColumnRenamed("value", "prediction")
+    return models.forecast_errors(models.align_actuals(forecasts, windows, model.spec.targets), ["target", "step"])
+
+
 def best_model_per_station(spark: SparkSession, source: str) -> DataFrame:
     """Choose each station's saved 12-hour temperature model by validation error, and report its test error."""
     candidates = _export_models(spark, source).where("horizon = 12 AND targets = array('air_temp')")

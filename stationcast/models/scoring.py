@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from stationcast.functions import reshape_forecast
 from stationcast.functions.sql import literals
 from stationcast.models.base import Forecaster
 from stationcast.models.dataset import Dataset, Segment, read_segments
+from stationcast.operators.columns import evaluate_once
 
 
 def _lists(values: np.ndarray | pa.Array, count: int) -> pa.ListArray:
@@ -98,10 +100,13 @@ def predict_windows(model: Forecaster, windows: DataFrame) -> DataFrame:
     @F.arrow_udf("array<double>")
     def predict(x: pa.Array) -> pa.Array:
         values = x.flatten().flatten().to_numpy(zero_copy_only=False)
-        return _lists(model.predict(values.reshape(len(x), len(spec.history_offsets), len(spec.features))), len(x))
+        inputs = values.reshape(len(x), len(spec.history_offsets), len(spec.features))
+        forecast = model.predict(np.nan_to_num(inputs))
+        return pc.if_else(np.isfinite(inputs).all(axis=(1, 2)), _lists(forecast, len(x)), None)
 
+    # A lambda that looked for nulls beforehand would end code generation in the step that cuts the windows.
     return (
-        windows.where("NOT exists(flatten(x), value -> value IS NULL)")
-        .withColumn("forecast", predict("x"))
+        evaluate_once(windows, "forecast", predict("x"))
+        .where("forecast IS NOT NULL")
         .withColumn("forecast", reshape_forecast("forecast", len(spec.label_offsets), len(spec.targets)))
     )

@@ -10,7 +10,7 @@ from stationcast.models import Dataset
 from stationcast.networks import EXPORT_FEATURES, EXPORT_MEASURES, EXPORT_ORIGIN, STATION
 from stationcast.operators.gaps import interpolate_months, mark_blanks
 from stationcast.sources.export import hourly_table, read_export
-from stationcast.storage import Folder, scratch
+from stationcast.storage import Folder, scratch, short_lived_scratch
 
 # Stations leave snow depth blank when there is none, and a faulty sensor logs 1.2 hours of sun in an hour.
 NO_SNOW = 0.0
@@ -73,7 +73,8 @@ class ExportPlan:
     @cached_property
     def filled(self) -> DataFrame:
         """The series with its gaps filled, but with impossible values still in it."""
-        return (self._workspace / "filled").write_once(lambda: fill_gaps(self.hourly))
+        with short_lived_scratch():
+            return (self._workspace / "filled").write_once(lambda: fill_gaps(self.hourly))
 
     @cached_property
     def features(self) -> DataFrame:

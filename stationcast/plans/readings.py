@@ -12,7 +12,7 @@ from stationcast.networks import READING_FEATURES, READING_MEASURES, READING_ORI
 from stationcast.operators.gaps import mark_blanks
 from stationcast.plans.specs import NEXT_HOUR_VALIDATION
 from stationcast.sources.readings import read_readings, series_by_label, series_by_parameter
-from stationcast.storage import Folder, scratch
+from stationcast.storage import Folder, scratch, short_lived_scratch
 
 POLAR_WIND = ("wind_dir", "wind_speed", "wind_speed_v")
 
@@ -60,7 +60,8 @@ class ReadingsPlan:
     @cached_property
     def filled(self) -> DataFrame:
         marked = mark_blanks(self.combined, READING_MEASURES)
-        return (self._workspace / "filled").write_once(lambda: op.interpolate_time(marked, self._measures))
+        with short_lived_scratch():
+            return (self._workspace / "filled").write_once(lambda: op.interpolate_time(marked, self._measures))
 
     @cached_property
     def features(self) -> DataFrame:

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
+
 
 class Folder:
     """A path that holds one Parquet table, a few small files or further folders."""
@@ -111,9 +115,23 @@ def scratch(spark: SparkSession) -> Folder:
     files, path = _locate(folder)
     files.mkdirs(path)
     files.deleteOnExit(path)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block as soon as it is left."""
+    made: list[Folder] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for files, path in map(_locate, made):
+            files.delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared scratch space, where it outlives any executor."""
     return (scratch(df.sparkSession) / "rows").write(df)

@@ -4,7 +4,7 @@ import pytest
 
 from stationcast.session import small_table
 from stationcast.sources.maintained import MaintainedTable, SummaryTable
-from stationcast.storage import CHECKPOINT_SETTING, scratch
+from stationcast.storage import CHECKPOINT_SETTING, scratch, short_lived_scratch
 
 
 def session_like(spark, master: str, configured: str | None) -> SimpleNamespace:
@@ -23,6 +23,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark):
         scratch(session_like(spark, "yarn", None))
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside(spark):
+    before = scratch(spark)
+    with short_lived_scratch():
+        inside = scratch(spark)
+        (inside / "rows").write(spark.range(1))
+    assert before.exists() and scratch(spark).exists() and not inside.exists()
+
+
 def test_only_unfinished_tables_are_built_again(spark, folder, tmp_path):
     (tmp_path / "rows").mkdir()
     (tmp_path / "rows" / "part-0.parquet").write_text("cut off")
