@@ -111,7 +111,7 @@ def temperature_windows(spark: SparkSession, source: str | Sequence[str]) -> Dat
 
 
 def point_windows(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
-    """Cut the same windows, labelled with the single temperature just past the horizon."""
+    """Cut windows of 10 history rows, labelled with the single temperature just past the 12-step horizon."""
     return op.point_windows(*_temperature_inputs(spark, source)).select(*WINDOW_KEY, "label_ts", "x", "y")
 
 

@@ -7,5 +7,6 @@ WITH sizes AS (
     GROUP BY ALL
 )
 SELECT file_id, layout, CASE WHEN fits THEN 'read' WHEN NOT fits THEN 'bad_header' ELSE 'empty' END AS status,
-       coalesce(lines, 0) AS data_lines, coalesce(good, 0) AS accepted, data_lines - accepted AS rejected, first_ts, last_ts
+       coalesce(lines, 0) AS data_lines, coalesce(good, 0) AS accepted, data_lines - accepted AS rejected, first_ts,
+       last_ts
 FROM delivered_files LEFT JOIN sizes USING (file_id) LEFT JOIN valid USING (file_id)

@@ -9,7 +9,8 @@ WITH errors AS (
     WHERE model_name IN (SELECT model_name FROM saved_models WHERE horizon = 12 AND targets = ['air_temp'])
     GROUP BY ALL
 )
-SELECT station, model_name, (count(*) OVER (PARTITION BY station))::INTEGER AS candidates, val_windows, val_mae, test_windows, test_mae
+SELECT station, model_name, (count(*) OVER (PARTITION BY station))::INTEGER AS candidates, val_windows, val_mae,
+       test_windows, test_mae
 FROM errors
 WHERE val_windows > 0
 QUALIFY row_number() OVER (PARTITION BY station ORDER BY val_mae::DECIMAL(30, 12), model_name) = 1

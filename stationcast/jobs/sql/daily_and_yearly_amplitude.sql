@@ -2,7 +2,8 @@
 WITH numbered AS (
     SELECT station, measure, v, row_number() OVER (PARTITION BY station, measure ORDER BY ts) - 1 AS j,
            count(*) OVER (PARTITION BY station, measure) AS n
-    FROM reading_features UNPIVOT (v FOR measure IN (air_temp, pressure, humidity, rain_duration, radiation, wind_x, wind_y))
+    FROM reading_features UNPIVOT (v FOR measure IN (air_temp, pressure, humidity, rain_duration, radiation, wind_x,
+        wind_y))
 ), binned AS (
     SELECT *, unnest(['day', 'year']) AS cycle_name, floor(n / unnest([24, 24 * 365.2524])::DOUBLE + 0.5)::BIGINT AS k
     FROM numbered

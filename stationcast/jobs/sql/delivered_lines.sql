@@ -17,6 +17,7 @@ WITH files AS (
     WINDOW own_file AS (PARTITION BY file_id ORDER BY line_no)
 )
 SELECT *, coalesce(if(layout = 'wide', len(names) = 12 AND len([name FOR name IN names IF name = 'stn']) = 1,
-                      list_sort([name FOR name IN names IF name IN ('Datum', 'Standort', 'Parameter', 'Einheit', 'Wert')])
+                      list_sort([name FOR name IN names IF name IN ('Datum', 'Standort', 'Parameter', 'Einheit',
+                          'Wert')])
                           = list_sort(['Datum', 'Standort', 'Parameter', 'Einheit', 'Wert'])), false) AS header_fits
 FROM headed

@@ -5,6 +5,7 @@ WITH neighbours AS (
     FROM combine_yearly_series UNPIVOT INCLUDE NULLS (
         v FOR measure IN (air_temp, pressure, humidity, rain_duration, radiation, wind_dir, wind_speed, wind_speed_v)
     )
-    WINDOW earlier AS (PARTITION BY station, measure ORDER BY ts), later AS (PARTITION BY station, measure ORDER BY ts DESC)
+    WINDOW earlier AS (PARTITION BY station, measure ORDER BY ts),
+           later AS (PARTITION BY station, measure ORDER BY ts DESC)
 )
 SELECT *, coalesce(v, v0 + (v1 - v0) * epoch(ts - t0) / epoch(t1 - t0), v0) AS filled FROM neighbours

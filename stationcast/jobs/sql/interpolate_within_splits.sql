@@ -9,5 +9,6 @@ WITH neighbours AS (
     SELECT *, coalesce(v, v0 + (v1 - v0) * epoch(ts - t0) / epoch(t1 - t0), v0) AS filled FROM neighbours
 )
 PIVOT repaired
-ON measure IN ('soil_temp', 'radiation', 'pressure', 'air_temp', 'snow', 'rain', 'humidity', 'sunshine', 'wind_speed', 'wind_dir')
+ON measure IN ('soil_temp', 'radiation', 'pressure', 'air_temp', 'snow', 'rain', 'humidity', 'sunshine', 'wind_speed',
+               'wind_dir')
 USING first(if(measure = 'sunshine' AND filled = 1.2, 1, filled)) GROUP BY station, ts, split

@@ -1,6 +1,7 @@
 -- Box-plot figures per station and scaled column of the long series.
 WITH train AS (
-    SELECT * FROM standardize_readings UNPIVOT (v FOR feature IN (COLUMNS(* EXCLUDE (station, ts, split)))) WHERE split = 'train'
+    SELECT * FROM standardize_readings UNPIVOT (v FOR feature IN (COLUMNS(* EXCLUDE (station, ts, split))))
+    WHERE split = 'train'
 ), boxes AS (
     SELECT station, feature, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS q2, quantile_cont(v, 0.75) AS q3,
            q1 - 1.5 * (q3 - q1) - 1e-9 AS lo, q3 + 1.5 * (q3 - q1) + 1e-9 AS hi

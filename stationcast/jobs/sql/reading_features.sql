@@ -1,7 +1,8 @@
 -- The filled readings with the wind vector and calendar features.
 WITH wide AS (
     PIVOT filled_reading_cells
-    ON measure IN ('air_temp', 'pressure', 'humidity', 'rain_duration', 'radiation', 'wind_dir', 'wind_speed', 'wind_speed_v')
+    ON measure IN ('air_temp', 'pressure', 'humidity', 'rain_duration', 'radiation', 'wind_dir', 'wind_speed',
+                   'wind_speed_v')
     USING first(filled) GROUP BY station, ts
 )
 SELECT *, wind_speed * cos(wind_dir * pi() / 180) AS wind_x, wind_speed * sin(wind_dir * pi() / 180) AS wind_y,

@@ -23,7 +23,8 @@ WITH outputs AS MATERIALIZED (
            + if(w.snow IS NULL, 0, w.snow * r.snow) + if(w.rain IS NULL, 0, w.rain * r.rain)
            + if(w.humidity IS NULL, 0, w.humidity * r.humidity) + if(w.sunshine IS NULL, 0, w.sunshine * r.sunshine)
            + if(w.wind_x IS NULL, 0, w.wind_x * r.wind_x) + if(w.wind_y IS NULL, 0, w.wind_y * r.wind_y)
-           + if(w.day_sin IS NULL, 0, w.day_sin * r.day_sin) + if(w.year_sin IS NULL, 0, w.year_sin * r.year_sin) AS term
+           + if(w.day_sin IS NULL, 0, w.day_sin * r.day_sin)
+               + if(w.year_sin IS NULL, 0, w.year_sin * r.year_sin) AS term
     FROM numbered AS r JOIN row_weights AS w ON pos - h BETWEEN 0 AND m - reach - 1
 ), steps AS (
     SELECT model_name, history_rows, station, split, window_id, step, feature, constant + total AS forecast
@@ -33,7 +34,8 @@ WITH outputs AS MATERIALIZED (
     WHERE known = history_rows
 )
 SELECT model_name, steps.station, steps.split, window_id, step, steps.feature AS target, forecast,
-       truth.ts, truth.scaled AS scaled_actual, truth.physical AS actual, forecast * truth.std + truth.mean AS prediction,
+       truth.ts, truth.scaled AS scaled_actual, truth.physical AS actual,
+       forecast * truth.std + truth.mean AS prediction,
        latest.physical AS naive
 FROM steps
 JOIN scaled_export_cells AS truth

@@ -5,7 +5,8 @@ WITH per_window AS (
     FROM saved_model_forecasts
     GROUP BY ALL
 )
-SELECT model_name, split, count(window_id) AS windows, count(*) FILTER (zero) AS zero_windows, avg(absolute) AS mae, avg(square) AS mse
+SELECT model_name, split, count(window_id) AS windows, count(*) FILTER (zero) AS zero_windows, avg(absolute) AS mae,
+       avg(square) AS mse
 FROM (SELECT model_name, unnest(['val', 'test']) AS split FROM saved_models WHERE network = 'export')
 LEFT JOIN per_window USING (model_name, split)
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Each station's test forecasts by its own newest model.
 WITH models AS (
-    SELECT * FROM station_models QUALIFY row_number() OVER (PARTITION BY station ORDER BY saved_at DESC, model_id DESC) = 1
+    SELECT * FROM station_models
+    QUALIFY row_number() OVER (PARTITION BY station ORDER BY saved_at DESC, model_id DESC) = 1
 ), test AS (
     SELECT * FROM scaled_export_cells WHERE split = 'test'
 ), inputs AS (
@@ -13,8 +14,10 @@ WITH models AS (
     FROM (SELECT *, unnest(range(m - history_rows - horizon)) AS window_id FROM inputs JOIN models USING (station))
 ), steps AS (
     SELECT station, window_id, model_id, (o // len(targets))::INTEGER AS step, targets[o % len(targets) + 1] AS feature,
-           window_id + history_rows + step AS split_pos, bias[o + 1] + list_dot_product(weights[o + 1], [cell + 0 FOR cell IN x]) AS forecast
+           window_id + history_rows + step AS split_pos,
+           bias[o + 1] + list_dot_product(weights[o + 1], [cell + 0 FOR cell IN x]) AS forecast
     FROM (SELECT *, unnest(range(len(bias))) AS o FROM histories WHERE list_count(x) = len(x))
 )
-SELECT station, window_id, step, feature AS target, model_id, ts, physical AS actual, forecast * std + mean AS prediction
+SELECT station, window_id, step, feature AS target, model_id, ts, physical AS actual,
+       forecast * std + mean AS prediction
 FROM steps JOIN test USING (station, feature, split_pos)

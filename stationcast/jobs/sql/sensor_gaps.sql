@@ -6,7 +6,8 @@ WITH counted AS (
     WHERE measure <> 'snow'
 )
 SELECT station, measure, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_rows,
-       CASE WHEN total = 0 THEN 'whole' WHEN seen = 0 THEN 'leading' WHEN seen = total THEN 'trailing' ELSE 'inner' END AS kind,
+       CASE WHEN total = 0 THEN 'whole' WHEN seen = 0 THEN 'leading' WHEN seen = total THEN 'trailing'
+           ELSE 'inner' END AS kind,
        date_diff('hour', min(t0), max(t1)) AS bridged_hours
 FROM counted
 WHERE raw IS NULL

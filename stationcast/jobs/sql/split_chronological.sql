@@ -4,5 +4,6 @@ WITH numbered AS (
            (count(*) OVER (PARTITION BY station))::DOUBLE AS n
     FROM ingest_export
 )
-SELECT station, ts, pos, CASE WHEN pos < floor(n * 0.7) THEN 'train' WHEN pos < floor(n * 0.9) THEN 'val' ELSE 'test' END AS split
+SELECT station, ts, pos,
+       CASE WHEN pos < floor(n * 0.7) THEN 'train' WHEN pos < floor(n * 0.9) THEN 'val' ELSE 'test' END AS split
 FROM numbered

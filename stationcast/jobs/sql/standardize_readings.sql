@@ -1,7 +1,8 @@
 -- The split and scaled model columns of the long series.
 WITH numbered AS (
     SELECT * EXCLUDE (wind_dir, wind_speed, wind_speed_v) REPLACE (month_no::DOUBLE AS month_no),
-           row_number() OVER (PARTITION BY station ORDER BY ts) - 1 AS pos, (count(*) OVER (PARTITION BY station))::DOUBLE AS n
+           row_number() OVER (PARTITION BY station ORDER BY ts) - 1 AS pos,
+           (count(*) OVER (PARTITION BY station))::DOUBLE AS n
     FROM reading_features
 ), cells AS (
     SELECT *, CASE WHEN pos < floor(n * 0.7) THEN 'train' WHEN pos < floor(n * 0.9) THEN 'val' ELSE 'test' END AS split,

@@ -10,4 +10,5 @@ SELECT * EXCLUDE (file_id, line_no, received_at),
             ELSE 'inserted' END AS outcome,
        file_id
 FROM versions
-QUALIFY row_number() OVER (PARTITION BY station, ts ORDER BY received_at DESC NULLS LAST, file_id DESC, line_no DESC) = 1
+QUALIFY row_number()
+       OVER (PARTITION BY station, ts ORDER BY received_at DESC NULLS LAST, file_id DESC, line_no DESC) = 1
