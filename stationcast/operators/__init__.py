@@ -27,7 +27,7 @@ from stationcast.operators.features import day_cycle, wind_vector, year_cycle
 from stationcast.operators.gaps import find_gaps, interpolate_time
 from stationcast.operators.lookup import attach_stats
 from stationcast.operators.ordering import head_rows, sort_by_time, tail_rows, with_position
-from stationcast.operators.profile import drift_from_train, histogram2d, null_counts
+from stationcast.operators.profile import drift_from_train, histogram2d, null_counts, time_coverage
 from stationcast.operators.reshape import melt_series, pivot_mean, pivot_mean_units, union_periods
 from stationcast.operators.run_logs import compare_settings, final_epoch, find_overfitting, standing_epochs
 from stationcast.operators.scaling import Scaler, destandardize, fit_scaler, standardize
@@ -103,6 +103,7 @@ __all__ = [
     "start_label_windows",
     "strided_windows",
     "tail_rows",
+    "time_coverage",
     "union_periods",
     "validation_tail",
     "wind_vector",

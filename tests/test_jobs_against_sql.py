@@ -75,9 +75,9 @@ def test_network_boxes_follow_exactly_from_their_quartiles(spark, data_dir):
         assert row[5:] == pytest.approx((*whiskers, low.sum(), high.sum()))
 
 
-def test_series_sizes_are_close(spark, data_dir):
+def test_series_sizes_are_those_of_the_pivot(spark, data_dir):
     series = expected_rows(data_dir, "stream_reading_pivot").to_pandas().groupby("station")
     sizes = to_pandas(ingest.approx_series_sizes(spark, data_dir), "station")
     assert sizes.readings.tolist() == series.readings.sum().tolist()
     assert sizes.last_ts.tolist() == series.ts.max().tolist()
-    np.testing.assert_allclose(sizes.approx_rows, series.size(), rtol=0.02)
+    assert sizes.approx_rows.tolist() == series.size().tolist()
