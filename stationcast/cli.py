@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -58,6 +59,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stationcast").setLevel(logging.INFO)
     job, result = options.pop("job"), options.pop("result")
     spark = SparkSession.builder.getOrCreate() if options.pop("cluster") else local_session()
     rows = job(spark, **options)

@@ -1,6 +1,6 @@
 """Training experiments: sweeps, models per station, yardsticks, and going on from saved models."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -89,11 +89,7 @@ def _temperature_dataset(spark: SparkSession, source: str | Sequence[str]) -> Da
 
 
 def training_loss_history(
-    spark: SparkSession,
-    source: str | Sequence[str],
-    output: str | None = None,
-    epochs: int = 10,
-    after_epoch: Callable[[str, int], None] | None = None,
+    spark: SparkSession, source: str | Sequence[str], output: str | None = None, epochs: int = 10
 ) -> DataFrame:
     """Train a temperature forecaster on the long readings and report its losses epoch by epoch.
 
@@ -101,7 +97,7 @@ def training_loss_history(
     """
     folder, learner = output_folder(spark, output), GradientLearner(TEMPERATURE, epochs)
     dataset = _temperature_dataset(spark, source)
-    fitted = models.fit_forecaster(dataset, learner, folder / "training", after_epoch=after_epoch)
+    fitted = models.fit_forecaster(dataset, learner, folder / "training")
     return (folder / "losses").write(models.loss_history(spark, fitted))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -19,6 +20,7 @@ from stationcast.operators import WindowSpec
 from stationcast.session import small_table
 from stationcast.storage import Folder
 
+_log = logging.getLogger(__name__)
 _SPLITS = ("train", "val")
 
 Losses = tuple[float | None, float | None]
@@ -156,7 +158,7 @@ def fit_forecasters(
     learners: Mapping[str, Learner],
     folder: Folder,
     by_station: bool = False,
-    after_epoch: Callable[[str, int], None] | None = None,
+    after_epoch: Callable[[str, int], None] = lambda name, epoch: None,
 ) -> dict[str, Fitted]:
     """Train several named models side by side; they share every pass over the data.
 
@@ -178,8 +180,9 @@ def fit_forecasters(
             for name, totals in shares.run(partial(_run_tasks, tasks, by_station)).items():
                 journal = journals[name]
                 journal.record(_changes(learners[name], journal.state, totals))
-                if after_epoch and len(journal.state["history"]):
-                    after_epoch(name, len(journal.state["history"]) - 1)
+                if (epoch := len(journal.state["history"]) - 1) >= 0:
+                    _log.info("%s, epoch %d: loss %.5f, validation %.5f", name, epoch, *journal.state["history"][epoch])
+                    after_epoch(name, epoch)
     return {name: Fitted.from_state(learner, journals[name].state) for name, learner in learners.items()}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
 _made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")
 
 
@@ -61,6 +63,7 @@ class Folder:
     def write(self, df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Write ``df`` in place of an earlier run's table and return the rows read back."""
         self._writer(df).options(**options).parquet(self.path, partitionBy=list(partition_by))
+        _log.info("wrote %s", self.path)
         stored = self.spark.read.schema(df.schema).parquet(self.path)
         return stored.select(*df.columns) if partition_by else stored
 
@@ -69,7 +72,10 @@ class Folder:
 
     def write_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The table stored here; it is built only if no earlier attempt finished it."""
-        return self.read() if self.is_finished() else self.write(build())
+        if not self.is_finished():
+            return self.write(build())
+        _log.info("kept %s from an earlier attempt", self.path)
+        return self.read()
 
     def put(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all."""
