@@ -12,7 +12,7 @@ from stationcast.plans.export import ExportPlan
 from stationcast.sources.maintained import MaintainedTable
 from stationcast.sources.replay import replay_table
 from stationcast.storage import Folder, output_folder
-from stationcast.streaming import follow
+from stationcast.streaming import View, follow
 from stationcast.streaming.export import CleanedView, ForecastErrorView, HourlyView, LatestForecastView
 from stationcast.streaming.readings import DailyCountView, StatisticsView, WideSeriesView, running_statistics
 
@@ -23,7 +23,7 @@ def _replay(source: str, table: str, folder: Folder, batches: int) -> DataFrame:
     return replay_table(folder.spark, source, table, folder / "landing", batches)
 
 
-def _catch_up(view, stream: DataFrame, folder: Folder) -> DataFrame:
+def _catch_up(view: View, stream: DataFrame, folder: Folder) -> DataFrame:
     follow(stream, view.update, folder / "progress").awaitTermination()
     return view.read()
 

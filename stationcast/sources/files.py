@@ -93,7 +93,8 @@ def read_deliveries(spark: SparkSession, source: str, layout: Layout | None = No
     """The ``delivered_files`` table, or the files of a folder in the same form.
 
     A file's id is a hash of its path and it counts as received when it was last changed. Without
-    a ``layout``, a semicolon in the first line that is not blank marks a file as wide.
+    a ``layout``, a semicolon in the first line that is not blank marks a file as wide. A delivery
+    is one row, so files beyond some tens of megabytes belong to :func:`read_text_lines` instead.
     """
     if find_table(spark, source, "delivered_files"):
         return read_table(spark, source, "delivered_files")

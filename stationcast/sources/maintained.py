@@ -109,14 +109,16 @@ class SummaryTable:
     def _at(self, version: int) -> Folder:
         return self.folder / f"version={version}"
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest finished one."""
-        versions = sorted((int(name.partition("=")[2]) for name in self.folder.names()), reverse=True)
-        for candidate in versions if version is None else [version]:
-            if self._at(candidate).is_finished():
-                return self._at(candidate).read()
+    def version(self) -> int:
+        """The newest finished version."""
+        for version in sorted((int(name.partition("=")[2]) for name in self.folder.names()), reverse=True):
+            if self._at(version).is_finished():
+                return version
         raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
 
+    def read(self, version: int | None = None) -> DataFrame:
+        return self._at(self.version() if version is None else version).read()
+
     def merge(
         self, version: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
@@ -126,3 +128,7 @@ class SummaryTable:
 
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
         return self._at(version).write(rows)
+
+    def superseded(self) -> list[str]:
+        """The folders of all but the two newest versions, for a retention job to remove."""
+        return [old.path for old in map(self._at, range(self.version() - 1)) if old.exists()]

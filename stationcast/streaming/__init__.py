@@ -4,11 +4,10 @@ Corrections come months late and none may be dropped, so no watermark can bound
 Where state would grow with the series, the written table itself is the state: each batch becomes
 one version of it, numbered by the batch, and rewrites only the months it touches. A batch that
 Spark repeats after a stop therefore takes effect once.
-
-A *view* has ``update(batch, batch_id)`` and ``read()``; :func:`follow` feeds it from any stream.
 """
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 from stationcast.storage import Folder
 
 
+class View(Protocol):
+    """A written table that :func:`follow` can keep current from any stream."""
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Take up a batch. Ids count from 0 without holes, and only the newest may come again."""
+
+    def read(self) -> DataFrame:
+        """The rows as of the last finished batch."""
+
+
 def follow(
     stream: DataFrame, update: Callable[[DataFrame, int], object], progress: Folder, every: str | None = None
 ) -> StreamingQuery:

@@ -70,7 +70,7 @@ def test_versions_rewrite_only_touched_periods_and_apply_once(spark, folder):
 
 def test_readers_skip_a_summary_that_is_still_being_written(spark, folder, tmp_path):
     table = SummaryTable(folder)
-    for version in range(2):
+    for version in range(3):
         table.merge(version, spark.range(2), lambda stored, changes: stored.unionByName(changes))
-    (tmp_path / "version=2").mkdir()
-    assert table.read().count() == 4
+    (tmp_path / "version=3").mkdir()
+    assert table.read().count() == 6 and table.superseded() == [f"{folder.path}/version=0"]
