@@ -37,10 +37,21 @@ def score_saved_model(
 
 
 def score_external_network(
-    spark: SparkSession, source: str, network: str, output: str | None = None, targets: Sequence[str] = AIR.targets
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    network: str = "soil_air_12h_recurrent",
+    targets: Sequence[str] = AIR.targets,
 ) -> DataFrame:
-    """Score every test window with your own network, an ONNX file for 120 by 12 inputs. Writes ``forecasts``."""
-    model = models.OnnxForecaster(spark, network, replace(AIR, targets=tuple(targets)))
+    """Score every test window with your own neural network, in physical units. Writes ``forecasts``.
+
+    ``network`` names a row of ``saved_networks``, or an ``.onnx`` file that forecasts 12 steps of
+    ``targets`` from 120 rows of all twelve features.
+    """
+    if network.endswith(".onnx"):
+        model = models.OnnxForecaster.from_file(spark, network, replace(AIR, targets=tuple(targets)))
+    else:
+        model = models.OnnxForecaster.from_table(spark, source, network)
     forecasts = models.backtest(model, ExportPlan(spark, source).dataset.only("test"))
     physical = forecasts.select("station", "window_id", "step", "target", "ts", "actual", "prediction")
     return (output_folder(spark, output) / "forecasts").write(physical)

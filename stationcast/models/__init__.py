@@ -5,7 +5,6 @@ from stationcast.models.dataset import Dataset, Windows
 from stationcast.models.evaluation import align_actuals, error_sums, errors_by_output, forecast_errors, scaled_losses
 from stationcast.models.external import OnnxForecaster
 from stationcast.models.linear import GradientLearner, LinearForecaster
-from stationcast.models.recurrent import RecurrentForecaster, RecurrentLearner
 from stationcast.models.regression import LeastAbsoluteLearner, fit_least_squares
 from stationcast.models.scoring import backtest, predict_windows
 from stationcast.models.stations import backtest_per_series, fit_per_series
@@ -22,8 +21,6 @@ __all__ = [
     "LeastAbsoluteLearner",
     "LinearForecaster",
     "OnnxForecaster",
-    "RecurrentForecaster",
-    "RecurrentLearner",
     "Windows",
     "align_actuals",
     "backtest",

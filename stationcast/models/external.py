@@ -4,27 +4,49 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from stationcast.models.store import spec_of
 from stationcast.operators import WindowSpec
+from stationcast.sources.tables import read_table
 from stationcast.storage import Folder
 
 LARGEST_NETWORK_BYTES = 1 << 30
 
 
+def _require_loadable(name: str, size: int) -> None:
+    if size > LARGEST_NETWORK_BYTES:
+        raise ValueError(f"{name} has {size} bytes, too many to load in every task")
+
+
 class OnnxForecaster:
     """A network with one input of scaled windows (window, row, feature) and one output of scaled forecasts.
 
     The file is broadcast, and opened once per task; executors need ``onnxruntime``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: WindowSpec, batch_size: int = 256):
-        if (size := Folder(spark, path).size_in_bytes()) > LARGEST_NETWORK_BYTES:
-            raise ValueError(f"{path} has {size} bytes, too many to load in every task")
+    def __init__(self, spark: SparkSession, content: bytes, spec: WindowSpec, batch_size: int = 256):
         self.spec = spec
         self._batch_size = batch_size
-        self._content = spark.sparkContext.broadcast(bytes(spark.read.format("binaryFile").load(path).first().content))
+        self._content = spark.sparkContext.broadcast(content)
         self._session = None
 
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str, spec: WindowSpec) -> OnnxForecaster:
+        _require_loadable(path, Folder(spark, path).size_in_bytes())
+        return cls(spark, bytes(spark.read.format("binaryFile").load(path).first().content), spec)
+
+    @classmethod
+    def from_table(cls, spark: SparkSession, source: str, name: str) -> OnnxForecaster:
+        """The newest network of that name in ``saved_networks``, with the window shape recorded beside it."""
+        named = read_table(spark, source, "saved_networks").where(F.col("model_name") == name)
+        newest = named.select("network_id", F.length("model_file").alias("size")).orderBy(F.desc("network_id")).first()
+        if newest is None:
+            raise LookupError(f"there is no saved network named {name!r}")
+        _require_loadable(name, newest.size)
+        record = named.where(F.col("network_id") == newest.network_id).first().asDict()
+        return cls(spark, bytes(record["model_file"]), spec_of(record))
+
     def __getstate__(self) -> dict:
         return vars(self) | {"_session": None}
 

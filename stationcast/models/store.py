@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from stationcast.models.base import Forecaster
 from stationcast.models.linear import LinearForecaster
-from stationcast.models.recurrent import RecurrentForecaster
 from stationcast.operators import Scaler, WindowSpec
 from stationcast.session import small_table
 from stationcast.sources.tables import LINEAR_MODEL_FIELDS, read_table
@@ -17,7 +16,7 @@ from stationcast.storage import Folder
 MODEL_FIELDS = f"{LINEAR_MODEL_FIELDS}, kind string, stride int, label string"
 MODEL_BATCH_BYTES = 32 << 20
 
-_KINDS = {"linear": LinearForecaster, "level": LinearForecaster, "recurrent": RecurrentForecaster}
+_KINDS = {"linear": LinearForecaster, "level": LinearForecaster}
 
 
 def spec_of(record: dict) -> WindowSpec:

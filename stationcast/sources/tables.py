@@ -16,6 +16,8 @@ SCHEMAS = {
     "delivered_files": "file_id long, file_name string, layout string, received_at timestamp_ntz, file_text string",
     "saved_models": f"model_name string, network string, {LINEAR_MODEL_FIELDS}",
     "station_models": f"model_id long, station string, saved_at timestamp_ntz, {LINEAR_MODEL_FIELDS}",
+    "saved_networks": "network_id long, model_name string, features array<string>, targets array<string>, "
+    "history_rows int, horizon int, model_file binary",
     "training_runs": "run_id long, station string, target_set string, history_rows int, horizon int, units int, "
     "started_at timestamp_ntz",
     "epoch_losses": "run_id long, epoch_no int, loss double, val_loss double, logged_at timestamp_ntz",

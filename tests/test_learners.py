@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stationcast.models import GradientLearner, LeastAbsoluteLearner, LinearForecaster, RecurrentLearner
+from stationcast.models import GradientLearner, LeastAbsoluteLearner, LinearForecaster
 from stationcast.models.dataset import read_segments
-from stationcast.models.recurrent import run_network
 from stationcast.models.store import from_record, to_record
 from stationcast.models.training import fit_in_task
 from stationcast.operators import WindowSpec
@@ -95,33 +94,13 @@ def test_least_absolute_error_reaches_the_best_of_all_exact_fits(rows, seed):
     assert best - 1e-9 <= fitted.history[-1][0] <= best * 1.005 + 1e-6
 
 
-def test_the_network_gradient_matches_finite_differences():
-    random = np.random.default_rng(6)
-    shapes = {"encoder": (2, 12, 6), "decoder": (2, 16, 11), "dense": (8, 2), "bias": (2,)}
-    weights = {name: random.normal(size=shape) for name, shape in shapes.items()}
-    x, pull = random.normal(size=(5, 7, 2)), random.normal(size=(5, 2))
-    masks = [random.integers(0, 2, (size, 5)) * 2.0 for size in (6, 8)]
-    for name, gradient in run_network(weights, x, 3, masks)[1](pull).items():
-        nudge = 1e-6 * random.normal(size=gradient.shape)
-        up, down = (run_network(weights | {name: weights[name] + step}, x, 3, masks)[0] for step in (nudge, -nudge))
-        assert (gradient * nudge).sum() == pytest.approx(((up - down) * pull).sum() / 2, rel=1e-5)
-
-
-def test_the_network_beats_the_last_value_on_held_out_windows(seasonal):
-    spec = WindowSpec(SPEC.features, ("air_temp",), history=12, horizon=6)
-    fitted = fit_in_task(RecurrentLearner(spec, units=(8, 6)), seasonal)
-    assert fitted.naive[1] > fitted.history[-1][1] == pytest.approx(mean_error(fitted.model, seasonal[1]), rel=1e-5)
-    further = fit_in_task(RecurrentLearner(spec, 1, units=(8, 6), start=fitted.model), seasonal)
-    assert further.history[0][0] < fitted.history[2][0]
-
-
-@pytest.mark.parametrize("learner", [GradientLearner(SPEC, 1, level=True), RecurrentLearner(SPEC, 1, units=(3, 5))])
+@pytest.mark.parametrize("learner", [GradientLearner(SPEC, 1), GradientLearner(SPEC, 1, level=True)])
 def test_models_survive_as_records(seasonal, learner):
     model = fit_in_task(learner, seasonal).model
     assert mean_error(from_record(to_record(model)), seasonal[1]) == mean_error(model, seasonal[1])
 
 
-@pytest.mark.parametrize("learner", [GradientLearner(SPEC, 2), LeastAbsoluteLearner(SPEC), RecurrentLearner(SPEC, 2)])
+@pytest.mark.parametrize("learner", [GradientLearner(SPEC, 2), LeastAbsoluteLearner(SPEC)])
 def test_without_windows_losses_are_missing_and_forecasts_finite(learner):
     fitted = fit_in_task(learner, [])
     assert fitted.history[-1] == (None, None) and np.isfinite(fitted.model.predict(np.ones((1, 40, 3)))).all()

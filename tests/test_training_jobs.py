@@ -151,12 +151,6 @@ def test_every_station_is_reported_trained_or_not(spark, source):
     assert rows["long"][1:4] == (True, 3360 - 20 - 132, 960 - 132) and rows["long"].loss < rows["long"].naive_loss
 
 
-def test_the_recurrent_network_learns_across_tasks(spark, source, folder):
-    losses = to_pandas(forecasts.train_recurrent_forecaster(spark, source, folder.path, epochs=3), "epoch_no")
-    assert len(losses) == 3 and losses.loss.is_monotonic_decreasing
-    assert isinstance(models.load_forecaster(spark, folder.path)[0], models.RecurrentForecaster)
-
-
 def modification_times(path: Path) -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for pattern in ("_SUCCESS", "*.npz") for file in path.rglob(pattern)}
 
