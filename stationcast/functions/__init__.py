@@ -9,9 +9,10 @@ from stationcast.functions.cycles import (
     seconds_since,
     to_radians,
 )
-from stationcast.functions.text import measure_label, parse_compact_hour, parse_wall_clock
+from stationcast.functions.text import TimeFormat, measure_label, parse_compact_hour, parse_wall_clock
 
 __all__ = [
+    "TimeFormat",
     "cycle_angle",
     "cycles_per_year",
     "has_prediction",

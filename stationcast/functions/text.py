@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,22 @@ MINUTE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
 OFFSET_PATTERN = "[+-][0-9]{4}"
 
 
+class TimeFormat(NamedTuple):
+    """A regular expression for the whole text, and how its groups spell ``yyyy-MM-dd[ HH:mm[:ss]]``."""
+
+    pattern: str
+    rewritten: str
+
+
+_YEAR, _PAIR, _CLOCK, _SECONDS = "(?!0000)[0-9]{4}", "[0-9]{2}", "(?:[01][0-9]|2[0-3]):[0-5][0-9]", ":[0-5][0-9]"
+_DATE, _ZONE = f"{_YEAR}-{_PAIR}-{_PAIR}", f"Z|[+-]{_PAIR}:?{_PAIR}"
+TIME_FORMATS = {
+    "iso": TimeFormat(rf"({_DATE})[T ]({_CLOCK})(?:({_SECONDS})(?:\.[0-9]{{1,9}})?)?(?:{_ZONE})?", "$1 $2$3"),
+    "date": TimeFormat(f"({_DATE})", "$1"),
+    "day_first": TimeFormat(rf"({_PAIR})\.({_PAIR})\.({_YEAR}) ({_CLOCK}(?:{_SECONDS})?)", "$3-$2-$1 $4"),
+}
+
+
 def unreadable_number(col: str, missing: Iterable[str]) -> str:
     """SQL condition: the cell is neither a number, nor null, nor one of the ``missing`` tokens."""
     allowed = "|".join([NUMBER_PATTERN, *map(re.escape, missing)])
@@ -45,9 +62,19 @@ def parse_minute(col: str) -> Column:
     return _parse_minute(col, MINUTE_PATTERN)
 
 
-def parse_wall_clock(col: str) -> Column:
-    """The wall-clock time of ``2020-01-01T00:00+0100``: the offset is dropped, not applied."""
-    return _parse_minute(col, MINUTE_PATTERN + OFFSET_PATTERN)
+def parse_wall_clock(col: str, fmt: str | TimeFormat | None = None) -> Column:
+    """The wall-clock time of a text: offsets and parts of a second are dropped, not applied.
+
+    ``fmt`` is a name in ``TIME_FORMATS`` or a format of your own; without it, the text must look
+    exactly like ``2020-01-01T00:00+0100``.
+    """
+    if fmt is None:
+        return _parse_minute(col, MINUTE_PATTERN + OFFSET_PATTERN)
+    if isinstance(fmt, str) and fmt not in TIME_FORMATS:
+        raise ValueError(f"unknown time format {fmt!r}; known are {list(TIME_FORMATS)}")
+    pattern, rewritten = TIME_FORMATS[fmt] if isinstance(fmt, str) else fmt
+    whole = rf"^(?:{pattern})\z"
+    return F.when(F.col(col).rlike(whole), F.regexp_replace(col, whole, rewritten).try_cast("timestamp_ntz"))
 
 
 def measure_label(parameter: str, unit: str) -> Column:

@@ -48,7 +48,7 @@ def approx_network_summary(spark: SparkSession, source: str | Sequence[str]) ->
 
 def first_year_traces(spark: SparkSession, source: str) -> DataFrame:
     """Lay out each station's first 8,760 cleaned rows as one trace per measure."""
-    return reports.first_year(export.clean(ExportPlan(spark, source).hourly))
+    return reports.first_year(export.fix_sunshine(export.fill_gaps(ExportPlan(spark, source).hourly, positions=True)))
 
 
 def reading_traces(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
@@ -68,7 +68,7 @@ def wind_vector_histogram(spark: SparkSession, source: str) -> DataFrame:
 
 def temperature_spectrum(spark: SparkSession, source: str) -> DataFrame:
     """Compute the full amplitude spectrum of each export station's air temperature."""
-    return op.amplitude_spectrum(ExportPlan(spark, source, ["air_temp"]).filled, "air_temp")
+    return reports.temperature_spectrum(ExportPlan(spark, source, ["air_temp"]).filled)
 
 
 def reading_wind_polar_histogram(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
@@ -83,12 +83,12 @@ def reading_wind_vector_histogram(spark: SparkSession, source: str | Sequence[st
 
 def reading_temperature_spectrum(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     """Compute the full amplitude spectrum of each station's air temperature in the long readings."""
-    return op.amplitude_spectrum(ReadingsPlan(spark, source, measures=["air_temp"]).filled, "air_temp")
+    return reports.temperature_spectrum(ReadingsPlan(spark, source, measures=["air_temp"]).filled)
 
 
 def daily_and_yearly_amplitude(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     """Measure the daily and the yearly cycle in the long readings without the full spectrum."""
-    return op.cycle_amplitudes(ReadingsPlan(spark, source).features, CYCLIC_MEASURES, CYCLE_ROWS)
+    return op.cycle_amplitudes(ReadingsPlan(spark, source).features, CYCLIC_MEASURES, CYCLE_ROWS, numbered=True)
 
 
 def feature_correlation(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,13 @@
-"""Forecasting with saved models, and measuring how good they are."""
+"""Forecasting with saved models, and measuring how good they are.
+
+A job with a ``model_name`` takes that row of the source's ``saved_models``. Given a ``model_dir``
+instead, which is the output folder of a forecast job, it takes model and scaler from there, and
+the source may be text files too.
+"""
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +16,13 @@ from stationcast import models
 from stationcast import operators as op
 from stationcast.functions import has_prediction
 from stationcast.functions.sql import exprs
-from stationcast.networks import EXPORT_MEASURES
+from stationcast.networks import EXPORT_MEASURES, READING_FEATURES
 from stationcast.operators.gaps import was_measured
+from stationcast.plans import saved
 from stationcast.plans.export import ExportPlan
 from stationcast.plans.readings import ReadingsPlan
 from stationcast.plans.specs import AIR
+from stationcast.session import run_together
 from stationcast.sources.tables import read_table
 from stationcast.storage import materialize, output_folder
 
@@ -27,11 +35,15 @@ def _export_models(spark: SparkSession, source: str) -> DataFrame:
 
 
 def score_saved_model(
-    spark: SparkSession, source: str, output: str | None = None, model_name: str = "four_12h"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model_name: str = "four_12h",
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score every test window with a saved model, in scaled units. Writes ``forecasts``."""
-    model = models.load_saved_model(spark, source, model_name)
-    forecasts = models.backtest(model, ExportPlan(spark, source).dataset.only("test"))
+    model, plan = saved.choose(spark, source, model_name, model_dir)
+    forecasts = models.backtest(model, plan.dataset.only("test"))
     scaled = forecasts.selectExpr("station", "window_id", "step", "target", "ts", "scaled_prediction AS prediction")
     return (output_folder(spark, output) / "forecasts").write(scaled)
 
@@ -64,8 +76,8 @@ def score_station_models(spark: SparkSession, source: str) -> DataFrame:
     return forecasts.select("station", "window_id", "step", "target", "model_id", "ts", "actual", "prediction")
 
 
-def _temperature_backtest(spark: SparkSession, source: str, model_name: str) -> DataFrame:
-    model, test = models.load_saved_model(spark, source, model_name), ExportPlan(spark, source).dataset.only("test")
+def _temperature_backtest(model: models.Forecaster, plan: ExportPlan) -> DataFrame:
+    test = plan.dataset.only("test")
     flagged = replace(test, series=test.series.withColumn("measured", was_measured("air_temp", EXPORT_MEASURES)))
     columns = "station", "window_id", "step", "anchor_ts", "ts", "prediction", "actual", "measured"
     forecasts = models.backtest(model, flagged, carry=["measured"]).where("target = 'air_temp'")
@@ -73,24 +85,59 @@ def _temperature_backtest(spark: SparkSession, source: str, model_name: str) ->
 
 
 def backtest_air_temperature(
-    spark: SparkSession, source: str, output: str | None = None, model_name: str = "air_12h"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model_name: str = "air_12h",
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Set the saved temperature model's test forecasts beside the truth, in °C. Writes ``backtest``."""
-    return (output_folder(spark, output) / "backtest").write(_temperature_backtest(spark, source, model_name))
+    backtest = _temperature_backtest(*saved.choose(spark, source, model_name, model_dir))
+    return (output_folder(spark, output) / "backtest").write(backtest)
+
+
+def backtest_single_series(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    station: str | None = None,
+    series: str | None = None,
+    model_name: str = "humidity_12h",
+) -> DataFrame:
+    """Backtest the saved humidity model on the readings of one station, or of all, taken as a single series.
 
+    ``series`` names a wide table (``ts`` and the eight measures, no station) to take in place of
+    the readings. Writes ``scaled``, ``scaler`` and ``backtest``, none with a station column.
+    """
+    if series is not None and station is not None:
+        raise ValueError("a wide series has no stations to choose from")
+    model, folder = models.load_saved_model(spark, source, model_name), output_folder(spark, output)
+    rows = source if series is None else op.as_series(spark.read.parquet(series), keys=(), check=True)
+    plan = ReadingsPlan(spark, rows, station, keys=())
+    forecasts = models.backtest(model, plan.dataset.only("test")).where("target = 'humidity'")
+    backtest, *_ = run_together(
+        spark,
+        partial((folder / "backtest").write, forecasts.select("window_id", "step", "ts", "actual", "prediction")),
+        partial((folder / "scaled").write, plan.scaled.select("ts", "split", *READING_FEATURES)),
+        partial((folder / "scaler").write, plan.scaler.table()),
+    )
+    return backtest
 
-def error_by_month_and_hour(spark: SparkSession, source: str, model_name: str = "air_12h") -> DataFrame:
+
+def error_by_month_and_hour(
+    spark: SparkSession, source: str, model_name: str = "air_12h", model_dir: str | None = None
+) -> DataFrame:
     """Find the seasons and times of day at which temperature forecasts go wrong, against measured values only."""
-    verified = _temperature_backtest(spark, source, model_name).where("measured")
+    verified = _temperature_backtest(*saved.choose(spark, source, model_name, model_dir)).where("measured")
     timed = verified.selectExpr("*", "month(ts) AS month_no", "hour(ts) AS hour_no")
     return models.forecast_errors(timed, ["month_no", "hour_no"])
 
 
 def saved_model_losses(spark: SparkSession, source: str) -> DataFrame:
     """Evaluate every saved export model on the validation and test windows, counting all-zero forecasts."""
-    saved = _export_models(spark, source)
-    sums = models.error_sums(ExportPlan(spark, source).dataset.only("val", "test"), models.model_batches(saved))
-    expected = saved.selectExpr("model_name", "explode(array('val', 'test')) AS split")
+    table = _export_models(spark, source)
+    sums = models.error_sums(ExportPlan(spark, source).dataset.only("val", "test"), models.model_batches(table))
+    expected = table.selectExpr("model_name", "explode(array('val', 'test')) AS split")
     losses = expected.join(models.scaled_losses(sums, expected.columns), expected.columns, "left")
     return losses.drop("dropped").fillna({"windows": 0, "zero_windows": 0})
 
@@ -102,18 +149,21 @@ def error_by_lead_time(spark: SparkSession, source: str) -> DataFrame:
     return models.errors_by_output(sums, ["model_name"])
 
 
-def window_table_errors(spark: SparkSession, source: str, model_name: str = "four_12h") -> DataFrame:
+def window_table_errors(
+    spark: SparkSession, source: str, model_name: str = "four_12h", model_dir: str | None = None
+) -> DataFrame:
     """Score the test tensors as an outside trainer gets them, and give the scaled errors per target and step.
 
     Forecasts are matched to their labels by window, as any made elsewhere would be. Windows for
-    which the model forecasts nothing but zeros are left out.
+    which the model forecasts nothing but zeros count like all others; ``zero_windows`` is their number.
     """
-    model = models.load_saved_model(spark, source, model_name)
-    windows = op.cut_windows(ExportPlan(spark, source).scaled.where("split = 'test'"), model.spec)
+    model, plan = saved.choose(spark, source, model_name, model_dir)
+    windows = op.cut_windows(plan.scaled.where("split = 'test'"), model.spec)
     scored = models.predict_windows(model, windows.select("station", "split", "window_id", "x")).drop("x")
-    scored = materialize(scored).where(has_prediction("forecast"))
+    scored = materialize(scored).withColumn("all_zero", ~has_prediction("forecast"))
     forecasts = op.explode_window(scored, "forecast", model.spec.targets).withColumnRenamed("value", "prediction")
-    return models.forecast_errors(models.align_actuals(forecasts, windows, model.spec.targets), ["target", "step"])
+    aligned = models.align_actuals(forecasts, windows, model.spec.targets)
+    return models.forecast_errors(aligned, ["target", "step"], extra=["count_if(all_zero) AS zero_windows"])
 
 
 def best_model_per_station(spark: SparkSession, source: str) -> DataFrame:
@@ -142,40 +192,59 @@ def best_model_per_station(spark: SparkSession, source: str) -> DataFrame:
 
 
 def multi_target_trace(
-    spark: SparkSession, source: str, model_name: str = "four_12h", start: int = 100, stop: int = 103
+    spark: SparkSession,
+    source: str,
+    model_name: str = "four_12h",
+    start: int = 100,
+    stop: int = 103,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Trace history, truth and forecast of each target, in its own unit, for test windows ``start`` to ``stop - 1``."""
-    model = models.load_saved_model(spark, source, model_name)
-    return models.forecast_trace(model, ExportPlan(spark, source).dataset, start, stop)
+    model, plan = saved.choose(spark, source, model_name, model_dir)
+    return models.forecast_trace(model, plan.dataset, start, stop)
 
 
 def forecast_trace(
-    spark: SparkSession, source: str, model_name: str = "air_12h", start: int = 0, stop: int = 3
+    spark: SparkSession,
+    source: str,
+    model_name: str = "air_12h",
+    start: int = 0,
+    stop: int = 3,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Put history, truth and forecast of air temperature on one axis, for test windows ``start`` to ``stop - 1``."""
-    trace = multi_target_trace(spark, source, model_name, start, stop).where("target = 'air_temp'")
+    trace = multi_target_trace(spark, source, model_name, start, stop, model_dir).where("target = 'air_temp'")
     return trace.drop("target").withColumnRenamed("physical", "air_temp")
 
 
 def humidity_trace(
-    spark: SparkSession, source: str, model_name: str = "humidity_12h", start: int = 150, stop: int = 153
+    spark: SparkSession,
+    source: str,
+    model_name: str = "humidity_12h",
+    start: int = 150,
+    stop: int = 153,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Trace history, truth and the saved model's forecast of humidity in the long readings, in percent."""
-    model = models.load_saved_model(spark, source, model_name)
-    return models.forecast_trace(model, ReadingsPlan(spark, source).dataset, start, stop)
+    model, plan = saved.choose(spark, source, model_name, model_dir, ReadingsPlan)
+    return models.forecast_trace(model, plan.dataset, start, stop)
 
 
 def latest_forecast(
-    spark: SparkSession, source: str, output: str | None = None, model_name: str = "soil_air_12h"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model_name: str = "soil_air_12h",
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Forecast the 12 hours after each station's newest observation.
 
     Writes ``latest_forecast``, and ``stations_without_forecast`` with the reason for each.
     """
-    model = models.load_saved_model(spark, source, model_name)
-    plan, folder = ExportPlan(spark, source), output_folder(spark, output)
-    forecasts = (folder / "latest_forecast").write(models.forecast_ahead(model, plan.features, plan.scaler))
+    (model, plan), folder = saved.choose(spark, source, model_name, model_dir), output_folder(spark, output)
+    ahead = models.forecast_ahead(model, plan.features, plan.scaler, numbered=True)
+    forecasts = (folder / "latest_forecast").write(ahead)
     reason = F.expr(f"IF(n_rows < {model.spec.history}, 'too_few_rows', 'null_feature') AS reason")
-    left_out = op.tail_rows(plan.filled, 1).join(forecasts, "station", "left_anti").select("station", "n_rows", reason)
-    (folder / "stations_without_forecast").write(left_out)
+    left_out = op.tail_rows(plan.filled, 1, numbered=True).join(forecasts, "station", "left_anti")
+    (folder / "stations_without_forecast").write(left_out.select("station", "n_rows", reason))
     return forecasts

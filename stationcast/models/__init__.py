@@ -6,7 +6,7 @@ from stationcast.models.evaluation import align_actuals, error_sums, errors_by_o
 from stationcast.models.external import OnnxForecaster
 from stationcast.models.linear import GradientLearner, LinearForecaster
 from stationcast.models.regression import LeastAbsoluteLearner, fit_least_squares
-from stationcast.models.scoring import backtest, predict_windows
+from stationcast.models.scoring import backtest, issue_forecasts, predict_windows
 from stationcast.models.stations import backtest_per_series, fit_per_series
 from stationcast.models.store import is_saved, load_forecaster, load_saved_model, model_batches, save_forecaster
 from stationcast.models.traces import forecast_ahead, forecast_trace
@@ -35,6 +35,7 @@ __all__ = [
     "forecast_errors",
     "forecast_trace",
     "is_saved",
+    "issue_forecasts",
     "load_forecaster",
     "load_saved_model",
     "loss_history",

@@ -25,12 +25,11 @@ class Forecaster(Protocol):
 
 
 class Learner(Protocol):
-    """A way to train, as passes over the windows whose results add up across tasks.
+    """A way to train, as passes over the windows whose results add up across segments.
 
     Training starts from an empty state and takes ``epochs + 1`` passes: the first prepares, and
     each later one measures the model that the pass before it led to. The learner's ``repr`` must
     show its settings, as a dataclass's does: a stopped run is continued only under equal ones.
-    It may set ``rows_per_task`` to ask for smaller shares.
     """
 
     spec: WindowSpec
@@ -38,7 +37,10 @@ class Learner(Protocol):
     loss: Literal["mae", "mse"]
 
     def task(self, state: Arrays) -> Task:
-        """What each task computes from its share of the train and val windows, even an empty one."""
+        """What is computed from the train or val windows of one segment, or from none, and summed over all.
+
+        Segments are fixed by the data alone, so the model is the same on any number of tasks.
+        """
 
     def advance(self, state: Arrays, totals: Arrays) -> Arrays:
         """The entries of the state that the summed results change.

@@ -16,35 +16,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.sql import literal, literals
+from stationcast.networks import STATION
 from stationcast.operators import Scaler, WindowSpec
+from stationcast.operators.columns import fingerprint
 from stationcast.operators.windows import SEGMENT_WINDOWS, cut_segments
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A split ``series`` of stations in physical units, and the ``scaler`` that models see it through.
+    """A split ``series`` in physical units, and the ``scaler`` that models see it through.
 
-    A series without a validation split can hold out the last ``validation_tail`` of its train windows.
+    The series has a ``station`` column or is a single one. If it has no validation split, it can
+    hold out the last ``validation_tail`` of its train windows.
     """
 
     series: DataFrame
     scaler: Scaler | None = None
     validation_tail: float = 0.0
     segment_windows: int = SEGMENT_WINDOWS
+    derivation: tuple[DataFrame, DataFrame] | None = None
+
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return STATION if "station" in self.series.columns else ()
 
     def only(self, *splits: str) -> Dataset:
         return replace(self, series=self.series.where(f"split IN ({literals(splits)})"))
 
-    def segments(self, specs: Sequence[WindowSpec], carry: Sequence[str] = ()) -> DataFrame:
+    def derived_from(self, source_rows: DataFrame) -> Dataset:
+        """Let the rows behind this very series identify it: means differ in their last bits from run to run."""
+        return replace(self, derivation=(self.series, source_rows))
+
+    def size_and_identity(self, columns: Sequence[str]) -> tuple[int, str]:
+        """The number of rows, and a text that changes with any change to what a model of ``columns`` would see."""
+        if self.derivation is not None and self.derivation[0] is self.series:
+            rows, content = self.series.count(), fingerprint(self.derivation[1])[1]
+        else:
+            rows, content = fingerprint(self.series.select(*self.keys, "ts", "split", *columns))
+        return rows, f"{content} {self.scaler and self.scaler.identity()} {self.validation_tail} {self.segment_windows}"
+
+    def segments(
+        self, specs: Sequence[WindowSpec], carry: Sequence[str] = (), partitions: int | None = None
+    ) -> DataFrame:
         """Segments that serve all of ``specs``, with the station's scale and the ``carry`` columns."""
         columns = list(dict.fromkeys(col for spec in specs for col in spec.columns))
         reaches = [spec.reach for spec in specs]
         size = max(self.segment_windows, *reaches)
         kept_share = f"IF(split = 'train', {literal(1 - self.validation_tail)}, 1D)"
+        unnamed = [] if self.keys else ["STRING(NULL) AS station"]
         segments = (
-            cut_segments(self.series, [*columns, *carry], max(reaches), size=size)
+            cut_segments(self.series, [*columns, *carry], max(reaches), self.keys, size, partitions)
             .where(f"first_window + {min(reaches)} < split_rows")
-            .selectExpr("*", f"{size} AS max_windows", f"{kept_share} AS kept_share")
+            .selectExpr("*", f"{size} AS max_windows", f"{kept_share} AS kept_share", *unnamed)
         )
         return segments if self.scaler is None else self.scaler.attach(segments, columns, F.col("first_window"))
 
@@ -132,6 +155,12 @@ class Segment:
         mean, std = self.scale(names)
         return (self.physical(names) - mean) / std
 
+    def histories(self, spec: WindowSpec) -> tuple[np.ndarray, np.ndarray]:
+        """The inputs of every history in the segment, whether or not labels follow, and which are free of nulls."""
+        rows = self.scaled(spec.features)
+        x = _spans(np.nan_to_num(np.ascontiguousarray(rows)), spec.history_offsets)
+        return x, _free_of_nulls(rows, spec.history_offsets, len(x))
+
     def windows(self, spec: WindowSpec, labelled: bool = True) -> Iterator[Windows]:
         """The windows without a null in their history or, if ``labelled``, their labels; one item per split."""
         count = min(self["max_windows"].as_py(), len(self.cells) - spec.reach)

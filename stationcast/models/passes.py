@@ -11,7 +11,8 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stationcast.models.dataset import Segment, read_segments
+from stationcast.models.dataset import Dataset, Segment, read_segments
+from stationcast.operators import WindowSpec
 
 Batches = Iterator[pa.RecordBatch]
 Result = TypeVar("Result")
@@ -54,15 +55,15 @@ def _merge_results(merge: Callable, batches: Batches) -> Batches:
 
 
 class Shares:
-    """Segments of ``rows`` rows in all, dealt evenly to whole waves of tasks whatever stations they belong to.
+    """The segments of a dataset of ``rows`` rows, dealt to whole waves of tasks whatever stations they belong to.
 
     Inside a ``with`` block they stay cached for repeated passes; what a lost executor held is recomputed.
     """
 
-    def __init__(self, segments: DataFrame, rows: int, rows_per_task: int = ROWS_PER_TASK):
-        cores = segments.sparkSession.sparkContext.defaultParallelism
-        self._tasks = cores * max(1, math.ceil(rows / rows_per_task / cores))
-        self._segments = segments.repartition(self._tasks)
+    def __init__(self, dataset: Dataset, specs: Sequence[WindowSpec], rows: int):
+        cores = dataset.series.sparkSession.sparkContext.defaultParallelism
+        self._tasks = cores * max(1, math.ceil(rows / ROWS_PER_TASK / cores))
+        self._segments = dataset.segments(specs, partitions=self._tasks)
         self._cached: DataFrame | None = None
 
     def __enter__(self) -> Shares:

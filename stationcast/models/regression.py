@@ -1,7 +1,7 @@
 """The best linear forecasters outright, without penalty: yardsticks for all other models."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -61,7 +61,7 @@ def fit_least_squares(dataset: Dataset, spec: WindowSpec) -> LeastSquaresFit:
     unlike normal equations, stays accurate for raw inputs such as pressure. The factor of a split
     also gives any model's error on it, so nothing is read twice.
     """
-    shares = Shares(dataset.segments([spec]), dataset.series.count())
+    shares = Shares(dataset, [spec], dataset.series.count())
     factors = shares.run(partial(_factor_share, spec), _merge_factors)
     counts = {split: count for split, (count, _) in factors.items()}
     if not counts["train"]:
@@ -81,10 +81,11 @@ class LeastAbsoluteLearner:
 
     A pass sums one weighted Gram matrix per output, which suits windows of up to a few hundred
     inputs. Training ends once a pass improves no output by more than the relative ``tolerance``.
+    If ``epochs`` passes are not enough it fails, and a rerun with more goes on from there.
     """
 
     spec: WindowSpec
-    epochs: int = 500
+    epochs: int = field(default=500, repr=False)
     tolerance: float = 1e-4
 
     loss = "mae"
@@ -138,4 +139,6 @@ class LeastAbsoluteLearner:
         }
 
     def forecaster(self, state: Arrays) -> LinearForecaster:
+        if not state.get("converged", False):
+            raise ArithmeticError(f"the least absolute error was not reached in {self.epochs} passes")
         return LinearForecaster(self.spec, state["weights"][0], state["weights"][1:].T)

@@ -13,7 +13,9 @@ from stationcast.functions import reshape_forecast
 from stationcast.functions.sql import literals
 from stationcast.models.base import Forecaster
 from stationcast.models.dataset import Dataset, Segment, read_segments
+from stationcast.operators import Scaler, with_position
 from stationcast.operators.columns import evaluate_once
+from stationcast.operators.windows import cut_segments
 
 
 def _lists(values: np.ndarray | pa.Array, count: int) -> pa.ListArray:
@@ -40,6 +42,8 @@ def _forecast_batches(
                     **{tag: pa.repeat(segment[tag], count) for tag in tags},
                     "split": pa.repeat(windows.split, count),
                     "window_id": windows.first_window + windows.starts,
+                    "window_mae": np.abs(scaled - windows.y).mean(axis=(1, 2)),
+                    "window_mse": np.square(scaled - windows.y).mean(axis=(1, 2)),
                     "scaled": _lists(scaled, count),
                     "prediction": _lists(scaled * std + mean, count),
                     "actual": _lists(segment.physical(spec.targets)[label_rows], count),
@@ -62,7 +66,8 @@ def forecast_segments(
     """
     tags, carry, cells = ["station", *tags], ["ts", *carry], segments.schema["rows"].dataType.elementType
     fields = [f"`{tag}` {segments.schema[tag].dataType.simpleString()}" for tag in tags]
-    fields += ["split string, window_id long, scaled array<double>, prediction array<double>, actual array<double>"]
+    fields += ["split string, window_id long, window_mae double, window_mse double"]
+    fields += ["scaled array<double>, prediction array<double>, actual array<double>"]
     fields += [f"`{col}` array<{cells[col].dataType.simpleString()}>" for col in carry]
     return (
         segments.mapInArrow(partial(_forecast_batches, model_for, tags, carry, labelled), ", ".join(fields))
@@ -79,6 +84,8 @@ def forecast_segments(
             "actual[output] AS actual",
             "prediction[output] AS prediction",
             "scaled_prediction",
+            "nanvl(window_mae, NULL) AS window_mae",
+            "nanvl(window_mse, NULL) AS window_mse",
         )
     )
 
@@ -87,10 +94,42 @@ def backtest(model: Forecaster, dataset: Dataset, carry: Sequence[str] = (), lab
     """One row per window, step and target, with ``prediction`` beside ``actual`` in physical units.
 
     Windows with a null in their history or, if ``labelled``, in their labels are left out. The
-    ``carry`` columns of the series are added as they stand at each step's row.
+    ``carry`` columns of the series are added as they stand at each step's row. ``window_mae`` and
+    ``window_mse`` are the scaled losses of the row's whole window.
     """
     segments, targets = dataset.segments([model.spec], carry), f"array({literals(model.spec.targets)})"
-    return forecast_segments(segments, lambda segment: model, targets, carry=carry, labelled=labelled)
+    forecasts = forecast_segments(segments, lambda segment: model, targets, carry=carry, labelled=labelled)
+    return forecasts if dataset.keys else forecasts.drop("station")
+
+
+def _issue_batches(model: Forecaster, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    spec = model.spec
+    for segment in read_segments(batches):
+        x, complete = segment.histories(spec)
+        if count := int(complete.sum()):
+            mean, std = segment.scale(spec.targets)
+            scaled = model.predict(x)[complete].reshape(count, -1, len(spec.targets))
+            yield pa.record_batch(
+                {
+                    "station": pa.repeat(segment["station"], count),
+                    "issued_ts": segment.cells.field("ts")[spec.history - 1 :].filter(complete),
+                    "predictions": _lists(scaled * std + mean, count),
+                }
+            )
+
+
+def issue_forecasts(model: Forecaster, series: DataFrame, scaler: Scaler, numbered: bool = False) -> DataFrame:
+    """The forecast from every row that ends a history without nulls, regardless of splits and of later rows.
+
+    ``predictions`` are in physical units, step by step and within a step target by target.
+    """
+    spec = model.spec
+    unsplit = {"split": F.lit("all"), "split_pos": F.col("pos"), "split_rows": F.col("n_rows")}
+    rows = with_position(series, numbered=numbered).withColumns(unsplit)
+    segments = cut_segments(rows, spec.features, spec.history - 1).where(f"size(rows) >= {spec.history}")
+    return scaler.attach(segments, spec.columns, F.col("first_window")).mapInArrow(
+        partial(_issue_batches, model), "station string, issued_ts timestamp_ntz, predictions array<double>"
+    )
 
 
 def predict_windows(model: Forecaster, windows: DataFrame) -> DataFrame:

@@ -63,6 +63,7 @@ def fit_per_series(
 
     A station of at most ``single_task_rows`` is trained from start to end in one task. Longer ones
     go through the same passes spread over the cluster, some at a time, with journals in ``folder``.
+    Either way the learner is given the same segments one by one, and so arrives at the same model.
     """
     short = f"n_rows <= {single_task_rows:d}"
     fits = _fit_short(replace(dataset, series=dataset.series.where(short)), learner)

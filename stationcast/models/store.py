@@ -1,8 +1,9 @@
 """Models as table rows: those kept from earlier work, and those saved with their scaler."""
 
-import uuid
 from collections.abc import Iterator
+from hashlib import sha256
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +61,14 @@ def save_forecaster(folder: Folder, name: str, network: str, model: Forecaster,
     """Save a model with all it needs to forecast from a series in physical units.
 
     The ``model`` table is written last and names its own copy of the scaler, so a save that stops
-    halfway can never pair a model with another's scaler.
+    halfway can never pair a model with another's scaler. That copy is named after the model's
+    weights, so saving again leaves no second one.
     """
-    scaler_table = None if scaler is None else f"model_scaler/{uuid.uuid4().hex}"
+    record = {"model_name": name, "network": network, **to_record(model)}
     if scaler is not None:
-        (folder / scaler_table).write(scaler.table())
-    record = {"model_name": name, "network": network, **to_record(model), "scaler_table": scaler_table}
+        checksum = sha256(np.concatenate([record["bias"], *record["weights"]]).tobytes()).hexdigest()[:24]
+        record["scaler_table"] = f"model_scaler/{checksum}"
+        (folder / record["scaler_table"]).write(scaler.table())
     fields = f"model_name string, network string, {MODEL_FIELDS}, scaler_table string"
     (folder / "model").write(small_table(folder.spark, [record], fields))
 
@@ -83,4 +86,7 @@ def load_forecaster(spark: SparkSession, path: str) -> tuple[Forecaster, Scaler
     model = from_record(record)
     if record["scaler_table"] is None:
         return model, None
-    return model, Scaler.from_table((folder / record["scaler_table"]).read(), model.spec.columns)
+    if not (folder / record["scaler_table"]).is_finished():
+        raise FileNotFoundError(f"{path} holds no completely saved scaler")
+    table = (folder / record["scaler_table"]).read()
+    return model, Scaler.from_table(table, model.spec.columns, table.columns[: table.columns.index("feature")])

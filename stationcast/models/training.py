@@ -6,16 +6,15 @@ import io
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.functions.sql import exprs
 from stationcast.models.base import Arrays, Forecaster, Learner, Task, mean_of
 from stationcast.models.dataset import Dataset, Segment, Windows
-from stationcast.models.passes import ROWS_PER_TASK, Shares
+from stationcast.models.passes import Shares, add
 from stationcast.operators import WindowSpec
 from stationcast.session import small_table
 from stationcast.storage import Folder
@@ -81,7 +80,9 @@ def _take_census(share: Sequence[Windows]) -> Arrays:
 
 
 def _run_task(task: Task, first_pass: bool, share: Sequence[Windows]) -> Arrays:
-    return task(list(filter(len, share))) | (_take_census(share) if first_pass else {})
+    """The learner sees one segment at a time, so it cannot matter which segments share a Spark task."""
+    parts = [[windows] for windows in share if len(windows)] or [[]]
+    return reduce(add, map(task, parts)) | (_take_census(share) if first_pass else {})
 
 
 def _next_task(learner: Learner, state: Arrays) -> Task:
@@ -131,16 +132,6 @@ class _Journal:
         self.state |= changes
 
 
-def _size_and_signature(dataset: Dataset, specs: Sequence[WindowSpec]) -> tuple[int, str]:
-    """The number of rows, and a text that changes with the data but not with the order of summation."""
-    columns = sorted({col for spec in specs for col in spec.columns})
-    rows, times, *sums = dataset.series.agg(
-        *exprs("count(*)", "bit_xor(xxhash64(station, ts, split))", *(f"sum(abs(`{col}`))" for col in columns))
-    ).first()
-    leading_digits = [f"{total or 0:.9e}" for total in sums]
-    return rows, f"{rows} {times} {leading_digits} {dataset.scaler is None} {dataset.validation_tail}"
-
-
 def _run_tasks(
     tasks: Mapping[str, tuple[WindowSpec, Task]], by_station: bool, segments: Sequence[Segment]
 ) -> dict[str, Arrays]:
@@ -167,14 +158,13 @@ def fit_forecasters(
     ``by_station``, a model sees only the station it is named after. ``after_epoch`` is told the
     name and number of every epoch once it is on record.
     """
-    dataset, specs = dataset.only(*_SPLITS), [learner.spec for learner in learners.values()]
-    rows, signature = _size_and_signature(dataset, specs)
+    specs = [learner.spec for learner in learners.values()]
+    rows, signature = dataset.size_and_identity(sorted({col for spec in specs for col in spec.columns}))
     journals = {
         name: _Journal(folder / sha256(f"{name} {learner!r} {signature}".encode()).hexdigest()[:24], learner.epochs + 1)
         for name, learner in learners.items()
     }
-    rows_per_task = min(getattr(learner, "rows_per_task", ROWS_PER_TASK) for learner in learners.values())
-    with Shares(dataset.segments(specs), rows, rows_per_task) as shares:
+    with Shares(dataset.only(*_SPLITS), specs, rows) as shares:
         while pending := [name for name in learners if not _is_finished(learners[name], journals[name].state)]:
             tasks = {name: (learners[name].spec, _next_task(learners[name], journals[name].state)) for name in pending}
             for name, totals in shares.run(partial(_run_tasks, tasks, by_station)).items():

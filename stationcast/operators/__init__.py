@@ -1,8 +1,8 @@
 """Operators from DataFrame to DataFrame, for any number of series at once.
 
-A *series* frame has key columns (by default ``station``), a wall-clock time ``ts`` in whole
-seconds, and measures. Keys and time are never null and together identify a row; ``as_series``
-checks that. No operator depends on row order or gathers a series of unchecked size in one task.
+A *series* frame has key columns (by default ``station``; none for a single series), a wall-clock
+time ``ts`` in whole seconds, and measures. Keys and time are never null and together identify a row;
+``as_series`` checks that. No operator depends on row order or gathers a series of unchecked size in one task.
 
 Operators that need their input or a summary of it twice (ordering, gap filling, scaling, binning)
 store it in scratch space, and so run Spark jobs as soon as they are called.

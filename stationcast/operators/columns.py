@@ -59,6 +59,13 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return df.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
+def fingerprint(df: DataFrame) -> tuple[int, str]:
+    """The number of rows, and a hash of every bit of them that does not depend on their order."""
+    cells = ", ".join(f"`{col}` IS NULL, `{col}`" for col in df.columns)
+    rows, total = df.selectExpr("count(*)", f"sum(CAST(xxhash64({cells}) AS DECIMAL(28)))").first()
+    return rows, f"{rows}:{total}"
+
+
 def evaluate_once(df: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column whose expression Catalyst will not copy into the filters that follow."""
     return df.withColumn(name, F.explode(F.array(costly)))

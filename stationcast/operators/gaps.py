@@ -9,6 +9,7 @@ from stationcast.functions.sql import exprs, hours_between, literal, null_bits,
 from stationcast.networks import STATION
 from stationcast.operators.columns import require_columns
 from stationcast.operators.ordering import MONTH, OrderedSeries, within_month
+from stationcast.storage import materialize
 
 
 def _with_neighbours(
@@ -55,19 +56,24 @@ def interpolate_months(
     )
 
 
-def interpolate_time(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION) -> DataFrame:
+def interpolate_time(
+    df: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION, positions: bool = False, reused: bool = False
+) -> DataFrame:
     """Fill nulls linearly in elapsed time, however long the gap.
 
     Nulls before a series' first value stay, those after its last repeat it, and no rows are
-    added. Only the rows in and around gaps pass through the wide window functions that this takes.
-    ``pos`` and ``n_rows`` fall out of the same work and are added to the result.
+    added. Only the rows in and around gaps pass through the wide window functions that this takes;
+    if the result is ``reused``, those rows are stored. With ``positions``, the ``pos`` and
+    ``n_rows`` that fall out of the same work are added.
     """
     require_columns(df, cols)
     ordered = OrderedSeries(df, cols, keys)
+    columns = ordered.columns if positions else df.columns
     involved = "(_border OR _nulls & ~_hopeless <> 0)"
-    around_gaps = ordered.rows.where(involved).select(*dict.fromkeys([*ordered.columns, MONTH]))
-    filled = interpolate_months(around_gaps, cols, ordered.surroundings, keys).select(*ordered.columns)
-    return ordered.rows.where(f"{involved} IS NOT TRUE").select(*ordered.columns).unionByName(filled)
+    around_gaps = ordered.rows.where(involved).select(*dict.fromkeys([*columns, MONTH]))
+    filled = interpolate_months(around_gaps, cols, ordered.surroundings, keys).select(*columns)
+    others = ordered.rows.where(f"{involved} IS NOT TRUE").select(*columns)
+    return others.unionByName(materialize(filled) if reused else filled)
 
 
 def find_gaps(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = STATION) -> DataFrame:

@@ -17,7 +17,7 @@ _PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured."""
+    """A table with one row per key, or a single row without keys, computed once and measured."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str] = STATION):
         spark = table.sparkSession
@@ -25,11 +25,12 @@ class Lookup:
         limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         self.keys = list(keys)
         self.table = folder.write(table, **_PLAIN)
-        self.is_small = folder.size_in_bytes() <= limit
+        self.is_small = not self.keys or folder.size_in_bytes() <= limit
 
-    def join(self, df: DataFrame) -> DataFrame:
-        """Left-join the table onto rows of which no key has many; it is broadcast if it is small."""
-        return df.join(F.broadcast(self.table) if self.is_small else self.table.hint("merge"), self.keys, "left")
+    def join(self, df: DataFrame, how: str = "left") -> DataFrame:
+        """Join the table onto rows of which no key has many; it is broadcast if it is small."""
+        table = F.broadcast(self.table) if self.is_small else self.table.hint("merge")
+        return df.join(table, self.keys or F.lit(True), how)
 
     def attach(self, df: DataFrame, spread: Column | None = None) -> DataFrame:
         """Left-join the table onto rows of which one key may have most.

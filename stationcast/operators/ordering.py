@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from stationcast.functions import month_start
 from stationcast.functions.sql import exprs, names, null_bits
 from stationcast.networks import STATION
+from stationcast.operators.columns import require_columns
 from stationcast.operators.lookup import Lookup
 from stationcast.storage import materialize
 
@@ -24,7 +25,8 @@ def with_month(df: DataFrame) -> DataFrame:
 
 def within_month(keys: Sequence[str]) -> str:
     """The window partition of one series and month. The leading hash settles most comparisons of the sort."""
-    return f"PARTITION BY xxhash64({names(keys)}, {MONTH}), {names(keys)}, {MONTH}"
+    month = names([*keys, MONTH])
+    return f"PARTITION BY xxhash64({month}), {month}"
 
 
 def month_edges(
@@ -58,8 +60,9 @@ def month_edges(
 def month_surroundings(edges: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
     """Add to each edge the rows and nearest values of earlier (``t0``, ``v0``) and later (``t1``, ``v1``) months."""
     others = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier = f"OVER (PARTITION BY {names(keys)}, slot ORDER BY {MONTH} {others})"
-    later = f"OVER (PARTITION BY {names(keys)}, slot ORDER BY {MONTH} DESC {others})"
+    measure = names([*keys, "slot"])
+    earlier = f"OVER (PARTITION BY {measure} ORDER BY {MONTH} {others})"
+    later = f"OVER (PARTITION BY {measure} ORDER BY {MONTH} DESC {others})"
     return edges.selectExpr(
         "*",
         f"coalesce(sum(month_rows) {earlier}, 0) AS rows_before",
@@ -94,7 +97,8 @@ class OrderedSeries:
             .selectExpr("*", f"{null_bits(cols)} AS _nulls")
             .selectExpr("*", f"row_number() {order} AS _number", f"{border} AS _border")
         )
-        edges = month_edges(stored.where("_border"), cols, keys, size="max(_number)").repartition(*keys)
+        edges = month_edges(stored.where("_border"), cols, keys, size="max(_number)")
+        edges = edges.repartition(*keys) if keys else edges
         per_month = exprs(
             *(f"max({count}) AS {count}" for count in ("rows_before", "month_rows", "rows_after")),
             "bit_or(IF(first_ts IS NULL AND t0 IS NULL, shiftleft(1L, slot), 0)) AS _hopeless",
@@ -109,25 +113,27 @@ class OrderedSeries:
         )
 
 
-def with_position(df: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+def with_position(df: DataFrame, keys: Sequence[str] = STATION, numbered: bool = False) -> DataFrame:
     """Add ``pos``, the row's number in time order from 0, and the series' length ``n_rows``.
 
-    A frame that has both columns already is returned as it is.
+    Columns of those names are replaced. Only a caller who knows that no row has come or gone since
+    they were made may save the sort by passing ``numbered``, here and to the operators built on this.
     """
-    if {"pos", "n_rows"} <= set(df.columns):
+    if numbered:
+        require_columns(df, ["pos", "n_rows"])
         return df
     ordered = OrderedSeries(df, (), keys)
     return ordered.rows.select(*ordered.columns)
 
 
-def head_rows(df: DataFrame, n: int, keys: Sequence[str] = STATION) -> DataFrame:
+def head_rows(df: DataFrame, n: int, keys: Sequence[str] = STATION, numbered: bool = False) -> DataFrame:
     """The first ``n`` rows of each series, with their positions."""
-    return with_position(df, keys).where(f"pos < {n:d}")
+    return with_position(df, keys, numbered).where(f"pos < {n:d}")
 
 
-def tail_rows(df: DataFrame, n: int, keys: Sequence[str] = STATION) -> DataFrame:
+def tail_rows(df: DataFrame, n: int, keys: Sequence[str] = STATION, numbered: bool = False) -> DataFrame:
     """The last ``n`` rows of each series, with their positions."""
-    return with_position(df, keys).where(f"pos >= n_rows - {n:d}")
+    return with_position(df, keys, numbered).where(f"pos >= n_rows - {n:d}")
 
 
 def sort_by_time(df: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:

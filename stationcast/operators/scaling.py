@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions.sql import exprs, literal
 from stationcast.networks import STATION
-from stationcast.operators.columns import require_columns
+from stationcast.operators.columns import fingerprint, require_columns
 from stationcast.operators.lookup import Lookup
 
 # A smaller deviation is numerical noise on a constant column.
@@ -23,8 +23,11 @@ class Scaler:
     ``scales`` has one row per series, with a column ``<feature>_<statistic>`` for each.
     """
 
-    def __init__(self, scales: DataFrame, features: Sequence[str], keys: Sequence[str] = STATION):
+    def __init__(
+        self, scales: DataFrame, features: Sequence[str], keys: Sequence[str] = STATION, fitted_on: str | None = None
+    ):
         self.features = tuple(features)
+        self._fitted_on = fitted_on
         self._lookup = Lookup(scales, keys)
 
     @classmethod
@@ -45,6 +48,10 @@ class Scaler:
         )
         return self._lookup.table.select(*self._lookup.keys, F.expr(f"inline(array({rows}))"))
 
+    def identity(self) -> str:
+        """What tells this scaler from others for the same series: the split it was fitted on, or else its values."""
+        return f"fitted on {self._fitted_on}" if self._fitted_on else fingerprint(self._lookup.table)[1]
+
     def attach(self, df: DataFrame, features: Sequence[str], spread: Column | None = None) -> DataFrame:
         """Add ``<feature>_mean`` and ``<feature>_std`` to every row."""
         unknown = [feature for feature in features if feature not in self.features]
@@ -67,7 +74,7 @@ def fit_scaler(df: DataFrame, cols: Sequence[str], on: str = "train", keys: Sequ
             f"avg(`{col}`) AS `{col}_mean`",
             f"IF(stddev(`{col}`) < {literal(LEAST_DEVIATION)}, 0D, stddev(`{col}`)) AS `{col}_std`",
         ]
-    return Scaler(visible.groupBy(*keys).agg(*exprs(*statistics)), cols, keys)
+    return Scaler(visible.groupBy(*keys).agg(*exprs(*statistics)), cols, keys, fitted_on=on)
 
 
 def _rescale(df: DataFrame, scaler: Scaler, cols: Sequence[str] | None, formula: str) -> DataFrame:

@@ -32,17 +32,18 @@ def _split(df: DataFrame, labels: Sequence[str], cuts: Sequence[float], length:
 
 
 def split_chronological(
-    df: DataFrame, cuts: Sequence[float] = (0.7, 0.9), keys: Sequence[str] = STATION
+    df: DataFrame, cuts: Sequence[float] = (0.7, 0.9), keys: Sequence[str] = STATION, numbered: bool = False
 ) -> DataFrame:
     """Add ``split`` (train, val, test), the row's place ``split_pos`` in it and its ``split_rows``."""
-    return _split(with_position(df, keys), SPLITS, cuts, "n_rows")
+    return _split(with_position(df, keys, numbered), SPLITS, cuts, "n_rows")
 
 
 def split_holdout(
-    df: DataFrame, fraction: float = 0.9, n: int | None = None, keys: Sequence[str] = STATION
+    df: DataFrame, fraction: float = 0.9, n: int | None = None, keys: Sequence[str] = STATION, numbered: bool = False
 ) -> DataFrame:
     """Split into train and test only, at ``fraction`` of each series' length or of a fixed ``n``."""
-    return _split(with_position(df, keys), ("train", "test"), [fraction], "n_rows" if n is None else f"{n:d}")
+    length = "n_rows" if n is None else f"{n:d}"
+    return _split(with_position(df, keys, numbered), ("train", "test"), [fraction], length)
 
 
 def validation_tail(windows: DataFrame, fraction: float = 0.1) -> DataFrame:

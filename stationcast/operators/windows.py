@@ -82,15 +82,21 @@ def _overlapping(df: DataFrame, reach: int, size: int) -> DataFrame:
 
 
 def cut_segments(
-    df: DataFrame, cols: Sequence[str], reach: int, keys: Sequence[str] = STATION, size: int = SEGMENT_WINDOWS
+    df: DataFrame,
+    cols: Sequence[str],
+    reach: int,
+    keys: Sequence[str] = STATION,
+    size: int = SEGMENT_WINDOWS,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """One row per segment, with ``rows``: the time and ``cols`` of its rows, in order."""
+    """One row per segment, with ``rows``: the time and ``cols`` of its rows, in order.
+
+    The one shuffle that gathers them leads to ``partitions`` partitions, if that is given.
+    """
     require_columns(df, cols)
-    return (
-        _overlapping(df, reach, size)
-        .groupBy(*keys, "split", "split_rows", "first_window")
-        .agg(F.expr(f"sort_array(collect_list(struct(split_pos, ts, {names(cols)}))) AS rows"))
-    )
+    rows, segment = _overlapping(df, reach, size), [*keys, "split", "split_rows", "first_window"]
+    rows = rows if partitions is None else rows.repartition(partitions, *segment)
+    return rows.groupBy(*segment).agg(F.expr(f"sort_array(collect_list(struct(split_pos, ts, {names(cols)}))) AS rows"))
 
 
 def _pick(array: str, offsets: range) -> str:
@@ -195,10 +201,10 @@ def start_label_windows(
     return _windows(df, features, target, keys, history=history, label="start")
 
 
-def latest_windows(df: DataFrame, spec: WindowSpec, keys: Sequence[str] = STATION) -> DataFrame:
+def latest_windows(df: DataFrame, spec: WindowSpec, keys: Sequence[str] = STATION, numbered: bool = False) -> DataFrame:
     """The last ``history`` rows of each series that has as many, as ``x``, with ``last_ts``."""
     tails = (
-        select_features(tail_rows(df, spec.history, keys), spec.features)
+        select_features(tail_rows(df, spec.history, keys, numbered), spec.features)
         .groupBy(*keys)
         .agg(*exprs("max(ts) AS last_ts", "sort_array(collect_list(struct(pos, x))).x AS xs", "0 AS start"))
         .where(f"size(xs) = {spec.history}")
@@ -227,7 +233,7 @@ def index_windows(
     require_columns(df, spec.columns)
     any_null = " OR ".join(f"`{col}` IS NULL" for col in spec.columns)
     marks = df.select(*keys, "split", "split_pos", "split_rows", "ts", F.expr(f"IF({any_null}, split_pos, -1) AS hole"))
-    order = f"PARTITION BY {names(keys)}, split, first_window ORDER BY split_pos"
+    order = f"PARTITION BY {names([*keys, 'split', 'first_window'])} ORDER BY split_pos"
     closed = _overlapping(marks, spec.reach, size).select(
         *keys,
         "split",

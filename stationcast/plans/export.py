@@ -9,8 +9,9 @@ from stationcast import operators as op
 from stationcast.models import Dataset
 from stationcast.networks import EXPORT_FEATURES, EXPORT_MEASURES, EXPORT_ORIGIN, STATION
 from stationcast.operators.gaps import interpolate_months, mark_blanks
+from stationcast.plans.base import SeriesPlan
 from stationcast.sources.export import hourly_table, read_export
-from stationcast.storage import Folder, scratch, short_lived_scratch
+from stationcast.storage import Folder
 
 # Stations leave snow depth blank when there is none, and a faulty sensor logs 1.2 hours of sun in an hour.
 NO_SNOW = 0.0
@@ -23,9 +24,10 @@ def _zero_snow(hourly: DataFrame) -> DataFrame:
     return op.fill_constant(rows, {"snow": NO_SNOW}) if "snow" in rows.columns else rows
 
 
-def fill_gaps(hourly: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+def fill_gaps(hourly: DataFrame, keys: Sequence[str] = STATION, **options: bool) -> DataFrame:
     """Mark the blanks, zero missing snow and interpolate whichever other measures ``hourly`` has."""
-    return op.interpolate_time(_zero_snow(hourly), [col for col in INTERPOLATED if col in hourly.columns], keys)
+    cols = [col for col in INTERPOLATED if col in hourly.columns]
+    return op.interpolate_time(_zero_snow(hourly), cols, keys, **options)
 
 
 def fix_sunshine(filled: DataFrame) -> DataFrame:
@@ -47,47 +49,40 @@ def add_features(cleaned: DataFrame) -> DataFrame:
     return op.year_cycle(rows, EXPORT_ORIGIN, cosine=False)
 
 
-class ExportPlan:
-    """The stages of preparing the export, each made when it is first asked for.
+class ExportPlan(SeriesPlan):
+    """The stages of preparing the export, from the path of its lines or from an hourly table.
 
-    The filled series is stored in ``workspace`` (by default scratch space) and is found there
-    again after a stop. A job that needs only some ``measures`` saves the work on the others.
+    A job that needs only some ``measures`` saves the work on the others.
     """
 
+    model_features = EXPORT_FEATURES
+
     def __init__(
         self,
         spark: SparkSession,
-        source: str,
+        source: str | DataFrame,
         measures: Sequence[str] = EXPORT_MEASURES,
         workspace: Folder | None = None,
+        scaler: op.Scaler | None = None,
     ):
-        self.lines = read_export(spark, source)
-        self._measures = measures
-        self._workspace = workspace or scratch(spark)
-
-    @cached_property
-    def hourly(self) -> DataFrame:
-        """The winning line of each station and hour, typed but not repaired."""
-        return hourly_table(self.lines).select("station", "ts", *self._measures)
+        super().__init__(STATION, workspace, scaler)
+        self._spark, self._source, self._measures = spark, source, measures
 
     @cached_property
-    def filled(self) -> DataFrame:
-        """The series with its gaps filled, but with impossible values still in it."""
-        with short_lived_scratch():
-            return (self._workspace / "filled").write_once(lambda: fill_gaps(self.hourly))
+    def lines(self) -> DataFrame:
+        return read_export(self._spark, self._source)
 
     @cached_property
-    def features(self) -> DataFrame:
-        """The cleaned series with all features in physical units, split by time."""
-        return op.split_chronological(add_features(fix_sunshine(self.filled)))
+    def hourly(self) -> DataFrame:
+        """The winning line of each station and hour, typed but not repaired."""
+        table = self._source if isinstance(self._source, DataFrame) else hourly_table(self.lines)
+        return table.select("station", "ts", *self._measures)
 
-    @cached_property
-    def scaler(self) -> op.Scaler:
-        return op.fit_scaler(self.features, EXPORT_FEATURES)
+    def _fill(self, reused: bool) -> DataFrame:
+        return fill_gaps(self.hourly, positions=True, reused=reused)
 
-    @cached_property
-    def scaled(self) -> DataFrame:
-        return op.standardize(self.features, self.scaler)
+    def _add_features(self, filled: DataFrame) -> DataFrame:
+        return add_features(fix_sunshine(filled))
 
     @cached_property
     def dataset(self) -> Dataset:

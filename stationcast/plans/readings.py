@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast import operators as op
 from stationcast.functions import month_of, seconds_since
 from stationcast.models import Dataset
-from stationcast.networks import READING_FEATURES, READING_MEASURES, READING_ORIGIN
+from stationcast.networks import READING_FEATURES, READING_MEASURES, READING_ORIGIN, STATION
 from stationcast.operators.gaps import mark_blanks
+from stationcast.plans.base import SeriesPlan
 from stationcast.plans.specs import NEXT_HOUR_VALIDATION
 from stationcast.sources.readings import read_readings, series_by_label, series_by_parameter
-from stationcast.storage import Folder, scratch, short_lived_scratch
+from stationcast.storage import Folder
 
 POLAR_WIND = ("wind_dir", "wind_speed", "wind_speed_v")
 
@@ -30,52 +31,51 @@ def holdout_series(readings: DataFrame) -> DataFrame:
 
 
 def holdout_dataset(readings: DataFrame) -> Dataset:
-    return Dataset(holdout_series(readings), validation_tail=NEXT_HOUR_VALIDATION)
+    return Dataset(holdout_series(readings), validation_tail=NEXT_HOUR_VALIDATION).derived_from(readings)
 
 
-class ReadingsPlan:
-    """The stages of preparing the readings of all stations or of one, each made when first asked for.
+class ReadingsPlan(SeriesPlan):
+    """The stages of preparing the readings of all stations or of one, from their paths or from a wide series.
 
-    The filled series is stored in ``workspace`` (by default scratch space) and is found there
-    again after a stop. A job that needs only some ``measures`` saves the work on the others.
+    With no ``keys``, all readings form one series. A job that needs only some ``measures`` saves
+    the work on the others.
     """
 
+    model_features = READING_FEATURES
+
     def __init__(
         self,
         spark: SparkSession,
-        source: str | Sequence[str],
+        source: str | Sequence[str] | DataFrame,
         station: str | None = None,
         measures: Sequence[str] = READING_MEASURES,
         workspace: Folder | None = None,
+        scaler: op.Scaler | None = None,
+        keys: Sequence[str] = STATION,
     ):
-        self.readings = op.filter_station(read_readings(spark, source), station)
-        self._measures = measures
-        self._workspace = workspace or scratch(spark)
+        super().__init__(keys, workspace, scaler)
+        self._spark, self._source, self._station, self._measures = spark, source, station, measures
 
     @cached_property
-    def combined(self) -> DataFrame:
-        """One wide row per station and time over all years, unfilled."""
-        return series_by_label(self.readings).select("station", "ts", *self._measures)
-
-    @cached_property
-    def filled(self) -> DataFrame:
-        marked = mark_blanks(self.combined, READING_MEASURES)
-        with short_lived_scratch():
-            return (self._workspace / "filled").write_once(lambda: op.interpolate_time(marked, self._measures))
+    def readings(self) -> DataFrame:
+        """The rows as they were given: long ones from a path, or else the wide series."""
+        rows = self._source if isinstance(self._source, DataFrame) else read_readings(self._spark, self._source)
+        return op.filter_station(rows, self._station)
 
     @cached_property
-    def features(self) -> DataFrame:
-        """The filled series with all features in physical units, split by time."""
-        return op.split_chronological(add_features(self.filled))
+    def combined(self) -> DataFrame:
+        """One wide row per series and time over all years, unfilled."""
+        wide = self.readings if isinstance(self._source, DataFrame) else series_by_label(self.readings, self.keys)
+        return wide.select(*self.keys, "ts", *self._measures)
 
-    @cached_property
-    def scaler(self) -> op.Scaler:
-        return op.fit_scaler(self.features, [col for col in READING_FEATURES if col in self.features.columns])
+    def _fill(self, reused: bool) -> DataFrame:
+        marked = mark_blanks(self.combined, READING_MEASURES)
+        return op.interpolate_time(marked, self._measures, self.keys, positions=True, reused=reused)
 
-    @cached_property
-    def scaled(self) -> DataFrame:
-        return op.standardize(self.features, self.scaler)
+    def _add_features(self, filled: DataFrame) -> DataFrame:
+        return add_features(filled)
 
     @cached_property
     def dataset(self) -> Dataset:
-        return Dataset(self.features, self.scaler)
+        dataset = Dataset(self.features, self.scaler)
+        return dataset.derived_from(self.readings) if self._workspace is None else dataset

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions import parse_wall_clock
+from stationcast.functions.sql import literals
 from stationcast.functions.text import drop_utc_offset, parse_minute, unreadable_number
-from stationcast.networks import READING_LABELS, READING_MISSING
+from stationcast.networks import READING_LABELS, READING_MISSING, STATION
 from stationcast.operators.columns import as_series, cast_measures, evaluate_once, sentinel_to_null
 from stationcast.operators.reshape import pivot_mean, pivot_mean_units, pivot_totals, union_periods
 from stationcast.sources.files import LONG, delivery_lines, read_text_lines
@@ -53,23 +54,36 @@ def _tidy(readings: DataFrame) -> DataFrame:
     return readings.selectExpr("* EXCEPT (unit, reading)", "IF(unit = '', NULL, unit) AS unit", finite)
 
 
-def accepted_readings(readings: DataFrame) -> DataFrame:
+def checked_readings(readings: DataFrame, formats: Sequence[str] | None = None) -> DataFrame:
+    """All rows with their wall-clock ``ts`` and the ``reason`` to reject them, null for a valid one.
+
+    With ``formats``, a time may have any of them, and ``time_format`` names the first that fits.
+    """
+    if formats is None:
+        timed = evaluate_once(readings, "ts", parse_wall_clock("time_text"))
+    else:
+        attempts = F.array(*(parse_wall_clock("time_text", name) for name in formats)).cast("array<timestamp_ntz>")
+        timed = evaluate_once(readings, "_times", attempts).selectExpr("*", "get(array_compact(_times), 0) AS ts")
+        named = f"STRING(get(array({literals(formats)}), INT(array_position(_times, ts)) - 1)) AS time_format"
+        timed = timed.selectExpr("* EXCEPT (_times)", named)
+    return timed.selectExpr("*", f"{_reason(readings, 'ts')} AS reason").drop("fault")
+
+
+def accepted_readings(readings: DataFrame, formats: Sequence[str] | None = None) -> DataFrame:
     """The valid rows with their wall-clock ``ts``; an empty unit or non-finite reading becomes null."""
-    timed = evaluate_once(readings, "ts", parse_wall_clock("time_text"))
-    return _tidy(timed.where(f"{_reason(readings, 'ts')} IS NULL")).drop("time_text", "line", "fault")
+    return _tidy(checked_readings(readings, formats).where("reason IS NULL")).drop("time_text", "line", "reason")
 
 
-def rejected_readings(readings: DataFrame) -> DataFrame:
+def rejected_readings(readings: DataFrame, formats: Sequence[str] | None = None) -> DataFrame:
     """All other rows as delivered, with the ``reason``."""
-    timed = evaluate_once(readings, "ts", parse_wall_clock("time_text"))
-    return timed.selectExpr("*", f"{_reason(readings, 'ts')} AS reason").where("reason IS NOT NULL").drop("ts", "fault")
+    return checked_readings(readings, formats).where("reason IS NOT NULL").drop("ts", "time_format")
 
 
-def _per_time(readings: DataFrame, pivot: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _per_time(readings: DataFrame, pivot: Callable[[DataFrame], DataFrame], keys: Sequence[str] = STATION) -> DataFrame:
     """Pivot on the time as text and parse it afterwards, once per wide row instead of per reading."""
     usable = _tidy(readings.where(f"{_reason(readings, 'time_text')} IS NULL"))
     wide = pivot(usable.withColumn("clock", drop_utc_offset("time_text")))
-    return as_series(evaluate_once(wide, "ts", parse_minute("clock")).where("ts IS NOT NULL").drop("clock"))
+    return as_series(evaluate_once(wide, "ts", parse_minute("clock")).where("ts IS NOT NULL").drop("clock"), keys=keys)
 
 
 def series_by_parameter(readings: DataFrame) -> DataFrame:
@@ -78,9 +92,9 @@ def series_by_parameter(readings: DataFrame) -> DataFrame:
     return _per_time(readings, lambda rows: pivot_mean(rows, parameters, index=_BY_CLOCK))
 
 
-def series_by_label(readings: DataFrame) -> DataFrame:
-    """The eight measures per station and time as means of the readings in their usual units."""
-    return _per_time(readings, lambda rows: pivot_mean_units(rows, READING_LABELS, index=_BY_CLOCK))
+def series_by_label(readings: DataFrame, keys: Sequence[str] = STATION) -> DataFrame:
+    """The eight measures per series and time as means of the readings in their usual units."""
+    return _per_time(readings, lambda rows: pivot_mean_units(rows, READING_LABELS, index=[*keys, "clock"]), keys)
 
 
 def totals_by_label(readings: DataFrame) -> DataFrame:

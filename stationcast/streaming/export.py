@@ -107,7 +107,7 @@ class LatestForecastView:
         sizes = tails.where("slot = 0").select("station", MONTH, "rows_before", "month_rows", "rows_after")
         recent = clean_months(hourly.read(batch_id, hourly.periods_of(sizes)).join(sizes, ["station", MONTH]), tails)
         numbered = recent.selectExpr("*", *positions(f"row_number() OVER ({within_month(STATION)} ORDER BY ts)"))
-        forecasts = models.forecast_ahead(self._model, add_features(numbered), self._scaler)
+        forecasts = models.forecast_ahead(self._model, add_features(numbered), self._scaler, numbered=True)
         self.table.merge(
             batch_id, forecasts, lambda stored, new: stored.join(sizes, "station", "left_anti").unionByName(new)
         )

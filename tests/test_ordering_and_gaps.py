@@ -32,7 +32,7 @@ def filled_by_pandas(frame: pd.DataFrame, cols: list[str]) -> np.ndarray:
 
 
 def test_filling_and_positions_match_pandas(spark, series, either_join):
-    filled = to_pandas(op.interpolate_time(to_spark(spark, series), MEASURES), "station", "ts")
+    filled = to_pandas(op.interpolate_time(to_spark(spark, series), MEASURES, positions=True), "station", "ts")
     np.testing.assert_allclose(filled[MEASURES], filled_by_pandas(series, MEASURES), atol=1e-9)
     assert filled.pos.tolist() == series.groupby("station").cumcount().tolist()
     assert filled.n_rows.tolist() == series.groupby("station").ts.transform("size").tolist()
