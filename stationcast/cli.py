@@ -35,7 +35,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, bool):
         command.add_argument(flag, action="store_true")
     elif isinstance(default, tuple):
-        command.add_argument(flag, type=type(default[0]), nargs="+", default=default, help="default: %(default)s")
+        kind = type(default[0]) if default else str
+        command.add_argument(flag, type=kind, nargs="+", default=default, help="default: %(default)s")
     elif isinstance(default, str | int):
         command.add_argument(flag, type=type(default), default=default, help="default: %(default)s")
     elif parameter.annotation == str | None:

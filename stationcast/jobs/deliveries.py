@@ -7,17 +7,18 @@ from stationcast import operators as op
 from stationcast.functions.sql import exprs
 from stationcast.networks import EXPORT_MEASURES, READING_LABELS, READING_MEASURES
 from stationcast.operators.reshape import add_totals, pivot_totals, readings_behind, totals_to_means
-from stationcast.sources.export import accepted_lines, hourly_table, read_export, rejected_lines
+from stationcast.sources.export import accepted_lines, checked_lines, hourly_table, read_export, rejected_lines
 from stationcast.sources.files import LONG, WIDE, Layout, delivery_lines, delivery_status, read_deliveries
 from stationcast.sources.maintained import MaintainedTable
 from stationcast.sources.readings import (
     accepted_readings,
+    checked_readings,
     delivered_readings,
     read_readings,
     rejected_readings,
     totals_by_label,
 )
-from stationcast.storage import Folder, materialize, output_folder
+from stationcast.storage import Folder, output_folder
 
 YEAR = "obs_year"
 _DELIVERY_ORDER = ("received_at", "file_id", "line_no")
@@ -48,44 +49,50 @@ def read_long_files(spark: SparkSession, source: str, output: str | None = None)
 def audit_delivered_files(spark: SparkSession, source: str) -> DataFrame:
     """Account for every delivery: whether it could be read, its accepted lines and their period."""
     deliveries = read_deliveries(spark, source)
-    lines = [accepted_lines(delivery_lines(deliveries, WIDE)), accepted_readings(delivered_readings(deliveries))]
-    accepted = (
-        op.union_periods([part.select("file_id", "ts") for part in lines])
-        .groupBy("file_id")
-        .agg(*exprs("count(*) AS valid", "min(ts) AS first_ts", "max(ts) AS last_ts"))
+    checked = {
+        WIDE: checked_lines(delivery_lines(deliveries, WIDE, with_status=True)),
+        LONG: checked_readings(delivered_readings(deliveries, with_status=True)),
+    }
+    figures = exprs(
+        "count(line) AS data_lines",
+        "count_if(reason IS NULL) AS accepted",
+        "count(line) - count_if(reason IS NULL) AS rejected",
+        "min(IF(reason IS NULL, ts, NULL)) AS first_ts",
+        "max(IF(reason IS NULL, ts, NULL)) AS last_ts",
     )
-    files = op.union_periods([delivery_status(deliveries, layout) for layout in (WIDE, LONG)])
-    return files.join(accepted, "file_id", "left").selectExpr(
-        *files.columns,
-        "coalesce(valid, 0) AS accepted",
-        "data_lines - coalesce(valid, 0) AS rejected",
-        "first_ts",
-        "last_ts",
+    audits = (
+        lines.groupBy("file_id", F.lit(layout.name).alias("layout"), "status").agg(*figures)
+        for layout, lines in checked.items()
     )
+    return op.union_periods(list(audits))
 
 
 def _by_year(series: DataFrame) -> DataFrame:
     return series.withColumn(YEAR, F.year("ts"))
 
 
+def _newest_delivery(rows: DataFrame) -> DataFrame:
+    return op.keep_latest(rows, ["ts", "station"], _DELIVERY_ORDER)
+
+
+def hourly_by_year(folder: Folder) -> MaintainedTable:
+    """The hourly table in a job's output folder. Rows remember their origin, and the latest delivery wins."""
+    in_export = F.expr("bool_or(in_export) OVER (PARTITION BY ts, station)")
+    return MaintainedTable(
+        folder / "hourly_by_year", YEAR, lambda rows: _newest_delivery(rows.withColumn("in_export", in_export))
+    )
+
+
 def store_hourly(table: MaintainedTable, hourly: DataFrame) -> None:
     """Start the table with rows that any delivery overrides."""
     origin = ("CAST(NULL AS TIMESTAMP_NTZ) AS received_at", "BIGINT(NULL) AS file_id", "INT(NULL) AS line_no")
-    table.replace(0, _by_year(hourly).selectExpr("*", *origin, "true AS in_export"))
+    table.merge(0, _by_year(hourly).selectExpr("*", *origin, "true AS in_export"))
 
 
 def merge_export_files(table: MaintainedTable, deliveries: DataFrame) -> None:
-    """Merge wide deliveries. Rows remember their origin, so order and repetition of files do not matter."""
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return op.keep_latest(rows, ["ts", "station"], _DELIVERY_ORDER)
-
-    changes = materialize(_by_year(newest(accepted_lines(delivery_lines(deliveries, WIDE)))))
-    table.merge(
-        table.version() + 1,
-        changes.selectExpr("*", "false AS in_export"),
-        lambda rows: newest(rows.withColumn("in_export", F.expr("bool_or(in_export) OVER (PARTITION BY ts, station)"))),
-    )
+    """Merge wide deliveries; the order and repetition of files do not matter."""
+    changes = _by_year(_newest_delivery(accepted_lines(delivery_lines(deliveries, WIDE))))
+    table.merge(table.version() + 1, changes.selectExpr("*", "false AS in_export"))
 
 
 def upsert_export_deliveries(
@@ -96,16 +103,22 @@ def upsert_export_deliveries(
     Keeps the table in ``hourly_by_year``, loading the export only if it is not there yet.
     ``deliveries`` names a table or folder of files to merge in place of the source's own.
     """
-    table = MaintainedTable(output_folder(spark, output) / "hourly_by_year", YEAR)
-    store_hourly(table, hourly_table(read_export(spark, source)))
+    table = hourly_by_year(output_folder(spark, output))
+    if not table.has(0):
+        store_hourly(table, hourly_table(read_export(spark, source)))
     merge_export_files(table, read_deliveries(spark, deliveries or source))
     outcome = "CASE WHEN file_id IS NULL THEN 'kept' WHEN in_export THEN 'updated' ELSE 'inserted' END AS outcome"
     return table.read().selectExpr("station", "ts", *EXPORT_MEASURES, outcome, "file_id")
 
 
+def series_by_year(folder: Folder) -> MaintainedTable:
+    """The wide series in a job's output folder, as sums and counts to which later readings add."""
+    return MaintainedTable(folder / "series_by_year", YEAR, lambda rows: add_totals(rows, ["station", "ts", YEAR]))
+
+
 def store_readings(table: MaintainedTable, readings: DataFrame) -> None:
     """Start the table with the sums and counts of the readings so far."""
-    table.replace(0, _by_year(totals_by_label(readings)).selectExpr("*", "0L AS new_readings"))
+    table.merge(0, _by_year(totals_by_label(readings)).selectExpr("*", "0L AS new_readings"))
 
 
 def merge_reading_files(table: MaintainedTable, deliveries: DataFrame) -> None:
@@ -119,20 +132,20 @@ def merge_reading_files(table: MaintainedTable, deliveries: DataFrame) -> None:
     fresh = deliveries.where(F.col("layout") == LONG.name).join(applied, "file_id", "left_anti")
     (ledger / f"{version}").write(fresh.select("file_id"))
     totals = pivot_totals(accepted_readings(delivered_readings(fresh)), READING_LABELS, ["param", "unit"])
-    changes = materialize(_by_year(totals).selectExpr("*", f"{readings_behind(READING_MEASURES)} AS new_readings"))
-    table.merge(version, changes, lambda rows: add_totals(rows, ["station", "ts", YEAR]))
+    table.merge(version, _by_year(totals).selectExpr("*", f"{readings_behind(READING_MEASURES)} AS new_readings"))
 
 
 def append_reading_deliveries(
     spark: SparkSession, source: str, output: str | None = None, deliveries: str | None = None
 ) -> DataFrame:
-    """Add later reading files to the stored series, each once, rewriting only the years they touch.
+    """Add later reading files to the stored series, each once, without rewriting what is there.
 
     Keeps the table in ``series_by_year``, loading the readings only if it is not there yet.
     ``deliveries`` names a table or folder of files to merge in place of the source's own.
     """
-    table = MaintainedTable(output_folder(spark, output) / "series_by_year", YEAR)
-    store_readings(table, read_readings(spark, source))
+    table = series_by_year(output_folder(spark, output))
+    if not table.has(0):
+        store_readings(table, read_readings(spark, source))
     merge_reading_files(table, read_deliveries(spark, deliveries or source))
     totals = table.read().selectExpr("*", f"{readings_behind(READING_MEASURES)} AS readings")
     means = totals_to_means(totals, READING_MEASURES)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationcast import models
 from stationcast.models import Dataset, GradientLearner, Learner
 from stationcast.networks import SPLITS
+from stationcast.plans import saved
 from stationcast.plans.export import ExportPlan
 from stationcast.plans.readings import ReadingsPlan, holdout_dataset
 from stationcast.plans.specs import AIR, HUMIDITY, NEXT_HOUR, TEMPERATURE
@@ -102,15 +103,21 @@ def training_loss_history(
 
 
 def resume_humidity_training(
-    spark: SparkSession, source: str, output: str | None = None, model_name: str = "humidity_12h", epochs: int = 15
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    model_name: str = "humidity_12h",
+    epochs: int = 15,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Train the saved humidity model further from its weights, and report the losses before and after each epoch.
 
-    Writes the new ``model`` with its scaler; the original stays as it is.
+    The model is a row of ``saved_models`` or, with its scaler, the one in ``model_dir``. Writes the
+    new ``model`` with its scaler; the original stays as it is.
     """
-    start = models.load_saved_model(spark, source, model_name)
-    learner, folder = GradientLearner(HUMIDITY, epochs, start=start), output_folder(spark, output)
-    dataset = ReadingsPlan(spark, source).dataset
+    start, plan = saved.choose(spark, source, model_name, model_dir, ReadingsPlan)
+    learner, folder = GradientLearner(HUMIDITY, epochs, start=start), saved.new_folder(spark, output, model_dir)
+    dataset = plan.dataset
     fitted = models.fit_forecaster(dataset, learner, folder / "training")
     models.save_forecaster(folder, f"{model_name}_resumed", "readings", fitted.model, dataset.scaler)
     rows = [

@@ -12,6 +12,8 @@ from stationcast.networks import (
     READING_DERIVED,
     READING_FEATURES,
     READING_MEASURES,
+    READING_SIGNALS,
+    STATION,
     WIND,
 )
 from stationcast.operators.scaling import destandardize_by_name
@@ -22,7 +24,6 @@ from stationcast.sources.export import hourly_table, read_export
 from stationcast.sources.readings import accepted_readings, read_readings, series_by_label
 
 CYCLE_ROWS = {"day": 24, "year": SPECTRUM_HOURS_PER_YEAR}
-CYCLIC_MEASURES = ("air_temp", "pressure", "humidity", "rain_duration", "radiation", "wind_x", "wind_y")
 
 
 def export_missing_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -88,7 +89,7 @@ def reading_temperature_spectrum(spark: SparkSession, source: str | Sequence[str
 
 def daily_and_yearly_amplitude(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     """Measure the daily and the yearly cycle in the long readings without the full spectrum."""
-    return op.cycle_amplitudes(ReadingsPlan(spark, source).features, CYCLIC_MEASURES, CYCLE_ROWS, numbered=True)
+    return op.cycle_amplitudes(ReadingsPlan(spark, source).features, READING_SIGNALS, CYCLE_ROWS, numbered=True)
 
 
 def feature_correlation(spark: SparkSession, source: str) -> DataFrame:
@@ -96,10 +97,19 @@ def feature_correlation(spark: SparkSession, source: str) -> DataFrame:
     return op.corr_matrix(export.add_features(export.clean(ExportPlan(spark, source).hourly)), EXPORT_FEATURES)
 
 
+def _reading_correlation(spark: SparkSession, source: str | Sequence[str], keys: Sequence[str]) -> DataFrame:
+    features = readings.add_features(op.interpolate_time(ReadingsPlan(spark, source).combined, READING_MEASURES))
+    return op.corr_matrix(features, [*READING_MEASURES, *READING_DERIVED], keys=keys)
+
+
+def reading_correlation(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+    """Correlate all sixteen columns of the long series with each other, per station."""
+    return _reading_correlation(spark, source, STATION)
+
+
 def network_correlation(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     """Correlate all sixteen columns of the long series over all stations pooled."""
-    features = readings.add_features(op.interpolate_time(ReadingsPlan(spark, source).combined, READING_MEASURES))
-    return op.corr_matrix(features, [*READING_MEASURES, *READING_DERIVED], keys=())
+    return _reading_correlation(spark, source, keys=())
 
 
 def scaled_box_stats(spark: SparkSession, source: str) -> DataFrame:

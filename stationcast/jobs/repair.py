@@ -1,15 +1,28 @@
 """Repairing the series and deriving the model features."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast import operators as op
-from stationcast.networks import EXPORT_FEATURES, EXPORT_MEASURES, READING_DERIVED, READING_MEASURES, WIND
+from stationcast.networks import (
+    EXPORT_FEATURES,
+    EXPORT_MEASURES,
+    READING_DERIVED,
+    READING_MEASURES,
+    READING_SIGNALS,
+    WIND,
+)
 from stationcast.plans import export, readings
 from stationcast.plans.export import ExportPlan
 from stationcast.plans.readings import ReadingsPlan
-from stationcast.storage import output_folder
+from stationcast.storage import Folder, output_folder, short_lived_scratch
+
+
+def _write(folder: Folder, build: Callable[[], DataFrame], columns: Sequence[str]) -> DataFrame:
+    """Write a series, and release the scratch copy that filling it took."""
+    with short_lived_scratch():
+        return folder.write(build().select("station", "ts", *columns))
 
 
 def clean_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -17,8 +30,8 @@ def clean_export(spark: SparkSession, source: str, output: str | None = None) ->
 
     Writes ``cleaned``.
     """
-    cleaned = export.clean(ExportPlan(spark, source).hourly)
-    return (output_folder(spark, output) / "cleaned").write(cleaned.select("station", "ts", *EXPORT_MEASURES))
+    hourly, folder = ExportPlan(spark, source).hourly, output_folder(spark, output)
+    return _write(folder / "cleaned", lambda: export.clean(hourly), EXPORT_MEASURES)
 
 
 def export_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -26,8 +39,8 @@ def export_features(spark: SparkSession, source: str, output: str | None = None)
 
     Writes ``features``.
     """
-    features = export.add_features(export.clean(ExportPlan(spark, source).hourly))
-    return (output_folder(spark, output) / "features").write(features.select("station", "ts", *EXPORT_FEATURES))
+    hourly, folder = ExportPlan(spark, source).hourly, output_folder(spark, output)
+    return _write(folder / "features", lambda: export.add_features(export.clean(hourly)), EXPORT_FEATURES)
 
 
 def reading_features(spark: SparkSession, source: str | Sequence[str], output: str | None = None) -> DataFrame:
@@ -35,9 +48,27 @@ def reading_features(spark: SparkSession, source: str | Sequence[str], output: s
 
     Writes ``features``.
     """
-    features = readings.add_features(op.interpolate_time(ReadingsPlan(spark, source).combined, READING_MEASURES))
-    folder = output_folder(spark, output) / "features"
-    return folder.write(features.select("station", "ts", *READING_MEASURES, *READING_DERIVED))
+
+    def build() -> DataFrame:
+        return readings.add_features(op.interpolate_time(ReadingsPlan(spark, source).combined, READING_MEASURES))
+
+    return _write(output_folder(spark, output) / "features", build, [*READING_MEASURES, *READING_DERIVED])
+
+
+def regular_hourly_series(spark: SparkSession, source: str | Sequence[str], output: str | None = None) -> DataFrame:
+    """Put every station's readings on an unbroken hourly grid, so that counting rows is counting hours.
+
+    An hour has the means of its rows, with wind as a vector; what it lacks is filled by time and
+    counted in ``filled``. Writes ``hourly_series``.
+    """
+
+    def build() -> DataFrame:
+        grid = op.resample_hourly(op.wind_vector(ReadingsPlan(spark, source).combined), READING_SIGNALS)
+        nulls = " + ".join(f"INT({col} IS NULL)" for col in READING_SIGNALS)
+        filled = op.interpolate_time(grid.selectExpr("*", f"{nulls} AS blanks"), READING_SIGNALS)
+        return filled.selectExpr("*", f"blanks - ({nulls}) AS filled")
+
+    return _write(output_folder(spark, output) / "hourly_series", build, ["source_rows", *READING_SIGNALS, "filled"])
 
 
 def interpolate_within_splits(spark: SparkSession, source: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Bringing the streaming views up to date with a stored table, taken in several batches.
 
-A rerun in the same ``output`` folder goes on from the stream's checkpoint there. To follow a
-live stream instead, pass it and the same view to :func:`stationcast.streaming.follow`.
+A rerun in the same ``output`` folder goes on from the stream's checkpoint there, with the files
+that the table has gained since. To follow a live stream instead, pass it and the same view to
+:func:`stationcast.streaming.follow`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,7 @@ def stream_forecast_errors(
     if not stored.has(0):
         model = models.load_saved_model(spark, source, model_name)
         forecasts = models.backtest(model, ExportPlan(spark, source).dataset.only("test")).where("target = 'air_temp'")
-        stored.replace(0, with_month(forecasts.select("station", "step", "ts", "prediction")))
+        stored.merge(0, with_month(forecasts.select("station", "step", "ts", "prediction")))
     return _catch_up(ForecastErrorView(folder, stored), _replay(source, "station_export", folder, batches), folder)
 
 

@@ -46,4 +46,6 @@ READING_MISSING = ("", "NaN")
 READING_MEASURES = tuple(READING_LABELS)
 READING_DERIVED = ("wind_x", "wind_y", "sec", "month_no", "day_sin", "day_cos", "year_sin", "year_cos")
 READING_FEATURES = (*READING_MEASURES[:5], *READING_DERIVED)
+# The measures that can be averaged over time, which wind can only as a vector.
+READING_SIGNALS = READING_FEATURES[:7]
 READING_ORIGIN = datetime(2020, 1, 1)

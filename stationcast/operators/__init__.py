@@ -28,7 +28,15 @@ from stationcast.operators.gaps import find_gaps, interpolate_time
 from stationcast.operators.lookup import attach_stats
 from stationcast.operators.ordering import head_rows, sort_by_time, tail_rows, with_position
 from stationcast.operators.profile import drift_from_train, histogram2d, null_counts, time_coverage
-from stationcast.operators.reshape import melt_series, pivot_mean, pivot_mean_units, union_periods
+from stationcast.operators.resample import resample_hourly
+from stationcast.operators.reshape import (
+    find_measures,
+    melt_series,
+    pivot_many,
+    pivot_mean,
+    pivot_mean_units,
+    union_periods,
+)
 from stationcast.operators.run_logs import compare_settings, final_epoch, find_overfitting, standing_epochs
 from stationcast.operators.scaling import Scaler, destandardize, fit_scaler, standardize
 from stationcast.operators.spectrum import amplitude_spectrum, cycle_amplitudes
@@ -73,6 +81,7 @@ __all__ = [
     "filter_station",
     "final_epoch",
     "find_gaps",
+    "find_measures",
     "find_overfitting",
     "fit_scaler",
     "head_rows",
@@ -86,11 +95,13 @@ __all__ = [
     "multi_target_windows",
     "next_step_windows",
     "null_counts",
+    "pivot_many",
     "pivot_mean",
     "pivot_mean_units",
     "point_windows",
     "rename_positional",
     "replace_value",
+    "resample_hourly",
     "select_features",
     "select_targets",
     "sentinel_to_null",

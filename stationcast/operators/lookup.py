@@ -1,6 +1,9 @@
 """Joining one row of facts per key onto many rows, however unevenly the rows spread over keys."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +30,12 @@ class Lookup:
         self.table = folder.write(table, **_PLAIN)
         self.is_small = not self.keys or folder.size_in_bytes() <= limit
 
+    def by(self, keys: Sequence[str]) -> Lookup:
+        """The same table under fewer keys, for a semi join."""
+        coarser = copy(self)
+        coarser.keys = list(keys)
+        return coarser
+
     def join(self, df: DataFrame, how: str = "left") -> DataFrame:
         """Join the table onto rows of which no key has many; it is broadcast if it is small."""
         table = F.broadcast(self.table) if self.is_small else self.table.hint("merge")

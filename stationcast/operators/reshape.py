@@ -4,8 +4,10 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationcast.functions.sql import exprs, literal
+from stationcast.session import small_table
 
 SERIES_INDEX = ("station", "ts")
 
@@ -77,6 +79,47 @@ def pivot_mean_units(
     return totals_to_means(pivot_totals(df, pairs, [parameter, unit], value, index), list(pairs))
 
 
+def find_measures(df: DataFrame, parameter: str = "param", unit: str = "unit") -> list[tuple[str, str]]:
+    """The pairs of parameter and unit in a long table, in code-point order.
+
+    Each is to become a column, so more of them than Spark allows in a pivot are refused.
+    """
+    most = int(df.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    pairs = df.select(parameter, unit).dropna().distinct().limit(most + 1).collect()
+    if len(pairs) > most:
+        raise ValueError(f"there are over {most} measures; choose some, or raise spark.sql.pivotMaxValues")
+    return sorted(map(tuple, pairs))
+
+
+def pivot_many(
+    df: DataFrame,
+    pairs: Mapping[str, tuple[str, str]],
+    parameter: str = "param",
+    unit: str = "unit",
+    value: str = "reading",
+    index: Sequence[str] = SERIES_INDEX,
+) -> DataFrame:
+    """As :func:`pivot_mean_units`, for many measures of which a row has few: only cells with a value are shuffled.
+
+    Each column's metadata holds its parameter and unit.
+    """
+    numbered = [(slot, *pair) for slot, pair in enumerate(pairs.values())]
+    slots = small_table(df.sparkSession, numbered, f"_slot int, `{parameter}` string, `{unit}` string")
+    cells = (
+        df.where(F.col(value).isNotNull())
+        .join(F.broadcast(slots), [parameter, unit])
+        .groupBy(*index, "_slot")
+        .agg(F.avg(value).alias("_mean"))
+        .groupBy(*index)
+        .agg(F.expr("map_from_entries(collect_list(struct(_slot, _mean))) AS _cells"))
+    )
+    columns = (
+        F.expr(f"_cells[{slot}]").alias(name, metadata={parameter: own_parameter, unit: own_unit})
+        for name, (slot, own_parameter, own_unit) in zip(pairs, numbered)
+    )
+    return cells.select(*index, *columns)
+
+
 def union_periods(frames: Sequence[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats; a column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

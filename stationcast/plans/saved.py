@@ -1,18 +1,18 @@
 """A saved model together with the plan that prepares data for it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from stationcast import models
+from stationcast.operators import Scaler
 from stationcast.plans.export import ExportPlan
 from stationcast.plans.readings import ReadingsPlan
+from stationcast.storage import Folder, output_folder
 
 Plan = ExportPlan | ReadingsPlan
 
 
-def from_folder(
-    spark: SparkSession, source: str | DataFrame, model_dir: str, plan: type[Plan] = ExportPlan
-) -> tuple[models.Forecaster, Plan]:
-    """The model that a forecast job saved in ``model_dir``, and ``source`` as seen through the scaler saved with it.
+def load_for(spark: SparkSession, model_dir: str, plan: type[Plan]) -> tuple[models.Forecaster, Scaler]:
+    """The model and scaler that a forecast job saved in ``model_dir``.
 
     A folder that is absent, unfinished or made for other features than the plan's is refused.
     """
@@ -21,13 +21,22 @@ def from_folder(
         raise ValueError(f"the model in {model_dir} needs {foreign}, which these data do not have")
     if scaler is None:
         raise ValueError(f"the model in {model_dir} was made for unscaled data")
-    return model, plan(spark, source, scaler=scaler)
+    return model, scaler
+
+
+def new_folder(spark: SparkSession, output: str | None, model_dir: str | None) -> Folder:
+    """The output folder of a job that trains a saved model further, which must leave the original alone."""
+    folder = output_folder(spark, output)
+    if model_dir is not None and Folder(spark, model_dir).is_same(folder):
+        raise ValueError("the further-trained model needs a folder of its own")
+    return folder
 
 
 def choose(
     spark: SparkSession, source: str, model_name: str, model_dir: str | None, plan: type[Plan] = ExportPlan
 ) -> tuple[models.Forecaster, Plan]:
-    """As :func:`from_folder` or, without a folder, the named row of ``saved_models`` with a scaler fitted afresh."""
-    if model_dir is not None:
-        return from_folder(spark, source, model_dir, plan)
-    return models.load_saved_model(spark, source, model_name), plan(spark, source)
+    """The model in ``model_dir`` with its own scaler or, without a folder, a row of ``saved_models`` with a new one."""
+    if model_dir is None:
+        return models.load_saved_model(spark, source, model_name), plan(spark, source)
+    model, scaler = load_for(spark, model_dir, plan)
+    return model, plan(spark, source, scaler=scaler)

@@ -28,7 +28,8 @@ def read_export(spark: SparkSession, source: str) -> DataFrame:
     return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() <= cores // 4 else lines
 
 
-def _checked(lines: DataFrame) -> DataFrame:
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """All lines with their hour ``ts`` and the ``reason`` to reject them, null for a valid one."""
     first_bad = " ".join(
         f"WHEN {unreadable_number(measure, EXPORT_MISSING)} THEN '{measure}'" for measure in EXPORT_MEASURES
     )
@@ -44,7 +45,7 @@ def _checked(lines: DataFrame) -> DataFrame:
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """The valid lines, with ``ts`` and the measures typed; repeated hours all stay."""
-    valid = _checked(lines).where("reason IS NULL").drop("time_text", "line", "first_bad", "reason")
+    valid = checked_lines(lines).where("reason IS NULL").drop("time_text", "line", "first_bad", "reason")
     return cast_measures(sentinel_to_null(valid, EXPORT_MEASURES, EXPORT_MISSING), EXPORT_MEASURES, strict=False)
 
 
@@ -52,7 +53,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """All other lines as delivered, with the first ``reason`` and, for a bad number, the cell."""
     cell = " ".join(f"WHEN '{measure}' THEN {measure}" for measure in EXPORT_MEASURES)
     return (
-        _checked(lines)
+        checked_lines(lines)
         .where("reason IS NOT NULL")
         .selectExpr("* EXCEPT (ts, first_bad)", "IF(reason = 'bad_number', first_bad, NULL) AS bad_column")
         .selectExpr("*", f"CASE bad_column {cell} END AS bad_text")

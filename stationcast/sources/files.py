@@ -7,6 +7,7 @@ A line's ``fault`` says why it has no usable cells; what the cells hold is check
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +16,17 @@ from stationcast.functions.sql import exprs, literal
 from stationcast.networks import EXPORT_MEASURES, EXPORT_STATION_HEADER, READING_HEADERS
 from stationcast.operators.columns import evaluate_once
 from stationcast.operators.lookup import attach_stats
+from stationcast.operators.totals import with_total_before
+from stationcast.session import small_table
 from stationcast.sources.tables import find_table, read_table
 from stationcast.storage import materialize
 
 BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_CHUNK = 1024
 
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+_STATUS = "CASE WHEN header_no IS NULL THEN 'empty' WHEN places IS NULL THEN 'bad_header' ELSE 'read' END AS status"
+
 # A comma-separated field: in double quotes with two quotes for one, or plain, or empty.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",][^,]*+|'
 
@@ -92,23 +98,24 @@ def _split_cells(lines: DataFrame, layout: Layout) -> DataFrame:
 def read_deliveries(spark: SparkSession, source: str, layout: Layout | None = None) -> DataFrame:
     """The ``delivered_files`` table, or the files of a folder in the same form.
 
-    A file's id is a hash of its path and it counts as received when it was last changed. Without
+    A file's id is a hash of its path and content, so new content under an old name is a new
+    delivery. It counts as received when it was last changed; an empty file has no such time. Without
     a ``layout``, a semicolon in the first line that is not blank marks a file as wide. A delivery
     is one row, so files beyond some tens of megabytes belong to :func:`read_text_lines` instead.
     """
     if find_table(spark, source, "delivered_files"):
         return read_table(spark, source, "delivered_files")
+    files = spark.read.format("binaryFile").load(source, recursiveFileLookup=True)
+    # Spark lists files without a byte, but its readers pass over them.
+    listed = small_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
     guessed = rf"IF(STRING(content) RLIKE r'^{BYTE_ORDER_MARK}?\s*+[^\n;]*+;', 'wide', 'long')"
-    return (
-        spark.read.format("binaryFile")
-        .load(source, recursiveFileLookup=True)
-        .selectExpr(
-            "xxhash64(path) AS file_id",
-            "path AS file_name",
-            f"{guessed if layout is None else literal(layout.name)} AS layout",
-            "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
-            "STRING(content) AS file_text",
-        )
+    return files.unionByName(empty, allowMissingColumns=True).selectExpr(
+        "xxhash64(path, content) AS file_id",
+        "path AS file_name",
+        f"{guessed if layout is None else literal(layout.name)} AS layout",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at",
+        "STRING(content) AS file_text",
     )
 
 
@@ -124,22 +131,22 @@ def _open_deliveries(deliveries: DataFrame, layout: Layout) -> DataFrame:
 
 
 def delivery_status(deliveries: DataFrame, layout: Layout) -> DataFrame:
-    """Each delivery of the layout with its ``status`` (empty, bad_header or read) and ``data_lines``."""
-    return _open_deliveries(deliveries, layout).selectExpr(
-        "file_id",
-        "layout",
-        "CASE WHEN header_no IS NULL THEN 'empty' WHEN places IS NULL THEN 'bad_header' ELSE 'read' END AS status",
-        "BIGINT(IF(header_no IS NULL, 0, size(array_remove(lines, '')) - 1)) AS data_lines",
-    )
+    """Each delivery of the layout with its ``status``: empty, bad_header or read."""
+    return _open_deliveries(deliveries, layout).selectExpr("file_id", _STATUS)
 
 
-def delivery_lines(deliveries: DataFrame, layout: Layout) -> DataFrame:
-    """The data lines of all deliveries of the layout; those of a large file spread over many tasks."""
+def delivery_lines(deliveries: DataFrame, layout: Layout, with_status: bool = False) -> DataFrame:
+    """The data lines of all deliveries of the layout; those of a large file spread over many tasks.
+
+    ``with_status`` adds the file's ``status`` to each line, and for every file a row with a null ``line``.
+    """
+    cells, status = ("array(STRING(NULL)) || coalesce(lines, array())", [_STATUS]) if with_status else ("lines", [])
     lines = (
         _open_deliveries(deliveries, layout)
-        .selectExpr("*", "posexplode(lines) AS (place, line)")
-        .where("line <> '' AND place >= header_no")
-        .selectExpr("file_id", "received_at", "place + 1 AS line_no", "line", "n_fields", "places")
+        .selectExpr("*", f"posexplode({cells}) AS (place, line)")
+        .withColumn("line_no", F.col("place") + (0 if with_status else 1))
+        .where("line IS NULL OR line <> '' AND line_no > header_no")
+        .selectExpr("file_id", "received_at", "line_no", "line", "n_fields", "places", *status)
         .repartition("file_id", F.expr(f"line_no DIV {LINES_PER_CHUNK}"))
     )
     return _split_cells(lines, layout)
@@ -148,42 +155,41 @@ def delivery_lines(deliveries: DataFrame, layout: Layout) -> DataFrame:
 def read_text_lines(spark: SparkSession, paths: str | Sequence[str], layout: Layout) -> DataFrame:
     """The data lines of UTF-8 files of any size, read in parallel splits.
 
-    ``line_no`` counts within a file and ``line_id`` across the files in order of their paths.
+    ``line_no`` counts within a file and ``line_id`` across the files in order of their paths. A
+    first scan keeps only the size and first line of each split; the text itself is never copied.
     """
+    # Unless it is set, this follows the number of executors, and two scans could cut the files differently.
+    if spark.conf.get(_LEAST_SPLITS_SETTING, None) is None:
+        spark.conf.set(_LEAST_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
     text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n", recursiveFileLookup=True)
-    raw = materialize(
-        text.selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS serial",
-            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-        )
+    raw = text.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
-    # One row per split of a file, so ordering them all costs no more than listing the files did.
+    summary = ["count(*) AS size", "min(serial) AS first_serial", "min(serial) FILTER (WHERE line <> '') AS opening"]
+    opening_line = "min_by(line, serial) FILTER (WHERE line <> '') AS opening_line"
+    sizes = materialize(raw.groupBy("file_name", "block").agg(*exprs(*summary, opening_line)))
     blocks = (
-        raw.groupBy("file_name", "block")
-        .agg(
-            *exprs(
-                "count(*) AS size",
-                "min(serial) AS first_serial",
-                "min(struct(serial, line)) FILTER (WHERE line <> '') AS opening",
-            )
-        )
+        with_total_before(sizes, [], ["file_name", "block"], "size")
         .selectExpr(
             "*",
-            "sum(size) OVER (PARTITION BY file_name ORDER BY block) - size - first_serial + 1 AS to_line_no",
-            "sum(size) OVER (ORDER BY file_name, block) - size - first_serial + 1 AS to_line_id",
+            "before - min(before) OVER (PARTITION BY file_name) - first_serial + 1 AS to_line_no",
+            "before - first_serial + 1 AS to_line_id",
         )
         .selectExpr(
-            "* EXCEPT (size, first_serial, opening)",
-            "min(opening.serial + to_line_no) OVER (PARTITION BY file_name) AS header_no",
-            "min_by(opening.line, opening.serial + to_line_no) OVER (PARTITION BY file_name) AS header",
+            "* EXCEPT (before, opening, opening_line)",
+            "min(opening + to_line_no) OVER (PARTITION BY file_name) AS header_no",
+            "min_by(opening_line, opening + to_line_no) OVER (PARTITION BY file_name) AS header",
         )
     )
+    line_no = """IF(serial - first_serial BETWEEN 0 AND size - 1, serial + to_line_no,
+                    raise_error(file_name || ' or the size of splits changed while it was read')) AS line_no"""
     lines = (
         attach_stats(raw, _read_header(blocks, layout), ["file_name", "block"], F.expr("serial DIV 1000000"))
-        .where("line <> '' AND serial + to_line_no > header_no")
-        .selectExpr("*", "serial + to_line_id AS line_id", "serial + to_line_no AS line_no")
+        .selectExpr("*", "serial + to_line_id AS line_id", line_no)
+        .where("line_no > coalesce(header_no, 0) AND line <> ''")
         .select("line_id", "file_name", "line_no", "line", "n_fields", "places")
     )
     return _split_cells(lines, layout)

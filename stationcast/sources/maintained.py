@@ -1,27 +1,50 @@
-"""Parquet tables that take up changes one period at a time, exactly once.
+"""Parquet tables that take up changes exactly once, at a cost that follows the size of the change.
 
-A change is a numbered version. It writes fresh copies of only the periods it touches, then a
-small manifest that names the current version of every period. Until the manifest exists the
+A change is a numbered version. It writes its own rows as one more layer on each period that they
+fall in, then a small manifest that lists every period's layers. Until the manifest exists the
 version does not: readers never see half a change, and after a stop it is simply made again.
+Readers reduce the layers of a period to one. Layers are folded together for good once the newer
+ones outweigh an older one, so a row is rewritten a logarithmic number of times.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationcast.operators.lookup import Lookup
 from stationcast.storage import Folder
 
+FOLDED_LAYERS = 4
+_SINGLE_PERIOD = "period"
+
+# A layer is its version and its size in bytes; a period's layers are listed oldest first.
+Layers = Mapping[str, Sequence[Sequence[int]]]
+
+
+def _due_for_folding(layers: Sequence[Sequence[int]]) -> Sequence[Sequence[int]]:
+    for first in range(len(layers) - FOLDED_LAYERS + 1):
+        if layers[first][1] <= sum(size for _, size in layers[first + 1 :]):
+            return layers[first:]
+    return []
+
 
 class MaintainedTable:
-    """A table with one folder per value of ``period``, a date or integer column."""
+    """A table with one folder per value of ``period``, a date or integer column; a small table needs none.
+
+    ``reduce`` turns rows from several changes into the rows they amount to, such as the latest
+    line of each hour or the sum of its counts. It must give the same result however the rows are
+    grouped beforehand, and never combine rows of different periods.
+    """
 
-    def __init__(self, folder: Folder, period: str):
+    def __init__(self, folder: Folder, period: str | None, reduce: Callable[[DataFrame], DataFrame] = lambda df: df):
         self.folder = folder
-        self.period = period
+        self.period = period or _SINGLE_PERIOD
+        self._reduce = reduce
         self._manifests = folder / "manifests"
 
     def version(self) -> int:
@@ -32,103 +55,75 @@ class MaintainedTable:
         return (self._manifests / f"{version}.json").exists()
 
     def _manifest(self, version: int) -> dict:
-        return json.loads(self._manifests.get(f"{version}.json")) if version >= 0 else {"periods": {}}
+        return json.loads(self._manifests.get(f"{version}.json")) if version >= 0 else {"layers": {}}
 
     def _path(self, version: int, period: str) -> str:
         return f"{self.folder.path}/version={version}/{self.period}={period}"
 
+    def _scan(self, manifest: dict, layers: Layers) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        paths = [self._path(version, period) for period in layers for version, _ in layers[period]]
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(*schema.names)
+
     def written_periods(self, version: int) -> list[str]:
         """The periods that a version touched."""
-        return [name.partition("=")[2] for name in (self.folder / f"version={version}").names()]
+        return sorted(period for period, own in self._manifest(version)["layers"].items() if own[-1][0] == version)
+
+    def written_rows(self, version: int) -> DataFrame:
+        """What a version wrote: its change, and any layers that it folded."""
+        return self._scan(self._manifest(version), dict.fromkeys(self.written_periods(version), [(version, 0)]))
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that ``rows`` fall in; the calendar bounds their number."""
         found = rows.select(self.period).distinct().selectExpr(f"STRING({self.period})").collect()
         return {row[0] for row in found} - {None}
 
-    def read(self, version: int | None = None, periods: Collection[str] | None = None) -> DataFrame:
-        """The rows as of a version (by default the newest), of all periods or just some."""
+    def read(
+        self, version: int | None = None, periods: Collection[str] | None = None, among: Lookup | None = None
+    ) -> DataFrame:
+        """The rows as of a version (by default the newest), of all or some periods and keys."""
         version = self.version() if version is None else version
         if version < 0:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         manifest = self._manifest(version)
-        schema = StructType.fromJson(manifest["schema"])
-        current = manifest["periods"]
-        paths = [self._path(current[period], period) for period in current if periods is None or period in periods]
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names)
+        wanted = {period: own for period, own in manifest["layers"].items() if periods is None or period in periods}
+        layered = {period: own for period, own in wanted.items() if len(own) > 1}
 
-    def replace(self, version: int, rows: DataFrame, periods: Collection[str] = ()) -> None:
-        """Make ``version``, unless it exists, with ``rows`` in place of their periods and of ``periods``."""
-        if self.has(version):
-            return
-        (self.folder / f"version={version}").write(rows.hint("rebalance", self.period), [self.period])
-        current = {period: at for period, at in self._manifest(version - 1)["periods"].items() if period not in periods}
-        current |= dict.fromkeys(self.written_periods(version), version)
-        manifest = {"schema": rows.schema.jsonValue(), "periods": current}
-        self._manifests.put(f"{version}.json", json.dumps(manifest).encode())
+        def scan(layers: Layers) -> DataFrame:
+            rows = self._scan(manifest, layers)
+            return rows if among is None else among.join(rows, "semi").select(*rows.columns)
 
-    def merge(
-        self,
-        version: int,
-        changes: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
-        touching: DataFrame | None = None,
-    ) -> None:
-        """Make ``version``, unless it exists, by reducing the changes and the stored rows of their periods.
-
-        The periods are found in a pass over the changes or, if given, over ``touching``: cheaper
-        rows that fall in at least the same periods.
-        """
+        plain = scan({period: own for period, own in wanted.items() if period not in layered})
+        return plain.unionByName(self._reduce(scan(layered))) if layered else plain
+
+    def merge(self, version: int, changes: DataFrame) -> None:
+        """Make ``version``, unless it exists, from the one before it and ``changes``."""
         if self.has(version + 1):
             raise ValueError(f"{self.folder.path} is past version {version}; was a stream's checkpoint lost?")
-        if version == 0:
-            self.replace(version, reduce(changes))
-        elif not self.has(version):
-            periods = self.periods_of(changes if touching is None else touching)
-            self.replace(version, reduce(self.read(version - 1, periods).unionByName(changes)), periods)
+        if self.has(version):
+            return
+        before = self._manifest(version - 1)
+        folded = {period: _due_for_folding(own) for period, own in before["layers"].items()}
+        rows = self._reduce(changes.unionByName(self._scan(before, folded)) if any(folded.values()) else changes)
+        placed = rows if self.period in rows.columns else rows.withColumn(self.period, F.lit(0))
+        written = self.folder / f"version={version}"
+        written.put_table(placed.hint("rebalance", self.period), [self.period])
+
+        layers = {period: own[: len(own) - len(folded[period])] for period, own in before["layers"].items()}
+        for name, size in written.sizes().items():
+            layers.setdefault(name.partition("=")[2], []).append([version, size])
+        manifest = {"schema": before.get("schema", rows.schema.jsonValue()), "layers": layers}
+        self._manifests.put(f"{version}.json", json.dumps(manifest).encode())
 
     def superseded(self) -> list[str]:
-        """Period folders that the two newest versions do not use, for a retention job to remove."""
+        """Layers that the two newest versions do not use, for a retention job to remove."""
         newest = self.version()
-        used = self._manifest(newest)["periods"].items() | self._manifest(newest - 1)["periods"].items()
+        listed = [item for version in (newest, newest - 1) for item in self._manifest(version)["layers"].items()]
+        used = {(period, version) for period, layers in listed for version, _ in layers}
         return [
             self._path(version, period)
             for version in range(newest)
             for period in self.written_periods(version)
             if (period, version) not in used
         ]
-
-
-class SummaryTable:
-    """A table far smaller than the series, which every version rewrites whole."""
-
-    def __init__(self, folder: Folder):
-        self.folder = folder
-
-    def _at(self, version: int) -> Folder:
-        return self.folder / f"version={version}"
-
-    def version(self) -> int:
-        """The newest finished version."""
-        for version in sorted((int(name.partition("=")[2]) for name in self.folder.names()), reverse=True):
-            if self._at(version).is_finished():
-                return version
-        raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-
-    def read(self, version: int | None = None) -> DataFrame:
-        return self._at(self.version() if version is None else version).read()
-
-    def merge(
-        self, version: int, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Make ``version`` as ``combine(stored, changes)``; before version 0 nothing is stored."""
-        earlier = [self._at(version - 1).path] if version else []
-        return self.replace(version, combine(self.folder.spark.read.schema(changes.schema).parquet(*earlier), changes))
-
-    def replace(self, version: int, rows: DataFrame) -> DataFrame:
-        return self._at(version).write(rows)
-
-    def superseded(self) -> list[str]:
-        """The folders of all but the two newest versions, for a retention job to remove."""
-        return [old.path for old in map(self._at, range(self.version() - 1)) if old.exists()]

@@ -28,8 +28,8 @@ def read_long_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return _typed_values(read_text_lines(spark, paths, LONG))
 
 
-def delivered_readings(deliveries: DataFrame) -> DataFrame:
-    return _typed_values(delivery_lines(deliveries, LONG))
+def delivered_readings(deliveries: DataFrame, with_status: bool = False) -> DataFrame:
+    return _typed_values(delivery_lines(deliveries, LONG, with_status))
 
 
 def read_readings(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:

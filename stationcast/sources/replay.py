@@ -1,24 +1,50 @@
-"""Stored tables as streams, to backfill a streaming job with the history it has not seen."""
+"""Stored tables as streams, to bring a streaming job up to date with the files it has not seen."""
 
+import json
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationcast.sources.tables import find_table, read_table
+from stationcast.operators.lookup import Lookup
+from stationcast.session import small_table
+from stationcast.sources.tables import read_table
 from stationcast.storage import Folder
 
 
+def _land_new_files(table: DataFrame, landing: Folder, parts: int) -> int:
+    """Copy the files that no earlier load took, as about ``parts`` files; return the number of loads so far.
+
+    A load counts once its list of files is in the ledger. Until then nothing reads it, and a rerun replaces it.
+    """
+    ledger = landing / "ledger"
+    loads = [json.loads(ledger.get(name)) for name in ledger.names()]
+    landed = {path: extent for load in loads for path, extent in load.items()}
+    # One row per file, as in the listing that Spark holds for any scan.
+    listing = table.groupBy("_metadata.file_path", "_metadata.file_size").count().collect()
+    found = {path: [size, rows] for path, size, rows in listing}
+    if changed := [path for path, extent in found.items() if landed.get(path, extent) != extent]:
+        raise ValueError(f"{changed[0]} changed after it was taken up; new rows must come in new files")
+    new = {path: extent for path, extent in found.items() if path not in landed}
+    if loads and not new:
+        return len(loads)
+    if loads:
+        paths = Lookup(small_table(table.sparkSession, [(path,) for path in new], "_path string"), ["_path"])
+        table = paths.join(table.withColumn("_path", F.col("_metadata.file_path")), "semi").drop("_path")
+    rows_per_file = math.ceil(sum(rows for _, rows in new.values()) / parts)
+    (landing / f"rows/{len(loads)}").write(table, maxRecordsPerFile=str(rows_per_file))
+    ledger.put(f"{len(loads)}.json", json.dumps(new).encode())
+    return len(loads) + 1
+
+
 def replay_table(spark: SparkSession, source: str, name: str, landing: Folder, batches: int = 3) -> DataFrame:
-    """Stream all rows of a table in about ``batches`` batches.
+    """Stream the rows of a table's new files in about ``batches`` batches, however few or large those files are.
 
-    A table of enough files is followed where it lies, so files added later arrive too. One of
-    fewer is first copied, once, to smaller files in ``landing``.
+    Each source file is copied to ``landing`` exactly once, so a later call adds just the files that
+    have come since. A file that was rewritten in the meantime is refused.
     """
-    table, path = read_table(spark, source, name), find_table(spark, source, name)
-    if landing.is_finished() or len(table.inputFiles()) < batches:
-        if not landing.is_finished():
-            files = batches * spark.sparkContext.defaultParallelism
-            landing.write(table, maxRecordsPerFile=str(math.ceil(table.count() / files)))
-        table, path = spark.read.schema(table.schema).parquet(landing.path), landing.path
-    files_per_batch = max(1, math.ceil(len(table.inputFiles()) / batches))
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    table = read_table(spark, source, name)
+    loads = _land_new_files(table, landing, batches * spark.sparkContext.defaultParallelism)
+    files_per_batch = math.ceil(len((landing / f"rows/{loads - 1}").names()) / batches)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet((landing / "rows/*").path)

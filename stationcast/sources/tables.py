@@ -37,4 +37,10 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     path = find_table(spark, source, name)
     if path is None:
         raise FileNotFoundError(f"{source} holds no table {name}.parquet")
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if not path.endswith(f"/{name}.parquet"):
+        # Under a declared schema, the columns that another table lacks would silently read as null.
+        present = spark.read.parquet(path).columns
+        if missing := [col for col in table.columns if col not in present]:
+            raise ValueError(f"{path} is not a {name} table: it lacks {missing}")
+    return table

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -40,12 +42,22 @@ class Folder:
         if not files.exists(path):
             return []
         names = (status.getPath().getName() for status in files.listStatus(path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(filter(_is_visible, names))
 
     def size_in_bytes(self) -> int:
         files, path = _locate(self)
         return files.getContentSummary(path).getLength()
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes in each visible entry of the folder."""
+        files, path = _locate(self)
+        entries = {(entry := status.getPath()).getName(): entry for status in files.listStatus(path)}
+        return {name: files.getContentSummary(at).getLength() for name, at in entries.items() if _is_visible(name)}
+
+    def is_same(self, other: Folder) -> bool:
+        """Whether both paths, however they are spelt, name one folder."""
+        return len({files.makeQualified(path).toString() for files, path in map(_locate, (self, other))}) == 1
+
     def is_finished(self) -> bool:
         """Whether a table was written here to the end."""
         return (self / "_SUCCESS").exists()
@@ -60,10 +72,14 @@ class Folder:
             raise FileExistsError(f"{self.path} is not a table of an earlier run: it holds {foreign[:3]}")
         return df.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
-    def write(self, df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
-        """Write ``df`` in place of an earlier run's table and return the rows read back."""
+    def put_table(self, df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> None:
+        """Write ``df`` in place of an earlier run's table."""
         self._writer(df).options(**options).parquet(self.path, partitionBy=list(partition_by))
         _log.info("wrote %s", self.path)
+
+    def write(self, df: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+        """As :meth:`put_table`, and return the rows read back."""
+        self.put_table(df, partition_by, **options)
         stored = self.spark.read.schema(df.schema).parquet(self.path)
         return stored.select(*df.columns) if partition_by else stored
 
@@ -88,6 +104,14 @@ class Folder:
         if not files.rename(draft, _locate(self / name)[1]):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
+    def claim(self, purpose: str, **subject: object) -> None:
+        """Note what the folder's content is made from, and refuse to go on if an earlier run noted something else."""
+        name, description = f"{purpose}.json", json.dumps(subject).encode()
+        if not (self / name).exists():
+            self.put(name, description)
+        elif (earlier := self.get(name)) != description:
+            raise ValueError(f"{self.path} belongs to another {purpose}: {earlier.decode()}")
+
     def get(self, name: str) -> bytes:
         """The content of a small file."""
         files, path = _locate(self / name)
@@ -98,12 +122,21 @@ class Folder:
             stream.close()
 
 
+def _is_visible(name: str) -> bool:
+    return not name.startswith((".", "_"))
+
+
 def _locate(folder: Folder):
     context = folder.spark.sparkContext
     path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder.path)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="stationcast-")
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -111,8 +144,7 @@ def _scratch_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stationcast-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
 
 
 def scratch(spark: SparkSession) -> Folder:

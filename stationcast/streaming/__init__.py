@@ -2,7 +2,7 @@
 
 Corrections come months late and none may be dropped, so no watermark can bound Spark's state.
 Where state would grow with the series, the written table itself is the state: each batch becomes
-one version of it, numbered by the batch, and rewrites only the months it touches. A batch that
+one version of it, numbered by the batch, and writes little more than its own rows. A batch that
 Spark repeats after a stop therefore takes effect once.
 """
 

@@ -1,45 +1,61 @@
 """Views of a stream of export lines, in which the highest ``line_id`` of an hour wins."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stationcast import models
-from stationcast.functions import parse_compact_hour
-from stationcast.functions.sql import exprs
+from stationcast.functions.sql import exprs, names
 from stationcast.networks import EXPORT_MEASURES, STATION
 from stationcast.operators import Scaler
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.ordering import MONTH, month_edges, month_surroundings, positions, with_month, within_month
 from stationcast.plans.export import INTERPOLATED, add_features, clean_months
 from stationcast.session import run_together
 from stationcast.sources.export import accepted_lines, latest_lines, rejected_lines
-from stationcast.sources.maintained import MaintainedTable, SummaryTable
-from stationcast.storage import Folder
+from stationcast.sources.maintained import MaintainedTable
+from stationcast.storage import Folder, short_lived_scratch
 
+STATION_MONTH = ["station", MONTH]
 
-def _in_months(months: Collection[str]) -> str:
-    return f"{MONTH} IN ({', '.join(f'DATE {month!r}' for month in sorted(months))})" if months else "false"
+
+def _of_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.selectExpr("*", f"{batch_id}L AS batch_id")
+
+
+def _newest_batch(group: Sequence[str], rows: DataFrame) -> DataFrame:
+    rank = f"rank() OVER (PARTITION BY {names(group)} ORDER BY batch_id DESC) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
+
+
+def _replacing(folder: Folder, group: Sequence[str], period: str | None = None) -> MaintainedTable:
+    """A table in which a batch's rows replace all earlier ones of their ``group``; a row of nulls withdraws those."""
+    return MaintainedTable(folder, period, partial(_newest_batch, group))
 
 
 class HourlyView:
     """The typed hourly table. Rejected lines go to ``quarantine``, in one folder per batch."""
 
     def __init__(self, folder: Folder, measures: Sequence[str] = EXPORT_MEASURES):
-        self.table = MaintainedTable(folder / "hourly", MONTH)
+        self.table = MaintainedTable(folder / "hourly", MONTH, latest_lines)
         self._quarantine = folder / "quarantine"
         self._columns = ["station", "ts", "line_id", *measures]
 
-    def merge(self, lines: DataFrame, batch_id: int) -> list[str]:
-        """Take up the valid lines, and return the months that they touched."""
-        changes = with_month(accepted_lines(lines).selectExpr(*self._columns, f"{batch_id}L AS batch_id"))
-        times = lines.select(parse_compact_hour("time_text").alias("ts"))
-        self.table.merge(batch_id, changes, latest_lines, touching=with_month(times))
-        return self.table.written_periods(batch_id)
+    def merge(self, lines: DataFrame, batch_id: int) -> None:
+        """Take up the valid lines."""
+        self.table.merge(batch_id, with_month(_of_batch(accepted_lines(lines).select(*self._columns), batch_id)))
+
+    def touched(self, batch_id: int) -> tuple[Lookup, DataFrame]:
+        """The months of single stations that a batch had lines for, and all rows of those months."""
+        written = self.table.written_rows(batch_id).where(f"batch_id = {batch_id}")
+        months = Lookup(written.select(*STATION_MONTH).distinct(), STATION_MONTH)
+        return months, self.table.read(batch_id, self.table.written_periods(batch_id), months)
 
     def update(self, lines: DataFrame, batch_id: int) -> None:
         quarantine = self._quarantine / f"batch_id={batch_id}"
         run_together(
-            quarantine.spark, lambda: self.merge(lines, batch_id), lambda: quarantine.write(rejected_lines(lines))
+            quarantine.spark, lambda: self.merge(lines, batch_id), lambda: quarantine.put_table(rejected_lines(lines))
         )
 
     def read(self) -> DataFrame:
@@ -47,102 +63,113 @@ class HourlyView:
 
 
 class _FillableSeries:
-    """The hourly table and each month's surroundings, with which any month can be cleaned by itself."""
+    """The hourly table and each month's first and last values, with which any month can be cleaned by itself."""
 
     def __init__(self, folder: Folder):
-        self.hourly = HourlyView(folder)
-        self.surroundings = SummaryTable(folder / "month_surroundings")
+        self._hourly = HourlyView(folder)
+        self._edges = _replacing(folder / "month_edges", STATION_MONTH)
 
-    def update(self, lines: DataFrame, batch_id: int) -> tuple[list[str], DataFrame]:
-        """Take up a batch; return the months it touched and the surroundings, with its stations ``changed``."""
-        months = self.hourly.merge(lines, batch_id)
-        rows = self.hourly.table.read(batch_id, months).repartition("station", MONTH)
-        edges = month_edges(rows, INTERPOLATED, extra=["max(batch_id) AS batch_id"])
+    def update(self, lines: DataFrame, batch_id: int) -> Lookup:
+        """Take up a batch, and return the months of single stations that it touched."""
+        self._hourly.merge(lines, batch_id)
+        touched, rows = self._hourly.touched(batch_id)
+        self._edges.merge(batch_id, _of_batch(month_edges(rows.repartition(*STATION_MONTH), INTERPOLATED), batch_id))
+        return touched
 
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            renewed = month_surroundings(stored.where(f"NOT {_in_months(months)}").unionByName(new))
-            return renewed.selectExpr("*", f"max(batch_id) OVER (PARTITION BY station, slot) = {batch_id} AS changed")
+    def surroundings(self, batch_id: int, touched: Lookup) -> DataFrame:
+        """Those of all months of the touched stations, as of a batch."""
+        return month_surroundings(self._edges.read(batch_id, among=touched.by(STATION)).drop("batch_id"))
 
-        return months, self.surroundings.merge(batch_id, edges, combine)
+    def rows(self, batch_id: int, months: Lookup) -> tuple[set[str], DataFrame]:
+        """The calendar months among some months of single stations, and the rows of just those."""
+        periods = self._hourly.table.periods_of(months.table)
+        return periods, self._hourly.table.read(batch_id, periods, months).drop("line_id", "batch_id")
 
 
 class CleanedView:
-    """The cleaned series. A batch refills its own months, and those with gaps that lean on a changed value."""
+    """The cleaned series. A batch refills the months it touched, and those with gaps that lean on a changed value.
+
+    Only the rows that come out different are written.
+    """
 
     def __init__(self, folder: Folder):
-        self.table = MaintainedTable(folder / "cleaned", MONTH)
+        self.table = _replacing(folder / "cleaned", ["ts", "station"], MONTH)
         self._series = _FillableSeries(folder)
 
+    @short_lived_scratch()
     def update(self, lines: DataFrame, batch_id: int) -> None:
-        touched, surroundings = self._series.update(lines, batch_id)
-        months = set(touched)
+        months = touched = self._series.update(lines, batch_id)
+        surroundings = self._series.surroundings(batch_id, touched)
         if batch_id > 0:
-            leaned_on = ["station", MONTH, "slot", "t0", "v0", "t1", "v1"]
-            with_gaps = surroundings.where(f"open AND NOT {_in_months(touched)}")
-            before = self._series.surroundings.read(batch_id - 1)
-            months |= self.table.periods_of(with_gaps.select(*leaned_on).subtract(before.select(*leaned_on)))
-        hourly = self._series.hourly.table.read(batch_id, months).select("station", "ts", MONTH, *EXPORT_MEASURES)
+            leaned_on = [*STATION_MONTH, "slot", "t0", "v0", "t1", "v1"]
+            before = self._series.surroundings(batch_id - 1, touched)
+            moved = surroundings.where("open").select(*leaned_on).subtract(before.select(*leaned_on))
+            months = Lookup(touched.table.union(moved.select(*STATION_MONTH)).distinct(), STATION_MONTH)
+        periods, hourly = self._series.rows(batch_id, months)
         still_null = " + ".join(f"INT({measure} IS NULL)" for measure in EXPORT_MEASURES)
-        cleaned = clean_months(hourly, surroundings.where(_in_months(months))).selectExpr(
-            "station", "ts", *EXPORT_MEASURES, f"bit_count(blanks) - ({still_null}) AS filled"
+        cleaned = clean_months(hourly, months.join(surroundings, "semi")).selectExpr(
+            "station", "ts", *EXPORT_MEASURES, f"bit_count(blanks) - ({still_null}) AS filled", MONTH
         )
-        self.table.replace(batch_id, with_month(cleaned), months)
+        if batch_id > 0:
+            cleaned = cleaned.exceptAll(self.table.read(batch_id - 1, periods, months).select(*cleaned.columns))
+        self.table.merge(batch_id, _of_batch(cleaned, batch_id))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(MONTH)
+        return self.table.read().drop(MONTH, "batch_id")
 
 
 class LatestForecastView:
     """Each station's forecast from its newest rows, renewed when its data change; only its last months are read."""
 
     def __init__(self, folder: Folder, model: models.Forecaster, scaler: Scaler):
-        self.table = SummaryTable(folder / "latest_forecast")
+        self.table = _replacing(folder / "latest_forecast", STATION)
         self._series = _FillableSeries(folder)
         self._model, self._scaler = model, scaler
 
+    @short_lived_scratch()
     def update(self, lines: DataFrame, batch_id: int) -> None:
-        _, surroundings = self._series.update(lines, batch_id)
-        hourly = self._series.hourly.table
-        tails = surroundings.where(f"changed AND rows_after < {self._model.spec.history}")
-        sizes = tails.where("slot = 0").select("station", MONTH, "rows_before", "month_rows", "rows_after")
-        recent = clean_months(hourly.read(batch_id, hourly.periods_of(sizes)).join(sizes, ["station", MONTH]), tails)
+        touched = self._series.update(lines, batch_id)
+        tails = self._series.surroundings(batch_id, touched).where(f"rows_after < {self._model.spec.history}")
+        sizes = tails.where("slot = 0").select(*STATION_MONTH, "rows_before", "month_rows", "rows_after")
+        months = Lookup(sizes, STATION_MONTH)
+        recent = clean_months(months.join(self._series.rows(batch_id, months)[1]), tails)
         numbered = recent.selectExpr("*", *positions(f"row_number() OVER ({within_month(STATION)} ORDER BY ts)"))
         forecasts = models.forecast_ahead(self._model, add_features(numbered), self._scaler, numbered=True)
-        self.table.merge(
-            batch_id, forecasts, lambda stored, new: stored.join(sizes, "station", "left_anti").unionByName(new)
-        )
+        renewed = touched.table.select("station").distinct().join(forecasts, "station", "left")
+        self.table.merge(batch_id, _of_batch(renewed, batch_id))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where("step IS NOT NULL").drop("batch_id")
 
 
 class ForecastErrorView:
     """Each station's error per step of stored air temperature ``forecasts``, against measured values.
 
-    Errors are summed per month, and a touched month is summed afresh, so that a corrected or
-    withdrawn observation leaves no trace.
+    Errors are summed per station and month, and a touched month is summed afresh, so that a
+    corrected or withdrawn observation leaves no trace.
     """
 
     def __init__(self, folder: Folder, forecasts: MaintainedTable):
-        self.table = SummaryTable(folder / "errors")
-        self._monthly = SummaryTable(folder / "monthly_errors")
+        self.table = _replacing(folder / "errors", STATION)
+        self._monthly = _replacing(folder / "monthly_errors", STATION_MONTH)
         self._hourly = HourlyView(folder, ["air_temp"])
         self._forecasts = forecasts
 
+    @short_lived_scratch()
     def update(self, lines: DataFrame, batch_id: int) -> None:
-        months = self._hourly.merge(lines, batch_id)
-        observed = self._hourly.table.read(batch_id, months).where("air_temp IS NOT NULL")
+        self._hourly.merge(lines, batch_id)
+        touched, observed = self._hourly.touched(batch_id)
         sums = (
-            self._forecasts.read(periods=months)
-            .join(observed, ["station", MONTH, "ts"])
+            self._forecasts.read(periods=self._hourly.table.written_periods(batch_id), among=touched)
+            .join(observed.where("air_temp IS NOT NULL"), [*STATION_MONTH, "ts"])
             .selectExpr("*", "prediction - air_temp AS error")
-            .groupBy("station", MONTH, "step")
+            .groupBy(*STATION_MONTH, "step")
             .agg(*exprs("count(*) AS n", "sum(abs(error)) AS absolute", "sum(error * error) AS square"))
         )
-        untouched = f"NOT {_in_months(months)}"
-        monthly = self._monthly.merge(batch_id, sums, lambda stored, new: stored.where(untouched).unionByName(new))
+        self._monthly.merge(batch_id, _of_batch(sums.unionByName(touched.table, allowMissingColumns=True), batch_id))
         totals = exprs("sum(n) AS n", "sum(absolute) / sum(n) AS mae", "sum(square) / sum(n) AS mse")
-        self.table.replace(batch_id, monthly.groupBy("station", "step").agg(*totals))
+        monthly = self._monthly.read(batch_id, among=touched.by(STATION))
+        self.table.merge(batch_id, _of_batch(monthly.groupBy("station", "step").agg(*totals), batch_id))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where("step IS NOT NULL").drop("batch_id")

@@ -7,26 +7,19 @@ from stationcast.networks import READING_MEASURES
 from stationcast.operators import keep_latest
 from stationcast.operators.ordering import MONTH, with_month
 from stationcast.operators.reshape import add_totals, readings_behind, totals_to_means
-from stationcast.sources.maintained import MaintainedTable, SummaryTable
+from stationcast.sources.maintained import MaintainedTable
 from stationcast.sources.readings import accepted_readings, totals_by_label
 from stationcast.storage import Folder
 
 
-def _months(readings: DataFrame) -> DataFrame:
-    """The months that a batch names, found without parsing every time."""
-    named = readings.selectExpr("left(time_text, 7) AS named").distinct()
-    return named.selectExpr(f"try_cast(named AS DATE) AS {MONTH}")
-
-
 class WideSeriesView:
     """One wide row per station and time, stored as sums and counts so that late readings weigh the same."""
 
     def __init__(self, folder: Folder):
-        self.table = MaintainedTable(folder / "series", MONTH)
+        self.table = MaintainedTable(folder / "series", MONTH, lambda rows: add_totals(rows, ["station", "ts", MONTH]))
 
     def update(self, readings: DataFrame, batch_id: int) -> None:
-        totals = with_month(totals_by_label(readings))
-        self.table.merge(batch_id, totals, lambda rows: add_totals(rows, ["station", "ts", MONTH]), _months(readings))
+        self.table.merge(batch_id, with_month(totals_by_label(readings)))
 
     def read(self) -> DataFrame:
         totals = self.table.read().selectExpr("*", f"{readings_behind(READING_MEASURES)} AS readings")
@@ -37,7 +30,7 @@ class DailyCountView:
     """Rows, missing values and hours covered per station, day and parameter; the hours are kept as 24 bits."""
 
     def __init__(self, folder: Folder):
-        self.table = MaintainedTable(folder / "daily_counts", MONTH)
+        self.table = MaintainedTable(folder / "daily_counts", MONTH, self._sum)
 
     @staticmethod
     def _sum(counts: DataFrame) -> DataFrame:
@@ -54,7 +47,7 @@ class DailyCountView:
             "INT(reading IS NULL) AS missing",
             "IF(reading IS NULL, 0, shiftleft(1, hour(ts))) AS hours",
         )
-        self.table.merge(batch_id, counts, self._sum, _months(readings))
+        self.table.merge(batch_id, counts)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(f"* EXCEPT (hours, {MONTH})", "bit_count(hours) AS hours_covered")
@@ -78,14 +71,11 @@ class StatisticsView:
     """The written form of :func:`running_statistics`, whose changed rows it takes as batches."""
 
     def __init__(self, folder: Folder):
-        self.table = SummaryTable(folder / "statistics")
+        measure = ["station", "param", "unit"]
+        self.table = MaintainedTable(folder / "statistics", None, lambda rows: keep_latest(rows, measure, ["batch_id"]))
 
     def update(self, statistics: DataFrame, batch_id: int) -> None:
-        self.table.merge(
-            batch_id,
-            statistics.selectExpr("*", f"{batch_id}L AS batch_id"),
-            lambda stored, new: keep_latest(stored.unionByName(new), ["station", "param", "unit"], ["batch_id"]),
-        )
+        self.table.merge(batch_id, statistics.selectExpr("*", f"{batch_id}L AS batch_id"))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id")

@@ -94,6 +94,11 @@ def test_least_absolute_error_reaches_the_best_of_all_exact_fits(rows, seed):
     assert best - 1e-9 <= fitted.history[-1][0] <= best * 1.005 + 1e-6
 
 
+def test_a_fit_that_has_not_converged_fails(seasonal):
+    with pytest.raises(ArithmeticError, match="not reached in 2 passes"):
+        fit_in_task(LeastAbsoluteLearner(SPEC, epochs=2), seasonal)
+
+
 @pytest.mark.parametrize("learner", [GradientLearner(SPEC, 1), GradientLearner(SPEC, 1, level=True)])
 def test_models_survive_as_records(seasonal, learner):
     model = fit_in_task(learner, seasonal).model

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from stationcast import operators as op
 from stationcast.operators.gaps import mark_blanks, restore_blanks
-from tests.building import hour, hourly, to_pandas, to_spark
+from tests.building import hour, hourly, plain_windows, to_pandas, to_spark
 
 MEASURES = ["dense", "sparse", "outage", "T (°C)"]
 
@@ -78,5 +78,29 @@ def test_heads_and_tails(spark, series):
     assert tails.ts.tolist() == series.groupby("station").tail(40).ts.tolist()
 
 
+def test_rows_are_renumbered_after_a_filter(spark):
+    filled = op.interpolate_time(to_spark(spark, hourly(v=range(100))), ["v"], positions=True, reused=True)
+    split = op.split_chronological(filled.where("v >= 50"))
+    assert dict(split.groupBy("split").count().collect()) == {"train": 35, "val": 10, "test": 5}
+    first = op.make_windows(split, ["v"], "v", 2, 1).where("split = 'train'").orderBy("window_id").first()
+    assert (first.window_id, first.x) == (0, [[50], [51]])
+
+
+def test_a_single_series_needs_no_key(spark, series, either_join):
+    single = series[series.station == "long"]
+    filled = op.interpolate_time(to_spark(spark, single[["ts", "dense"]]), ["dense"], keys=[])
+    split = op.split_chronological(filled, keys=[])
+    scaled = op.standardize(split, op.fit_scaler(split, ["dense"], keys=[]))
+    windows = to_pandas(op.make_windows(scaled, ["dense"], "dense", 4, 2, keys=[]).where("split = 'val'"), "window_id")
+
+    values = filled_by_pandas(single, ["dense"])[:, 0]
+    val = (values[1050:1350] - np.nanmean(values[:1050])) / np.nanstd(values[:1050], ddof=1)
+    assert filled.columns == ["ts", "dense"]
+    np.testing.assert_allclose(np.stack(windows.y), plain_windows(val, val, 4, 2)[1], atol=1e-9)
+    assert op.index_windows(split, op.WindowSpec(("dense",), ("dense",), 4, 2), keys=[]).count() == 1500 - 3 * 6
+    spectrum = to_pandas(op.amplitude_spectrum(split, "dense", keys=[], numbered=True), "k")
+    np.testing.assert_allclose(spectrum.amplitude, np.abs(np.fft.rfft(values[~np.isnan(values)])), atol=1e-8)
+
+
 def test_an_empty_series_stays_empty(spark, series):
     assert op.interpolate_time(to_spark(spark, series).limit(0), MEASURES).count() == 0

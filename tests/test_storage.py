@@ -2,8 +2,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from stationcast.operators.reshape import add_totals
 from stationcast.session import small_table
-from stationcast.sources.maintained import MaintainedTable, SummaryTable
+from stationcast.sources.maintained import MaintainedTable
 from stationcast.storage import CHECKPOINT_SETTING, scratch, short_lived_scratch
 
 
@@ -50,27 +51,39 @@ def test_small_files_round_trip(folder):
     assert folder.names() == ["state"] and folder.get("state") == bytes(range(256))
 
 
-def test_versions_rewrite_only_touched_periods_and_apply_once(spark, folder):
-    table = MaintainedTable(folder, "year")
+def counts_by_year(folder) -> MaintainedTable:
+    return MaintainedTable(folder, "year", lambda rows: add_totals(rows, ["key", "year"]))
+
+
+def test_versions_touch_only_their_periods_and_apply_once(spark, folder):
+    table = counts_by_year(folder)
 
     def add(version: int, *years: int) -> None:
-        rows = small_table(spark, [(version, year) for year in years], "origin int, year int")
-        table.merge(version, rows, lambda together: together)
+        table.merge(version, small_table(spark, [(0, year, 1) for year in years], "key int, year int, n long"))
 
     add(0, 2019, 2020)
     add(1, 2020, 2021)
     add(1, 2019)
     add(2)
-    assert sorted(table.read().collect()) == [(0, 2019), (0, 2020), (1, 2020), (1, 2021)]
+    assert sorted(table.read().collect()) == [(0, 2019, 1), (0, 2020, 2), (0, 2021, 1)]
     assert table.version() == 2 and table.read(0).count() == 2 and table.read(periods=["2021"]).count() == 1
-    assert table.superseded() == [f"{folder.path}/version=0/year=2020"]
+    assert [table.written_periods(version) for version in (1, 2)] == [["2020", "2021"], []]
     with pytest.raises(ValueError, match="is past version 0"):
         add(0, 2022)
 
 
-def test_readers_skip_a_summary_that_is_still_being_written(spark, folder, tmp_path):
-    table = SummaryTable(folder)
+def test_small_layers_are_folded_together_without_rewriting_a_large_one(spark, folder):
+    table = counts_by_year(folder)
+    for version, keys in enumerate([50_000, *[1] * 7]):
+        table.merge(version, spark.range(keys).selectExpr("id AS key", "2020 AS year", "1L AS n"))
+    assert sorted(table.read().groupBy("n").count().collect()) == [(1, 49_999), (8, 1)]
+    assert [table.written_rows(version).collect() for version in (4, 5)] == [[(0, 2020, 1)], [(0, 2020, 5)]]
+    assert table.superseded() == [f"{folder.path}/version={version}/year=2020" for version in (1, 2, 3, 4)]
+
+
+def test_readers_skip_a_version_that_is_still_being_written(spark, folder):
+    table = MaintainedTable(folder, None)
     for version in range(3):
-        table.merge(version, spark.range(2), lambda stored, changes: stored.unionByName(changes))
-    (tmp_path / "version=3").mkdir()
-    assert table.read().count() == 6 and table.superseded() == [f"{folder.path}/version=0"]
+        table.merge(version, spark.range(2))
+    (folder / "version=3" / "period=0").write(spark.range(2))
+    assert table.read().count() == 6 and table.read().columns == ["id"]

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stationcast import operators as op
+from stationcast.jobs import streams
 from stationcast.models import LinearForecaster
 from stationcast.operators.ordering import MONTH, with_month
 from stationcast.session import small_table
@@ -45,6 +46,37 @@ def test_filled_values_follow_late_lines_and_corrections_across_months(spark, fo
     assert view.table.written_periods(1) == ["2020-05-01", "2020-06-01", "2020-07-01", "2020-09-01"]
 
 
+def test_one_late_line_among_many_stations_writes_only_the_rows_it_changes(spark, folder):
+    history = [
+        export_line(100 * station + at, f"s{station}", hour(at), rain="-" if at in (5, 6) else "1")
+        for station in range(200)
+        for at in range(48)
+    ]
+    view = CleanedView(folder)
+    view.update(lines(spark, history), 0)
+    view.update(lines(spark, [export_line(10**6, "s7", hour(7), rain="4")]), 1)
+    written = {name: (folder / name / "version=1").read().collect() for name in ("hourly", "month_edges", "cleaned")}
+    assert {row.station for rows in written.values() for row in rows} == {"s7"}
+    assert len(written["hourly"]) == 1 and sorted(row.rain for row in written["cleaned"]) == [2, 3, 4]
+    assert view.read().count() == len(history)
+
+
+@pytest.mark.parametrize("first_files", [1, 2, 3])
+def test_files_added_between_runs_are_taken_up_once(spark, folder, tmp_path, first_files):
+    rows, table = as_readings(weather("a", 6, seed=1)) * 2, tmp_path / "in" / "station_readings.parquet"
+    for parts in (range(first_files), range(first_files, 4), ()):
+        for part in parts:
+            write_table(table / f"{part}.parquet", "station_readings", rows[24 * part : 24 * (part + 1)])
+        result = streams.stream_reading_pivot(spark, str(table.parent), (folder / "out").path, batches=2)
+    whole = write_table(tmp_path / "whole", "station_readings", rows)
+    assert_same_rows(result, expected_rows(whole, "stream_reading_pivot"))
+    assert WideSeriesView(folder / "out").table.version() == 3
+
+    write_table(table / "0.parquet", "station_readings", rows[:5])
+    with pytest.raises(ValueError, match="changed after it was taken up"):
+        streams.stream_reading_pivot(spark, str(table.parent), (folder / "out").path)
+
+
 def test_a_forecast_is_renewed_or_withdrawn_when_its_station_changes(spark, folder):
     spec = op.WindowSpec(("air_temp",), ("air_temp",), history=2, horizon=1)
     scales = small_table(
@@ -67,7 +99,7 @@ def test_a_forecast_is_renewed_or_withdrawn_when_its_station_changes(spark, fold
 def test_a_correction_replaces_or_withdraws_an_error(spark, folder):
     stored = MaintainedTable(folder / "forecasts", MONTH)
     forecasts = [("a", 0, hour(0), 5), ("a", 0, hour(1000), 5), ("a", 1, hour(1), 5)]
-    stored.replace(
+    stored.merge(
         0, with_month(small_table(spark, forecasts, "station string, step int, ts timestamp_ntz, prediction double"))
     )
     view = ForecastErrorView(folder, stored)

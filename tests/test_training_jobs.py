@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from stationcast import models
+from stationcast import operators as op
 from stationcast.jobs import experiments, forecasts, scoring, studies
 from stationcast.models.store import to_record
 from stationcast.plans import forecasting, specs
@@ -163,6 +164,7 @@ def test_a_stopped_export_study_goes_on_without_redoing_anything(spark, source,
         patch.setattr(forecasting, "split_report", stop)
         studies.run_export_study(spark, source, folder.path)
     finished = modification_times(tmp_path)
+    monkeypatch.setattr(op, "fit_scaler", stop)
     report = to_pandas(studies.run_export_study(spark, source, folder.path), "model", "split")
     assert finished.items() < modification_times(tmp_path).items()
 
