@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.llm.batches import text_pieces
@@ -25,7 +25,11 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Compute ``df`` into the shared checkpoint folder, and let Spark release the shuffle files behind it."""
+    """Compute ``df`` into the shared checkpoint folder, and let Spark release the shuffle files behind it.
+
+    Also store an aggregate before joining it back onto its own rows. Spark splits a hot key of a join among many
+    tasks only if both sides come straight from a shuffle, which a side that is still being aggregated does not.
+    """
     with _releasing_shuffles(df.sparkSession):
         return materialize(df)
 
@@ -84,21 +88,3 @@ def bounded_sample(df: DataFrame, size: int, key: Sequence[str], stratum: str |
     rates = F.create_map(*(F.lit(x) for value, count in counts for x in (value, size / len(counts) / count)))
     turn = uniform(*key) / rates[label]
     return df.where(turn <= 1).orderBy(turn).limit(size)
-
-
-def with_total_before(df: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
-    """Add ``before``: the sum of ``value`` over the earlier rows of the same keys, which must not be null.
-
-    The rows are cut into ranges of equal size. Each range is summed on its own and learns only the totals of the
-    ranges before it, so a key with most of the rows is spread over most of the tasks.
-    """
-    ranged = stored(df.repartitionByRange(*keys, order).withColumn("range", F.spark_partition_id()))
-
-    def earlier(column: str, partition: Sequence[str], by: str) -> Column:
-        rows = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum(column).over(rows) - F.col(column)
-
-    totals = ranged.groupBy(*keys, "range").agg(F.sum(value).alias("total"))
-    offsets = totals.select(*keys, "range", earlier("total", keys, "range").alias("offset"))
-    before = F.col("offset") + earlier(value, [*keys, "range"], order)
-    return ranged.join(offsets, [*keys, "range"]).select(*df.columns, before.alias("before"))

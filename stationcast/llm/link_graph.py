@@ -55,7 +55,7 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, propagation: Propa
     A host has its seed score plus ``damping`` times what its predecessors share out equally among their edges. So
     scores are in units of one seed, whatever the size of the graph, and a host that no seed reaches has no row.
     """
-    degrees = edges.groupBy("walk", "src").count()
+    degrees = stored(edges.groupBy("walk", "src").count())
     share = (propagation.damping / F.col("count")).alias("share")
     shares = stored(edges.join(degrees, ["walk", "src"]).select("walk", F.col("src").alias("host"), "dst", share))
     scores = seeds = stored(seeds.where("score > 0").select("walk", "host", "score"))

@@ -11,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.frames import shuffle_partitions, stored, uniform, whole_row, with_total_before
+from stationcast.llm.frames import shuffle_partitions, stored, uniform, whole_row
 from stationcast.llm.words import WORD_PATTERN
 from stationcast.operators.lookup import Lookup
+from stationcast.operators.totals import with_total_before
 
 LEAST_QUALITY = 1e-6
 
@@ -63,7 +64,7 @@ def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.lit(1).alias("one"))
     weights = F.array(*(F.lit(float(weight)) for weight in mixture.weights))
     weight = weights[(F.col("before") % len(mixture.weights)).cast("int")]
-    sources = stored(with_total_before(sources, [], "source_key", "one").withColumn("weight", weight))
+    sources = stored(with_total_before(sources, [], ["source_key"], "one").withColumn("weight", weight))
 
     # Words per unit of weight rise until no further source runs into its limit.
     limit, share, exhausted = F.col("source_size") * mixture.max_epochs, 0.0, -1
@@ -93,7 +94,7 @@ def _plan(sizes: DataFrame, mixture: Mixture) -> Lookup:
     """``_targets`` with the largest key that is drawn: that of the document which brings the source nearest."""
     targets = Lookup(_targets(sizes, mixture), ["source_key"])
     worded = sizes.where("size > 0").select("source_key", "key", "size")
-    queue = with_total_before(worded, ["source_key"], "key", "size")
+    queue = with_total_before(worded, ["source_key"], ["key"], "size")
     drawn = _attach(targets, queue).where(F.col("before") + F.col("size") / 2 <= F.col("remainder"))
     cutoffs = drawn.groupBy("source_key").agg(F.max("key").alias("cutoff"))
     return Lookup(targets.table.join(cutoffs, "source_key", "left"), ["source_key"])
