@@ -9,14 +9,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from stationcast.jobs import sql
-from stationcast.sources.tables import SCHEMAS
 
 
 def run_sql(data_dir: str, text: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": "", "memory_limit": "6GB"}) as connection:
-        for table in SCHEMAS:
-            if (path := Path(data_dir, f"{table}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in text:
+                connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(text).to_arrow_table()
 
 

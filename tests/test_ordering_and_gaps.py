@@ -1,4 +1,4 @@
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pandas as pd
@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from stationcast import operators as op
 from stationcast.operators.gaps import mark_blanks, restore_blanks
+from stationcast.operators.totals import with_total_before
 from tests.building import hour, hourly, plain_windows, to_pandas, to_spark
 
 MEASURES = ["dense", "sparse", "outage", "T (°C)"]
@@ -102,5 +103,14 @@ def test_a_single_series_needs_no_key(spark, series, either_join):
     np.testing.assert_allclose(spectrum.amplitude, np.abs(np.fft.rfft(values[~np.isnan(values)])), atol=1e-8)
 
 
+def test_running_totals_cross_the_ranges_of_a_large_key(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(900).selectExpr("IF(id < 800, 'large', 'small') AS kind", "-id AS place", "id % 7 AS amount")
+    found = with_total_before(rows, ["kind"], ["place"], "amount").orderBy("place").collect()
+    for kind in ("large", "small"):
+        own = [row for row in found if row.kind == kind]
+        assert [row.before + row.amount for row in own] == list(accumulate(row.amount for row in own))
+
+
 def test_an_empty_series_stays_empty(spark, series):
     assert op.interpolate_time(to_spark(spark, series).limit(0), MEASURES).count() == 0
