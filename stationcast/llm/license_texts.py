@@ -102,7 +102,8 @@ def known_licenses() -> list[tuple[str, str, str]]:
     gnu = [(spdx, "copyleft", (f"{name}, version {v}", f"{name} v{v}")) for spdx, name, v in _GNU_NAMES]
     rows = [("LicenseRef-All-Rights-Reserved", "proprietary", _RESERVED)]
     for spdx, terms, names in (*_NAMES, *gnu):
-        texts = [" ".join(parts) for parts in product(_SUBJECTS, _VERBS, ("", "a", "the"), (spdx, *names))]
+        mentions = [spdx, f"the {spdx}", *(f"{article} {name}" for article in ("", "a", "the") for name in names)]
+        texts = [" ".join(parts) for parts in product(_SUBJECTS, _VERBS, mentions)]
         texts.append(f"SPDX-License-Identifier: {spdx}")
         if spdx in _BODIES:
             titles = ("", *names, *(f"The {name}" for name in names))

@@ -67,8 +67,8 @@ def _units(docs: DataFrame) -> DataFrame:
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per ``doc_id``: the ``licenses`` found, their strictest ``terms``, and whether it ``is_license`` as a whole.
 
-    A licence counts only where an entire text equals a known one in canonical form: the whole document, one of its
-    paragraphs or one of its lines. A mention in running text does not, nor does a licence with a word changed.
+    A licence counts only where an entire text equals a known one in canonical form: the whole document or,
+    failing that, a paragraph or line. A mention in running text does not, nor does a licence with a word changed.
     ``known`` has the columns of ``KNOWN_SCHEMA`` and defaults to ``known_licenses()``; terms outside ``TERMS`` rank
     lowest.
 
@@ -82,8 +82,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     found = Lookup(digests, ["digest"]).join(units).where(F.col("license").isNotNull()).drop("digest")
     everything = found.unionByName(docs.select("doc_id", F.lit(False).alias("whole")), allowMissingColumns=True)
     strictness = F.struct(F.array_position(F.lit(list(TERMS)), F.col("terms")), "terms")
-    return everything.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("license")).alias("licenses"),
-        F.max(strictness)["terms"].alias("terms"),
-        F.max("whole").alias("is_license"),
-    )
+
+    def summary(counted: Column) -> Column:
+        licenses = F.sort_array(F.collect_set(F.when(counted, F.col("license"))))
+        return F.struct(licenses.alias("licenses"), F.max(F.when(counted, strictness))["terms"].alias("terms"))
+
+    is_license = F.max("whole")
+    stated = F.when(is_license, summary(F.col("whole"))).otherwise(summary(F.lit(True)))
+    by_document = everything.groupBy("doc_id").agg(stated.alias("stated"), is_license.alias("is_license"))
+    return by_document.select("doc_id", "stated.*", "is_license")

@@ -37,8 +37,8 @@ class Training:
     common_terms: int = 256
     factors: int = 4
     steps: int = 600
-    weight_penalty: float = 0.2
-    factor_penalty: float = 2.0
+    weight_penalty: float = 0.4
+    factor_penalty: float = 4.0
     seed: int = 0
 
 
