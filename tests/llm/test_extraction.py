@@ -45,7 +45,7 @@ def test_blocks_are_cut_and_decoded(html, expected):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["<", ">", "</", "p", "div ", "li", "a", '="', "'", "<!--", "-->", "&", " ", "script"])))
+@given(st.lists(st.sampled_from([*"<>'& pa", "</", "div ", "li", '="', "<!--", "-->", "script"])))
 def test_any_string_is_a_page(parts):
     assert all(block.text == " ".join(block.text.split()) != "" for block in leaf_blocks("".join(parts)))
 

@@ -18,7 +18,7 @@ def test_whole_licences_are_known_through_case_wrapping_holders_and_spelling(spa
     reworded = BSD_3_CLAUSE.replace("COPYRIGHT HOLDER OR", "COPYRIGHT\nOWNER OR")
     reworded = reworded.replace("1. ", "(a) ").replace("2. ", "* ")
     texts = [
-        f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2031 Nobody Ltd.\r\n\r\n{MIT.replace('sublicense', 'sub-licence')}",
+        f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2031 Nobody\r\n\r\n{MIT.replace('sublicense', 'sub-licence')}",
         textwrap.indent(textwrap.fill(MIT.upper().replace('"', "”").replace(" AND ", " & "), 31), " * "),
         f"© 1999 Someone Else\nAll rights reserved.\n\n{reworded}",
         textwrap.indent(f"Copyright [yyyy] [owner]\n{APACHE_HEADER.replace('http', 'https')}", "# "),
