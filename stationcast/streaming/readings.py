@@ -75,6 +75,9 @@ class StatisticsView:
         self.table = MaintainedTable(folder / "statistics", None, lambda rows: keep_latest(rows, measure, ["batch_id"]))
 
     def update(self, statistics: DataFrame, batch_id: int) -> None:
+        if self.table.has(batch_id):
+            # Spark stores its state while a batch is computed, so a repeated batch must be computed again.
+            statistics.write.format("noop").mode("overwrite").save()
         self.table.merge(batch_id, statistics.selectExpr("*", f"{batch_id}L AS batch_id"))
 
     def read(self) -> DataFrame:
