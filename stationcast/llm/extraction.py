@@ -35,7 +35,7 @@ class Training:
     page_bytes: int = 1 << 18
     practice_pages: int = 800
     units: int = 16
-    steps: int = 250
+    steps: int = 300
     seed: int = 0
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 from typing import NamedTuple
 
@@ -61,6 +62,8 @@ _MARKUP = re.compile(
             | [!?/][^>]*+(?:>|\Z) )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+# Python refuses to read numbers of thousands of digits.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -90,43 +93,66 @@ def _element_bits(tag: str, attributes: str) -> int:
     return _SHAPE_OF_TAG.get(tag, 0) | sum({_ROLE_OF_WORD.get(word.lower(), 0) for word in words})
 
 
-class _OpenElements:
-    """The block-level elements around the current position, as (tag, path bits, number of the element)."""
-
-    def __init__(self):
-        self.stack = [("", 0, 0)]
-        self.counts: Counter[str] = Counter()
-        self.elements = 0
-        self.depth_at_block = self.lowest = 1
-
-    def open(self, tag: str, attributes: str) -> None:
-        while (last := self.stack[-1][0]) == "p" or last in _ENDED_BY.get(tag, ()):
-            self.close(last)
-        self.elements += 1
-        self.counts[tag] += 1
-        self.stack.append((tag, self.stack[-1][1] | _element_bits(tag, attributes), self.elements))
+class _Element(NamedTuple):
+    tag: str
+    number: int
+    own_bits: int
+    path: int
+    totals_at_start: tuple[int, int, int]
 
-    def close(self, tag: str) -> None:
-        remaining = self.counts[tag]
-        while remaining and self.counts[tag] == remaining:
-            self.counts[self.stack.pop()[0]] -= 1
-        self.lowest = min(self.lowest, len(self.stack))
 
-    def block(self, text: str, link_chars: int) -> Block:
-        depth = len(self.stack)
-        closed, opened = self.depth_at_block - self.lowest, depth - self.lowest
-        self.depth_at_block = self.lowest = depth
-        return Block(text, self.stack[-1][1], depth, closed, opened, self.stack[max(depth - 2, 0)][2], link_chars)
+class _Page:
+    """The blocks read so far, and the block-level elements that are open. Those in ``wrappers`` get no side role."""
 
+    def __init__(self, wrappers: Collection[int]):
+        self.blocks: list[Block] = []
+        self._wrappers = wrappers
+        self._stack = [_Element("", 0, 0, 0, (0, 0, 0))]
+        self._open_tags: Counter[str] = Counter()
+        self._elements = self._chars = self._titles = self._main_parts = 0
+        self._depth_at_block = self._lowest = 1
+        self._chars_of_enclosing: dict[int, int] = {}
 
-def leaf_blocks(html: str) -> list[Block]:
-    """The runs of text between block-level tags, with references decoded and white space made single.
+    def open(self, tag: str, attributes: str) -> None:
+        while (last := self._stack[-1].tag) == "p" or last in _ENDED_BY.get(tag, ()):
+            self._pop()
+        self._elements += 1
+        self._open_tags[tag] += 1
+        bits = _element_bits(tag, attributes) & ~(SIDE_ROLES if self._elements in self._wrappers else 0)
+        totals = self._chars, self._titles, self._main_parts
+        self._stack.append(_Element(tag, self._elements, bits, self._stack[-1].path | bits, totals))
+        self._titles += tag == "h1"
+        self._main_parts += tag in ("article", "main") or bool(bits & MAIN_ROLES and not bits & SIDE_ROLES)
+
+    def _pop(self) -> None:
+        element = self._stack.pop()
+        self._open_tags[element.tag] -= 1
+        self._lowest = min(self._lowest, len(self._stack))
+        chars, titles, main_parts = element.totals_at_start
+        if element.own_bits & SIDE_ROLES and self._titles > titles and self._main_parts > main_parts:
+            self._chars_of_enclosing[element.number] = self._chars - chars
 
-    Comments and elements that show no text, such as scripts, are skipped. Missing end tags are implied and surplus
-    ones ignored, so any string is a page.
-    """
-    blocks, around = [], _OpenElements()
-    parts, link_chars, in_link = [], 0, False
+    def close(self, tag: str) -> None:
+        remaining = self._open_tags[tag]
+        while remaining and self._open_tags[tag] == remaining:
+            self._pop()
+
+    def add_block(self, text: str, link_chars: int) -> None:
+        depth, parent = len(self._stack), self._stack[-2:][0].number
+        closed, opened = self._depth_at_block - self._lowest, depth - self._lowest
+        self._depth_at_block = self._lowest = depth
+        self._chars += len(text)
+        self.blocks.append(Block(text, self._stack[-1].path, depth, closed, opened, parent, link_chars))
+
+    def find_wrappers(self) -> set[int]:
+        """Elements named like a side part that hold a title, a main part and most of the text, as a page-wide form."""
+        while len(self._stack) > 1:
+            self._pop()
+        return {number for number, chars in self._chars_of_enclosing.items() if 2 * chars > self._chars}
+
+
+def _read(html: str, wrappers: Collection[int]) -> _Page:
+    page, parts, link_chars, in_link = _Page(wrappers), [], 0, False
     pieces = [*_MARKUP.split(html), None, "hr", ""]
     for text, tag, attributes in zip(pieces[0::4], pieces[2::4], pieces[3::4], strict=True):
         if text:
@@ -141,11 +167,23 @@ def leaf_blocks(html: str) -> list[Block]:
             parts.append(" ")
         elif name in _BLOCK_TAGS or name == "hr" or "-" in name:
             if parts and (joined := " ".join("".join(parts).split())):
-                blocks.append(around.block(joined, link_chars))
+                page.add_block(joined, link_chars)
             parts, link_chars = [], 0
             if is_end:
-                around.close(name)
+                page.close(name)
                 in_link = False
             elif name != "hr":
-                around.open(name, attributes)
-    return blocks
+                page.open(name, attributes)
+    return page
+
+
+def leaf_blocks(html: str) -> list[Block]:
+    """The runs of text between block-level tags, with references decoded and white space made single.
+
+    Comments and elements that show no text, such as scripts, are skipped. Missing end tags are implied and surplus
+    ones ignored, so any string is a page.
+    """
+    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    page = _read(html, ())
+    wrappers = page.find_wrappers()
+    return _read(html, wrappers).blocks if wrappers else page.blocks

@@ -27,7 +27,8 @@ class PracticePages:
 
     def _links(self, most_words: int = 2) -> str:
         if self.random.random() < 0.3:
-            return self._some(lambda: self._link(most_words), 2, 8)
+            separator = self.random.choice(["", "| "])
+            return self._some(lambda: self._link(most_words) + separator, 2, 8)
         return f"<ul>{self._some(lambda: f'<li>{self._link(most_words)}', 2, 8)}</ul>"
 
     def _blurb(self, most_words: int = 40) -> str:
@@ -85,7 +86,7 @@ class PracticePages:
         ]
         return self._paragraph() if self.random.random() < 0.75 else self.random.choice(others)()
 
-    def _article(self) -> str:
+    def _article(self, frame: str | None = None) -> str:
         title = f"<h1>{self._text(1, 14)}</h1>"
         head = self.random.choice([title] * 3 + [f"<header>{title}{self._blurb(6)}</header>", self._heading(), ""])
         plain = [self._article_part] * 4 + [self._paragraph] * 2 + [lambda: f"<div>{self._text(8, 150)}</div>"]
@@ -95,7 +96,7 @@ class PracticePages:
         body = self.random.choice([body, body, f"<div>{body}</div>", f"<div class='text'>{body}</div>"])
         frames = ["<article>{}</article>"] * 3 + ["<main>{}</main>", "<table><tr><td class='content'>{}</table>"]
         tail = self._maybe(0.1, self._menu, self._footer, self._comments, self._form)
-        return self.random.choice(frames).format(head + body + tail)
+        return (frame or self.random.choice(frames)).format(head + body + tail)
 
     def page(self) -> str:
         if self.random.random() < 0.08:
@@ -105,6 +106,12 @@ class PracticePages:
         middle = self._maybe(0.25, self._insert) + self._article()
         middle += self._maybe(0.3, self._insert, self._comments, self._form, self._sidebar)
         middle = self.random.choice([middle, middle, f"<main>{middle}</main>", f"<div>{middle}</div>"])
-        page = before + middle + self._maybe(0.25, self._sidebar) + self._maybe(0.85, self._footer)
+        side, footer = self._maybe(0.25, self._sidebar), self._maybe(0.85, self._footer)
+        page = before + middle + side + footer
+        if self.random.random() < 0.15:
+            top = self._maybe(0.6, lambda: f"<tr><td class='header'>{self._text(1, 6)}")
+            bottom = self._maybe(0.6, lambda: f"<tr><td class='footer'>{self._blurb()}")
+            cells = f"<td class='menu'>{self._links()}{self._article('<td class=content>{}')}<td>{side}"
+            page = f"<table>{top}<tr>{cells}{bottom}</table>{'' if bottom else footer}"
         page = self._maybe(0.1, self._insert) + page + self._maybe(0.1, self._insert)
         return self.random.choice([page, page, f"<div>{page}</div>", f"<div><div class='body'>{page}</div></div>"])

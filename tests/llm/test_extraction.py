@@ -35,6 +35,7 @@ def extracted(spark, labeller, htmls):
     [
         ("<p>a<b>b</b>c<br>d \n e<p>f", ["abc d e", "f"]),
         ("&lt;p&gt; &amp;amp; &#233;&#x41;&nbsp;x", ["<p> &amp; éA x"]),
+        pytest.param(f"&#{'9' * 5000};", ["\N{REPLACEMENT CHARACTER}"], id="overlong reference"),
         ("<title>t</title><SCRIPT>var t='</p>'</SCRIPT ><style>p{}</style><!-- <p>no -->yes", ["yes"]),
         ("""<div title="a > b" x='"'>1 < 2</div></div></p>tail<svg/>s""", ["1 < 2", "tails"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>d<hr>e<script>never closed", ["a", "b", "c", "d", "e"]),
@@ -75,6 +76,8 @@ def test_the_article_is_found_in_layouts_that_were_never_seen(spark, labeller):
             <div class="entry-content">{ARTICLE}<form><label>Mail</label><button>Send</button></form></div>
             <div class="comment-body"><p>{OTHER}</div><div style="display: none">{OTHER}</div></div>""",
         f"<div class=x1>{MENU}</div><div class=x2>{ARTICLE}</div><div class=x3><a>Terms</a> <a>Contact</a> 2031</div>",
+        f"<form><nav>{MENU}</nav><div class=sidebar-right><main>{ARTICLE}</main><aside>{OTHER}</aside></div></form>",
+        f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td><a>Terms</a> 2031</table>",
         ARTICLE,
     ]
     assert extracted(spark, labeller, htmls) == [EXPECTED] * len(htmls)
