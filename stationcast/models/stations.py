@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 from dataclasses import replace
-from itertools import islice
+from functools import partial, reduce
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,16 +13,23 @@ from stationcast.functions.sql import exprs
 from stationcast.models.base import Learner
 from stationcast.models.dataset import Dataset, Segment, read_segments
 from stationcast.models.linear import LinearForecaster
-from stationcast.models.passes import ROWS_PER_TASK
+from stationcast.models.passes import ROWS_PER_TASK, add
 from stationcast.models.scoring import forecast_segments
 from stationcast.models.store import MODEL_FIELDS, spec_of, to_record
-from stationcast.models.training import Fitted, fit_forecasters, fit_in_task
-from stationcast.operators import WindowSpec, union_periods
+from stationcast.models.training import (
+    Fitted,
+    fit_in_task,
+    is_finished,
+    journal_name,
+    next_task,
+    pack,
+    state_changes,
+    unpack,
+)
+from stationcast.operators import WindowSpec
 from stationcast.operators.lookup import Lookup
-from stationcast.session import arrow_schema, small_table
-from stationcast.storage import Folder, materialize
-
-STATIONS_PER_WAVE = 16
+from stationcast.session import arrow_schema
+from stationcast.storage import Folder, materialize, short_lived_scratch
 
 _FIT_FIELDS = (
     "station string, train_windows long, val_windows long, naive_loss double, "
@@ -47,13 +55,45 @@ def _fit_short(dataset: Dataset, learner: Learner) -> DataFrame:
     return dataset.only("train", "val").segments([learner.spec]).groupBy("station").applyInArrow(fit, _FIT_FIELDS)
 
 
-def _fit_long(dataset: Dataset, learner: Learner, folder: Folder) -> Iterator[DataFrame]:
-    series = dataset.series
-    stations = (row.station for row in series.select("station").distinct().orderBy("station").toLocalIterator())
-    while wave := list(islice(stations, STATIONS_PER_WAVE)):
-        own = replace(dataset, series=series.where(F.col("station").isin(wave)))
-        fits = fit_forecasters(own, dict.fromkeys(wave, learner), folder, by_station=True)
-        yield materialize(small_table(series.sparkSession, [_fit_record(*fit) for fit in fits.items()], _FIT_FIELDS))
+def _sum_by_station(learner: Learner, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The results of a pass, summed over each run of one station's segments."""
+    for station, segments in groupby(read_segments(batches), lambda segment: segment["station"].as_py()):
+        first = next(segments)
+        task = next_task(learner, unpack(first["state"].as_py()))
+        results = (task(list(segment.windows(learner.spec))) for segment in chain([first], segments))
+        yield pa.record_batch({"station": [station], "totals": [pack(reduce(add, results))]})
+
+
+def _train_one_pass(segments: DataFrame, states: DataFrame, learner: Learner) -> DataFrame:
+    def advance(own: pa.Table, sums: pa.Table) -> pa.Table:
+        if not len(sums):
+            return own
+        state, totals = unpack(own["state"][0].as_py()), reduce(add, (unpack(cell.as_py()) for cell in sums["totals"]))
+        state |= state_changes(learner, state, totals)
+        return pa.table({"station": own["station"], "state": [pack(state)], "finished": [is_finished(learner, state)]})
+
+    with_states = Lookup(states).attach(segments, F.expr(f"first_window DIV {ROWS_PER_TASK}")).where("NOT finished")
+    sums = with_states.mapInArrow(partial(_sum_by_station, learner), "station string, totals binary")
+    return states.groupBy("station").cogroup(sums.groupBy("station")).applyInArrow(advance, states.schema)
+
+
+def _fit_long(dataset: Dataset, learner: Learner, journal: Folder) -> DataFrame:
+    """Train all stations side by side. Their states are a table that each pass joins onto the segments and renews."""
+    schema = arrow_schema(_FIT_FIELDS)
+    segments = materialize(dataset.only("train", "val").segments([learner.spec]).sortWithinPartitions("station"))
+    untrained = {"state": F.lit(pack({})), "finished": F.lit(False)}
+    states = materialize(segments.select("station").distinct().withColumns(untrained))
+    for number in range(learner.epochs + 1):
+        if states.where("NOT finished").isEmpty():
+            break
+        with short_lived_scratch():
+            states = (journal / f"pass-{number}").write_once(partial(_train_one_pass, segments, states, learner))
+
+    def finish(own: pa.Table) -> pa.Table:
+        fitted = Fitted.from_state(learner, unpack(own["state"][0].as_py()))
+        return pa.Table.from_pylist([_fit_record(own["station"][0].as_py(), fitted)], schema)
+
+    return states.groupBy("station").applyInArrow(finish, _FIT_FIELDS)
 
 
 def fit_per_series(
@@ -61,14 +101,17 @@ def fit_per_series(
 ) -> DataFrame:
     """One row per station with windows: their numbers, the losses per epoch and, if it was trained, the model.
 
-    A station of at most ``single_task_rows`` is trained from start to end in one task. Longer ones
-    go through the same passes spread over the cluster, some at a time, with journals in ``folder``.
+    A station of at most ``single_task_rows`` is trained from start to end in one task. All longer
+    ones go through the same passes together, spread over the cluster and journalled in ``folder``.
     Either way the learner is given the same segments one by one, and so arrives at the same model.
     """
     short = f"n_rows <= {single_task_rows:d}"
     fits = _fit_short(replace(dataset, series=dataset.series.where(short)), learner)
     too_long = replace(dataset, series=dataset.series.where(f"NOT {short}"))
-    return fits if too_long.series.isEmpty() else union_periods([fits, *_fit_long(too_long, learner, folder)])
+    if too_long.series.isEmpty():
+        return fits
+    journal = folder / journal_name(f"NOT {short}", learner, dataset.size_and_identity(learner.spec.columns)[1])
+    return fits.unionByName(_fit_long(too_long, learner, journal))
 
 
 def _own_model(segment: Segment) -> LinearForecaster:

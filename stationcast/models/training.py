@@ -85,11 +85,13 @@ def _run_task(task: Task, first_pass: bool, share: Sequence[Windows]) -> Arrays:
     return reduce(add, map(task, parts)) | (_take_census(share) if first_pass else {})
 
 
-def _next_task(learner: Learner, state: Arrays) -> Task:
+def next_task(learner: Learner, state: Arrays) -> Task:
+    """What the next pass computes from any share of the windows."""
     return partial(_run_task, learner.task(state), not state)
 
 
-def _changes(learner: Learner, state: Arrays, totals: Arrays) -> Arrays:
+def state_changes(learner: Learner, state: Arrays, totals: Arrays) -> Arrays:
+    """What a pass with these summed results changes in the training state."""
     census = {} if state else {name: totals[name] for name in ("census", "dropped", "naive")}
     changes = learner.advance(state | census, totals)
     losses = np.array([np.mean(changes.get(name, np.nan)) for name in ("loss", "val_loss")])
@@ -98,7 +100,7 @@ def _changes(learner: Learner, state: Arrays, totals: Arrays) -> Arrays:
     return changes | census | {"start": losses, "history": np.zeros((0, 2))}
 
 
-def _is_finished(learner: Learner, state: Arrays) -> bool:
+def is_finished(learner: Learner, state: Arrays) -> bool:
     return bool(state) and (len(state["history"]) >= learner.epochs or bool(state.get("converged", False)))
 
 
@@ -109,11 +111,25 @@ def _windows(segments: Sequence[Segment], spec: WindowSpec) -> list[Windows]:
 def fit_in_task(learner: Learner, segments: Sequence[Segment]) -> Fitted:
     """Make all passes over a few segments at once, without going back to Spark."""
     share, state = _windows(segments, learner.spec), {}
-    while not _is_finished(learner, state):
-        state |= _changes(learner, state, _next_task(learner, state)(share))
+    while not is_finished(learner, state):
+        state |= state_changes(learner, state, next_task(learner, state)(share))
     return Fitted.from_state(learner, state)
 
 
+def pack(arrays: Arrays) -> bytes:
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    return content.getvalue()
+
+
+def unpack(content: bytes) -> Arrays:
+    return dict(np.load(io.BytesIO(content)))
+
+
+def journal_name(name: str, learner: Learner, data_identity: str) -> str:
+    return sha256(f"{name} {learner!r} {data_identity}".encode()).hexdigest()[:24]
+
+
 class _Journal:
     """The training state, stored as one small file per pass with what that pass changed."""
 
@@ -122,25 +138,19 @@ class _Journal:
         self._passes = min(len(folder.names()), most_passes)
         self.state: Arrays = {}
         for number in range(self._passes):
-            self.state |= np.load(io.BytesIO(folder.get(f"pass-{number}.npz")))
+            self.state |= unpack(folder.get(f"pass-{number}.npz"))
 
     def record(self, changes: Arrays) -> None:
-        content = io.BytesIO()
-        np.savez(content, **changes)
-        self._folder.put(f"pass-{self._passes}.npz", content.getvalue())
+        self._folder.put(f"pass-{self._passes}.npz", pack(changes))
         self._passes += 1
         self.state |= changes
 
 
-def _run_tasks(
-    tasks: Mapping[str, tuple[WindowSpec, Task]], by_station: bool, segments: Sequence[Segment]
-) -> dict[str, Arrays]:
+def _run_tasks(tasks: Mapping[str, tuple[WindowSpec, Task]], segments: Sequence[Segment]) -> dict[str, Arrays]:
     results = {}
     for spec in dict.fromkeys(spec for spec, _ in tasks.values()):
         share = _windows(segments, spec)
-        for name, (own_spec, task) in tasks.items():
-            if own_spec == spec:
-                results[name] = task([windows for windows in share if windows.station == name] if by_station else share)
+        results |= {name: task(share) for name, (own_spec, task) in tasks.items() if own_spec == spec}
     return results
 
 
@@ -148,28 +158,26 @@ def fit_forecasters(
     dataset: Dataset,
     learners: Mapping[str, Learner],
     folder: Folder,
-    by_station: bool = False,
     after_epoch: Callable[[str, int], None] = lambda name, epoch: None,
 ) -> dict[str, Fitted]:
     """Train several named models side by side; they share every pass over the data.
 
     Each model's journal lies in ``folder`` under a digest of its settings and the data, so a rerun
-    goes on from the last finished epoch if both are unchanged and starts afresh otherwise. With
-    ``by_station``, a model sees only the station it is named after. ``after_epoch`` is told the
-    name and number of every epoch once it is on record.
+    goes on from the last finished epoch if both are unchanged and starts afresh otherwise.
+    ``after_epoch`` is told the name and number of every epoch once it is on record.
     """
     specs = [learner.spec for learner in learners.values()]
     rows, signature = dataset.size_and_identity(sorted({col for spec in specs for col in spec.columns}))
     journals = {
-        name: _Journal(folder / sha256(f"{name} {learner!r} {signature}".encode()).hexdigest()[:24], learner.epochs + 1)
+        name: _Journal(folder / journal_name(name, learner, signature), learner.epochs + 1)
         for name, learner in learners.items()
     }
     with Shares(dataset.only(*_SPLITS), specs, rows) as shares:
-        while pending := [name for name in learners if not _is_finished(learners[name], journals[name].state)]:
-            tasks = {name: (learners[name].spec, _next_task(learners[name], journals[name].state)) for name in pending}
-            for name, totals in shares.run(partial(_run_tasks, tasks, by_station)).items():
+        while pending := [name for name in learners if not is_finished(learners[name], journals[name].state)]:
+            tasks = {name: (learners[name].spec, next_task(learners[name], journals[name].state)) for name in pending}
+            for name, totals in shares.run(partial(_run_tasks, tasks)).items():
                 journal = journals[name]
-                journal.record(_changes(learners[name], journal.state, totals))
+                journal.record(state_changes(learners[name], journal.state, totals))
                 if (epoch := len(journal.state["history"]) - 1) >= 0:
                     _log.info("%s, epoch %d: loss %.5f, validation %.5f", name, epoch, *journal.state["history"][epoch])
                     after_epoch(name, epoch)
