@@ -2,7 +2,8 @@
 
 A source first gives as many complete epochs as fit its target. For the rest, every document draws an exponential
 key divided by its quality, and documents are taken in the order of their keys until their words fill the target.
-Only sizes and keys are sorted: the outcome is one cut-off key per source, so texts never need to be shuffled.
+A long document that no longer fits is passed over for shorter ones among the next ``TOP_UP_WORDS`` words. Only sizes
+and keys are sorted: the outcome is a cut-off and a few more keys per source, so texts never need to be shuffled.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from stationcast.operators.lookup import Lookup
 from stationcast.operators.totals import with_total_before
 
 LEAST_QUALITY = 1e-6
+TOP_UP_WORDS = 50_000
 
 
 @dataclass(frozen=True)
@@ -90,18 +92,44 @@ def _attach(plan: Lookup, rows: DataFrame) -> DataFrame:
     return plan.attach(rows, spread=F.pmod(F.xxhash64("key"), F.lit(shuffle_partitions(rows.sparkSession))))
 
 
+def _first_fit(waiting: Column, gap: Column) -> Column:
+    """The keys of the (key, size) that fit into ``gap`` one after another, and of one more if that ends nearer."""
+
+    def offer(state: Column, document: Column) -> Column:
+        keys = F.array_append(state["keys"], document["key"])
+        accepted = F.struct((state["gap"] - document["size"]).alias("gap"), keys.alias("keys"))
+        return F.when(document["size"] <= state["gap"], accepted).otherwise(state)
+
+    def round_up(state: Column) -> Column:
+        skipped = F.filter(waiting, lambda document: ~F.array_contains(state["keys"], document["key"]))
+        smallest = F.array_min(F.transform(skipped, lambda document: F.array(document["size"], document["key"])))
+        is_nearer = smallest[0] < 2 * state["gap"]
+        return F.when(is_nearer, F.array_append(state["keys"], smallest[1])).otherwise(state["keys"])
+
+    nothing = F.struct(gap.alias("gap"), F.array().cast("array<double>").alias("keys"))
+    return F.aggregate(waiting, nothing, offer, round_up)
+
+
 def _plan(sizes: DataFrame, mixture: Mixture) -> Lookup:
-    """``_targets`` with the largest key that is drawn: that of the document which brings the source nearest."""
+    """``_targets`` with the ``cutoff`` up to which all keys are drawn, and the later keys that ``top_up`` the rest."""
     targets = Lookup(_targets(sizes, mixture), ["source_key"])
     worded = sizes.where("size > 0").select("source_key", "key", "size")
-    queue = with_total_before(worded, ["source_key"], ["key"], "size")
-    drawn = _attach(targets, queue).where(F.col("before") + F.col("size") / 2 <= F.col("remainder"))
-    cutoffs = drawn.groupBy("source_key").agg(F.max("key").alias("cutoff"))
-    return Lookup(targets.table.join(cutoffs, "source_key", "left"), ["source_key"])
+    queue = _attach(targets, with_total_before(worded, ["source_key"], ["key"], "size"))
+    fits = F.col("before") + F.col("size") <= F.col("remainder")
+    # Every document here has a word at least, so at most TOP_UP_WORDS of a source are gathered.
+    waiting = F.sort_array(F.collect_list(F.when(~fits, F.struct("key", "size"))))
+    gap = F.max("remainder") - F.min(F.when(~fits, F.col("before")))
+    drawn = (
+        queue.where(F.col("before") < F.col("remainder") + TOP_UP_WORDS)
+        .groupBy("source_key")
+        .agg(F.max(F.when(fits, F.col("key"))).alias("cutoff"), _first_fit(waiting, gap).alias("top_up"))
+    )
+    return Lookup(targets.table.join(drawn, "source_key", "left"), ["source_key"])
 
 
 def _copies() -> Column:
-    return F.col("epochs") + F.when(F.col("key") <= F.col("cutoff"), 1).otherwise(0)
+    drawn = (F.col("key") <= F.col("cutoff")) | F.array_contains("top_up", F.col("key"))
+    return F.col("epochs") + F.when(drawn, 1).otherwise(0)
 
 
 def mixture_shares(docs: DataFrame, mixture: Mixture = Mixture(), quality: Column | None = None) -> DataFrame:
