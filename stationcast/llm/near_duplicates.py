@@ -124,7 +124,7 @@ def _neighbourhoods(distinct_sets: DataFrame) -> DataFrame:
     """(pivot, id, room) for every member of a bucket with company; the pivot is the bucket's smallest id."""
     entries = distinct_sets.select("id", "room", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("members"))
-    return entries.join(buckets.where("members > 1"), "band").select("pivot", "id", "room").distinct()
+    return entries.join(stored(buckets.where("members > 1")), "band").select("pivot", "id", "room").distinct()
 
 
 def _blocks(room: Column, similarity: Similarity) -> Column:
@@ -143,7 +143,7 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     placed = stored(placed.select("pivot", "id", "room", F.coalesce("root", "id").alias("root")))
     sizes = placed.groupBy("pivot", "root").count()
     spans = sizes.groupBy("pivot").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("n"))
-    divided = placed.join(spans.where("n > 1"), "pivot")
+    divided = placed.join(stored(spans.where("n > 1")), "pivot")
     return divided.select("main", "id", "room", (F.col("root") != F.col("main")).alias("outside")).distinct()
 
 
@@ -173,7 +173,7 @@ def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     outer, inner, draw = F.col("n_outer"), F.col("n_inner"), F.xxhash64("id")
     block = F.when(outside, F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     partners = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
-    copies = members.join(shapes.where(outer > 0), "main").select(
+    copies = members.join(stored(shapes.where(outer > 0)), "main").select(
         "main", "id", block.alias("block"), F.explode(partners).alias("partner")
     )
     tile = F.xxhash64("main", F.least("block", "partner"), F.greatest("block", "partner"))
@@ -183,8 +183,8 @@ def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _components_of_sets(distinct_sets: DataFrame, all_texts: DataFrame, similarity: Similarity) -> DataFrame:
     neighbours = stored(_neighbourhoods(distinct_sets))
     sizes = neighbours.groupBy("pivot").agg(_blocks(F.col("room"), similarity).alias("blocks"))
-    members = stored(neighbours.join(sizes, "pivot"))
-    wanted = distinct_sets.join(members, "id", "semi")
+    members = neighbours.join(stored(sizes), "pivot")
+    wanted = distinct_sets.join(neighbours, "id", "semi")
     texts = stored(all_texts.join(wanted, ROW_KEY, "semi").dropDuplicates(ROW_KEY).select("id", "text"))
     components = connected_components(_links_within(_dealt_tiles(members), texts, similarity))
 
@@ -204,7 +204,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         signatures = stored(_signatures(texts, similarity))
         filled = signatures.where("n_shingles > 0")
         equal = filled.groupBy("high", "low").agg(F.min("id").alias("node"), F.count("*").alias("n")).where("n > 1")
-        copies = stored(filled.join(equal, ["high", "low"]).where("id != node").select("id", "node"))
+        copies = stored(filled.join(stored(equal), ["high", "low"]).where("id != node").select("id", "node"))
         components = _components_of_sets(filled.join(copies, "id", "anti"), texts, similarity)
         of_copies = copies.join(components, "node", "left").select("id", F.coalesce("root", "node").alias("root"))
         roots = of_copies.union(components.select("node", "root"))
