@@ -8,6 +8,7 @@ sequences part at an edit and soon meet again, so few edits give a small Hamming
 import numpy as np
 
 from stationcast.llm.batches import enumerate_groups
+from stationcast.llm.words import HashFilter
 
 STEPS_PER_SYMBOL = 1.75
 TABLES_PER_WALK = 4
@@ -27,10 +28,7 @@ class CgkTables:
         keys = np.concatenate([self._keys(chunk) for _, chunk in self._chunks(windows)], axis=1)
         order = np.argsort(keys, axis=None)
         self.keys, self.labels = keys.ravel()[order], labels[order % len(labels)].astype(np.int32)
-        # Nearly all lookups find nothing; a table of leading bits tells so without a search.
-        self.shift = np.uint64(60 - len(self.keys).bit_length())
-        self.occupied = np.zeros(1 << (64 - int(self.shift)), bool)
-        self.occupied[self.keys >> self.shift] = True
+        self.filter = HashFilter(self.keys)
 
     def embed(self, windows: np.ndarray) -> np.ndarray:
         """The embeddings of rows of 32-bit symbols, by step, walk and row. Past its end a row reads as ones."""
@@ -57,7 +55,7 @@ class CgkTables:
         pairs = [np.zeros(0, np.int64)]
         for first_row, chunk in self._chunks(windows):
             keys = self._keys(chunk).ravel()
-            asked = np.flatnonzero(self.occupied[(keys >> self.shift).view(np.int64)])
+            asked = np.flatnonzero(self.filter.may_hold(keys))
             low, high = (np.searchsorted(self.keys, keys[asked], side) for side in ("left", "right"))
             hit, place = enumerate_groups(high - low)
             pairs.append(np.unique((first_row + asked[hit] % len(chunk)) << 32 | self.labels[low[hit] + place]))

@@ -1,12 +1,13 @@
 """Finding benchmark items in documents, also where words were changed, added or left out.
 
 Items of about one length share a set of CGK tables. Every window of that length in a document is a query, and each
-collision is confirmed by the exact edit distance to the whole item. The corpus is scanned and never shuffled.
+collision is confirmed by the exact edit distance to the whole item. A benchmark whose measured size fits one index
+is looked for in a single scan. A larger one takes a scan per index, and the findings are joined back.
 """
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,14 +19,14 @@ from pyspark.sql import functions as F
 from stationcast.llm.batches import enumerate_groups, offsets_of
 from stationcast.llm.cgk import CgkTables
 from stationcast.llm.edit_distance import best_match
-from stationcast.llm.frames import map_texts
-from stationcast.llm.words import split_terms, window_hashes
+from stationcast.llm.frames import ROW_KEY, map_texts, row_key, stored, whole_row
+from stationcast.llm.words import HashFilter, split_terms, window_hashes
+from stationcast.operators import union_periods
 
 _FIELDS = ("item_id", "edits", "first_word", "n_words")
 _MATCHES = f"array<struct<{', '.join(f'{name}: long' for name in _FIELDS)}>>"
 _LENGTH_RATIO = 1.2
 _GRAM_WORDS = (2, 3)
-_GRAM_TABLE_BITS = 22
 _WINDOW_CELLS = 1 << 21
 _RECALL_TRIALS = 500
 _WALK_COUNTS = (16, 24, 32, 48, 64, 96, 128, 192, 256)
@@ -45,7 +46,7 @@ class Overlap:
     edit_rate: float = 0.2
     min_words: int = 8
     recall: float = 0.995
-    index_bytes: int = 1 << 18
+    index_bytes: int = 1 << 21
     seed: int = 0
 
     def __post_init__(self):
@@ -73,8 +74,8 @@ class _Sequences:
         inside = places < self.first[self.owners(starts) + 1][:, None]
         return np.where(inside, self.hashes.take(places, mode="clip"), 1).astype(np.uint32)
 
-    def grams(self, width: int) -> np.ndarray:
-        return (window_hashes(self.hashes, width) >> (64 - _GRAM_TABLE_BITS)).view(np.int64)
+    def grams(self) -> list[np.ndarray]:
+        return [window_hashes(self.hashes, width) for width in _GRAM_WORDS]
 
 
 def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
@@ -94,9 +95,7 @@ class BenchmarkIndex:
         self.edits = np.floor(self.lengths * overlap.edit_rate + 1e-9).astype(np.int64)
         classes = np.floor(np.log(self.lengths) / math.log(_LENGTH_RATIO))
         self.classes = [np.flatnonzero(classes == value) for value in np.unique(classes)]
-        self.known_grams = np.zeros(1 << _GRAM_TABLE_BITS, bool)
-        for width in _GRAM_WORDS:
-            self.known_grams[self.items.grams(width)] = True
+        self.known_grams = HashFilter(np.concatenate(self.items.grams()))
 
         random = np.random.default_rng(overlap.seed)
         originals = random.integers(len(items), size=_RECALL_TRIALS)
@@ -136,7 +135,7 @@ class BenchmarkIndex:
         """The first word of each colliding window, and the item that it collides with."""
         padding = (1, (self.lengths + self.edits).max() + max(_GRAM_WORDS))
         known_before = [
-            np.cumsum(np.pad(self.known_grams[texts.grams(width)], padding), dtype=np.int32) for width in _GRAM_WORDS
+            np.cumsum(np.pad(self.known_grams.may_hold(grams), padding), dtype=np.int32) for grams in texts.grams()
         ]
         hits = [np.zeros((2, 0), np.int64)]
         for members, tables in zip(self.classes, self.tables, strict=True):
@@ -173,11 +172,8 @@ class BenchmarkIndex:
         return pa.array([list(of_text.values()) for of_text in found], row_type)
 
 
-def benchmark_indexes(benchmark: DataFrame, overlap: Overlap = Overlap()) -> list[BenchmarkIndex]:
-    """The items (item_id, text) in as many indexes of bounded size as their measured size calls for."""
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
-    parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / overlap.index_bytes)
-    indexes = []
+def _indexes(items: DataFrame, parts: int, overlap: Overlap) -> Iterator[BenchmarkIndex]:
+    """An index of each part of the items, built only when the one before it has been used."""
     for part in range(parts):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         table = table.sort_by([("item_id", "ascending"), ("text", "ascending")])
@@ -185,25 +181,34 @@ def benchmark_indexes(benchmark: DataFrame, overlap: Overlap = Overlap()) -> lis
         hashes, spans = words.hashes(), list(pairwise(words.first))
         if len(usable := np.flatnonzero(words.counts >= overlap.min_words)):
             sequences = [hashes[slice(*spans[item])] for item in usable]
-            indexes.append(BenchmarkIndex(table["item_id"].take(usable).to_pylist(), sequences, overlap))
-    return indexes
+            yield BenchmarkIndex(table["item_id"].take(usable).to_pylist(), sequences, overlap)
 
 
-def _matches(benchmark: DataFrame, overlap: Overlap) -> Column:
-    parts = [map_texts("text", index.matches, _MATCHES) for index in benchmark_indexes(benchmark, overlap)]
-    return F.sort_array(F.concat(F.array().cast(_MATCHES), *parts))
+def _rows_and_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
+    parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / overlap.index_bytes)
+    searches = (map_texts("text", index.matches, _MATCHES) for index in _indexes(items, parts, overlap))
+    nothing = F.array().cast(_MATCHES)
+    if parts <= 1:
+        return docs.select(whole_row(), F.sort_array(F.array_distinct(next(searches, nothing))).alias("matches"))
+    found = [stored(docs.select(*row_key(), F.explode(search).alias("match"))) for search in searches]
+    matches = union_periods(found or [docs.select(*row_key(), F.explode(nothing).alias("match"))])
+    by_text = matches.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("match")).alias("matches"))
+    rows = docs.select(*row_key(), whole_row()).join(by_text, ROW_KEY, "left")
+    return rows.select("row", F.coalesce("matches", nothing).alias("matches"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """``docs`` with ``matches``: (item_id, edits, first_word, n_words) for each item that the text holds.
+    """``docs`` with ``matches``: (item_id, edits, first_word, n_words) for each item (item_id, text) that it holds.
 
-    Of equally close passages the first is reported. Each row is judged by its whole text alone, so ids may be null
-    and rows may repeat. Null and empty texts hold nothing; null and empty items are in nothing; a repeated item
-    counts once. A column already named ``matches`` is replaced.
+    Of equally close passages the first is reported. Each row is judged by its whole text alone, however long, so
+    ids may be null and rows may repeat. Null and empty texts hold nothing; null and empty items are in nothing; a
+    repeated item counts once. A column already named ``matches`` is replaced. Either table may be empty.
     """
-    return docs.withColumn("matches", _matches(benchmark, overlap))
+    row = F.col("row").withField("matches", F.col("matches"))
+    return _rows_and_matches(docs, benchmark, overlap).select(row.alias("row")).select("row.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_benchmark_items`` finds nothing."""
-    return docs.where(F.size(_matches(benchmark, overlap)) == 0)
+    return _rows_and_matches(docs, benchmark, overlap).where(F.size("matches") == 0).select("row.*")

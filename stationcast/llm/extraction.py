@@ -136,6 +136,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     """``pages`` with the main ``text`` of ``html`` and its ``n_chars``, which replace columns of those names.
 
     Null or empty HTML, and a page without an article, give an empty text. Broken markup is read as far as it goes.
-    Every row is read whole and on its own, so ids and URLs may be null and rows may repeat.
+    Every row is read whole, however long, and on its own, so ids and URLs may be null and rows may repeat. An empty
+    table stays empty.
     """
     return pages.withColumn("text", labeller.main_text()).withColumn("n_chars", F.length("text").cast("long"))

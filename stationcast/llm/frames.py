@@ -79,7 +79,7 @@ def bounded_sample(df: DataFrame, size: int, key: Sequence[str], stratum: str |
     """At most ``size`` rows, the same on every run, shared equally among the values of ``stratum``.
 
     Rows are thinned in the scan by a hash of ``key``, so only about ``size`` of them ever move. ``stratum`` must
-    be a non-null class label: one count per value comes to the driver.
+    be a non-null class label: one count per value is collected.
     """
     label = F.col(stratum) if stratum else F.lit("all")
     counts = df.groupBy(label).count().collect()

@@ -170,8 +170,8 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageC
 def identify_language(docs: DataFrame, model: LanguageCode) -> DataFrame:
     """``docs`` with the fields of ``LanguageCode.predict``, which replace columns of those names.
 
-    Every row is judged from its whole text alone, so ids may be null and rows may repeat. A tie goes to the language
-    that sorts first.
+    Every row is judged from its whole text alone, however long, so ids may be null and rows may repeat. Null and
+    empty texts are ``und``. A tie goes to the language that sorts first. An empty table stays empty.
     """
     return with_fields(docs, model.predict())
 

@@ -73,7 +73,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     lowest.
 
     Null and blank texts have no licence and null terms. Rows that share an id, a null one too, are one document.
-    Other columns are ignored.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     known = small_table(docs.sparkSession, known_licenses(), KNOWN_SCHEMA) if known is None else known
     forms = known.select("license", "terms", F.explode(F.array(canonical_form(F.col("text")))).alias("form"))

@@ -138,7 +138,7 @@ def mixture_shares(docs: DataFrame, mixture: Mixture = Mixture(), quality: Colum
     ``quality`` weighs the draw and is ``prose_quality`` by default; where it is null, NaN or not positive it counts
     as ``LEAST_QUALITY``. Documents are taken whole, so a source misses its target by at most half a document. A null
     text has no words and a null source is a source. Keys come from the seed, the id and the text, so reruns agree
-    and the copies of a repeated row are drawn together. Other columns are ignored.
+    and the copies of a repeated row are drawn together. Other columns are ignored, and an empty table gives no rows.
     """
     sizes = _sizes(docs, quality, mixture)
     taken = (_copies() * F.col("size")).alias("taken")
@@ -147,7 +147,7 @@ def mixture_shares(docs: DataFrame, mixture: Mixture = Mixture(), quality: Colum
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), quality: Column | None = None) -> DataFrame:
-    """The mix of ``mixture_shares`` itself: each row once per copy, numbered from 0 in a column ``epoch``."""
+    """The mix of ``mixture_shares`` itself: each row once per copy, counted in a new or replaced column ``epoch``."""
     plan = _plan(_sizes(docs, quality, mixture), mixture)
     rows = _attach(plan, docs.select(whole_row(), _source_key(), _sampling_key(quality, mixture)))
     repeated = rows.select("row", F.posexplode(F.array_repeat(F.lit(0), _copies().cast("int"))))

@@ -220,6 +220,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Words are split at ASCII white space, with A-Z lower-cased. A text with fewer words than a shingle is one
     shingle; a null or blank text has none and is linked with nothing. An id names one document: of several rows
     with the same id, the one with most shingles counts. Rows without an id get no result. Other columns are ignored.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     groups = _groups(docs, similarity)
     return groups.selectExpr("id AS doc_id", "n_shingles", "component_id", "id = component_id AS kept")

@@ -141,7 +141,7 @@ def nearest_neighbours(
     Both sides have ``vec_id`` and ``embedding``; other columns are ignored. Scores are in double precision, ties go
     to the smaller id, and with ``skip_own`` a query never finds its own id. Rows without an id, and vectors that are
     null, empty, zero or hold a null or non-finite component, take no part. Vectors meet only those of their own
-    length. A repeated id counts once, with its smallest vector.
+    length. A repeated id counts once, with its smallest vector. If either side is empty there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from stationcast.llm.batches import run_bounds, text_pieces
 from stationcast.llm.fitting import descend, sigmoid
 from stationcast.llm.frames import bounded_sample, map_texts, stored
-from stationcast.llm.words import split_terms
+from stationcast.llm.words import HashFilter, split_terms
 from stationcast.storage import short_lived_scratch
 
 STEM_BYTES = (4, 6)
 _TEXT_BITS = 16
-_FILTER_BITS = 20
 _BATCH_ROWS = 512
 
 
@@ -56,10 +55,9 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def term_presence(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
     """Which of the sorted term hashes in ``vocabulary`` each text holds."""
     present = np.zeros((len(texts), len(vocabulary)), bool)
-    likely = np.zeros(1 << _FILTER_BITS, bool)
-    likely[vocabulary % len(likely)] = True
+    likely = HashFilter(vocabulary << _TEXT_BITS)
     for owners, terms in _terms(texts):
-        asked = np.flatnonzero(likely[terms.view(np.int64) & len(likely) - 1])
+        asked = np.flatnonzero(likely.may_hold(terms << _TEXT_BITS))
         columns = np.searchsorted(vocabulary, terms[asked])
         known = vocabulary.take(columns, mode="clip") == terms[asked]
         present[owners[asked[known]], columns[known]] = True
@@ -162,6 +160,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     """``docs`` with ``score`` and ``predicted`` (1 from a score of 0.5), which replace columns of those names.
 
-    Every row is scored from its whole text alone, so ids may be null and rows may repeat.
+    Every row is scored from its whole text alone, however long, so ids may be null and rows may repeat. Null and
+    empty texts score like a text without known terms. An empty table stays empty.
     """
     return docs.withColumn("score", model.score()).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -70,7 +70,8 @@ def judge_urls(
     ``edges`` (src, dst) are by default the hyperlinks in ``html`` and the ties between hosts and their domains.
 
     A null URL, or one without ``://``, has an empty host and path, takes no part in the graph and is allowed. Null
-    HTML has no links. Every row gets a verdict, also with a null or repeated id; other columns are ignored.
+    HTML has no links. Every row gets a verdict, also with a null or repeated id; other columns are ignored. HTML of
+    any length is read whole. Without pages there are no rows, and without rules every page is allowed.
     """
     ruled = stored(apply_rules(pages, rules))
     shares = [

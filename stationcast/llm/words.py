@@ -36,6 +36,20 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
+class HashFilter:
+    """Tells quickly that a 64-bit hash is not among some known ones. It errs on about one in fifty of the others."""
+
+    def __init__(self, known: np.ndarray):
+        self._shift = np.uint64(64 - max(len(known).bit_length() + 5, 20))
+        marked = np.zeros(1 << (64 - int(self._shift)), bool)
+        marked[known >> self._shift] = True
+        self._bits = np.packbits(marked, bitorder="little")
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        places = (hashes >> self._shift).view(np.int64)
+        return (self._bits[places >> 3] >> (places.astype(np.uint8) & 7) & 1).view(bool)
+
+
 @dataclass(frozen=True)
 class Words:
     """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has the words ``first[t]`` up to ``first[t + 1]``.

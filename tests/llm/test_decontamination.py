@@ -1,11 +1,12 @@
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationcast.llm.cgk import CgkTables
-from stationcast.llm.decontamination import Overlap, benchmark_indexes, drop_contaminated, find_benchmark_items
+from stationcast.llm.decontamination import Overlap, drop_contaminated, find_benchmark_items
 from stationcast.llm.edit_distance import best_match
 from tests.llm.corpora import documents, prose, text, with_clashing_columns
 
@@ -66,12 +67,12 @@ def test_edited_items_are_found_with_the_distance_that_brute_force_gives(spark):
     assert all(distance > 1 for _, _, distance in expected - found)
 
 
-def test_matches_are_placed_in_long_texts_and_across_several_indexes(spark):
-    overlap = Overlap(index_bytes=2500)
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(index_bytes=2500)], ids=["one index", "three indexes"])
+def test_matches_are_placed_in_long_texts(spark, overlap):
     content = text(ITEMS[3], prose(99, 200_000), [", ".join(ITEMS[7]).upper()], ITEMS[3], ITEMS[12])
-    (row,) = find_benchmark_items(documents(spark, [(1, content)]), benchmark(spark), overlap).collect()
-    assert len(benchmark_indexes(benchmark(spark), overlap)) == 3
-    assert row.matches == [(3, 0, 0, 19), (7, 0, 200_019, 31), (12, 0, 200_069, 46)]
+    docs = documents(spark, [(1, content), (1, content), (1, "clean"), (None, None)])
+    found = sorted(row.matches for row in find_benchmark_items(docs, benchmark(spark), overlap).collect())
+    assert found == [[], []] + [[(3, 0, 0, 19), (7, 0, 200_019, 31), (12, 0, 200_069, 46)]] * 2
 
 
 def test_odd_rows_items_and_columns_pass_unharmed(spark):

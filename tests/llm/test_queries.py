@@ -56,3 +56,14 @@ def test_every_page_gives_the_text_of_its_article_element(spark, data_dir):
     for row in beside(spark, data_dir, queries.html_extraction, "pages", "page_id"):
         article = re.sub("<[^>]*>", " ", re.search("<article>(.*)</article>", row.html, re.DOTALL)[1])
         assert row.text == " ".join(html.unescape(article).split())
+
+
+@pytest.mark.parametrize(
+    ("query", "python_steps"),
+    [(queries.benchmark_decontamination, 1), (queries.language_id, 1), (queries.license_scan, 0)],
+)
+def test_scans_read_only_the_text_and_hand_it_to_python_once_at_most(spark, data_dir, capsys, query, python_steps):
+    query(spark, data_dir).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"apply\(|MapInArrow|BatchEvalPython", plan)) == python_steps
+    assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
