@@ -14,11 +14,15 @@ _STEPS_BETWEEN_CHECKS = 4
 
 @dataclass(frozen=True)
 class Propagation:
-    """Personalised PageRank stops after ``max_steps``, or once no score still moves by more than ``tolerance``."""
+    """Personalised PageRank stops after ``max_steps``, or once no score still moves by more than ``tolerance``.
+
+    A host's edges are joined in parts of about ``edges_per_part``, so that a hub is shared among many tasks.
+    """
 
     damping: float = 0.85
     max_steps: int = 20
     tolerance: float = 1e-3
+    edges_per_part: int = 100_000
 
 
 def lower_ascii(text: Column) -> Column:
@@ -55,19 +59,26 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, propagation: Propa
     A host has its seed score plus ``damping`` times what its predecessors share out equally among their edges. So
     scores are in units of one seed, whatever the size of the graph, and a host that no seed reaches has no row.
     """
-    degrees = stored(edges.groupBy("walk", "src").count())
-    share = (propagation.damping / F.col("count")).alias("share")
-    shares = stored(edges.join(degrees, ["walk", "src"]).select("walk", F.col("src").alias("host"), "dst", share))
+    parts = F.ceil(F.col("count") / propagation.edges_per_part).alias("parts")
+    edges = edges.withColumnRenamed("src", "host")
+    degrees = stored(edges.groupBy("walk", "host").count().select("*", parts))
+    part = F.pmod(F.xxhash64("dst"), F.col("parts")).alias("part")
+    parted = stored(edges.join(degrees, ["walk", "host"]).select("walk", "host", part, "dst"))
     scores = seeds = stored(seeds.where("score > 0").select("walk", "host", "score"))
 
-    def summed(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("walk", "host").agg(F.sum("score").alias("score"))
+    def passed_on(current: DataFrame) -> DataFrame:
+        share = (F.col("score") * propagation.damping / F.col("count")).alias("share")
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        shares = current.join(degrees, ["walk", "host"]).select("walk", "host", share, every_part)
+        return shares.join(parted, ["walk", "host", "part"]).select("walk", "dst", "share")
+
+    def summed(terms: DataFrame) -> DataFrame:
+        return terms.groupBy("walk", "host").agg(F.sum("score").alias("score"))
 
     for done in range(0, propagation.max_steps, _STEPS_BETWEEN_CHECKS):
         earlier = scores
         for _ in range(min(_STEPS_BETWEEN_CHECKS, propagation.max_steps - done)):
-            passed_on = scores.join(shares, ["walk", "host"]).selectExpr("walk", "dst", "score * share")
-            scores = summed(seeds.union(passed_on))
+            scores = summed(seeds.union(passed_on(scores)))
         scores = stored(scores)
         changes = summed(scores.union(earlier.selectExpr("walk", "host", "-score")))
         if (changes.agg(F.max(F.abs("score"))).first()[0] or 0) <= propagation.tolerance:

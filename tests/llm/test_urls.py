@@ -64,7 +64,7 @@ def test_reputation_solves_the_pagerank_equations(spark):
     rows = host_reputation(
         documents(spark, [(str(src), str(dst)) for src, dst in edges] * 2, "src string, dst string"),
         documents(spark, seeds, "host string, trust double, distrust double"),
-        Propagation(damping=0.5, max_steps=12),
+        Propagation(damping=0.5, max_steps=12, edges_per_part=3),
     ).collect()
     found = np.zeros((size, 2))
     found[[int(row.host) for row in rows]] = [row[1:] for row in rows]
