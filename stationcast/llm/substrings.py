@@ -110,14 +110,14 @@ def _matchable_segments(texts: DataFrame, window: int, anchor: int) -> DataFrame
     """Every segment that shares its anchor with another one or repeats a window of its own."""
     segments = stored(texts.mapInArrow(partial(_cut_segments, window=window, anchor=anchor), _SEGMENTS))
     uses = segments.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("periodic").cast("long")).alias("uses"))
-    return segments.drop("periodic").join(uses.where("uses > 1"), "anchor", "semi")
+    return segments.drop("periodic").join(stored(uses.where("uses > 1")), "anchor", "semi")
 
 
 def _distinct_segments(occurrences: DataFrame, crowded_anchor: int) -> DataFrame:
     """Each different segment once, with its number of copies and one place to read its words from."""
     place = F.min(F.struct(*ROW_KEY, "start", "length")).alias("place")
-    distinct = occurrences.groupBy(*_SEGMENT).agg(F.sum("copies").alias("copies"), place)
-    crowds = distinct.groupBy("anchor").count().where(F.col("count") > crowded_anchor)
+    distinct = stored(occurrences.groupBy(*_SEGMENT).agg(F.sum("copies").alias("copies"), place))
+    crowds = stored(distinct.groupBy("anchor").count().where(F.col("count") > crowded_anchor))
     return distinct.join(crowds, "anchor", "left").select(
         F.monotonically_increasing_id().alias("segment_id"),
         *_SEGMENT,
