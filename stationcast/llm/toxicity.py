@@ -21,6 +21,8 @@ from stationcast.storage import short_lived_scratch
 STEM_BYTES = (4, 6)
 _TEXT_BITS = 16
 _BATCH_ROWS = 512
+# Chance alone gives this log-likelihood ratio to about one term in a million.
+_CLEAR_EVIDENCE = 12
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,8 @@ class Training:
     """The model is fitted on at most ``sample_rows`` labelled documents, each reduced to one bit per term.
 
     Its terms are the ``telling_terms`` that go with the label most clearly on their own, and the ``common_terms``
-    most frequent ones, which may matter only in company. The penalties pull weights, and whole vectors, to zero.
+    most frequent ones, which may matter only in company. The penalties pull weights, and whole vectors, to zero;
+    weights the more, the weaker their term's evidence. Toxic and clean texts weigh the same in all.
     """
 
     sample_rows: int = 20_000
@@ -36,7 +39,7 @@ class Training:
     common_terms: int = 256
     factors: int = 4
     steps: int = 600
-    weight_penalty: float = 0.4
+    weight_penalty: float = 0.15
     factor_penalty: float = 4.0
     seed: int = 0
 
@@ -102,36 +105,47 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"term": terms[bounds[:-1]].view(np.int64), "texts": np.diff(bounds), "toxic": toxic})
 
 
-def _vocabulary(sample: DataFrame, training: Training) -> np.ndarray:
-    """The terms to learn, chosen in Spark by the chi-square of their presence against the label, and by frequency."""
-    rows, toxic_share = sample.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
+def _vocabulary(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The terms to learn, and for each the log-likelihood ratio that it is more frequent in toxic texts."""
+    toxic_share = sample.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
     partial_counts = sample.mapInArrow(_count_terms, "term long, texts long, toxic long")
     counts = partial_counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    counts = stored(counts.where("texts > 1"))
-    texts, excess = F.col("texts"), F.col("toxic") - F.col("texts") * toxic_share
-    chi_square = F.try_divide(excess**2 * rows, texts * (rows - texts) * toxic_share * (1 - toxic_share))
-    telling = counts.where(chi_square > 0).orderBy(chi_square.desc(), "term").limit(training.telling_terms)
+    texts, toxic = F.col("texts"), F.col("toxic")
+
+    def surprise(seen: Column, share: float) -> Column:
+        return F.coalesce(seen * F.log(F.try_divide(seen, texts * share)), F.lit(0.0))
+
+    ratio = surprise(toxic, toxic_share) + surprise(texts - toxic, 1 - toxic_share)
+    evidence = F.when(toxic > texts * toxic_share, ratio).otherwise(0.0)
+    counts = stored(counts.where(texts > 1).withColumn("evidence", evidence))
+    telling = counts.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(training.telling_terms)
     common = counts.orderBy(texts.desc(), "term").limit(training.common_terms)
-    return np.unique(telling.union(common).toArrow()["term"].to_numpy()).view(np.uint64)
+    chosen = telling.union(common).toArrow()
+    terms, rows = np.unique(chosen["term"].to_numpy(), return_index=True)
+    return terms.view(np.uint64), chosen["evidence"].to_numpy()[rows]
 
 
-def _fit(vocabulary: np.ndarray, packed: np.ndarray, toxic: np.ndarray, training: Training) -> FactorizationMachine:
+def _fit(
+    vocabulary: np.ndarray, evidence: np.ndarray, packed: np.ndarray, toxic: np.ndarray, training: Training
+) -> FactorizationMachine:
     random = np.random.default_rng(training.seed)
-    prior = np.log([(toxic.sum() + 1) / (len(toxic) - toxic.sum() + 2)], dtype=np.float32)
     factors = random.normal(0, 0.05, (len(vocabulary), training.factors)).astype(np.float32)
-    model = FactorizationMachine(vocabulary, prior, np.zeros(len(vocabulary), np.float32), factors)
+    bias = np.log([1 / 2], dtype=np.float32)
+    model = FactorizationMachine(vocabulary, bias, np.zeros(len(vocabulary), np.float32), factors)
+    classes = [np.flatnonzero(toxic == label) for label in np.unique(toxic)]
+    doubt = np.clip(evidence / _CLEAR_EVIDENCE, 0.25, 1) ** -2
 
     def gradients() -> list[np.ndarray]:
-        rows = random.integers(len(toxic), size=_BATCH_ROWS)
+        rows = np.concatenate([random.choice(members, _BATCH_ROWS // len(classes)) for members in classes])
         present = np.unpackbits(packed[rows], axis=1, count=len(vocabulary)).astype(np.float32)
         of_bias, of_weights, of_factors = model.gradients(present, toxic[rows])
         lengths = np.linalg.norm(factors, axis=1, keepdims=True)
-        of_weights += training.weight_penalty / len(toxic) * model.weights / (np.abs(model.weights) + 0.01)
+        of_weights += training.weight_penalty * doubt / len(toxic) * model.weights / (np.abs(model.weights) + 0.01)
         of_factors += training.factor_penalty / len(toxic) * factors / (lengths + 0.01)
         return [of_bias, of_weights, of_factors]
 
-    if len(toxic):
-        descend([model.bias, model.weights, factors], gradients, training.steps, rates=[0.1, 0.1, 0.02])
+    if classes:
+        descend([model.bias, model.weights, factors], gradients, training.steps, rates=[0.1, 0.15, 0.02])
     return model
 
 
@@ -146,7 +160,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         chosen = bounded_sample(stored(marks.join(docs, "doc_id", "semi")), training.sample_rows, ["doc_id"])
         examples = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
         sample = stored(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-        vocabulary = _vocabulary(sample, training)
+        vocabulary, evidence = _vocabulary(sample, training)
 
         def pack(texts: pa.Array) -> pa.Array:
             return pa.array(map(bytes, np.packbits(term_presence(texts, vocabulary), axis=1)), pa.binary())
@@ -154,7 +168,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         rows = sample.select("doc_id", "toxic", map_texts("text", pack, "binary").alias("bits")).toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
     packed = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(len(rows), -(-len(vocabulary) // 8))
-    return _fit(vocabulary, packed, rows["toxic"].to_numpy().astype(np.float32), training)
+    return _fit(vocabulary, evidence, packed, rows["toxic"].to_numpy().astype(np.float32), training)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
