@@ -5,6 +5,8 @@ loss-weighted (Escalera, Pujol and Radeva, 2010): a language weighs each bit by
 own training texts, so wrong or useless bits are outvoted.
 """
 
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.batches import enumerate_groups, list_array, offsets_of
+from stationcast.llm.batches import text_pieces
 from stationcast.llm.fitting import descend, sigmoid
 from stationcast.llm.frames import bounded_sample, map_texts, with_fields
 from stationcast.llm.words import is_letter_byte, text_bytes
@@ -26,6 +28,7 @@ _LETTER = r"\p{L}"
 _PREDICTION = "lang_pred string, score double, ambiguous boolean"
 _MOST_FOR_EXHAUSTIVE_CODE = 6
 _BATCH_ROWS = 256
+_ENTRY = np.dtype([("cell", np.int32), ("value", np.float32)])
 
 
 @dataclass(frozen=True)
@@ -118,39 +121,28 @@ def _excerpt(size: int) -> Column:
     return F.substring("text", 1 + start, F.lit(size))
 
 
-def _training_profiles(docs: DataFrame, training: Training) -> pa.Table:
-    """(lang, profile) of the sampled texts and their excerpts, with only the non-zero cells of each profile."""
+def _sparse_profiles(batches: Iterable[pa.RecordBatch], hash_bits: int) -> Iterator[tuple[str, bytes]]:
+    """The language of each text and the non-zero cells of its profile, as the bytes of ``_ENTRY`` records."""
+    for piece in text_pieces(batches):
+        for lang, profile in zip(piece["lang"].to_pylist(), ngram_profiles(piece["text"], hash_bits), strict=True):
+            cells = np.flatnonzero(profile)
+            entries = np.empty(len(cells), _ENTRY)
+            entries["cell"], entries["value"] = cells, profile[cells]
+            yield lang, entries.tobytes()
 
-    def sparse(texts: pa.Array) -> pa.Array:
-        profiles = ngram_profiles(texts, training.hash_bits)
-        rows, cells = np.nonzero(profiles)
-        entries = pa.StructArray.from_arrays([cells.astype(np.int32), profiles[rows, cells]], names=["cell", "value"])
-        return list_array(entries, offsets_of(np.count_nonzero(profiles, axis=1)))
 
-    labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).where(F.col("lang").isNotNull())
-    sample = bounded_sample(labelled, training.sample_rows, ["doc_id", "text"], stratum="lang")
-    versions = F.array("text", *map(_excerpt, training.excerpt_chars))
-    texts = sample.select("lang", F.explode(versions).alias("text")).where(F.col("text").rlike(_LETTER))
-    profile = map_texts("text", sparse, "array<struct<cell: int, value: float>>").alias("profile")
-    rows = texts.select("lang", F.xxhash64("text").alias("order"), profile).toArrow()
-    return rows.sort_by([("lang", "ascending"), ("order", "ascending")])
-
-
-def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageCode:
-    """Learn from ``text`` and ``lang``. Rows without either, or without a letter, teach nothing."""
-    examples = _training_profiles(docs, training)
-    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    profiles = examples["profile"].combine_chunks()
-    cells, values = (profiles.flatten().field(name).to_numpy() for name in ("cell", "value"))
-    first = offsets_of(profiles.value_lengths().to_numpy())
+def _fit(batches: Iterable[pa.RecordBatch], training: Training) -> LanguageCode:
+    examples = sorted(_sparse_profiles(batches, training.hash_bits))
+    languages, labels = np.unique(np.array([lang for lang, _ in examples], object), return_inverse=True)
     code = codewords(len(languages))
     weights, bias = np.zeros((1 << training.hash_bits, code.shape[1]), np.float32), np.zeros(code.shape[1], np.float32)
     random = np.random.default_rng(training.seed)
 
     def dense(rows: np.ndarray) -> np.ndarray:
-        row, place = enumerate_groups(first[rows + 1] - first[rows])
-        entries, matrix = first[rows][row] + place, np.zeros((len(rows), len(weights)), np.float32)
-        matrix[row, cells[entries]] = values[entries]
+        packed = [examples[row][1] for row in rows]
+        entries, matrix = np.frombuffer(b"".join(packed), _ENTRY), np.zeros((len(rows), len(weights)), np.float32)
+        owners = np.repeat(np.arange(len(rows)), [len(profile) // _ENTRY.itemsize for profile in packed])
+        matrix[owners, entries["cell"]] = entries["value"]
         return matrix
 
     def gradients() -> list[np.ndarray]:
@@ -167,6 +159,23 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageC
     return LanguageCode(tuple(languages), code, right, weights, bias)
 
 
+def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageCode:
+    """Learn from ``text`` and ``lang``. Rows without either, or without a letter, teach nothing.
+
+    The fit runs in the task that gathers the bounded sample, and only the model is collected.
+    """
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"fields": [pickle.dumps(vars(_fit(batches, training)))]})
+
+    labelled = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string"))
+    sample = bounded_sample(labelled.dropna(subset="lang"), training.sample_rows, ["doc_id", "text"], stratum="lang")
+    versions = F.array("text", *map(_excerpt, training.excerpt_chars))
+    texts = sample.select("lang", F.explode(versions).alias("text")).where(F.col("text").rlike(_LETTER))
+    fitted = texts.coalesce(1).mapInArrow(fit_sample, "fields binary").collect()
+    return LanguageCode(**pickle.loads(fitted[0].fields)) if fitted else _fit([], training)
+
+
 def identify_language(docs: DataFrame, model: LanguageCode) -> DataFrame:
     """``docs`` with the fields of ``LanguageCode.predict``, which replace columns of those names.
 
