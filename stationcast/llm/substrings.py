@@ -147,7 +147,7 @@ def _repeats(texts: DataFrame, window: int, anchor: int, shard_words: int, crowd
     )
     if refine:
         crowded = passages.where("crowded").selectExpr("segment_id AS id", "0 AS version", "text", "copies")
-        refined = _repeats(crowded, window, window, shard_words, crowded_anchor)
+        refined = stored_result(spark, lambda: _repeats(crowded, window, window, shard_words, crowded_anchor))
         matches = matches.union(refined.select("id", "begin", "end"))
 
     by_segment = stored(matches.join(segments, "segment_id").select(*_SEGMENT, "begin", "end"))
@@ -178,7 +178,8 @@ def remove_repeated_passages(
     different segments an anchor may send to one shard) bound the work of a task and never change the result.
 
     A null text stays null and has no words; texts shorter than the window are unchanged. Rows are judged by their
-    text alone: ids may be null or shared, and a repeated row repeats all of its windows.
+    whole text alone, however long: ids may be null or shared, and a repeated row repeats all of its windows. An
+    empty table stays empty.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
