@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.llm.batches import text_pieces
+from stationcast.llm.batches import PIECE_BYTES, text_pieces
 from stationcast.storage import materialize, scratch, short_lived_scratch
 
 ROW_KEY = ["id", "version"]
+BATCH_BYTES = 2 * PIECE_BYTES
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,6 +43,16 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
         return folder.write(build())
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python about ``BATCH_BYTES`` at a time, unless the session names a size of its own.
+
+    A batch is held several times over outside the executor's heap, and a worker keeps that memory for its next
+    task. No row is cut. The setting stays, because the plans that operators return are run later.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -67,6 +79,7 @@ def map_texts(texts: Column | str, compute: Callable[[pa.Array], pa.Array], retu
     def apply(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(piece["text"]) for piece in text_pieces([pa.record_batch({"text": batch})])])
 
+    bound_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(F.make_valid_utf8(texts))
 
 

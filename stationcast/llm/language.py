@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.batches import text_pieces
 from stationcast.llm.fitting import descend, sigmoid
-from stationcast.llm.frames import bounded_sample, map_texts, with_fields
+from stationcast.llm.frames import bound_batches, bounded_sample, map_texts, with_fields
 from stationcast.llm.words import is_letter_byte, text_bytes
 
 UNDETERMINED = "und"
@@ -168,6 +168,7 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageC
     def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"fields": [pickle.dumps(vars(_fit(batches, training)))]})
 
+    bound_batches(docs.sparkSession)
     labelled = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string"))
     sample = bounded_sample(labelled.dropna(subset="lang"), training.sample_rows, ["doc_id", "text"], stratum="lang")
     versions = F.array("text", *map(_excerpt, training.excerpt_chars))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.batches import list_array, run_bounds, text_pieces, whole_groups
 from stationcast.llm.components import connected_components
-from stationcast.llm.frames import ROW_KEY, row_key, stored, stored_result, whole_row
+from stationcast.llm.frames import ROW_KEY, bound_batches, row_key, stored, stored_result, whole_row
 from stationcast.llm.sketching import band_keys, fast_sketches, shingle_sets
 
 _MEMBER_BYTES = 4096
@@ -211,6 +211,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         labelled = signatures.join(roots, "id", "left")
         return labelled.select(*ROW_KEY, "n_shingles", F.coalesce("root", "id").alias("component_id"))
 
+    bound_batches(docs.sparkSession)
     return stored_result(docs.sparkSession, build)
 
 

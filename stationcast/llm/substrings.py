@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.batches import enumerate_groups, offsets_of, run_bounds, text_pieces
 from stationcast.llm.fm_index import FMIndex
-from stationcast.llm.frames import ROW_KEY, row_key, shuffle_partitions, stored, stored_result, whole_row
+from stationcast.llm.frames import ROW_KEY, bound_batches, row_key, shuffle_partitions, stored, stored_result, whole_row
 from stationcast.llm.words import mix, split_words, window_hashes
 
 WINDOW_WORDS = 35
@@ -193,6 +193,7 @@ def remove_repeated_passages(
         pieces = text_pieces([pa.record_batch({"text": texts, "intervals": intervals})])
         return pa.concat_arrays([_cut_out(piece) for piece in pieces])
 
+    bound_batches(docs.sparkSession)
     cuts = stored_result(docs.sparkSession, intervals_by_text)
     cleaned = F.arrow_udf(clean, _CLEANED)("row.text", "intervals")
     rows = docs.select(*row_key(), whole_row()).join(cuts, ROW_KEY, "left").select("row", cleaned.alias("cleaned"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.batches import run_bounds, text_pieces
 from stationcast.llm.fitting import descend, sigmoid
-from stationcast.llm.frames import bounded_sample, map_texts, stored
+from stationcast.llm.frames import bound_batches, bounded_sample, map_texts, stored
 from stationcast.llm.words import HashFilter, split_terms
 from stationcast.storage import short_lived_scratch
 
@@ -155,6 +155,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Labels with a null id or mark teach nothing, and a repeated row counts once. Without any example the model
     scores every text 1/3.
     """
+    bound_batches(docs.sparkSession)
     marks = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("long").alias("toxic")).dropna().distinct()
     with short_lived_scratch():
         chosen = bounded_sample(stored(marks.join(docs, "doc_id", "semi")), training.sample_rows, ["doc_id"])

@@ -1,7 +1,9 @@
 from collections import Counter
 
+import pyarrow as pa
+
 from stationcast import storage
-from stationcast.llm.frames import bounded_sample, stored, stored_result
+from stationcast.llm.frames import BATCH_BYTES, BATCH_BYTES_SETTING, bounded_sample, map_texts, stored, stored_result
 
 
 def test_a_sample_is_bounded_repeatable_and_fair_to_rare_classes(spark):
@@ -17,3 +19,21 @@ def test_only_the_result_stays_in_the_shared_folder(spark, folder, monkeypatch):
     result = stored_result(spark, lambda: stored(spark.range(5)).where("id > 1"))
     assert len(folder.names()) == 1
     assert result.count() == 3
+
+
+def test_texts_reach_python_whole_and_in_bounded_batches(spark):
+    def measure(texts):
+        return pa.array([[len(text), texts.get_total_buffer_size()] for text in texts.to_pylist()])
+
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    for rows, length in [(200, BATCH_BYTES // 20), (3, 2 * BATCH_BYTES)]:
+        texts = spark.range(rows, numPartitions=1).selectExpr(f"rpad(id, {length}, 'x') AS text")
+        seen = [row[0] for row in texts.select(map_texts("text", measure, "array<long>")).collect()]
+        assert [own for own, _ in seen] == [length] * rows
+        assert max(batch for _, batch in seen) < 1.1 * BATCH_BYTES + length
+
+
+def test_a_batch_size_that_the_session_names_is_kept(spark, setting):
+    setting(BATCH_BYTES_SETTING, "12345")
+    map_texts("text", lambda texts: texts, "string")
+    assert spark.conf.get(BATCH_BYTES_SETTING) == "12345"
