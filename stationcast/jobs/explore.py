@@ -16,7 +16,6 @@ from stationcast.networks import (
     STATION,
     WIND,
 )
-from stationcast.operators.scaling import destandardize_by_name
 from stationcast.plans import export, readings, reports
 from stationcast.plans.export import ExportPlan
 from stationcast.plans.readings import ReadingsPlan
@@ -131,9 +130,11 @@ def approx_network_box_stats(spark: SparkSession, source: str) -> DataFrame:
 def scaled_outliers(spark: SparkSession, source: str) -> DataFrame:
     """List the training values beyond the box-plot whiskers, with their times and physical values."""
     plan = ExportPlan(spark, source)
-    outliers = op.box_outliers(plan.scaled.where("split = 'train'"), EXPORT_FEATURES)
-    listed = outliers.selectExpr("station", "ts", "feature", "side", "value AS scaled", "value AS physical")
-    return destandardize_by_name(listed, plan.scaler, "physical", "feature", EXPORT_FEATURES)
+    train = plan.features.where("split = 'train'")
+    physical = {f"{col}_physical": train[col] for col in EXPORT_FEATURES}
+    scaled = op.standardize(train.withColumns(physical), plan.scaler)
+    outliers = op.box_outliers(scaled, EXPORT_FEATURES, originals=list(physical))
+    return outliers.withColumnsRenamed({"value": "scaled", "original": "physical"})
 
 
 def split_drift(spark: SparkSession, source: str) -> DataFrame:
