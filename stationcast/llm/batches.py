@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 ROW_BYTES = 1 << 10
+LEAST_ROW_BYTES = 16
 
 
 def text_pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -19,6 +20,22 @@ def text_pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(start, stop - start)
 
 
+def regrouped(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end with the row at which ``column`` reaches ``size`` bytes."""
+    held, room = [], size
+    for batch in batches:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + LEAST_ROW_BYTES
+        filled, start = offsets_of(sizes), 0
+        while (stop := int(np.searchsorted(filled, filled[start] + room))) <= len(batch):
+            yield pa.concat_batches([*held, batch.slice(start, stop - start)])
+            held, room, start = [], size, stop
+        if start < len(batch):
+            held.append(batch.slice(start))
+            room -= filled[-1] - filled[start]
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Like ``text_pieces`` for rows sorted by ``key``, but the rows of one key stay in one piece."""
     held: list[pa.RecordBatch] = []

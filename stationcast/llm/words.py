@@ -141,7 +141,8 @@ def is_letter_byte(data: np.ndarray) -> np.ndarray:
     return inside
 
 
-def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+def words_between(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
+    """The runs of bytes that are marked as ``inside``, which no space of ``text_bytes`` may be."""
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts = edges[0::2] + 1
     return Words(data, offsets, starts, edges[1::2] + 1, np.searchsorted(starts, offsets))
@@ -150,10 +151,10 @@ def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
 def split_words(texts: pa.Array) -> Words:
     """The matches of ``WORD_PATTERN``, unchanged. A null text has none."""
     data, offsets = text_bytes(texts)
-    return _runs(data, offsets, (data != ord(" ")) & (data - np.uint8(ord("\t")) > 4))
+    return words_between(data, offsets, (data != ord(" ")) & (data - np.uint8(ord("\t")) > 4))
 
 
 def split_terms(texts: pa.Array) -> Words:
     """Lower-cased runs of letters and digits, for matching that ignores case and punctuation."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
-    return _runs(data, offsets, is_letter_byte(data) | (data - np.uint8(ord("0")) < 10))
+    return words_between(data, offsets, is_letter_byte(data) | (data - np.uint8(ord("0")) < 10))
