@@ -1,6 +1,6 @@
 """Cutting a task's Arrow batches into pieces of bounded size, and index arithmetic on ragged arrays."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -9,7 +9,6 @@ import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 20
 ROW_BYTES = 1 << 10
-LEAST_ROW_BYTES = 16
 
 
 def text_pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -20,12 +19,13 @@ def text_pieces(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             yield batch.slice(start, stop - start)
 
 
-def regrouped(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that end with the row at which ``column`` reaches ``size`` bytes."""
+def regrouped(
+    batches: Iterable[pa.RecordBatch], sizes_of: Callable[[pa.RecordBatch], pa.Array], size: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that end with the row at which their sizes reach ``size``."""
     held, room = [], size
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + LEAST_ROW_BYTES
-        filled, start = offsets_of(sizes), 0
+        filled, start = offsets_of(np.maximum(sizes_of(batch).fill_null(0).to_numpy(), 1)), 0
         while (stop := int(np.searchsorted(filled, filled[start] + room))) <= len(batch):
             yield pa.concat_batches([*held, batch.slice(start, stop - start)])
             held, room, start = [], size, stop

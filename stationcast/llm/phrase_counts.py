@@ -100,7 +100,7 @@ def _words_and_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray,
 
 def _build_indexes(batches: Iterator[pa.RecordBatch], counting: Counting) -> Iterator[pa.RecordBatch]:
     """One row per shard. A word has an id of its own in each language, so one index serves all of them."""
-    for docs in regrouped(batches, "text", counting.shard_bytes):
+    for docs in regrouped(batches, lambda batch: pc.binary_length(batch["text"]), counting.shard_bytes):
         words, words_per_text, ends_piece = _words_and_pieces(docs["text"])
         if not len(words):
             continue
@@ -132,7 +132,8 @@ class _Shard:
         words = split_words(row["words"])
         self.words = words.strings().view(pa.string())
         self.langs, self.word_langs = row["langs"].flatten(), _unpack(row["word_langs"][0])
-        self._word_hashes = mix(words.hashes() + row["lang_hashes"].flatten().to_numpy().view(np.uint64)[self.word_langs])
+        lang_hashes = row["lang_hashes"].flatten().to_numpy().view(np.uint64)
+        self._word_hashes = mix(words.hashes() + lang_hashes[self.word_langs])
         self._counters = np.uint64(counters)
 
     def hashes(self, left_extensions: Extensions, of_stems: np.ndarray) -> np.ndarray:
@@ -205,8 +206,8 @@ def _spell_out(batches: Iterator[pa.RecordBatch], counting: Counting, counters:
             hashes = shard.hashes(phrases, hashes)
             kept = np.flatnonzero(pc.is_in(shard.counters(hashes), full))
             phrases, hashes = phrases.take(kept), hashes[kept]
-            first_words = shard.words.take(phrases.symbol - 1)
-            texts = first_words if length == 1 else pc.binary_join_element_wise(first_words, texts.take(phrases.stem), " ")
+            added = shard.words.take(phrases.symbol - 1)
+            texts = added if length == 1 else pc.binary_join_element_wise(added, texts.take(phrases.stem), " ")
             yield report(shard.langs.take(shard.word_langs[phrases.symbol - 1]), texts, length, phrases.counts)
 
 
@@ -235,7 +236,7 @@ def _summed_counts(docs: DataFrame, counting: Counting) -> DataFrame:
         .mapInArrow(partial(_spell_out, **sweep), _COUNTS)
         .groupBy("lang", "phrase", "length")
         .agg(F.sum("count").alias("count"))
-        .where((F.col("count") >= counting.min_count) | (F.col("length") == 0))
+        .where(F.col("count") >= F.when(F.col("length") == 0, 1).otherwise(counting.min_count))
     )
 
 
@@ -243,8 +244,8 @@ def frequent_phrases(docs: DataFrame, counting: Counting = Counting()) -> DataFr
     """(lang, phrase, length, count) of every frequent word and phrase in the ``text`` of each ``lang``, stored.
 
     Texts have A-Z lower-cased and are cut into pieces at ``PIECE_ENDS`` and into words at ``WORD_ENDS``. A phrase is
-    consecutive words of one piece, joined by a space; overlapping occurrences all count. Every language also has the
-    empty phrase, of length 0, whose count is that of all its words.
+    consecutive words of one piece, joined by a space; overlapping occurrences all count. A language with words also has
+    the empty phrase, of length 0, whose count is that of all its words.
 
     A null language is ``und``; null and empty texts have no words; invalid UTF-8 reads as U+FFFD. A repeated row
     counts again. A text of any length is indexed whole. Other columns are ignored, and an empty table gives no rows.

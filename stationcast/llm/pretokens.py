@@ -38,7 +38,7 @@ class PreTokenizer:
         return kinds
 
     def split(self, texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
-        """The pre-tokens of all texts, none of them null, and where those of each text start, followed by their total."""
+        """The pre-tokens of texts that are not null, and where those of each text start, followed by their total."""
         offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
         content, offsets = texts.buffers()[2][offsets[0] : offsets[-1]], offsets - offsets[0]
         data = np.pad(np.frombuffer(content, np.uint8), (0, max(map(len, CONTRACTIONS))))

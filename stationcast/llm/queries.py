@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationcast.llm.collocations import mine_collocations
 from stationcast.llm.decontamination import find_benchmark_items
 from stationcast.llm.extraction import extract_main_text, fit_block_labeller
 from stationcast.llm.language import fit_languages, identify_language
@@ -11,11 +12,14 @@ from stationcast.llm.mixing import mixture_shares
 from stationcast.llm.near_duplicates import Similarity, near_duplicate_groups
 from stationcast.llm.neighbours import nearest_neighbours
 from stationcast.llm.substrings import remove_repeated_passages
+from stationcast.llm.tokens import TokenCounter, count_tokens
 from stationcast.llm.toxicity import fit_toxicity, score_toxicity
 from stationcast.llm.urls import RULES_SCHEMA, judge_urls
 from stationcast.session import small_table
 from stationcast.storage import Folder
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 1024
 URL_RULES = (
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -93,3 +97,15 @@ def html_extraction(spark: SparkSession, source: str) -> DataFrame:
     """Extract the article of every page."""
     pages = corpus_table(spark, source, "pages")
     return extract_main_text(pages, fit_block_labeller(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def token_counts(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count the tokens of every document, and mark those that do not fit into one context."""
+    counter = TokenCounter.from_file(TOKENIZER_FILE, tokenizer_dir)
+    counted = count_tokens(corpus_table(spark, source, "documents"), counter)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def phrase_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """List the 2,000 most closely bound phrases of two to four words in every language."""
+    return mine_collocations(corpus_table(spark, source, "documents"))

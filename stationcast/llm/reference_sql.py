@@ -61,3 +61,39 @@ WITH usable AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+), counts AS MATERIALIZED (
+    SELECT lang, size, phrase, count(*) AS f
+    FROM (
+        SELECT lang, size,
+               unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
+        FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces)
+    )
+    GROUP BY ALL
+), candidates AS MATERIALIZED (
+    SELECT lang, size, phrase, string_split(phrase, ' ') AS words, f AS a FROM counts WHERE size > 1 AND f >= 30
+), scored AS (
+    SELECT cut.lang, cut.phrase, a, head.f AS l, rest.f AS r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, size)) AS k FROM candidates) AS cut
+    JOIN counts AS head ON head.lang = cut.lang AND head.phrase = array_to_string(words[:k], ' ')
+    JOIN counts AS rest ON rest.lang = cut.lang AND rest.phrase = array_to_string(words[k + 1:], ' ')
+    WHERE NOT EXISTS (
+        SELECT 1 FROM candidates AS longer
+        WHERE longer.lang = cut.lang AND longer.size > cut.size AND 100 * longer.a >= 80 * cut.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || cut.phrase || ' ')
+    )
+    QUALIFY row_number() OVER (PARTITION BY cut.lang, cut.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -16,8 +16,9 @@ from tests.comparing import assert_same_rows, run_sql
         (queries.substring_dedup, reference_sql.KEPT_WORDS_SQL),
         (queries.near_dedup, reference_sql.NEAR_DUPLICATE_GROUPS_SQL),
         (queries.embedding_neighbours, reference_sql.NEAREST_EMBEDDINGS_SQL),
+        (queries.phrase_collocations, reference_sql.COLLOCATIONS_SQL),
     ],
-    ids=["substrings", "near_duplicates", "neighbours"],
+    ids=["substrings", "near_duplicates", "neighbours", "collocations"],
 )
 def test_queries_equal_their_brute_force_sql(spark, data_dir, query, statement):
     assert_same_rows(query(spark, data_dir), run_sql(data_dir, statement))
@@ -60,7 +61,12 @@ def test_every_page_gives_the_text_of_its_article_element(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("query", "python_steps"),
-    [(queries.benchmark_decontamination, 1), (queries.language_id, 1), (queries.license_scan, 0)],
+    [
+        (queries.benchmark_decontamination, 1),
+        (queries.language_id, 1),
+        (queries.token_counts, 1),
+        (queries.license_scan, 0),
+    ],
 )
 def test_scans_read_only_the_text_and_hand_it_to_python_once_at_most(spark, data_dir, capsys, query, python_steps):
     query(spark, data_dir).explain()
