@@ -39,6 +39,13 @@ def split_holdout(spark: SparkSession, source: str | Sequence[str]) -> DataFrame
     return series.select("station", "ts", "pos", "split", *NEXT_HOUR.targets, *NEXT_HOUR.features)
 
 
+def split_within_holdout(spark: SparkSession, source: str) -> DataFrame:
+    """Set each export station's last tenth aside, and split the rest 70/20/10, for tuning that never sees it."""
+    outer = op.split_holdout(ExportPlan(spark, source, measures=()).hourly)
+    inner = op.split_chronological(outer.where("split = 'train'"))
+    return inner.select("station", "ts", "split", "split_pos", "split_rows")
+
+
 def fit_scaler(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Compute each export station's mean and deviation per feature from its training rows. Writes ``scaler``."""
     return (output_folder(spark, output) / "scaler").write(ExportPlan(spark, source).scaler.table())

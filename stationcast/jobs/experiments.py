@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stationcast import models
-from stationcast.models import Dataset, GradientLearner, Learner
+from stationcast.models import Dataset, GradientLearner, Learner, Trainer
 from stationcast.networks import SPLITS
 from stationcast.plans import saved
 from stationcast.plans.export import ExportPlan
@@ -19,6 +19,7 @@ from stationcast.storage import output_folder
 
 # A single station has few windows to learn from, so its model is smaller and damped more than the pooled one.
 STATION_LEARNER = GradientLearner(AIR, capacity=16, ridge=1000.0)
+STATION_TRAINER = models.analogue_trainer(AIR)
 
 
 def _sweep(
@@ -72,7 +73,8 @@ def fit_per_station(
     ``station_models``, in which each model's ``history`` holds its losses per epoch.
     """
     plan, folder = ExportPlan(spark, source), output_folder(spark, output)
-    fits = (folder / "station_models").write(models.fit_per_series(plan.dataset, learner, folder / "training"))
+    fits = models.fit_per_series(plan.dataset, learner, folder / "training")
+    fits = models.save_station_models(folder, fits, plan.scaler)
     stations = (folder / "scaler").write(plan.scaler.table()).select("station").distinct()
     return stations.join(fits, "station", "left").selectExpr(
         "station",
@@ -85,6 +87,31 @@ def fit_per_station(
     )
 
 
+def forecast_with_station_trainer(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    trainer: Trainer = STATION_TRAINER,
+    oversized: str = "fail",
+) -> DataFrame:
+    """Fit every export station with a trainer of your own, store the models as bytes, and forecast from those.
+
+    The default learns how air temperature went on after a day that had changed alike. A station with more windows
+    than the trainer takes fails the job or, if ``oversized`` is ``report``, gets no model. Writes ``station_models``
+    with their scales, ``stations_without_model`` with the reason for each, and the test ``forecasts`` in physical
+    units. These have a ``target`` column if the trainer has several.
+    """
+    dataset, folder = ExportPlan(spark, source).dataset, output_folder(spark, output)
+    stations = models.save_station_models(folder, models.train_per_series(dataset, trainer, oversized), dataset.scaler)
+    (folder / "stations_without_model").write(stations.where("reason IS NOT NULL").select("station", "reason"))
+
+    stored, scaler = models.load_station_models(spark, folder.path)
+    test = replace(dataset, scaler=scaler).only("test")
+    forecasts = models.backtest_per_series(stored, test, {trainer.kind: trainer.load}, labelled=True)
+    forecasts = forecasts.select("station", "window_id", "step", "target", "ts", "actual", "prediction")
+    return (folder / "forecasts").write(forecasts if len(trainer.spec.targets) > 1 else forecasts.drop("target"))
+
+
 def _temperature_dataset(spark: SparkSession, source: str | Sequence[str]) -> Dataset:
     return ReadingsPlan(spark, source, measures=TEMPERATURE.features).dataset
 

@@ -69,10 +69,18 @@ def score_external_network(
     return (output_folder(spark, output) / "forecasts").write(physical)
 
 
-def score_station_models(spark: SparkSession, source: str) -> DataFrame:
-    """Backtest every station with its own newest saved model, whatever that model's shape."""
-    newest = op.keep_latest(read_table(spark, source, "station_models"), ["station"], ["saved_at", "model_id"])
-    forecasts = models.backtest_per_series(newest, ExportPlan(spark, source).dataset.only("test"))
+def score_station_models(spark: SparkSession, source: str, model_dir: str | None = None) -> DataFrame:
+    """Backtest every station with its own newest saved model, whatever that model's shape.
+
+    ``model_dir`` is the output folder of a job that fitted every station, with models of any registered kind.
+    """
+    if model_dir is None:
+        table = read_table(spark, source, "station_models")
+        own, scaler = op.keep_latest(table, ["station"], ["saved_at", "model_id"]), None
+    else:
+        own, scaler = models.load_station_models(spark, model_dir)
+        own = own.selectExpr("*", "BIGINT(NULL) AS model_id")
+    forecasts = models.backtest_per_series(own, ExportPlan(spark, source, scaler=scaler).dataset.only("test"))
     return forecasts.select("station", "window_id", "step", "target", "model_id", "ts", "actual", "prediction")
 
 
@@ -149,6 +157,20 @@ def error_by_lead_time(spark: SparkSession, source: str) -> DataFrame:
     return models.errors_by_output(sums, ["model_name"])
 
 
+def feature_importance(spark: SparkSession, source: str, model_dir: str | None = None) -> DataFrame:
+    """Show which features each saved export model needs, by how much its validation error grows without each one.
+
+    With a ``model_dir``, only the model in that folder is examined, whatever its kind.
+    """
+    if model_dir is None:
+        plan, batches = ExportPlan(spark, source), models.model_batches(_export_models(spark, source))
+    else:
+        name = models.saved_record(spark, model_dir)["model_name"]
+        model, plan = saved.choose(spark, source, name, model_dir)
+        batches = [{name: model}]
+    return models.feature_importance(plan.dataset.only("val"), batches)
+
+
 def window_table_errors(
     spark: SparkSession, source: str, model_name: str = "four_12h", model_dir: str | None = None
 ) -> DataFrame:

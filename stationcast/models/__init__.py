@@ -1,46 +1,85 @@
 """Training, saving, scoring and evaluating forecasters over the windows of many stations."""
 
-from stationcast.models.base import Forecaster, Learner
+from stationcast.models.analogues import analogue_trainer
+from stationcast.models.base import Forecaster, JvmForecaster, Learner, OptimizerState
+from stationcast.models.boosting import TreeLearner, fit_trees, sweep_trees
 from stationcast.models.dataset import Dataset, Windows
 from stationcast.models.evaluation import align_actuals, error_sums, errors_by_output, forecast_errors, scaled_losses
 from stationcast.models.external import OnnxForecaster
+from stationcast.models.importance import feature_importance
+from stationcast.models.inputs import Input, history_cells, history_summary
+from stationcast.models.kinds import register_kind
 from stationcast.models.linear import GradientLearner, LinearForecaster
 from stationcast.models.regression import LeastAbsoluteLearner, fit_least_squares
-from stationcast.models.scoring import backtest, issue_forecasts, predict_windows
+from stationcast.models.scoring import backtest, backtest_side_by_side, issue_forecasts, predict_windows
 from stationcast.models.stations import backtest_per_series, fit_per_series
-from stationcast.models.store import is_saved, load_forecaster, load_saved_model, model_batches, save_forecaster
+from stationcast.models.store import (
+    is_saved,
+    load_forecaster,
+    load_optimizer,
+    load_saved_model,
+    load_station_models,
+    model_batches,
+    save_forecaster,
+    save_station_models,
+    saved_record,
+)
 from stationcast.models.traces import forecast_ahead, forecast_trace
+from stationcast.models.trainers import Trainer, train_per_series
 from stationcast.models.training import Fitted, fit_forecaster, fit_forecasters, loss_history
+from stationcast.models.trees import TreeForecaster, TreeLayout
+from stationcast.models.vectors import window_vectors
 
 __all__ = [
     "Dataset",
     "Fitted",
     "Forecaster",
     "GradientLearner",
+    "Input",
+    "JvmForecaster",
     "Learner",
     "LeastAbsoluteLearner",
     "LinearForecaster",
     "OnnxForecaster",
+    "OptimizerState",
+    "Trainer",
+    "TreeForecaster",
+    "TreeLayout",
+    "TreeLearner",
     "Windows",
     "align_actuals",
+    "analogue_trainer",
     "backtest",
     "backtest_per_series",
+    "backtest_side_by_side",
     "error_sums",
     "errors_by_output",
+    "feature_importance",
     "fit_forecaster",
     "fit_forecasters",
     "fit_least_squares",
     "fit_per_series",
+    "fit_trees",
     "forecast_ahead",
     "forecast_errors",
     "forecast_trace",
+    "history_cells",
+    "history_summary",
     "is_saved",
     "issue_forecasts",
     "load_forecaster",
+    "load_optimizer",
     "load_saved_model",
+    "load_station_models",
     "loss_history",
     "model_batches",
     "predict_windows",
+    "register_kind",
     "save_forecaster",
+    "save_station_models",
+    "saved_record",
     "scaled_losses",
+    "sweep_trees",
+    "train_per_series",
+    "window_vectors",
 ]

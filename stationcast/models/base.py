@@ -1,9 +1,16 @@
 """What the training and scoring jobs need from a model. Supply your own by following these."""
 
+from __future__ import annotations
+
+import io
+import json
 from collections.abc import Callable, Sequence
-from typing import Literal, Protocol
+from dataclasses import dataclass, replace
+from hashlib import sha256
+from typing import Literal, Protocol, runtime_checkable
 
 import numpy as np
+from pyspark.sql import DataFrame
 
 from stationcast.models.dataset import Windows
 from stationcast.operators import WindowSpec
@@ -21,7 +28,43 @@ class Forecaster(Protocol):
         """Scaled forecasts, step by step and target by target, for inputs by window, row and feature."""
 
     def to_record(self) -> dict:
-        """The model's ``kind``, ``bias`` and ``weights`` (a list of vectors); needed only to save it."""
+        """The model's ``kind`` and any of ``bias``, ``weights`` (a list of vectors) and ``content`` (bytes).
+
+        This is needed only to save it. A model with more to store also has a method ``save_files(folder)``, and its
+        loader (see ``register_kind``) finds that folder in the record as ``files``.
+        """
+
+
+@runtime_checkable
+class JvmForecaster(Protocol):
+    """A forecaster that can also score a whole dataset without any Python on the executors."""
+
+    def transform(self, dataset: Dataset, carry: Sequence[str], labelled: bool) -> DataFrame:
+        """One row of arrays per window, with the columns of ``scoring.window_fields``."""
+
+
+@dataclass(frozen=True, eq=False)
+class OptimizerState:
+    """What training needs to go on, besides the model: its ``settings`` and all it has ``learned`` about stepping."""
+
+    epochs_done: int
+    settings: dict
+    learned: Arrays
+
+    def __repr__(self) -> str:
+        checksum = sha256(b"".join(array.tobytes() for array in self.learned.values())).hexdigest()[:16]
+        return f"OptimizerState({self.epochs_done}, {self.settings}, checksum={checksum})"
+
+    def forgotten(self) -> OptimizerState:
+        """The same settings and count of epochs, for training that goes on from the weights alone."""
+        return replace(self, learned={})
+
+    def to_record(self) -> dict:
+        return {"epochs_done": self.epochs_done, "settings": json.dumps(self.settings), "learned": pack(self.learned)}
+
+    @classmethod
+    def from_record(cls, record: dict) -> OptimizerState:
+        return cls(record["epochs_done"], json.loads(record["settings"]), unpack(record["learned"]))
 
 
 class Learner(Protocol):
@@ -30,6 +73,7 @@ class Learner(Protocol):
     Training starts from an empty state and takes ``epochs + 1`` passes: the first prepares, and
     each later one measures the model that the pass before it led to. The learner's ``repr`` must
     show its settings, as a dataclass's does: a stopped run is continued only under equal ones.
+    If it also has a method ``optimizer_state(state)``, what that returns is saved with the model.
     """
 
     spec: WindowSpec
@@ -56,3 +100,13 @@ class Learner(Protocol):
 def mean_of(total: np.ndarray, count: float) -> np.ndarray:
     """``total / count``, or NaN over no windows."""
     return total / count if count else np.full_like(total, np.nan)
+
+
+def pack(arrays: Arrays) -> bytes:
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    return content.getvalue()
+
+
+def unpack(content: bytes) -> Arrays:
+    return dict(np.load(io.BytesIO(content)))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.models.store import spec_of
+from stationcast.models.kinds import register_kind, spec_of
 from stationcast.operators import WindowSpec
 from stationcast.sources.tables import read_table
 from stationcast.storage import Folder
@@ -22,13 +25,13 @@ def _require_loadable(name: str, size: int) -> None:
 class OnnxForecaster:
     """A network with one input of scaled windows (window, row, feature) and one output of scaled forecasts.
 
-    The file is broadcast, and opened once per task; executors need ``onnxruntime``.
+    The file is broadcast if there is a session, and opened once per task; executors need ``onnxruntime``.
     """
 
-    def __init__(self, spark: SparkSession, content: bytes, spec: WindowSpec, batch_size: int = 256):
+    def __init__(self, spark: SparkSession | None, content: bytes, spec: WindowSpec, batch_size: int = 256):
         self.spec = spec
         self._batch_size = batch_size
-        self._content = spark.sparkContext.broadcast(content)
+        self._held = content if spark is None else spark.sparkContext.broadcast(content)
         self._session = None
 
     @classmethod
@@ -47,6 +50,21 @@ class OnnxForecaster:
         record = named.where(F.col("network_id") == newest.network_id).first().asDict()
         return cls(spark, bytes(record["model_file"]), spec_of(record))
 
+    @classmethod
+    def from_record(cls, spec: WindowSpec, record: dict) -> OnnxForecaster:
+        spark = SparkSession.active() if TaskContext.get() is None else None
+        return cls(spark, bytes(record["content"]), spec)
+
+    @property
+    def content(self) -> bytes:
+        return self._held if isinstance(self._held, bytes) else self._held.value
+
+    def to_record(self) -> dict:
+        return {"kind": "onnx", "content": self.content}
+
+    def __repr__(self) -> str:
+        return f"OnnxForecaster({self.spec}, checksum={sha256(self.content).hexdigest()[:16]})"
+
     def __getstate__(self) -> dict:
         return vars(self) | {"_session": None}
 
@@ -55,7 +73,7 @@ class OnnxForecaster:
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = options.inter_op_num_threads = 1
-        return onnxruntime.InferenceSession(self._content.value, options, providers=["CPUExecutionProvider"])
+        return onnxruntime.InferenceSession(self.content, options, providers=["CPUExecutionProvider"])
 
     def predict(self, x: np.ndarray) -> np.ndarray:
         self._session = self._session or self._open()
@@ -67,3 +85,6 @@ class OnnxForecaster:
         if forecast.size != len(x) * self.spec.n_outputs:
             raise ValueError(f"the network gives {forecast.shape[1:]} values per window, not {self.spec.n_outputs}")
         return forecast.reshape(len(x), -1)
+
+
+register_kind("onnx", OnnxForecaster.from_record)

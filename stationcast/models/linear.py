@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from hashlib import sha256
 from itertools import pairwise
@@ -12,8 +12,9 @@ from typing import Literal
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from stationcast.models.base import Arrays, Task, mean_of
+from stationcast.models.base import Arrays, OptimizerState, Task, mean_of
 from stationcast.models.dataset import Windows
+from stationcast.models.kinds import register_kind
 from stationcast.operators import WindowSpec
 
 # Windows handled at a time, few enough for each kind of work to stay in the processor's cache.
@@ -62,6 +63,10 @@ class LinearForecaster:
         return np.tile(forecast + self.bias, self.spec.n_outputs // len(self.bias))
 
 
+register_kind("linear", LinearForecaster.from_record)
+register_kind("level", LinearForecaster.from_record)
+
+
 @dataclass(frozen=True)
 class GradientLearner:
     """Trains a linear forecaster by one preconditioned gradient step over all train windows per epoch.
@@ -72,8 +77,8 @@ class GradientLearner:
     thousands of mini-batches. A step that would raise an output's loss is shortened instead of
     taken. The result does not depend on how Spark partitions the windows.
 
-    With a ``start`` model, training goes on from its weights. With ``level``, one value per
-    target is learned against all steps.
+    With a ``start`` model, training goes on from its weights, and with that model's ``optimizer``
+    as if it had never stopped. With ``level``, one value per target is learned against all steps.
     """
 
     spec: WindowSpec
@@ -83,13 +88,34 @@ class GradientLearner:
     ridge: float = 30.0
     level: bool = False
     start: LinearForecaster | None = None
+    optimizer: OptimizerState | None = None
 
     def __post_init__(self):
         if self.loss not in ("mae", "mse"):
             raise ValueError(f"unknown loss {self.loss!r}")
+        if not isinstance(self.start, LinearForecaster | None):
+            raise ValueError(f"only a linear model can be trained further by gradient steps, not {self.start!r}")
         if self.start is not None and (self.start.spec, self.start.level) != (self.spec, self.level):
             raise ValueError(f"the model was made for {self.start.spec}, but the windows are {self.spec}")
 
+    @classmethod
+    def continuing(cls, model: LinearForecaster, optimizer: OptimizerState, epochs: int) -> GradientLearner:
+        """The learner that does ``epochs`` more of the training that left this model and state."""
+        return cls(model.spec, epochs, **optimizer.settings, start=model, optimizer=optimizer)
+
+    def optimizer_state(self, state: Arrays) -> OptimizerState:
+        """Each output's step size, and the preconditioner per window, so that it also suits data that have grown."""
+        settings = {name: getattr(self, name) for name in ("loss", "capacity", "ridge", "level")}
+        epochs_done = len(state["history"]) + (self.optimizer.epochs_done if self.optimizer else 0)
+        if "step" not in state or not state["census"][0]:
+            return OptimizerState(epochs_done, settings, self._inherited)
+        learned = {"step": state["step"], "preconditioner": state["inverse"] * state["census"][0]}
+        return OptimizerState(epochs_done, settings, learned)
+
+    @property
+    def _inherited(self) -> Arrays:
+        return self.optimizer.learned if self.optimizer else {}
+
     @property
     def _edges(self) -> np.ndarray:
         """Where the groups of history rows begin and end, oldest first."""
@@ -174,7 +200,8 @@ class GradientLearner:
         return np.linalg.inv(gram + np.diag(self.ridge * variance + 1e-11 * gram.diagonal() + 1e-11))
 
     def task(self, state: Arrays) -> Task:
-        return partial(self._measure, state["trial"] if state else self._initial_weights(), not state)
+        weights = state["trial"] if state else self._initial_weights()
+        return partial(replace(self, optimizer=None)._measure, weights, not state and not self._inherited)
 
     def advance(self, state: Arrays, totals: Arrays) -> Arrays:
         loss, val_loss = (mean_of(totals[split], count) for split, count in zip(("train", "val"), state["census"]))
@@ -183,6 +210,11 @@ class GradientLearner:
             weights, inverse = self._initial_weights(), self._preconditioner(totals["gram"])
             least_squares = weights - inverse @ totals["moment"]
             return tried | {"weights": weights, "inverse": inverse, "trial": least_squares}
+        if "weights" not in state:
+            weights, step = self._initial_weights(), self._inherited["step"]
+            inverse = self._inherited["preconditioner"] / max(state["census"][0], 1)
+            trial = weights - step * (inverse @ totals["gradient"])
+            return tried | {"weights": weights, "inverse": inverse, "step": step, "trial": trial}
 
         better = loss < state["loss"]
         kept = {name: np.where(better, new, state[name]) for name, new in (tried | {"weights": state["trial"]}).items()}

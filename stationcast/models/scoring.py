@@ -1,6 +1,6 @@
 """Forecasting every window of a dataset, or the rows of a window table."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stationcast.functions import reshape_forecast
 from stationcast.functions.sql import literals
-from stationcast.models.base import Forecaster
+from stationcast.models.base import Forecaster, JvmForecaster
 from stationcast.models.dataset import Dataset, Segment, read_segments
 from stationcast.operators import Scaler, with_position
 from stationcast.operators.columns import evaluate_once
@@ -24,22 +24,30 @@ def _lists(values: np.ndarray | pa.Array, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * (len(flat) // count), flat)
 
 
-def _forecast_batches(
-    model_for: Callable[[Segment], Forecaster],
-    tags: Sequence[str],
-    carry: Sequence[str],
-    labelled: bool,
-    batches: Iterator[pa.RecordBatch],
+def window_fields(segments: DataFrame, carry: Sequence[str] = ()) -> str:
+    """The columns of a forecast window. Arrays have an entry per step and target or, from ``ts`` on, per step."""
+    cells = segments.schema["rows"].dataType.elementType
+    return ", ".join(
+        [
+            "station string, split string, window_id long, window_mae double, window_mse double",
+            "scaled array<double>, prediction array<double>, actual array<double>",
+            *(f"`{col}` array<{cells[col].dataType.simpleString()}>" for col in ("ts", *carry)),
+        ]
+    )
+
+
+def forecast_batches(
+    model: Forecaster, carry: Sequence[str], labelled: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Inside a task: the :func:`window_fields` of the windows of some segments."""
+    spec = model.spec
     for segment in read_segments(batches):
-        model = model_for(segment)
-        spec = model.spec
         for windows in filter(len, segment.windows(spec, labelled)):
             count, label_rows = len(windows), windows.starts[:, None] + np.array(spec.label_offsets)
             scaled, (mean, std) = model.predict(windows.x).reshape(windows.y.shape), segment.scale(spec.targets)
             yield pa.record_batch(
                 {
-                    **{tag: pa.repeat(segment[tag], count) for tag in tags},
+                    "station": pa.repeat(segment["station"], count),
                     "split": pa.repeat(windows.split, count),
                     "window_id": windows.first_window + windows.starts,
                     "window_mae": np.abs(scaled - windows.y).mean(axis=(1, 2)),
@@ -47,46 +55,39 @@ def _forecast_batches(
                     "scaled": _lists(scaled, count),
                     "prediction": _lists(scaled * std + mean, count),
                     "actual": _lists(segment.physical(spec.targets)[label_rows], count),
-                    **{col: _lists(segment.cells.field(col).take(label_rows.ravel()), count) for col in carry},
+                    **{col: _lists(segment.cells.field(col).take(label_rows.ravel()), count) for col in ("ts", *carry)},
                 }
             )
 
 
-def forecast_segments(
-    segments: DataFrame,
-    model_for: Callable[[Segment], Forecaster],
-    targets: str,
-    tags: Sequence[str] = (),
-    carry: Sequence[str] = (),
-    labelled: bool = False,
-) -> DataFrame:
-    """Forecast each segment with the model chosen for it; ``targets`` is SQL for that model's target names.
+def _forecast_windows(model: Forecaster, dataset: Dataset, carry: Sequence[str], labelled: bool) -> DataFrame:
+    if isinstance(model, JvmForecaster):
+        return model.transform(dataset, carry, labelled)
+    segments = dataset.segments([model.spec], carry)
+    return segments.mapInArrow(partial(forecast_batches, model, carry, labelled), window_fields(segments, carry))
 
-    Tasks return one row of arrays per window, which Spark then spreads over steps and targets.
-    """
-    tags, carry, cells = ["station", *tags], ["ts", *carry], segments.schema["rows"].dataType.elementType
-    fields = [f"`{tag}` {segments.schema[tag].dataType.simpleString()}" for tag in tags]
-    fields += ["split string, window_id long, window_mae double, window_mse double"]
-    fields += ["scaled array<double>, prediction array<double>, actual array<double>"]
-    fields += [f"`{col}` array<{cells[col].dataType.simpleString()}>" for col in carry]
-    return (
-        segments.mapInArrow(partial(_forecast_batches, model_for, tags, carry, labelled), ", ".join(fields))
-        .selectExpr("*", "posexplode(scaled) AS (output, scaled_prediction)")
-        .selectExpr("*", f"INT(output DIV size({targets})) AS step")
-        .selectExpr(
-            *tags,
-            "split",
-            "window_id",
-            "step",
-            f"{targets}[output % size({targets})] AS target",
-            "ts[0] AS anchor_ts",
-            *(f"`{col}`[step] AS `{col}`" for col in carry),
-            "actual[output] AS actual",
-            "prediction[output] AS prediction",
-            "scaled_prediction",
-            "nanvl(window_mae, NULL) AS window_mae",
-            "nanvl(window_mse, NULL) AS window_mse",
-        )
+
+def _with_outputs(windows: DataFrame, targets: str) -> DataFrame:
+    return windows.selectExpr("* EXCEPT (actual)", "posexplode(actual) AS (output, actual)").selectExpr(
+        "*", f"INT(output DIV size({targets})) AS step", f"{targets}[output % size({targets})] AS target"
+    )
+
+
+def spread_forecasts(windows: DataFrame, targets: str, tags: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """From a row per window to one per window, step and target; ``targets`` is SQL for the row's target names."""
+    return _with_outputs(windows, targets).selectExpr(
+        *tags,
+        "split",
+        "window_id",
+        "step",
+        "target",
+        "ts[0] AS anchor_ts",
+        *(f"`{col}`[step] AS `{col}`" for col in ("ts", *carry)),
+        "actual",
+        "prediction[output] AS prediction",
+        "scaled[output] AS scaled_prediction",
+        "nanvl(window_mae, NULL) AS window_mae",
+        "nanvl(window_mse, NULL) AS window_mse",
     )
 
 
@@ -95,11 +96,29 @@ def backtest(model: Forecaster, dataset: Dataset, carry: Sequence[str] = (), lab
 
     Windows with a null in their history or, if ``labelled``, in their labels are left out. The
     ``carry`` columns of the series are added as they stand at each step's row. ``window_mae`` and
-    ``window_mse`` are the scaled losses of the row's whole window.
+    ``window_mse`` are the scaled losses of the row's whole window. Trees are scored inside the JVM.
+    """
+    windows = _forecast_windows(model, dataset, carry, labelled)
+    return spread_forecasts(windows, f"array({literals(model.spec.targets)})", dataset.keys, carry)
+
+
+def backtest_side_by_side(models: Mapping[str, tuple[Forecaster, Dataset]]) -> DataFrame:
+    """The complete windows by step and target, with ``actual`` and a column of forecasts named after each model.
+
+    The models must have one shape, and their datasets the same rows. Whole windows are joined, not single steps.
     """
-    segments, targets = dataset.segments([model.spec], carry), f"array({literals(model.spec.targets)})"
-    forecasts = forecast_segments(segments, lambda segment: model, targets, carry=carry, labelled=labelled)
-    return forecasts if dataset.keys else forecasts.drop("station")
+    if len(specs := {model.spec for model, _ in models.values()}) != 1:
+        raise ValueError(f"models of one shape are needed, not {specs}")
+    joined, key = None, [*next(iter(models.values()))[1].keys, "split", "window_id"]
+    for name, (model, dataset) in models.items():
+        windows, own = _forecast_windows(model, dataset, (), True), F.col("prediction").alias(name)
+        if joined is None:
+            joined = windows.select(*key, "ts", "actual", own)
+        else:
+            joined = joined.join(windows.select(*key, own).hint("merge"), key)
+    return _with_outputs(joined, f"array({literals(specs.pop().targets)})").selectExpr(
+        *key, "step", "target", "ts[step] AS ts", "actual", *(f"`{name}`[output] AS `{name}`" for name in models)
+    )
 
 
 def _issue_batches(model: Forecaster, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,6 @@
 """A separate model for every station: training them all in one job, and scoring with them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from functools import partial, reduce
 from itertools import chain, groupby
@@ -10,26 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.sql import exprs
-from stationcast.models.base import Learner
-from stationcast.models.dataset import Dataset, Segment, read_segments
-from stationcast.models.linear import LinearForecaster
+from stationcast.models.base import Learner, pack, unpack
+from stationcast.models.dataset import Dataset, read_segments
+from stationcast.models.kinds import MODEL_FIELDS, Loader, loader_of, spec_of, to_record
 from stationcast.models.passes import ROWS_PER_TASK, add
-from stationcast.models.scoring import forecast_segments
-from stationcast.models.store import MODEL_FIELDS, spec_of, to_record
-from stationcast.models.training import (
-    Fitted,
-    fit_in_task,
-    is_finished,
-    journal_name,
-    next_task,
-    pack,
-    state_changes,
-    unpack,
-)
+from stationcast.models.scoring import forecast_batches, spread_forecasts, window_fields
+from stationcast.models.training import Fitted, fit_in_task, is_finished, journal_name, next_task, state_changes
 from stationcast.operators import WindowSpec
 from stationcast.operators.lookup import Lookup
 from stationcast.session import arrow_schema
-from stationcast.storage import Folder, materialize, short_lived_scratch
+from stationcast.storage import LARGE_ROWS, Folder, materialize, scratch, short_lived_scratch
+
+PART_WINDOWS = 1 << 15
 
 _FIT_FIELDS = (
     "station string, train_windows long, val_windows long, naive_loss double, "
@@ -114,21 +106,53 @@ def fit_per_series(
     return fits.unionByName(_fit_long(too_long, learner, journal))
 
 
-def _own_model(segment: Segment) -> LinearForecaster:
-    spec = spec_of({name: segment[name].as_py() for name in ("features", "targets", "history_rows", "horizon")})
-    bias, weights = segment["bias"].values.to_numpy(), segment["weights"].values.flatten().to_numpy()
-    return LinearForecaster(spec, bias, weights.reshape(len(bias), -1))
+def _bounding_specs(models: DataFrame) -> list[WindowSpec]:
+    """Two shapes with all columns of ``models``, that reach as far as the shortest and the longest of them."""
+    label = "coalesce(label, 'steps')" if "label" in models.columns else "'steps'"
+    reach = f"history_rows + IF({label} IN ('steps', 'point'), horizon, 0) AS reach"
+    shapes = models.selectExpr(reach, "explode(array_union(features, targets)) AS name")
+    least, most, names = shapes.agg(*exprs("min(reach)", "max(reach)", "sort_array(collect_set(name))")).first()
+    return [WindowSpec(tuple(names), tuple(names), history=reach, label="next") for reach in (least, most) if names]
 
 
-def backtest_per_series(models: DataFrame, dataset: Dataset) -> DataFrame:
-    """Backtest each station with its own row of ``models``: linear ones of any shape, with a ``model_id``.
+def backtest_per_series(
+    models: DataFrame,
+    dataset: Dataset,
+    kinds: Mapping[str, Loader] | None = None,
+    labelled: bool = False,
+    part_windows: int = PART_WINDOWS,
+) -> DataFrame:
+    """Backtest each station with its own row of ``models``, of any shape and of any registered or given kind.
 
-    The models are joined to the segments, so their number is not limited by any one machine.
+    A station's segments are grouped in parts of about ``part_windows``, and each part meets one copy of the
+    station's model. So no machine holds all models, and a long station is shared among many tasks. Stations
+    without a model give no rows. A ``model_id`` is passed on.
     """
-    lookup = Lookup(models)
-    shapes = lookup.table.selectExpr("history_rows + horizon AS reach", "explode(features) AS feature")
-    least, most, features = shapes.agg(*exprs("min(reach)", "max(reach)", "collect_set(feature)")).first()
-    columns = tuple(sorted(features)) or dataset.scaler.features
-    extremes = [WindowSpec(columns, columns, history=reach or 1, label="next") for reach in (least, most)]
-    segments = lookup.attach(dataset.segments(extremes), F.col("first_window")).where("bias IS NOT NULL")
-    return forecast_segments(segments, _own_model, "targets", tags=["model_id", "targets"]).drop("targets")
+    models = (scratch(models.sparkSession) / "models").write(models.where("features IS NOT NULL"), **LARGE_ROWS)
+    named = [row.kind for row in models.select("kind").distinct().collect()] if "kind" in models.columns else [None]
+    loaders = {kind: loader_of(kind, kinds) for kind in named}
+    if specs := _bounding_specs(models):
+        segments = dataset.segments(specs)
+    else:
+        segments = replace(dataset, scaler=None).segments([WindowSpec(("n_rows",), ("n_rows",), 1)]).limit(0)
+
+    tags = [tag for tag in ("model_id",) if tag in models.columns]
+    fields = f"{window_fields(segments)}, {models.select(*tags, 'targets').schema.toDDL()}"
+    schema = arrow_schema(fields)
+
+    def forecast(own: pa.Table, rows: pa.Table) -> pa.Table:
+        tables = [schema.empty_table()]
+        for record in own.to_pylist() if len(rows) else []:
+            model = loaders[record.get("kind")](spec_of(record), record)
+            for batch in forecast_batches(model, (), labelled, rows.to_batches()):
+                constants = (pa.scalar(record[tag], schema.field(tag).type) for tag in (*tags, "targets"))
+                columns = [*batch.columns, *(pa.repeat(constant, len(batch)) for constant in constants)]
+                tables.append(pa.table(columns, schema=schema))
+        return pa.concat_tables(tables)
+
+    part = ["station", "split", "part"]
+    every_part = f"explode(sequence(0, split_rows DIV {part_windows:d})) AS part"
+    parts = materialize(dataset.series.where("split_pos = 0").selectExpr("station", "split", every_part))
+    copies = parts.join(models.hint("merge"), "station").groupBy(*part)
+    parted = segments.selectExpr("*", f"first_window DIV {part_windows:d} AS part").groupBy(*part)
+    return spread_forecasts(copies.cogroup(parted).applyInArrow(forecast, fields), "targets", ["station", *tags])

@@ -1,39 +1,27 @@
-"""Models as table rows: those kept from earlier work, and those saved with their scaler."""
+"""Keeping models: those of earlier work in a table, and new ones of any kind in folders, with their scalers."""
 
+import pickle
+import uuid
 from collections.abc import Iterator
 from hashlib import sha256
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.models.base import Forecaster
-from stationcast.models.linear import LinearForecaster
-from stationcast.operators import Scaler, WindowSpec
+from stationcast.models.base import Forecaster, OptimizerState
+from stationcast.models.kinds import MODEL_FIELDS, from_record, require_loadable, to_record
+from stationcast.operators import Scaler
+from stationcast.operators.scaling import STATISTICS
 from stationcast.session import small_table
-from stationcast.sources.tables import LINEAR_MODEL_FIELDS, read_table
-from stationcast.storage import Folder
+from stationcast.sources.tables import read_table
+from stationcast.storage import LARGE_ROWS, Folder
 
-MODEL_FIELDS = f"{LINEAR_MODEL_FIELDS}, kind string, stride int, label string"
 MODEL_BATCH_BYTES = 32 << 20
 
-_KINDS = {"linear": LinearForecaster, "level": LinearForecaster}
-
-
-def spec_of(record: dict) -> WindowSpec:
-    shape = record["history_rows"], record["horizon"], record.get("stride", 1), record.get("label", "steps")
-    return WindowSpec(tuple(record["features"]), tuple(record["targets"]), *shape)
-
-
-def from_record(record: dict) -> Forecaster:
-    """The model in a row; one that names no ``kind`` is linear."""
-    return _KINDS[record.get("kind", "linear")].from_record(spec_of(record), record)
-
-
-def to_record(model: Forecaster) -> dict:
-    spec = model.spec
-    shape = {"history_rows": spec.history, "horizon": spec.horizon, "stride": spec.stride, "label": spec.label}
-    return {"features": spec.features, "targets": spec.targets, **shape, **model.to_record()}
+_SAVED_FIELDS = (
+    f"model_name string, network string, {MODEL_FIELDS}, scaler_table string, files string, "
+    "optimizer struct<epochs_done int, settings string, learned binary>"
+)
 
 
 def load_saved_model(spark: SparkSession, source: str, name: str) -> Forecaster:
@@ -57,32 +45,50 @@ def model_batches(models: DataFrame, batch_bytes: int = MODEL_BATCH_BYTES) -> It
         yield batch
 
 
-def save_forecaster(folder: Folder, name: str, network: str, model: Forecaster, scaler: Scaler | None) -> None:
-    """Save a model with all it needs to forecast from a series in physical units.
+def save_forecaster(
+    folder: Folder,
+    name: str,
+    network: str,
+    model: Forecaster,
+    scaler: Scaler | None,
+    optimizer: OptimizerState | None = None,
+) -> None:
+    """Save a model with all it needs to forecast from a series in physical units, and perhaps to be trained on.
 
-    The ``model`` table is written last and names its own copy of the scaler, so a save that stops
-    halfway can never pair a model with another's scaler. That copy is named after the model's
-    weights, so saving again leaves no second one.
+    The ``model`` table is written last and names its own copy of the scaler and its own files, so a
+    save that stops halfway can never pair a model with another's. That copy is named after the
+    model's record, so saving again leaves no second one. Files go to a new folder every time.
     """
     record = {"model_name": name, "network": network, **to_record(model)}
+    require_loadable(model, record["kind"])
+    if hasattr(model, "save_files"):
+        record["files"] = f"model_files/{uuid.uuid4().hex}"
+        model.save_files(folder / record["files"])
     if scaler is not None:
-        checksum = sha256(np.concatenate([record["bias"], *record["weights"]]).tobytes()).hexdigest()[:24]
-        record["scaler_table"] = f"model_scaler/{checksum}"
+        record["scaler_table"] = f"model_scaler/{sha256(pickle.dumps(record)).hexdigest()[:24]}"
         (folder / record["scaler_table"]).write(scaler.table())
-    fields = f"model_name string, network string, {MODEL_FIELDS}, scaler_table string"
-    (folder / "model").write(small_table(folder.spark, [record], fields))
+    record["optimizer"] = optimizer and optimizer.to_record()
+    (folder / "model").write(small_table(folder.spark, [record], _SAVED_FIELDS))
 
 
 def is_saved(folder: Folder) -> bool:
     return (folder / "model").is_finished()
 
 
-def load_forecaster(spark: SparkSession, path: str) -> tuple[Forecaster, Scaler | None]:
-    """The model and scaler that :func:`save_forecaster` left in a folder."""
+def saved_record(spark: SparkSession, path: str) -> dict:
+    """The row that describes the model in a folder: its name, network, kind, shape and more."""
     folder = Folder(spark, path)
     if not is_saved(folder):
         raise FileNotFoundError(f"{path} holds no completely saved forecaster")
-    record = (folder / "model").read().first().asDict()
+    record = spark.read.schema(_SAVED_FIELDS).parquet((folder / "model").path).first().asDict(recursive=True)
+    if record["files"] and not (folder / record["files"]).exists():
+        raise FileNotFoundError(f"{path} has lost the files of its forecaster")
+    return record | {"files": record["files"] and folder / record["files"]}
+
+
+def load_forecaster(spark: SparkSession, path: str) -> tuple[Forecaster, Scaler | None]:
+    """The model and scaler that :func:`save_forecaster` left in a folder, whichever registered kind it is of."""
+    folder, record = Folder(spark, path), saved_record(spark, path)
     model = from_record(record)
     if record["scaler_table"] is None:
         return model, None
@@ -90,3 +96,27 @@ def load_forecaster(spark: SparkSession, path: str) -> tuple[Forecaster, Scaler
         raise FileNotFoundError(f"{path} holds no completely saved scaler")
     table = (folder / record["scaler_table"]).read()
     return model, Scaler.from_table(table, model.spec.columns, table.columns[: table.columns.index("feature")])
+
+
+def load_optimizer(spark: SparkSession, path: str) -> OptimizerState:
+    """The state in which training left the model in a folder."""
+    if (record := saved_record(spark, path)["optimizer"]) is None:
+        raise ValueError(f"the model in {path} was saved without an optimizer's state")
+    return OptimizerState.from_record(record)
+
+
+def save_station_models(folder: Folder, models: DataFrame, scaler: Scaler) -> DataFrame:
+    """Write ``station_models``, where each station's row also has its ``scales``, and return it read back."""
+    scales = F.sort_array(F.collect_list(F.struct("feature", *STATISTICS))).alias("scales")
+    rows = models.join(scaler.table().groupBy("station").agg(scales), "station", "left")
+    return (folder / "station_models").write(rows, **LARGE_ROWS)
+
+
+def load_station_models(spark: SparkSession, path: str) -> tuple[DataFrame, Scaler]:
+    """The stations that :func:`save_station_models` left with a model, and their scaler. None is collected."""
+    table = Folder(spark, path) / "station_models"
+    if not table.is_finished():
+        raise FileNotFoundError(f"{path} holds no completely saved station models")
+    scales = table.read().selectExpr("station", "inline(scales)")
+    features = sorted(scales.agg(F.collect_set("feature")).first()[0])
+    return table.read().where("kind IS NOT NULL").drop("scales"), Scaler.from_table(scales, features)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,7 +11,7 @@ from hashlib import sha256
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.models.base import Arrays, Forecaster, Learner, Task, mean_of
+from stationcast.models.base import Arrays, Forecaster, Learner, OptimizerState, Task, mean_of, pack, unpack
 from stationcast.models.dataset import Dataset, Segment, Windows
 from stationcast.models.passes import Shares, add
 from stationcast.operators import WindowSpec
@@ -25,7 +24,7 @@ _SPLITS = ("train", "val")
 Losses = tuple[float | None, float | None]
 
 
-def _losses(pair: Sequence[float]) -> Losses:
+def as_losses(pair: Sequence[float]) -> Losses:
     return tuple(None if np.isnan(loss) else float(loss) for loss in pair)
 
 
@@ -48,24 +47,31 @@ class Fitted:
     val_windows: int
     train_dropped: int
     val_dropped: int
+    optimizer: OptimizerState | None = None
+
+    @property
+    def final(self) -> Losses:
+        return self.history[-1] if self.history else (None, None)
 
     @classmethod
     def from_state(cls, learner: Learner, state: Arrays) -> Fitted:
         return cls(
             learner.forecaster(state),
             learner.loss,
-            _losses(state["start"]),
-            [_losses(pair) for pair in state["history"]],
-            [_losses(pair) for pair in np.column_stack([state["loss"], state["val_loss"]])],
-            _losses(list(map(mean_of, state["naive"], state["census"]))),
+            as_losses(state["start"]),
+            [as_losses(pair) for pair in state["history"]],
+            [as_losses(pair) for pair in np.column_stack([state["loss"], state["val_loss"]])],
+            as_losses(list(map(mean_of, state["naive"], state["census"]))),
             *state["census"].tolist(),
             *state["dropped"].tolist(),
+            learner.optimizer_state(state) if hasattr(learner, "optimizer_state") else None,
         )
 
 
 def loss_history(spark: SparkSession, fitted: Fitted) -> DataFrame:
-    """One row per epoch, counted from 0."""
-    rows = [(epoch, fitted.train_windows, fitted.val_windows, *losses) for epoch, losses in enumerate(fitted.history)]
+    """One row per epoch or boosting round, counted from 0 or on from where a saved optimizer had stopped."""
+    epochs = enumerate(fitted.history, fitted.optimizer.epochs_done - len(fitted.history) if fitted.optimizer else 0)
+    rows = [(epoch, fitted.train_windows, fitted.val_windows, *losses) for epoch, losses in epochs]
     return small_table(spark, rows, "epoch_no int, train_windows long, val_windows long, loss double, val_loss double")
 
 
@@ -116,16 +122,6 @@ def fit_in_task(learner: Learner, segments: Sequence[Segment]) -> Fitted:
     return Fitted.from_state(learner, state)
 
 
-def pack(arrays: Arrays) -> bytes:
-    content = io.BytesIO()
-    np.savez(content, **arrays)
-    return content.getvalue()
-
-
-def unpack(content: bytes) -> Arrays:
-    return dict(np.load(io.BytesIO(content)))
-
-
 def journal_name(name: str, learner: Learner, data_identity: str) -> str:
     return sha256(f"{name} {learner!r} {data_identity}".encode()).hexdigest()[:24]
 

@@ -38,7 +38,7 @@ class Scaler:
             for feature in features
             for stat in STATISTICS
         )
-        return cls(table.groupBy(*keys).agg(*exprs(*columns)), features, keys)
+        return cls(table.groupBy(*keys).agg(*exprs(*columns)) if features else table.select(*keys), features, keys)
 
     def table(self) -> DataFrame:
         """One row per series and feature."""

@@ -1,4 +1,7 @@
-"""Splitting each series by time. Cuts truncate a double product: 720 rows at 0.7 give 503."""
+"""Splitting each series by time. Cuts truncate a double product: 720 rows at 0.7 give 503.
+
+The columns of an earlier split are replaced, so any part of a split frame can be split again.
+"""
 
 from collections.abc import Sequence
 
@@ -23,7 +26,7 @@ def _split(df: DataFrame, labels: Sequence[str], cuts: Sequence[float], length:
         )
         return f"CASE {' '.join(cases)} END"
 
-    return df.selectExpr(
+    return df.drop("split", "split_pos", "split_rows").selectExpr(
         "*",
         f"{choose('{label}')} AS split",
         f"{choose('pos - {start}')} AS split_pos",

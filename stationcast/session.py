@@ -31,9 +31,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: s
     return SparkSession.builder.master(f"local[{cores}]").appName("stationcast").config(map=settings).getOrCreate()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: int = CONCURRENT_ACTIONS) -> list:
     """Run independent actions concurrently, so that small jobs do not leave executors idle."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

@@ -14,6 +14,14 @@ from functools import cache
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Options for a table whose rows may have megabytes each, where Parquet must not wait for many to end a row group.
+LARGE_ROWS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.block.size": str(16 << 20),
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 
 _log = logging.getLogger(__name__)
 _made_in_block: ContextVar[list[Folder]] = ContextVar("made_in_block")

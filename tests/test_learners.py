@@ -8,7 +8,7 @@ import pytest
 
 from stationcast.models import GradientLearner, LeastAbsoluteLearner, LinearForecaster
 from stationcast.models.dataset import read_segments
-from stationcast.models.store import from_record, to_record
+from stationcast.models.kinds import from_record, to_record
 from stationcast.models.training import fit_in_task
 from stationcast.operators import WindowSpec
 from tests.building import plain_windows, weather

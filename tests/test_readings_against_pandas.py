@@ -10,7 +10,7 @@ from stationcast import models
 from stationcast import operators as op
 from stationcast.functions import TimeFormat, parse_wall_clock
 from stationcast.jobs import explore, ingest, repair, scoring
-from stationcast.models.store import to_record
+from stationcast.models.kinds import to_record
 from stationcast.networks import READING_MEASURES, READING_SIGNALS
 from tests.building import as_readings, hour, plain_windows, to_pandas, to_spark, weather, write_table
 from tests.comparing import assert_same_rows, expected_rows

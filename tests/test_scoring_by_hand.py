@@ -8,7 +8,7 @@ import pytest
 from stationcast import models
 from stationcast import operators as op
 from stationcast.jobs import repair, scoring, streams
-from stationcast.models.store import to_record
+from stationcast.models.kinds import to_record
 from stationcast.plans.export import ExportPlan
 from stationcast.plans.specs import FOUR
 from tests.building import export_line, hour, plain_windows, to_pandas, write_table

@@ -8,8 +8,8 @@ import pytest
 
 from stationcast import models
 from stationcast import operators as op
-from stationcast.jobs import experiments, forecasts, scoring, studies
-from stationcast.models.store import to_record
+from stationcast.jobs import experiments, forecasts, resuming, scoring, studies, trees
+from stationcast.models.kinds import to_record
 from stationcast.plans import forecasting, specs
 from tests.building import as_export, as_readings, export_line, plain_windows, to_pandas, weather, write_table
 from tests.comparing import assert_same_rows, expected_rows
@@ -193,3 +193,85 @@ def test_the_readings_study_of_one_station(spark, source, folder):
     assert report["level", "test"][:2] == (70 - 22, 0)
     profile = expected_rows(source, "reading_profile")
     assert_same_rows((folder / "reading_profile").read(), profile.filter(profile["station"].to_numpy() == "short"))
+
+
+def test_the_listed_trees_of_the_boosted_level_give_its_losses_and_its_backtest(spark, source, folder):
+    rounds = trees.fit_boosted_temperature_level(spark, source, folder.path).orderBy("round_no").collect()
+
+    def leaf(tree, inputs: np.ndarray, node: int = 0) -> float:
+        if tree.input_no[node] == -1:
+            return tree.leaf_value[node]
+        goes_left = inputs[tree.input_no[node]] <= tree.threshold[node]
+        return leaf(tree, inputs, tree.left_node[node] if goes_left else tree.right_node[node])
+
+    errors = {}
+    for split in ("train", "val", "test"):
+        x, y = complete_windows(source, "temperature_windows", split)
+        levels = np.cumsum([[leaf(tree, inputs) for inputs in x] for tree in rounds], axis=0)
+        errors[split] = len(x), np.abs(levels[..., None] - y).mean(axis=(1, 2)), np.abs(x[:, [36]] - y).mean()
+    assert [row[:3] for row in rounds] == [(number, errors["train"][0], errors["val"][0]) for number in range(10)]
+    np.testing.assert_allclose([row[-2:] for row in rounds], np.c_[errors["train"][1], errors["val"][1]], rtol=1e-9)
+    assert rounds[-1].loss < min(rounds[0].loss, errors["train"][2])
+
+    scales = models.load_forecaster(spark, folder.path)[1].table().where("feature = 'air_temp'")
+    backtest = (folder / "backtest").read().join(scales, "station")
+    found = backtest.selectExpr("count(*) / 12", "avg(abs(prediction - actual) / std)").first()
+    assert tuple(found) == pytest.approx((errors["test"][0], errors["test"][1][-1]))
+    assert (folder / "windows").read().where("split = 'train'").first().dropped > 0
+    assert trees.fit_boosted_temperature_level(spark, source, station="partial").count() == 0
+
+
+def test_trees_and_the_linear_model_forecast_rain_and_sunshine_side_by_side(spark, source, folder):
+    result = trees.compare_tree_and_linear_forecasters(spark, source, folder.path, rounds=3, epochs=3)
+    rows = to_pandas(result, "window_id", "step", "target")
+    expected = steps_by_hand(source, "clean_export", 120, ["rain", "sunshine"])
+    assert rows.ts.tolist() == expected.ts.tolist() and (rows.tree_prediction != rows.linear_prediction).any()
+    np.testing.assert_allclose(rows.actual, expected.actual, atol=1e-9)
+    sunny = rows.assign(naive=expected.naive, zero=0).query("target == 'sunshine'")
+    errors = sunny[["tree_prediction", "naive", "zero"]].sub(sunny.actual, axis=0).abs().mean()
+    assert errors.tree_prediction < min(errors.naive, errors.zero)
+
+    written = to_pandas((folder / "errors").read(), "step", "target")
+    assert len(written) == 2 * 2 * 24
+    for name, column in (("trees", rows.tree_prediction), ("linear", rows.linear_prediction)):
+        by_output = (column - rows.actual).abs().groupby([rows.step, rows.target]).mean()
+        np.testing.assert_allclose(written.query("model_name == @name and split == 'test'").mae, by_output)
+
+
+def test_the_tree_sweep_agrees_with_a_single_fit_whose_folder_serves_other_jobs(spark, source, folder):
+    swept = trees.sweep_tree_settings(spark, source, (folder / "sweep").path, (1, 5), (20,), rounds=2)
+    shallow, deep = swept.orderBy("max_depth").collect()
+    assert deep.loss < shallow.loss and deep.val_loss < deep.naive_val_loss
+    last_round = (folder / "sweep" / "losses").read().where("round_no = 1").drop("round_no")
+    assert_same_rows(last_round, swept.select(*last_round.columns), tolerance=0)
+
+    rows = to_pandas(trees.backtest_boosted_air_temperature(spark, source, folder.path, rounds=2), "window_id", "step")
+    expected = steps_by_hand(source, "clean_export", 120, ["air_temp"])
+    assert (rows.prediction - expected.actual).abs().mean() < (expected.naive - expected.actual).abs().mean()
+    needs = to_pandas(scoring.feature_importance(spark, source, folder.path), "importance")
+    assert needs.mae[0] == pytest.approx(deep.val_loss) and needs.importance.max() > 0
+
+
+def test_a_stop_costs_nothing_with_the_optimizers_state(spark, source, folder, tmp_path):
+    result = to_pandas(resuming.resume_from_optimizer_state(spark, source, folder.path), "run_name", "epoch_no")
+    resumed, unbroken, weights_only = (run.reset_index() for _, run in result.groupby("run_name"))
+    assert result.epoch_no.tolist() == 3 * list(range(15)) and result.bias.notna().eq(result.epoch_no == 14).all()
+    np.testing.assert_allclose(resumed[["loss", "val_loss"]], unbroken[["loss", "val_loss"]], rtol=1e-9)
+    assert not np.allclose(np.stack(weights_only.weights[14]), np.stack(unbroken.weights[14]))
+    scaled = expected_rows(source, "standardize_readings").to_pandas().query("station == 'long' and split == 'val'")
+    scaled = scaled.sort_values("ts")
+    x, y = plain_windows(scaled[[*specs.HUMIDITY.features]].to_numpy(), scaled.humidity.to_numpy(), 300, 12)
+    forecast = x.reshape(len(x), -1) @ np.stack(resumed.weights[14]).T + resumed.bias[14]
+    assert resumed.val_loss[14] == pytest.approx(np.abs(forecast - y).mean())
+
+    half_trained, before = (folder / "half_trained").path, modification_times(tmp_path / "half_trained")
+    later = to_pandas(resuming.continue_saved_training(spark, source, model_dir=half_trained, epochs=3), "epoch_no")
+    np.testing.assert_allclose(later[["epoch_no", "loss"]], unbroken[["epoch_no", "loss"]][5:8], rtol=1e-9)
+    assert modification_times(tmp_path / "half_trained") == before
+    with pytest.raises(ValueError, match="folder of its own"):
+        resuming.continue_saved_training(spark, source, half_trained, half_trained)
+    with pytest.raises(FileNotFoundError, match="no completely saved"):
+        resuming.continue_saved_training(spark, source, model_dir=(folder / "absent").path)
+    models.save_forecaster(folder / "bare", "bare", "readings", *models.load_forecaster(spark, half_trained))
+    with pytest.raises(ValueError, match="without an optimizer's state"):
+        resuming.continue_saved_training(spark, source, model_dir=(folder / "bare").path)
