@@ -48,14 +48,14 @@ def burrows_wheeler(text: np.ndarray, longest: int) -> np.ndarray:
 
 
 class _Transform:
-    def __init__(self, last_column: np.ndarray, first_column: np.ndarray):
-        self._last_column, self._first_column = last_column, first_column
+    def __init__(self, text: np.ndarray, longest: int, first_column: np.ndarray):
+        self._text, self._longest, self._first_column = text, longest, first_column
 
     @cached_property
     def _last_to_first(self) -> np.ndarray:
         """For each row: all symbols smaller than its last one, plus the rank of that one among its equals."""
-        rows = np.empty(len(self._last_column), np.int32)
-        rows[_stable_order(self._last_column)] = np.arange(len(rows), dtype=np.int32)
+        last_column, rows = burrows_wheeler(self._text, self._longest), np.empty(len(self._text), np.int32)
+        rows[_stable_order(last_column)] = np.arange(len(rows), dtype=np.int32)
         return rows
 
     def prepend(self, patterns: Extensions) -> Extensions:
@@ -79,15 +79,15 @@ class _Transform:
 
 
 class BidirectionalIndex:
-    """From the two transforms of a text that ends with ``SEPARATOR`` and numbers its other symbols from 1 on.
+    """Of a text that ends with ``SEPARATOR`` and numbers its other symbols from 1 on, for patterns up to ``longest``.
 
-    No pattern holds the separator, and none may grow beyond the length that the transforms were made for.
+    No pattern holds the separator. Each of the two transforms is made when it is first needed.
     """
 
-    def __init__(self, of_text: np.ndarray, of_reversed_text: np.ndarray):
-        self._counts = np.bincount(of_text)
+    def __init__(self, text: np.ndarray, longest: int):
+        self._counts = np.bincount(text)
         first_column = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._counts)
-        self._forward, self._backward = _Transform(of_text, first_column), _Transform(of_reversed_text, first_column)
+        self._forward, self._backward = (_Transform(own, longest, first_column) for own in (text, text[::-1].copy()))
 
     def symbols(self) -> Extensions:
         """The patterns of one symbol."""

@@ -1,5 +1,7 @@
 """Collocations: frequent phrases whose parts seldom occur apart, and which are no mere piece of a longer one."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from stationcast.llm.frames import shuffle_partitions, stored
 from stationcast.llm.phrase_counts import Counting, frequent_phrases
 
 SCORE_SCALE = 1_000_000
+_MERGED_PARTS = 256
 _PHRASE = ["lang", "phrase"]
 
 
@@ -40,14 +43,16 @@ def _weakest_cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _best_per_language(scored: DataFrame, top: int) -> DataFrame:
-    """Ranks within parts of a language first, so that no task sorts all phrases of the largest one."""
+    """Ranks parts of a language and merges their best in a tree, so no task sorts all phrases of a language."""
 
     def best(rows: DataFrame, *group: Column | str) -> DataFrame:
         order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
         return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
-    part = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(scored.sparkSession)))
-    return best(best(scored, "lang", part), "lang").withColumn("rank", F.col("rank").cast("long"))
+    parts = shuffle_partitions(scored.sparkSession)
+    for level in range(math.ceil(math.log(parts, _MERGED_PARTS)), 0, -1):
+        scored = best(scored, "lang", F.pmod(F.xxhash64("phrase"), F.lit(parts)) % _MERGED_PARTS**level)
+    return best(scored, "lang").withColumn("rank", F.col("rank").cast("long"))
 
 
 def rank_collocations(counts: DataFrame, top: int = 2000, absorbing_percent: int = 80) -> DataFrame:

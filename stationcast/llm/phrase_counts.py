@@ -1,7 +1,7 @@
 """The exact count of every frequent phrase in a corpus, from one bidirectional FM-index per shard.
 
 Most phrases of a shard occur once, and no shard can tell alone which of them are frequent in all. To spell them all
-out would shuffle many times the corpus, so counting takes two sweeps over the stored indexes:
+out would shuffle many times the corpus, so counting takes two sweeps over the shards, which are stored as word ids:
 
 1. Every shard enumerates its phrases by interval extension and adds their counts to hashed counters. There are about
    as many counters as phrases, in blocks of a fixed size, and each block tells each shard which of its counters are
@@ -25,11 +25,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.batches import offsets_of, regrouped, run_bounds
-from stationcast.llm.bidirectional_index import SEPARATOR, BidirectionalIndex, Extensions, burrows_wheeler
-from stationcast.llm.frames import bound_batches, shuffle_partitions, stored, stored_result
+from stationcast.llm.batches import list_array, offsets_of, regrouped, run_bounds
+from stationcast.llm.bidirectional_index import SEPARATOR, BidirectionalIndex, Extensions
+from stationcast.llm.frames import bound_batches, stored, stored_result
 from stationcast.llm.words import GOLDEN, mix, split_words, text_bytes, words_between
-from stationcast.storage import scratch
+from stationcast.storage import LARGE_ROWS, scratch
 
 UNKNOWN_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -39,17 +39,11 @@ _LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowe
 _IN_WORD, _BETWEEN_WORDS, _BETWEEN_PIECES = range(3)
 _ROLES = bytes(_BETWEEN_PIECES * (byte in PIECE_ENDS) + _BETWEEN_WORDS * (byte in WORD_ENDS) for byte in range(256))
 
-_INDEXES = "n_words long, langs array<string>, word_langs binary, words string, forward binary, backward binary"
+_SHARDS = "n_words long, langs array<string>, word_langs binary, words binary, text binary"
 _TALLIES = "block long, shard long, counters binary, counts binary"
-_COUNTS = "lang string, phrase string, length int, count long"
-# An index is one row of some megabytes, so Parquet must not wait for many rows before it ends a page or a row group.
-_LARGE_ROWS = {
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "1",
-    "parquet.block.size": str(16 << 20),
-    "parquet.enable.dictionary": "false",
-    "parquet.column.statistics.enabled": "false",
-}
+_COUNTS = "lang string, phrase string, count long"
+# Shards mostly spell out the same phrases, so a task that has several sums most of them before the shuffle.
+_SHARDS_PER_TASK = 12
 
 
 @dataclass(frozen=True)
@@ -70,12 +64,12 @@ class Counting:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with all their lowest bytes first, so that Spark's compression finds the zeros together."""
+    """32-bit numbers with all their lowest bytes first, so that compression finds the zeros together."""
     return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def _unpack(cell: pa.BinaryScalar) -> np.ndarray:
-    return np.stack(np.frombuffer(cell.as_buffer(), np.uint8).reshape(4, -1), axis=1).view("<i4").ravel()
+def _unpack(packed: bytes | pa.Buffer) -> np.ndarray:
+    return np.stack(np.frombuffer(packed, np.uint8).reshape(4, -1), axis=1).view("<i4").ravel()
 
 
 def _pack_rising(numbers: np.ndarray) -> bytes:
@@ -83,7 +77,15 @@ def _pack_rising(numbers: np.ndarray) -> bytes:
 
 
 def _unpack_rising(cell: pa.BinaryScalar) -> np.ndarray:
-    return np.cumsum(_unpack(cell), dtype=np.int64)
+    return np.cumsum(_unpack(cell.as_buffer()), dtype=np.int64)
+
+
+def _compress(content: bytes | pa.Buffer) -> bytes:
+    return len(content).to_bytes(8) + pa.compress(content, "zstd", asbytes=True)
+
+
+def _decompress(cell: pa.BinaryScalar) -> bytes:
+    return pa.decompress(cell.as_buffer()[8:], int.from_bytes(cell.as_buffer()[:8]), "zstd", asbytes=True)
 
 
 def _words_and_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
@@ -98,40 +100,46 @@ def _words_and_pieces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray,
     return words.strings().view(pa.string()).dictionary_encode(), words.counts, starts_piece[1:]
 
 
-def _build_indexes(batches: Iterator[pa.RecordBatch], counting: Counting) -> Iterator[pa.RecordBatch]:
-    """One row per shard. A word has an id of its own in each language, so one index serves all of them."""
+def _encode_shards(batches: Iterator[pa.RecordBatch], counting: Counting) -> Iterator[pa.RecordBatch]:
+    """One row per shard. A word has an id of its own in each language, so one index serves all of them.
+
+    Frequent words get small ids, which compress best.
+    """
     for docs in regrouped(batches, lambda batch: pc.binary_length(batch["text"]), counting.shard_bytes):
         words, words_per_text, ends_piece = _words_and_pieces(docs["text"])
         if not len(words):
             continue
         langs = docs["lang"].dictionary_encode()
         lang_of_word = np.repeat(langs.indices.to_numpy().astype(np.int64), words_per_text)
-        ids = pa.array(lang_of_word << 32 | words.indices.to_numpy()).dictionary_encode()
-        word_langs, spellings = np.divmod(ids.dictionary.to_numpy(), 1 << 32)
+        coded = pa.array(lang_of_word << 32 | words.indices.to_numpy()).dictionary_encode()
+        by_frequency = np.argsort(-np.bincount(coded.indices), kind="stable")
+        ids = np.empty(len(by_frequency), np.int32)
+        ids[by_frequency] = np.arange(1, len(ids) + 1)
+        word_langs, spellings = np.divmod(coded.dictionary.to_numpy()[by_frequency], 1 << 32)
+        vocabulary = pc.binary_join(list_array(words.dictionary.take(spellings), [0, len(ids)]), " ")
         places = offsets_of(1 + ends_piece)
         text = np.full(places[-1], SEPARATOR, np.int32)
-        text[places[:-1]] = ids.indices.to_numpy() + 1
-        vocabulary = pa.ListArray.from_arrays([0, len(spellings)], words.dictionary.take(spellings))
+        text[places[:-1]] = ids[coded.indices]
         yield pa.record_batch(
             {
                 "n_words": [len(words)],
                 "langs": [langs.dictionary.to_pylist()],
-                "word_langs": [_pack(word_langs)],
-                "words": pc.binary_join(vocabulary, " "),
-                "forward": [_pack(burrows_wheeler(text, counting.longest))],
-                "backward": [_pack(burrows_wheeler(text[::-1].copy(), counting.longest))],
+                "word_langs": [_compress(_pack(word_langs))],
+                "words": [_compress(vocabulary[0].as_buffer())],
+                "text": [_compress(_pack(text))],
             }
         )
 
 
 class _Shard:
-    """A stored index inside a task. Symbol ``s`` is word ``s - 1`` of ``words``."""
+    """A stored shard inside a task, with its index. Symbol ``s`` is word ``s - 1`` of ``words``."""
 
-    def __init__(self, row: pa.RecordBatch, counters: int):
-        self.index = BidirectionalIndex(_unpack(row["forward"][0]), _unpack(row["backward"][0]))
-        words = split_words(row["words"])
+    def __init__(self, row: pa.RecordBatch, counting: Counting, counters: int):
+        text, vocabulary, word_langs = (_decompress(row[name][0]) for name in ("text", "words", "word_langs"))
+        self.index = BidirectionalIndex(_unpack(text), counting.longest)
+        words = split_words(pa.array([vocabulary], pa.string()))
         self.words = words.strings().view(pa.string())
-        self.langs, self.word_langs = row["langs"].flatten(), _unpack(row["word_langs"][0])
+        self.langs, self.word_langs = row["langs"].flatten(), _unpack(word_langs)
         lang_hashes = row["lang_hashes"].flatten().to_numpy().view(np.uint64)
         self._word_hashes = mix(words.hashes() + lang_hashes[self.word_langs])
         self._counters = np.uint64(counters)
@@ -151,7 +159,7 @@ def _tally(batches: Iterator[pa.RecordBatch], counting: Counting, counters: int)
     """What each shard adds to each block of counters. More than ``min_count`` is never needed to fill one."""
     count_bits = counting.min_count.bit_length()
     for row in _single_rows(batches):
-        shard, hashes, entries = _Shard(row, counters), np.zeros(1, np.uint64), []
+        shard, hashes, entries = _Shard(row, counting, counters), np.zeros(1, np.uint64), []
         phrases = shard.index.symbols()
         for length in range(1, counting.longest + 1):
             phrases = phrases if length == 1 else shard.index.extend_left(phrases)
@@ -176,7 +184,7 @@ def _full_counters(block: pa.Table, counting: Counting) -> pa.Table:
     """For each shard, those of its counters in this block that reach ``min_count`` over all shards."""
     totals = np.zeros(counting.block_counters, np.int64)
     for counters, counts in zip(block["counters"], block["counts"], strict=True):
-        np.add.at(totals, _unpack_rising(counters), _unpack(counts).astype(np.int64))
+        np.add.at(totals, _unpack_rising(counters), _unpack(counts.as_buffer()).astype(np.int64))
     is_full = totals >= counting.min_count
     full = pa.array([_pack_rising(own[is_full[own]]) for own in map(_unpack_rising, block["counters"])], pa.binary())
     answers = block.select(["block", "shard"]).append_column("counters", full)
@@ -186,19 +194,18 @@ def _full_counters(block: pa.Table, counting: Counting) -> pa.Table:
 def _spell_out(batches: Iterator[pa.RecordBatch], counting: Counting, counters: int) -> Iterator[pa.RecordBatch]:
     """Each shard's counts of the phrases that may be frequent, and of all its words as the empty phrase."""
 
-    def report(langs: pa.Array, texts: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
-        lengths = np.full(len(counts), length, np.int32)
-        return pa.record_batch({"lang": langs, "phrase": texts, "length": lengths, "count": counts.astype(np.int64)})
+    def report(langs: pa.Array, texts: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"lang": langs, "phrase": texts, "count": counts.astype(np.int64)})
 
     for row in _single_rows(batches):
-        shard, answers = _Shard(row, counters), row["full"].flatten()
+        shard, answers = _Shard(row, counting, counters), row["full"].flatten()
         full = pa.chunked_array(
             [_unpack_rising(own["counters"]) + own["block"].as_py() * counting.block_counters for own in answers],
             pa.int64(),
         )
         phrases, hashes, texts = shard.index.symbols(), np.zeros(1, np.uint64), None
         words_per_lang = np.bincount(shard.word_langs, phrases.counts, len(shard.langs))
-        yield report(shard.langs, pa.repeat("", len(shard.langs)), 0, words_per_lang)
+        yield report(shard.langs, pa.repeat("", len(shard.langs)), words_per_lang)
         for length in range(1, counting.longest + 1):
             if length > 1:
                 left, right = shard.index.extend_left(phrases), shard.index.extend_right(phrases)
@@ -208,35 +215,36 @@ def _spell_out(batches: Iterator[pa.RecordBatch], counting: Counting, counters:
             phrases, hashes = phrases.take(kept), hashes[kept]
             added = shard.words.take(phrases.symbol - 1)
             texts = added if length == 1 else pc.binary_join_element_wise(added, texts.take(phrases.stem), " ")
-            yield report(shard.langs.take(shard.word_langs[phrases.symbol - 1]), texts, length, phrases.counts)
+            yield report(shard.langs.take(shard.word_langs[phrases.symbol - 1]), texts, phrases.counts)
 
 
 def _summed_counts(docs: DataFrame, counting: Counting) -> DataFrame:
     spark = docs.sparkSession
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), F.make_valid_utf8("text").alias("text"))
-    built = texts.mapInArrow(partial(_build_indexes, counting=counting), _INDEXES).withColumns(
+    encoded = texts.mapInArrow(partial(_encode_shards, counting=counting), _SHARDS).withColumns(
         {"shard": F.monotonically_increasing_id(), "lang_hashes": F.transform("langs", lambda own: F.xxhash64(own))}
     )
-    indexes = (scratch(spark) / "indexes").write(built, **_LARGE_ROWS)
+    shards = (scratch(spark) / "shards").write(encoded, **LARGE_ROWS)
 
-    shards, words = indexes.agg(F.count("*"), F.sum("n_words")).first()
-    sweep = {"counting": counting, "counters": (counting.longest - 1) * (words or 1)}
+    n_shards, n_words = shards.agg(F.count("*"), F.sum("n_words")).first()
+    sweep = {"counting": counting, "counters": (counting.longest - 1) * (n_words or 1)}
     full = stored(
-        indexes.mapInArrow(partial(_tally, **sweep), _TALLIES)
+        shards.mapInArrow(partial(_tally, **sweep), _TALLIES)
         .groupBy("block")
         .applyInArrow(lambda block: _full_counters(block, counting), "block long, shard long, counters binary")
     )
-    tasks = max(shuffle_partitions(spark), math.ceil(shards / 16))
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_shards / _SHARDS_PER_TASK))
     answers = full.repartition(tasks, "shard").groupBy("shard")
     answers = answers.agg(F.collect_list(F.struct("block", "counters")).alias("full"))
     return (
-        indexes.repartition(tasks, "shard")
+        shards.repartition(tasks, "shard")
         .join(answers.hint("shuffle_hash"), "shard", "left")
         .mapInArrow(partial(_spell_out, **sweep), _COUNTS)
-        .groupBy("lang", "phrase", "length")
+        .groupBy("lang", "phrase")
         .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= F.when(F.col("length") == 0, 1).otherwise(counting.min_count))
+        .where(f"count >= IF(phrase = '', 1, {counting.min_count:d})")
+        .selectExpr("lang", "phrase", "IF(phrase = '', 0, size(split(phrase, ' '))) AS length", "count")
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stationcast.llm.bidirectional_index import BidirectionalIndex, burrows_wheeler
+from stationcast.llm.bidirectional_index import BidirectionalIndex
 from stationcast.llm.collocations import mine_collocations, rank_collocations
 from stationcast.llm.phrase_counts import Counting, frequent_phrases
 from tests.llm.corpora import documents, prose, text, with_clashing_columns
@@ -50,7 +50,7 @@ def ranked_by_hand(counts: Counter, least: int, top: int) -> list[tuple]:
 @given(st.lists(st.integers(0, 3), max_size=60), st.lists(st.booleans(), min_size=3, max_size=3))
 def test_extending_on_any_side_finds_every_pattern_with_its_count(symbols, to_the_left):
     sequence = np.array([1, 2, 3, *symbols, 0])
-    index = BidirectionalIndex(burrows_wheeler(sequence, 4), burrows_wheeler(sequence[::-1], 4))
+    index = BidirectionalIndex(sequence, 4)
     patterns = index.symbols()
     spelt = [(symbol,) for symbol in patterns.symbol]
     for length, left in enumerate(to_the_left, 2):
