@@ -21,3 +21,27 @@ def descend(
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             parameter -= rate * pace * mean / (np.sqrt(square) + 1e-8)
+
+
+class SparseParameters:
+    """Rows of parameters of which a step touches few, learned by FTRL-Proximal (McMahan and others, 2013).
+
+    A row's length is penalised, so it is exactly zero until its gradients add up to more than the penalty. Its value
+    follows from sums alone, so a step spends nothing on the other rows.
+    """
+
+    def __init__(self, initial: np.ndarray, rate: float, penalty: float | np.ndarray):
+        self._rate, self._penalty = rate, np.broadcast_to(penalty, len(initial))
+        self._pull, self._inertia = initial / rate, np.ones(len(initial))
+
+    def at(self, rows: Sequence[int], epochs: float) -> np.ndarray:
+        """The values of some rows after so many passes over the data, each of which adds the penalty once."""
+        pull = self._pull.take(rows, axis=0)
+        kept = np.maximum(1 - epochs * self._penalty[rows] / (np.sqrt(np.vecdot(pull, pull)) + 1e-12), 0)
+        return pull * (kept * self._rate / self._inertia[rows])[:, None]
+
+    def learn(self, rows: Sequence[int], values: np.ndarray, gradients: np.ndarray) -> None:
+        """Take in the gradients that different ``rows`` had at these values."""
+        before = self._inertia[rows]
+        self._inertia[rows] = after = np.sqrt(before**2 + np.vecdot(gradients, gradients))
+        self._pull[rows] = self._pull.take(rows, axis=0) + values * ((after - before) / self._rate)[:, None] - gradients

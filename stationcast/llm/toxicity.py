@@ -1,175 +1,196 @@
 """Toxicity scores from a factorization machine (Rendle, 2010) over hashed terms.
 
 Besides a weight, every term has a short vector, and two terms in one text add the inner product of their vectors.
-So the model can learn that an insult and the name of a group are harmless apart and toxic together.
+So the model can learn that an insult and the name of a group are harmless apart and toxic together. No term is
+selected or left out beforehand: all are hashed into one sparse space, and penalties keep the useless ones at zero.
 """
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.batches import run_bounds, text_pieces
-from stationcast.llm.fitting import descend, sigmoid
-from stationcast.llm.frames import bound_batches, bounded_sample, map_texts, stored
+from stationcast.llm.batches import enumerate_groups, list_array, offsets_of, run_bounds
+from stationcast.llm.fitting import SparseParameters, sigmoid
+from stationcast.llm.frames import bounded_sample, map_texts, stored
 from stationcast.llm.words import HashFilter, split_terms
 from stationcast.storage import short_lived_scratch
 
 STEM_BYTES = (4, 6)
-_TEXT_BITS = 16
-_BATCH_ROWS = 512
+HASH_BITS = 22
+_SPARE_BITS = 64 - HASH_BITS
+_BATCH_ROWS = 32
 # Chance alone gives this log-likelihood ratio to about one term in a million.
 _CLEAR_EVIDENCE = 12
 
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted on at most ``sample_rows`` labelled documents, each reduced to one bit per term.
+    """The model is fitted on all terms of at most ``sample_rows`` labelled documents.
 
-    Its terms are the ``telling_terms`` that go with the label most clearly on their own, and the ``common_terms``
-    most frequent ones, which may matter only in company. The penalties pull weights, and whole vectors, to zero;
-    weights the more, the weaker their term's evidence. Toxic and clean texts weigh the same in all.
+    The penalties pull weights, and whole vectors, to zero; weights the more, the less their term goes with the label
+    on its own. Toxic and clean texts weigh the same in all.
     """
 
     sample_rows: int = 20_000
-    telling_terms: int = 1024
-    common_terms: int = 256
     factors: int = 4
-    steps: int = 600
+    steps: int = 1500
     weight_penalty: float = 0.15
-    factor_penalty: float = 4.0
+    factor_penalty: float = 10.0
+    weight_rate: float = 0.2
+    factor_rate: float = 0.02
     seed: int = 0
 
 
-def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and the 48-bit hash of every word, then of the first few bytes of longer words, as crude stems."""
+class Presence(NamedTuple):
+    """Which of ``n_texts`` texts holds which term, each pair once."""
+
+    texts: np.ndarray
+    terms: np.ndarray
+    n_texts: int
+
+
+def _hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text and the hash of every word, then of the first few bytes of longer words, as crude stems."""
     words = split_terms(texts)
     owners = words.text_of_word
-    yield owners, words.hashes() >> _TEXT_BITS
+    yield owners, words.hashes()
     for size in STEM_BYTES:
         longer = np.flatnonzero(words.ends - words.starts > size)
-        stems = replace(words, starts=words.starts[longer], ends=words.starts[longer] + size)
-        yield owners[longer], stems.hashes() >> _TEXT_BITS
+        yield owners[longer], replace(words, starts=words.starts[longer], ends=words.starts[longer] + size).hashes()
+
 
+def hashed_terms(texts: pa.Array, wanted: HashFilter | None = None) -> Presence:
+    """The terms of each text as numbers of ``HASH_BITS``; given ``wanted``, those that it rules out are skipped."""
+    pairs = []
+    for owners, hashes in _hashes(texts):
+        terms = hashes >> _SPARE_BITS
+        kept = slice(None) if wanted is None else np.flatnonzero(wanted.may_hold(terms << _SPARE_BITS))
+        pairs.append(owners[kept] << HASH_BITS | terms[kept].view(np.int64))
+    pairs = np.sort(np.concatenate(pairs))
+    pairs = pairs[run_bounds(pairs)[:-1]]
+    return Presence(pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1), len(texts))
 
-def term_presence(texts: pa.Array, vocabulary: np.ndarray) -> np.ndarray:
-    """Which of the sorted term hashes in ``vocabulary`` each text holds."""
-    present = np.zeros((len(texts), len(vocabulary)), bool)
-    likely = HashFilter(vocabulary << _TEXT_BITS)
-    for owners, terms in _terms(texts):
-        asked = np.flatnonzero(likely.may_hold(terms << _TEXT_BITS))
-        columns = np.searchsorted(vocabulary, terms[asked])
-        known = vocabulary.take(columns, mode="clip") == terms[asked]
-        present[owners[asked[known]], columns[known]] = True
-    return present
+
+def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.array([np.bincount(groups, column, size) for column in values.T]).reshape(values.shape[1], size).T
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
+    """``weights`` and ``factors`` have a row for each hashed term in ``vocabulary``; all other terms have zeros."""
+
     vocabulary: np.ndarray
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
-    def logits(self, present: np.ndarray) -> np.ndarray:
-        """For rows of 0 and 1. All pairs together are half of (the square of the sum less the sum of the squares)."""
-        own_squares = (self.factors**2).sum(axis=1)
-        return self.bias + present @ (self.weights - own_squares / 2) + ((present @ self.factors) ** 2).sum(axis=1) / 2
-
-    def gradients(self, present: np.ndarray, toxic: np.ndarray) -> list[np.ndarray]:
-        """Of the mean logistic loss, for bias, weights and factors."""
-        errors = (sigmoid(self.logits(present)) - toxic) / len(toxic)
-        per_term = errors @ present
-        of_factors = present.T @ (errors[:, None] * (present @ self.factors)) - per_term[:, None] * self.factors
-        return [errors.sum(keepdims=True), per_term, of_factors]
+    def _forward(self, present: Presence) -> tuple[np.ndarray, np.ndarray]:
+        texts, rows, n_texts = present
+        summed = _sums(texts, self.factors.take(rows, axis=0), n_texts)
+        alone = self.weights - (self.factors**2).sum(axis=1) / 2
+        return self.bias + np.bincount(texts, alone[rows], n_texts) + (summed**2).sum(axis=1) / 2, summed
+
+    def logits(self, present: Presence) -> np.ndarray:
+        """For terms given as rows. All pairs together are half of (the square of the sum less the sum of squares)."""
+        return self._forward(present)[0]
+
+    def gradients(self, present: Presence, toxic: np.ndarray) -> list[np.ndarray]:
+        """Of the summed logistic loss, for bias, weights and factors."""
+        (logits, summed), size = self._forward(present), len(self.weights)
+        errors = sigmoid(logits) - toxic
+        per_term = np.bincount(present.terms, errors[present.texts], size)
+        of_company = _sums(present.terms, (errors[:, None] * summed).take(present.texts, axis=0), size)
+        return [errors.sum(keepdims=True), per_term, of_company - per_term[:, None] * self.factors]
+
+    def _score(self, texts: pa.Array) -> pa.Array:
+        owners, terms, n_texts = hashed_terms(texts, HashFilter(self.vocabulary.astype(np.uint64) << _SPARE_BITS))
+        rows = np.searchsorted(self.vocabulary, terms)
+        known = self.vocabulary.take(rows, mode="clip") == terms
+        return pa.array(sigmoid(self.logits(Presence(owners[known], rows[known], n_texts))))
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is toxic. Null and empty texts get that of a text without known terms."""
+        return map_texts(text, self._score, "double")
 
-        def compute(texts: pa.Array) -> pa.Array:
-            return pa.array(sigmoid(self.logits(term_presence(texts, self.vocabulary).astype(np.float64))))
-
-        return map_texts(text, compute, "double")
 
+def _doubt(in_toxic: np.ndarray, in_all: np.ndarray, toxic_share: float) -> np.ndarray:
+    """1 for a term that is clearly more frequent in toxic texts, and ever more the likelier that is mere chance."""
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in text_pieces(batches):
-        pairs = np.concatenate([terms << _TEXT_BITS | texts.view(np.uint64) for texts, terms in _terms(piece["text"])])
-        pairs.sort()
-        terms, texts = np.divmod(pairs[run_bounds(pairs)[:-1]], 1 << _TEXT_BITS)
-        bounds = run_bounds(terms)
-        toxic = np.add.reduceat(piece["toxic"].to_numpy()[texts], bounds[:-1])
-        yield pa.record_batch({"term": terms[bounds[:-1]].view(np.int64), "texts": np.diff(bounds), "toxic": toxic})
+    def surprise(seen: np.ndarray, share: float) -> np.ndarray:
+        return seen * np.log(np.maximum(seen, 1) / np.maximum(in_all * share, 1e-9))
 
+    ratio = surprise(in_toxic, toxic_share) + surprise(in_all - in_toxic, 1 - toxic_share)
+    return np.clip(ratio * (in_toxic > in_all * toxic_share) / _CLEAR_EVIDENCE, 0.1, 1) ** -2
 
-def _vocabulary(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
-    """The terms to learn, and for each the log-likelihood ratio that it is more frequent in toxic texts."""
-    toxic_share = sample.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
-    partial_counts = sample.mapInArrow(_count_terms, "term long, texts long, toxic long")
-    counts = partial_counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    texts, toxic = F.col("texts"), F.col("toxic")
 
-    def surprise(seen: Column, share: float) -> Column:
-        return F.coalesce(seen * F.log(F.try_divide(seen, texts * share)), F.lit(0.0))
+def _fit(batches: Iterable[pa.RecordBatch], training: Training) -> FactorizationMachine:
+    rows = (row for batch in batches for row in zip(batch["doc_id"], batch["toxic"], batch["terms"], strict=True))
+    examples = sorted((doc_id.as_py(), toxic.as_py(), terms.values.to_numpy()) for doc_id, toxic, terms in rows)
+    toxic, counts = np.array([toxic for _, toxic, _ in examples], int), np.zeros((2, 1 << HASH_BITS), np.int32)
+    for _, label, terms in examples:
+        counts[label, terms] += 1
+    seen = np.flatnonzero(counts.any(axis=0))
+    row_of_term, counts = offsets_of(counts.any(axis=0)).astype(np.int32), counts[:, seen]
 
-    ratio = surprise(toxic, toxic_share) + surprise(texts - toxic, 1 - toxic_share)
-    evidence = F.when(toxic > texts * toxic_share, ratio).otherwise(0.0)
-    counts = stored(counts.where(texts > 1).withColumn("evidence", evidence))
-    telling = counts.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(training.telling_terms)
-    common = counts.orderBy(texts.desc(), "term").limit(training.common_terms)
-    chosen = telling.union(common).toArrow()
-    terms, rows = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return terms.view(np.uint64), chosen["evidence"].to_numpy()[rows]
-
-
-def _fit(
-    vocabulary: np.ndarray, evidence: np.ndarray, packed: np.ndarray, toxic: np.ndarray, training: Training
-) -> FactorizationMachine:
     random = np.random.default_rng(training.seed)
-    factors = random.normal(0, 0.05, (len(vocabulary), training.factors)).astype(np.float32)
-    bias = np.log([1 / 2], dtype=np.float32)
-    model = FactorizationMachine(vocabulary, bias, np.zeros(len(vocabulary), np.float32), factors)
-    classes = [np.flatnonzero(toxic == label) for label in np.unique(toxic)]
-    doubt = np.clip(evidence / _CLEAR_EVIDENCE, 0.25, 1) ** -2
+    doubt = _doubt(counts[1], counts.sum(axis=0), toxic.sum() / max(len(toxic), 1))
+    bias = SparseParameters(np.log([[1 / 2]]), training.weight_rate, 0.0)
+    weights = SparseParameters(np.zeros((len(seen), 1)), training.weight_rate, training.weight_penalty * doubt)
+    spread = random.normal(0, 0.02, (len(seen), training.factors))
+    factors = SparseParameters(spread, training.factor_rate, training.factor_penalty)
 
-    def gradients() -> list[np.ndarray]:
-        rows = np.concatenate([random.choice(members, _BATCH_ROWS // len(classes)) for members in classes])
-        present = np.unpackbits(packed[rows], axis=1, count=len(vocabulary)).astype(np.float32)
-        of_bias, of_weights, of_factors = model.gradients(present, toxic[rows])
-        lengths = np.linalg.norm(factors, axis=1, keepdims=True)
-        of_weights += training.weight_penalty * doubt / len(toxic) * model.weights / (np.abs(model.weights) + 0.01)
-        of_factors += training.factor_penalty / len(toxic) * factors / (lengths + 0.01)
-        return [of_bias, of_weights, of_factors]
+    def machine(of_rows: np.ndarray, step: int) -> FactorizationMachine:
+        epochs = step * _BATCH_ROWS / max(len(toxic), 1)
+        own = weights.at(of_rows, epochs)[:, 0], factors.at(of_rows, epochs)
+        return FactorizationMachine(seen[of_rows], bias.at([0], epochs)[0], *own)
 
-    if classes:
-        descend([model.bias, model.weights, factors], gradients, training.steps, rates=[0.1, 0.15, 0.02])
-    return model
+    classes = [np.flatnonzero(toxic == label) for label in np.unique(toxic)]
+    for step in range(training.steps if classes else 0):
+        chosen = np.concatenate([random.choice(members, _BATCH_ROWS // len(classes)) for members in classes])
+        terms = [examples[example][2] for example in chosen]
+        coded = pa.array(np.concatenate(terms)).dictionary_encode()
+        touched = row_of_term[coded.dictionary.to_numpy()]
+        present = Presence(enumerate_groups([*map(len, terms)])[0], coded.indices.to_numpy().astype(int), len(terms))
+        model = machine(touched, step)
+        of_bias, of_weights, of_factors = model.gradients(present, toxic[chosen])
+        bias.learn([0], model.bias[None], of_bias[None])
+        weights.learn(touched, model.weights[:, None], of_weights[:, None])
+        factors.learn(touched, model.factors, of_factors)
+    whole = machine(np.arange(len(seen)), training.steps)
+    return machine(np.flatnonzero((whole.weights != 0) | whole.factors.any(axis=1)), training.steps)
+
+
+def _term_lists(texts: pa.Array) -> pa.Array:
+    owners, terms, n_texts = hashed_terms(texts)
+    return list_array(terms.astype(np.int32), offsets_of(np.bincount(owners, minlength=n_texts)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> FactorizationMachine:
     """Learn from the texts of ``docs`` whose ``doc_id`` has a ``toxic`` mark (0 or not) in ``labels``.
 
-    Labels with a null id or mark teach nothing, and a repeated row counts once. Without any example the model
-    scores every text 1/3.
+    Labels with a null id or mark teach nothing, a repeated row counts once, and an id that is marked both ways is
+    toxic. Of several texts under one id, the last by code point is learned from. Without any example the model
+    scores every text 1/3. The fit runs in the task that gathers the bounded sample, and only the model is collected.
     """
-    bound_batches(docs.sparkSession)
-    marks = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("long").alias("toxic")).dropna().distinct()
-    with short_lived_scratch():
-        chosen = bounded_sample(stored(marks.join(docs, "doc_id", "semi")), training.sample_rows, ["doc_id"])
-        examples = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(chosen), "doc_id")
-        sample = stored(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-        vocabulary, evidence = _vocabulary(sample, training)
 
-        def pack(texts: pa.Array) -> pa.Array:
-            return pa.array(map(bytes, np.packbits(term_presence(texts, vocabulary), axis=1)), pa.binary())
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"fields": [pickle.dumps(vars(_fit(batches, training)))]})
 
-        rows = sample.select("doc_id", "toxic", map_texts("text", pack, "binary").alias("bits")).toArrow()
-    rows = rows.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    packed = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(len(rows), -(-len(vocabulary) // 8))
-    return _fit(vocabulary, evidence, packed, rows["toxic"].to_numpy().astype(np.float32), training)
+    marked = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("long").alias("toxic")).dropna()
+    marks = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    with short_lived_scratch():
+        chosen = bounded_sample(stored(marks.join(docs, "doc_id", "semi")), training.sample_rows, ["doc_id"])
+        examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+        texts = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+        sample = stored(texts.select("doc_id", "toxic", map_texts("text", _term_lists, "array<int>").alias("terms")))
+        fitted = sample.coalesce(1).mapInArrow(fit_sample, "fields binary").collect()
+    return FactorizationMachine(**pickle.loads(fitted[0].fields)) if fitted else _fit([], training)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
