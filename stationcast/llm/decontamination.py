@@ -20,7 +20,7 @@ from stationcast.llm.batches import enumerate_groups, offsets_of
 from stationcast.llm.cgk import CgkTables
 from stationcast.llm.edit_distance import best_match
 from stationcast.llm.frames import ROW_KEY, map_texts, row_key, stored, whole_row
-from stationcast.llm.words import HashFilter, split_terms, window_hashes
+from stationcast.llm.words import HashFilter, split_symbols, window_hashes
 from stationcast.operators import union_periods
 
 _FIELDS = ("item_id", "edits", "first_word", "n_words")
@@ -38,20 +38,21 @@ _log = logging.getLogger(__name__)
 class Overlap:
     """A document holds an item if a passage of it is within ``edit_rate`` word edits per word of the item.
 
-    Words are runs of letters and digits, in any case. Items under ``min_words`` are common phrases rather than
-    evidence, and are not looked for. Walks are added until ``recall`` of trial copies with the most edits allowed
-    are found; unedited copies always are. One index holds about ``index_bytes`` of the benchmark's text.
+    Words are runs of letters and digits, in any case, and single characters in scripts without spaces. Every item
+    that has a word is looked for, but one under ``exact_below`` words only unedited. Walks are added until ``recall``
+    of trial copies with the most edits allowed are found; unedited copies always are. One index holds about
+    ``index_bytes`` of the benchmark's text.
     """
 
     edit_rate: float = 0.2
-    min_words: int = 8
+    exact_below: int = 8
     recall: float = 0.995
     index_bytes: int = 1 << 21
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 <= self.edit_rate < 1 or self.min_words < 1:
-            raise ValueError("the edit rate must be at least 0 and below 1, and an item needs at least one word")
+        if not 0 <= self.edit_rate < 1:
+            raise ValueError("the edit rate must be at least 0 and below 1")
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,8 @@ class _Sequences:
         inside = places < self.first[self.owners(starts) + 1][:, None]
         return np.where(inside, self.hashes.take(places, mode="clip"), 1).astype(np.uint32)
 
-    def grams(self) -> list[np.ndarray]:
-        return [window_hashes(self.hashes, width) for width in _GRAM_WORDS]
+    def grams(self, widths: Sequence[int]) -> list[np.ndarray]:
+        return [window_hashes(self.hashes, width) for width in widths]
 
 
 def _edited(item: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
@@ -93,9 +94,12 @@ class BenchmarkIndex:
         self.item_ids, self.items = item_ids, _Sequences.of(items)
         self.lengths = np.diff(self.items.first)
         self.edits = np.floor(self.lengths * overlap.edit_rate + 1e-9).astype(np.int64)
+        self.edits[self.lengths < overlap.exact_below] = 0
+        self.gram_words = (1, *_GRAM_WORDS) if self.lengths.min() == 1 else _GRAM_WORDS
         classes = np.floor(np.log(self.lengths) / math.log(_LENGTH_RATIO))
         self.classes = [np.flatnonzero(classes == value) for value in np.unique(classes)]
-        self.known_grams = HashFilter(np.concatenate(self.items.grams()))
+        single_words = self.items.hashes[self.items.first[:-1][self.lengths == 1]]
+        self.known_grams = HashFilter(np.concatenate([single_words, *self.items.grams(_GRAM_WORDS)]))
 
         random = np.random.default_rng(overlap.seed)
         originals = random.integers(len(items), size=_RECALL_TRIALS)
@@ -116,27 +120,29 @@ class BenchmarkIndex:
         items = members[member]
         return CgkTables(self.items.windows(self.items.first[items] + shift, width), items, walks, seed)
 
-    def _possible_starts(self, texts: _Sequences, known_before: Sequence[np.ndarray], members: np.ndarray):
+    def _possible_starts(self, texts: _Sequences, known_before: dict[int, np.ndarray], members: np.ndarray):
         """Where a match of these items can start: an edit spoils at most q of an item's runs of q words.
 
         No match is lost to this count, and it spares nearly all clean text the embedding.
         """
         lengths, edits = self.lengths[members], self.edits[members]
-        needed = [(lengths - width + 1 - width * edits).min() for width in _GRAM_WORDS]
-        reach, size = (lengths + edits).max(), len(texts.hashes)
-        starts = np.flatnonzero(known_before[-1][reach : reach + size] - known_before[-1][:size] >= int(needed[-1]))
+        widths = [width for width in _GRAM_WORDS if width <= lengths.min()] or [1]
+        needed = [(lengths - width + 1 - width * edits).min() for width in widths]
+        reach, size, widest = (lengths + edits).max(), len(texts.hashes), known_before[widths[-1]]
+        starts = np.flatnonzero(widest[reach : reach + size] - widest[:size] >= int(needed[-1]))
         stops = np.minimum(starts + reach, texts.first[texts.owners(starts) + 1])
         possible = stops - starts >= (lengths - edits).min()
-        for width, known, least in zip(_GRAM_WORDS, known_before, needed, strict=True):
+        for width, known, least in zip(widths, map(known_before.get, widths), needed, strict=True):
             possible &= known[np.maximum(stops - width + 1, starts)] - known[starts] >= least
         return starts[possible]
 
     def _candidates(self, texts: _Sequences) -> tuple[np.ndarray, np.ndarray]:
         """The first word of each colliding window, and the item that it collides with."""
         padding = (1, (self.lengths + self.edits).max() + max(_GRAM_WORDS))
-        known_before = [
-            np.cumsum(np.pad(self.known_grams.may_hold(grams), padding), dtype=np.int32) for grams in texts.grams()
-        ]
+        known_before = {
+            width: np.cumsum(np.pad(self.known_grams.may_hold(grams), padding), dtype=np.int32)
+            for width, grams in zip(self.gram_words, texts.grams(self.gram_words), strict=True)
+        }
         hits = [np.zeros((2, 0), np.int64)]
         for members, tables in zip(self.classes, self.tables, strict=True):
             possible, width = self._possible_starts(texts, known_before, members), self.lengths[members].min()
@@ -159,7 +165,7 @@ class BenchmarkIndex:
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, its closest passage to each item that it holds."""
-        words = split_terms(texts)
+        words = split_symbols(texts)
         sequences = _Sequences(words.hashes(), words.first)
         found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
         for text, item, low, high in self._regions(sequences):
@@ -177,9 +183,9 @@ def _indexes(items: DataFrame, parts: int, overlap: Overlap) -> Iterator[Benchma
     for part in range(parts):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         table = table.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        words = split_terms(table["text"].combine_chunks())
+        words = split_symbols(table["text"].combine_chunks())
         hashes, spans = words.hashes(), list(pairwise(words.first))
-        if len(usable := np.flatnonzero(words.counts >= overlap.min_words)):
+        if len(usable := np.flatnonzero(words.counts)):
             sequences = [hashes[slice(*spans[item])] for item in usable]
             yield BenchmarkIndex(table["item_id"].take(usable).to_pylist(), sequences, overlap)
 

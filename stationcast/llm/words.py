@@ -10,6 +10,11 @@ from stationcast.llm.batches import enumerate_groups, offsets_of
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+# Where scripts without spaces begin and end: Thai to Myanmar, Khmer, kana and ideographs, and the rarer ideographs.
+UNSPACED_SCRIPTS = (0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000)
+# Where the runs of full-width punctuation begin and end.
+_WIDE_SIGNS = (0xFF00, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66)
+
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -154,7 +159,26 @@ def split_words(texts: pa.Array) -> Words:
     return words_between(data, offsets, (data != ord(" ")) & (data - np.uint8(ord("\t")) > 4))
 
 
+def _is_term_byte(data: np.ndarray) -> np.ndarray:
+    return is_letter_byte(data) | (data - np.uint8(ord("0")) < 10)
+
+
 def split_terms(texts: pa.Array) -> Words:
     """Lower-cased runs of letters and digits, for matching that ignores case and punctuation."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
-    return words_between(data, offsets, is_letter_byte(data) | (data - np.uint8(ord("0")) < 10))
+    return words_between(data, offsets, _is_term_byte(data))
+
+
+def split_symbols(texts: pa.Array) -> Words:
+    """Like ``split_terms``, but every character of ``UNSPACED_SCRIPTS`` is a word of its own."""
+    data, offsets = text_bytes(pc.utf8_lower(texts))
+    inside, leads = _is_term_byte(data), np.flatnonzero(data >= 0xE0)
+    sizes = 3 + (data[leads] >= 0xF0)
+    character, place = enumerate_groups(sizes)
+    points = np.frombuffer(data[leads[character] + place].tobytes().decode().encode("utf-32-le"), "<u4")
+    alone, is_sign = (np.searchsorted(edges, points, "right") % 2 == 1 for edges in (UNSPACED_SCRIPTS, _WIDE_SIGNS))
+    inside[(leads[character] + place)[(alone | is_sign)[character]]] = False
+    runs = words_between(data, offsets, inside)
+    places = np.searchsorted(runs.starts, leads[alone])
+    starts, ends = np.insert(runs.starts, places, leads[alone]), np.insert(runs.ends, places, (leads + sizes)[alone])
+    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))

@@ -77,7 +77,7 @@ def test_matches_are_placed_in_long_texts(spark, overlap):
 
 def test_odd_rows_items_and_columns_pass_unharmed(spark):
     item = ITEMS[10]
-    items = benchmark(spark, [(None, text(item)), (None, text(item)), (2, None), (3, ""), (4, "too short")])
+    items = benchmark(spark, [(None, text(item)), (None, text(item)), (2, None), (3, ""), (4, "?!")])
     clean = [(1, None), (2, ""), (3, "too short"), (3, "too short"), (4, text(item[:20])), (5, text(item[20:]))]
     side_by_side = documents(spark, [*clean, (None, text(item))]).coalesce(1).sortWithinPartitions("doc_id")
     docs = with_clashing_columns(side_by_side)
@@ -87,6 +87,22 @@ def test_odd_rows_items_and_columns_pass_unharmed(spark):
     assert find_benchmark_items(docs, items).first().matches == [(None, 0, 0, 40)]
 
 
+def test_short_items_are_found_unedited_and_unspaced_ones_by_their_characters(spark):
+    # Questions made up for the test.
+    question, problem = "Which river runs through the old town?", "小明有十二个苹果，他给了小红三个，又买了五个，现在他一共有多少个苹果？"
+    items = benchmark(spark, enumerate([question, problem, "Zugzwang", "blue moon"]))
+    cases = {
+        f"Quiz: {question.upper()} Nobody knew.": [(0, 0, 1, 7)],
+        question.replace("old", "new"): [],
+        f"例题{problem}答案是十四": [(1, 0, 2, 31)],
+        problem.replace("小红", "老师").replace("，", ", "): [(1, 2, 0, 31)],
+        "Once in a blue moon: zugzwang!": [(2, 0, 5, 1), (3, 0, 3, 2)],
+        "A blue sky, a moon and zugzwangs. 小明有苹果": [],
+    }
+    found = find_benchmark_items(documents(spark, enumerate(cases)), items).orderBy("doc_id").collect()
+    assert [row.matches for row in found] == list(cases.values())
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark)).count() == 0
     assert drop_contaminated(documents(spark, [(1, "any text")]), benchmark(spark, [])).count() == 1
