@@ -23,11 +23,17 @@ from stationcast.llm.words import is_letter_byte, text_bytes
 UNDETERMINED = "und"
 NGRAM_BYTES = (2, 3, 4)
 AMBIGUITY_MARGIN = 0.2
+MOST_FOREIGN_SHARE = 0.5
+# A script counts as learned if it makes up this share of the letters of some language.
+LEAST_SCRIPT_SHARE = 0.01
 
 _LETTER = r"\p{L}"
 _PREDICTION = "lang_pred string, score double, ambiguous boolean"
 _MOST_FOR_EXHAUSTIVE_CODE = 6
 _BATCH_ROWS = 256
+# Where scripts begin: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, then one in every block of 128 code points,
+# then kana, ideographs, Yi and others, Hangul, and the rest.
+_SCRIPTS = (0, 0x370, 0x400, 0x530, 0x590, 0x600, *range(0x700, 0x3000, 128), 0x3040, 0x3400, 0xA000, 0xAC00, 0xD800)
 _ENTRY = np.dtype([("cell", np.int32), ("value", np.float32)])
 
 
@@ -77,15 +83,31 @@ def ngram_profiles(texts: pa.Array, hash_bits: int) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
+def script_counts(texts: pa.Array) -> np.ndarray:
+    """The letters of each text by script."""
+    data, offsets = text_bytes(texts)
+    wide = np.flatnonzero(data >= 0x80)
+    characters = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<U1")
+    scripts = np.searchsorted(_SCRIPTS, characters.view("<u4"), "right") - 1
+    cells = (np.searchsorted(offsets, wide[data[wide] >= 0xC0]) - 1) * len(_SCRIPTS) + scripts
+    counts = np.bincount(cells[np.strings.isalpha(characters)], minlength=len(texts) * len(_SCRIPTS))
+    counts[:: len(_SCRIPTS)] += np.add.reduceat((data | 0x20) - np.uint8(ord("a")) < 26, offsets, dtype=np.int64)[:-1]
+    return counts.reshape(len(texts), -1)
+
+
 @dataclass(frozen=True)
 class LanguageCode:
-    """``code`` and ``reliability`` have a row per language; they, ``weights`` and ``bias`` have a column per bit."""
+    """``code`` and ``reliability`` have a row per language; they, ``weights`` and ``bias`` have a column per bit.
+
+    ``scripts`` tells which scripts the languages are written in.
+    """
 
     languages: tuple[str, ...]
     code: np.ndarray
     reliability: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    scripts: np.ndarray
 
     def decode(self, logits: np.ndarray) -> np.ndarray:
         """The probability of each language, from the weighted loss of the bits' logits against its codeword."""
@@ -104,14 +126,17 @@ class LanguageCode:
         # Where all chances are zero, the two leading columns stand in as the best and the second best.
         second, best = np.sort(chances, axis=1)[:, -2:].T.copy()
         names = pa.array([UNDETERMINED, UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
-        fields = [names, pa.array(best), pa.array(best - second < AMBIGUITY_MARGIN)]
+        letters = script_counts(texts)
+        foreign = letters @ ~self.scripts > MOST_FOREIGN_SHARE * letters.sum(axis=1)
+        fields = [names, pa.array(best), pa.array((best - second < AMBIGUITY_MARGIN) | foreign)]
         return pa.StructArray.from_arrays(fields, names=["lang_pred", "score", "ambiguous"])
 
     def predict(self, text: Column | str = "text") -> Column:
         """A struct of the nearest language ``lang_pred``, its probability ``score`` and whether it is ``ambiguous``.
 
-        That is so when the second language comes within ``AMBIGUITY_MARGIN``. A null text, one without a letter,
-        and every text of a model that learned nothing is ``und``, with a score of 0, and ambiguous.
+        That is so when the second language comes within ``AMBIGUITY_MARGIN``, and when most letters are of scripts
+        that the classifiers never saw, so that their bits mean nothing. A null text, one without a letter, and every
+        text of a model that learned nothing is ``und``, with a score of 0, and ambiguous.
         """
         return map_texts(text, self._predict, _PREDICTION)
 
@@ -121,19 +146,20 @@ def _excerpt(size: int) -> Column:
     return F.substring("text", 1 + start, F.lit(size))
 
 
-def _sparse_profiles(batches: Iterable[pa.RecordBatch], hash_bits: int) -> Iterator[tuple[str, bytes]]:
-    """The language of each text and the non-zero cells of its profile, as the bytes of ``_ENTRY`` records."""
+def _sparse_profiles(batches: Iterable[pa.RecordBatch], hash_bits: int) -> Iterator[tuple[str, bytes, list]]:
+    """Each text's language, the non-zero cells of its profile as the bytes of ``_ENTRY`` records, and its scripts."""
     for piece in text_pieces(batches):
-        for lang, profile in zip(piece["lang"].to_pylist(), ngram_profiles(piece["text"], hash_bits), strict=True):
+        profiles, letters = ngram_profiles(piece["text"], hash_bits), script_counts(piece["text"]).tolist()
+        for lang, profile, scripts in zip(piece["lang"].to_pylist(), profiles, letters, strict=True):
             cells = np.flatnonzero(profile)
             entries = np.empty(len(cells), _ENTRY)
             entries["cell"], entries["value"] = cells, profile[cells]
-            yield lang, entries.tobytes()
+            yield lang, entries.tobytes(), scripts
 
 
 def _fit(batches: Iterable[pa.RecordBatch], training: Training) -> LanguageCode:
     examples = sorted(_sparse_profiles(batches, training.hash_bits))
-    languages, labels = np.unique(np.array([lang for lang, _ in examples], object), return_inverse=True)
+    languages, labels = np.unique(np.array([lang for lang, *_ in examples], object), return_inverse=True)
     code = codewords(len(languages))
     weights, bias = np.zeros((1 << training.hash_bits, code.shape[1]), np.float32), np.zeros(code.shape[1], np.float32)
     random = np.random.default_rng(training.seed)
@@ -156,7 +182,11 @@ def _fit(batches: Iterable[pa.RecordBatch], training: Training) -> LanguageCode:
         descend([weights, bias], gradients, training.steps, rates=[0.1, 0.01])
         for rows in np.array_split(np.arange(len(labels)), -(-len(labels) // _BATCH_ROWS)):
             np.add.at(right, labels[rows], (dense(rows) @ weights + bias) * code[labels[rows]] > 0)
-    return LanguageCode(tuple(languages), code, right, weights, bias)
+    letters = np.zeros((len(languages), len(_SCRIPTS)))
+    for label, (*_, scripts) in zip(labels, examples, strict=True):
+        letters[label] += scripts
+    learned = (letters > LEAST_SCRIPT_SHARE * letters.sum(axis=1, keepdims=True)).any(axis=0)
+    return LanguageCode(tuple(languages), code, right, weights, bias, learned)
 
 
 def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageCode:

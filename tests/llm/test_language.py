@@ -1,3 +1,5 @@
+import re
+from dataclasses import replace
 from itertools import combinations
 from random import Random
 
@@ -5,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from stationcast.llm import queries
 from stationcast.llm.language import (
     LanguageCode,
     Training,
@@ -44,7 +47,7 @@ def test_decoding_corrects_wrong_bits(languages):
     assert distance > code.shape[1] / 2 and distance >= 4
     garbled = 3.0 * code
     garbled[:, : (distance - 1) // 2] *= -1
-    decoder = LanguageCode((), code, np.ones(code.shape), np.zeros(0), np.zeros(0))
+    decoder = LanguageCode((), code, np.ones(code.shape), *np.zeros((3, 0)))
     assert decoder.decode(garbled).argmax(axis=1).tolist() == list(range(languages))
     halfway = decoder.decode(3.0 * (code[:1] + code[1:2]))[0]
     assert halfway[0] == pytest.approx(halfway[1]) and halfway.argmax() < 2
@@ -77,6 +80,34 @@ def test_odd_texts_and_clashing_columns(spark, model):
     assert [row.doc_id for row in keep_identified(docs, model, ("bb",)).collect()] == [3]
 
 
+def test_scripts_that_were_not_learned_are_flagged_and_dropped(spark, model):
+    foreign = ["Καλημέρα σε όλους τους φίλους", "今天的天气非常好 ok", "صباح الخير يا أصدقاء", "आज मौसम अच्छा है"]
+    docs = documents(spark, enumerate([*foreign, "kalo mitu nelo λ kami 😀😀😀😀😀😀😀😀😀😀😀😀😀😀😀😀😀😀"]))
+    assert {row.lang_pred for row in identify_language(docs, model).collect()} <= set(SYLLABLES)
+    assert [row.doc_id for row in keep_identified(docs, model).collect()] == [4]
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = replace(model, weights=0 * model.weights, bias=0 * model.bias, reliability=np.eye(1, 7).repeat(4, 0))
+    assert identify_language(documents(spark, [(1, "шако")]), undecided).first()[2:] == ("aa", 0.25, True)
+
+
+def test_the_query_equals_n_grams_counted_and_codewords_compared_one_by_one(spark, data_dir):
+    docs = queries.corpus_table(spark, data_dir, "documents")
+    code = fit_languages(docs.where(~queries.is_held_out()))
+    for row in queries.language_id(spark, data_dir).join(docs.where("length(text) < 3000"), "doc_id").collect():
+        spaced, counts = f" {' '.join(re.findall(r'[^\W\d_]+', row.text.lower()))}".encode(), np.zeros(4096)
+        for size in (2, 3, 4):
+            for start in range(len(spaced)):
+                gram = int.from_bytes(spaced[start : start + size].ljust(size), "little")
+                counts[(gram + size) * 0x9E3779B1 % 2**32 >> 20] += 1
+        logits = np.sqrt(counts / counts.sum()) @ code.weights + code.bias
+        losses = [np.average(np.logaddexp(0, -word * logits), weights=w) for word, w in zip(code.code, code.reliability)]
+        chances = np.exp(-2 * np.array(losses))
+        assert row.lang_pred == code.languages[chances.argmax()]
+        assert row.score == pytest.approx(chances.max() / chances.sum(), rel=1e-4)
+
+
 def test_one_language_or_none(spark):
     docs, empty = documents(spark, [(1, "kalo", "aa")], FIELDS), documents(spark, [], FIELDS)
     assert identify_language(docs, fit_languages(docs)).first()[3:] == ("aa", 1, False)
