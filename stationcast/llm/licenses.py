@@ -2,10 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationcast.llm.frames import ROW_KEY, row_key
 from stationcast.llm.license_texts import KNOWN_SCHEMA, TERMS, known_licenses
+from stationcast.operators.columns import evaluate_once
 from stationcast.operators.lookup import Lookup
 from stationcast.session import small_table
 
@@ -22,64 +24,77 @@ EQUIVALENT_SPELLINGS = {
     "programme": "program",
     "whilst": "while",
 }
-_COPYRIGHT_LINE = r"(?:copyright\s*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*\d{4}).*"
+# A copyright statement runs to the end of its line, or to the words with which a licence or notice begins.
+_LICENSE_OPENING = r"\b(?:permission|redistribution|spdx|this \w+ is|(?:licen[cs]ed|released|distributed) under)\b"
+_COPYRIGHT = rf"(?:copyright\s*(?:\(c\)|©|\d{{4}}|[<\[{{])|©|\(c\)\s*\d{{4}}).*?(?={_LICENSE_OPENING}|$)"
 _LIST_MARK = r"(?:\d{1,2}[.)]|[a-z]\))\s+(?=\S)"
-_LINE_START = rf"^[^\p{{L}}\p{{N}}©]*?(?:{_COPYRIGHT_LINE}|{_LIST_MARK})"
+_LINE_START = rf"^[^\p{{L}}\p{{N}}©]*?(?:{_COPYRIGHT}|{_LIST_MARK})"
 # Control codes, spaces and punctuation of ASCII and Latin-1 but for "&", general punctuation, and the byte-order mark.
 _SIGNS = r"[\x00-\x25\x27-\x2F\x3A-\x60\x7B-\xBF\x{2000}-\x{206F}\x{FEFF}]+"
-_PARAGRAPH_BREAK = "\n"
-
-
-def _canonical_line(line: Column) -> Column:
-    bare = F.regexp_replace(F.regexp_replace(line, _LINE_START, ""), _SIGNS, "")
-    return F.when(line.rlike(r"^\s*$"), _PARAGRAPH_BREAK).otherwise(bare)
+_HEAD_CHARS = 10
 
 
 def _canonical_lines(text: Column) -> Column:
-    """The canonical form of every line, separated by a space; a blank line becomes a paragraph break."""
-    lines = F.array_join(F.transform(F.split(F.lower(text), "\n"), _canonical_line), " ")
-    return reduce(lambda form, pair: F.replace(form, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), lines)
+    """The canonical form of every line that has one."""
 
+    def bare(line: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(line, _LINE_START, ""), _SIGNS, "")
 
-def _unwrapped(lines: Column) -> Column:
-    """Canonical lines run together, with the one equivalent phrase that a line break can part."""
-    return F.replace(F.replace(lines, F.lit("copyright owner"), F.lit("copyrightholder")), F.lit(" "))
+    lines = F.array_join(F.array_remove(F.transform(F.split(F.lower(text), "\n"), bare), ""), " ")
+    spellings = [*EQUIVALENT_SPELLINGS.items(), ("copyright owner", "copyright holder")]
+    return F.split(reduce(lambda form, pair: F.replace(form, *map(F.lit, pair)), spellings, lines), " ")
 
 
 def canonical_form(text: Column) -> Column:
-    """A text without case, spaces, punctuation, copyright lines and list marks, in one of equivalent spellings."""
-    return F.replace(_unwrapped(_canonical_lines(text)), F.lit(_PARAGRAPH_BREAK))
+    """A text without case, spaces, punctuation, copyright statements and list marks, in one of equivalent spellings."""
+    return F.array_join(_canonical_lines(text), "")
 
 
 def _digest(form: Column) -> Column:
     return F.unhex(F.md5(form)).alias("digest")
 
 
-def _units(docs: DataFrame) -> DataFrame:
-    """(doc_id, form, whole) for the entire text, each paragraph and each line, all from one pass over the text."""
-    lines = docs.select("doc_id", F.explode(F.array(_canonical_lines(F.col("text")))).alias("lines"))
-    parts = lines.withColumn("paragraphs", F.explode(F.array(F.split(_unwrapped(F.col("lines")), _PARAGRAPH_BREAK))))
-    forms = F.concat(F.array(F.array_join("paragraphs", "")), "paragraphs", F.split("lines", " "))
-    units = parts.select("doc_id", F.posexplode(F.array_distinct(forms)).alias("place", "form"))
-    return units.select("doc_id", "form", (F.col("place") == 0).alias("whole"))
+def _runs(docs: DataFrame, forms: DataFrame) -> DataFrame:
+    """The digest of every run of whole lines, the entire text among them, that begins and measures like a known form."""
+    beginnings = F.transform(F.sequence(F.lit(1), F.lit(_HEAD_CHARS)), lambda size: F.left("form", size))
+    heads = forms.select(F.explode(beginnings).alias("head"), F.octet_length("form").alias("size"))
+    heads = Lookup(heads.groupBy("head").agg(F.collect_set("size").alias("sizes"), F.max("size").alias("most")), ["head"])
+
+    def extend(state: Column, last: Column) -> Column:
+        run = F.concat(state["run"], F.col("lines")[last])
+        more = F.array_append(state["found"], F.struct(last.alias("last"), _digest(run)))
+        found = F.when(F.array_contains("sizes", F.octet_length(run)), more).otherwise(state["found"])
+        extended = F.struct(run.alias("run"), found.alias("found"))
+        return F.when(F.octet_length(state["run"]) < F.col("most"), extended).otherwise(state)
+
+    lined = evaluate_once(docs.select("doc_id", "text", *row_key()), "lines", _canonical_lines(F.col("text")))
+    starts = lined.select("*", F.posexplode("lines").alias("first", "line"))
+    starts = heads.join(starts.withColumn("head", F.left("line", F.lit(_HEAD_CHARS))), "inner")
+    reach = F.sequence("first", F.least(F.col("first") + F.col("most"), F.size("lines")) - 1)
+    nothing = F.struct(F.lit("").alias("run"), F.array().cast("array<struct<last: int, digest: binary>>").alias("found"))
+    runs = starts.select("*", F.inline(F.aggregate(reach, nothing, extend)["found"]))
+    return runs.selectExpr("doc_id", *ROW_KEY, "first", "last", "digest", "last - first + 1 = size(lines) AS whole")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per ``doc_id``: the ``licenses`` found, their strictest ``terms``, and whether it ``is_license`` as a whole.
 
-    A licence counts only where an entire text equals a known one in canonical form: the whole document or,
-    failing that, a paragraph or line. A mention in running text does not, nor does a licence with a word changed.
-    ``known`` has the columns of ``KNOWN_SCHEMA`` and defaults to ``known_licenses()``; terms outside ``TERMS`` rank
-    lowest.
+    A licence counts only where an entire text equals a known one in canonical form: the whole document or any
+    run of its whole lines, such as a header before code. A match inside a longer one does not count, nor does a
+    mention in running text or a licence with a word changed. ``known`` has the columns of ``KNOWN_SCHEMA`` and
+    defaults to ``known_licenses()``; terms outside ``TERMS`` rank lowest.
 
     Null and blank texts have no licence and null terms. Rows that share an id, a null one too, are one document.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     known = small_table(docs.sparkSession, known_licenses(), KNOWN_SCHEMA) if known is None else known
     forms = known.select("license", "terms", F.explode(F.array(canonical_form(F.col("text")))).alias("form"))
-    digests = forms.where("form != ''").select(_digest(F.col("form")), "license", "terms").distinct()
-    units = _units(docs).select("doc_id", "whole", _digest(F.col("form")))
-    found = Lookup(digests, ["digest"]).join(units).where(F.col("license").isNotNull()).drop("digest")
+    forms = forms.where("form != '' AND license IS NOT NULL")
+    digests = Lookup(forms.select(_digest(F.col("form")), "license", "terms").distinct(), ["digest"])
+    so_far = Window.partitionBy(*ROW_KEY).orderBy("first")
+    extent = F.struct("last", -F.col("first"))
+    matches = digests.join(_runs(docs, forms), "inner").distinct().withColumn("widest", F.max(extent).over(so_far))
+    found = matches.where(extent == F.col("widest")).select("doc_id", "whole", "license", "terms")
     everything = found.unionByName(docs.select("doc_id", F.lit(False).alias("whole")), allowMissingColumns=True)
     strictness = F.struct(F.array_position(F.lit(list(TERMS)), F.col("terms")), "terms")
 

@@ -1,7 +1,9 @@
+import re
 import textwrap
 
 from pyspark.sql import functions as F
 
+from stationcast.llm import queries
 from stationcast.llm.license_texts import APACHE_HEADER, BSD_3_CLAUSE, KNOWN_SCHEMA, MIT, known_licenses
 from stationcast.llm.licenses import canonical_form, scan_licenses
 from tests.llm.corpora import documents, prose, text, with_clashing_columns
@@ -40,6 +42,30 @@ def test_notices_count_as_whole_lines_or_paragraphs_anywhere_in_a_text(spark, ei
     assert scanned(spark, texts) == expected
 
 
+def test_headers_before_code_get_their_own_licence(spark):
+    code = "\nimport os\n\ndef main():\n    return 0\n"
+    texts = [
+        textwrap.indent(f"Copyright (c) 2031 Nobody\n\n{MIT}", "# ", bool) + code,
+        f"/*\n{textwrap.indent(f'© 2031 Nobody\nAll rights reserved.\n\n{BSD_3_CLAUSE}', ' * ', bool)}\n */{code}",
+        f"#!/bin/sh\n{textwrap.indent(APACHE_HEADER, '// ')}{code}{MIT}\n{code}",
+        f"Copyright (c) 2031 Nobody, Inc. All rights reserved. {' '.join(MIT.split())}",
+    ]
+    names = [["MIT"], ["BSD-3-Clause"], ["Apache-2.0", "MIT"], ["MIT"]]
+    assert scanned(spark, texts) == [(own, "permissive", at == 3) for at, own in enumerate(names)]
+
+
+def test_the_query_equals_a_loop_over_all_runs_of_lines(spark, data_dir):
+    def letters(content: str) -> str:
+        return re.sub(r"[\W_]", "", content.lower())
+
+    known = {letters(content): name for name, _, content in known_licenses()}
+    docs = queries.corpus_table(spark, data_dir, "documents")
+    for row in queries.license_scan(spark, data_dir).join(docs, "doc_id").collect():
+        lines = [letters(line) for line in row.text.split("\n")]
+        runs = ("".join(lines[start:stop]) for stop in range(len(lines) + 1) for start in range(stop))
+        assert row.licenses == sorted({known[run] for run in runs if run in known})
+
+
 def test_no_two_known_licences_share_a_canonical_form(spark):
     forms = documents(spark, known_licenses(), KNOWN_SCHEMA).select(canonical_form(F.col("text")), "license").collect()
     assert len(set(forms)) == len({form for form, _ in forms})
