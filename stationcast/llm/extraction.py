@@ -1,12 +1,13 @@
 """The main text of web pages, chosen block by block by a recurrent labeller (after Leonhardt and others, 2020).
 
-No hand-made labels are needed. Pages whose markup names their parts teach the labeller; it sees them with those
-names shown, partly hidden and wholly hidden, and so learns to find the article from its surroundings too.
+No hand-made labels are needed. The labeller learns from practice pages, whose labels are known from how they were made
+and whose names may mislead, and from sampled pages whose markup leaves no doubt. It sees them with their names shown,
+partly hidden and wholly hidden, and so learns to find the article from its surroundings too.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, compress, pairwise
+from itertools import batched, pairwise
 from random import Random
 
 import numpy as np
@@ -17,25 +18,27 @@ from pyspark.sql import functions as F
 from stationcast.llm.batches import enumerate_groups, offsets_of
 from stationcast.llm.fitting import descend
 from stationcast.llm.frames import bounded_sample, map_texts
-from stationcast.llm.html_blocks import ALL_ROLES, MAIN_ROLES, PATH_BITS, SIDE_ROLES, Block, leaf_blocks
+from stationcast.llm.html_blocks import ALL_ROLES, CLUE_BITS, MAIN_ROLES, PATH_BITS, SIDE_ROLES, Block, leaf_blocks
 from stationcast.llm.layouts import PracticePages
 from stationcast.llm.lstm import BiLstm
 from stationcast.llm.words import split_words
 
 WORD_BUCKETS = 32
 _BATCH_PAGES = 48
-_MOST_PRACTICE_BLOCKS = 80
 
 
 @dataclass(frozen=True)
 class Training:
-    """The labeller learns from at most ``sample_pages`` pages of up to ``page_bytes``, and from practice pages."""
+    """The labeller learns from at most ``sample_pages`` pages of up to ``page_bytes``, and from practice pages.
+
+    Every page is learned from as one whole sequence.
+    """
 
     sample_pages: int = 200
     page_bytes: int = 1 << 18
-    practice_pages: int = 800
+    practice_pages: int = 1500
     units: int = 16
-    steps: int = 300
+    steps: int = 600
     seed: int = 0
 
 
@@ -43,7 +46,8 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndar
     """A row per block (its tag path, place in the tree, size and hashed words), and each page's first row."""
     offsets = offsets_of([len(blocks) for blocks in pages])
     texts, *numbers = zip(*(block for blocks in pages for block in blocks), strict=True)
-    path, depth, closed, opened, parent, link_chars = np.array(numbers)
+    path, depth, closed, opened, parent, link_chars, _ = np.array(numbers)
+    path = np.where(path & SIDE_ROLES, path, path & ~CLUE_BITS)
     page, _ = enumerate_groups(np.diff(offsets))
     words = split_words(pa.array(texts, pa.string()))
     buckets = words.text_of_word * WORD_BUCKETS + (words.hashes() % WORD_BUCKETS).view(np.int64)
@@ -63,6 +67,16 @@ def block_vectors(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndar
     return np.column_stack([path_bits, *measures, word_shares]).astype(np.float32), offsets
 
 
+def _joined(blocks: Sequence[Block], kept: Sequence[bool]) -> str:
+    parts, spaced = [], False
+    for block, is_kept in zip(blocks, kept, strict=True):
+        spaced |= block.spaced
+        if is_kept:
+            parts.append(" " * (spaced and bool(parts)) + block.text)
+            spaced = False
+    return "".join(parts)
+
+
 @dataclass(frozen=True)
 class BlockLabeller:
     network: BiLstm
@@ -73,23 +87,26 @@ class BlockLabeller:
             return pa.array([""] * len(pages))
         vectors, offsets = block_vectors(pages)
         is_main = (self.network.logits(vectors, offsets) > 0).tolist()
-        kept = map(compress, pages, (is_main[start:stop] for start, stop in pairwise(offsets)))
-        return pa.array([" ".join(block.text for block in blocks) for blocks in kept], pa.string())
+        return pa.array(map(_joined, pages, (is_main[start:stop] for start, stop in pairwise(offsets))), pa.string())
 
     def main_text(self, html: Column | str = "html") -> Column:
         """The blocks of a whole page that belong to its article, in page order, joined by one space."""
         return map_texts(html, self._extract, "string")
 
 
-def labels_from_markup(blocks: Sequence[Block]) -> list[bool]:
-    """Which blocks the markup itself puts in the article: inside it and in no side part, but for its own title."""
+def _is_doubtful(block: Block) -> bool:
+    """Whether a block lies in a main part and in a side part whose name may mean something else there."""
+    certain = block.path & (PATH_BITS["declared"] | PATH_BITS["wholly"])
+    vague = block.path & (PATH_BITS["everyday"] | PATH_BITS["also_main"] | PATH_BITS["header"])
+    return bool(block.path & MAIN_ROLES and block.path & SIDE_ROLES and (vague or not certain))
 
-    def is_plain(block: Block) -> bool:
-        side = block.path & SIDE_ROLES
-        return not side or (side == PATH_BITS["header"] and bool(block.path & PATH_BITS["title"]))
 
+def labels_from_markup(blocks: Sequence[Block]) -> list[bool]:
+    """Which blocks the markup itself puts in the article, inside it and in no side part; none if it leaves a doubt."""
+    if any(map(_is_doubtful, blocks)):
+        return []
     for role in ("article", "content"):
-        if any(labels := [bool(block.path & PATH_BITS[role]) and is_plain(block) for block in blocks]):
+        if any(labels := [bool(block.path & PATH_BITS[role]) and not block.path & SIDE_ROLES for block in blocks]):
             break
     return labels
 
@@ -111,9 +128,9 @@ def fit_block_labeller(pages: DataFrame, training: Training = Training()) -> Blo
     sample = [leaf_blocks(row.html) for row in htmls]
     choices = Random(training.seed)
     practice = PracticePages([word for blocks in sample for block in blocks for word in block.text.split()], choices)
-    sample += [leaf_blocks(practice.page()) for _ in range(training.practice_pages)]
-
     taught = [(blocks, labels) for blocks in sample if any(labels := labels_from_markup(blocks))]
+    taught += [practice.labelled_page() for _ in range(training.practice_pages)]
+
     views = [(view, labels) for blocks, labels in taught for view in _views(blocks, choices)]
     vectors = np.concatenate([block_vectors(some)[0] for some in batched((view for view, _ in views), _BATCH_PAGES)])
     labels = np.concatenate([labels for _, labels in views])
@@ -123,8 +140,7 @@ def fit_block_labeller(pages: DataFrame, training: Training = Training()) -> Blo
 
     def gradients() -> list[np.ndarray]:
         chosen = random.integers(len(views), size=_BATCH_PAGES)
-        lengths = np.minimum(offsets[chosen + 1] - offsets[chosen], _MOST_PRACTICE_BLOCKS)
-        starts = random.integers(offsets[chosen], offsets[chosen + 1] - lengths, endpoint=True)
+        starts, lengths = offsets[chosen], np.diff(offsets)[chosen]
         page, place = enumerate_groups(lengths)
         return network.gradients(vectors[starts[page] + place], offsets_of(lengths), labels[starts[page] + place])
 

@@ -2,8 +2,9 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from html import unescape
+from itertools import chain
 from typing import NamedTuple
 
 # What an element is for, and the tag names and words of class, id and role attributes that say so.
@@ -30,7 +31,24 @@ SHAPES = {
     "quotation": "blockquote pre",
     "figure": "figure figcaption",
 }
-PATH_BITS = {name: 1 << bit for bit, name in enumerate([*ROLES, *SHAPES])}
+# How the innermost element that is named like a side part came by that name. The labeller learns what each is worth.
+CLUES = {
+    "declared": "it, or one around it, is such a part by its tag or role attribute, or is hidden",
+    "by_class": "a class names it, and not only its id",
+    "wholly": "some name has no word but those of roles",
+    "everyday": "all its role words are among EVERYDAY_WORDS",
+    "echoed": "its id only repeats the words of its first block, as the anchor of a heading does",
+    "textual": "it is a section, heading or paragraph",
+    "inline": "it lies inside a line of text",
+    "also_main": "it is named like a main part too",
+    "in_main": "it lies in a main part",
+    "nested": "it lies in another element named like a side part",
+}
+# Role words that are also what an article, or a part of one, may be about.
+EVERYDAY_WORDS = "alert consent discussion feedback foot form label legal popular rail search select side social".split()
+
+PATH_BITS = {name: 1 << bit for bit, name in enumerate([*ROLES, *SHAPES, *CLUES])}
+CLUE_BITS = sum(PATH_BITS[clue] for clue in CLUES)
 MAIN_ROLES = PATH_BITS["article"] | PATH_BITS["content"]
 ALL_ROLES = (1 << len(ROLES)) - 1
 SIDE_ROLES = ALL_ROLES & ~MAIN_ROLES
@@ -42,6 +60,8 @@ _CONTAINERS = (
     "menu nav ol option section select summary table tbody tfoot thead tr ul"
 )
 _BLOCK_TAGS = {*_CONTAINERS.split(), *_SHAPE_OF_TAG}
+_INLINE_TAGS = {*"a b em font i ins small span strong sub sup time".split()}
+_TEXTUAL_TAGS = {"section", "p", *SHAPES["title"].split(), *SHAPES["heading"].split()}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -65,13 +85,17 @@ _MARKUP = re.compile(
 # Python refuses to read numbers of thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_MAY_NAME = re.compile(r"\b(?:class|id|role|hidden|style)\b", re.IGNORECASE)
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Block(NamedTuple):
-    """``path`` has all ancestors' ``PATH_BITS``; ``closed`` and ``opened`` count elements since the last block."""
+    """``path`` has all ancestors' ``PATH_BITS``; ``closed`` and ``opened`` count elements since the last block.
+
+    A block is ``spaced`` unless it goes on in the middle of the last one's word.
+    """
 
     text: str
     path: int
@@ -80,17 +104,41 @@ class Block(NamedTuple):
     opened: int
     parent: int
     link_chars: int
+    spaced: bool
+
 
+def _name_words(name: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(name)]
 
-def _element_bits(tag: str, attributes: str) -> int:
-    words = tag.split("-")
+
+def _roles(words: Iterable[str]) -> int:
+    return sum({_ROLE_OF_WORD.get(word, 0) for word in words})
+
+
+def _describe(tag: str, attributes: str) -> tuple[int, list[str]]:
+    """An element's own ``PATH_BITS``, and the words of its id."""
+    names = {"class": [], "id": [], "role": [tag.split("-")]}
     for name, *values in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values)
-        if name in ("class", "id", "role"):
-            words += _NAME_WORD.findall(_MODIFIER.sub("", value))
+        if name in names:
+            names[name] += map(_name_words, _MODIFIER.sub("", value).split())
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
-            words.append("hidden")
-    return _SHAPE_OF_TAG.get(tag, 0) | sum({_ROLE_OF_WORD.get(word.lower(), 0) for word in words})
+            names["role"].append(["hidden"])
+    words = {source: [word for name in own for word in name] for source, own in names.items()}
+    bits = _SHAPE_OF_TAG.get(tag, 0) | _roles(chain(*words.values()))
+    if bits & SIDE_ROLES:
+        naming = [name for name in chain(*names.values()) if _roles(name) & SIDE_ROLES]
+        clues = {
+            "declared": _roles(words["role"]) & SIDE_ROLES,
+            "by_class": _roles(words["class"]) & SIDE_ROLES,
+            "wholly": any(all(word in _ROLE_OF_WORD for word in name) for name in naming),
+            "everyday": not _roles(word for word in chain(*naming) if word not in EVERYDAY_WORDS) & SIDE_ROLES,
+            "textual": tag in _TEXTUAL_TAGS,
+            "inline": tag in _INLINE_TAGS,
+            "also_main": any(_roles(name) & MAIN_ROLES for name in chain(*names.values()) if name not in naming),
+        }
+        bits |= sum(PATH_BITS[clue] for clue, holds in clues.items() if holds)
+    return bits, words["id"]
 
 
 class _Element(NamedTuple):
@@ -112,15 +160,27 @@ class _Page:
         self._elements = self._chars = self._titles = self._main_parts = 0
         self._depth_at_block = self._lowest = 1
         self._chars_of_enclosing: dict[int, int] = {}
+        self._awaiting_text: tuple[int, list[str]] | None = None
+
+    def starts_leaf(self, tag: str, attributes: str) -> bool:
+        """Whether a tag inside a line of text is named like a side part, or must be counted to find where one ends."""
+        named = _MAY_NAME.search(attributes) and _describe(tag, attributes)[0] & SIDE_ROLES
+        return bool(self._open_tags[tag] or named)
 
     def open(self, tag: str, attributes: str) -> None:
-        while (last := self._stack[-1].tag) == "p" or last in _ENDED_BY.get(tag, ()):
+        while tag not in _INLINE_TAGS and ((last := self._stack[-1].tag) == "p" or last in _ENDED_BY.get(tag, ())):
             self._pop()
         self._elements += 1
         self._open_tags[tag] += 1
-        bits = _element_bits(tag, attributes) & ~(SIDE_ROLES if self._elements in self._wrappers else 0)
+        (bits, id_words), path = _describe(tag, attributes), self._stack[-1].path
+        if self._elements in self._wrappers:
+            bits &= ~(SIDE_ROLES | CLUE_BITS)
+        if bits & SIDE_ROLES:
+            around = PATH_BITS["in_main"] * bool(path & MAIN_ROLES) | PATH_BITS["nested"] * bool(path & SIDE_ROLES)
+            path = path & (~CLUE_BITS | PATH_BITS["declared"]) | around
+            self._awaiting_text = len(self._stack), id_words
         totals = self._chars, self._titles, self._main_parts
-        self._stack.append(_Element(tag, self._elements, bits, self._stack[-1].path | bits, totals))
+        self._stack.append(_Element(tag, self._elements, bits, path | bits, totals))
         self._titles += tag == "h1"
         self._main_parts += tag in ("article", "main") or bool(bits & MAIN_ROLES and not bits & SIDE_ROLES)
 
@@ -137,12 +197,16 @@ class _Page:
         while remaining and self._open_tags[tag] == remaining:
             self._pop()
 
-    def add_block(self, text: str, link_chars: int) -> None:
+    def add_block(self, text: str, link_chars: int, spaced: bool) -> None:
+        if self._awaiting_text:
+            (named, id_words), self._awaiting_text = self._awaiting_text, None
+            if id_words and id_words == _name_words(text):
+                self._stack[named:] = [own._replace(path=own.path | PATH_BITS["echoed"]) for own in self._stack[named:]]
         depth, parent = len(self._stack), self._stack[-2:][0].number
         closed, opened = self._depth_at_block - self._lowest, depth - self._lowest
         self._depth_at_block = self._lowest = depth
         self._chars += len(text)
-        self.blocks.append(Block(text, self._stack[-1].path, depth, closed, opened, parent, link_chars))
+        self.blocks.append(Block(text, self._stack[-1].path, depth, closed, opened, parent, link_chars, spaced))
 
     def find_wrappers(self) -> set[int]:
         """Elements named like a side part that hold a title, a main part and most of the text, as a page-wide form."""
@@ -152,7 +216,7 @@ class _Page:
 
 
 def _read(html: str, wrappers: Collection[int]) -> _Page:
-    page, parts, link_chars, in_link = _Page(wrappers), [], 0, False
+    page, parts, link_chars, in_link, spaced = _Page(wrappers), [], 0, False, True
     pieces = [*_MARKUP.split(html), None, "hr", ""]
     for text, tag, attributes in zip(pieces[0::4], pieces[2::4], pieces[3::4], strict=True):
         if text:
@@ -163,15 +227,17 @@ def _read(html: str, wrappers: Collection[int]) -> _Page:
         is_end, name = tag[0] == "/", tag.lstrip("/").lower()
         if name == "a":
             in_link = not is_end
-        elif name == "br":
+        is_block = name in _BLOCK_TAGS or name == "hr" or "-" in name
+        if name == "br":
             parts.append(" ")
-        elif name in _BLOCK_TAGS or name == "hr" or "-" in name:
-            if parts and (joined := " ".join("".join(parts).split())):
-                page.add_block(joined, link_chars)
-            parts, link_chars = [], 0
+        elif is_block or (name in _INLINE_TAGS and page.starts_leaf(name, attributes)):
+            run = "".join(parts)
+            if joined := " ".join(run.split()):
+                page.add_block(joined, link_chars, spaced or run[0].isspace())
+            parts, link_chars, spaced = [], 0, is_block or (run[-1].isspace() if run else spaced)
             if is_end:
                 page.close(name)
-                in_link = False
+                in_link &= not is_block
             elif name != "hr":
                 page.open(name, attributes)
     return page
@@ -180,6 +246,7 @@ def _read(html: str, wrappers: Collection[int]) -> _Page:
 def leaf_blocks(html: str) -> list[Block]:
     """The runs of text between block-level tags, with references decoded and white space made single.
 
+    An inline element that is named like a side part, such as an advert in a paragraph, is a block of its own.
     Comments and elements that show no text, such as scripts, are skipped. Missing end tags are implied and surplus
     ones ignored, so any string is a page.
     """

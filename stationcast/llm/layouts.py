@@ -4,17 +4,27 @@ from collections.abc import Callable, Sequence
 from html import escape
 from random import Random
 
+from stationcast.llm.html_blocks import EVERYDAY_WORDS, ROLES, Block, leaf_blocks
+
+# All text is made with this character in front, and loses it when it becomes part of anything but the article.
+_MARK = "\ue000"
+_SIDE_WORDS = [word for role, words in ROLES.items() if role not in ("article", "content") for word in words.split()]
+
+
+def _aside(html: str) -> str:
+    return html.replace(_MARK, "")
+
 
 class PracticePages:
-    """Makes pages whose markup names the role of every part, so that their labels can be read from it."""
+    """Makes pages together with their labels. Most parts are named for what they are, and some misleadingly."""
 
     def __init__(self, words: Sequence[str], random: Random):
-        self.words = words or ["word"]
+        self.words = [word for word in words if _MARK not in word] or ["word"]
         self.random = random
 
     def _text(self, least: int, most: int) -> str:
         count = round(least * (most / least) ** self.random.random())
-        return escape(" ".join(self.random.choices(self.words, k=count)))
+        return _MARK + escape(" ".join(self.random.choices(self.words, k=count)))
 
     def _some(self, part: Callable[[], str], least: int, most: int) -> str:
         return "".join(part() for _ in range(self.random.randint(least, most)))
@@ -22,6 +32,17 @@ class PracticePages:
     def _maybe(self, chance: float, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self.random.random() < chance)
 
+    def _naming(self, role: str) -> str:
+        """An attribute that rightly names a role."""
+        word = self.random.choice(ROLES[role].split())
+        name = self.random.choice([word] * 4 + [f"{word}-box", f"top-{word}", f"{word}-content"])
+        return f"{self.random.choice(['class', 'class', 'id'])}='{name}'"
+
+    def _topic(self) -> str:
+        """A subject whose name happens to hold the word for a side part."""
+        everyday, other = self.random.choice(EVERYDAY_WORDS), self.random.choice(_SIDE_WORDS)
+        return self.random.choice([everyday, f"{everyday}-topic", f"some-{everyday}", f"{other}-topic"])
+
     def _link(self, most_words: int = 2) -> str:
         return f"<a>{self._text(1, most_words)}</a> "
 
@@ -57,8 +78,11 @@ class PracticePages:
         return f"<aside>{boxes}</aside>"
 
     def _insert(self) -> str:
-        role = self.random.choice(["ad", "ad", "notice", "notice", "hidden", "ad-content", "notice-text"])
-        return f"<div class='{role}'>{self._blurb(self.random.choice([20, 80]))}</div>"
+        role = self.random.choice(["advert", "advert", "advert", "notice", "notice", "hidden", "sidebar", "menu"])
+        naming = self._naming(role) if self.random.random() < 0.9 else "hidden"
+        tag = self.random.choice(["div"] * 4 + ["section", "p"] * (role == "advert"))
+        content = self._text(2, 40) if tag == "p" else self._blurb(self.random.choice([20, 80]))
+        return f"<{tag} {naming}>{content}</{tag}>"
 
     def _form(self) -> str:
         fields = self._some(lambda: f"<label>{self._text(1, 3)}</label>", 0, 2)
@@ -70,12 +94,34 @@ class PracticePages:
         def comment() -> str:
             return f"<{tag}>{f'<div>{self._link()}{self._text(1, 3)}</div>' * signed}{self._paragraph()}</{tag}>"
 
-        return f"<div id='comments'>{self._maybe(0.7, self._heading)}{self._some(comment, 1, 7)}</div>"
+        frames = [f"<div {self._naming('comments')}>{self._maybe(0.7, self._heading)}{{}}</div>"] * 3
+        frames += [f"<section {name}='comments'><h2>Comments</h2>{{}}</section>" for name in ("id", "class")]
+        before, _, after = self.random.choice(frames).rpartition("{}")
+        return before + self._some(self.random.choice([comment, comment, comment, self._paragraph]), 1, 7) + after
+
+    def _interrupted_paragraph(self) -> str:
+        """A paragraph with an advert or hidden words in it, or with some of its own words oddly named."""
+        tag, words = self.random.choice(["span", "span", "ins", "a"]), self._text(1, 40)
+        unwanted = (f"<{tag} {naming}>{_aside(words)}</{tag}>" for naming in (self._naming("advert"), "hidden"))
+        own = f"<{tag} class='{self.random.choice(EVERYDAY_WORDS)}-term'>{self._text(1, 4)}</{tag}>"
+        before, after = (self._maybe(0.8, lambda: self._text(1, 80)) for _ in range(2))
+        line = f"{before} {self.random.choice([*unwanted, own])} {after}"
+        return self.random.choice([f"<p>{line}</p>"] * 3 + [line])
+
+    def _anchored_part(self) -> str:
+        topic, body = self._topic(), self._some(self._paragraph, 1, 3)
+        echo = _MARK + topic.replace("-", " ")
+        title = self.random.choice([echo, self._text(1, 8)]) if set(topic.split("-")) & {*EVERYDAY_WORDS} else echo
+        parts = [
+            f"<section id='{topic}'>{self._maybe(0.8, lambda: f'<h2>{title}</h2>')}{body}</section>",
+            f"<div id='{topic}'><h2>{echo}</h2>{body}</div>",
+            f"<h2 id='{topic}'>{title}</h2>{body}",
+        ]
+        return self.random.choices(parts, [3, 1, 3])[0]
 
     def _article_part(self) -> str:
         others = [
-            self._heading,
-            self._heading,
+            *[self._heading, self._anchored_part, self._interrupted_paragraph] * 3,
             lambda: f"<ul>{self._some(lambda: f'<li>{self._blurb(25)}', 2, 5)}</ul>",
             lambda: f"<table>{self._some(lambda: f'<tr><td>{self._text(1, 4)}<td>{self._text(1, 9)}', 1, 3)}</table>",
             lambda: f"<blockquote>{self._blurb(80)}</blockquote>",
@@ -88,30 +134,39 @@ class PracticePages:
 
     def _article(self, frame: str | None = None) -> str:
         title = f"<h1>{self._text(1, 14)}</h1>"
-        head = self.random.choice([title] * 3 + [f"<header>{title}{self._blurb(6)}</header>", self._heading(), ""])
+        byline, lead = _aside(self._blurb(4)), f"<p>{self._text(8, 80)}</p>"
+        header = f"<header>{title}{self._maybe(0.6, lambda: byline, lambda: lead)}</header>"
+        head = self.random.choice([title] * 3 + [header] * 2 + [self._heading(), ""])
         plain = [self._article_part] * 4 + [self._paragraph] * 2 + [lambda: f"<div>{self._text(8, 150)}</div>"]
         part = self.random.choice([*plain, lambda: f"{self._text(8, 150)}<br>"])
         longest = self.random.choice([2, 6, 6, 12, 12, 50])
-        body = self._some(lambda: part() + self._maybe(0.03, self._insert, self._insert, self._sidebar), 1, longest)
+        inserts = self._insert, self._insert, self._sidebar
+        body = self._some(lambda: part() + _aside(self._maybe(0.03, *inserts)), 1, longest)
         body = self.random.choice([body, body, f"<div>{body}</div>", f"<div class='text'>{body}</div>"])
         frames = ["<article>{}</article>"] * 3 + ["<main>{}</main>", "<table><tr><td class='content'>{}</table>"]
-        tail = self._maybe(0.1, self._menu, self._footer, self._comments, self._form)
+        frames.append(f"<article class='post {self.random.choice(_SIDE_WORDS)}-enabled'>{{}}</article>")
+        tail = _aside(self._maybe(0.1, self._menu, self._footer, self._comments, self._form))
         return (frame or self.random.choice(frames)).format(head + body + tail)
 
-    def page(self) -> str:
+    def _page(self) -> str:
         if self.random.random() < 0.08:
             return self._article()
         before = self._maybe(0.55, self._header, self._menu)
         before += self._maybe(0.25, self._insert, self._form, self._sidebar)
-        middle = self._maybe(0.25, self._insert) + self._article()
-        middle += self._maybe(0.3, self._insert, self._comments, self._form, self._sidebar)
+        middle = _aside(self._maybe(0.25, self._insert)) + self._article()
+        middle += _aside(self._maybe(0.3, self._insert, self._comments, self._form, self._sidebar))
         middle = self.random.choice([middle, middle, f"<main>{middle}</main>", f"<div>{middle}</div>"])
-        side, footer = self._maybe(0.25, self._sidebar), self._maybe(0.85, self._footer)
-        page = before + middle + side + footer
+        side, footer = _aside(self._maybe(0.25, self._sidebar)), _aside(self._maybe(0.85, self._footer))
+        page = _aside(before) + middle + side + footer
         if self.random.random() < 0.15:
             top = self._maybe(0.6, lambda: f"<tr><td class='header'>{self._text(1, 6)}")
             bottom = self._maybe(0.6, lambda: f"<tr><td class='footer'>{self._blurb()}")
-            cells = f"<td class='menu'>{self._links()}{self._article('<td class=content>{}')}<td>{side}"
-            page = f"<table>{top}<tr>{cells}{bottom}</table>{'' if bottom else footer}"
-        page = self._maybe(0.1, self._insert) + page + self._maybe(0.1, self._insert)
+            cells = f"<td class='menu'>{_aside(self._links())}{self._article('<td class=content>{}')}<td>{side}"
+            page = f"<table>{_aside(top)}<tr>{cells}{_aside(bottom)}</table>{'' if bottom else footer}"
+        page = _aside(self._maybe(0.1, self._insert)) + page + _aside(self._maybe(0.1, self._insert))
         return self.random.choice([page, page, f"<div>{page}</div>", f"<div><div class='body'>{page}</div></div>"])
+
+    def labelled_page(self) -> tuple[list[Block], list[bool]]:
+        """The blocks of a new page, and which of them were made as its article."""
+        blocks = leaf_blocks(self._page())
+        return [block._replace(text=_aside(block.text)) for block in blocks], [_MARK in block.text for block in blocks]

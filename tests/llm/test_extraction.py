@@ -6,7 +6,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stationcast.llm.extraction import block_vectors, extract_main_text, fit_block_labeller, labels_from_markup
+from stationcast.llm import queries
+from stationcast.llm.extraction import block_vectors, extract_main_text, fit_block_labeller
 from stationcast.llm.html_blocks import ALL_ROLES, leaf_blocks
 from stationcast.llm.layouts import PracticePages
 from stationcast.llm.lstm import BiLstm
@@ -83,10 +84,57 @@ def test_the_article_is_found_in_layouts_that_were_never_seen(spark, labeller):
     assert extracted(spark, labeller, htmls) == [EXPECTED] * len(htmls)
 
 
+def test_misleading_names_cost_the_article_nothing(spark, labeller):
+    articles = [
+        f"<article><h1>The headline</h1><p>{FIRST}</p><section id={name}><h2>A part</h2><p>{SECOND}</section><p>{THIRD}"
+        for name in ("discussion", "side-effects")
+    ]
+    articles += [
+        f"<article><h1>The headline</h1><p>{FIRST}<section id=discussion><h2>A part</h2><p>{SECOND}<p>{THIRD}</section>",
+        f"<article>{ARTICLE.replace('<h2>', '<h2 id=binary-search>')}",
+        f"<article><header>{ARTICLE.replace('<h2>', '</header><h2>')}",
+        f"<article class='post comments-open'>{ARTICLE.replace('h1', 'h2')}",
+        f"<article>{ARTICLE}<section id=comments><h2>Comments</h2><p>{OTHER}</section>",
+    ]
+    htmls = [f"<nav>{MENU}</nav>{article}</article><footer>Terms</footer>" for article in articles]
+    assert extracted(spark, labeller, htmls + articles) == [EXPECTED] * 2 * len(articles)
+
+
+def test_adverts_and_hidden_words_inside_a_line_go_and_the_line_closes_up(spark, labeller):
+    lines = {
+        f"{FIRST} <ins class=adsense>Buy <ins>this</ins> now</ins> {SECOND}": f"{FIRST} {SECOND}",
+        f"{FIRST}<span class=ad><a href=/x>Buy now</a></span>, {SECOND}": f"{FIRST}, {SECOND}",
+        f"{FIRST} un<span hidden>{OTHER}</span>seen {SECOND}": f"{FIRST} unseen {SECOND}",
+        f"{FIRST} (<span class=search-hit>found</span>) {SECOND}": f"{FIRST} (found) {SECOND}",
+    }
+    htmls = [f"<nav>{MENU}</nav><article><p>{line}</p><p>{THIRD}</p></article>" for line in lines]
+    assert extracted(spark, labeller, htmls) == [f"{line} {THIRD}" for line in lines.values()]
+
+
+def test_the_query_equals_a_plain_lstm_run_page_by_page(spark, data_dir):
+    pages = queries.corpus_table(spark, data_dir, "pages")
+    network = fit_block_labeller(pages).network
+
+    def read(vectors: np.ndarray, direction: int) -> np.ndarray:
+        hidden = cell = np.zeros(network.recurrent.shape[1])
+        outputs = []
+        for vector in vectors:
+            *gates, candidate = np.split(vector @ network.inputs[direction] + hidden @ network.recurrent[direction], 4)
+            enter, stay, leave = 1 / (1 + np.exp(-np.array(gates)))
+            cell = enter * np.tanh(candidate) + stay * cell
+            outputs.append(hidden := leave * np.tanh(cell))
+        return np.array(outputs) @ network.readout[direction]
+
+    for row in queries.html_extraction(spark, data_dir).join(pages, "page_id").collect():
+        vectors = block_vectors([blocks := leaf_blocks(row.html)])[0]
+        logits = read(vectors, 0) + read(vectors[::-1], 1)[::-1] + vectors @ network.direct
+        assert row.text == " ".join(block.text for block, logit in zip(blocks, logits, strict=True) if logit > 0)
+
+
 def test_context_alone_labels_most_blocks_of_held_out_pages(labeller):
     practice = PracticePages(prose(8, 500), Random(99))
-    pages = [leaf_blocks(practice.page()) for _ in range(300)]
-    labels = np.concatenate([labels_from_markup(blocks) for blocks in pages])
+    pages, labels = zip(*(practice.labelled_page() for _ in range(300)), strict=True)
+    labels = np.concatenate(labels)
     unnamed = [[block._replace(path=block.path & ~ALL_ROLES) for block in blocks] for blocks in pages]
     assert np.mean((labeller.network.logits(*block_vectors(pages)) > 0) == labels) > 0.995
     assert np.mean((labeller.network.logits(*block_vectors(unnamed)) > 0) == labels) > 0.88
