@@ -2,8 +2,8 @@
 
 A source first gives as many complete epochs as fit its target. For the rest, every document draws an exponential
 key divided by its quality, and documents are taken in the order of their keys until their words fill the target.
-A long document that no longer fits is passed over for shorter ones among the next ``TOP_UP_WORDS`` words. Only sizes
-and keys are sorted: the outcome is a cut-off and a few more keys per source, so texts never need to be shuffled.
+A document that no longer fits is passed over, and the sum goes on behind it until nothing more fits. Only sizes and
+keys are sorted: the outcome is a few pairs of a key and a size per source, so texts never need to be shuffled.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,8 @@ from stationcast.operators.lookup import Lookup
 from stationcast.operators.totals import with_total_before
 
 LEAST_QUALITY = 1e-6
-TOP_UP_WORDS = 50_000
+# How far a sweep looks past the first document that does not fit. This saves sweeps and never changes the draw.
+_SWEEP_WORDS = 50_000
 
 
 @dataclass(frozen=True)
@@ -56,14 +57,17 @@ def _sampling_key(quality: Column | None, mixture: Mixture) -> Column:
     return (-F.log(uniform(F.lit(mixture.seed), "doc_id", "text")) / weight).alias("key")
 
 
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")
+
+
 def _sizes(docs: DataFrame, quality: Column | None, mixture: Mixture) -> DataFrame:
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size")
-    return stored(docs.select("doc_id", "source", _source_key(), size, _sampling_key(quality, mixture)))
+    return stored(docs.select("doc_id", "source", _source_key(), _size(), _sampling_key(quality, mixture)))
 
 
-def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source: its size, its target, the complete epochs in that, and the words that remain to be drawn."""
-    sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.lit(1).alias("one"))
+def _targets(units: DataFrame, mixture: Mixture) -> DataFrame:
+    """Per source: its size, its target, the complete epochs in that, and the ``gap`` that remains to be drawn."""
+    sources = units.groupBy("source_key").agg(F.sum("words").alias("source_size"), F.lit(1).alias("one"))
     weights = F.array(*(F.lit(float(weight)) for weight in mixture.weights))
     weight = weights[(F.col("before") % len(mixture.weights)).cast("int")]
     sources = stored(with_total_before(sources, [], ["source_key"], "one").withColumn("weight", weight))
@@ -83,8 +87,7 @@ def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
 
     target = F.least(limit.cast("double"), F.col("weight") * share)
     epochs = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
-    remainder = target - epochs * F.col("source_size")
-    columns = {"target": target, "epochs": epochs, "remainder": remainder}
+    columns = {"target": target, "epochs": epochs, "gap": target - epochs * F.col("source_size")}
     return sources.withColumns(columns).select("source_key", "source_size", *columns)
 
 
@@ -92,63 +95,92 @@ def _attach(plan: Lookup, rows: DataFrame) -> DataFrame:
     return plan.attach(rows, spread=F.pmod(F.xxhash64("key"), F.lit(shuffle_partitions(rows.sparkSession))))
 
 
-def _first_fit(waiting: Column, gap: Column) -> Column:
-    """The keys of the (key, size) that fit into ``gap`` one after another, and of one more if that ends nearer."""
-
-    def offer(state: Column, document: Column) -> Column:
-        keys = F.array_append(state["keys"], document["key"])
-        accepted = F.struct((state["gap"] - document["size"]).alias("gap"), keys.alias("keys"))
-        return F.when(document["size"] <= state["gap"], accepted).otherwise(state)
+def _corner(key: Column, size: Column) -> Column:
+    """Says that all documents up to this key and up to this size are drawn, as is so once one such document fits."""
+    return F.struct(key.alias("key"), size.alias("size"))
 
-    def round_up(state: Column) -> Column:
-        skipped = F.filter(waiting, lambda document: ~F.array_contains(state["keys"], document["key"]))
-        smallest = F.array_min(F.transform(skipped, lambda document: F.array(document["size"], document["key"])))
-        is_nearer = smallest[0] < 2 * state["gap"]
-        return F.when(is_nearer, F.array_append(state["keys"], smallest[1])).otherwise(state["keys"])
 
-    nothing = F.struct(gap.alias("gap"), F.array().cast("array<double>").alias("keys"))
-    return F.aggregate(waiting, nothing, offer, round_up)
+def _is_drawn() -> Column:
+    return F.exists("corners", lambda corner: (F.col("key") <= corner["key"]) & (F.col("words") <= corner["size"]))
 
 
-def _plan(sizes: DataFrame, mixture: Mixture) -> Lookup:
-    """``_targets`` with the ``cutoff`` up to which all keys are drawn, and the later keys that ``top_up`` the rest."""
-    targets = Lookup(_targets(sizes, mixture), ["source_key"])
-    worded = sizes.where("size > 0").select("source_key", "key", "size")
-    queue = _attach(targets, with_total_before(worded, ["source_key"], ["key"], "size"))
-    fits = F.col("before") + F.col("size") <= F.col("remainder")
-    # Every document here has a word at least, so at most TOP_UP_WORDS of a source are gathered.
-    waiting = F.sort_array(F.collect_list(F.when(~fits, F.struct("key", "size"))))
-    gap = F.max("remainder") - F.min(F.when(~fits, F.col("before")))
-    drawn = (
-        queue.where(F.col("before") < F.col("remainder") + TOP_UP_WORDS)
-        .groupBy("source_key")
-        .agg(F.max(F.when(fits, F.col("key"))).alias("cutoff"), _first_fit(waiting, gap).alias("top_up"))
-    )
-    return Lookup(targets.table.join(drawn, "source_key", "left"), ["source_key"])
+def _first_fit(waiting: Column, gap: Column, corners: Column) -> Column:
+    """(gap, corners) after each of the waiting (key, size) that still fits has been taken, one after another."""
 
+    def offer(state: Column, document: Column) -> Column:
+        still_needed = F.filter(state["corners"], lambda corner: corner["size"] > document["size"])
+        left = (state["gap"] - document["size"]).alias("gap")
+        accepted = F.struct(left, F.array_append(still_needed, document).alias("corners"))
+        return F.when(document["size"] <= state["gap"], accepted).otherwise(state)
 
-def _copies() -> Column:
-    drawn = (F.col("key") <= F.col("cutoff")) | F.array_contains("top_up", F.col("key"))
-    return F.col("epochs") + F.when(drawn, 1).otherwise(0)
+    return F.aggregate(waiting, F.struct(gap.alias("gap"), corners.alias("corners")), offer)
+
+
+def _draw(plan: Lookup, waiting: DataFrame) -> Lookup:
+    """One sweep: the run of waiting documents that fits each gap, then those that fit among the next few."""
+    queue = _attach(plan, with_total_before(waiting, ["source_key"], ["key"], "words"))
+    fits, gap = F.col("before") + F.col("words") <= F.col("gap"), F.max("gap")
+    run = F.array(_corner(F.max(F.when(fits, F.col("key"))), F.max(F.when(fits, F.col("words")))))
+    # Every document here has a word at least, so at most _SWEEP_WORDS of a source are gathered.
+    following = F.sort_array(F.collect_list(F.when(~fits, _corner(F.col("key"), F.col("words")))))
+    fitted = _first_fit(following, gap - F.sum(F.when(fits, F.col("words"))), run)
+    near = queue.where(F.col("before") < F.col("gap") + _SWEEP_WORDS)
+    swept = near.groupBy("source_key").agg(F.max("key").alias("reached"), fitted.alias("swept"))
+    changes = {
+        "gap": F.coalesce("swept.gap", "gap"),
+        "seen": F.coalesce("reached", "seen"),
+        "corners": F.coalesce(F.concat("corners", "swept.corners"), "corners"),
+    }
+    renewed = plan.table.join(swept, "source_key", "left").withColumns(changes)
+    return Lookup(renewed.select(*plan.table.columns), ["source_key"])
+
+
+def _plan(units: DataFrame, mixture: Mixture) -> Lookup:
+    """``_targets`` with the ``corners`` of the draw, after sweeps until no document that is left fits any more."""
+    start = {"seen": F.lit(-1.0), "corners": F.array().cast("array<struct<key: double, size: long>>")}
+    plan = Lookup(_targets(units, mixture).withColumns(start), ["source_key"])
+    waiting = worded = units.where("words > 0")
+    while not (waiting := stored(_attach(plan, waiting).where("key > seen AND words <= gap")[units.columns])).isEmpty():
+        plan = _draw(plan, waiting)
+
+    # The smallest document that was passed over is drawn too, if that ends nearer to the target.
+    nearer = _attach(plan, worded).where(~_is_drawn() & (F.col("words") < 2 * F.col("gap")))
+    smallest = nearer.groupBy("source_key").agg(F.min(F.struct("words", "key")).alias("last"))
+    extra = F.when(F.col("last").isNotNull(), _corner(F.col("last.key"), F.col("last.words")))
+    rounded = plan.table.join(smallest, "source_key", "left")
+    return Lookup(rounded.withColumn("corners", F.array_compact(F.array_append("corners", extra))), ["source_key"])
+
+
+def _with_copies(rows: DataFrame, sizes: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add the plan of its source and its ``copies`` to each row (source_key, key, size) of the measured documents.
+
+    The rows of one key, that is, of one repeated row, are drawn as one document of all their ``words``.
+    """
+    unit = ["source_key", "key"]
+    units = stored(sizes.groupBy(*unit).agg(F.sum("size").alias("words"), F.count("*").alias("rows")))
+    repeated = Lookup(units.where("rows > 1").drop("rows"), unit)
+    weighed = repeated.join(rows).withColumn("words", F.coalesce("words", "size"))
+    planned = _attach(_plan(units.drop("rows"), mixture), weighed)
+    return planned.withColumn("copies", F.col("epochs") + _is_drawn().cast("int"))
 
 
 def mixture_shares(docs: DataFrame, mixture: Mixture = Mixture(), quality: Column | None = None) -> DataFrame:
     """For every row of ``docs``: doc_id, size (words), source_size, target, taken (words), source and copies.
 
     ``quality`` weighs the draw and is ``prose_quality`` by default; where it is null, NaN or not positive it counts
-    as ``LEAST_QUALITY``. Documents are taken whole, so a source misses its target by at most half a document. A null
-    text has no words and a null source is a source. Keys come from the seed, the id and the text, so reruns agree
-    and the copies of a repeated row are drawn together. Other columns are ignored, and an empty table gives no rows.
+    as ``LEAST_QUALITY``. Documents are taken whole, and a very long one that does not fit hides none behind it: a
+    source misses its target by at most half of the smallest document that did not fit. A null text has no words and
+    a null source is a source. Keys come from the seed, the id and the text, so reruns agree, and only the copies of a
+    repeated row tie; they are drawn as one document. Other columns are ignored, and an empty table gives no rows.
     """
     sizes = _sizes(docs, quality, mixture)
-    taken = (_copies() * F.col("size")).alias("taken")
-    planned = _attach(_plan(sizes, mixture), sizes)
-    return planned.select("doc_id", "size", "source_size", "target", taken, "source", _copies().alias("copies"))
+    planned = _with_copies(sizes, sizes, mixture)
+    return planned.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), quality: Column | None = None) -> DataFrame:
     """The mix of ``mixture_shares`` itself: each row once per copy, counted in a new or replaced column ``epoch``."""
-    plan = _plan(_sizes(docs, quality, mixture), mixture)
-    rows = _attach(plan, docs.select(whole_row(), _source_key(), _sampling_key(quality, mixture)))
-    repeated = rows.select("row", F.posexplode(F.array_repeat(F.lit(0), _copies().cast("int"))))
+    rows = docs.select(whole_row(), _source_key(), _size(), _sampling_key(quality, mixture))
+    planned = _with_copies(rows, _sizes(docs, quality, mixture), mixture)
+    repeated = planned.select("row", F.posexplode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
     return repeated.select(F.col("row").withField("epoch", F.col("pos")).alias("row")).select("row.*")
