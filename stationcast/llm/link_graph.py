@@ -1,6 +1,7 @@
 """The graph of hosts, and trust and distrust spread over it (Gyöngyi and others, 2004; Krishnan and Raj, 2006)."""
 
 import string
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,22 +9,42 @@ from pyspark.sql import functions as F
 
 from stationcast.llm.frames import stored
 
+# Labels under which countries let anyone register, besides all those of two letters.
+REGISTRY_LABELS = "biz com edu firm gen gob gouv gov govt info ltd mil name net nhs nom org plc sch web".split()
+# Domains whose subdomains are handed out to unrelated users.
+SHARED_HOSTING = (
+    "blogspot.com",
+    "github.io",
+    "gitlab.io",
+    "herokuapp.com",
+    "netlify.app",
+    "pages.dev",
+    "tumblr.com",
+    "vercel.app",
+    "wordpress.com",
+)
+
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 _STEPS_BETWEEN_CHECKS = 4
 
 
 @dataclass(frozen=True)
 class Propagation:
-    """Personalised PageRank stops after ``max_steps``, or once no score still moves by more than ``tolerance``.
+    """Personalised PageRank runs until every score is expected within ``tolerance`` (relative above 1) of its limit.
 
+    If ``max_steps`` are not enough for that, it fails.
     A host's edges are joined in parts of about ``edges_per_part``, so that a hub is shared among many tasks.
     """
 
     damping: float = 0.85
-    max_steps: int = 20
+    max_steps: int = 1000
     tolerance: float = 1e-3
     edges_per_part: int = 100_000
 
+    def __post_init__(self):
+        if not 0 <= self.damping < 1:
+            raise ValueError("damping must be at least 0 and below 1")
+
 
 def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -46,9 +67,15 @@ def hyperlinks(pages: DataFrame) -> DataFrame:
     return links.withColumn("dst", lower_ascii(F.col("dst"))).where("src != '' AND src != dst").distinct()
 
 
-def domain_ties(hosts: DataFrame) -> DataFrame:
-    """Edges (src, dst) both ways between each host and the domain one label above it, unless that is top-level."""
-    parent = F.regexp_extract("host", r"^[^.]+\.(.+\.[^.\d][^.]*)$", 1)
+def domain_ties(hosts: DataFrame, public_suffixes: Collection[str] = SHARED_HOSTING) -> DataFrame:
+    """Edges (src, dst) both ways between each host and the domain one label above it, if one owner has both.
+
+    Strangers share top-level domains, the registries under a country's such as ``co.uk``, and ``public_suffixes``.
+    """
+    above = F.regexp_extract("host", r"^[^.]+\.(.+\.[^.\d][^.]*)$", 1)
+    name = F.regexp_replace(above, r":\d*$", "")
+    is_public = name.rlike(rf"^(?:[a-z]{{2}}|{'|'.join(REGISTRY_LABELS)})\.[a-z]{{2}}$") | name.isin(*public_suffixes)
+    parent = F.when(~is_public, above)
     ties = hosts.select(F.col("host").alias("src"), parent.alias("dst")).where("dst != ''")
     return ties.union(ties.select("dst", "src"))
 
@@ -73,17 +100,23 @@ def personalised_pagerank(edges: DataFrame, seeds: DataFrame, propagation: Propa
         return shares.join(parted, ["walk", "host", "part"]).select("walk", "dst", "share")
 
     def summed(terms: DataFrame) -> DataFrame:
-        return terms.groupBy("walk", "host").agg(F.sum("score").alias("score"))
+        return terms.groupBy("walk", "host").agg(*(F.sum(name).alias(name) for name in terms.columns[2:]))
 
+    # What circles in closed groups of hosts dies out slowest, and at a known rate, so its limit can be anticipated
+    # (Haveliwala and others, 2003). That is done once; only plain steps are trusted to show convergence.
+    remaining = 1 / (1 - propagation.damping**_STEPS_BETWEEN_CHECKS) - 1
     for done in range(0, propagation.max_steps, _STEPS_BETWEEN_CHECKS):
-        earlier = scores
-        for _ in range(min(_STEPS_BETWEEN_CHECKS, propagation.max_steps - done)):
+        earlier = scores.selectExpr("walk", "host", "0D AS score", "score AS earlier")
+        for _ in range(_STEPS_BETWEEN_CHECKS - 1):
             scores = summed(seeds.union(passed_on(scores)))
-        scores = stored(scores)
-        changes = summed(scores.union(earlier.selectExpr("walk", "host", "-score")))
-        if (changes.agg(F.max(F.abs("score"))).first()[0] or 0) <= propagation.tolerance:
-            break
-    return scores
+        scores = stored(summed(earlier.union(seeds.union(passed_on(scores)).withColumn("earlier", F.lit(0.0)))))
+        change = F.col("score") - F.col("earlier")
+        expected_error = max(remaining, 1) * F.abs(change) / F.greatest("score", F.lit(1))
+        if scores.where(expected_error > propagation.tolerance).isEmpty():
+            return scores.drop("earlier")
+        if done == _STEPS_BETWEEN_CHECKS:
+            scores = scores.withColumn("score", F.col("score") + remaining * change)
+    raise ArithmeticError(f"PageRank has not converged in {propagation.max_steps} steps")
 
 
 def host_reputation(edges: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()) -> DataFrame:

@@ -4,13 +4,12 @@ import numpy as np
 import pytest
 
 from stationcast.llm.link_graph import Propagation, domain_ties, host_reputation, hyperlinks
-from stationcast.llm.queries import URL_RULES
+from stationcast.llm.queries import URL_RULES, corpus_table, url_filter
 from stationcast.llm.urls import RULES_SCHEMA, apply_rules, judge_urls
 from tests.llm.corpora import documents, with_clashing_columns
 
 # All hosts and pages are made up for the tests.
 PAGES = "page_id long, url string, html string"
-FEW_STEPS = Propagation(max_steps=4)
 
 
 def test_the_longest_fitting_rule_wins(spark, either_join):
@@ -58,13 +57,13 @@ def test_reputation_solves_the_pagerank_equations(spark):
 
     def solved(matrix, seeds):
         shares = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
-        return np.linalg.solve(np.eye(size) - 0.5 * shares.T, seeds)
+        return np.linalg.solve(np.eye(size) - 0.85 * shares.T, seeds)
 
     seeds = zip(map(str, range(size)), trusted, blocked, strict=True)
     rows = host_reputation(
         documents(spark, [(str(src), str(dst)) for src, dst in edges] * 2, "src string, dst string"),
         documents(spark, seeds, "host string, trust double, distrust double"),
-        Propagation(damping=0.5, max_steps=12, edges_per_part=3),
+        Propagation(edges_per_part=3),
     ).collect()
     found = np.zeros((size, 2))
     found[[int(row.host) for row in rows]] = [row[1:] for row in rows]
@@ -76,12 +75,46 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     rows = [(1, f"http://{src}.test/", f"<a href='http://{dst}.test/'>") for src, dst in links.items()]
     rules = documents(spark, [("allow", "good.test", "/"), ("block", "bad.test", "/")], RULES_SCHEMA)
     pages = documents(spark, [*rows, rows[2], (None, None, None)], PAGES)
-    found = judge_urls(pages, rules, propagation=FEW_STEPS).collect()
+    found = judge_urls(pages, rules).collect()
     blocked = sorted(row.host for row in found if row.verdict == "block")
     assert blocked == ["bad.test", "farm.test", "feeder.test", "feeder.test"]
     assert {row.host for row in found if row.verdict == "allow"} == {"good.test", "friend.test", "victim.test", ""}
 
 
+def test_a_cycle_reaches_its_limit_or_fails_loudly(spark):
+    edges = documents(spark, [("a", "b"), ("b", "a")], "src string, dst string")
+    seeds = documents(spark, [("a", 1.0, 0.0)], "host string, trust double, distrust double")
+    assert host_reputation(edges, seeds).where("host = 'a'").first().trust == pytest.approx(1 / (1 - 0.85**2))
+    with pytest.raises(ArithmeticError, match="not converged in 4 steps"):
+        host_reputation(edges, seeds, Propagation(max_steps=4))
+
+
+def test_strangers_under_a_public_suffix_are_not_tied(spark):
+    hosts = ["spam.co.uk", "library.co.uk", "a.com.au:80", "someone.github.io", "www.spam.co.uk"]
+    ties = domain_ties(documents(spark, zip(hosts), "host string")).collect()
+    assert sorted(ties) == [("spam.co.uk", "www.spam.co.uk"), ("www.spam.co.uk", "spam.co.uk")]
+
+
+def test_the_query_equals_rules_tried_one_by_one_and_a_linear_solve(spark, data_dir):
+    ruled = {}
+    for page_id, url in corpus_table(spark, data_dir, "pages").select("page_id", "url").collect():
+        host, slash, path = url.split("://")[1].split("?")[0].partition("/")
+        fits = [r for r in URL_RULES if f".{host.lower()}".endswith(f".{r[1]}") and (slash + path).startswith(r[2])]
+        ruled[page_id] = host.lower(), max(fits, key=lambda rule: len(rule[1] + rule[2]), default=[None])[0]
+    parents = {host: host.split(".", 1)[1] for host, _ in ruled.values() if host.count(".") > 1}
+    hosts = sorted({*(host for host, _ in ruled.values()), *parents.values()})
+    tied = np.array([[parents.get(a) == b or parents.get(b) == a for a in hosts] for b in hosts])
+    verdicts = [[verdict for own, verdict in ruled.values() if own == host] for host in hosts]
+    seeds = [[own.count(verdict) / max(len(own), 1) for verdict in ("allow", "block")] for own in verdicts]
+    scores = np.linalg.solve(np.eye(len(hosts)) - 0.85 * tied / np.maximum(tied.sum(axis=0), 1), seeds)
+    found = url_filter(spark, data_dir).collect()
+    assert len(found) == len(ruled)
+    for row in found:
+        (host, verdict), (trust, distrust) = ruled[row.page_id], scores[hosts.index(row.host)]
+        assert (row.trust, row.distrust) == pytest.approx((trust, distrust), abs=1e-6)
+        assert (row.host, row.verdict) == (host, verdict or ("block" if trust < distrust >= 0.1 else "allow"))
+
+
 def test_empty_tables(spark):
     no_rules = documents(spark, [], RULES_SCHEMA)
     assert judge_urls(documents(spark, [], PAGES), no_rules).count() == 0
