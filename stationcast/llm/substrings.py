@@ -5,7 +5,7 @@ Streaming every document past every shard would cost the square of the corpus, s
 1. The *anchor* of a window is the smallest hash among its runs of a few words. Equal windows have equal anchors.
    Consecutive windows with one anchor form a *segment*, so every window lies in exactly one segment.
 2. Only hashes move at first. A segment whose anchor occurs nowhere else has nothing to match and stays behind;
-   equal segments travel once, with their number.
+   of segments with equal hashes two travel, so that it is the index that finds them equal, and never the hash.
 3. The anchor names the shard. Each shard indexes its segments' words, streams them through the index, and reports
    the intervals where matching statistics reach the window length.
 4. An anchor with very many different segments, as in a common line, would crowd its shard. Its segments go
@@ -25,14 +25,15 @@ from stationcast.llm.batches import enumerate_groups, offsets_of, run_bounds, te
 from stationcast.llm.fm_index import FMIndex
 from stationcast.llm.frames import ROW_KEY, bound_batches, row_key, shuffle_partitions, stored, stored_result, whole_row
 from stationcast.llm.words import mix, split_words, window_hashes
+from stationcast.operators import keep_latest
 
 WINDOW_WORDS = 35
 SHARD_WORDS = 250_000
 CROWDED_ANCHOR = 128
 
 _SEGMENT = ["anchor", "content"]
-_SEGMENTS = "anchor long, content long, id long, version int, start long, length long, copies long, periodic boolean"
-_PASSAGES = "segment_id long, anchor long, crowded boolean, copies long, text string"
+_SEGMENTS = "anchor long, content long, id long, version int, start long, length long, periodic boolean"
+_PASSAGES = "segment_id long, anchor long, crowded boolean, is_first boolean, text string"
 _CLEANED = "text string, n_words long, n_removed long"
 
 
@@ -45,6 +46,10 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def _content_hashes(windows: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(windows, heads) + mix(windows[heads])
+
+
 def _cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -> Iterator[pa.RecordBatch]:
     choices = window - anchor + 1
     for piece in text_pieces(batches):
@@ -63,16 +68,15 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -
         tagged = np.sort((segment.view(np.uint64) << 32) | (windows >> 32))
         periodic = np.zeros(len(heads), bool)
         periodic[tagged[1:][tagged[1:] == tagged[:-1]] >> 32] = True
-        owners = piece.select([*ROW_KEY, "copies"]).take(text[heads])
+        owners = piece.select(ROW_KEY).take(text[heads])
         yield pa.record_batch(
             {
                 "anchor": anchors[heads].view(np.int64),
-                "content": (np.add.reduceat(windows, heads) + mix(windows[heads])).view(np.int64),
+                "content": _content_hashes(windows, heads).view(np.int64),
                 "id": owners["id"],
                 "version": owners["version"],
                 "start": first_word[heads] - words.first[text[heads]],
                 "length": np.bincount(segment) + window - 1,
-                "copies": owners["copies"],
                 "periodic": periodic,
             }
         )
@@ -94,61 +98,71 @@ def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
-    """The maximal matches of at least ``window`` words in a shard's segments."""
+    """The maximal matches of at least ``window`` words in a shard's segments, each streamed once."""
     words = split_words(shard["text"].combine_chunks())
     symbols = words.strings().dictionary_encode().indices.to_numpy()
-    # The index holds each streamed segment itself, so a match needs two hits unless the segment stands for copies.
-    least = np.where(shard["copies"].to_numpy() > 1, 1, 2)
-    lengths = FMIndex(symbols, words.first).matching_statistics(symbols, words.first, least)
+    streamed = shard["is_first"].to_numpy()
+    first, segment_ids = offsets_of(words.counts[streamed]), shard["segment_id"].filter(streamed)
+    # The index holds each streamed segment itself, so a match needs two hits.
+    twice = np.full(len(segment_ids), 2)
+    lengths = FMIndex(symbols, words.first).matching_statistics(symbols[streamed[words.text_of_word]], first, twice)
     starts = np.flatnonzero((lengths >= window) & (lengths >= np.roll(lengths, 1)))
-    segment = words.text_of_word[starts]
-    begin = starts - words.first[segment]
-    return pa.table({"segment_id": shard["segment_id"].take(segment), "begin": begin, "end": begin + lengths[starts]})
+    segment = np.searchsorted(first, starts, "right") - 1
+    begin = starts - first[segment]
+    return pa.table({"segment_id": segment_ids.take(segment), "begin": begin, "end": begin + lengths[starts]})
 
 
 def _matchable_segments(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     """Every segment that shares its anchor with another one or repeats a window of its own."""
     segments = stored(texts.mapInArrow(partial(_cut_segments, window=window, anchor=anchor), _SEGMENTS))
-    uses = segments.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("periodic").cast("long")).alias("uses"))
+    uses = segments.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("long")).alias("uses"))
     return segments.drop("periodic").join(stored(uses.where("uses > 1")), "anchor", "semi")
 
 
 def _distinct_segments(occurrences: DataFrame, crowded_anchor: int) -> DataFrame:
-    """Each different segment once, with its number of copies and one place to read its words from."""
-    place = F.min(F.struct(*ROW_KEY, "start", "length")).alias("place")
-    distinct = stored(occurrences.groupBy(*_SEGMENT).agg(F.sum("copies").alias("copies"), place))
+    """Each different segment once, with the ``places`` of its first occurrence and, if it has another, of its last."""
+    place = F.struct(*ROW_KEY, "start", "length")
+    places = F.slice(F.array(F.min(place), F.max(place)), 1, F.least(F.count("*"), F.lit(2)).cast("int"))
+    distinct = stored(occurrences.groupBy(*_SEGMENT).agg(places.alias("places")))
     crowds = stored(distinct.groupBy("anchor").count().where(F.col("count") > crowded_anchor))
     return distinct.join(crowds, "anchor", "left").select(
         F.monotonically_increasing_id().alias("segment_id"),
         *_SEGMENT,
         F.col("count").isNotNull().alias("crowded"),
-        "copies",
-        "place.*",
+        "places",
     )
 
 
+def _passages(texts: DataFrame, segments: DataFrame) -> DataFrame:
+    """The words at all places of the segments. Of a repeated row, one copy is read for all of its places."""
+    places = segments.select("*", F.posexplode("places")).selectExpr("*", "pos = 0 AS is_first", "col.*")
+    request = F.struct("segment_id", "anchor", "crowded", "is_first", "start", "length")
+    requests = places.groupBy(*ROW_KEY).agg(F.collect_list(request).alias("wanted"))
+    asked = keep_latest(texts, ROW_KEY, ["version"]).join(requests, ROW_KEY)
+    return stored(asked.select("text", "wanted").mapInArrow(_copy_passages, _PASSAGES))
+
+
 def _repeats(texts: DataFrame, window: int, anchor: int, shard_words: int, crowded_anchor: int) -> DataFrame:
-    """Intervals (id, version, begin, end) of repeated words in ``texts`` (id, version, text, copies)."""
+    """Intervals (id, version, begin, end) of repeated words in ``texts`` (id, version, text)."""
     spark = texts.sparkSession
     occurrences = stored_result(spark, lambda: _matchable_segments(texts, window, anchor))
     segments = stored(_distinct_segments(occurrences, crowded_anchor))
-    request = F.struct("segment_id", "anchor", "crowded", "copies", "start", "length")
-    requests = segments.groupBy(*ROW_KEY).agg(F.collect_list(request).alias("wanted"))
-    passages = stored(texts.join(requests, ROW_KEY).select("text", "wanted").mapInArrow(_copy_passages, _PASSAGES))
+    passages = _passages(texts, segments)
 
-    total_words, any_crowded = segments.agg(F.sum("length"), F.max("crowded")).first()
+    n_words = F.size("places") * F.col("places")[0]["length"]
+    total_words, any_crowded = segments.agg(F.sum(n_words), F.max("crowded")).first()
     refine = bool(any_crowded) and anchor < window
     shards = max(math.ceil((total_words or 0) / shard_words), shuffle_partitions(spark))
     matches = (
         (passages.where(~F.col("crowded")) if refine else passages)
-        .select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "segment_id", "copies", "text")
+        .select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "segment_id", "is_first", "text")
         .groupBy("shard")
         .applyInArrow(lambda shard: _search_shard(shard, window), "segment_id long, begin long, end long")
     )
     if refine:
-        crowded = passages.where("crowded").selectExpr("segment_id AS id", "0 AS version", "text", "copies")
+        crowded = passages.where("crowded").selectExpr("segment_id AS id", "INT(is_first) AS version", "text")
         refined = stored_result(spark, lambda: _repeats(crowded, window, window, shard_words, crowded_anchor))
-        matches = matches.union(refined.select("id", "begin", "end"))
+        matches = matches.union(refined.where("version = 1").select("id", "begin", "end"))
 
     by_segment = stored(matches.join(segments, "segment_id").select(*_SEGMENT, "begin", "end"))
     return occurrences.join(by_segment, _SEGMENT).selectExpr(*ROW_KEY, "start + begin AS begin", "start + end AS end")

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stationcast.llm.batches import offsets_of
+from stationcast.llm import substrings
 from stationcast.llm.fm_index import FMIndex, WaveletTree
 from stationcast.llm.substrings import remove_repeated_passages
 from tests.llm.corpora import documents, prose, text, with_clashing_columns, words_of
@@ -81,5 +82,11 @@ def test_odd_ids_and_clashing_columns_do_not_mix_rows_up(spark):
     }
 
 
+def test_different_segments_with_equal_hashes_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "_content_hashes", lambda windows, heads: np.zeros(len(heads), np.uint64))
+    texts = [text(prose(pair, 34), [last]) for pair in range(10) for last in ("one", "other")]
+    assert {row.n_removed for row in remove_repeated_passages(documents(spark, enumerate(texts))).collect()} == {0}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).count() == 0
