@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages of ``stationcast.llm``.
 
 Every stage is written to the shared checkpoint folder and read back, so a lost executor repeats part of one stage
-at most. Stages keep the columns they are given, whatever their names, and an empty table stays empty.
+at most. Stages keep the columns they are given, whatever their names. Every stage reads texts of any length whole,
+and an empty table stays empty.
 """
 
 from functools import partial
@@ -21,36 +22,44 @@ from stationcast.llm.substrings import remove_repeated_passages
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows whose text is clearly in one of the languages that ``lang`` names anywhere in ``docs``.
 
-    A row's own ``lang`` may be null. Null texts and texts without a letter go, as does everything if no row names
-    a language.
+    A row's own ``lang`` may be null. Null and empty texts, texts without a letter, texts in a script that was not
+    learned and ties between languages go, as does everything if no row names a language. Repeated rows fare alike.
     """
     return keep_identified(docs, fit_languages(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a similarity of 0.8, once. Rows without an id or words stay."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 or more; a repeated row is kept once.
+
+    Rows without an id, and null and empty texts, stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of 35 words that occur twice, correct ``n_chars``, and drop the documents that this empties.
 
-    Documents without such a passage, null and empty ones too, pass unchanged.
+    Documents without such a passage, null and empty ones too, pass unchanged. No occurrence wins a tie: all go, so a
+    repeated row of 35 words or more goes altogether.
     """
-    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     cleaned = remove_repeated_passages(packed).where("n_removed = 0 OR n_removed < n_words")
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
-    corrected = cleaned.withColumn("others", F.col("others").withField("n_chars", n_chars))
-    return corrected.select("text", "others.*").select(*(f"`{name}`" for name in docs.columns))
+    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
+    corrected = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
+    return cleaned.select(corrected.alias("row")).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
+    """Drop the documents that hold an item of the folder's benchmark, every copy. Null and empty texts stay."""
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share; ``epoch`` numbers the copies. Null is a source."""
+    """Repeat or leave out documents until each source has its share; ``epoch`` numbers the copies.
+
+    Null is a source. A text too long for what its source still lacks is passed over, the copies of a repeated row are
+    drawn together, and null and empty texts weigh nothing.
+    """
     return mix_sources(docs)
 
 

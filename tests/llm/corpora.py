@@ -10,7 +10,7 @@ from stationcast.llm.words import WORD_PATTERN
 from stationcast.session import small_table
 
 # Names that the operators use for working or result columns.
-CLASHING = ("id", "version", "row", "key", "size", "copies", "score", "count", "host", "n_words", "matches", "a.b")
+CLASHING = ("id", "version", "row", "key", "size", "copies", "score", "count", "host", "n_words", "matches", "a.`b")
 
 
 def prose(seed: int, words: int) -> list[str]:

@@ -10,6 +10,8 @@ CLEAN = {doc: "\n".join([text(prose(doc, 30)), text(prose(1000 + doc, 30))]) for
 PLANTED = {
     1: None,
     2: "1234 5678",
+    10: "",
+    11: "Сегодня очень хорошая погода",
     3: text(COPIED),
     4: text(COPIED),
     5: text(COPIED[:100], ["changed"], COPIED[101:]),
@@ -27,7 +29,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
     rows += [(doc, own, None, None, None) for doc, own in [*PLANTED.items(), (3, PLANTED[3])]]
     docs = given = with_clashing_columns(documents(spark, rows, FIELDS))
     expected = CLEAN | PLANTED
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{1, 2}, {4, 5}, {7}, {8}], strict=False):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{1, 2, 10, 11}, {4, 5}, {7}, {8}], strict=False):
         docs = stored(stage(spark, docs, folder.path))
         expected = {doc: own for doc, own in expected.items() if doc not in gone}
         if stage is corpus_pipeline.cut_repeated_passages:
@@ -40,6 +42,15 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, fold
     assert {mixed[doc] for doc in CLEAN} == {3} and mixed[9] == 1
 
 
+def test_null_and_empty_texts_pass_the_stages_after_the_first(spark, folder):
+    (folder / "benchmark.parquet").write(documents(spark, [(0, text(ITEM))], "item_id long, text string"))
+    rows = [(1, None, None, None, None), (2, "", None, None, 0), (3, "some words", "xx", None, 10)]
+    docs = documents(spark, rows, FIELDS)
+    for _, stage in corpus_pipeline.STAGES[1:]:
+        docs = stored(stage(spark, docs, folder.path))
+    assert sorted(docs.collect()) == [(*row, 0) for row in rows]
+
+
 def test_an_empty_corpus_runs_through_all_stages(spark, folder):
     (folder / "benchmark.parquet").write(documents(spark, [], "item_id long, text string"))
     docs = (folder / "documents.parquet").write(documents(spark, [], FIELDS))
