@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import replace
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -49,10 +50,11 @@ def feature_importance(dataset: Dataset, batches: Iterable[Mapping[str, Forecast
     spark = dataset.series.sparkSession
     parts = [small_table(spark, [], _SUM_FIELDS)]
     for models in batches:
-        specs = {name: model.spec for name, model in models.items()}
-        listed = [(name, t, f, 0, 0.0, 0.0) for name, spec in specs.items() for t in spec.targets for f in spec.features]
+        specs = [model.spec for model in models.values()]
+        keys = (key for name, spec in zip(models, specs) for key in product([name], spec.targets, spec.features))
         sums = partial(_sum_batches, dict(models), arrow_schema(_SUM_FIELDS))
-        parts += [small_table(spark, listed, _SUM_FIELDS), dataset.segments([*specs.values()]).mapInArrow(sums, _SUM_FIELDS)]
+        parts.append(small_table(spark, [(*key, 0, 0.0, 0.0) for key in keys], _SUM_FIELDS))
+        parts.append(dataset.segments(specs).mapInArrow(sums, _SUM_FIELDS))
     means = (f"try_divide(sum(error{suffix}), sum(windows)) AS mae{suffix}" for suffix in ("", "_without"))
     errors = union_periods(parts).groupBy(*_KEY).agg(*exprs("sum(windows) AS windows", *means))
     return errors.selectExpr("*", "mae_without - mae AS importance")

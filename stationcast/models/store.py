@@ -64,6 +64,7 @@ def save_forecaster(
     if hasattr(model, "save_files"):
         record["files"] = f"model_files/{uuid.uuid4().hex}"
         model.save_files(folder / record["files"])
+        (folder / record["files"]).mark_finished()
     if scaler is not None:
         record["scaler_table"] = f"model_scaler/{sha256(pickle.dumps(record)).hexdigest()[:24]}"
         (folder / record["scaler_table"]).write(scaler.table())
@@ -81,7 +82,7 @@ def saved_record(spark: SparkSession, path: str) -> dict:
     if not is_saved(folder):
         raise FileNotFoundError(f"{path} holds no completely saved forecaster")
     record = spark.read.schema(_SAVED_FIELDS).parquet((folder / "model").path).first().asDict(recursive=True)
-    if record["files"] and not (folder / record["files"]).exists():
+    if record["files"] and not (folder / record["files"]).is_finished():
         raise FileNotFoundError(f"{path} has lost the files of its forecaster")
     return record | {"files": record["files"] and folder / record["files"]}
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -66,10 +67,21 @@ class Folder:
         """Whether both paths, however they are spelt, name one folder."""
         return len({files.makeQualified(path).toString() for files, path in map(_locate, (self, other))}) == 1
 
+    def depth(self) -> int:
+        """How many names the full path has before the first one with a wildcard."""
+        files, path = _locate(self)
+        names = files.makeQualified(path).toUri().getPath().strip("/").split("/")
+        return len(list(takewhile(set("*?[{").isdisjoint, names)))
+
     def is_finished(self) -> bool:
         """Whether a table was written here to the end."""
         return (self / "_SUCCESS").exists()
 
+    def mark_finished(self) -> None:
+        """Say of a folder of other files what Spark says of a table."""
+        if not self.is_finished():
+            self.put("_SUCCESS", b"")
+
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 

@@ -30,6 +30,14 @@ def test_holdout_by_own_or_fixed_length(spark):
         op.split_chronological(df, cuts=(0.9, 0.7))
 
 
+def test_any_part_of_a_split_frame_can_be_split_again(spark):
+    held_out = op.split_holdout(to_spark(spark, hourly(v=range(100))))
+    again = op.split_chronological(held_out.where("split = 'train'"))
+    assert sorted(again.columns) == sorted(held_out.columns)
+    assert sizes(again) == {("a", "train"): 62, ("a", "val"): 19, ("a", "test"): 9}
+    assert sizes(op.split_holdout(again, 0.5, numbered=True)) == {("a", "train"): 45, ("a", "test"): 45}
+
+
 def test_scaling_uses_train_rows_only_and_round_trips(spark, either_join):
     values = np.concatenate([np.arange(7.0), [1e6, -1e6, np.nan]])
     frame = pd.concat([hourly("a", v=values, flat=[0.1] * 10), hourly("b", v=[5], flat=[1])])
