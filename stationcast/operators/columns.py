@@ -59,10 +59,15 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return df.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
+def sum_of_hashes(cols: Sequence[str]) -> str:
+    """SQL for an aggregate that changes with any bit of the rows, but not with their order."""
+    cells = ", ".join(f"`{col}` IS NULL, `{col}`" for col in cols)
+    return f"sum(CAST(xxhash64({cells}) AS DECIMAL(28)))"
+
+
 def fingerprint(df: DataFrame) -> tuple[int, str]:
     """The number of rows, and a hash of every bit of them that does not depend on their order."""
-    cells = ", ".join(f"`{col}` IS NULL, `{col}`" for col in df.columns)
-    rows, total = df.selectExpr("count(*)", f"sum(CAST(xxhash64({cells}) AS DECIMAL(28)))").first()
+    rows, total = df.selectExpr("count(*)", sum_of_hashes(df.columns)).first()
     return rows, f"{rows}:{total}"
 
 

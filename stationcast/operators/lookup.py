@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from copy import copy
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from stationcast.storage import scratch
 
 BROADCAST_LIMIT_SETTING = "spark.stationcast.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 << 20
+LISTED_KEYS = 64
 
 # Without compression and dictionaries, the size of the files is about the size in memory.
 _PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
@@ -31,7 +33,7 @@ class Lookup:
         self.is_small = not self.keys or folder.size_in_bytes() <= limit
 
     def by(self, keys: Sequence[str]) -> Lookup:
-        """The same table under fewer keys, for a semi join."""
+        """The same table under its first few keys, for a semi join."""
         coarser = copy(self)
         coarser.keys = list(keys)
         return coarser
@@ -41,6 +43,16 @@ class Lookup:
         table = F.broadcast(self.table) if self.is_small else self.table.hint("merge")
         return df.join(table, self.keys or F.lit(True), how)
 
+    @cached_property
+    def _leading_values(self) -> list:
+        return [row[0] for row in self.table.select(self.keys[0]).distinct().head(LISTED_KEYS + 1)]
+
+    def restrict(self, df: DataFrame) -> DataFrame:
+        """The rows that have one of the keys. If the first key has few values, they are also named to the scan."""
+        if len(self._leading_values) <= LISTED_KEYS:
+            df = df.where(F.col(self.keys[0]).isin(self._leading_values))
+        return self.join(df, "semi").select(*df.columns)
+
     def attach(self, df: DataFrame, spread: Column | None = None) -> DataFrame:
         """Left-join the table onto rows of which one key may have most.
 

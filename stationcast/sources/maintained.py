@@ -4,7 +4,8 @@ A change is a numbered version. It writes its own rows as one more layer on each
 fall in, then a small manifest that lists every period's layers. Until the manifest exists the
 version does not: readers never see half a change, and after a stop it is simply made again.
 Readers reduce the layers of a period to one. Layers are folded together for good once the newer
-ones outweigh an older one, so a row is rewritten a logarithmic number of times.
+ones outweigh an older one, so a row is rewritten a logarithmic number of times. Files are sorted
+by station, so a read of few stations skips the row groups and pages of all others.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stationcast.networks import STATION
 from stationcast.operators.lookup import Lookup
 from stationcast.storage import Folder
 
@@ -92,7 +94,7 @@ class MaintainedTable:
 
         def scan(layers: Layers) -> DataFrame:
             rows = self._scan(manifest, layers)
-            return rows if among is None else among.join(rows, "semi").select(*rows.columns)
+            return rows if among is None else among.restrict(rows)
 
         plain = scan({period: own for period, own in wanted.items() if period not in layered})
         return plain.unionByName(self._reduce(scan(layered))) if layered else plain
@@ -108,7 +110,8 @@ class MaintainedTable:
         rows = self._reduce(changes.unionByName(self._scan(before, folded)) if any(folded.values()) else changes)
         placed = rows if self.period in rows.columns else rows.withColumn(self.period, F.lit(0))
         written = self.folder / f"version={version}"
-        written.put_table(placed.hint("rebalance", self.period), [self.period])
+        order = [self.period, *(key for key in STATION if key in rows.columns)]
+        written.put_table(placed.hint("rebalance", self.period).sortWithinPartitions(*order), [self.period])
 
         layers = {period: own[: len(own) - len(folded[period])] for period, own in before["layers"].items()}
         for name, size in written.sizes().items():

@@ -2,38 +2,49 @@
 
 import json
 import math
+from collections.abc import Collection
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.operators.lookup import Lookup
-from stationcast.session import small_table
-from stationcast.sources.tables import read_table
+from stationcast.operators.columns import sum_of_hashes
+from stationcast.sources.tables import find_table, read_table
 from stationcast.storage import Folder
 
 
-def _land_new_files(table: DataFrame, landing: Folder, parts: int) -> int:
+def _of_files(table: DataFrame, paths: Collection[str]) -> DataFrame:
+    """The rows of some files. Spark drops the other files from its listing without opening them."""
+    return table.where(F.col("_metadata.file_path").isin(*paths))
+
+
+def _land_new_files(table: DataFrame, root: Folder, landing: Folder, parts: int) -> int:
     """Copy the files that no earlier load took, as about ``parts`` files; return the number of loads so far.
 
-    A load counts once its list of files is in the ledger. Until then nothing reads it, and a rerun replaces it.
+    A file is known by its path below the table's ``root`` and by a hash of its rows, which is taken again only if
+    its size or time has changed. A load counts once its list of files is in the ledger. Until then nothing reads it,
+    and a rerun replaces it.
     """
-    ledger = landing / "ledger"
+    ledger, depth = landing / "ledger", root.depth()
     loads = [json.loads(ledger.get(name)) for name in ledger.names()]
-    landed = {path: extent for load in loads for path, extent in load.items()}
+    landed = {name: entry for load in loads for name, entry in load.items()}
     # One row per file, as in the listing that Spark holds for any scan.
-    listing = table.groupBy("_metadata.file_path", "_metadata.file_size").count().collect()
-    found = {path: [size, rows] for path, size, rows in listing}
-    if changed := [path for path, extent in found.items() if landed.get(path, extent) != extent]:
+    stamp = "concat(_metadata.file_size, ' ', unix_micros(_metadata.file_modification_time))"
+    stamps = dict(table.selectExpr("_metadata.file_path", stamp).distinct().collect())
+    names = {path: "/".join(urlsplit(path).path.split("/")[depth + 1 :]) for path in stamps}
+    doubtful = [path for path in stamps if landed.get(names[path], {}).get("stamp") != stamps[path]]
+    read = _of_files(table, doubtful) if loads else table
+    contents = read.groupBy("_metadata.file_path").agg(F.count("*"), F.expr(sum_of_hashes(table.columns))).collect()
+    found = {path: {"stamp": stamps[path], "rows": rows, "hash": str(total)} for path, rows, total in contents}
+    if changed := [path for path, entry in found.items() if landed.get(names[path], entry)["hash"] != entry["hash"]]:
         raise ValueError(f"{changed[0]} changed after it was taken up; new rows must come in new files")
-    new = {path: extent for path, extent in found.items() if path not in landed}
+    new = {path: entry for path, entry in found.items() if names[path] not in landed}
     if loads and not new:
         return len(loads)
-    if loads:
-        paths = Lookup(small_table(table.sparkSession, [(path,) for path in new], "_path string"), ["_path"])
-        table = paths.join(table.withColumn("_path", F.col("_metadata.file_path")), "semi").drop("_path")
-    rows_per_file = math.ceil(sum(rows for _, rows in new.values()) / parts)
-    (landing / f"rows/{len(loads)}").write(table, maxRecordsPerFile=str(rows_per_file))
-    ledger.put(f"{len(loads)}.json", json.dumps(new).encode())
+    rows_per_file = math.ceil(sum(entry["rows"] for entry in new.values()) / parts)
+    rows = _of_files(table, new) if loads else table
+    (landing / f"rows/{len(loads)}").write(rows, maxRecordsPerFile=str(rows_per_file))
+    ledger.put(f"{len(loads)}.json", json.dumps({names[path]: entry for path, entry in new.items()}).encode())
     return len(loads) + 1
 
 
@@ -41,10 +52,11 @@ def replay_table(spark: SparkSession, source: str, name: str, landing: Folder, b
     """Stream the rows of a table's new files in about ``batches`` batches, however few or large those files are.
 
     Each source file is copied to ``landing`` exactly once, so a later call adds just the files that
-    have come since. A file that was rewritten in the meantime is refused.
+    have come since, by whatever path the table is reached. A file that was rewritten is refused.
     """
     table = read_table(spark, source, name)
-    loads = _land_new_files(table, landing, batches * spark.sparkContext.defaultParallelism)
+    root = Folder(spark, find_table(spark, source, name))
+    loads = _land_new_files(table, root, landing, batches * spark.sparkContext.defaultParallelism)
     files_per_batch = math.ceil(len((landing / f"rows/{loads - 1}").names()) / batches)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet((landing / "rows/*").path)

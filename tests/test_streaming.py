@@ -1,5 +1,7 @@
 """The views against the batch jobs, after every batch and across stops. The faulty lines are made up."""
 
+import shutil
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -46,7 +48,7 @@ def test_filled_values_follow_late_lines_and_corrections_across_months(spark, fo
     assert view.table.written_periods(1) == ["2020-05-01", "2020-06-01", "2020-07-01", "2020-09-01"]
 
 
-def test_one_late_line_among_many_stations_writes_only_the_rows_it_changes(spark, folder):
+def test_one_late_line_among_many_stations_reads_one_station_and_writes_only_what_changes(spark, folder, capsys):
     history = [
         export_line(100 * station + at, f"s{station}", hour(at), rain="-" if at in (5, 6) else "1")
         for station in range(200)
@@ -59,6 +61,8 @@ def test_one_late_line_among_many_stations_writes_only_the_rows_it_changes(spark
     assert {row.station for rows in written.values() for row in rows} == {"s7"}
     assert len(written["hourly"]) == 1 and sorted(row.rain for row in written["cleaned"]) == [2, 3, 4]
     assert view.read().count() == len(history)
+    HourlyView(folder).touched(1)[1].explain("formatted")
+    assert "EqualTo(station,s7)" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("first_files", [1, 2, 3])
@@ -77,6 +81,23 @@ def test_files_added_between_runs_are_taken_up_once(spark, folder, tmp_path, fir
         streams.stream_reading_pivot(spark, str(table.parent), (folder / "out").path)
 
 
+def test_another_path_repeats_nothing_and_a_rewrite_of_equal_size_is_refused(spark, folder, tmp_path):
+    def landed(source: str) -> int:
+        replay_table(spark, str(tmp_path / source), "station_export", folder / "landing")
+        return (folder / "landing" / "rows/*").read().count()
+
+    file = tmp_path / "in" / "station_export.parquet" / "day 1.parquet"
+    write_table(file, "station_export", [export_line(1, "a", hour(0), rain="2")])
+    (tmp_path / "link").symlink_to(tmp_path / "in")
+    shutil.copytree(file.parent, tmp_path / "a copy" / "renamed.parquet", copy_function=shutil.copy)
+    assert [landed(source) for source in ("in", "link", "a copy/renamed.parquet")] == [1, 1, 1]
+    size = file.stat().st_size
+    write_table(file, "station_export", [export_line(1, "a", hour(0), rain="3")])
+    assert file.stat().st_size == size
+    with pytest.raises(ValueError, match="changed after it was taken up"):
+        landed("in")
+
+
 def test_a_forecast_is_renewed_or_withdrawn_when_its_station_changes(spark, folder):
     spec = op.WindowSpec(("air_temp",), ("air_temp",), history=2, horizon=1)
     scales = small_table(
