@@ -1,5 +1,7 @@
 """Parsing files that were delivered later, and merging them into the stored tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,10 +91,28 @@ def store_hourly(table: MaintainedTable, hourly: DataFrame) -> None:
     table.merge(0, _by_year(hourly).selectExpr("*", *origin, "true AS in_export"))
 
 
+def _merge_new_files(
+    table: MaintainedTable, deliveries: DataFrame, layout: Layout, changes: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Make a version of the ``changes`` in those deliveries that no earlier version took up, if there are any.
+
+    A version's list of files is written before the version and counts only once that exists.
+    """
+    version, ledger = table.version() + 1, table.folder / "applied_files"
+    earlier = [(ledger / name).path for name in ledger.names() if int(name) < version]
+    applied = deliveries.sparkSession.read.schema("file_id long").parquet(*earlier)
+    fresh = deliveries.where(F.col("layout") == layout.name).join(applied, "file_id", "left_anti")
+    if not (ledger / f"{version}").write(fresh.select("file_id")).isEmpty():
+        table.merge(version, _by_year(changes(fresh)))
+
+
 def merge_export_files(table: MaintainedTable, deliveries: DataFrame) -> None:
-    """Merge wide deliveries; the order and repetition of files do not matter."""
-    changes = _by_year(_newest_delivery(accepted_lines(delivery_lines(deliveries, WIDE))))
-    table.merge(table.version() + 1, changes.selectExpr("*", "false AS in_export"))
+    """Merge the wide deliveries that no earlier version took up; the order of files does not matter."""
+
+    def newest_lines(fresh: DataFrame) -> DataFrame:
+        return _newest_delivery(accepted_lines(delivery_lines(fresh, WIDE))).selectExpr("*", "false AS in_export")
+
+    _merge_new_files(table, deliveries, WIDE, newest_lines)
 
 
 def upsert_export_deliveries(
@@ -122,17 +142,13 @@ def store_readings(table: MaintainedTable, readings: DataFrame) -> None:
 
 
 def merge_reading_files(table: MaintainedTable, deliveries: DataFrame) -> None:
-    """Add the long deliveries that no earlier version took up.
+    """Add the long deliveries that no earlier version took up."""
 
-    A version's list of files is written before the version and counts only once that exists.
-    """
-    version, ledger = table.version() + 1, table.folder / "applied_files"
-    earlier = [(ledger / f"{at}").path for at in range(1, version)]
-    applied = deliveries.sparkSession.read.schema("file_id long").parquet(*earlier)
-    fresh = deliveries.where(F.col("layout") == LONG.name).join(applied, "file_id", "left_anti")
-    (ledger / f"{version}").write(fresh.select("file_id"))
-    totals = pivot_totals(accepted_readings(delivered_readings(fresh)), READING_LABELS, ["param", "unit"])
-    table.merge(version, _by_year(totals).selectExpr("*", f"{readings_behind(READING_MEASURES)} AS new_readings"))
+    def totals(fresh: DataFrame) -> DataFrame:
+        sums = pivot_totals(accepted_readings(delivered_readings(fresh)), READING_LABELS, ["param", "unit"])
+        return sums.selectExpr("*", f"{readings_behind(READING_MEASURES)} AS new_readings")
+
+    _merge_new_files(table, deliveries, LONG, totals)
 
 
 def append_reading_deliveries(

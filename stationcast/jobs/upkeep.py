@@ -5,22 +5,27 @@ from pyspark.sql import functions as F
 
 from stationcast import models
 from stationcast import operators as op
+from stationcast.functions import month_start
 from stationcast.functions.sql import literal
 from stationcast.jobs import forecasts
 from stationcast.jobs.deliveries import YEAR, hourly_by_year, merge_export_files, store_hourly
+from stationcast.networks import EXPORT_MEASURES, STATION
 from stationcast.operators.lookup import Lookup
+from stationcast.operators.ordering import MONTH, month_edges, month_surroundings, with_month
+from stationcast.operators.revision import months_to_redo
 from stationcast.plans import saved
-from stationcast.plans.export import ExportPlan
+from stationcast.plans.export import INTERPOLATED, ExportPlan, add_features, clean_months
 from stationcast.sources.export import hourly_table, read_export
 from stationcast.sources.files import read_deliveries
 from stationcast.sources.maintained import MaintainedTable
-from stationcast.storage import Folder, output_folder, short_lived_scratch
+from stationcast.storage import Folder, materialize, output_folder, short_lived_scratch
 
 # A forecast that moved by less than the first is the same to its reader; by less than the second, to the arithmetic.
 REVISION = 1e-6
 ROUNDING = 1e-10
 
 _ISSUE = ["station", "issued_ts"]
+_STATION_MONTH = ["station", MONTH]
 
 
 def _current_hourly(spark: SparkSession, source: str, deliveries: str | None, folder: Folder) -> MaintainedTable:
@@ -87,6 +92,26 @@ def _revisions(fresh: DataFrame, first: DataFrame, stored: DataFrame) -> DataFra
     )
 
 
+def _changes_to_archive(
+    model: models.Forecaster, scaler: op.Scaler, hourly: MaintainedTable, archive: MaintainedTable, version: int
+) -> DataFrame:
+    """Clean and forecast only the months that a version of the hourly table can reach; of the rest, read a summary."""
+    delivered = hourly.written_rows(version).where("file_id IS NOT NULL")
+    touched = Lookup(with_month(delivered).selectExpr(*_STATION_MONTH, "true AS changed").distinct(), _STATION_MONTH)
+    edges = month_edges(with_month(hourly.read(version, among=touched.by(STATION))), INTERPOLATED)
+    surroundings = materialize(touched.join(month_surroundings(edges)))
+    needed = Lookup(months_to_redo(surroundings, model.spec.history), _STATION_MONTH)
+    revised = Lookup(needed.table.where("revised"), _STATION_MONTH)
+    years = hourly.periods_of(needed.table.withColumn(YEAR, F.year(MONTH)))
+
+    def where_revised(forecasts: DataFrame) -> DataFrame:
+        return revised.restrict(forecasts.withColumn(MONTH, month_start("issued_ts"))).drop(MONTH)
+
+    rows = needed.restrict(with_month(hourly.read(version, years).select("station", "ts", *EXPORT_MEASURES)))
+    fresh = models.issue_forecasts(model, add_features(clean_months(rows, needed.restrict(surroundings))), scaler)
+    return _revisions(*map(where_revised, (fresh, archive.read(0, years), archive.read(periods=years))))
+
+
 def forecast_archive(folder: Folder) -> MaintainedTable:
     """The archive that :func:`refresh_forecast_archive` keeps in its output folder."""
     return MaintainedTable(folder / "archive", YEAR, lambda rows: op.keep_latest(rows, _ISSUE[::-1], ["revision"]))
@@ -102,9 +127,9 @@ def refresh_forecast_archive(
     """Keep an archive of the forecast from every observed hour, and revise it as later files come.
 
     Model and scaler come from ``model_dir``; without one, the source's ``air_12h`` is first saved
-    with the export's statistics. The ``archive`` starts from the export, and only stations with a
-    delivery are forecast again. ``outcome`` tells whether a row is ``new``, ``revised`` or
-    ``kept`` since that start. An output folder belongs to one model for good.
+    with the export's statistics. The ``archive`` starts from the export, and only the months that a new
+    delivery can reach are forecast again. ``outcome`` tells whether a row is ``new``, ``revised``
+    or ``kept`` since that start. An output folder belongs to one model for good.
     """
     folder = output_folder(spark, output)
     if model_dir is None:
@@ -122,9 +147,6 @@ def refresh_forecast_archive(
             if version == 0:
                 rows = _issued(model, scaler, hourly.read(0)).withColumn("outcome", F.lit("kept"))
             else:
-                delivered = hourly.written_rows(version).where("file_id IS NOT NULL")
-                stations = Lookup(delivered.select("station").distinct())
-                fresh = _issued(model, scaler, hourly.read(version, among=stations))
-                rows = _revisions(fresh, archive.read(0, among=stations), archive.read(among=stations))
+                rows = _changes_to_archive(model, scaler, hourly, archive, version)
             archive.merge(version, rows.withColumns({"revision": F.lit(version), YEAR: F.year("issued_ts")}))
     return archive.read().where("predictions IS NOT NULL").select(*_ISSUE, "predictions", "outcome")

@@ -66,6 +66,28 @@ def test_the_archive_gains_revises_and_loses_rows_in_any_batching(spark, folder,
     assert sorted(written) == [("a", "new", 10), ("a", "revised", 3)]
 
 
+def test_only_the_months_that_a_delivery_reaches_are_forecast_again(spark, folder, tmp_path, model_dir, monkeypatch):
+    daily = weather("a", 900, seed=1).assign(ts=pd.date_range("2018-01-01", periods=900))
+    daily.loc[(daily.ts > "2018-02-10") & (daily.ts < "2018-05-10"), "humidity"] = np.nan
+    corrections = daily[daily.ts.isin(pd.to_datetime(["2018-05-10", "2019-12-31"]))].assign(humidity=5.0)
+    source = write_table(tmp_path / "in", "station_export", as_export(daily))
+    delivery = {"file_id": 1, "layout": "wide", "received_at": daily.ts[899], "file_text": as_file(corrections)}
+    write_table(tmp_path / "in", "delivered_files", [delivery])
+    forecast_rows, issue = [], models.issue_forecasts
+
+    def counting(model, series, *others, **options):
+        forecast_rows.append(series.count())
+        return issue(model, series, *others, **options)
+
+    monkeypatch.setattr(models, "issue_forecasts", counting)
+    expected = archive_by_hand(pd.concat([daily, corrections]))
+    for _ in range(2):
+        found = upkeep.refresh_forecast_archive(spark, source, (folder / "out").path, model_dir).collect()
+        assert len(found) == len(expected) and all(row.predictions == pytest.approx(expected[row[:2]]) for row in found)
+    # January to June 2018 and November 2019 to January 2020; the rerun forecasts nothing.
+    assert forecast_rows == [900, 181 + 92] and upkeep.forecast_archive(folder / "out").version() == 1
+
+
 def test_a_saved_model_is_trained_further_with_its_own_scaler(spark, folder, tmp_path, model_dir):
     frame = weather("a", 1000, seed=1)
     source = write_table(tmp_path / "in", "station_export", as_export(frame[:800]))
