@@ -97,8 +97,8 @@ def resume_from_optimizer_state(
     learners = {folder / "resumed": learner, folder / "weights_only": forgetful}
     resumed, weights_only = _train_and_save(replace(dataset, scaler=scaler), "readings", learners, folder / "training")
 
-    rows = []
-    for name, parts in {"unbroken": [unbroken], "resumed": [half, resumed], "weights_only": [half, weights_only]}.items():
+    runs, rows = {"unbroken": [unbroken], "resumed": [half, resumed], "weights_only": [half, weights_only]}, []
+    for name, parts in runs.items():
         epochs = [(part.train_windows, part.val_windows, *losses) for part in parts for losses in part.history]
         finals = [(None, None)] * (len(epochs) - 1) + [(parts[-1].model.bias, list(parts[-1].model.weights))]
         rows += [(name, number, *epoch, *final) for number, (epoch, final) in enumerate(zip(epochs, finals))]

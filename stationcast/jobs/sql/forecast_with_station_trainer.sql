@@ -1,6 +1,7 @@
 -- Each station's test forecasts: the last value plus the median change of the train windows in the same class.
 WITH series AS (
-    SELECT station, split, split_pos, ts, scaled, physical, mean, std FROM scaled_export_cells WHERE feature = 'air_temp'
+    SELECT station, split, split_pos, ts, scaled, physical, mean, std
+    FROM scaled_export_cells WHERE feature = 'air_temp'
 ), steps AS MATERIALIZED (
     SELECT w.station, w.split, window_id, step, label.ts, label.physical AS actual, label.mean, label.std,
            latest.scaled AS latest, label.scaled - latest.scaled AS change,

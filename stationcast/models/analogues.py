@@ -4,46 +4,44 @@ It needs exact medians over all of a station's windows, so it cannot be summed f
 It also shows what any trainer of your own looks like.
 """
 
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
-from stationcast.models.base import pack, unpack
 from stationcast.models.inputs import ROWS_PER_DAY
-from stationcast.models.trainers import Trainer
+from stationcast.models.kinds import register_kind
+from stationcast.models.trainers import BytesForecaster, Trainer
 from stationcast.operators import WindowSpec
+from stationcast.packing import pack, unpack
 
 KIND = "analogue_medians"
 
 
-@dataclass(frozen=True)
-class _Analogues:
-    feature: int
-    steps: int
-    period: int
-    classes_per_unit: int
-
-    def _classes(self, x: np.ndarray, step: int) -> np.ndarray:
-        change = x[:, step - self.period, self.feature] - x[:, -1 - self.period, self.feature]
-        return np.floor(self.classes_per_unit * change + 0.5)
-
-    def train(self, x: np.ndarray, y: np.ndarray) -> bytes:
-        tables = {}
-        for step in range(self.steps):
-            classes, changes = self._classes(x, step), y[:, step, 0] - x[:, -1, self.feature]
-            order = np.lexsort([changes, classes])
-            seen, first, count = np.unique(classes[order], return_index=True, return_counts=True)
-            middle = changes[order[first + (count - 1) // 2]], changes[order[first + count // 2]]
-            tables[f"{step}"] = np.array([seen, sum(middle) / 2])
-        return pack(tables)
-
-    def predict(self, content: bytes, x: np.ndarray) -> np.ndarray:
-        changes = []
-        for step, (seen, medians) in enumerate(unpack(content).values()):
-            classes = self._classes(x, step)
-            place = np.searchsorted(seen, classes).clip(max=len(seen) - 1)
-            changes.append(np.where(seen[place] == classes, medians[place], 0))
-        return np.column_stack(changes) + x[:, -1, [self.feature]]
+def _classes(x: np.ndarray, step: int, feature: int, period: int, classes_per_unit: int) -> np.ndarray:
+    return np.floor(classes_per_unit * (x[:, step - period, feature] - x[:, -1 - period, feature]) + 0.5)
+
+
+def _train(settings: tuple[int, int, int], x: np.ndarray, y: np.ndarray) -> bytes:
+    tables, last = {"settings": np.array(settings)}, x[:, -1, settings[0]]
+    for step in range(y.shape[1]):
+        classes, changes = _classes(x, step, *settings), y[:, step, 0] - last
+        order = np.lexsort([changes, classes])
+        seen, first, count = np.unique(classes[order], return_index=True, return_counts=True)
+        middle = changes[order[first + (count - 1) // 2]], changes[order[first + count // 2]]
+        tables[f"step_{step}"] = np.array([seen, sum(middle) / 2])
+    return pack(tables)
+
+
+def _predict(content: bytes, x: np.ndarray) -> np.ndarray:
+    (settings, *tables), changes = unpack(content).values(), []
+    for step, (seen, medians) in enumerate(tables):
+        classes = _classes(x, step, *settings)
+        place = np.searchsorted(seen, classes).clip(max=len(seen) - 1)
+        changes.append(np.where(seen[place] == classes, medians[place], 0))
+    return np.column_stack(changes) + x[:, -1, settings[:1]]
+
+
+register_kind(KIND, lambda spec, record: BytesForecaster(spec, KIND, bytes(record["content"]), _predict))
 
 
 def analogue_trainer(spec: WindowSpec, period: int = ROWS_PER_DAY, classes_per_unit: int = 4) -> Trainer:
@@ -55,5 +53,5 @@ def analogue_trainer(spec: WindowSpec, period: int = ROWS_PER_DAY, classes_per_u
     plain = len(spec.targets) == 1 and spec.targets[0] in spec.features and (spec.stride, spec.label) == (1, "steps")
     if not plain or not spec.horizon <= period < spec.history:
         raise ValueError(f"analogues need one target among the features and a history beyond {period} rows: {spec}")
-    method = _Analogues(spec.features.index(spec.targets[0]), spec.horizon, period, classes_per_unit)
-    return Trainer(KIND, spec, method.train, method.predict)
+    settings = spec.features.index(spec.targets[0]), period, classes_per_unit
+    return Trainer(KIND, spec, partial(_train, settings), _predict)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -12,8 +11,9 @@ from typing import Literal, Protocol, runtime_checkable
 import numpy as np
 from pyspark.sql import DataFrame
 
-from stationcast.models.dataset import Windows
+from stationcast.models.dataset import Dataset, Windows
 from stationcast.operators import WindowSpec
+from stationcast.packing import pack, unpack
 
 Arrays = dict[str, np.ndarray]
 Task = Callable[[Sequence[Windows]], Arrays]
@@ -100,13 +100,3 @@ class Learner(Protocol):
 def mean_of(total: np.ndarray, count: float) -> np.ndarray:
     """``total / count``, or NaN over no windows."""
     return total / count if count else np.full_like(total, np.nan)
-
-
-def pack(arrays: Arrays) -> bytes:
-    content = io.BytesIO()
-    np.savez(content, **arrays)
-    return content.getvalue()
-
-
-def unpack(content: bytes) -> Arrays:
-    return dict(np.load(io.BytesIO(content)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.sql import exprs
-from stationcast.models.base import Learner, pack, unpack
+from stationcast.models.base import Learner
 from stationcast.models.dataset import Dataset, read_segments
 from stationcast.models.kinds import MODEL_FIELDS, Loader, loader_of, spec_of, to_record
 from stationcast.models.passes import ROWS_PER_TASK, add
@@ -18,6 +18,7 @@ from stationcast.models.scoring import forecast_batches, spread_forecasts, windo
 from stationcast.models.training import Fitted, fit_in_task, is_finished, journal_name, next_task, state_changes
 from stationcast.operators import WindowSpec
 from stationcast.operators.lookup import Lookup
+from stationcast.packing import pack, unpack
 from stationcast.session import arrow_schema
 from stationcast.storage import LARGE_ROWS, Folder, materialize, scratch, short_lived_scratch
 

@@ -11,10 +11,11 @@ from hashlib import sha256
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from stationcast.models.base import Arrays, Forecaster, Learner, OptimizerState, Task, mean_of, pack, unpack
+from stationcast.models.base import Arrays, Forecaster, Learner, OptimizerState, Task, mean_of
 from stationcast.models.dataset import Dataset, Segment, Windows
 from stationcast.models.passes import Shares, add
 from stationcast.operators import WindowSpec
+from stationcast.packing import pack, unpack
 from stationcast.session import small_table
 from stationcast.storage import Folder
 

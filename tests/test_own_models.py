@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stationcast import models
 from stationcast import operators as op
 from stationcast.models import Dataset, GradientLearner, LinearForecaster, Trainer, kinds
-from stationcast.models.base import pack, unpack
+from stationcast.packing import pack, unpack
 from stationcast.session import small_table
 from tests.building import plain_windows, to_pandas, to_spark, weather
 from tests.comparing import assert_same_rows

@@ -275,3 +275,10 @@ def test_a_stop_costs_nothing_with_the_optimizers_state(spark, source, folder, t
     models.save_forecaster(folder / "bare", "bare", "readings", *models.load_forecaster(spark, half_trained))
     with pytest.raises(ValueError, match="without an optimizer's state"):
         resuming.continue_saved_training(spark, source, model_dir=(folder / "bare").path)
+
+
+def test_a_folder_of_station_models_is_all_that_a_later_run_needs(spark, source, folder):
+    forecasts = experiments.forecast_with_station_trainer(spark, source, folder.path)
+    assert_same_rows(scoring.score_station_models(spark, source, folder.path).select(*forecasts.columns), forecasts)
+    left_out = (folder / "stations_without_model").read().collect()
+    assert sorted(left_out) == [(station, "no_complete_train_window") for station in ("partial", "single")]
