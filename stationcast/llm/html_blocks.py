@@ -45,7 +45,9 @@ CLUES = {
     "nested": "it lies in another element named like a side part",
 }
 # Role words that are also what an article, or a part of one, may be about.
-EVERYDAY_WORDS = "alert consent discussion feedback foot form label legal popular rail search select side social".split()
+EVERYDAY_WORDS = (
+    "alert consent discussion feedback foot form label legal popular rail search select side social".split()
+)
 
 PATH_BITS = {name: 1 << bit for bit, name in enumerate([*ROLES, *SHAPES, *CLUES])}
 CLUE_BITS = sum(PATH_BITS[clue] for clue in CLUES)

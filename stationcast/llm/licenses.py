@@ -32,6 +32,7 @@ _LINE_START = rf"^[^\p{{L}}\p{{N}}©]*?(?:{_COPYRIGHT}|{_LIST_MARK})"
 # Control codes, spaces and punctuation of ASCII and Latin-1 but for "&", general punctuation, and the byte-order mark.
 _SIGNS = r"[\x00-\x25\x27-\x2F\x3A-\x60\x7B-\xBF\x{2000}-\x{206F}\x{FEFF}]+"
 _HEAD_CHARS = 10
+_FOUND = "array<struct<last: int, digest: binary>>"
 
 
 def _canonical_lines(text: Column) -> Column:
@@ -55,10 +56,10 @@ def _digest(form: Column) -> Column:
 
 
 def _runs(docs: DataFrame, forms: DataFrame) -> DataFrame:
-    """The digest of every run of whole lines, the entire text among them, that begins and measures like a known form."""
+    """The digest of every run of whole lines, the entire text too, that begins and measures like a known form."""
     beginnings = F.transform(F.sequence(F.lit(1), F.lit(_HEAD_CHARS)), lambda size: F.left("form", size))
     heads = forms.select(F.explode(beginnings).alias("head"), F.octet_length("form").alias("size"))
-    heads = Lookup(heads.groupBy("head").agg(F.collect_set("size").alias("sizes"), F.max("size").alias("most")), ["head"])
+    heads = heads.groupBy("head").agg(F.collect_set("size").alias("sizes"), F.max("size").alias("most"))
 
     def extend(state: Column, last: Column) -> Column:
         run = F.concat(state["run"], F.col("lines")[last])
@@ -69,9 +70,9 @@ def _runs(docs: DataFrame, forms: DataFrame) -> DataFrame:
 
     lined = evaluate_once(docs.select("doc_id", "text", *row_key()), "lines", _canonical_lines(F.col("text")))
     starts = lined.select("*", F.posexplode("lines").alias("first", "line"))
-    starts = heads.join(starts.withColumn("head", F.left("line", F.lit(_HEAD_CHARS))), "inner")
+    starts = Lookup(heads, ["head"]).join(starts.withColumn("head", F.left("line", F.lit(_HEAD_CHARS))), "inner")
     reach = F.sequence("first", F.least(F.col("first") + F.col("most"), F.size("lines")) - 1)
-    nothing = F.struct(F.lit("").alias("run"), F.array().cast("array<struct<last: int, digest: binary>>").alias("found"))
+    nothing = F.struct(F.lit("").alias("run"), F.array().cast(_FOUND).alias("found"))
     runs = starts.select("*", F.inline(F.aggregate(reach, nothing, extend)["found"]))
     return runs.selectExpr("doc_id", *ROW_KEY, "first", "last", "digest", "last - first + 1 = size(lines) AS whole")
 

@@ -37,7 +37,8 @@ def ranked_by_hand(counts: Counter, least: int, top: int) -> list[tuple]:
     }
     scored, ranks, rows = [], Counter(), []
     for lang, words in candidates.keys() - absorbed:
-        a, parts = counts[lang, words], [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        a = counts[lang, words]
+        parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
         score, _, left, right = min((2_000_000 * a // sum(pair), k, *pair) for k, pair in enumerate(parts))
         scored.append((lang, -score, -a, " ".join(words).encode(), left, right))
     for lang, score, a, phrase, left, right in sorted(scored):
@@ -83,7 +84,7 @@ def test_counts_and_ranks_equal_brute_force(spark, counting):
 
 
 def test_a_phrase_that_no_shard_holds_twice_is_found_and_a_long_text_is_read_whole(spark):
-    rows = [(doc, text(prose(doc, 30), ["rare pair"] * (doc < 30), ["near miss"] * (doc > 30)), "x") for doc in range(60)]
+    rows = [(doc, text(prose(doc, 30), ["rare pair" if doc < 30 else "near miss"]), "x") for doc in range(59)]
     rows.append((60, "la " * 400_000, "y"))
     found = mine_collocations(documents(spark, rows, FIELDS), Counting(shard_bytes=1)).collect()
     assert sorted(found) == ranked_by_hand(counted_by_hand(rows), 30, 2000)

@@ -90,7 +90,7 @@ def test_misleading_names_cost_the_article_nothing(spark, labeller):
         for name in ("discussion", "side-effects")
     ]
     articles += [
-        f"<article><h1>The headline</h1><p>{FIRST}<section id=discussion><h2>A part</h2><p>{SECOND}<p>{THIRD}</section>",
+        f"<article>{ARTICLE.replace('<h2>', '<section id=discussion><h2>')}</section>",
         f"<article>{ARTICLE.replace('<h2>', '<h2 id=binary-search>')}",
         f"<article><header>{ARTICLE.replace('<h2>', '</header><h2>')}",
         f"<article class='post comments-open'>{ARTICLE.replace('h1', 'h2')}",

@@ -102,8 +102,7 @@ def test_the_query_equals_n_grams_counted_and_codewords_compared_one_by_one(spar
                 gram = int.from_bytes(spaced[start : start + size].ljust(size), "little")
                 counts[(gram + size) * 0x9E3779B1 % 2**32 >> 20] += 1
         logits = np.sqrt(counts / counts.sum()) @ code.weights + code.bias
-        losses = [np.average(np.logaddexp(0, -word * logits), weights=w) for word, w in zip(code.code, code.reliability)]
-        chances = np.exp(-2 * np.array(losses))
+        chances = np.exp(-2 * np.average(np.logaddexp(0, -code.code * logits), axis=1, weights=code.reliability))
         assert row.lang_pred == code.languages[chances.argmax()]
         assert row.score == pytest.approx(chances.max() / chances.sum(), rel=1e-4)
 
