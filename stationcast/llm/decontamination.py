@@ -2,29 +2,32 @@
 
 Items of about one length share a set of CGK tables. Every window of that length in a document is a query, and each
 collision is confirmed by the exact edit distance to the whole item. A benchmark whose measured size fits one index
-is looked for in a single scan. A larger one takes a scan per index, and the findings are joined back.
+is looked for in a single scan. A larger one is indexed in parts on the executors, each of which is sent only the
+passages that could hold its items, and the findings are joined back. The number of scans never grows.
 """
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationcast.llm.batches import enumerate_groups, offsets_of
+from stationcast.llm.batches import ROW_BYTES, enumerate_groups, offsets_of, text_pieces
+from stationcast.llm.benchmark_routing import passages_by_part
 from stationcast.llm.cgk import CgkTables
 from stationcast.llm.edit_distance import best_match
 from stationcast.llm.frames import ROW_KEY, map_texts, row_key, stored, whole_row
 from stationcast.llm.words import HashFilter, split_symbols, window_hashes
-from stationcast.operators import union_periods
+from stationcast.operators.lookup import Lookup
 
 _FIELDS = ("item_id", "edits", "first_word", "n_words")
 _MATCHES = f"array<struct<{', '.join(f'{name}: long' for name in _FIELDS)}>>"
+_MATCHES_TYPE = pa.list_(pa.struct([(name, pa.int64()) for name in _FIELDS]))
+_SHARE_BYTES = 128 << 20
 _LENGTH_RATIO = 1.2
 _GRAM_WORDS = (2, 3)
 _WINDOW_CELLS = 1 << 21
@@ -54,6 +57,10 @@ class Overlap:
         if not 0 <= self.edit_rate < 1:
             raise ValueError("the edit rate must be at least 0 and below 1")
 
+    def edits(self, lengths: np.ndarray) -> np.ndarray:
+        """How many edits items with these numbers of words are allowed."""
+        return np.floor(lengths * self.edit_rate + 1e-9).astype(np.int64) * (lengths >= self.exact_below)
+
 
 @dataclass(frozen=True)
 class _Sequences:
@@ -93,8 +100,7 @@ class BenchmarkIndex:
     def __init__(self, item_ids: Sequence[int | None], items: Sequence[np.ndarray], overlap: Overlap):
         self.item_ids, self.items = item_ids, _Sequences.of(items)
         self.lengths = np.diff(self.items.first)
-        self.edits = np.floor(self.lengths * overlap.edit_rate + 1e-9).astype(np.int64)
-        self.edits[self.lengths < overlap.exact_below] = 0
+        self.edits = overlap.edits(self.lengths)
         self.gram_words = (1, *_GRAM_WORDS) if self.lengths.min() == 1 else _GRAM_WORDS
         classes = np.floor(np.log(self.lengths) / math.log(_LENGTH_RATIO))
         self.classes = [np.flatnonzero(classes == value) for value in np.unique(classes)]
@@ -167,39 +173,57 @@ class BenchmarkIndex:
         """For each text, its closest passage to each item that it holds."""
         words = split_symbols(texts)
         sequences = _Sequences(words.hashes(), words.first)
-        found: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
+        found: list[dict[int | None, tuple]] = [{} for _ in range(len(texts))]
         for text, item, low, high in self._regions(sequences):
             pattern = self.items.hashes[self.items.first[item] : self.items.first[item + 1]].tolist()
-            most = found[text][item][1] - 1 if item in found[text] else self.edits[item]
+            item_id = self.item_ids[item]
+            most = min(found[text][item_id][1] - 1, self.edits[item]) if item_id in found[text] else self.edits[item]
             if match := best_match(pattern, sequences.hashes[low:high].tolist(), most):
                 edits, start, stop = match
-                found[text][item] = (self.item_ids[item], edits, low + start - words.first[text], stop - start)
-        row_type = pa.list_(pa.struct([(name, pa.int64()) for name in _FIELDS]))
-        return pa.array([list(of_text.values()) for of_text in found], row_type)
+                found[text][item_id] = (item_id, edits, low + start - words.first[text], stop - start)
+        return pa.array([list(of_text.values()) for of_text in found], _MATCHES_TYPE)
+
+
+def _search_for(items: pa.Table, overlap: Overlap) -> Callable[[pa.Array], pa.Array]:
+    """``BenchmarkIndex.matches`` of those items that have words."""
+    items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
+    words = split_symbols(items["text"].combine_chunks())
+    if not len(usable := np.flatnonzero(words.counts)):
+        return lambda texts: pa.array([[]] * len(texts), _MATCHES_TYPE)
+    sequences = np.split(words.hashes(), words.first[usable[1:]])
+    return BenchmarkIndex(items["item_id"].take(usable).to_pylist(), sequences, overlap).matches
+
+
+def _matches_in_parts(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+    """(id, version, matches) for a benchmark in parts. Each is indexed by the tasks that share its passages."""
 
+    def search(own: pa.Table, passages: pa.Table) -> pa.Table:
+        matches = _search_for(own, overlap)
+        found = [matches(piece["text"]) for piece in text_pieces(passages.to_batches())]
+        return passages.select([*ROW_KEY, "offset"]).append_column("matches", pa.chunked_array(found, _MATCHES_TYPE))
 
-def _indexes(items: DataFrame, parts: int, overlap: Overlap) -> Iterator[BenchmarkIndex]:
-    """An index of each part of the items, built only when the one before it has been used."""
-    for part in range(parts):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        table = table.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        words = split_symbols(table["text"].combine_chunks())
-        hashes, spans = words.hashes(), list(pairwise(words.first))
-        if len(usable := np.flatnonzero(words.counts)):
-            sequences = [hashes[slice(*spans[item])] for item in usable]
-            yield BenchmarkIndex(table["item_id"].take(usable).to_pylist(), sequences, overlap)
+    passages = passages_by_part(texts, items, overlap.edits)
+    shares = F.ceil(F.sum(F.octet_length("text") + ROW_BYTES) / _SHARE_BYTES).alias("shares")
+    loads, share = Lookup(passages.groupBy("part").agg(shares), ["part"]), F.xxhash64(*ROW_KEY, "offset")
+    copies = loads.join(items, "inner").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    dealt = loads.join(passages, "inner").withColumn("share", F.pmod(share, "shares"))
+    both = stored(copies).groupBy("part", "share").cogroup(dealt.groupBy("part", "share"))
+    found = both.applyInArrow(search, f"id long, version int, offset long, matches {_MATCHES}")
+    match = "min(struct(item_id, edits, offset + first_word AS first_word, n_words)) AS match"
+    closest = found.selectExpr("*", "inline(matches)").groupBy(*ROW_KEY, "item_id").agg(F.expr(match))
+    return stored(closest.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("match")).alias("matches")))
 
 
 def _rows_and_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")).distinct()
+    text = F.make_valid_utf8("text").alias("text")
+    items = benchmark.select(F.col("item_id").cast("long"), text).distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / overlap.index_bytes)
-    searches = (map_texts("text", index.matches, _MATCHES) for index in _indexes(items, parts, overlap))
     nothing = F.array().cast(_MATCHES)
     if parts <= 1:
-        return docs.select(whole_row(), F.sort_array(F.array_distinct(next(searches, nothing))).alias("matches"))
-    found = [stored(docs.select(*row_key(), F.explode(search).alias("match"))) for search in searches]
-    matches = union_periods(found or [docs.select(*row_key(), F.explode(nothing).alias("match"))])
-    by_text = matches.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("match")).alias("matches"))
+        matches = map_texts("text", _search_for(items.toArrow(), overlap), _MATCHES) if parts else nothing
+        return docs.select(whole_row(), F.sort_array(matches).alias("matches"))
+    items = stored(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))))
+    by_text = _matches_in_parts(docs.select(*row_key(), text), items, overlap)
     rows = docs.select(*row_key(), whole_row()).join(by_text, ROW_KEY, "left")
     return rows.select("row", F.coalesce("matches", nothing).alias("matches"))
 
@@ -208,8 +232,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, overlap: Overlap
     """``docs`` with ``matches``: (item_id, edits, first_word, n_words) for each item (item_id, text) that it holds.
 
     Of equally close passages the first is reported. Each row is judged by its whole text alone, however long, so
-    ids may be null and rows may repeat. Null and empty texts hold nothing; null and empty items are in nothing; a
-    repeated item counts once. A column already named ``matches`` is replaced. Either table may be empty.
+    ids may be null and rows may repeat. Null and empty texts hold nothing; items without a word are in nothing; items
+    under one id count as one. A column already named ``matches`` is replaced. Either table may be empty.
     """
     row = F.col("row").withField("matches", F.col("matches"))
     return _rows_and_matches(docs, benchmark, overlap).select(row.alias("row")).select("row.*")

@@ -51,7 +51,8 @@ def test_walks_meet_again_after_a_deletion_that_shifts_every_symbol():
     assert np.mean(original != unrelated) > 0.99
 
 
-def test_edited_items_are_found_with_the_distance_that_brute_force_gives(spark):
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(index_bytes=2500)], ids=["one index", "three indexes"])
+def test_edited_items_are_found_with_the_distance_that_brute_force_gives(spark, overlap):
     random, texts, expected = Random(0), [], set()
     for doc in range(400):
         item = ITEMS[doc % len(ITEMS)]
@@ -60,7 +61,7 @@ def test_edited_items_are_found_with_the_distance_that_brute_force_gives(spark):
         texts.append(text(words))
         if (distance := min(last_row_of_table(item, words, anywhere=True))) <= len(item) // 5:
             expected.add((doc, doc % len(ITEMS), distance))
-    rows = find_benchmark_items(documents(spark, enumerate(texts)), benchmark(spark)).collect()
+    rows = find_benchmark_items(documents(spark, enumerate(texts)), benchmark(spark), overlap).collect()
     found = {(row.doc_id, match.item_id, match.edits) for row in rows for match in row.matches}
     assert found <= expected and 250 < len(expected) < 400
     assert len(found) >= 0.99 * len(expected)
@@ -87,7 +88,8 @@ def test_odd_rows_items_and_columns_pass_unharmed(spark):
     assert find_benchmark_items(docs, items).first().matches == [(None, 0, 0, 40)]
 
 
-def test_short_items_are_found_unedited_and_unspaced_ones_by_their_characters(spark):
+@pytest.mark.parametrize("overlap", [Overlap(), Overlap(index_bytes=40)], ids=["one index", "five indexes"])
+def test_short_items_are_found_unedited_and_unspaced_ones_by_their_characters(spark, overlap):
     # Questions made up for the test.
     question, problem = "Which river runs through the old town?", "小明有十二个苹果，他给了小红三个，又买了五个，现在他一共有多少个苹果？"
     items = benchmark(spark, enumerate([question, problem, "Zugzwang", "blue moon"]))
@@ -99,10 +101,22 @@ def test_short_items_are_found_unedited_and_unspaced_ones_by_their_characters(sp
         "Once in a blue moon: zugzwang!": [(2, 0, 5, 1), (3, 0, 3, 2)],
         "A blue sky, a moon and zugzwangs. 小明有苹果": [],
     }
-    found = find_benchmark_items(documents(spark, enumerate(cases)), items).orderBy("doc_id").collect()
+    found = find_benchmark_items(documents(spark, enumerate(cases)), items, overlap).orderBy("doc_id").collect()
     assert [row.matches for row in found] == list(cases.values())
 
 
+def test_the_corpus_is_read_no_more_often_for_a_benchmark_in_many_parts(spark):
+    docs, rows_read = documents(spark, [(1, text(ITEMS[2])), (2, "clean")]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    kept = drop_contaminated(docs.mapInArrow(counted, docs.schema), benchmark(spark), Overlap(index_bytes=200))
+    assert kept.collect() == [(2, "clean")] and rows_read.value == 3 * 2
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark)).count() == 0
     assert drop_contaminated(documents(spark, [(1, "any text")]), benchmark(spark, [])).count() == 1
