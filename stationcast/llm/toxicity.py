@@ -188,8 +188,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         chosen = bounded_sample(stored(marks.join(docs, "doc_id", "semi")), training.sample_rows, ["doc_id"])
         examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         texts = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-        sample = stored(texts.select("doc_id", "toxic", map_texts("text", _term_lists, "array<int>").alias("terms")))
-        fitted = sample.coalesce(1).mapInArrow(fit_sample, "fields binary").collect()
+        sample = texts.select("doc_id", "toxic", map_texts("text", _term_lists, "array<int>").alias("terms"))
+        fitted = sample.repartition(1).mapInArrow(fit_sample, "fields binary").collect()
     return FactorizationMachine(**pickle.loads(fitted[0].fields)) if fitted else _fit([], training)
 
 
