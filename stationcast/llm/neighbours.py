@@ -3,6 +3,9 @@
 A tile multiplies the int8 codes of its two blocks. The quantisation errors bound how far each product can be off,
 so only pairs that may still be among a query's best are recomputed from the original vectors. The bounds are
 strict, and the search therefore misses nothing.
+
+Each side is copied once per block of the other, so blocks are as large as a task can comfortably hold. The originals
+travel with their codes: among many nearly equal vectors all pairs survive, and must not have to leave their tile.
 """
 
 import heapq
@@ -19,10 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.batches import enumerate_groups, list_array, run_bounds
+from stationcast.llm.frames import bound_batches, shuffle_partitions
+from stationcast.packing import pack, unpack
 
-QUERY_BLOCK_ROWS = 1024
-CANDIDATE_BLOCK_ROWS = 4096
+BLOCK_CELLS = 1 << 21
 
+# A vector's id, scale, length and error weigh about as much as this many components.
+_ROW_CELLS = 6
 _TILE_CELLS = 1 << 20
 # Sums of this many products of int8 codes are whole numbers that 32-bit floats hold exactly.
 _EXACT_DIMENSIONS = 1024
@@ -52,31 +58,39 @@ def product_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarra
     products = np.zeros((len(queries.codes), len(candidates.codes)))
     for start in range(0, queries.codes.shape[1], _EXACT_DIMENSIONS):
         part = slice(start, start + _EXACT_DIMENSIONS)
-        products += queries.codes[:, part].astype(np.float32) @ candidates.codes[:, part].astype(np.float32).T
+        products += np.matmul(queries.codes[:, part], candidates.codes[:, part].T, dtype=np.float32)
     slack = np.outer(queries.error, candidates.length) + np.outer(queries.length + queries.error, candidates.error)
     scales = np.outer(queries.scale, candidates.scale)
     return (products - slack) * scales, (products + slack) * scales
 
 
-def _unpack(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    """A block's ids and vectors, sorted by vector and id; of several vectors under one id, the smallest."""
-    ids = block.values.field("id").to_numpy()
-    vectors = block.values.field("vector").flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
+def _prepare_block(rows: pa.Table, equal_vectors: int | None) -> pa.Table:
+    """A block as one row, quantised once for all its tiles. Of several vectors under one id, the smallest counts."""
+    ids = rows["id"].to_numpy()
+    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     order = np.lexsort([ids, *vectors.T[::-1]])
     order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
-    return ids[order], vectors[order]
-
-
-def _search_tile(queries: pa.ListScalar, candidates: pa.ListScalar, k: int, skip_own: bool) -> Iterator[pa.RecordBatch]:
-    query_ids, query_vectors = _unpack(queries)
-    ids, vectors = _unpack(candidates)
-    # Ties go to the smaller id, so of equal vectors only the first k can win, and one more in a query's own place.
-    _, copy = enumerate_groups(np.diff(run_bounds(np.cumsum((vectors != np.roll(vectors, 1, axis=0)).any(axis=1)))))
-    ids, vectors = ids[copy <= k], vectors[copy <= k]
-    quantised, step = Quantised.of(vectors), max(1, _TILE_CELLS // len(ids))
-    for start in range(0, len(query_ids), step):
-        asking, asked = query_ids[start : start + step], query_vectors[start : start + step]
-        lower, upper = product_bounds(Quantised.of(asked), quantised)
+    if equal_vectors is not None:
+        changes = (vectors[order] != np.roll(vectors[order], 1, axis=0)).any(axis=1)
+        order = order[enumerate_groups(np.diff(run_bounds(np.cumsum(changes))))[1] < equal_vectors]
+    arrays = {"ids": ids[order], "vectors": vectors[order], **Quantised.of(vectors[order].astype(float))._asdict()}
+    return rows.select(["dimensions", "block"])[:1].append_column("content", [[pack(arrays)]])
+
+
+def _open_block(content: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, Quantised]:
+    ids, vectors, codes, *others = unpack(content.as_py()).values()
+    return ids, vectors.astype(float), Quantised(codes.astype(np.float32), *others)
+
+
+def _search_tile(
+    queries: pa.BinaryScalar, candidates: pa.BinaryScalar, k: int, skip_own: bool
+) -> Iterator[pa.RecordBatch]:
+    query_ids, query_vectors, quantised_queries = _open_block(queries)
+    ids, vectors, quantised = _open_block(candidates)
+    step = max(1, _TILE_CELLS // len(ids))
+    for some in (slice(start, start + step) for start in range(0, len(query_ids), step)):
+        asking, asked = query_ids[some], query_vectors[some]
+        lower, upper = product_bounds(Quantised(*(field[some] for field in quantised_queries)), quantised)
         allowed = (asking[:, None] != ids) | (not skip_own)
         kth = -min(k, len(ids))
         bar = np.partition(np.where(allowed, lower, -np.inf), kth, axis=1)[:, kth]
@@ -119,22 +133,23 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _blocks(vectors: DataFrame, name: str, rows: int) -> tuple[DataFrame, int]:
-    """One row (dimensions, <name>_block, <name>) per block of about ``rows`` vectors, and the number of blocks."""
-    count = max(1, math.ceil(vectors.count() / rows))
-    usable = vectors.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding")))
-    member = F.struct(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"))
-    keys = [F.size("embedding").alias("dimensions"), F.pmod(F.hash("vec_id"), F.lit(count)).alias(f"{name}_block")]
-    return usable.groupBy(*keys).agg(F.collect_list(member).alias(name)), count
+def _blocks(vectors: DataFrame, name: str, cells: int, least: int, equal_vectors: int | None) -> tuple[DataFrame, int]:
+    """One row (dimensions, <name>_block, <name>) per block of about ``cells`` components, and the number of blocks."""
+    count = max(least, math.ceil((vectors.agg(F.sum(F.array_size("embedding") + _ROW_CELLS)).first()[0] or 0) / cells))
+    usable = vectors.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding"))).selectExpr(
+        "size(embedding) AS dimensions",
+        f"pmod(hash(vec_id), {count}) AS block",
+        "BIGINT(vec_id) AS id",
+        "embedding AS vector",
+    )
+    blocks = usable.groupBy("dimensions", "block").applyInArrow(
+        lambda rows: _prepare_block(rows, equal_vectors), "dimensions int, block int, content binary"
+    )
+    return blocks.toDF("dimensions", f"{name}_block", name), count
 
 
 def nearest_neighbours(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    skip_own: bool = True,
-    query_block_rows: int = QUERY_BLOCK_ROWS,
-    candidate_block_rows: int = CANDIDATE_BLOCK_ROWS,
+    queries: DataFrame, candidates: DataFrame, k: int, skip_own: bool = True, block_cells: int = BLOCK_CELLS
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's ``k`` candidates with the largest inner product, or all if fewer.
 
@@ -145,11 +160,17 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    query_blocks, query_count = _blocks(queries, "queries", query_block_rows)
-    candidate_blocks, candidate_count = _blocks(candidates, "candidates", candidate_block_rows)
+    bound_batches(spark := queries.sparkSession)
+    cores = spark.sparkContext.defaultParallelism
+    query_blocks, query_count = _blocks(queries, "queries", block_cells, 1, None)
+    # Ties go to the smaller id, so of equal vectors only the first k can win, and one more in a query's own place.
+    candidate_blocks, candidate_count = _blocks(candidates, "candidates", block_cells, -(-cores // query_count), k + 1)
     left = query_blocks.withColumn("candidates_block", F.explode(F.sequence(F.lit(0), F.lit(candidate_count - 1))))
     right = candidate_blocks.withColumn("queries_block", F.explode(F.sequence(F.lit(0), F.lit(query_count - 1))))
-    tiles = left.join(right.hint("merge"), ["dimensions", "queries_block", "candidates_block"])
+    tile = ["dimensions", "queries_block", "candidates_block"]
+    # A tile is far more work than its bytes suggest, so Spark must not combine small partitions.
+    left, right = (side.repartition(shuffle_partitions(spark), *tile) for side in (left, right))
+    tiles = left.join(right.hint("merge"), tile)
     lists = tiles.select("queries", "candidates").mapInArrow(
         partial(_search_tiles, k=k, skip_own=skip_own), "query_id long, ids array<long>, scores array<double>"
     )

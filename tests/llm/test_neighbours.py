@@ -22,7 +22,7 @@ def test_recall_against_brute_force_is_complete_with_many_equal_vectors(spark):
     vectors = (random.normal(size=(900, 16)) * random.uniform(0.1, 3, (900, 1))).astype(np.float32)
     vectors[::3] = vectors[0]
     rows = documents(spark, enumerate(vectors.tolist()), FIELDS)
-    found = nearest_neighbours(rows.where("vec_id % 10 = 0"), rows, 7, query_block_rows=40, candidate_block_rows=200)
+    found = nearest_neighbours(rows.where("vec_id % 10 = 0"), rows, 7, block_cells=800)
     expected = []
     for query in range(0, 900, 10):
         scores = np.cumsum(vectors.astype(float) * vectors[query], axis=1)[:, -1]
