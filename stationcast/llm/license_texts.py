@@ -64,6 +64,22 @@ GNU_GRANT = """This {work} is free software: you can redistribute it and/or modi
 published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version."""
 
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+
+# Licences too long to spell out, from their title to the end of their terms, by what their canonical form starts
+# with, its bytes and its MD5 digest.
+DIGEST_SCHEMA = "license string, terms string, beginning string, size int, digest string"
+LONG_LICENSES = (
+    ("Apache-2.0", "permissive", "apachelice", 7428, "b7cf1d33a10821739d30e2d1d8b77436"),
+    ("CC0-1.0", "public-domain", "creativeco", 5601, "628cb3a939740cb887441ad739b56a03"),
+    ("GPL-2.0", "copyleft", "gnugeneral", 11957, "85b312ffe23dabc8ffabd2551840960a"),
+    ("GPL-3.0", "copyleft", "gnugeneral", 25685, "1d6b5e54cd82bcf1292b1aaeeaf7370c"),
+    ("LGPL-2.1", "copyleft", "gnulesserg", 19266, "ce05421b51e434d9d8f2f1847de22080"),
+    ("LGPL-3.0", "copyleft", "gnulesserg", 5854, "a8b77873d9bc4f9075d4bc82099c1ccf"),
+    ("MPL-2.0", "copyleft", "mozillapub", 11895, "74620c903d9bb30976633bcbda484732"),
+)
+
 # SPDX identifier, terms, and the names that a licence goes by.
 _NAMES = (
     ("MIT", "permissive", ("MIT License", "MIT License (MIT)")),
@@ -91,6 +107,7 @@ _BODIES = {
     "BSD-2-Clause": BSD_2_CLAUSE,
     "BSD-3-Clause": BSD_3_CLAUSE,
     "Apache-2.0": APACHE_HEADER,
+    "MPL-2.0": MPL_HEADER,
 }
 _SUBJECTS = ("", *(f"This {work} is" for work in ("work", "file", "code", "project", "software", "content")))
 _VERBS = ("licensed under", "released under", "distributed under", "available under", "licensed under the terms of")

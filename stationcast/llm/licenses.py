@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationcast.llm.frames import ROW_KEY, row_key
-from stationcast.llm.license_texts import KNOWN_SCHEMA, TERMS, known_licenses
+from stationcast.llm.frames import ROW_KEY, row_key, stored
+from stationcast.llm.license_texts import DIGEST_SCHEMA, KNOWN_SCHEMA, LONG_LICENSES, TERMS, known_licenses
 from stationcast.operators.columns import evaluate_once
 from stationcast.operators.lookup import Lookup
 from stationcast.session import small_table
@@ -32,7 +32,7 @@ _LINE_START = rf"^[^\p{{L}}\p{{N}}©]*?(?:{_COPYRIGHT}|{_LIST_MARK})"
 # Control codes, spaces and punctuation of ASCII and Latin-1 but for "&", general punctuation, and the byte-order mark.
 _SIGNS = r"[\x00-\x25\x27-\x2F\x3A-\x60\x7B-\xBF\x{2000}-\x{206F}\x{FEFF}]+"
 _HEAD_CHARS = 10
-_FOUND = "array<struct<last: int, digest: binary>>"
+_FOUND = "array<struct<last: int, digest: string>>"
 
 
 def _canonical_lines(text: Column) -> Column:
@@ -51,19 +51,23 @@ def canonical_form(text: Column) -> Column:
     return F.array_join(_canonical_lines(text), "")
 
 
-def _digest(form: Column) -> Column:
-    return F.unhex(F.md5(form)).alias("digest")
+def _known_forms(spark: SparkSession, known: DataFrame | None) -> DataFrame:
+    """The known licences as rows of ``DIGEST_SCHEMA``."""
+    texts = small_table(spark, known_licenses(), KNOWN_SCHEMA) if known is None else known
+    forms = evaluate_once(texts, "form", canonical_form(F.col("text"))).where("form != '' AND license IS NOT NULL")
+    digests = forms.selectExpr("license", "terms", f"left(form, {_HEAD_CHARS})", "octet_length(form)", "md5(form)")
+    return stored(small_table(spark, LONG_LICENSES if known is None else (), DIGEST_SCHEMA).union(digests).distinct())
 
 
 def _runs(docs: DataFrame, forms: DataFrame) -> DataFrame:
     """The digest of every run of whole lines, the entire text too, that begins and measures like a known form."""
-    beginnings = F.transform(F.sequence(F.lit(1), F.lit(_HEAD_CHARS)), lambda size: F.left("form", size))
-    heads = forms.select(F.explode(beginnings).alias("head"), F.octet_length("form").alias("size"))
+    beginnings = F.transform(F.sequence(F.lit(1), F.lit(_HEAD_CHARS)), lambda size: F.left("beginning", size))
+    heads = forms.select(F.explode(beginnings).alias("head"), "size")
     heads = heads.groupBy("head").agg(F.collect_set("size").alias("sizes"), F.max("size").alias("most"))
 
     def extend(state: Column, last: Column) -> Column:
         run = F.concat(state["run"], F.col("lines")[last])
-        more = F.array_append(state["found"], F.struct(last.alias("last"), _digest(run)))
+        more = F.array_append(state["found"], F.struct(last.alias("last"), F.md5(run).alias("digest")))
         found = F.when(F.array_contains("sizes", F.octet_length(run)), more).otherwise(state["found"])
         extended = F.struct(run.alias("run"), found.alias("found"))
         return F.when(F.octet_length(state["run"]) < F.col("most"), extended).otherwise(state)
@@ -83,15 +87,13 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     A licence counts only where an entire text equals a known one in canonical form: the whole document or any
     run of its whole lines, such as a header before code. A match inside a longer one does not count, nor does a
     mention in running text or a licence with a word changed. ``known`` has the columns of ``KNOWN_SCHEMA`` and
-    defaults to ``known_licenses()``; terms outside ``TERMS`` rank lowest.
+    defaults to ``known_licenses()`` and ``LONG_LICENSES``; terms outside ``TERMS`` rank lowest.
 
     Null and blank texts have no licence and null terms. Rows that share an id, a null one too, are one document.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    known = small_table(docs.sparkSession, known_licenses(), KNOWN_SCHEMA) if known is None else known
-    forms = known.select("license", "terms", F.explode(F.array(canonical_form(F.col("text")))).alias("form"))
-    forms = forms.where("form != '' AND license IS NOT NULL")
-    digests = Lookup(forms.select(_digest(F.col("form")), "license", "terms").distinct(), ["digest"])
+    forms = _known_forms(docs.sparkSession, known)
+    digests = Lookup(forms.select("digest", "license", "terms"), ["digest"])
     so_far = Window.partitionBy(*ROW_KEY).orderBy("first")
     extent = F.struct("last", -F.col("first"))
     matches = digests.join(_runs(docs, forms), "inner").distinct().withColumn("widest", F.max(extent).over(so_far))

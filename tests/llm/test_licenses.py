@@ -1,6 +1,8 @@
 import re
 import textwrap
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from stationcast.llm import queries
@@ -10,6 +12,7 @@ from tests.llm.corpora import documents, prose, text, with_clashing_columns
 
 # The copyright holders are made up for the tests.
 NOTHING = ([], None, False)
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def scanned(spark, texts, known=None):
@@ -66,6 +69,15 @@ def test_the_query_equals_a_loop_over_all_runs_of_lines(spark, data_dir):
         assert row.licenses == sorted({known[run] for run in runs if run in known})
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.exists(), reason="this system keeps no copies of the long licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "", "CC0-1.0": "", "GPL-3": ".0", "LGPL-3": ".0", "MPL-2.0": ""}
+    texts = [textwrap.indent((SYSTEM_LICENSES / name).read_text().upper(), "# ") for name in files]
+    found = scanned(spark, [*texts, texts[2].replace("COPYLEFT", "PERMISSIVE")])
+    assert all(name + suffix in licenses for (name, suffix), (licenses, *_) in zip(files.items(), found))
+    assert "GPL-3.0" not in found[-1][0]
+
+
 def test_no_two_known_licences_share_a_canonical_form(spark):
     forms = documents(spark, known_licenses(), KNOWN_SCHEMA).select(canonical_form(F.col("text")), "license").collect()
     assert len(set(forms)) == len({form for form, _ in forms})
