@@ -15,6 +15,7 @@ Streaming every document past every shard would cost the square of the corpus, s
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,6 @@ from stationcast.llm.batches import enumerate_groups, offsets_of, run_bounds, te
 from stationcast.llm.fm_index import FMIndex
 from stationcast.llm.frames import ROW_KEY, bound_batches, row_key, shuffle_partitions, stored, stored_result, whole_row
 from stationcast.llm.words import mix, split_words, window_hashes
-from stationcast.operators import keep_latest
 
 WINDOW_WORDS = 35
 SHARD_WORDS = 250_000
@@ -33,7 +33,7 @@ CROWDED_ANCHOR = 128
 
 _SEGMENT = ["anchor", "content"]
 _SEGMENTS = "anchor long, content long, id long, version int, start long, length long, periodic boolean"
-_PASSAGES = "segment_id long, anchor long, crowded boolean, is_first boolean, text string"
+_PASSAGES = "segment_id long, anchor long, crowded boolean, paired boolean, is_first boolean, text string"
 _CLEANED = "text string, n_words long, n_removed long"
 
 
@@ -83,7 +83,13 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], window: int, anchor: int) -
 
 
 def _copy_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in text_pieces(batches):
+    """The copies of a repeated row come in a run and all want the same passages, so only the first is read."""
+    keys = [None]
+    for rows in text_pieces(batches):
+        keys = [keys[-1], *zip(*rows.select(ROW_KEY).to_pydict().values(), strict=True)]
+        piece = rows.filter([key != before for before, key in pairwise(keys)])
+        if not len(piece):
+            continue
         words = split_words(piece["text"])
         wanted = pa.RecordBatch.from_struct_array(piece["wanted"].flatten())
         first_word = words.first[piece["wanted"].value_parent_indices().to_numpy()] + wanted["start"].to_numpy()
@@ -134,12 +140,11 @@ def _distinct_segments(occurrences: DataFrame, crowded_anchor: int) -> DataFrame
 
 
 def _passages(texts: DataFrame, segments: DataFrame) -> DataFrame:
-    """The words at all places of the segments. Of a repeated row, one copy is read for all of its places."""
-    places = segments.select("*", F.posexplode("places")).selectExpr("*", "pos = 0 AS is_first", "col.*")
-    request = F.struct("segment_id", "anchor", "crowded", "is_first", "start", "length")
-    requests = places.groupBy(*ROW_KEY).agg(F.collect_list(request).alias("wanted"))
-    asked = keep_latest(texts, ROW_KEY, ["version"]).join(requests, ROW_KEY)
-    return stored(asked.select("text", "wanted").mapInArrow(_copy_passages, _PASSAGES))
+    """The words at all places of the segments."""
+    places = segments.selectExpr("*", "size(places) > 1 AS paired", "posexplode(places) AS (number, place)")
+    request = F.expr("struct(segment_id, anchor, crowded, paired, number = 0 AS is_first, start, length)")
+    requests = places.select("*", "place.*").groupBy(*ROW_KEY).agg(F.collect_list(request).alias("wanted"))
+    return stored(texts.join(requests, ROW_KEY).mapInArrow(_copy_passages, _PASSAGES))
 
 
 def _repeats(texts: DataFrame, window: int, anchor: int, shard_words: int, crowded_anchor: int) -> DataFrame:
@@ -153,16 +158,19 @@ def _repeats(texts: DataFrame, window: int, anchor: int, shard_words: int, crowd
     total_words, any_crowded = segments.agg(F.sum(n_words), F.max("crowded")).first()
     refine = bool(any_crowded) and anchor < window
     shards = max(math.ceil((total_words or 0) / shard_words), shuffle_partitions(spark))
+    # A crowded segment meets its own second occurrence in any shard, and all other segments window by window.
+    rerouted = F.col("crowded") & F.lit(refine)
+    shard = F.pmod(F.xxhash64(F.when(rerouted, F.col("segment_id")).otherwise(F.col("anchor"))), F.lit(shards))
     matches = (
-        (passages.where(~F.col("crowded")) if refine else passages)
-        .select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "segment_id", "is_first", "text")
+        passages.where(~rerouted | F.col("paired"))
+        .select(shard.alias("shard"), "segment_id", "is_first", "text")
         .groupBy("shard")
         .applyInArrow(lambda shard: _search_shard(shard, window), "segment_id long, begin long, end long")
     )
     if refine:
-        crowded = passages.where("crowded").selectExpr("segment_id AS id", "INT(is_first) AS version", "text")
+        crowded = passages.where("crowded AND is_first").selectExpr("segment_id AS id", "0 AS version", "text")
         refined = stored_result(spark, lambda: _repeats(crowded, window, window, shard_words, crowded_anchor))
-        matches = matches.union(refined.where("version = 1").select("id", "begin", "end"))
+        matches = matches.union(refined.select("id", "begin", "end"))
 
     by_segment = stored(matches.join(segments, "segment_id").select(*_SEGMENT, "begin", "end"))
     return occurrences.join(by_segment, _SEGMENT).selectExpr(*ROW_KEY, "start + begin AS begin", "start + end AS end")
