@@ -9,7 +9,8 @@ Streaming every document past every shard would cost the square of the corpus, s
 3. The anchor names the shard. Each shard indexes its segments' words, streams them through the index, and reports
    the intervals where matching statistics reach the window length.
 4. An anchor with very many different segments, as in a common line, would crowd its shard. Its segments go
-   through the same steps again with the whole window as the anchor, which leaves one segment per anchor.
+   through the same steps again with anchors of twice the length. At the latest when the anchor is the whole window,
+   that leaves one segment per anchor.
 """
 
 import math
@@ -158,7 +159,7 @@ def _repeats(texts: DataFrame, window: int, anchor: int, shard_words: int, crowd
     total_words, any_crowded = segments.agg(F.sum(n_words), F.max("crowded")).first()
     refine = bool(any_crowded) and anchor < window
     shards = max(math.ceil((total_words or 0) / shard_words), shuffle_partitions(spark))
-    # A crowded segment meets its own second occurrence in any shard, and all other segments window by window.
+    # A crowded segment meets its own second occurrence in any shard, and all other segments by longer anchors.
     rerouted = F.col("crowded") & F.lit(refine)
     shard = F.pmod(F.xxhash64(F.when(rerouted, F.col("segment_id")).otherwise(F.col("anchor"))), F.lit(shards))
     matches = (
@@ -169,7 +170,8 @@ def _repeats(texts: DataFrame, window: int, anchor: int, shard_words: int, crowd
     )
     if refine:
         crowded = passages.where("crowded AND is_first").selectExpr("segment_id AS id", "0 AS version", "text")
-        refined = stored_result(spark, lambda: _repeats(crowded, window, window, shard_words, crowded_anchor))
+        longer = min(2 * anchor, window)
+        refined = stored_result(spark, lambda: _repeats(crowded, window, longer, shard_words, crowded_anchor))
         matches = matches.union(refined.select("id", "begin", "end"))
 
     by_segment = stored(matches.join(segments, "segment_id").select(*_SEGMENT, "begin", "end"))
