@@ -146,7 +146,7 @@ def resume_humidity_training(
     learner, folder = GradientLearner(HUMIDITY, epochs, start=start), saved.new_folder(spark, output, model_dir)
     dataset = plan.dataset
     fitted = models.fit_forecaster(dataset, learner, folder / "training")
-    models.save_forecaster(folder, f"{model_name}_resumed", "readings", fitted.model, dataset.scaler)
+    models.save_forecaster(folder, f"{model_name}_resumed", "readings", fitted.model, dataset.scaler, fitted.optimizer)
     rows = [
         (epoch, fitted.train_windows, fitted.val_windows, *fitted.start, *losses)
         for epoch, losses in enumerate(fitted.history)

@@ -24,6 +24,8 @@ _PLANS = {"export": ExportPlan, "readings": ReadingsPlan}
 def _continuation(
     spark: SparkSession, model_dir: str, network: str, epochs: int, weights_only: bool
 ) -> tuple[GradientLearner, Scaler]:
+    if network not in _PLANS:
+        raise ValueError(f"the model in {model_dir} is for the network {network!r}, not one of {list(_PLANS)}")
     model, scaler = saved.load_for(spark, model_dir, _PLANS[network])
     optimizer = models.load_optimizer(spark, model_dir)
     return GradientLearner.continuing(model, optimizer.forgotten() if weights_only else optimizer, epochs), scaler
@@ -68,6 +70,9 @@ def continue_saved_training(
     network = models.saved_record(spark, model_dir)["network"]
     learner, scaler = _continuation(spark, model_dir, network, epochs, weights_only)
     dataset = _PLANS[network](spark, source, scaler=scaler).dataset
+    stations = dataset.series.where("pos = 0").select("station")
+    if stations.join(scaler.table(), "station", "semi").isEmpty() and not stations.isEmpty():
+        raise ValueError(f"the scaler in {model_dir} knows none of the stations of these data")
     _train_and_save(dataset, network, {folder: learner}, folder / "training")
     return (folder / "losses").read()
 

@@ -62,7 +62,7 @@ def retrain_saved_forecaster(
     dataset = ExportPlan(spark, _current_hourly(spark, source, deliveries, folder).read(), scaler=scaler).dataset
     learner = models.GradientLearner(start.spec, epochs, level=start.level, start=start)
     fitted = models.fit_forecaster(dataset, learner, folder / "training")
-    models.save_forecaster(folder, "retrained", "export", fitted.model, scaler)
+    models.save_forecaster(folder, "retrained", "export", fitted.model, scaler, fitted.optimizer)
     (folder / "losses").write(models.loss_history(spark, fitted))
 
     key = ["station", "window_id", "step", "target"]

@@ -272,6 +272,9 @@ def test_a_stop_costs_nothing_with_the_optimizers_state(spark, source, folder, t
         resuming.continue_saved_training(spark, source, half_trained, half_trained)
     with pytest.raises(FileNotFoundError, match="no completely saved"):
         resuming.continue_saved_training(spark, source, model_dir=(folder / "absent").path)
+    strangers = write_table(tmp_path / "strangers", "station_readings", as_readings(weather("new", 20, seed=0)))
+    with pytest.raises(ValueError, match="knows none of the stations"):
+        resuming.continue_saved_training(spark, strangers, model_dir=half_trained)
     models.save_forecaster(folder / "bare", "bare", "readings", *models.load_forecaster(spark, half_trained))
     with pytest.raises(ValueError, match="without an optimizer's state"):
         resuming.continue_saved_training(spark, source, model_dir=(folder / "bare").path)
