@@ -174,7 +174,9 @@ def _repeats(texts: DataFrame, window: int, anchor: int, shard_words: int, crowd
         refined = stored_result(spark, lambda: _repeats(crowded, window, longer, shard_words, crowded_anchor))
         matches = matches.union(refined.select("id", "begin", "end"))
 
-    by_segment = stored(matches.join(segments, "segment_id").select(*_SEGMENT, "begin", "end"))
+    # A segment is shorter than two windows, so all its matches overlap and make one interval.
+    merged = matches.groupBy("segment_id").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    by_segment = stored(merged.join(segments, "segment_id").select(*_SEGMENT, "begin", "end"))
     return occurrences.join(by_segment, _SEGMENT).selectExpr(*ROW_KEY, "start + begin AS begin", "start + end AS end")
 
 
