@@ -21,6 +21,10 @@ LISTED_KEYS = 64
 _PLAIN = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.expr(f"pmod(hash(`{key}`), {buckets:d})")
+
+
 class Lookup:
     """A table with one row per key, or a single row without keys, computed once and measured."""
 
@@ -31,6 +35,7 @@ class Lookup:
         self.keys = list(keys)
         self.table = folder.write(table, **_PLAIN)
         self.is_small = not self.keys or folder.size_in_bytes() <= limit
+        self._buckets: dict[int, list[int]] = {}
 
     def by(self, keys: Sequence[str]) -> Lookup:
         """The same table under its first few keys, for a semi join."""
@@ -47,6 +52,13 @@ class Lookup:
     def _leading_values(self) -> list:
         return [row[0] for row in self.table.select(self.keys[0]).distinct().head(LISTED_KEYS + 1)]
 
+    def buckets(self, count: int) -> list[int]:
+        """Those of ``count`` buckets that hold a value of the first key, however many values there are."""
+        if count not in self._buckets:
+            found = self.table.select(bucket_of(self.keys[0], count)).distinct().collect()
+            self._buckets[count] = sorted(row[0] for row in found)
+        return self._buckets[count]
+
     def restrict(self, df: DataFrame) -> DataFrame:
         """The rows that have one of the keys. If the first key has few values, they are also named to the scan."""
         if len(self._leading_values) <= LISTED_KEYS:

@@ -4,24 +4,32 @@ A change is a numbered version. It writes its own rows as one more layer on each
 fall in, then a small manifest that lists every period's layers. Until the manifest exists the
 version does not: readers never see half a change, and after a stop it is simply made again.
 Readers reduce the layers of a period to one. Layers are folded together for good once the newer
-ones outweigh an older one, so a row is rewritten a logarithmic number of times. Files are sorted
-by station, so a read of few stations skips the row groups and pages of all others.
+ones outweigh an older one, so a row is rewritten a logarithmic number of times.
+
+A layer has a folder for each bucket of stations, and its files are sorted by station. A read of
+some stations opens only the files of their buckets, and in those skips the row groups of others.
+Every version notes its own number of buckets, so that number can rise as a network grows.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationcast.networks import STATION
-from stationcast.operators.lookup import Lookup
+from stationcast.operators.lookup import Lookup, bucket_of
+from stationcast.operators.reshape import union_periods
 from stationcast.storage import Folder
 
 FOLDED_LAYERS = 4
+BUCKETS_SETTING = "spark.stationcast.stationBuckets"
+PARTITIONS_PER_BUCKET = 16
+BUCKET = "station_bucket"
 _SINGLE_PERIOD = "period"
 
 # A layer is its version and its size in bytes; a period's layers are listed oldest first.
@@ -35,6 +43,20 @@ def _due_for_folding(layers: Sequence[Sequence[int]]) -> Sequence[Sequence[int]]
     return []
 
 
+def station_buckets(spark: SparkSession) -> int:
+    """How many buckets a new layer gets: as set, or else in step with the shuffle partitions, as the data are."""
+    by_default = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET)
+    buckets = int(spark.conf.get(BUCKETS_SETTING, str(by_default)))
+    if buckets < 1:
+        raise ValueError(f"{BUCKETS_SETTING} must be at least 1, not {buckets}")
+    return buckets
+
+
+def _buckets_in(manifest: dict, version: int) -> int:
+    """A version with one bucket is not listed, and keeps its files directly in the folders of its periods."""
+    return manifest.get("buckets", {}).get(str(version), 1)
+
+
 class MaintainedTable:
     """A table with one folder per value of ``period``, a date or integer column; a small table needs none.
 
@@ -62,11 +84,21 @@ class MaintainedTable:
     def _path(self, version: int, period: str) -> str:
         return f"{self.folder.path}/version={version}/{self.period}={period}"
 
-    def _scan(self, manifest: dict, layers: Layers) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        paths = [self._path(version, period) for period in layers for version, _ in layers[period]]
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names)
+    def _scan(self, manifest: dict, layers: Layers, among: Lookup | None = None) -> DataFrame:
+        schema, paths = StructType.fromJson(manifest["schema"]), defaultdict(list)
+        for period, own in layers.items():
+            for version, _ in own:
+                paths[_buckets_in(manifest, version)].append(self._path(version, period))
+
+        def scan(buckets: int) -> DataFrame:
+            reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+            rows = reader.parquet(*paths[buckets])
+            if buckets > 1 and among is not None and among.keys[0] == "station":
+                rows = rows.where(F.col(BUCKET).isin(among.buckets(buckets)))
+            return rows.select(*schema.names)
+
+        rows = union_periods([scan(buckets) for buckets in sorted(paths) or [1]])
+        return rows if among is None else among.restrict(rows)
 
     def written_periods(self, version: int) -> list[str]:
         """The periods that a version touched."""
@@ -91,13 +123,8 @@ class MaintainedTable:
         manifest = self._manifest(version)
         wanted = {period: own for period, own in manifest["layers"].items() if periods is None or period in periods}
         layered = {period: own for period, own in wanted.items() if len(own) > 1}
-
-        def scan(layers: Layers) -> DataFrame:
-            rows = self._scan(manifest, layers)
-            return rows if among is None else among.restrict(rows)
-
-        plain = scan({period: own for period, own in wanted.items() if period not in layered})
-        return plain.unionByName(self._reduce(scan(layered))) if layered else plain
+        plain = self._scan(manifest, {period: own for period, own in wanted.items() if period not in layered}, among)
+        return plain.unionByName(self._reduce(self._scan(manifest, layered, among))) if layered else plain
 
     def merge(self, version: int, changes: DataFrame) -> None:
         """Make ``version``, unless it exists, from the one before it and ``changes``."""
@@ -110,13 +137,21 @@ class MaintainedTable:
         rows = self._reduce(changes.unionByName(self._scan(before, folded)) if any(folded.values()) else changes)
         placed = rows if self.period in rows.columns else rows.withColumn(self.period, F.lit(0))
         written = self.folder / f"version={version}"
-        order = [self.period, *(key for key in STATION if key in rows.columns)]
-        written.put_table(placed.hint("rebalance", self.period).sortWithinPartitions(*order), [self.period])
+        station = [key for key in STATION if key in rows.columns]
+        buckets, folders = station_buckets(self.folder.spark) if station else 1, [self.period]
+        if buckets > 1:
+            placed, folders = placed.withColumn(BUCKET, bucket_of("station", buckets)), [self.period, BUCKET]
+        written.put_table(placed.hint("rebalance", *folders).sortWithinPartitions(*folders, *station), folders)
 
         layers = {period: own[: len(own) - len(folded[period])] for period, own in before["layers"].items()}
         for name, size in written.sizes().items():
             layers.setdefault(name.partition("=")[2], []).append([version, size])
-        manifest = {"schema": before.get("schema", rows.schema.jsonValue()), "layers": layers}
+        counts = {at: _buckets_in(before, at) for own in layers.values() for at, _ in own} | {version: buckets}
+        manifest = {
+            "schema": before.get("schema", rows.schema.jsonValue()),
+            "layers": layers,
+            "buckets": {at: count for at, count in counts.items() if count > 1},
+        }
         self._manifests.put(f"{version}.json", json.dumps(manifest).encode())
 
     def superseded(self) -> list[str]:

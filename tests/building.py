@@ -104,3 +104,11 @@ def plain_windows(values: np.ndarray, labels: np.ndarray, history: int, horizon:
     x = [values[start : start + history] for start in starts]
     y = [labels[start + history : start + history + horizon] for start in starts]
     return np.array(x), np.array(y)
+
+
+def spoil_other_buckets(root: Path, kept: int) -> int:
+    """Overwrite the files of all station buckets but one with made-up junk, so that opening any of them fails."""
+    others = [file for file in root.rglob("station_bucket=*/*.parquet") if file.parent.name != f"station_bucket={kept}"]
+    for file in others:
+        file.write_bytes(b"not a Parquet file")
+    return len(others)

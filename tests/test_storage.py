@@ -1,11 +1,14 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from stationcast.operators.lookup import LISTED_KEYS, Lookup, bucket_of
 from stationcast.operators.reshape import add_totals
 from stationcast.session import small_table
-from stationcast.sources.maintained import MaintainedTable
+from stationcast.sources.maintained import BUCKET, BUCKETS_SETTING, MaintainedTable, station_buckets
 from stationcast.storage import CHECKPOINT_SETTING, scratch, short_lived_scratch
+from tests.building import spoil_other_buckets
 
 
 def session_like(spark, master: str, configured: str | None) -> SimpleNamespace:
@@ -87,3 +90,42 @@ def test_readers_skip_a_version_that_is_still_being_written(spark, folder):
         table.merge(version, spark.range(2))
     (folder / "version=3" / "period=0").write(spark.range(2))
     assert table.read().count() == 6 and table.read().columns == ["id"]
+
+
+def counts_by_station(folder) -> MaintainedTable:
+    return MaintainedTable(folder, "year", lambda rows: add_totals(rows, ["station", "year"]))
+
+
+def one_count_each(spark, stations: int):
+    return spark.range(stations).selectExpr("concat('s', id) AS station", "2020 AS year", "1L AS n")
+
+
+def test_a_read_of_many_stations_opens_only_their_buckets(spark, folder, setting):
+    setting(BUCKETS_SETTING, "8")
+    table, rows = counts_by_station(folder), one_count_each(spark, 2_000)
+    table.merge(0, rows)
+    table.merge(1, rows)
+    wanted = rows.where(bucket_of("station", 8) == 3).select("station")
+    assert wanted.count() > LISTED_KEYS and spoil_other_buckets(Path(folder.path), 3) == 14
+    assert sorted(table.read(among=Lookup(wanted)).collect()) == sorted((name, 2020, 2) for (name,) in wanted.collect())
+
+
+def test_the_number_of_buckets_can_change_from_version_to_version(spark, folder, setting):
+    table, rows = counts_by_station(folder), one_count_each(spark, 30)
+    among = Lookup(rows.where("station IN ('s4', 's17')").select("station"))
+    for version, buckets in enumerate([1, 4, 4, 7, 2, 1]):
+        setting(BUCKETS_SETTING, str(buckets))
+        table.merge(version, rows)
+        assert sorted(table.read(among=among).collect()) == [("s17", 2020, version + 1), ("s4", 2020, version + 1)]
+    assert (folder / "version=4" / "year=2020").names() == [f"{BUCKET}=0", f"{BUCKET}=1"]
+    assert table.read().groupBy("n").count().collect() == [(6, 30)]
+    assert table.read(among=Lookup(rows.select("station").limit(0))).count() == 0
+
+
+def test_buckets_follow_the_shuffle_partitions_unless_they_are_set():
+    def buckets(partitions: int, **settings: str) -> int:
+        return station_buckets(SimpleNamespace(conf={"spark.sql.shuffle.partitions": str(partitions), **settings}))
+
+    assert [buckets(8), buckets(200), buckets(4_096), buckets(4_096, **{BUCKETS_SETTING: "5"})] == [1, 12, 256, 5]
+    with pytest.raises(ValueError, match="at least 1"):
+        buckets(8, **{BUCKETS_SETTING: "0"})

@@ -9,15 +9,16 @@ from pyspark.errors import StreamingQueryException
 from stationcast import operators as op
 from stationcast.jobs import streams
 from stationcast.models import LinearForecaster
+from stationcast.operators.lookup import Lookup
 from stationcast.operators.ordering import MONTH, with_month
 from stationcast.session import small_table
-from stationcast.sources.maintained import MaintainedTable
+from stationcast.sources.maintained import BUCKETS_SETTING, MaintainedTable
 from stationcast.sources.replay import replay_table
 from stationcast.sources.tables import SCHEMAS
 from stationcast.streaming import follow
 from stationcast.streaming.export import CleanedView, ForecastErrorView, HourlyView, LatestForecastView
 from stationcast.streaming.readings import StatisticsView, WideSeriesView, running_statistics
-from tests.building import as_readings, export_line, hour, weather, write_table
+from tests.building import as_readings, export_line, hour, spoil_other_buckets, weather, write_table
 from tests.comparing import assert_same_rows, expected_rows
 
 
@@ -65,6 +66,21 @@ def test_one_late_line_among_many_stations_reads_one_station_and_writes_only_wha
     assert "EqualTo(station,s7)" in capsys.readouterr().out
 
 
+def test_a_late_line_opens_one_bucket_of_rows_and_month_summaries(spark, folder, tmp_path, setting):
+    setting(BUCKETS_SETTING, "8")
+    history = [
+        export_line(100 * station + at, f"s{station}", hour(at), rain="-" if at in (1, 2) else "1")
+        for station in range(100)
+        for at in range(4)
+    ]
+    view, late = CleanedView(folder), lines(spark, [export_line(10**6, "s7", hour(3), rain="4")])
+    view.update(lines(spark, history), 0)
+    station = Lookup(late.select("station"))
+    assert spoil_other_buckets(tmp_path, *station.buckets(8)) == 3 * 7
+    view.update(late, 1)
+    assert [row.rain for row in view.table.read(among=station).orderBy("ts").collect()] == [1, 2, 3, 4]
+
+
 @pytest.mark.parametrize("first_files", [1, 2, 3])
 def test_files_added_between_runs_are_taken_up_once(spark, folder, tmp_path, first_files):
     rows, table = as_readings(weather("a", 6, seed=1)) * 2, tmp_path / "in" / "station_readings.parquet"
