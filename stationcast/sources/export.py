@@ -7,7 +7,7 @@ from stationcast.functions.text import all_plain, unreadable_number
 from stationcast.networks import EXPORT_MEASURES, EXPORT_MISSING
 from stationcast.operators.columns import cast_measures, evaluate_once, keep_latest, sentinel_to_null
 from stationcast.sources.files import WIDE, read_text_lines
-from stationcast.sources.tables import find_table, read_table
+from stationcast.sources.tables import find_table, read_table, spread_over_cores
 
 
 class RejectedLinesError(ValueError):
@@ -23,9 +23,8 @@ def read_export(spark: SparkSession, source: str) -> DataFrame:
     """The export's lines as text, from the ``station_export`` table or else from files."""
     if not find_table(spark, source, "station_export"):
         return read_wide_csv(spark, source)
-    lines, cores = read_table(spark, source, "station_export"), spark.sparkContext.defaultParallelism
-    # Checking a line costs far more than moving it, so a table too small to split is dealt out first.
-    return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() <= cores // 4 else lines
+    # Checking and sorting a line costs far more than moving it.
+    return spread_over_cores(read_table(spark, source, "station_export"), "line_id")
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:

@@ -44,3 +44,14 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         if missing := [col for col in table.columns if col not in present]:
             raise ValueError(f"{path} is not a {name} table: it lacks {missing}")
     return table
+
+
+def spread_over_cores(table: DataFrame, by: str) -> DataFrame:
+    """Deal out the rows of a table whose scan would leave most cores idle; any other table stays as it is.
+
+    The number of splits alone does not tell: Parquet is cut only between row groups, so most splits of a small file
+    are empty.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_narrow = table.rdd.getNumPartitions() <= cores and len(table.inputFiles()) <= cores // 4
+    return table.repartition(cores, by) if is_narrow else table
