@@ -4,13 +4,15 @@ A tile multiplies the int8 codes of its two blocks. The quantisation errors boun
 so only pairs that may still be among a query's best are recomputed from the original vectors. The bounds are
 strict, and the search therefore misses nothing.
 
-Each side is copied once per block of the other, so blocks are as large as a task can comfortably hold. The originals
-travel with their codes: among many nearly equal vectors all pairs survive, and must not have to leave their tile.
+Each side is copied once per block of the other, so only codes go to the tiles, and only a few bounds per query come
+back. Together these give each query a bar that its best are sure to reach. The query's original then visits just the
+blocks in which something may reach that bar, about ``k`` of them however many there are. Surviving pairs are picked
+and scored there and never shuffled, since among many nearly equal vectors all pairs survive.
 """
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -22,8 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.llm.batches import enumerate_groups, list_array, run_bounds
-from stationcast.llm.frames import bound_batches, shuffle_partitions
+from stationcast.llm.frames import bound_batches, shuffle_partitions, stored
+from stationcast.operators.lookup import Lookup
 from stationcast.packing import pack, unpack
+from stationcast.storage import LARGE_ROWS, scratch
 
 BLOCK_CELLS = 1 << 21
 
@@ -32,6 +36,7 @@ _ROW_CELLS = 6
 _TILE_CELLS = 1 << 20
 # Sums of this many products of int8 codes are whole numbers that 32-bit floats hold exactly.
 _EXACT_DIMENSIONS = 1024
+_BLOCK = ["dimensions", "block"]
 
 
 class Quantised(NamedTuple):
@@ -64,56 +69,84 @@ def product_bounds(queries: Quantised, candidates: Quantised) -> tuple[np.ndarra
     return (products - slack) * scales, (products + slack) * scales
 
 
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def _prepare_block(rows: pa.Table, equal_vectors: int | None) -> pa.Table:
     """A block as one row, quantised once for all its tiles. Of several vectors under one id, the smallest counts."""
-    ids = rows["id"].to_numpy()
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"])
     order = np.lexsort([ids, *vectors.T[::-1]])
     order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
     if equal_vectors is not None:
         changes = (vectors[order] != np.roll(vectors[order], 1, axis=0)).any(axis=1)
         order = order[enumerate_groups(np.diff(run_bounds(np.cumsum(changes))))[1] < equal_vectors]
-    arrays = {"ids": ids[order], "vectors": vectors[order], **Quantised.of(vectors[order].astype(float))._asdict()}
-    return rows.select(["dimensions", "block"])[:1].append_column("content", [[pack(arrays)]])
+    ids, vectors = ids[order], vectors[order]
+    codes = pack({"ids": ids, **Quantised.of(vectors.astype(float))._asdict()})
+    originals = pack({"vectors": vectors})
+    return rows.select(_BLOCK)[:1].append_column("codes", [[codes]]).append_column("originals", [[originals]])
+
+
+def _open_codes(codes: pa.BinaryScalar) -> tuple[np.ndarray, Quantised]:
+    ids, whole_numbers, *others = unpack(codes.as_py()).values()
+    return ids, Quantised(whole_numbers.astype(np.float32), *others)
 
 
-def _open_block(content: pa.BinaryScalar) -> tuple[np.ndarray, np.ndarray, Quantised]:
-    ids, vectors, codes, *others = unpack(content.as_py()).values()
-    return ids, vectors.astype(float), Quantised(codes.astype(np.float32), *others)
+def _open_originals(originals: pa.BinaryScalar) -> np.ndarray:
+    return unpack(originals.as_py())["vectors"].astype(float)
 
 
-def _search_tile(
-    queries: pa.BinaryScalar, candidates: pa.BinaryScalar, k: int, skip_own: bool
-) -> Iterator[pa.RecordBatch]:
-    query_ids, query_vectors, quantised_queries = _open_block(queries)
-    ids, vectors, quantised = _open_block(candidates)
+def _strips(
+    queries: tuple[np.ndarray, Quantised], candidates: tuple[np.ndarray, Quantised], skip_own: bool
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """A tile, a few queries at a time: those queries, which pairs count, and the pairs' lower and upper bounds."""
+    (query_ids, quantised_queries), (ids, quantised) = queries, candidates
     step = max(1, _TILE_CELLS // len(ids))
     for some in (slice(start, start + step) for start in range(0, len(query_ids), step)):
-        asking, asked = query_ids[some], query_vectors[some]
         lower, upper = product_bounds(Quantised(*(field[some] for field in quantised_queries)), quantised)
-        allowed = (asking[:, None] != ids) | (not skip_own)
-        kth = -min(k, len(ids))
-        bar = np.partition(np.where(allowed, lower, -np.inf), kth, axis=1)[:, kth]
-        rows, columns = np.nonzero(allowed & ~(upper < bar[:, None]))
-        # Summing in one fixed order gives equal vectors equal scores, whichever tile they are in.
+        allowed = (query_ids[some, None] != ids) | (not skip_own)
+        lower[~(allowed & np.isfinite(lower))] = -np.inf
+        yield some, allowed, lower, upper
+
+
+def _bound_tiles(batches: Iterator[pa.RecordBatch], reported: int, skip_own: bool) -> Iterator[pa.RecordBatch]:
+    """Per tile and query: the ``reported`` highest lower bounds, and the highest upper bound."""
+    for batch in batches:
+        for at in range(len(batch)):
+            queries, candidates = _open_codes(batch["queries"][at]), _open_codes(batch["codes"][at])
+            count = min(reported, len(candidates[0]))
+            for some, allowed, lower, upper in _strips(queries, candidates, skip_own):
+                highest = np.partition(lower, -count, axis=1)[:, -count:]
+                found = {
+                    "query_id": queries[0][some],
+                    "lowers": list_array(highest.ravel(), np.arange(len(highest) + 1) * count),
+                    "upper": upper.max(axis=1, where=allowed, initial=-np.inf),
+                }
+                yield pa.record_batch({key: pa.repeat(batch[key][at], len(highest)) for key in _BLOCK} | found)
+
+
+def _score_visitors(visitors: pa.Table, block: pa.Table, k: int, skip_own: bool) -> pa.Table:
+    """Each visiting query's best in one block, nearest first, among the pairs that may reach its bar."""
+    query_ids, bars = visitors["query_id"].to_numpy(), visitors["bar"].to_numpy()
+    query_vectors, vectors = _matrix(visitors["vector"]).astype(float), _open_originals(block["originals"][0])
+    ids, _ = candidates = _open_codes(block["codes"][0])
+    results = []
+    for some, allowed, _, upper in _strips((query_ids, Quantised.of(query_vectors)), candidates, skip_own):
+        rows, columns = np.nonzero(allowed & ~(upper < bars[some, None]))
+        # Summing in one fixed order gives equal vectors equal scores, whichever block they are in.
         scores = np.zeros(len(rows))
-        for of_queries, of_candidates in zip(asked.T, vectors.T, strict=True):
+        for of_queries, of_candidates in zip(query_vectors[some].T, vectors.T, strict=True):
             scores += of_queries[rows] * of_candidates[columns]
         order = np.lexsort([ids[columns], -scores, rows])
         best = order[enumerate_groups(np.diff(run_bounds(rows)))[1] < k]
         bounds = run_bounds(rows[best])
         lists = {"ids": list_array(ids[columns[best]], bounds), "scores": list_array(scores[best], bounds)}
-        yield pa.record_batch({"query_id": asking[rows[best][bounds[:-1]]]} | lists)
-
-
-def _search_tiles(batches: Iterator[pa.RecordBatch], k: int, skip_own: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for queries, candidates in zip(batch["queries"], batch["candidates"], strict=True):
-            yield from _search_tile(queries, candidates, k, skip_own)
+        results.append(pa.record_batch({"query_id": query_ids[some][rows[best][bounds[:-1]]]} | lists))
+    return pa.Table.from_batches(results)
 
 
 def _merge_lists(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """From the tiles' lists, sorted by query: each query's best, kept in a heap of ``k`` entries."""
+    """From the blocks' lists, sorted by query: each query's best, kept in a heap of ``k`` entries."""
     schema = pa.schema({"query_id": pa.int64(), "rank": pa.int32(), "vec_id": pa.int64(), "score": pa.float64()})
     lists = (row for batch in batches for row in batch.to_pylist())
 
@@ -133,19 +166,76 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda x: x != 0)
 
 
-def _blocks(vectors: DataFrame, name: str, cells: int, least: int, equal_vectors: int | None) -> tuple[DataFrame, int]:
-    """One row (dimensions, <name>_block, <name>) per block of about ``cells`` components, and the number of blocks."""
-    count = max(least, math.ceil((vectors.agg(F.sum(F.array_size("embedding") + _ROW_CELLS)).first()[0] or 0) / cells))
-    usable = vectors.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding"))).selectExpr(
-        "size(embedding) AS dimensions",
-        f"pmod(hash(vec_id), {count}) AS block",
-        "BIGINT(vec_id) AS id",
-        "embedding AS vector",
+def _usable(vectors: DataFrame) -> DataFrame:
+    rows = vectors.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding")))
+    return rows.selectExpr("size(embedding) AS dimensions", "BIGINT(vec_id) AS id", "embedding AS vector")
+
+
+class Blocks(NamedTuple):
+    """A stored row (dimensions, block, codes, originals) for each of at most ``count`` blocks per vector length."""
+
+    rows: DataFrame
+    count: int
+
+    @staticmethod
+    def of(vectors: DataFrame, cells: int, least: int = 1, equal_vectors: int | None = None) -> "Blocks":
+        """At ``least`` so many blocks of about ``cells`` components, each with the first few ``equal_vectors``."""
+        total = vectors.agg(F.sum(F.array_size("embedding") + _ROW_CELLS)).first()[0] or 0
+        count = max(least, math.ceil(total / cells))
+        grouped = _usable(vectors).withColumn("block", F.expr(f"pmod(hash(id), {count})")).groupBy(*_BLOCK)
+        rows = grouped.applyInArrow(
+            lambda own: _prepare_block(own, equal_vectors), "dimensions int, block int, codes binary, originals binary"
+        )
+        return Blocks((scratch(vectors.sparkSession) / "blocks").write(rows, **LARGE_ROWS), count)
+
+
+def _each_below(count: int | str) -> Column:
+    return F.expr(f"explode(sequence(0, {count} - 1))")
+
+
+def _dealt_out(keys: list[str], *sides: DataFrame) -> list[DataFrame]:
+    """A tile is far more work than its bytes suggest, so Spark must not combine small partitions."""
+    return [side.repartition(shuffle_partitions(side.sparkSession), *keys) for side in sides]
+
+
+def blocks_to_visit(queries: Blocks, candidates: Blocks, k: int, skip_own: bool = True) -> DataFrame:
+    """(dimensions, block, query_id, bar) wherever a block may hold one of a query's best, judged by codes alone.
+
+    Any ``k`` lower bounds of different candidates make a safe bar. A query's best lie in random blocks, so the bar is
+    nearly the highest possible if each tile reports twice its share of them.
+    """
+    tile = [*_BLOCK, "query_block"]
+    left = queries.rows.selectExpr("dimensions", "block AS query_block", "codes AS queries")
+    right = candidates.rows.select(*_BLOCK, "codes", _each_below(queries.count).alias("query_block"))
+    left, right = _dealt_out(tile, left.withColumn("block", _each_below(candidates.count)), right)
+    bounds = left.join(right.hint("merge"), tile).mapInArrow(
+        partial(_bound_tiles, reported=min(k, math.ceil(2 * k / candidates.count) + 1), skip_own=skip_own),
+        "dimensions int, block int, query_id long, lowers array<double>, upper double",
+    )
+    of_query = "PARTITION BY query_id, dimensions ORDER BY lower DESC"
+    kth = f"nth_value(lower, {k}) OVER ({of_query} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    return (
+        bounds.repartition("query_id", "dimensions")
+        .selectExpr(*_BLOCK, "query_id", "upper", "posexplode(lowers) AS (place, lower)")
+        .selectExpr("*", f"coalesce({kth}, DOUBLE('-inf')) AS bar")
+        .where("place = 0 AND upper >= bar")
+        .select(*_BLOCK, "query_id", "bar")
     )
-    blocks = usable.groupBy("dimensions", "block").applyInArrow(
-        lambda rows: _prepare_block(rows, equal_vectors), "dimensions int, block int, content binary"
+
+
+def _visit(visits: DataFrame, queries: DataFrame, candidates: Blocks, cells: int, score: Callable) -> DataFrame:
+    """Bring the originals together. A block is copied once per ``cells`` components of the queries that visit it."""
+    parts = F.expr(f"INT(ceil(count(*) * (dimensions + {_ROW_CELLS}) / {cells})) AS parts")
+    demand = Lookup(visits.groupBy(*_BLOCK).agg(parts), _BLOCK)
+    by_query = _usable(queries).groupBy(F.col("id").alias("query_id"), "dimensions")
+    visitors = (
+        demand.attach(visits, spread=F.expr(f"pmod(xxhash64(query_id), {shuffle_partitions(visits.sparkSession)})"))
+        .join(by_query.agg(F.min("vector").alias("vector")), ["query_id", "dimensions"])
+        .selectExpr(*_BLOCK, "pmod(hash(query_id), parts) AS part", "query_id", "bar", "vector")
     )
-    return blocks.toDF("dimensions", f"{name}_block", name), count
+    blocks = demand.join(candidates.rows, "inner").withColumn("part", _each_below("parts"))
+    left, right = (side.groupBy(*_BLOCK, "part") for side in _dealt_out([*_BLOCK, "part"], visitors, blocks))
+    return left.cogroup(right).applyInArrow(score, "query_id long, ids array<long>, scores array<double>")
 
 
 def nearest_neighbours(
@@ -162,17 +252,10 @@ def nearest_neighbours(
         raise ValueError("k must be at least 1")
     bound_batches(spark := queries.sparkSession)
     cores = spark.sparkContext.defaultParallelism
-    query_blocks, query_count = _blocks(queries, "queries", block_cells, 1, None)
+    query_blocks = Blocks.of(queries, block_cells)
     # Ties go to the smaller id, so of equal vectors only the first k can win, and one more in a query's own place.
-    candidate_blocks, candidate_count = _blocks(candidates, "candidates", block_cells, -(-cores // query_count), k + 1)
-    left = query_blocks.withColumn("candidates_block", F.explode(F.sequence(F.lit(0), F.lit(candidate_count - 1))))
-    right = candidate_blocks.withColumn("queries_block", F.explode(F.sequence(F.lit(0), F.lit(query_count - 1))))
-    tile = ["dimensions", "queries_block", "candidates_block"]
-    # A tile is far more work than its bytes suggest, so Spark must not combine small partitions.
-    left, right = (side.repartition(shuffle_partitions(spark), *tile) for side in (left, right))
-    tiles = left.join(right.hint("merge"), tile)
-    lists = tiles.select("queries", "candidates").mapInArrow(
-        partial(_search_tiles, k=k, skip_own=skip_own), "query_id long, ids array<long>, scores array<double>"
-    )
+    blocks = Blocks.of(candidates, block_cells, least=-(-cores // query_blocks.count), equal_vectors=k + 1)
+    visits = stored(blocks_to_visit(query_blocks, blocks, k, skip_own))
+    lists = _visit(visits, queries, blocks, block_cells, lambda asking, own: _score_visitors(asking, own, k, skip_own))
     by_query = lists.repartition("query_id").sortWithinPartitions("query_id")
     return by_query.mapInArrow(partial(_merge_lists, k=k), "query_id long, rank int, vec_id long, score double")

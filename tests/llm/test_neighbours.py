@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from stationcast.llm.neighbours import Quantised, nearest_neighbours, product_bounds
+from stationcast.llm.neighbours import Blocks, Quantised, blocks_to_visit, nearest_neighbours, product_bounds
 from tests.llm.corpora import documents, with_clashing_columns
 
 FIELDS = "vec_id long, embedding array<float>"
@@ -17,18 +17,47 @@ def test_the_bounds_hold_the_true_product_and_are_tight(dimensions):
     assert np.median((upper - lower) / np.outer(*np.linalg.norm([left, right], axis=2))) < 0.12
 
 
+def brute_force(vectors: np.ndarray, every: int, k: int) -> list[tuple]:
+    expected = []
+    for query in range(0, len(vectors), every):
+        scores = np.cumsum(vectors.astype(float) * vectors[query], axis=1)[:, -1]
+        best = sorted((other for other in range(len(vectors)) if other != query), key=lambda other: -scores[other])[:k]
+        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
+    return expected
+
+
 def test_recall_against_brute_force_is_complete_with_many_equal_vectors(spark):
     random = np.random.default_rng(1)
     vectors = (random.normal(size=(900, 16)) * random.uniform(0.1, 3, (900, 1))).astype(np.float32)
     vectors[::3] = vectors[0]
     rows = documents(spark, enumerate(vectors.tolist()), FIELDS)
     found = nearest_neighbours(rows.where("vec_id % 10 = 0"), rows, 7, block_cells=800)
-    expected = []
-    for query in range(0, 900, 10):
-        scores = np.cumsum(vectors.astype(float) * vectors[query], axis=1)[:, -1]
-        best = sorted((other for other in range(900) if other != query), key=lambda other: -scores[other])[:7]
-        expected += [(query, rank, other, scores[other]) for rank, other in enumerate(best, 1)]
-    assert sorted(found.collect()) == expected
+    assert sorted(found.collect()) == brute_force(vectors, 10, 7)
+
+
+def test_near_copies_that_codes_cannot_tell_apart_and_a_vector_that_all_queries_want(spark, either_join):
+    random = np.random.default_rng(2)
+    vectors = random.uniform(0.1, 1, (600, 16)).astype(np.float32)
+    vectors[::3] = 2 + random.normal(scale=1e-5, size=(200, 16))
+    vectors[1] = 50
+    rows = documents(spark, enumerate(vectors.tolist()), FIELDS)
+    found = nearest_neighbours(rows.where("vec_id % 2 = 0"), rows, 5, block_cells=1_500)
+    assert sorted(found.collect()) == brute_force(vectors, 2, 5)
+
+
+def test_tiles_get_only_codes_and_an_original_visits_few_of_many_blocks(spark, capsys):
+    rows = documents(spark, enumerate(np.random.default_rng(3).normal(size=(4_000, 16)).tolist()), FIELDS)
+    queries, candidates = Blocks.of(rows.where("vec_id % 40 = 0"), 4_000), Blocks.of(rows, 880)
+    visits = blocks_to_visit(queries, candidates, 3)
+    assert candidates.count == 100 and 250 <= visits.count() <= 600
+    visits.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert len(scans) == 2 and not any("originals" in line for line in scans)
+
+
+def test_a_repeated_id_asks_and_answers_with_its_smallest_vector(spark):
+    rows = documents(spark, [(1, [3.0, -9.0]), (1, [1.0, 2.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0])], FIELDS)
+    assert sorted(nearest_neighbours(rows, rows, 1).collect()) == [(1, 1, 2, 2), (2, 1, 1, 2), (3, 1, 1, 1)]
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come(spark):
