@@ -1,6 +1,6 @@
 """The best linear forecasters outright, without penalty: yardsticks for all other models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -45,7 +45,7 @@ def _merge_factors(left: Factors, right: Factors) -> Factors:
     return left | merged
 
 
-def _factor_share(spec: WindowSpec, segments: Sequence[Segment]) -> Factors:
+def _factor_share(spec: WindowSpec, segments: Iterable[Segment]) -> Factors:
     factors = dict.fromkeys(SPLITS, (0, np.zeros((1, 1 + spec.n_inputs + spec.n_outputs))))
     for segment in segments:
         for windows in filter(len, segment.windows(spec)):
