@@ -83,7 +83,8 @@ class Learner(Protocol):
     def task(self, state: Arrays) -> Task:
         """What is computed from the train or val windows of one segment, or from none, and summed over all.
 
-        Segments are fixed by the data alone, so the model is the same on any number of tasks.
+        Segments are fixed by the data alone, so the model is the same on any number of tasks. A task with a
+        ``kind`` and a method ``together(tasks, windows)`` is asked once for all of its kind that are trained with it.
         """
 
     def advance(self, state: Arrays, totals: Arrays) -> Arrays:

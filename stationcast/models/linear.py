@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import cached_property
 from hashlib import sha256
 from itertools import pairwise
 from typing import Literal
@@ -15,6 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from stationcast.models.base import Arrays, OptimizerState, Task, mean_of
 from stationcast.models.dataset import Windows
 from stationcast.models.kinds import register_kind
+from stationcast.models.passes import add
 from stationcast.operators import WindowSpec
 
 # Windows handled at a time, few enough for each kind of work to stay in the processor's cache.
@@ -116,7 +117,7 @@ class GradientLearner:
     def _inherited(self) -> Arrays:
         return self.optimizer.learned if self.optimizer else {}
 
-    @property
+    @cached_property
     def _edges(self) -> np.ndarray:
         """Where the groups of history rows begin and end, oldest first."""
         rows = len(self.spec.history_offsets)
@@ -133,11 +134,16 @@ class GradientLearner:
     def n_parameters(self) -> int:
         return self._shape[0] * self._shape[1]
 
-    def _chunks(self, windows: Windows, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Running sums by group edge, feature and window, and each output's labels by window.
+    def _labels(self, windows: Windows) -> np.ndarray:
+        """What is left to learn, by output and window, behind an axis with one entry, or one per step for a level."""
+        y = windows.y if self.start is None else windows.y - self.start.predict(windows.x).reshape(windows.y.shape)
+        return np.ascontiguousarray(y.transpose(1, 2, 0)).reshape(-1, self._shape[1], len(windows))
+
+    def _chunks(self, windows: Windows, y: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Running sums by group edge, feature and window, with those windows' part of the labels ``y``.
 
         A group's input is the difference of the sums at its edges, so a long history costs no more
-        than a short one. The labels' first axis has one entry, or one per step for a level.
+        than a short one.
         """
         stride = self.spec.stride
         running = np.zeros((len(self.spec.features), len(windows.rows) + stride + size))
@@ -146,8 +152,6 @@ class GradientLearner:
             running[:, phase + stride :: stride][:, : sums.shape[1]] = sums
         shifted, edges = sliding_window_view(running, size, axis=1).swapaxes(0, 1), self._edges * stride
 
-        y = windows.y if self.start is None else windows.y - self.start.predict(windows.x).reshape(windows.y.shape)
-        y = np.ascontiguousarray(y.transpose(1, 2, 0)).reshape(-1, self._shape[1], len(windows))
         breaks = np.flatnonzero(np.diff(windows.starts) > 1) + 1
         for first, stop in pairwise(sorted({*range(0, len(windows), size), *breaks, len(windows)})):
             sums = shifted[windows.starts[first] + edges, :, : stop - first]
@@ -155,9 +159,11 @@ class GradientLearner:
 
     def _slope(self, error: np.ndarray) -> np.ndarray:
         """The loss's derivative up to a factor; times the error it is the loss."""
-        return error if self.loss == "mse" else np.subtract(error > _NOISE, error < -_NOISE, dtype=float)
+        if self.loss == "mse":
+            return error
+        return ((error > _NOISE).view(np.int8) - (error < -_NOISE).view(np.int8)).astype(float)
 
-    def _measure(self, weights: np.ndarray, first_pass: bool, share: Sequence[Windows]) -> Arrays:
+    def _measure(self, weights: np.ndarray, first_pass: bool, share: Iterable[tuple[Windows, np.ndarray]]) -> Arrays:
         """Each output's summed losses and gradient at ``weights``; at first also the normal equations."""
         (inputs, outputs), width = weights.shape, len(self.spec.features)
         totals = {"train": np.zeros(outputs), "val": np.zeros(outputs)}
@@ -168,15 +174,16 @@ class GradientLearner:
         padded = np.pad(weights[1:], ((width, width), (0, 0)))
         bias, edge_weights = weights[0, :, None], np.ascontiguousarray((padded[:-width] - padded[width:]).T)
         bias_gradient, edge_gradient = np.zeros(outputs), np.zeros(edge_weights.T.shape)
-        for windows in share:
-            for sums, y in self._chunks(windows, _GRAM_CHUNK if first_pass else _GRADIENT_CHUNK):
+        for windows, labels in share:
+            for sums, y in self._chunks(windows, labels, _GRAM_CHUNK if first_pass else _GRADIENT_CHUNK):
                 error = edge_weights @ sums + bias - y
-                slope = self._slope(error) / len(y)
-                totals[windows.split] += np.vecdot(slope, error).sum(axis=0)
+                slope = self._slope(error)
+                totals[windows.split] += np.vecdot(slope, error).sum(axis=0) / len(y)
                 if windows.split != "train":
                     continue
-                bias_gradient += slope.sum(axis=(0, 2))
-                edge_gradient += sums @ slope.sum(axis=0).T
+                slope = slope[0] if len(y) == 1 else slope.mean(axis=0)
+                bias_gradient += slope.sum(axis=1)
+                edge_gradient += sums @ slope.T
                 if first_pass:
                     design = np.ones((inputs, sums.shape[1]))
                     np.subtract(sums[width:], sums[:-width], out=design[1:])
@@ -201,7 +208,7 @@ class GradientLearner:
 
     def task(self, state: Arrays) -> Task:
         weights = state["trial"] if state else self._initial_weights()
-        return partial(replace(self, optimizer=None)._measure, weights, not state and not self._inherited)
+        return _Measurement(replace(self, optimizer=None), weights, not state and not self._inherited)
 
     def advance(self, state: Arrays, totals: Arrays) -> Arrays:
         loss, val_loss = (mean_of(totals[split], count) for split, count in zip(("train", "val"), state["census"]))
@@ -235,3 +242,42 @@ class GradientLearner:
         if self.start is not None:
             bias, weights = bias + self.start.bias, weights + self.start.weights
         return LinearForecaster(self.spec, bias, weights, self.level)
+
+
+@dataclass(frozen=True, eq=False)
+class _Measurement:
+    """The task of one learner in one pass."""
+
+    learner: GradientLearner
+    weights: np.ndarray
+    first_pass: bool
+
+    def __call__(self, share: Sequence[Windows]) -> Arrays:
+        labelled = ((windows, self.learner._labels(windows)) for windows in share)
+        return self.learner._measure(self.weights, self.first_pass, labelled)
+
+    @property
+    def kind(self) -> tuple:
+        """Equal for tasks that make the same inputs of a history, and treat an error alike."""
+        learner, spec = self.learner, self.learner.spec
+        labels = len(spec.label_offsets) if learner.level else 1
+        return spec.features, spec.history, spec.stride, learner.capacity, learner.loss, labels, self.first_pass
+
+    def together(self, tasks: Sequence[_Measurement], parts: Sequence[Windows]) -> Iterator[Arrays]:
+        """The results of tasks of this kind, each on its own windows of one segment.
+
+        On the windows that all of them have they are one model with many outputs, and have one Gram matrix.
+        """
+        in_all = np.bincount(np.concatenate([part.starts for part in parts])) == len(parts)
+        common = replace(parts[0], starts=np.flatnonzero(in_all))
+        labels = [task.learner._labels(part) for task, part in zip(tasks, parts)]
+        shared = [in_all[part.starts] for part in parts]
+        stacked = np.hstack([y if among.all() else y.compress(among, axis=2) for y, among in zip(labels, shared)])
+        joint = self.learner._measure(np.hstack([task.weights for task in tasks]), self.first_pass, [(common, stacked)])
+        bounds = pairwise(np.cumsum([0, *(task.weights.shape[1] for task in tasks)]))
+        for task, part, y, among, (first, stop) in zip(tasks, parts, labels, shared, bounds):
+            own = {name: total if name == "gram" else total[..., first:stop] for name, total in joint.items()}
+            if not among.all():
+                rest = replace(part, starts=part.starts[~among]), y.compress(~among, axis=2)
+                own = add(own, task.learner._measure(task.weights, self.first_pass, [rest]))
+            yield own

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from hashlib import sha256
@@ -163,12 +164,25 @@ def _prepared(shares: Shares, learners: Sequence[Learner]) -> Shares:
     return shares.map(partial(map, prepare), restore)
 
 
-def _run_tasks(tasks: Mapping[str, tuple[WindowSpec, Task]], segments: Iterable[_BySpec]) -> dict[str, Arrays]:
-    results, segments = {}, list(segments)
-    for spec in dict.fromkeys(spec for spec, _ in tasks.values()):
-        share = [windows for by_spec in segments for windows in by_spec[spec]]
-        results |= {name: task(share) for name, (own_spec, task) in tasks.items() if own_spec == spec}
-    return results
+def _segment_results(tasks: Mapping[str, tuple[WindowSpec, Task]], segment: _BySpec) -> Iterator[tuple[str, Arrays]]:
+    alike = defaultdict(list)
+    for name, (spec, task) in tasks.items():
+        for windows in filter(len, segment[spec]):
+            alike[windows.split, task.kind if hasattr(task, "together") else name].append((name, task, windows))
+    for names, own, parts in (zip(*group) for group in alike.values()):
+        yield from zip(names, own[0].together(own, parts) if len(own) > 1 else [own[0](list(parts))])
+
+
+def _run_tasks(
+    tasks: Mapping[str, tuple[WindowSpec, Task]], starting: Sequence[str], segments: Iterable[_BySpec]
+) -> dict[str, Arrays]:
+    """Each named task's sum, with a census for those ``starting``. Only one segment is held at a time."""
+    totals, census = {}, {name: take_census([]) for name in starting}
+    for segment in segments:
+        census = {name: add(own, take_census(segment[tasks[name][0]])) for name, own in census.items()}
+        for name, result in _segment_results(tasks, segment):
+            totals[name] = add(totals[name], result) if name in totals else result
+    return {name: (totals.get(name) or task([])) | census.get(name, {}) for name, (_, task) in tasks.items()}
 
 
 def fit_forecasters(
@@ -191,8 +205,9 @@ def fit_forecasters(
     }
     with _prepared(Shares(dataset.only(*_SPLITS), specs, rows), list(learners.values())) as shares:
         while pending := [name for name in learners if not is_finished(learners[name], journals[name].state)]:
-            tasks = {name: (learners[name].spec, next_task(learners[name], journals[name].state)) for name in pending}
-            for name, totals in shares.run(partial(_run_tasks, tasks)).items():
+            tasks = {name: (learners[name].spec, learners[name].task(journals[name].state)) for name in pending}
+            starting = [name for name in pending if not journals[name].state]
+            for name, totals in shares.run(partial(_run_tasks, tasks, starting)).items():
                 journal = journals[name]
                 journal.record(state_changes(learners[name], journal.state, totals))
                 if (epoch := len(journal.state["history"]) - 1) >= 0:

@@ -109,3 +109,18 @@ def test_models_survive_as_records(seasonal, learner):
 def test_without_windows_losses_are_missing_and_forecasts_finite(learner):
     fitted = fit_in_task(learner, [])
     assert fitted.history[-1] == (None, None) and np.isfinite(fitted.model.predict(np.ones((1, 40, 3)))).all()
+
+
+@pytest.mark.parametrize("level", [False, True])
+def test_learners_of_one_kind_get_their_own_results_from_shared_work(seasonal, level):
+    horizons = (6, 6, 6) if level else (1, 6, 24)
+    specs = [WindowSpec(SPEC.features, SPEC.features[at:], 40, horizon) for at, horizon in enumerate(horizons)]
+    tasks = [GradientLearner(spec, level=level).task({}) for spec in specs]
+    assert {task.kind for task in tasks} == {tasks[0].kind} != {GradientLearner(SPEC, capacity=5).task({}).kind}
+    for segment in seasonal:
+        parts = [next(segment.windows(spec)) for spec in specs]
+        for task, windows, found in zip(tasks, parts, tasks[0].together(tasks, parts), strict=True):
+            alone = task([windows])
+            assert found.keys() == alone.keys()
+            for name, expected in alone.items():
+                np.testing.assert_allclose(found[name], expected, rtol=1e-9, atol=1e-8)
