@@ -1,5 +1,7 @@
 """Keeping a saved forecaster and its forecasts up to date as later files correct and extend the export."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -114,7 +116,8 @@ def _changes_to_archive(
 
 def forecast_archive(folder: Folder) -> MaintainedTable:
     """The archive that :func:`refresh_forecast_archive` keeps in its output folder."""
-    return MaintainedTable(folder / "archive", YEAR, lambda rows: op.keep_latest(rows, _ISSUE[::-1], ["revision"]))
+    newest = partial(op.keep_latest, keys=_ISSUE[::-1], order=["revision"])
+    return MaintainedTable(folder / "archive", YEAR, newest, patch=["station", "trunc(DATE(issued_ts), 'week')"])
 
 
 def refresh_forecast_archive(
@@ -148,5 +151,6 @@ def refresh_forecast_archive(
                 rows = _issued(model, scaler, hourly.read(0)).withColumn("outcome", F.lit("kept"))
             else:
                 rows = _changes_to_archive(model, scaler, hourly, archive, version)
-            archive.merge(version, rows.withColumns({"revision": F.lit(version), YEAR: F.year("issued_ts")}))
+            dated = rows.withColumns({"revision": F.lit(version), YEAR: F.year("issued_ts")})
+            archive.merge(version, dated, ready=version == 0)
     return archive.read().where("predictions IS NOT NULL").select(*_ISSUE, "predictions", "outcome")

@@ -62,13 +62,20 @@ class MaintainedTable:
 
     ``reduce`` turns rows from several changes into the rows they amount to, such as the latest
     line of each hour or the sum of its counts. It must give the same result however the rows are
-    grouped beforehand, and never combine rows of different periods.
+    grouped beforehand, and never combine rows of different periods. If it also never combines rows that differ in
+    the SQL expressions ``patch``, a read reduces only the patches that later layers have rows in.
     """
 
-    def __init__(self, folder: Folder, period: str | None, reduce: Callable[[DataFrame], DataFrame] = lambda df: df):
+    def __init__(
+        self,
+        folder: Folder,
+        period: str | None,
+        reduce: Callable[[DataFrame], DataFrame] = lambda df: df,
+        patch: Sequence[str] = (),
+    ):
         self.folder = folder
         self.period = period or _SINGLE_PERIOD
-        self._reduce = reduce
+        self._reduce, self._patch = reduce, patch
         self._manifests = folder / "manifests"
 
     def version(self) -> int:
@@ -124,24 +131,42 @@ class MaintainedTable:
         wanted = {period: own for period, own in manifest["layers"].items() if periods is None or period in periods}
         layered = {period: own for period, own in wanted.items() if len(own) > 1}
         plain = self._scan(manifest, {period: own for period, own in wanted.items() if period not in layered}, among)
-        return plain.unionByName(self._reduce(self._scan(manifest, layered, among))) if layered else plain
-
-    def merge(self, version: int, changes: DataFrame) -> None:
-        """Make ``version``, unless it exists, from the one before it and ``changes``."""
+        return plain.unionByName(self._flattened(manifest, layered, among)) if layered else plain
+
+    def _flattened(self, manifest: dict, layers: Layers, among: Lookup | None) -> DataFrame:
+        rows = self._scan(manifest, layers, among)
+        if not self._patch:
+            return self._reduce(rows)
+        patch = F.xxhash64(*map(F.expr, self._patch)).alias("_patch")
+        later = self._scan(manifest, {period: own[1:] for period, own in layers.items()}, among)
+        patched = Lookup(later.select(patch).distinct(), ["_patch"])
+        if not patched.is_small:
+            return self._reduce(rows)
+        others, overlaid = (patched.join(rows.select("*", patch), how).drop("_patch") for how in ("anti", "semi"))
+        return others.unionByName(self._reduce(overlaid))
+
+    def merge(self, version: int, changes: DataFrame, ready: bool = False) -> None:
+        """Make ``version``, unless it exists, from the one before it and ``changes``.
+
+        Changes that are ``ready`` are reduced already and evenly spread, so they are written from where they lie.
+        """
         if self.has(version + 1):
             raise ValueError(f"{self.folder.path} is past version {version}; was a stream's checkpoint lost?")
         if self.has(version):
             return
         before = self._manifest(version - 1)
         folded = {period: _due_for_folding(own) for period, own in before["layers"].items()}
-        rows = self._reduce(changes.unionByName(self._scan(before, folded)) if any(folded.values()) else changes)
+        if any(folded.values()):
+            changes, ready = changes.unionByName(self._scan(before, folded)), False
+        rows = changes if ready else self._reduce(changes)
         placed = rows if self.period in rows.columns else rows.withColumn(self.period, F.lit(0))
         written = self.folder / f"version={version}"
         station = [key for key in STATION if key in rows.columns]
         buckets, folders = station_buckets(self.folder.spark) if station else 1, [self.period]
         if buckets > 1:
             placed, folders = placed.withColumn(BUCKET, bucket_of("station", buckets)), [self.period, BUCKET]
-        written.put_table(placed.hint("rebalance", *folders).sortWithinPartitions(*folders, *station), folders)
+        placed = placed if ready else placed.hint("rebalance", *folders)
+        written.put_table(placed.sortWithinPartitions(*folders, *station), folders)
 
         layers = {period: own[: len(own) - len(folded[period])] for period, own in before["layers"].items()}
         for name, size in written.sizes().items():

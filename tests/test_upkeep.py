@@ -115,3 +115,19 @@ def test_a_folder_that_is_absent_unfit_or_the_output_itself_is_refused(spark, da
         upkeep.retrain_saved_forecaster(spark, data_dir, model_dir=(folder / "other").path)
     with pytest.raises(ValueError, match="folder of its own"):
         upkeep.retrain_saved_forecaster(spark, data_dir, f"file://{model_dir}/", model_dir)
+
+
+def test_the_archive_reduces_only_the_weeks_that_were_revised(spark, folder, monkeypatch):
+    reduced, keep_latest = [], op.keep_latest
+
+    def counting(rows, *others, **options):
+        reduced.append(rows.count())
+        return keep_latest(rows, *others, **options)
+
+    monkeypatch.setattr(op, "keep_latest", counting)
+    archive, time = upkeep.forecast_archive(folder), "TIMESTAMP_NTZ'2020-01-06' + make_dt_interval(INT(id DIV 2))"
+    rows = spark.range(140).selectExpr("STRING(id % 2) AS station", f"{time} AS issued_ts", f"2020 AS {upkeep.YEAR}")
+    archive.merge(0, rows.selectExpr("*", "0 AS revision"), ready=True)
+    archive.merge(1, rows.where("station = '1' AND dayofyear(issued_ts) = 20").selectExpr("*", "1 AS revision"))
+    assert sorted(archive.read().groupBy("revision").count().collect()) == [(0, 139), (1, 1)]
+    assert reduced == [1, 7 + 1]
