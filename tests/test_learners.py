@@ -124,3 +124,10 @@ def test_learners_of_one_kind_get_their_own_results_from_shared_work(seasonal, l
             assert found.keys() == alone.keys()
             for name, expected in alone.items():
                 np.testing.assert_allclose(found[name], expected, rtol=1e-9, atol=1e-8)
+
+
+def test_a_start_model_forecasts_each_window_once_for_all_epochs(seasonal, monkeypatch):
+    forecast, predict = [], LinearForecaster.predict
+    monkeypatch.setattr(LinearForecaster, "predict", lambda model, x: forecast.append(len(x)) or predict(model, x))
+    fitted = fit_in_task(GradientLearner(SPEC, start=LinearForecaster(SPEC, np.ones(12), np.ones((12, 120)))), seasonal)
+    assert sum(forecast) == fitted.train_windows + fitted.val_windows
