@@ -67,10 +67,8 @@ def retrain_saved_forecaster(
     models.save_forecaster(folder, "retrained", "export", fitted.model, scaler, fitted.optimizer)
     (folder / "losses").write(models.loss_history(spark, fitted))
 
-    key = ["station", "window_id", "step", "target"]
-    old, new = (models.backtest(model, dataset.only("test"), labelled=True) for model in (start, fitted.model))
-    both = old.selectExpr(*key, "ts", "actual", "prediction AS saved_prediction")
-    both = both.join(new.select(*key, "prediction").hint("merge"), key)
+    versions = {"saved_prediction": start, "prediction": fitted.model}
+    both = models.backtest_together(versions, dataset.only("test")).drop("split")
     return (folder / "forecasts").write(both if len(start.spec.targets) > 1 else both.drop("target"))
 
 

@@ -11,7 +11,13 @@ from stationcast.models.inputs import Input, history_cells, history_summary
 from stationcast.models.kinds import register_kind
 from stationcast.models.linear import GradientLearner, LinearForecaster
 from stationcast.models.regression import LeastAbsoluteLearner, fit_least_squares
-from stationcast.models.scoring import backtest, backtest_side_by_side, issue_forecasts, predict_windows
+from stationcast.models.scoring import (
+    backtest,
+    backtest_side_by_side,
+    backtest_together,
+    issue_forecasts,
+    predict_windows,
+)
 from stationcast.models.stations import backtest_per_series, fit_per_series
 from stationcast.models.store import (
     is_saved,
@@ -52,6 +58,7 @@ __all__ = [
     "backtest",
     "backtest_per_series",
     "backtest_side_by_side",
+    "backtest_together",
     "error_sums",
     "errors_by_output",
     "feature_importance",

@@ -13,7 +13,7 @@ from stationcast.functions import reshape_forecast
 from stationcast.functions.sql import literals
 from stationcast.models.base import Forecaster, JvmForecaster
 from stationcast.models.dataset import Dataset, read_segments
-from stationcast.operators import Scaler, with_position
+from stationcast.operators import Scaler, WindowSpec, with_position
 from stationcast.operators.columns import evaluate_once
 from stationcast.operators.windows import cut_segments
 
@@ -102,13 +102,24 @@ def backtest(model: Forecaster, dataset: Dataset, carry: Sequence[str] = (), lab
     return spread_forecasts(windows, f"array({literals(model.spec.targets)})", dataset.keys, carry)
 
 
+def _common_spec(models: Iterable[Forecaster]) -> WindowSpec:
+    if len(specs := {model.spec for model in models}) != 1:
+        raise ValueError(f"models of one shape are needed, not {specs}")
+    return specs.pop()
+
+
+def _spread_named(windows: DataFrame, spec: WindowSpec, key: Sequence[str], names: Iterable[str]) -> DataFrame:
+    return _with_outputs(windows, f"array({literals(spec.targets)})").selectExpr(
+        *key, "step", "target", "ts[step] AS ts", "actual", *(f"`{name}`[output] AS `{name}`" for name in names)
+    )
+
+
 def backtest_side_by_side(models: Mapping[str, tuple[Forecaster, Dataset]]) -> DataFrame:
     """The complete windows by step and target, with ``actual`` and a column of forecasts named after each model.
 
     The models must have one shape, and their datasets the same rows. Whole windows are joined, not single steps.
     """
-    if len(specs := {model.spec for model, _ in models.values()}) != 1:
-        raise ValueError(f"models of one shape are needed, not {specs}")
+    spec = _common_spec(model for model, _ in models.values())
     joined, key = None, [*next(iter(models.values()))[1].keys, "split", "window_id"]
     for name, (model, dataset) in models.items():
         windows, own = _forecast_windows(model, dataset, (), True), F.col("prediction").alias(name)
@@ -116,9 +127,23 @@ def backtest_side_by_side(models: Mapping[str, tuple[Forecaster, Dataset]]) -> D
             joined = windows.select(*key, "ts", "actual", own)
         else:
             joined = joined.join(windows.select(*key, own).hint("merge"), key)
-    return _with_outputs(joined, f"array({literals(specs.pop().targets)})").selectExpr(
-        *key, "step", "target", "ts[step] AS ts", "actual", *(f"`{name}`[output] AS `{name}`" for name in models)
-    )
+    return _spread_named(joined, spec, key, models)
+
+
+def _together_batches(models: Mapping[str, Forecaster], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for own in zip(*(forecast_batches(model, (), True, [batch]) for model in models.values()), strict=True):
+            shared = {col: own[0][col] for col in ("station", "split", "window_id", "ts", "actual")}
+            yield pa.record_batch(shared | {name: windows["prediction"] for name, windows in zip(models, own)})
+
+
+def backtest_together(models: Mapping[str, Forecaster], dataset: Dataset) -> DataFrame:
+    """As :func:`backtest_side_by_side` on one dataset, whose windows are then cut once and need no join."""
+    spec = _common_spec(models.values())
+    shared = f"station string, split string, window_id long, ts array<{dict(dataset.series.dtypes)['ts']}>"
+    fields = ", ".join([shared, *(f"`{name}` array<double>" for name in ("actual", *models))])
+    windows = dataset.segments([spec]).mapInArrow(partial(_together_batches, dict(models)), fields)
+    return _spread_named(windows, spec, [*dataset.keys, "split", "window_id"], models)
 
 
 def _issue_batches(model: Forecaster, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
