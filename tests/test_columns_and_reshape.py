@@ -1,6 +1,7 @@
 import pytest
 
 from stationcast import operators as op
+from stationcast.operators.reshape import common_measures
 from stationcast.session import small_table
 from tests.building import START, hour, hourly, to_spark
 
@@ -67,3 +68,15 @@ def test_wind_and_cycle_features(spark):
     assert [row.wind_y for row in rows[:4]] == pytest.approx([0, 2, 0, None])
     assert (rows[0].day_sin, rows[0].day_cos, rows[6].day_sin, rows[0].year_sin) == pytest.approx((0, 1, 1, 0))
     assert "year_cos" not in rows[0]
+
+
+def test_common_measures_are_pivoted_apart_with_the_same_result(spark):
+    cells = [(0, "T", 1.0), (0, "T", 2.0), (0, "t", 5.0), (1, "t", 6.0), (2, "T", 7.0), (3, "T", None), (4, "x", 8.0)]
+    rows = [("a", hour(at), param, "C", value) for at, param, value in cells]
+    long = small_table(spark, rows, "station string, ts timestamp_ntz, param string, unit string, reading double")
+    pairs, common = {"usual": ("T", "C"), "rare": ("t", "C")}, common_measures(long)
+    assert common == [("T", "C"), ("t", "C"), ("x", "C")]
+    for count in (0, 1, 3):
+        wide = op.pivot_many(long, pairs, common=common[:count])
+        expected = [("a", hour(0), 1.5, 5.0), ("a", hour(1), None, 6.0), ("a", hour(2), 7.0, None)]
+        assert sorted(wide.collect()) == expected and wide.schema["usual"].metadata == {"param": "T", "unit": "C"}
