@@ -164,10 +164,9 @@ def save_and_reload_forecaster(
     models.save_forecaster(folder, "temperature", "readings", model, dataset.scaler)
     loaded_model, loaded_scaler = models.load_forecaster(spark, folder.path)
 
-    key = ["station", "window_id", "step"]
-    trained = models.backtest(model, dataset.only("test"), labelled=True).select(*key, "actual", "prediction")
-    loaded = models.backtest(loaded_model, Dataset(dataset.series, loaded_scaler).only("test"), labelled=True)
-    return trained.join(loaded.selectExpr(*key, "prediction AS reloaded").hint("merge"), key, "left")
+    test = dataset.only("test")
+    both = {"prediction": (model, test), "reloaded": (loaded_model, Dataset(test.series, loaded_scaler))}
+    return models.backtest_side_by_side(both, how="left").drop("split", "target", "ts")
 
 
 def fit_least_absolute_error(spark: SparkSession, source: str | Sequence[str], output: str | None = None) -> DataFrame:

@@ -114,10 +114,11 @@ def _spread_named(windows: DataFrame, spec: WindowSpec, key: Sequence[str], name
     )
 
 
-def backtest_side_by_side(models: Mapping[str, tuple[Forecaster, Dataset]]) -> DataFrame:
+def backtest_side_by_side(models: Mapping[str, tuple[Forecaster, Dataset]], how: str = "inner") -> DataFrame:
     """The complete windows by step and target, with ``actual`` and a column of forecasts named after each model.
 
     The models must have one shape, and their datasets the same rows. Whole windows are joined, not single steps.
+    If ``how`` is ``left``, the first model's windows all stay, with nulls for a model that lacks them.
     """
     spec = _common_spec(model for model, _ in models.values())
     joined, key = None, [*next(iter(models.values()))[1].keys, "split", "window_id"]
@@ -126,7 +127,7 @@ def backtest_side_by_side(models: Mapping[str, tuple[Forecaster, Dataset]]) -> D
         if joined is None:
             joined = windows.select(*key, "ts", "actual", own)
         else:
-            joined = joined.join(windows.select(*key, own).hint("merge"), key)
+            joined = joined.join(windows.select(*key, own).hint("merge"), key, how)
     return _spread_named(joined, spec, key, models)
 
 
