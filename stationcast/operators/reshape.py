@@ -115,7 +115,7 @@ def pivot_many(
     """
     numbered = [(slot, *pair) for slot, pair in enumerate(pairs.values())]
     dense = {name: pair for name, pair in pairs.items() if pair in common}
-    matches = ((F.col(parameter) == pair[0]) & (F.col(unit) == pair[1]) for pair in dense.values())
+    matches = [(F.col(parameter) == pair[0]) & (F.col(unit) == pair[1]) for pair in dense.values()]
     known, is_dense = df.where(F.col(value).isNotNull()), reduce(or_, matches, F.lit(False))
     slots = small_table(df.sparkSession, numbered, f"_slot int, `{parameter}` string, `{unit}` string")
     cells = (
@@ -127,7 +127,8 @@ def pivot_many(
         .agg(F.expr("map_from_entries(collect_list(struct(_slot, _mean))) AS _cells"))
     )
     if dense:
-        wide = pivot_mean_units(known, dense, parameter, unit, value, index)
+        means = (F.avg(F.when(match, F.col(value))).alias(name) for name, match in zip(dense, matches))
+        wide = known.where(is_dense).groupBy(*index).agg(*means)
         cells = wide.join(cells.hint("merge"), list(index), "full")
     columns = (
         F.expr(f"`{name}`" if name in dense else f"_cells[{slot}]").alias(
