@@ -14,7 +14,7 @@ from stationcast.plans.export import ExportPlan
 from stationcast.plans.readings import ReadingsPlan
 from stationcast.plans.specs import HUMIDITY
 from stationcast.session import run_together, small_table
-from stationcast.storage import Folder, output_folder, short_lived_scratch
+from stationcast.storage import Folder, output_folder
 
 FIRST_EPOCHS, FURTHER_EPOCHS = 5, 10
 
@@ -61,15 +61,14 @@ def continue_saved_training(
     folder, which stays as it is; without one, a humidity model is first trained for five epochs, into ``first_run``.
     Writes the ``model`` in the same form, so that it can be continued in turn, and returns its further ``losses``.
     """
-    folder = saved.new_folder(spark, output, model_dir)
+    folder, prepared = saved.new_folder(spark, output, model_dir), None
     if model_dir is None:
         model_dir = (first := folder / "first_run").path
-        with short_lived_scratch():
-            learners = {first: GradientLearner(HUMIDITY, FIRST_EPOCHS)}
-            _train_and_save(ReadingsPlan(spark, source).dataset, "readings", learners, first / "training")
+        prepared = ReadingsPlan(spark, source).dataset
+        _train_and_save(prepared, "readings", {first: GradientLearner(HUMIDITY, FIRST_EPOCHS)}, first / "training")
     network = models.saved_record(spark, model_dir)["network"]
     learner, scaler = _continuation(spark, model_dir, network, epochs, weights_only)
-    dataset = _PLANS[network](spark, source, scaler=scaler).dataset
+    dataset = replace(prepared, scaler=scaler) if prepared else _PLANS[network](spark, source, scaler=scaler).dataset
     stations = dataset.series.where("pos = 0").select("station")
     if stations.join(scaler.table(), "station", "semi").isEmpty() and not stations.isEmpty():
         raise ValueError(f"the scaler in {model_dir} knows none of the stations of these data")
