@@ -75,6 +75,7 @@ class Learner(Protocol):
     show its settings, as a dataclass's does: a stopped run is continued only under equal ones.
     If it also has a method ``optimizer_state(state)``, what that returns is saved with the model.
     A method ``prepare(windows)`` can add to the ``notes`` of windows before they are cached for the passes.
+    If it ``joins_segments``, its tasks may get the windows of several segments of one split as one.
     """
 
     spec: WindowSpec

@@ -93,7 +93,7 @@ class Windows:
     """
 
     spec: WindowSpec
-    station: str
+    station: str | None
     split: str
     first_window: int
     rows: np.ndarray
@@ -105,6 +105,15 @@ class Windows:
     def __len__(self) -> int:
         return len(self.starts)
 
+    @classmethod
+    def joined(cls, parts: Sequence[Windows]) -> Windows:
+        """Those of several segments of one split, as if of a single segment that belongs to no station."""
+        kept, dropped = [*filter(len, parts)] or parts[:1], sum(part.dropped for part in parts)
+        firsts = np.cumsum([0, *(len(part.rows) for part in kept)])
+        starts = np.concatenate([part.starts + first for part, first in zip(kept, firsts)])
+        rows, label_rows = np.vstack([part.rows for part in kept]), np.vstack([part.label_rows for part in kept])
+        return cls(parts[0].spec, None, parts[0].split, 0, rows, label_rows, starts, dropped)
+
     def plain(self) -> dict:
         """All fields but the spec."""
         return {name: value for name, value in vars(self).items() if name != "spec"}

@@ -13,6 +13,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from stationcast.models.base import Arrays, OptimizerState, Task, mean_of
+from stationcast.models.convolution import error_filters, measure
 from stationcast.models.dataset import Windows
 from stationcast.models.kinds import register_kind
 from stationcast.models.passes import add
@@ -23,6 +24,9 @@ _FORECAST_CHUNK = 32
 _GRADIENT_CHUNK = 160
 _GRAM_CHUNK = 1024
 
+# From so many cells in a history and so many windows on, convolving their rows is the faster way to the same sums.
+_CONVOLVED_CELLS, _CONVOLVED_WINDOWS = 512, 2500
+
 # Smaller errors count as zero, so that the last bits of a sum cannot steer the training.
 _NOISE = 1e-9
 
@@ -138,9 +142,16 @@ class GradientLearner:
     def _start_name(self) -> str:
         return repr(self.start)
 
+    @property
+    def joins_segments(self) -> bool:
+        return self.spec.n_inputs >= _CONVOLVED_CELLS
+
+    def _convolves(self, windows: Windows) -> bool:
+        return self.joins_segments and len(windows) >= _CONVOLVED_WINDOWS
+
     def prepare(self, windows: Windows) -> None:
         """Note the start model's forecasts, which are the same in every epoch and cost more than all else in one."""
-        if self.start is not None and self._start_name not in windows.notes:
+        if self.start is not None and self._start_name not in windows.notes and not self._convolves(windows):
             windows.notes[self._start_name] = self.start.predict(windows.x).reshape(windows.y.shape)
 
     def _labels(self, windows: Windows) -> np.ndarray:
@@ -263,8 +274,21 @@ class _Measurement:
     first_pass: bool
 
     def __call__(self, share: Sequence[Windows]) -> Arrays:
-        labelled = ((windows, self.learner._labels(windows)) for windows in share)
-        return self.learner._measure(self.weights, self.first_pass, labelled)
+        learner = self.learner
+        labelled = ((windows, learner._labels(windows)) for windows in share if not learner._convolves(windows))
+        totals = learner._measure(self.weights, self.first_pass, labelled)
+        for own in map(self._convolved, filter(learner._convolves, share)):
+            totals |= add(own, totals)
+        return totals
+
+    @cached_property
+    def _filters(self) -> np.ndarray:
+        model = self.learner.forecaster({"weights": self.weights})
+        return error_filters(model.spec, model.bias, model.weights)
+
+    def _convolved(self, windows: Windows) -> Arrays:
+        learner = self.learner
+        return measure(windows, self._filters, learner._edges, self.weights.shape[1], learner._slope, self.first_pass)
 
     @property
     def kind(self) -> tuple:
@@ -277,7 +301,11 @@ class _Measurement:
         """The results of tasks of this kind, each on its own windows of one segment.
 
         On the windows that all of them have they are one model with many outputs, and have one Gram matrix.
+        Joined segments are measured apart, as each shape lays out their rows in its own way.
         """
+        if self.learner.joins_segments:
+            yield from (task([part]) for task, part in zip(tasks, parts))
+            return
         in_all = np.bincount(np.concatenate([part.starts for part in parts])) == len(parts)
         common = replace(parts[0], starts=np.flatnonzero(in_all))
         labels = [task.learner._labels(part) for task, part in zip(tasks, parts)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from hashlib import sha256
@@ -22,6 +22,7 @@ from stationcast.storage import Folder
 
 _log = logging.getLogger(__name__)
 _SPLITS = ("train", "val")
+JOINED_ROWS = 1 << 15
 
 Losses = tuple[float | None, float | None]
 _BySpec = dict[WindowSpec, list[Windows]]
@@ -145,27 +146,42 @@ class _Journal:
         self.state |= changes
 
 
+def _gathered(specs: Sequence[WindowSpec], joined: Container[WindowSpec], segments: Iterable[Segment]) -> Iterator:
+    """Lists of windows: of each segment by itself or, in the ``joined`` shapes, of about ``JOINED_ROWS`` rows."""
+    waiting = defaultdict(partial(defaultdict, list))
+    for segment in segments:
+        shaped = [windows for spec in specs for windows in segment.windows(spec)]
+        if apart := [windows for windows in shaped if windows.spec not in joined]:
+            yield apart
+        for windows in (windows for windows in shaped if windows.spec in joined):
+            waiting[windows.split][windows.spec].append(windows)
+        for split, shapes in list(waiting.items()):
+            if any(sum(len(part.rows) for part in parts) >= JOINED_ROWS for parts in shapes.values()):
+                yield list(map(Windows.joined, waiting.pop(split).values()))
+    yield from (list(map(Windows.joined, shapes.values())) for shapes in waiting.values())
+
+
 def _prepared(shares: Shares, learners: Sequence[Learner]) -> Shares:
-    """Each segment's windows in every shape, scaled once for all passes. Shapes with equal columns share their rows."""
+    """The windows in every shape, scaled once for all passes. Shapes with equal rows share them."""
     specs = list(dict.fromkeys(learner.spec for learner in learners))
+    joined = set(specs) - {learner.spec for learner in learners if not getattr(learner, "joins_segments", False)}
     preparing = [learner for learner in learners if hasattr(learner, "prepare")]
 
-    def prepare(segment: Segment) -> list[list[dict]]:
-        rows, label_rows, shapes = {}, {}, [[] for _ in specs]
-        for spec, share in zip(specs, shapes):
-            for windows in segment.windows(spec):
-                windows = replace(windows, rows=rows.setdefault(spec.features, windows.rows))
-                windows = replace(windows, label_rows=label_rows.setdefault(spec.targets, windows.label_rows))
-                for learner in preparing:
-                    if learner.spec == spec and len(windows):
-                        learner.prepare(windows)
-                share.append(windows.plain())
+    def prepare(gathered: Sequence[Windows]) -> list[list[dict]]:
+        shapes = [[] for _ in specs]
+        for windows in gathered:
+            rows = next(other.rows for other in gathered if np.array_equal(other.rows, windows.rows))
+            windows = replace(windows, rows=rows)
+            for learner in preparing:
+                if learner.spec == windows.spec and len(windows):
+                    learner.prepare(windows)
+            shapes[specs.index(windows.spec)].append(windows.plain())
         return shapes
 
     def restore(shapes: list[list[dict]]) -> _BySpec:
         return {spec: [Windows.from_plain(spec, **fields) for fields in share] for spec, share in zip(specs, shapes)}
 
-    return shares.map(partial(map, prepare), restore)
+    return shares.map(lambda segments: map(prepare, _gathered(specs, joined, segments)), restore)
 
 
 def _segment_results(tasks: Mapping[str, tuple[WindowSpec, Task]], segment: _BySpec) -> Iterator[tuple[str, Arrays]]:
