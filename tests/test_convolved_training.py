@@ -53,3 +53,8 @@ def check_against_single_windows(learner: GradientLearner, monkeypatch) -> None:
 )
 def test_convolving_gives_the_sums_of_the_single_windows(learner, monkeypatch):
     check_against_single_windows(learner, monkeypatch)
+
+
+@pytest.mark.parametrize("capacity", [1, 12, 64, 500])
+def test_the_gram_matrix_of_any_capacity_needs_no_single_windows(capacity, monkeypatch):
+    check_against_single_windows(GradientLearner(SPEC, capacity=capacity), monkeypatch)
