@@ -20,6 +20,7 @@ from stationcast.networks import STATION
 from stationcast.operators import Scaler, WindowSpec
 from stationcast.operators.columns import fingerprint
 from stationcast.operators.windows import SEGMENT_WINDOWS, cut_segments
+from stationcast.session import limit_arrow_batches
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,7 @@ class Dataset:
         self, specs: Sequence[WindowSpec], carry: Sequence[str] = (), partitions: int | None = None
     ) -> DataFrame:
         """Segments that serve all of ``specs``, with the station's scale and the ``carry`` columns."""
+        limit_arrow_batches(self.series.sparkSession)
         columns = list(dict.fromkeys(col for spec in specs for col in spec.columns))
         reaches = [spec.reach for spec in specs]
         size = max(self.segment_windows, *reaches)

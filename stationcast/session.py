@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 4
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "8g") -> SparkSession:
@@ -38,6 +39,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], object], at_once: i
         return [future.result() for future in futures]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand large rows, such as segments, to Python a few at a time, unless the session has a limit of its own.
+
+    Otherwise a task gets most of its share at once. The setting stays, because returned plans are run later.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
