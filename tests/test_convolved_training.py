@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from stationcast import operators as op
-from stationcast.models import GradientLearner
+from stationcast.models import GradientLearner, LinearForecaster
 from stationcast.models.dataset import Windows
 from tests.building import weather
 from tests.test_learners import segments
@@ -58,3 +58,8 @@ def test_convolving_gives_the_sums_of_the_single_windows(learner, monkeypatch):
 @pytest.mark.parametrize("capacity", [1, 12, 64, 500])
 def test_the_gram_matrix_of_any_capacity_needs_no_single_windows(capacity, monkeypatch):
     check_against_single_windows(GradientLearner(SPEC, capacity=capacity), monkeypatch)
+
+
+def test_a_start_model_is_convolved_along_instead_of_forecasting_every_window(monkeypatch):
+    start = LinearForecaster(SPEC, np.arange(10.0) / 9, np.random.default_rng(1).normal(size=(10, 520)) / 100)
+    check_against_single_windows(GradientLearner(SPEC, start=start), monkeypatch)
