@@ -26,3 +26,8 @@ def largest_batch(spark, setting):
 
 def test_a_large_share_of_segments_reaches_python_in_small_batches(largest_batch):
     assert largest_batch() < 1.1 * BATCH_BYTES
+
+
+def test_a_sessions_own_batch_size_is_respected(largest_batch, setting):
+    setting(BATCH_BYTES_SETTING, "200000")
+    assert largest_batch() < 300_000
