@@ -3,12 +3,15 @@
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from stationcast import models
 from stationcast import operators as op
-from stationcast.models import GradientLearner, LinearForecaster
-from stationcast.models.dataset import Windows
-from tests.building import weather
+from stationcast.models import Dataset, GradientLearner, LinearForecaster
+from stationcast.models.dataset import Windows, read_segments
+from stationcast.models.training import fit_in_task
+from tests.building import to_spark, weather
 from tests.test_learners import segments
 
 SPEC = op.WindowSpec(("air_temp", "humidity", "rain", "pressure"), ("rain", "soil_temp"), history=130, horizon=5)
@@ -63,3 +66,19 @@ def test_the_gram_matrix_of_any_capacity_needs_no_single_windows(capacity, monke
 def test_a_start_model_is_convolved_along_instead_of_forecasting_every_window(monkeypatch):
     start = LinearForecaster(SPEC, np.arange(10.0) / 9, np.random.default_rng(1).normal(size=(10, 520)) / 100)
     check_against_single_windows(GradientLearner(SPEC, start=start), monkeypatch)
+
+
+def test_joined_and_single_segments_serve_models_that_are_trained_side_by_side(spark, folder):
+    frame = pd.concat([weather(name, hours, seed=hours) for name, hours in (("a", 24000), ("b", 900))])
+    frame.iloc[[700, 18000], frame.columns.get_loc("humidity")] = np.nan
+    series = op.split_chronological(to_spark(spark, frame[["station", "ts", *SPEC.columns]]))
+    dataset = Dataset(series, op.fit_scaler(series, SPEC.columns), segment_windows=500)
+    specs = {"long": SPEC, "other": replace(SPEC, targets=("air_temp",)), "short": replace(SPEC, history=6)}
+    learners = {name: GradientLearner(spec, epochs=4) for name, spec in specs.items()}
+    assert [learner.joins_segments for learner in learners.values()] == [True, True, False]
+    single = list(read_segments(dataset.only("train", "val").segments([*specs.values()]).toArrow().to_batches()))
+    for name, fit in models.fit_forecasters(dataset, learners, folder).items():
+        alone = fit_in_task(learners[name], single)
+        assert (fit.train_windows, fit.val_windows) == (alone.train_windows, alone.val_windows)
+        assert (fit.train_dropped, fit.val_dropped) == (alone.train_dropped, alone.val_dropped)
+        np.testing.assert_allclose([*fit.history, fit.start], [*alone.history, alone.start], rtol=1e-8)
