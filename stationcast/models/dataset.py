@@ -117,11 +117,14 @@ class Windows:
         return cls(parts[0].spec, None, parts[0].split, 0, rows, label_rows, starts, dropped)
 
     def plain(self) -> dict:
-        """All fields but the spec."""
-        return {name: value for name, value in vars(self).items() if name != "spec"}
+        """All fields but the spec, and but the labels if the features hold them too."""
+        known = ("spec", "label_rows") if set(self.spec.targets) <= set(self.spec.features) else ("spec",)
+        return {name: value for name, value in vars(self).items() if name not in known}
 
     @classmethod
     def from_plain(cls, spec: WindowSpec, notes: dict[str, np.ndarray], **fields) -> Windows:
+        if "label_rows" not in fields:
+            fields["label_rows"] = fields["rows"][:, [spec.features.index(target) for target in spec.targets]]
         windows = cls(spec, **fields)
         windows.notes.update(notes)
         return windows

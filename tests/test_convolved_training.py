@@ -82,3 +82,10 @@ def test_joined_and_single_segments_serve_models_that_are_trained_side_by_side(s
         assert (fit.train_windows, fit.val_windows) == (alone.train_windows, alone.val_windows)
         assert (fit.train_dropped, fit.val_dropped) == (alone.train_dropped, alone.val_dropped)
         np.testing.assert_allclose([*fit.history, fit.start], [*alone.history, alone.start], rtol=1e-8)
+
+
+def test_labels_that_are_also_features_are_cached_only_once():
+    for spec, repeated in ((replace(SPEC, targets=("rain", "air_temp")), True), (SPEC, False)):
+        windows = made_up_windows(spec, "train")[0]
+        assert ("label_rows" not in windows.plain()) == repeated
+        np.testing.assert_array_equal(Windows.from_plain(spec, **windows.plain()).y, windows.y)
