@@ -145,10 +145,11 @@ class MaintainedTable:
         others, overlaid = (patched.join(rows.select("*", patch), how).drop("_patch") for how in ("anti", "semi"))
         return others.unionByName(self._reduce(overlaid))
 
-    def merge(self, version: int, changes: DataFrame, ready: bool = False) -> None:
+    def merge(self, version: int, changes: DataFrame, ready: bool = False, reduced: bool = False) -> None:
         """Make ``version``, unless it exists, from the one before it and ``changes``.
 
         Changes that are ``ready`` are reduced already and evenly spread, so they are written from where they lie.
+        Those that are just ``reduced`` are still dealt out by period.
         """
         if self.has(version + 1):
             raise ValueError(f"{self.folder.path} is past version {version}; was a stream's checkpoint lost?")
@@ -157,8 +158,8 @@ class MaintainedTable:
         before = self._manifest(version - 1)
         folded = {period: _due_for_folding(own) for period, own in before["layers"].items()}
         if any(folded.values()):
-            changes, ready = changes.unionByName(self._scan(before, folded)), False
-        rows = changes if ready else self._reduce(changes)
+            changes, ready, reduced = changes.unionByName(self._scan(before, folded)), False, False
+        rows = changes if ready or reduced else self._reduce(changes)
         placed = rows if self.period in rows.columns else rows.withColumn(self.period, F.lit(0))
         written = self.folder / f"version={version}"
         station = [key for key in STATION if key in rows.columns]

@@ -73,7 +73,8 @@ class _FillableSeries:
         """Take up a batch, and return the months of single stations that it touched."""
         self._hourly.merge(lines, batch_id)
         touched, rows = self._hourly.touched(batch_id)
-        self._edges.merge(batch_id, _of_batch(month_edges(rows.repartition(*STATION_MONTH), INTERPOLATED), batch_id))
+        edges = month_edges(rows.repartition(*STATION_MONTH), INTERPOLATED)
+        self._edges.merge(batch_id, _of_batch(edges, batch_id), reduced=True)
         return touched
 
     def surroundings(self, batch_id: int, touched: Lookup) -> DataFrame:
@@ -112,7 +113,7 @@ class CleanedView:
         )
         if batch_id > 0:
             cleaned = cleaned.exceptAll(self.table.read(batch_id - 1, periods, months).select(*cleaned.columns))
-        self.table.merge(batch_id, _of_batch(cleaned, batch_id))
+        self.table.merge(batch_id, _of_batch(cleaned, batch_id), reduced=True)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(MONTH, "batch_id")
