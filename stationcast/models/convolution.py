@@ -5,7 +5,7 @@ errors. As products of Fourier transforms, both cost about the same per window h
 """
 
 from collections.abc import Callable, Iterator
-from itertools import batched, product
+from itertools import batched, pairwise, product
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -82,18 +82,17 @@ def _gram(windows: Windows, pooling: np.ndarray, products: np.ndarray) -> np.nda
 
 
 def measure(
-    windows: Windows, filters: np.ndarray, edges: np.ndarray, outputs: int, slope_of: Callable, normal_equations: bool
+    windows: Windows, filters: np.ndarray, edges: np.ndarray, slope_of: Callable, normal_equations: bool
 ) -> Arrays:
     """Each output's summed loss under the name of the split; for train windows also the ``gradient``.
 
     That is by input and output: first the bias, then the features of each group of history rows between ``edges``.
-    If there are only as many ``outputs`` as targets, each has the mean over its steps. The ``normal_equations`` are
-    a ``gram`` and a ``moment``.
+    The ``filters`` may hold the outputs of several models. The ``normal_equations`` are a ``gram`` and a ``moment``.
     """
     spec, width, size = windows.spec, len(windows.spec.features), 2 * (len(filters) - 1)
-    loss, sums = np.zeros(spec.n_outputs), {}
+    loss, sums = np.zeros(filters.shape[1]), {}
     for channels, counted in _stretches(windows, size):
-        spectra, error = _spectra(channels), np.empty((spec.n_outputs, *counted.shape))
+        spectra, error = _spectra(channels), np.empty((len(loss), *counted.shape))
         np.fft.irfft((filters @ spectra).transpose(1, 2, 0), out=error)
         error *= counted
         signals = {"gradient": slope_of(error)}
@@ -116,11 +115,18 @@ def measure(
         return np.vstack([sums[name][0, :, 0].real / size, (pooling @ cells).reshape(len(cells), -1).T])
 
     pooling = np.eye(len(edges) - 1).repeat(np.diff(edges), axis=1)
-    totals = {windows.split: loss.reshape(-1, outputs).mean(axis=0)}
-    for name in sums.keys() - {"gram"}:
-        totals[name] = by_input(name, by_row(name)).reshape(-1, spec.n_outputs // outputs, outputs).mean(axis=1)
+    totals = {windows.split: loss} | {name: by_input(name, by_row(name)) for name in sums.keys() - {"gram"}}
     if "gram" in sums:
         cells = by_row("gram")
         plain = by_input("gram", cells)[:, :1]
         totals["gram"] = np.block([[plain.T], [plain[1:], _gram(windows, pooling, cells[1:])]])
     return totals
+
+
+def pooled(total: np.ndarray, edges: np.ndarray, coarser: np.ndarray) -> np.ndarray:
+    """From a row per input of the groups between ``edges`` to one per input of the groups between some of them."""
+    if len(coarser) == len(edges):
+        return total
+    by_group = total[1:].reshape(len(edges) - 1, -1, total.shape[1])
+    merged = (by_group[first:stop].sum(axis=0) for first, stop in pairwise(np.searchsorted(edges, coarser)))
+    return np.vstack([total[:1], *merged])

@@ -13,7 +13,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from stationcast.models.base import Arrays, OptimizerState, Task, mean_of
-from stationcast.models.convolution import error_filters, measure
+from stationcast.models.convolution import error_filters, measure, pooled
 from stationcast.models.dataset import Windows
 from stationcast.models.kinds import register_kind
 from stationcast.models.passes import add
@@ -277,8 +277,8 @@ class _Measurement:
         learner = self.learner
         labelled = ((windows, learner._labels(windows)) for windows in share if not learner._convolves(windows))
         totals = learner._measure(self.weights, self.first_pass, labelled)
-        for own in map(self._convolved, filter(learner._convolves, share)):
-            totals |= add(own, totals)
+        for windows in filter(learner._convolves, share):
+            totals |= add(next(self._convolved([self], windows)), totals)
         return totals
 
     @cached_property
@@ -286,14 +286,26 @@ class _Measurement:
         model = self.learner.forecaster({"weights": self.weights})
         return error_filters(model.spec, model.bias, model.weights)
 
-    def _convolved(self, windows: Windows) -> Arrays:
-        learner = self.learner
-        return measure(windows, self._filters, learner._edges, self.weights.shape[1], learner._slope, self.first_pass)
+    def _convolved(self, tasks: Sequence[_Measurement], windows: Windows) -> Iterator[Arrays]:
+        """Each task's sums, taken from those of one model with the outputs and the group edges of them all."""
+        edges = np.unique(np.concatenate([task.learner._edges for task in tasks]))
+        filters, size = np.hstack([task._filters for task in tasks]), windows.spec.n_outputs
+        joint = measure(windows, filters, edges, self.learner._slope, self.first_pass)
+        gram = joint.pop("gram", None)
+        for place, task in enumerate(tasks):
+            own, coarser = {}, task.learner._edges
+            for name, total in joint.items():
+                by_step = total[..., place * size : (place + 1) * size]
+                mean = by_step.reshape(*total.shape[:-1], -1, task.weights.shape[1]).mean(axis=-2)
+                own[name] = mean if name == windows.split else pooled(mean, edges, coarser)
+            yield own if gram is None else own | {"gram": pooled(pooled(gram, edges, coarser).T, edges, coarser)}
 
     @property
     def kind(self) -> tuple:
-        """Equal for tasks that make the same inputs of a history, and treat an error alike."""
+        """Equal for tasks that convolve the same rows or make the same inputs of them, and treat an error alike."""
         learner, spec = self.learner, self.learner.spec
+        if learner.joins_segments:
+            return spec, learner.loss, self.first_pass
         labels = len(spec.label_offsets) if learner.level else 1
         return spec.features, spec.history, spec.stride, learner.capacity, learner.loss, labels, self.first_pass
 
@@ -301,8 +313,11 @@ class _Measurement:
         """The results of tasks of this kind, each on its own windows of one segment.
 
         On the windows that all of them have they are one model with many outputs, and have one Gram matrix.
-        Joined segments are measured apart, as each shape lays out their rows in its own way.
+        Joined segments are shared only within a shape, as each lays out their rows in its own way.
         """
+        if self.learner._convolves(parts[0]):
+            yield from (task([]) | own for task, own in zip(tasks, self._convolved(tasks, parts[0])))
+            return
         if self.learner.joins_segments:
             yield from (task([part]) for task, part in zip(tasks, parts))
             return

@@ -1,6 +1,7 @@
 """Long histories are trained on by convolving joined segments, with the sums that single windows give."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -8,9 +9,9 @@ import pytest
 
 from stationcast import models
 from stationcast import operators as op
-from stationcast.models import Dataset, GradientLearner, LinearForecaster
+from stationcast.models import Dataset, GradientLearner, LinearForecaster, convolution
 from stationcast.models.dataset import Windows, read_segments
-from stationcast.models.training import fit_in_task
+from stationcast.models.training import _run_tasks, fit_in_task
 from tests.building import to_spark, weather
 from tests.test_learners import segments
 
@@ -68,6 +69,25 @@ def test_a_start_model_is_convolved_along_instead_of_forecasting_every_window(mo
     check_against_single_windows(GradientLearner(SPEC, start=start), monkeypatch)
 
 
+@pytest.mark.parametrize("split", ["train", "val"])
+@pytest.mark.parametrize("first_pass", [True, False])
+def test_models_of_one_shape_transform_the_rows_once_whatever_their_capacity(split, first_pass):
+    parts, random = made_up_windows(SPEC, split), np.random.default_rng(2)
+    tasks = {}
+    for capacity, level in ((1, False), (12, True), (24, False), (64, False)):
+        learner = GradientLearner(SPEC, capacity=capacity, level=level)
+        trial = random.normal(size=learner.task({}).weights.shape) / 50
+        tasks[str(capacity)] = SPEC, learner.task({} if first_pass else {"trial": trial})
+    with patch.object(convolution, "_stretches", wraps=convolution._stretches) as stretches:
+        found = _run_tasks(tasks, [], [{SPEC: [Windows.joined(parts)]}])
+    assert stretches.call_count == 1
+    for model, (_, task) in tasks.items():
+        expected = task([*filter(len, parts)])
+        assert found[model].keys() == expected.keys()
+        for name, total in expected.items():
+            np.testing.assert_allclose(found[model][name], total, rtol=1e-9, atol=1e-7)
+
+
 def test_joined_and_single_segments_serve_models_that_are_trained_side_by_side(spark, folder):
     frame = pd.concat([weather(name, hours, seed=hours) for name, hours in (("a", 24000), ("b", 900))])
     frame.iloc[[700, 18000], frame.columns.get_loc("humidity")] = np.nan
