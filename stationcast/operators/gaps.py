@@ -63,16 +63,17 @@ def interpolate_time(
 
     Nulls before a series' first value stay, those after its last repeat it, and no rows are
     added. Only the rows in and around gaps pass through the wide window functions that this takes;
-    if the result is ``reused``, those rows are stored. With ``positions``, the ``pos`` and
-    ``n_rows`` that fall out of the same work are added.
+    if the result is ``reused``, those rows are stored, or all if each use would shuffle them again.
+    With ``positions``, the ``pos`` and ``n_rows`` that fall out of the same work are added.
     """
     require_columns(df, cols)
     ordered = OrderedSeries(df, cols, keys)
     columns = ordered.columns if positions else df.columns
     involved = "(_border OR _nulls & ~_hopeless <> 0)"
-    around_gaps = ordered.rows.where(involved).select(*dict.fromkeys([*columns, MONTH]))
+    rows = materialize(ordered.rows) if reused and ordered.shuffles else ordered.rows
+    around_gaps = rows.where(involved).select(*dict.fromkeys([*columns, MONTH]))
     filled = interpolate_months(around_gaps, cols, ordered.surroundings, keys).select(*columns)
-    others = ordered.rows.where(f"{involved} IS NOT TRUE").select(*columns)
+    others = rows.where(f"{involved} IS NOT TRUE").select(*columns)
     return others.unionByName(materialize(filled) if reused else filled)
 
 

@@ -85,7 +85,7 @@ class OrderedSeries:
     ``rows`` has the ``columns`` of the input with ``pos`` and ``n_rows``, and besides those the month,
     ``_nulls`` (a bit per null in ``cols``), ``_hopeless`` (a bit per measure that has no value up to
     the month's end) and ``_border`` (the row starts or ends a month, or holds a value next to a gap).
-    ``surroundings`` has those of the open months.
+    ``surroundings`` has those of the open months. With too many months to broadcast, each use of ``rows`` ``shuffles``.
     """
 
     def __init__(self, df: DataFrame, cols: Sequence[str], keys: Sequence[str]):
@@ -106,7 +106,7 @@ class OrderedSeries:
         )
         months = Lookup(month_surroundings(edges, keys).groupBy(*keys, MONTH).agg(*per_month), [*keys, MONTH])
 
-        self.columns = [*own, "pos", "n_rows"]
+        self.columns, self.shuffles = [*own, "pos", "n_rows"], not months.is_small
         self.surroundings = months.table.select(*keys, MONTH, *exprs("inline(_open)"))
         self.rows = months.join(stored).selectExpr(
             "* EXCEPT (_number, _open, rows_before, month_rows, rows_after)", *positions("_number")
