@@ -18,6 +18,7 @@ from stationcast.functions.sql import exprs, hours_between, literals, names
 from stationcast.networks import SPLITS, STATION
 from stationcast.operators.columns import require_columns, select_features, select_targets
 from stationcast.operators.ordering import tail_rows
+from stationcast.session import keep_code_compiled
 
 SEGMENT_WINDOWS = 2048
 
@@ -94,6 +95,8 @@ def cut_segments(
     The one shuffle that gathers them leads to ``partitions`` partitions, if that is given.
     """
     require_columns(df, cols)
+    # Spark makes one method of deriving the features, splitting the rows and dealing them to segments.
+    keep_code_compiled(df.sparkSession)
     rows, segment = _overlapping(df, reach, size), [*keys, "split", "split_rows", "first_window"]
     rows = rows if partitions is None else rows.repartition(partitions, *segment)
     return rows.groupBy(*segment).agg(F.expr(f"sort_array(collect_list(struct(split_pos, ts, {names(cols)}))) AS rows"))

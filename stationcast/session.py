@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 4
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+METHOD_BYTES_SETTING, METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit", 8000
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "8g") -> SparkSession:
@@ -48,6 +49,15 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def keep_code_compiled(spark: SparkSession) -> None:
+    """Run a step operator by operator if its code is too long to compile, unless the session has a limit of its own.
+
+    The JVM only interprets a method of over ``METHOD_BYTES``. The setting stays, because returned plans are run later.
+    """
+    if spark.conf.get(METHOD_BYTES_SETTING, None) is None:
+        spark.conf.set(METHOD_BYTES_SETTING, METHOD_BYTES)
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
