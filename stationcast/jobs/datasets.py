@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationcast import operators as op
 from stationcast.networks import EXPORT_FEATURES, READING_FEATURES, SPLITS
+from stationcast.operators.tensors import tensor_length, tensor_rows, unpack_row
 from stationcast.plans.export import ExportPlan
 from stationcast.plans.readings import ReadingsPlan, holdout_series
 from stationcast.plans.specs import AIR, FOUR, NEXT_HOUR, NEXT_HOUR_VALIDATION, TEMPERATURE
@@ -22,6 +23,7 @@ _TENSOR_FILES = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled#x": "false",
     "parquet.column.statistics.enabled#x.list.element.list.element": "false",
     "parquet.size.statistics.enabled": "false",
     "parquet.block.row.count.limit": "1024",
@@ -85,15 +87,20 @@ def multi_target_windows(
     output: str | None = None,
     features: Sequence[str] = FOUR.features,
     targets: Sequence[str] = FOUR.targets,
+    nested: bool = False,
 ) -> DataFrame:
     """Write the export's full training tensors to ``windows``, one folder per split, for any trainer.
 
+    ``x`` is one block of big-endian doubles, row after row, with a NaN in the place of each null. With ``nested``
+    it is an array of rows like ``y``, which takes much longer.
+
     Returns them as read back, with each input shown by its length and its first and last row.
     """
     unknown = [name for name in (*features, *targets) if name not in EXPORT_FEATURES]
     if unknown:
         raise ValueError(f"unknown features {unknown}; the export has {list(EXPORT_FEATURES)}")
-    windows = op.multi_target_windows(ExportPlan(spark, source).scaled, features, targets, FOUR.history, FOUR.horizon)
+    scaled = ExportPlan(spark, source).scaled
+    windows = op.multi_target_windows(scaled, features, targets, FOUR.history, FOUR.horizon, packed=not nested)
     windows = windows.select(*WINDOW_KEY, "anchor_ts", "x", "y")
     folder = output_folder(spark, output) / "windows"
 
@@ -102,8 +109,14 @@ def multi_target_windows(
         (folder / f"split={split}").write(windows.where(windows.split == split).drop("split"), **_TENSOR_FILES)
 
     run_together(spark, *(partial(write, split) for split in SPLITS))
+    if nested:
+        length, first, last = "size(x)", "element_at(x, 1)", "element_at(x, -1)"
+    else:
+        width = len(features)
+        length = tensor_length("x", width)
+        first, last = (unpack_row(tensor_rows("x", width, row), width) for row in ("0", f"{length} - 1"))
     return spark.read.schema(windows.schema).parquet(folder.path).selectExpr(
-        *WINDOW_KEY, "anchor_ts", "size(x) AS x_rows", "element_at(x, 1) AS x_first", "element_at(x, -1) AS x_last", "y"
+        *WINDOW_KEY, "anchor_ts", f"{length} AS x_rows", f"{first} AS x_first", f"{last} AS x_last", "y"
     )
 
 

@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationcast.functions.sql import exprs, hours_between, literals, names
 from stationcast.networks import SPLITS, STATION
 from stationcast.operators.columns import require_columns, select_features, select_targets
 from stationcast.operators.ordering import tail_rows
+from stationcast.operators.tensors import pack_row, stack_rows, tensor_layout, tensor_rows
 from stationcast.session import keep_code_compiled
 
 SEGMENT_WINDOWS = 2048
@@ -108,19 +109,36 @@ def _pick(array: str, offsets: range) -> str:
     return f"array({', '.join(f'{array}[start + {offset}]' for offset in offsets)})"
 
 
+def _inputs(spec: WindowSpec, packed: bool) -> Column:
+    """A window's ``x``, cut from its segment's ``xs``."""
+    offsets = spec.history_offsets
+    if not packed:
+        return F.expr(f"{_pick('xs', offsets)} AS x")
+    runs = [(0, len(offsets))] if offsets.step == 1 else [(offset, 1) for offset in offsets]
+    parts = (tensor_rows("xs", len(spec.features), f"start + {first}", count) for first, count in runs)
+    return F.expr(" || ".join(parts)).alias("x", metadata=tensor_layout(len(offsets), spec.features))
+
+
 def cut_windows(
-    df: DataFrame, spec: WindowSpec, keys: Sequence[str] = STATION, squeeze: bool = False, size: int = SEGMENT_WINDOWS
+    df: DataFrame,
+    spec: WindowSpec,
+    keys: Sequence[str] = STATION,
+    squeeze: bool = False,
+    size: int = SEGMENT_WINDOWS,
+    packed: bool = False,
 ) -> DataFrame:
     """One row per window: inputs ``x``, labels ``y`` and their times. Nulls keep their places.
 
     ``y`` has one entry per step, or is that entry itself for a single-row label. An entry is an
-    array of the targets or, with ``squeeze``, the only target's value.
+    array of the targets or, with ``squeeze``, the only target's value. With ``packed``, ``x`` is a
+    packed tensor instead of nested arrays, which is much quicker to store.
     """
     rows = select_targets(select_features(df, spec.features), spec.targets[0] if squeeze else spec.targets)
-    labels = spec.label_offsets
+    rows = rows.withColumn("x", F.expr(pack_row(spec.features))) if packed else rows
+    labels, xs = spec.label_offsets, stack_rows("rows.x") if packed else "rows.x"
     return (
         cut_segments(rows, ["x", "y"], spec.reach, keys, size)
-        .selectExpr("*", "rows[0].split_pos AS origin", "rows.ts AS times", "rows.x AS xs", "rows.y AS ys")
+        .selectExpr("*", "rows[0].split_pos AS origin", "rows.ts AS times", f"{xs} AS xs", "rows.y AS ys")
         .where(f"size(times) > {spec.reach}")
         .selectExpr("*", f"explode(sequence(0, size(times) - {spec.reach + 1})) AS start")
         .select(
@@ -133,17 +151,19 @@ def cut_windows(
                 f"times[start + {labels.start}] AS label_ts",
                 f"{_pick('times', spec.history_offsets)} AS x_ts",
                 f"{_pick('times', labels)} AS y_ts",
-                f"{_pick('xs', spec.history_offsets)} AS x",
-                f"{_pick('ys', labels) if spec.label == 'steps' else f'ys[start + {labels.start}]'} AS y",
             ),
+            _inputs(spec, packed),
+            F.expr(f"{_pick('ys', labels) if spec.label == 'steps' else f'ys[start + {labels.start}]'} AS y"),
         )
     )
 
 
-def _windows(df: DataFrame, features: Sequence[str], targets: str | Sequence[str], keys, **shape) -> DataFrame:
+def _windows(
+    df: DataFrame, features: Sequence[str], targets: str | Sequence[str], keys, packed: bool = False, **shape
+) -> DataFrame:
     single = isinstance(targets, str)
     spec = WindowSpec(tuple(features), (targets,) if single else tuple(targets), **shape)
-    return cut_windows(df, spec, keys, squeeze=single).drop("x_ts", "y_ts")
+    return cut_windows(df, spec, keys, squeeze=single, packed=packed).drop("x_ts", "y_ts")
 
 
 def make_windows(
@@ -160,9 +180,10 @@ def multi_target_windows(
     history: int,
     horizon: int,
     keys: Sequence[str] = STATION,
+    packed: bool = False,
 ) -> DataFrame:
-    """Windows labelled with ``horizon`` rows of several targets."""
-    return _windows(df, features, tuple(targets), keys, history=history, horizon=horizon)
+    """Windows labelled with ``horizon`` rows of several targets; their inputs may be ``packed`` tensors."""
+    return _windows(df, features, tuple(targets), keys, packed, history=history, horizon=horizon)
 
 
 def point_windows(
